@@ -42,12 +42,15 @@ def null_below(df: DataFrame, column: str, floor: float) -> DataFrame:
 
 
 def patch_times(df: DataFrame, key: str, time: str, shifts: Mapping[int, timedelta]) -> DataFrame:
-    """Move the times of the records listed in ``shifts``. An absent key does nothing."""
+    """Move the times of the records listed in ``shifts``. An absent key does nothing.
+
+    The list is a parameter and does not grow with the data, so it is broadcast.
+    """
     patches = literal_table(
         df.sparkSession, shifts.items(), f"{key} bigint, _shift interval day to second"
     )
     shifted = F.coalesce(F.col(time) + F.col("_shift"), time)
-    return df.join(patches, key, "left").withColumn(time, shifted).select(df.columns)
+    return df.join(F.broadcast(patches), key, "left").withColumn(time, shifted).select(df.columns)
 
 
 def keep_latest(df: DataFrame, keys: Sequence[str], version: Column) -> DataFrame:

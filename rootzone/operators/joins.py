@@ -1,6 +1,6 @@
 """Attaching covariates, events and labels whose keys may repeat."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,6 +9,8 @@ from rootzone.operators.skew import GROUP_ROWS, crowded_groups, scatter, task_ro
 
 N_ROWS = "n_rows"
 
+Attach = Callable[[DataFrame, DataFrame, Sequence[str], str], DataFrame]
+
 
 def attach_all(
     df: DataFrame, records: DataFrame, keys: Sequence[str], how: str = "left"

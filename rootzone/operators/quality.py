@@ -9,7 +9,7 @@ import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from rootzone.errors import DataQualityError
@@ -56,6 +56,12 @@ def _totals(date: str, value: str) -> list[Column]:
     return [F.min(value), F.sum(N_ROWS), F.count("*"), F.min(date), F.max(date)]
 
 
+def _whole_series(series: Sequence[str], date: str) -> WindowSpec:
+    """The order does not change a total, but lets a time index share this window's sort."""
+    in_order = Window.partitionBy(*series).orderBy(date)
+    return in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+
 def series_verdicts(
     days: DataFrame, series: Sequence[str], date: str, value: str, rules: SeriesRules
 ) -> DataFrame:
@@ -72,14 +78,15 @@ def with_verdict(
     days: DataFrame, series: Sequence[str], date: str, value: str, rules: SeriesRules
 ) -> DataFrame:
     """Give each row the ``verdict`` of its series. All four rules share one pass."""
-    whole = Window.partitionBy(*series)
-    totals = [total.over(whole) for total in _totals(date, value)]
+    totals = [total.over(_whole_series(series, date)) for total in _totals(date, value)]
     return days.withColumn(VERDICT, rules.verdict(*totals))
 
 
-def with_blackout_verdict(days: DataFrame, series: Sequence[str], flags: Sequence[str]) -> DataFrame:
+def with_blackout_verdict(
+    days: DataFrame, series: Sequence[str], date: str, flags: Sequence[str]
+) -> DataFrame:
     """Set ``verdict`` to ``blackout`` throughout a series in which one row has every flag at 1."""
-    dark = F.bool_or(all_of(F.col(flag) == 1 for flag in flags)).over(Window.partitionBy(*series))
+    dark = F.bool_or(all_of(F.col(flag) == 1 for flag in flags)).over(_whole_series(series, date))
     return days.withColumn(VERDICT, F.when(dark, BLACKOUT).otherwise(KEPT))
 
 

@@ -1,5 +1,6 @@
 """From a recipe to a stored dataset: build the panel, then split, encode, scale and write it."""
 
+from threading import Lock
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -25,23 +26,28 @@ def build_dataset(catalog: Catalog, recipe: Recipe, output_dir: str) -> StoredDa
 
 
 class DatasetBuilder:
-    """Builds datasets from one catalog. Recipes with the same panel compute it only once."""
+    """Builds datasets from one catalog, from any number of threads.
+
+    Recipes with the same panel compute it only once.
+    """
 
     def __init__(self, catalog: Catalog, keep_rejects: bool = True):
         self._catalog = catalog
         self._keep_rejects = keep_rejects
         self._panels: dict[str, Panel] = {}
+        self._locks: dict[str, Lock] = {}
 
     def panel(self, recipe: Recipe) -> Panel:
         """The recipe's cleaned rows, before any split, code or scaling."""
         catalog, options = recipe.open_sources(self._catalog), recipe.panel
         key = repr((options, recipe.sources))
-        if key not in self._panels:
-            self._panels[key] = (
-                depth.build_panel(catalog, options)
-                if isinstance(options, depth.DepthOptions)
-                else fusion.build_panel(catalog, options, self._keep_rejects)
-            )
+        with self._locks.setdefault(key, Lock()):
+            if key not in self._panels:
+                self._panels[key] = (
+                    depth.build_panel(catalog, options)
+                    if isinstance(options, depth.DepthOptions)
+                    else fusion.build_panel(catalog, options, self._keep_rejects)
+                )
         if recipe.water_content is None:
             return self._panels[key]
         moistures = options.measure_columns(MOISTURE)

@@ -167,6 +167,7 @@ def assessed_profiles(days: DataFrame, options: DepthOptions) -> DataFrame:
     return quality.with_blackout_verdict(
         fill_constants(flagged, _level_fills(options)),
         options.panel_series,
+        options.time,
         [missing_flag(name) for name in moistures],
     )
 

@@ -4,6 +4,7 @@ import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import timedelta
+from functools import partial
 from typing import ClassVar, Literal
 
 from pyspark.sql import DataFrame
@@ -208,11 +209,10 @@ def build_panel(catalog: Catalog, options: FusionOptions, keep_rejects: bool = F
     labelled = _labelled_rows(readings, labels, catalog, options)
     joined = materialize(with_irrigation(labelled, irrigation_lines))
 
-    repeated = _repeated_keys(joined, options)
-    n_repeated, (rows, n_outliers) = side_by_side(
+    (repeated, n_repeated), (rows, n_outliers) = side_by_side(
         catalog.spark,
-        lambda: quality.report_violations(repeated, "repeated tree-time keys", options.strict),
-        lambda: _trim_and_index(joined, options),
+        partial(_check_keys, joined, options),
+        partial(_trim_and_index, joined, options),
     )
     by_reading = not options.is_daily and not options.scheme
     return Panel(
@@ -239,11 +239,12 @@ def _labelled_rows(
     return with_labels(with_plots(rows, catalog), labels, grid)
 
 
-def _repeated_keys(joined: DataFrame, options: FusionOptions) -> DataFrame:
-    """The keys that repeat for a reason other than having several labels."""
+def _check_keys(joined: DataFrame, options: FusionOptions) -> tuple[DataFrame, int]:
+    """The keys that repeat for a reason other than having several labels, and their number."""
     keys = ["tree_id", options.time, "treatment"]
     per_label = quality.repeated_keys(joined, [*keys, "measured_at", LABEL])
-    return per_label.drop("measured_at", LABEL).distinct()
+    repeated = materialize(per_label.drop("measured_at", LABEL).distinct())
+    return repeated, quality.report_violations(repeated, "repeated tree-time keys", options.strict)
 
 
 def _trim_and_index(joined: DataFrame, options: FusionOptions) -> tuple[DataFrame, int]:

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rootzone.operators.joins import N_ROWS, attach_all, attach_counted
+from rootzone.operators.joins import N_ROWS, Attach, attach_all, attach_counted
 from rootzone.sources.catalog import Catalog
 
 TABLES = ("soil_moisture", "field_sensor", "plot", "orchard", "station_daily", "plot_log")
@@ -30,18 +30,12 @@ LONG_COLUMNS = (
 )
 
 
-def sensor_places(catalog: Catalog) -> DataFrame:
-    """The plot, depth and orchard id of each sensor whose plot is known."""
-    plots = catalog.table("plot").select("plot_id", "orchard_id")
-    return catalog.table("field_sensor").join(plots, "plot_id")
-
-
-def daily_means(catalog: Catalog) -> DataFrame:
-    """Moisture and temperature per plot, depth and day, averaged over the replicate sensors."""
+def replicate_means(catalog: Catalog) -> DataFrame:
+    """Moisture and temperature per plot, depth and day, averaged over the known sensors there."""
     return (
         catalog.table("soil_moisture")
-        .join(sensor_places(catalog), "sensor_id")
-        .groupBy("orchard_id", "plot_id", DEPTH, DATE)
+        .join(catalog.table("field_sensor"), "sensor_id")
+        .groupBy("plot_id", DEPTH, DATE)
         .agg(
             F.min(YEAR).alias(YEAR),
             F.avg("soil_moisture").alias(MOISTURE),
@@ -51,6 +45,16 @@ def daily_means(catalog: Catalog) -> DataFrame:
     )
 
 
+def in_known_plots(rows: DataFrame, catalog: Catalog) -> DataFrame:
+    """The rows whose plot is known, with that plot's ``orchard_id``."""
+    return rows.join(catalog.table("plot").select("plot_id", "orchard_id"), "plot_id")
+
+
+def daily_means(catalog: Catalog) -> DataFrame:
+    """The :func:`replicate_means` of known plots."""
+    return in_known_plots(replicate_means(catalog), catalog)
+
+
 def station_records(catalog: Catalog, kind: str, name: str) -> DataFrame:
     """The dated station rows of one kind, by calendar day, with their amount as ``name``."""
     return (
@@ -87,18 +91,40 @@ def rain_by_allocation(catalog: Catalog) -> DataFrame:
     )
 
 
-def plot_sites(catalog: Catalog) -> DataFrame:
-    """Each plot of a known orchard, with its treatments and the orchard's texts and gauges.
+def with_sites(rows: DataFrame, catalog: Catalog) -> DataFrame:
+    """The rows whose plot and orchard are known, with their treatments, texts and gauges.
 
-    Daily rows reach their orchard through this table, by plot, so a huge orchard is no hot key.
+    Rows reach their orchard by way of their plot, so a huge orchard is no hot key.
     """
-    orchards = catalog.table("orchard").drop("vg")
-    return catalog.table("plot").join(orchards, "orchard_id").drop("orchard_id")
+    sites = catalog.table("plot").join(catalog.table("orchard").drop("vg"), "orchard_id")
+    return rows.join(sites, "plot_id")
 
 
-def treatments_of_year() -> Column:
-    """The entries of a row's ``treatments`` that are for its year."""
-    return F.filter("treatments", lambda entry: entry["treatment_year"] == F.col(YEAR))
+def with_evapotranspiration(
+    days: DataFrame, catalog: Catalog, attach: Attach = attach_all
+) -> DataFrame:
+    """Add the day's ``eto``. A day without a record vanishes."""
+    return attach(days, evapotranspiration(catalog), [DATE], "inner")
+
+
+def with_irrigation(days: DataFrame, catalog: Catalog, attach: Attach = attach_all) -> DataFrame:
+    """Add the plot's ``irrigation_amount`` of the day, or null."""
+    return attach(days, log_entries(catalog, "irrigation", "irrigation_amount"), PLOT_DAY, "left")
+
+
+def with_labels(days: DataFrame, catalog: Catalog, attach: Attach = attach_all) -> DataFrame:
+    """Add the plot's hand-measured ``swp_mpa`` of the day, or null."""
+    return attach(days, log_entries(catalog, "swp", "swp_mpa"), PLOT_DAY, "left")
+
+
+def with_rain(sited_days: DataFrame, catalog: Catalog, attach: Attach = attach_all) -> DataFrame:
+    """Add the day's ``precip_daily`` at the orchard's gauges, or null."""
+    return attach(sited_days, rain_by_allocation(catalog), ["station_ids", DATE], "left")
+
+
+def with_treatments(sited_days: DataFrame) -> DataFrame:
+    """Add the plot's treatments of the year, or nulls. A year listed twice gives two rows."""
+    return sited_days.select("*", F.inline_outer(_treatments_of_year()))
 
 
 def long_table(catalog: Catalog) -> DataFrame:
@@ -107,12 +133,8 @@ def long_table(catalog: Catalog) -> DataFrame:
     A day without evapotranspiration vanishes, and a repeated record repeats its day. Neither is
     repaired, because the series rules are there to notice both.
     """
-    days = attach_all(daily_means(catalog), evapotranspiration(catalog), [DATE], "inner")
-    days = attach_all(days, log_entries(catalog, "irrigation", "irrigation_amount"), PLOT_DAY)
-    days = attach_all(days, log_entries(catalog, "swp", "swp_mpa"), PLOT_DAY)
-    days = days.join(plot_sites(catalog), "plot_id")
-    days = attach_all(days, rain_by_allocation(catalog), ["station_ids", DATE])
-    return days.select("*", F.inline_outer(treatments_of_year())).select(*LONG_COLUMNS)
+    days = _with_daily_records(replicate_means(catalog), catalog, attach_all)
+    return with_treatments(with_rain(with_sites(days, catalog), catalog)).select(*LONG_COLUMNS)
 
 
 def counted_long_table(catalog: Catalog) -> DataFrame:
@@ -122,16 +144,24 @@ def counted_long_table(catalog: Catalog) -> DataFrame:
     themselves. The result is partitioned by plot, which serves the series rules, the pivot and the
     time index without a further shuffle.
     """
-    days = daily_means(catalog).withColumn(N_ROWS, F.lit(1))
-    days = attach_counted(days, evapotranspiration(catalog), [DATE], "inner")
-    days = attach_counted(days, log_entries(catalog, "irrigation", "irrigation_amount"), PLOT_DAY)
-    days = attach_counted(days, log_entries(catalog, "swp", "swp_mpa"), PLOT_DAY)
-    days = days.repartition("plot_id").join(plot_sites(catalog), "plot_id")
-    days = attach_counted(days, rain_by_allocation(catalog), ["station_ids", DATE])
-    entry = F.get("entries", 0)
+    days = replicate_means(catalog).withColumn(N_ROWS, F.lit(1))
+    days = _with_daily_records(days, catalog, attach_counted).repartition("plot_id")
     return (
-        days.withColumn("entries", treatments_of_year())
+        with_rain(with_sites(days, catalog), catalog, attach_counted)
+        .withColumn("entries", _treatments_of_year())
         .withColumn(N_ROWS, F.col(N_ROWS) * F.greatest(F.array_size("entries"), F.lit(1)))
-        .withColumns({name: entry[name] for name in TREATMENTS})
+        .withColumns({name: F.get("entries", 0)[name] for name in TREATMENTS})
         .select(*LONG_COLUMNS, N_ROWS)
     )
+
+
+def _with_daily_records(days: DataFrame, catalog: Catalog, attach: Attach) -> DataFrame:
+    return (
+        days.transform(with_evapotranspiration, catalog, attach)
+        .transform(with_irrigation, catalog, attach)
+        .transform(with_labels, catalog, attach)
+    )
+
+
+def _treatments_of_year() -> Column:
+    return F.filter("treatments", lambda entry: entry["treatment_year"] == F.col(YEAR))

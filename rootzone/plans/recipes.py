@@ -140,24 +140,28 @@ def load_recipe(source: str, loader: str | None = None) -> Recipe:
             raise RecipeError(f"Unknown loader {choice!r}; choose from {sorted(LOADERS)}")
     if loader not in (None, named):
         raise RecipeError(f"{source} is a recipe for the {named} loader, not for {loader}")
-    if not isinstance(panel := values.get("panel", {}), Mapping):
-        raise RecipeError(f"panel must be a table of options, not {panel!r}")
-    return Recipe.from_mapping({**values, "panel": LOADERS[named].from_mapping(panel)})
+    return Recipe.from_mapping({**values, "panel": LOADERS[named].from_mapping(values["panel"])})
 
 
-def _read_with_parents(source: str, folder: Traversable) -> dict[str, Any]:
+def _read_with_parents(
+    source: str, folder: Traversable, children: tuple[str, ...] = ()
+) -> dict[str, Any]:
     """A recipe's values. Those of ``panel`` replace its parent's one by one, the others whole."""
+    if source in children:
+        raise RecipeError(f"{source} extends itself")
     if source in shipped_recipes():
         folder, file = _SHIPPED, _SHIPPED / f"{source}.toml"
-    elif (file := folder / source).is_file():
+    elif (file := folder / str(source)).is_file():
         folder = file.parent
     else:
         raise RecipeError(f"{source} is neither a file nor one of {shipped_recipes()}")
     values = _with_query_texts(_parse(file), folder)
+    if not isinstance(values, Mapping) or not isinstance(values.setdefault("panel", {}), Mapping):
+        raise RecipeError(f"{source} and its panel must be a table of options each")
     if "extends" not in values:
         return values
-    parent = _read_with_parents(values.pop("extends"), folder)
-    return {**parent, **values, "panel": {**parent.get("panel", {}), **values.get("panel", {})}}
+    parent = _read_with_parents(values.pop("extends"), folder, (*children, source))
+    return {**parent, **values, "panel": {**parent["panel"], **values["panel"]}}
 
 
 def _parse(file: Traversable) -> dict[str, Any]:

@@ -2,7 +2,8 @@
 
 import logging
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,42 +17,65 @@ from rootzone.plans.datasets import DatasetBuilder
 from rootzone.plans.recipes import Recipe
 from rootzone.sources.catalog import Catalog
 from rootzone.sources.datasets import StoredDataset
-from rootzone.workspace import staging_scope
+from rootzone.workspace import side_by_side, staging_scope
 
 log = logging.getLogger(__name__)
 
 _PROGRESS = "_run.json"
 
 
-def run_recipes(catalog: Catalog, recipes: Sequence[Recipe], output_dir: str) -> DataFrame:
-    """Build all recipes under ``output_dir``, and summarise what is stored by recipe and split.
+def run_recipes(
+    catalog: Catalog, recipes: Sequence[Recipe], output_dir: str
+) -> dict[str, StoredDataset]:
+    """Build all recipes under ``output_dir``, and return their datasets by name.
 
-    Every recipe is checked before any is built, and pooled recipes follow the datasets they read.
-    If the last run in this folder stopped midway, the datasets that it finished from the same
-    recipes are kept. After a run that ended, everything is built afresh.
+    Every recipe is checked before any is built. Independent work runs side by side, and pooled
+    recipes follow the datasets that they read. If the last run in this folder stopped midway, the
+    datasets that it finished from the same recipes are kept. After a run that ended, everything is
+    built afresh.
     """
     spark = catalog.spark
     _check(catalog, recipes, output_dir)
     progress_file = files.resolve(output_dir, _PROGRESS)
     run = files.read_json(spark, progress_file).get("unfinished") or uuid.uuid4().hex
     files.write_json(spark, progress_file, {"unfinished": run})
+    builder = DatasetBuilder(catalog)
+
+    def stored(path: str) -> StoredDataset:
+        return StoredDataset(spark, files.resolve(output_dir, path))
+
+    def build(recipe: Recipe) -> None:
+        origin = {"run": run, "recipe": repr(recipe)}
+        if recipe.pool_with:
+            origin["pooled_with"] = stored(recipe.pool_with.dataset).build_id()
+        if _origin(stored(recipe.name)) == origin:
+            log.info("Keeping %s, which this run has already built", recipe.name)
+        else:
+            builder.build(recipe, output_dir, origin=origin)
+
+    def get_ready(recipe: Recipe) -> None:
+        if _origin(stored(recipe.name)).get("run") != run:
+            builder.panel(recipe)
 
-    builder, summaries = DatasetBuilder(catalog), []
     with staging_scope():
-        for recipe in sorted(recipes, key=lambda recipe: recipe.pool_with is not None):
-            stored = StoredDataset(spark, files.resolve(output_dir, recipe.name))
-            origin = {"run": run, "recipe": repr(recipe)}
-            if recipe.pool_with:
-                partner = StoredDataset(spark, files.resolve(output_dir, recipe.pool_with.dataset))
-                origin["pooled_with"] = partner.build_id()
-            if stored.is_complete() and stored.notes().get("origin") == origin:
-                log.info("Keeping %s, which this run has already built", recipe.name)
-            else:
-                builder.build(recipe, output_dir, origin=origin)
-            summary = split_summary(stored.rows(), recipe.stored_target)
-            summaries.append(summary.select(F.lit(recipe.name).alias("recipe"), "*"))
+        side_by_side(spark, *(partial(get_ready if r.pool_with else build, r) for r in recipes))
+        side_by_side(spark, *(partial(build, r) for r in recipes if r.pool_with))
     files.write_json(spark, progress_file, {"finished": run})
-    return stack(*summaries)
+    return {recipe.name: stored(recipe.name) for recipe in recipes}
+
+
+def summarize(recipes: Sequence[Recipe], datasets: Mapping[str, StoredDataset]) -> DataFrame:
+    """The rows, series and labels that are stored, by recipe and split."""
+
+    def of(recipe: Recipe) -> DataFrame:
+        summary = split_summary(datasets[recipe.name].rows(), recipe.stored_target)
+        return summary.select(F.lit(recipe.name).alias("recipe"), "*")
+
+    return stack(*map(of, recipes))
+
+
+def _origin(dataset: StoredDataset) -> dict[str, str]:
+    return dataset.notes().get("origin", {}) if dataset.is_complete() else {}
 
 
 def _check(catalog: Catalog, recipes: Sequence[Recipe], output_dir: str) -> None:

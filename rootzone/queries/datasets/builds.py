@@ -1,6 +1,6 @@
 """The shipped recipes as whole jobs. Each stores its dataset and returns the stored rows."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from rootzone.functions.times import time_literal
 from rootzone.operators.cleaning import stack
 from rootzone.operators.splits import split_summary
-from rootzone.plans.datasets import build_dataset
-from rootzone.plans.recipes import load_recipe
-from rootzone.plans.runner import run_recipes
+from rootzone.plans.datasets import DatasetBuilder, build_dataset
+from rootzone.plans.panel import Panel
+from rootzone.plans.recipes import Recipe, load_recipe
+from rootzone.plans.runner import run_recipes, summarize
 from rootzone.sources.catalog import Catalog
 from rootzone.sources.datasets import StoredDataset
 from rootzone.workspace import materialize, output_folder
@@ -28,81 +29,87 @@ STANDARD_RECIPES = {
 
 
 def build(
-    spark: SparkSession, data_dir: str, output_dir: str | None, *recipes: str
+    recipes: Sequence[str], spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> StoredDataset:
-    """Build the named recipes one after the other, and return the last one's dataset."""
-    catalog, folder = Catalog.from_parquet(spark, data_dir), output_folder(spark, output_dir)
-    loaded = [load_recipe(recipe) for recipe in recipes]
-    return [build_dataset(catalog, recipe, folder) for recipe in loaded][-1]
+    """Run the named recipes over the tables in ``data_dir``, and return the last one's dataset."""
+    catalog, loaded = Catalog.from_parquet(spark, data_dir), [*map(load_recipe, recipes)]
+    return run_recipes(catalog, loaded, output_folder(spark, output_dir))[loaded[-1].name]
+
+
+def panel_of(recipe: str, spark: SparkSession, data_dir: str) -> tuple[Panel, Recipe]:
+    """The panel of the named recipe, and that recipe, for jobs that store no dataset."""
+    builder = DatasetBuilder(Catalog.from_parquet(spark, data_dir), keep_rejects=False)
+    loaded = load_recipe(recipe)
+    return builder.panel(loaded), loaded
 
 
 def depth_profile_dataset(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Scaled train, val and test rows per pear plot and day, with a column per depth."""
-    return build(spark, data_dir, output_dir, "depth_profile_dataset").rows()
+    return build(["depth_profile_dataset"], spark, data_dir, output_dir).rows()
 
 
 def depth_profile_vwc_dataset(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """The depth profile with water potential converted to water content before scaling."""
-    return build(spark, data_dir, output_dir, "depth_profile_vwc_dataset").rows()
+    return build(["depth_profile_vwc_dataset"], spark, data_dir, output_dir).rows()
 
 
 def depth_long_dataset(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """The pear dataset without the pivot: one series per plot, depth and year."""
-    return build(spark, data_dir, output_dir, "depth_long_dataset").rows()
+    return build(["depth_long_dataset"], spark, data_dir, output_dir).rows()
 
 
 def depth_holdout_dataset(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """The depth profile with one orchard's plot-years shared between val and test."""
-    return build(spark, data_dir, output_dir, "depth_holdout_dataset").rows()
+    return build(["depth_holdout_dataset"], spark, data_dir, output_dir).rows()
 
 
 def fusion_daily_dataset(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Scaled train, val and test rows per orange tree and day."""
-    return build(spark, data_dir, output_dir, "fusion_daily_dataset").rows()
+    return build(["fusion_daily_dataset"], spark, data_dir, output_dir).rows()
 
 
 def fusion_subdaily_dataset(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Scaled train, val and test rows per orange tree and four hours."""
-    return build(spark, data_dir, output_dir, "fusion_subdaily_dataset").rows()
+    return build(["fusion_subdaily_dataset"], spark, data_dir, output_dir).rows()
 
 
 def fusion_unaggregated_dataset(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Scaled train, val and test rows that keep every single probe reading."""
-    return build(spark, data_dir, output_dir, "fusion_unaggregated_dataset").rows()
+    return build(["fusion_unaggregated_dataset"], spark, data_dir, output_dir).rows()
 
 
 def fusion_holdout_dataset(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """The daily orange dataset with one field's tree-years shared between val and test."""
-    return build(spark, data_dir, output_dir, "fusion_holdout_dataset").rows()
+    return build(["fusion_holdout_dataset"], spark, data_dir, output_dir).rows()
 
 
 def pooled_dataset(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Both crops under one schema. The pear dataset is stored first, and then read back."""
-    return build(spark, data_dir, output_dir, "depth_profile_dataset", "pooled_dataset").rows()
+    return build(["depth_profile_dataset", "pooled_dataset"], spark, data_dir, output_dir).rows()
 
 
 def pooled_vwc_dataset(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Both crops under one schema, with the pears' moisture as water content like the oranges'."""
-    recipes = ("depth_profile_vwc_dataset", "pooled_vwc_dataset")
-    return build(spark, data_dir, output_dir, *recipes).rows()
+    recipes = ["depth_profile_vwc_dataset", "pooled_vwc_dataset"]
+    return build(recipes, spark, data_dir, output_dir).rows()
 
 
 def custom_recipe_dataset(
@@ -112,7 +119,7 @@ def custom_recipe_dataset(
     recipe: str = "custom_recipe_dataset",
 ) -> DataFrame:
     """The dataset of a user's own recipe file; by default, of the shipped example."""
-    return build(spark, data_dir, output_dir, recipe).rows()
+    return build([recipe], spark, data_dir, output_dir).rows()
 
 
 def run_all_recipes(
@@ -124,7 +131,7 @@ def run_all_recipes(
     """Run ``recipes`` (name to loader) as one resumable job, and count what each split holds."""
     loaded = [load_recipe(name, loader) for name, loader in recipes.items()]
     catalog = Catalog.from_parquet(spark, data_dir)
-    return run_recipes(catalog, loaded, output_folder(spark, output_dir))
+    return summarize(loaded, run_recipes(catalog, loaded, output_folder(spark, output_dir)))
 
 
 def dataset_rebuild_after_late_files(

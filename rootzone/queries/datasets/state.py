@@ -9,11 +9,10 @@ from rootzone.functions.times import calendar_parts
 from rootzone.operators.encoding import decode, encode
 from rootzone.operators.scaling import scale, unscale
 from rootzone.plans import fusion, oranges
-from rootzone.plans.datasets import DatasetBuilder, fit_codes, fit_ranges
-from rootzone.plans.panel import Panel
+from rootzone.plans.datasets import fit_codes, fit_ranges
 from rootzone.plans.pooled import pool_state
-from rootzone.plans.recipes import Recipe, load_recipe
-from rootzone.queries.datasets.builds import build
+from rootzone.plans.recipes import load_recipe
+from rootzone.queries.datasets.builds import build, panel_of
 from rootzone.sources.catalog import Catalog
 from rootzone.sources.datasets import StoredDataset
 from rootzone.sources.outputs import OutputFolder
@@ -23,12 +22,6 @@ from rootzone.workspace import output_folder, side_by_side
 _DAILY = "fusion_daily_dataset"
 
 
-def _panel(spark: SparkSession, data_dir: str, name: str) -> tuple[Panel, Recipe]:
-    builder = DatasetBuilder(Catalog.from_parquet(spark, data_dir), keep_rejects=False)
-    recipe = load_recipe(name)
-    return builder.panel(recipe), recipe
-
-
 def _export(state: DataFrame, output_dir: str | None, name: str) -> DataFrame:
     """Save ``state`` as JSON in place of an older export, and read it back."""
     spark = state.sparkSession
@@ -42,7 +35,7 @@ def scaler_state_export(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Fit and save the four-hourly dataset's training ranges, without writing its rows."""
-    scaler = fit_ranges(*_panel(spark, data_dir, "fusion_subdaily_dataset"))
+    scaler = fit_ranges(*panel_of("fusion_subdaily_dataset", spark, data_dir))
     return _export(scaler.coalesce(1), output_dir, "fusion_subdaily_scaler")
 
 
@@ -50,7 +43,7 @@ def category_dictionary_export(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Fit and save the depth profile's codes for series and treatments."""
-    dictionary = fit_codes(*_panel(spark, data_dir, "depth_profile_dataset"))
+    dictionary = fit_codes(*panel_of("depth_profile_dataset", spark, data_dir))
     return _export(dictionary, output_dir, "depth_profile_dictionary")
 
 
@@ -60,15 +53,15 @@ def pooled_scaler_export(
     """Save both crops' ranges under the pooled names, to turn predictions back into real units."""
     orange, pear = side_by_side(
         spark,
-        lambda: fit_ranges(*_panel(spark, data_dir, _DAILY)),
-        lambda: fit_ranges(*_panel(spark, data_dir, "depth_profile_dataset")),
+        lambda: fit_ranges(*panel_of(_DAILY, spark, data_dir)),
+        lambda: fit_ranges(*panel_of("depth_profile_dataset", spark, data_dir)),
     )
     return _export(pool_state(orange, pear).coalesce(1), output_dir, "pooled_scaler")
 
 
 def _daily_dataset(spark: SparkSession, data_dir: str, dataset_dir: str | None) -> StoredDataset:
-    """The daily orange dataset stored at ``dataset_dir``; built in scratch space if none is given."""
-    return StoredDataset(spark, dataset_dir) if dataset_dir else build(spark, data_dir, None, _DAILY)
+    """The daily orange dataset at ``dataset_dir``; built in scratch space if none is given."""
+    return StoredDataset(spark, dataset_dir) if dataset_dir else build([_DAILY], spark, data_dir)
 
 
 def apply_saved_state(

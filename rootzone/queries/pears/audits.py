@@ -7,7 +7,7 @@ from rootzone.functions.logic import first_match
 from rootzone.functions.times import month_start
 from rootzone.operators import quality
 from rootzone.operators.cleaning import stack
-from rootzone.operators.ordering import position
+from rootzone.operators.ordering import number_rows
 from rootzone.operators.quality import VERDICT
 from rootzone.plans import depth, pears
 from rootzone.plans.pears import DATE, MOISTURE
@@ -53,9 +53,10 @@ def depth_step_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     catalog = Catalog.from_parquet(spark, data_dir)
     steps = quality.irregular_steps(pears.counted_long_table(catalog), _OPTIONS.series, DATE)
     columns = steps.columns
-    # Both ends of a step have evapotranspiration, so their ranks among such days count those between.
-    eto_days = pears.evapotranspiration(catalog).select(DATE).distinct()
-    ranks = eto_days.withColumn("rank", position([], [DATE]))
+    # Both ends of a step have evapotranspiration, so their ranks among such days count the rest.
+    records = catalog.table("station_daily").where(F.col("kind") == "eto")
+    eto_days = records.select("kind", F.col(DATE).cast("date")).distinct()
+    ranks = number_rows(eto_days, ["kind"], [DATE], "rank").drop("kind")
     for end in ("from", "to"):
         steps = steps.join(ranks.toDF(f"{end}_date", f"{end}_rank"), f"{end}_date")
     without_eto = F.col("step_days") - (F.col("to_rank") - F.col("from_rank"))

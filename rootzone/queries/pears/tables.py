@@ -43,7 +43,8 @@ def soil_water_content(spark: SparkSession, data_dir: str, strict: bool = False)
     """
     catalog = Catalog.from_parquet(spark, data_dir)
     curves = catalog.table("orchard")
-    lacking = sites_without_curve(pears.sensor_places(catalog), curves, "orchard_id")
+    sensors = pears.in_known_plots(catalog.table("field_sensor"), catalog)
+    lacking = sites_without_curve(sensors, curves, "orchard_id")
     report_violations(lacking, "orchards without usable soil parameters", strict)
     potentials = pears.daily_means(catalog).select(
         "orchard_id",

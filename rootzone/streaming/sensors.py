@@ -27,8 +27,9 @@ def stream_depth_profile(
 
     cells = by_depth("soil_moisture", MOISTURE, options.depths)
     cells |= by_depth("soil_temp", TEMPERATURE, options.temperature_depths)
-    places = pears.sensor_places(job.catalog).where(F.col(DEPTH).isin(*options.depths))
-    readings = job.read("soil_moisture").where(F.isnotnull(DATE)).join(places, "sensor_id")
+    sensors = job.catalog.table("field_sensor").where(F.col(DEPTH).isin(*options.depths))
+    dated = job.read("soil_moisture").where(F.isnotnull(DATE))
+    readings = pears.in_known_plots(dated.join(sensors, "sensor_id"), job.catalog)
     totals = RunningTotals(
         keys=("orchard_id", "plot_id", DATE), counts={"n_readings": F.count("*")}, means=(*cells,)
     )

@@ -23,6 +23,8 @@ from pyspark.sql.types import StructType
 from rootzone.errors import StorageError
 from rootzone.files import TemporaryFolder
 
+MAX_CONCURRENT_ACTIONS = 8
+
 _staged: ContextVar[list[TemporaryFolder] | None] = ContextVar("staged", default=None)
 
 
@@ -107,6 +109,6 @@ class Tally:
 def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent actions at once, so that small ones use the cores a large one leaves idle."""
     in_session = [inheritable_thread_target(spark)(action) for action in actions]
-    with ThreadPoolExecutor(len(actions)) as pool:
+    with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
         running = [pool.submit(copy_context().run, action) for action in in_session]
         return [action.result() for action in running]

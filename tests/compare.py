@@ -48,3 +48,9 @@ def _in_order(table: pa.Table) -> pa.Table:
     }
     keys = pa.table({**exact, **coarse, "_row": np.arange(table.num_rows)})
     return table.take(keys.sort_by([(name, "ascending") for name in keys.column_names])["_row"])
+
+
+def rows_of(df: DataFrame, *columns: str) -> list[tuple]:
+    """Some or all columns as tuples, in ascending order with nulls first."""
+    chosen = df.select(*columns or df.columns)
+    return [tuple(row) for row in chosen.orderBy(chosen.columns).collect()]
