@@ -11,13 +11,14 @@ from functools import reduce
 from pyspark.sql import SparkSession
 
 from rootzone.errors import RecipeError, RootzoneError, SourceError
+from rootzone.operators.cleaning import stack
 from rootzone.plans.recipes import LOADERS, load_recipe, shipped_recipes
 from rootzone.plans.runner import run_recipes, summarize
 from rootzone.queries.index import all_queries
 from rootzone.session import get_spark
 from rootzone.sources.catalog import Catalog
 from rootzone.sources.database import SqliteDatabase
-from rootzone.sources.deliveries import read_drop_folder
+from rootzone.sources.deliveries import IRRIGATION_FILES, PROBE_FILES, read_deliveries
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -42,7 +43,8 @@ def _parser() -> argparse.ArgumentParser:
     build.add_argument("--output", required=True, help="folder that receives the datasets")
     build.add_argument("--tables", help="folder of <table>.parquet sources")
     build.add_argument("--sqlite", action="append", default=[], help="SQLite file of sources")
-    build.add_argument("--csv-folder", help="drop folder with probes/ and irrigation/ files")
+    build.add_argument("--probe-csv", action="append", help="probe file, folder or pattern")
+    build.add_argument("--irrigation-csv", action="append", help="irrigation file or folder")
     build.add_argument("--loader", choices=sorted(LOADERS), help="loader that the recipes must use")
     build.set_defaults(command=_build)
 
@@ -66,11 +68,11 @@ def _build(args: argparse.Namespace) -> None:
 def _catalog(spark: SparkSession, args: argparse.Namespace) -> Catalog:
     catalogs = [Catalog.from_parquet(spark, args.tables)] if args.tables else []
     catalogs += [Catalog.from_database(spark, SqliteDatabase(path)) for path in args.sqlite]
-    if args.csv_folder:
-        deliveries = read_drop_folder(spark, args.csv_folder)
-        catalogs.append(Catalog.from_frames(spark, csv_files=deliveries))
+    feeds = [(PROBE_FILES, args.probe_csv), (IRRIGATION_FILES, args.irrigation_csv)]
+    if deliveries := [read_deliveries(spark, layout, paths) for layout, paths in feeds if paths]:
+        catalogs.append(Catalog.from_frames(spark, csv_files=stack(*deliveries)))
     if not catalogs:
-        raise SourceError("Give at least one of --tables, --sqlite and --csv-folder")
+        raise SourceError("Give at least one of --tables and --sqlite")
     return reduce(operator.or_, catalogs)
 
 

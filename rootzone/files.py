@@ -14,7 +14,7 @@ def _hadoop_class(spark: SparkSession, name: str):
 
 
 def _locate(spark: SparkSession, path: str):
-    location = _hadoop_class(spark, "Path")(path)
+    location = _hadoop_class(spark, "Path")(str(path))
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -23,12 +23,6 @@ def resolve(base: str, path: str) -> str:
     return path if urlsplit(path).scheme else posixpath.join(base, path)
 
 
-def qualified(spark: SparkSession, path: str) -> str:
-    """``path`` in full, with its scheme, as Spark reports the files that it reads."""
-    system, location = _locate(spark, path)
-    return system.makeQualified(location).toString()
-
-
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
     system, location = _locate(spark, path)

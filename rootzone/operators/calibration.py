@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from rootzone.errors import DataQualityError
 from rootzone.operators.cleaning import stack
+from rootzone.operators.skew import join_totals
 from rootzone.workspace import Tally, materialize
 
 # The sensors present on a day, told by their number and by 128 bits of hash over their ids.
@@ -65,7 +66,7 @@ def _links(values: DataFrame, group: Sequence[str], sensor: str, day: str, value
         F.bit_xor(F.xxhash64(F.lit("b"), sensor)).alias("_hash_b"),
     )
     return (
-        values.join(days, [*group, day])
+        join_totals(values, days, [*group, day])
         .groupBy(*group, *_LINEUP, sensor)
         .agg(F.count("*").alias("_days"), F.sum(F.col(value) - F.col("_mean")).alias("_excess"))
     )
@@ -77,7 +78,7 @@ def _image(state: DataFrame, links: DataFrame, group: Sequence[str], sensor: str
     moved = links.join(state.select(*keys, "direction"), keys)
     means = moved.groupBy(*lineup).agg(F.avg("direction").alias("_mean"))
     explained = F.col("_days") * (F.col("direction") - F.col("_mean"))
-    return moved.join(means, lineup).groupBy(*keys).agg(F.sum(explained).alias("image"))
+    return join_totals(moved, means, lineup).groupBy(*keys).agg(F.sum(explained).alias("image"))
 
 
 def _step(state: DataFrame, group: Sequence[str], tolerance: float) -> DataFrame:
@@ -93,7 +94,7 @@ def _step(state: DataFrame, group: Sequence[str], tolerance: float) -> DataFrame
     )
     residual_left = residual - F.col("_length") * image
     return (
-        state.join(moves, list(group))
+        join_totals(state, moves, group)
         .withColumns(
             {
                 "offset": F.col("offset") + F.col("_length") * direction,

@@ -28,15 +28,16 @@ def fit_centres(
     """``k`` centres in ascending order, or one for each distinct point if there are fewer.
 
     Each is within ``tolerance``, in every feature, of the mean of the points nearest to it.
-    ``points`` must have no null features and should be cheap to read.
+    Points with a null or infinite feature are ignored. ``points`` should be cheap to read.
     """
     total = sum(map(F.col, features))
+    points = points.where(F.abs(total) < float("inf"))
     cuts = points.select(total.alias("total")).approxQuantile(
         "total", [part / k for part in range(1, k + 1)], 0.001
     )
     if not cuts:
         return []
-    centres = _means(points, features, sum((total > cut).cast("int") for cut in cuts))
+    centres = sorted(_means(points, features, sum((total > cut).cast("int") for cut in cuts)))
     for _ in range(max_passes):
         measured = points.withColumn("_distances", _distances(features, centres))
         means = _means(measured, features, _nearest())

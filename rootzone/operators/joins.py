@@ -66,9 +66,13 @@ def _salted_matches(
 
 
 def collapse_repeats(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row per key, with its number of rows as ``n_rows`` and the least of each other column."""
-    others = [F.min(name).alias(name) for name in df.columns if name not in keys]
-    return df.groupBy(*keys).agg(F.count("*").alias(N_ROWS), *others)
+    """One row per key, with its number of rows as ``n_rows`` and the least of each other column.
+
+    A row that already has ``n_rows`` counts that many times.
+    """
+    count = F.sum(N_ROWS) if N_ROWS in df.columns else F.count("*")
+    others = [F.min(name).alias(name) for name in df.columns if name not in (*keys, N_ROWS)]
+    return df.groupBy(*keys).agg(count.alias(N_ROWS), *others)
 
 
 def attach_counted(
@@ -79,9 +83,15 @@ def attach_counted(
     The attached values are exact where ``n_rows`` stays 1. Use it where repeats only have to be
     counted: the work stays linear however often a record was copied.
     """
-    matches = collapse_repeats(records, keys).withColumnRenamed(N_ROWS, "_matches")
+    return join_counted(df, collapse_repeats(records, keys), keys, how)
+
+
+def join_counted(
+    df: DataFrame, collapsed: DataFrame, keys: Sequence[str], how: str = "left"
+) -> DataFrame:
+    """:func:`attach_counted` for records that have been through :func:`collapse_repeats`."""
     return (
-        df.join(matches, list(keys), how)
+        df.join(collapsed.withColumnRenamed(N_ROWS, "_matches"), list(keys), how)
         .withColumn(N_ROWS, F.col(N_ROWS) * F.coalesce("_matches", F.lit(1)))
         .drop("_matches")
     )

@@ -21,6 +21,7 @@ log = logging.getLogger(__name__)
 VERDICT = "verdict"
 KEPT, BLACKOUT = "kept", "blackout"
 VERDICTS = ("saturated", "empty", "short", "gapped", KEPT)
+BLACKOUT_VERDICTS = (BLACKOUT, KEPT)
 
 # Water potential, in kPa, at and below which a sensor has run out of its range.
 SENSOR_LIMIT = -199.0

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rootzone.operators.skew import join_totals
+
 
 def correlation(x: str, y: str) -> Column:
     """Pearson's coefficient of two non-null columns; null if either is constant."""
@@ -40,7 +42,7 @@ def fit_planes(
     )
     fitted = F.col("intercept") + sum(F.col(f"{name}_coef") * F.col(name) for name in features)
     return (
-        df.join(fits, list(keys))
+        join_totals(df, fits, keys)
         .groupBy(fits.columns)
         .agg(F.sqrt(F.avg((F.col(target) - fitted) ** 2)).alias("rmse"))
     )

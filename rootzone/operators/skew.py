@@ -46,6 +46,15 @@ def join_null_safe(
     return left.join(right.withColumnsRenamed(twins), equal, how).drop(*twins.values())
 
 
+def join_totals(rows: DataFrame, totals: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Give each row the ``totals`` that were aggregated over its group.
+
+    Spark divides a hot join key only if both sides come straight from a shuffle. A plain join
+    would run on inside the aggregation's last step; a null-safe one shuffles the totals afresh.
+    """
+    return join_null_safe(rows, totals, keys)
+
+
 def scatter(df: DataFrame, *keys: str) -> DataFrame:
     """Spread rows that are about to multiply over all shuffle partitions.
 

@@ -180,11 +180,13 @@ def wide_table(catalog: Catalog, options: DepthOptions) -> DataFrame:
 
 def build_panel(catalog: Catalog, options: DepthOptions) -> Panel:
     """Compute the panel in one pass, counting the dropped series and checking fills on the way."""
-    stages = {"series": _tally_verdicts(assessed_days(catalog, options), options.series, options)}
+    days = _indexed(assessed_days(catalog, options), options.series, options.time)
+    stages = {"series": _tally_series(days, quality.VERDICTS)}
     rows = quality.kept_rows(stages["series"].rows)
     if options.pivot:
         profiles = assessed_profiles(rows.drop(TIME_INDEX), options)
-        stages["profiles"] = _tally_verdicts(profiles, options.panel_series, options)
+        profiles = _indexed(profiles, options.panel_series, options.time)
+        stages["profiles"] = _tally_series(profiles, quality.BLACKOUT_VERDICTS)
         rows = quality.kept_rows(stages["profiles"].rows)
     derived = {
         SERIES: composite_key(*options.panel_series),
@@ -200,7 +202,6 @@ def build_panel(catalog: Catalog, options: DepthOptions) -> Panel:
         f"{verdict}_{stage}": count
         for stage, tally in stages.items()
         for verdict, count in tally.result().items()
-        if count
     }
     log.info("Series by verdict: %s", counts)
     places = [name for name in options.panel_series if name != YEAR]
@@ -231,11 +232,11 @@ def _level_fills(options: DepthOptions) -> dict[str, float]:
     return {name: fill for measure, fill in fills for name in options.measure_columns(measure)}
 
 
-def _tally_verdicts(rows: DataFrame, series: Sequence[str], options: DepthOptions) -> Tally:
-    """Index the rows of each series, and count series by verdict at their first row."""
+def _indexed(days: DataFrame, series: Sequence[str], time: str) -> DataFrame:
+    return days.withColumn(TIME_INDEX, position(series, [time]))
+
+
+def _tally_series(indexed: DataFrame, verdicts: Sequence[str]) -> Tally:
+    """Count the series under each verdict, by their first rows."""
     is_first, verdict = F.col(TIME_INDEX) == 0, F.col(quality.VERDICT)
-    names = (*quality.VERDICTS, quality.BLACKOUT)
-    return Tally(
-        rows.withColumn(TIME_INDEX, position(series, [options.time])),
-        **{name: F.count_if(is_first & (verdict == name)) for name in names},
-    )
+    return Tally(indexed, **{name: F.count_if(is_first & (verdict == name)) for name in verdicts})

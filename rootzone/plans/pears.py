@@ -3,14 +3,23 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rootzone.operators.joins import N_ROWS, Attach, attach_all, attach_counted
+from rootzone.operators.joins import (
+    N_ROWS,
+    Attach,
+    attach_all,
+    attach_counted,
+    collapse_repeats,
+    join_counted,
+)
 from rootzone.sources.catalog import Catalog
+from rootzone.workspace import materialize
 
 TABLES = ("soil_moisture", "field_sensor", "plot", "orchard", "station_daily", "plot_log")
 
 DATE, YEAR, DEPTH = "measurement_date", "measurement_year", "depth_cm"
 MOISTURE, TEMPERATURE = "avg_moist", "avg_soil_temp"
 PLOT_DAY = ("plot_id", DATE)
+_GAUGES_DAY = ("station_ids", DATE)
 TREATMENTS = ("irrigation_treatment", "pruning_treatment")
 LONG_COLUMNS = (
     "orchard_id",
@@ -78,17 +87,19 @@ def evapotranspiration(catalog: Catalog) -> DataFrame:
     return station_records(catalog, "eto", "eto").drop("station_id")
 
 
-def rain_by_allocation(catalog: Catalog) -> DataFrame:
-    """The rain records of each distinct list of ``station_ids``.
+def rain_records(catalog: Catalog) -> DataFrame:
+    """Rain by gauge and day."""
+    return station_records(catalog, "precip", "precip_daily")
+
+
+def by_allocation(gauge_rows: DataFrame, catalog: Catalog) -> DataFrame:
+    """Rows of single gauges, for each distinct list of ``station_ids`` that an orchard has.
 
-    Many orchards share the same gauges, so this is far smaller than a table by orchard and day.
+    Many orchards share the same gauges, so this is far smaller than a table by orchard.
     """
     allocations = catalog.table("orchard").select("station_ids").distinct()
-    return (
-        allocations.withColumn("station_id", F.explode("station_ids"))
-        .join(station_records(catalog, "precip", "precip_daily"), "station_id")
-        .drop("station_id")
-    )
+    entries = allocations.withColumn("station_id", F.explode("station_ids"))
+    return entries.join(gauge_rows, "station_id").drop("station_id")
 
 
 def with_sites(rows: DataFrame, catalog: Catalog) -> DataFrame:
@@ -117,9 +128,9 @@ def with_labels(days: DataFrame, catalog: Catalog, attach: Attach = attach_all)
     return attach(days, log_entries(catalog, "swp", "swp_mpa"), PLOT_DAY, "left")
 
 
-def with_rain(sited_days: DataFrame, catalog: Catalog, attach: Attach = attach_all) -> DataFrame:
-    """Add the day's ``precip_daily`` at the orchard's gauges, or null."""
-    return attach(sited_days, rain_by_allocation(catalog), ["station_ids", DATE], "left")
+def with_rain(sited_days: DataFrame, catalog: Catalog) -> DataFrame:
+    """Add the day's ``precip_daily`` at each of the orchard's gauges, or null."""
+    return attach_all(sited_days, by_allocation(rain_records(catalog), catalog), _GAUGES_DAY)
 
 
 def with_treatments(sited_days: DataFrame) -> DataFrame:
@@ -144,10 +155,13 @@ def counted_long_table(catalog: Catalog) -> DataFrame:
     themselves. The result is partitioned by plot, which serves the series rules, the pivot and the
     time index without a further shuffle.
     """
+    gauge_days = collapse_repeats(rain_records(catalog), ["station_id", DATE])
+    # Once stored, the rain has a known size, and Spark broadcasts it if that is small.
+    rain = materialize(collapse_repeats(by_allocation(gauge_days, catalog), _GAUGES_DAY))
     days = replicate_means(catalog).withColumn(N_ROWS, F.lit(1))
     days = _with_daily_records(days, catalog, attach_counted).repartition("plot_id")
     return (
-        with_rain(with_sites(days, catalog), catalog, attach_counted)
+        join_counted(with_sites(days, catalog), rain, _GAUGES_DAY)
         .withColumn("entries", _treatments_of_year())
         .withColumn(N_ROWS, F.col(N_ROWS) * F.greatest(F.array_size("entries"), F.lit(1)))
         .withColumns({name: F.get("entries", 0)[name] for name in TREATMENTS})

@@ -15,6 +15,8 @@ from rootzone.sources.schemas import DAILY_WEATHER_COLUMNS, PROBE_COLUMNS
 from rootzone.workspace import materialize, output_folder
 
 _PEAR_SUPPLY = ("eto", "precip_daily", "irrigation_amount")
+# A measure and its recent mean are nearly collinear, which a light penalty keeps in check.
+_HISTORY_RIDGE = 0.005
 
 
 def depth_label_model(
@@ -45,7 +47,9 @@ def fusion_label_model(
         *(F.coalesce(mean, now).alias(mean) for mean, now in zip(past, measures, strict=True)),
     )
     labelled = materialize(rows.where(F.isnotnull(LABEL)).join(history, [SERIES, "datetime"]))
-    return fit_and_score(labelled, LABEL, [*measures, *past], f"{folder}/fusion_label_model")
+    return fit_and_score(
+        labelled, LABEL, [*measures, *past], f"{folder}/fusion_label_model", ridge=_HISTORY_RIDGE
+    )
 
 
 def pooled_label_model(

@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 
 from rootzone.functions.logic import any_of
 from rootzone.operators.cleaning import stack
+from rootzone.operators.skew import join_totals
 from rootzone.plans import incremental, oranges
 from rootzone.sources.catalog import Catalog
 from rootzone.sources.deliveries import IRRIGATION_FILES, PROBE_FILES, screen_lines
 from rootzone.sources.quarantine import REASON, store_screened
 from rootzone.sources.sql import SqlQuery
-from rootzone.workspace import output_folder
+from rootzone.workspace import materialize, output_folder
 
 
 def probe_csv_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -49,11 +50,12 @@ def csv_delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         F.array_join(missing, ",").alias("missing_columns"),
         F.sha2("content", 256).alias("digest"),
     )
+    files = materialize(files)
     originals = files.groupBy("digest").agg(
         F.min_by("file_name", F.struct("delivered_at", "file_name")).alias("original")
     )
     return (
-        files.join(originals, "digest")
+        join_totals(files, originals, ["digest"])
         .join(line_counts, "file_name", "left")
         .fillna(0)
         .select(

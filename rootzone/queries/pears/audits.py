@@ -34,7 +34,7 @@ def depth_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     wide = profiles.groupBy(*_OPTIONS.panel_series, VERDICT).agg(F.count("*").alias("n_rows"))
     outcomes = [
         *(("long", verdict) for verdict in quality.VERDICTS),
-        *(("wide", verdict) for verdict in (quality.BLACKOUT, quality.KEPT)),
+        *(("wide", verdict) for verdict in quality.BLACKOUT_VERDICTS),
     ]
     return (
         stack(
@@ -108,10 +108,20 @@ def depth_orphan_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def orchard_rainfall(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each orchard's rain by month, with the days on which several records would double a join."""
     catalog = Catalog.from_parquet(spark, data_dir)
+    gauge_days = (
+        pears.rain_records(catalog)
+        .groupBy("station_id", DATE)
+        .agg(
+            F.count("*").alias("n_records"),
+            F.count("precip_daily").alias("n_amounts"),
+            F.sum("precip_daily").alias("total"),
+        )
+    )
+    rain = F.try_divide(F.sum("total"), F.sum("n_amounts"))
     months = (
-        pears.rain_by_allocation(catalog)
+        pears.by_allocation(gauge_days, catalog)
         .groupBy("station_ids", DATE)
-        .agg(F.count("*").alias("n_records"), F.avg("precip_daily").alias("rain"))
+        .agg(F.sum("n_records").alias("n_records"), rain.alias("rain"))
         .groupBy("station_ids", month_start(F.col(DATE)).alias("month_start"))
         .agg(
             F.count("*").alias("n_days"),

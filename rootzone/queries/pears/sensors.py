@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from rootzone.operators.calibration import fit_offsets
 from rootzone.operators.quality import SENSOR_LIMIT
 from rootzone.operators.reshape import level_column, pivot_levels
+from rootzone.operators.skew import join_totals
 from rootzone.plans import pears
 from rootzone.plans.pears import DATE, DEPTH, TEMPERATURE
 from rootzone.sources.catalog import Catalog
@@ -35,7 +36,7 @@ def replicate_disagreement(spark: SparkSession, data_dir: str) -> DataFrame:
     mean_of_others = (F.col("total") - F.col("moisture")) / (F.col("n_sensors") - 1)
     deviation = F.col("moisture") - mean_of_others
     return (
-        values.join(shared_days, [*_PLACE, DATE])
+        join_totals(values, shared_days, [*_PLACE, DATE])
         .groupBy("sensor_id", *_PLACE)
         .agg(F.count("*").alias("n_days"), *_spread(deviation, "deviation"))
     )

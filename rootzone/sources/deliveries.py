@@ -4,13 +4,14 @@ A delivery is one row of ``file_name``, ``delivered_at`` and ``content``. Suppli
 omit columns from file to file, so cells are matched to columns by name and never by position.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rootzone import files
+from rootzone.errors import SourceError
 from rootzone.functions.cells import has_unclosed_quote, split_cells
 from rootzone.functions.logic import computed_once, first_match
 from rootzone.functions.text import parse_number, whole_number_key
@@ -36,6 +37,13 @@ class CsvColumn:
         """The column's name in the typed table."""
         return self.renamed or self.header
 
+    def read(self, cell: Column) -> Column:
+        """The typed value of a cell; null if it is absent, empty or unreadable."""
+        if self.parse is None:
+            return F.when(cell != "", cell)
+        # Required columns are the ones that later joins and filters test.
+        return computed_once(self.parse(cell)) if self.required else self.parse(cell)
+
 
 @dataclass(frozen=True)
 class CsvLayout:
@@ -92,12 +100,7 @@ def screen_lines(deliveries: DataFrame, layout: CsvLayout) -> DataFrame:
             for index, column in enumerate(layout.columns)
         }
     )
-    typed = text.withColumns(
-        {
-            column.name: (column.parse or _empty_to_null)(F.col(column.name))
-            for column in layout.columns
-        }
-    )
+    typed = text.withColumns({c.name: c.read(F.col(c.name)) for c in layout.columns})
     faults = {
         "unclosed_quote": has_unclosed_quote(line),
         "too_many_cells": F.size("cells") > F.col("header_size"),
@@ -118,12 +121,18 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
     return quarantined(lines).select("file_name", "line_no", REASON, "line")
 
 
-def read_drop_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The CSV files under ``folder`` as deliveries, named by their paths within it."""
-    found = spark.read.load(folder, "binaryFile", recursiveFileLookup=True, pathGlobFilter="*.csv")
-    prefix = files.qualified(spark, folder)
+def read_deliveries(spark: SparkSession, layout: CsvLayout, paths: Sequence[str]) -> DataFrame:
+    """The ``.csv`` files at ``paths`` (files, folders or patterns) as deliveries of ``layout``.
+
+    A file becomes one row, which Spark limits to 2 GB.
+    """
+    reader = spark.read.options(recursiveFileLookup=True, pathGlobFilter="*.{csv,CSV}")
+    try:
+        found = reader.load(list(paths), "binaryFile")
+    except AnalysisException as error:
+        raise SourceError(f"Some of the {layout.folder} files {list(paths)} are missing") from error
     return found.select(
-        F.substr("path", F.lit(len(prefix) + 2)).alias("file_name"),
+        F.concat(F.lit(f"{layout.folder}/"), "path").alias("file_name"),
         F.col("modificationTime").cast("timestamp_ntz").alias("delivered_at"),
         F.make_valid_utf8(F.col("content").cast("string")).alias("content"),
     )
@@ -164,7 +173,3 @@ def _header(content: Column) -> Column:
 
 def _without_carriage_return(line: Column) -> Column:
     return F.when(line.endswith("\r"), F.substring(line, 1, F.length(line) - 1)).otherwise(line)
-
-
-def _empty_to_null(text: Column) -> Column:
-    return F.when(text != "", text)

@@ -230,7 +230,7 @@ def _deliveries(draw: random.Random) -> dict[str, pa.Table]:
         for at in _summer_times(40)
     ]
     mangled = [
-        '﻿,"datetime",remark,tree_id,vmc_30,vmc_10,vmc_10,treatment',
+        '\ufeff,"datetime",remark,tree_id,vmc_30,vmc_10,vmc_10,treatment',
         '0,2010-06-27 12:00,"wet, ""very""",5_1_2, 2.5e1 ,-1,99,',
         '1,"06/27/2010 12:00",,"5,""x""_2",NaN,.5,99,1.9',
         "",

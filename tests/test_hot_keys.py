@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from rootzone.operators.aggregation import FUNCTIONS, Measure, aggregate, aggregate_pairs
 from rootzone.operators.joins import attach_all, attach_counted
 from rootzone.operators.ordering import number_rows, position
-from rootzone.operators.skew import crowded_groups
+from rootzone.operators.skew import crowded_groups, join_totals
 from rootzone.workspace import literal_table
 from tests.compare import assert_same_rows, rows_of
 
@@ -83,3 +83,14 @@ def test_weighting_pairs_equals_forming_them(spark, functions):
         aggregate_pairs(rows, covariates, ["k"], ["bin"], measures, "t"),
         aggregate(rows.join(covariates, "k", "left"), ["bin"], measures, "t"),
     )
+
+
+def test_spark_can_divide_a_hot_key_when_totals_are_joined_back(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
+    rows = session.range(20_000, numPartitions=8).withColumn("k", F.least("id", F.lit(50)))
+    totals, uses_both_sides = rows.groupBy("k").count(), F.col("id") + F.col("count") > 0
+    assert largest_task_share(rows.join(totals, "k").where(uses_both_sides)) > 0.9
+    assert largest_task_share(join_totals(rows, totals, ["k"]).where(uses_both_sides)) < 0.2

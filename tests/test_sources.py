@@ -76,15 +76,17 @@ def test_every_line_is_stored_once_as_accepted_or_quarantined(spark, awkward, tm
     assert rows_of(bad, "file_name", "line_no", "reason", "line") == rows_of(rejected_lines(lines))
 
 
-def test_a_drop_folder_becomes_deliveries(spark, tmp_path):
-    folder = tmp_path / "drop box"
-    (folder / "probes" / "2010").mkdir(parents=True)
-    (folder / "probes" / "2010" / "é 1+1%.csv").write_bytes("﻿tree_id\r\né\r\n".encode())
-    (folder / "probes" / "notes.txt").write_text("not a delivery")
-    found = deliveries.read_drop_folder(spark, f"{folder}/")
+def test_files_on_disk_become_deliveries(spark, tmp_path):
+    file = tmp_path / "drop box" / "2010" / "é 1+1%.csv"
+    file.parent.mkdir(parents=True)
+    file.write_bytes("\ufefftree_id\r\né\r\n".encode())
+    file.with_name("notes.txt").write_text("not a delivery")
+    found = deliveries.read_deliveries(spark, PROBE_FILES, [str(tmp_path / "drop box")])
     assert rows_of(found, "file_name", "content") == [
-        ("probes/2010/é 1+1%.csv", "﻿tree_id\r\né\r\n")
+        (f"probes/file:{file}", "\ufefftree_id\r\né\r\n")
     ]
+    with pytest.raises(SourceError, match="absent.csv"):
+        deliveries.read_deliveries(spark, PROBE_FILES, [str(tmp_path / "absent.csv")])
 
 
 @pytest.fixture
