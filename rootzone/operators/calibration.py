@@ -2,15 +2,17 @@
 
 The model is ``value = level of the day + offset of the sensor``, fitted by least squares within
 each group of replicates. Taking out the levels leaves a linear system in the offsets alone, which
-is solved by conjugate gradients (Hestenes and Stiefel, 1952). A step is a few joins and sums, so no
-group has to fit in one task, and a group of n sensors is done after at most n-1 steps, rounding
-aside. Starting from zero keeps the offsets of every linked set of sensors summing to zero, without
-having to find those sets.
+is solved by conjugate gradients (Hestenes and Stiefel, 1952), scaled by each sensor's number of
+days. A step is a few joins and sums, so no group has to fit in one task, and a group of n sensors
+needs at most n-1 steps, rounding aside. Groups leave the loop as they settle.
+
+Offsets are only defined up to a constant for each set of sensors that shared days link together.
+The same steps find those sets, by passing on the smallest sensor id, and each set is centred on 0.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rootzone.errors import DataQualityError
@@ -18,8 +20,8 @@ from rootzone.operators.cleaning import stack
 from rootzone.operators.skew import join_totals
 from rootzone.workspace import Tally, materialize
 
-# The sensors present on a day, told by their number and by 128 bits of hash over their ids.
-_LINEUP = ["_present", "_hash_a", "_hash_b"]
+# The sensors present on a day, told by the smallest of their ids and 128 bits of hash over all.
+_LINEUP = ["_smallest", "_hash_a", "_hash_b"]
 
 
 def fit_offsets(
@@ -37,19 +39,21 @@ def fit_offsets(
     """
     keys = [*group, sensor]
     links = materialize(_links(values, group, sensor, day, value))
-    state = (
-        links.groupBy(*keys)
-        .agg(F.sum("_days").alias("n_days"), F.sum("_excess").alias("residual"))
-        .withColumns({"offset": F.lit(0.0), "direction": F.col("residual")})
+    state = links.groupBy(*keys).agg(
+        F.sum("_days").alias("n_days"),
+        F.lit(0.0).alias("offset"),
+        F.sum("_excess").alias("residual"),
+        (F.sum("_excess") / F.sum("_days")).alias("direction"),
+        F.min("_smallest").alias("linked_to"),
     )
     finished = []
     for _ in range(max_steps):
-        stepped = _step(state.join(_image(state, links, group, sensor), keys), group, tolerance)
+        stepped = _step(state.join(_exchange(state, links, group, sensor), keys), group, tolerance)
         tally = Tally(stepped, n_open=F.count_if(~F.col("settled")))
         state = materialize(tally.rows)
-        finished.append(state.where("settled").select(*keys, "n_days", "offset"))
+        finished.append(state.where("settled"))
         if not tally.result()["n_open"]:
-            return stack(*finished)
+            return _centred(stack(*finished), [*group, "linked_to"]).select(*keys, "n_days", "offset")
         state = state.where(~F.col("settled"))
     raise DataQualityError(f"Sensor offsets did not settle within {max_steps} steps")
 
@@ -61,7 +65,7 @@ def _links(values: DataFrame, group: Sequence[str], sensor: str, day: str, value
     """
     days = values.groupBy(*group, day).agg(
         F.avg(value).alias("_mean"),
-        F.count("*").alias("_present"),
+        F.min(sensor).alias("_smallest"),
         F.bit_xor(F.xxhash64(sensor)).alias("_hash_a"),
         F.bit_xor(F.xxhash64(F.lit("b"), sensor)).alias("_hash_b"),
     )
@@ -72,25 +76,39 @@ def _links(values: DataFrame, group: Sequence[str], sensor: str, day: str, value
     )
 
 
-def _image(state: DataFrame, links: DataFrame, group: Sequence[str], sensor: str) -> DataFrame:
-    """How much of each sensor's excess would be explained by offsets equal to ``direction``."""
+def _exchange(state: DataFrame, links: DataFrame, group: Sequence[str], sensor: str) -> DataFrame:
+    """What each sensor learns from those that it shares days with.
+
+    ``image`` is the part of its excess that offsets equal to ``direction`` would explain.
+    """
     keys, lineup = [*group, sensor], [*group, *_LINEUP]
-    moved = links.join(state.select(*keys, "direction"), keys)
-    means = moved.groupBy(*lineup).agg(F.avg("direction").alias("_mean"))
+    members = links.join(state.select(*keys, "direction", "linked_to"), keys)
+    lineups = members.groupBy(*lineup).agg(
+        F.avg("direction").alias("_mean"), F.min("linked_to").alias("_heard_of")
+    )
     explained = F.col("_days") * (F.col("direction") - F.col("_mean"))
-    return join_totals(moved, means, lineup).groupBy(*keys).agg(F.sum(explained).alias("image"))
+    return (
+        join_totals(members, lineups, lineup)
+        .groupBy(*keys)
+        .agg(F.sum(explained).alias("image"), F.min("_heard_of").alias("_heard_of"))
+    )
 
 
 def _step(state: DataFrame, group: Sequence[str], tolerance: float) -> DataFrame:
     """One conjugate-gradient step, with a step length of its own for each group."""
     residual, direction, image = F.col("residual"), F.col("direction"), F.col("image")
-    error = F.sum(residual * residual)
-    length = F.when(error > tolerance**2, F.try_divide(error, F.sum(direction * image))).otherwise(0)
-    error_left = error - 2 * length * F.sum(residual * image) + length**2 * F.sum(image * image)
+
+    def dot(left: Column, right: Column) -> Column:
+        return F.sum(left * right / F.col("n_days"))
+
+    error = dot(residual, residual)
+    length = F.zeroifnull(F.when(error > tolerance**2, F.try_divide(error, F.sum(direction * image))))
+    error_left = error - 2 * length * dot(residual, image) + length**2 * dot(image, image)
+    is_fitted = F.nanvl(error_left, F.lit(0.0)) <= tolerance**2
     moves = state.groupBy(*group).agg(
         length.alias("_length"),
-        F.try_divide(error_left, error).alias("_memory"),
-        (F.nanvl(error_left, F.lit(0.0)) <= tolerance**2).alias("_settled"),
+        F.zeroifnull(F.try_divide(error_left, error)).alias("_memory"),
+        (is_fitted & F.bool_and(F.col("_heard_of") == F.col("linked_to"))).alias("_settled"),
     )
     residual_left = residual - F.col("_length") * image
     return (
@@ -99,9 +117,16 @@ def _step(state: DataFrame, group: Sequence[str], tolerance: float) -> DataFrame
             {
                 "offset": F.col("offset") + F.col("_length") * direction,
                 "residual": residual_left,
-                "direction": residual_left + F.col("_memory") * direction,
-                "settled": F.coalesce("_settled", F.lit(True)),
+                "direction": residual_left / F.col("n_days") + F.col("_memory") * direction,
+                "linked_to": F.col("_heard_of"),
+                "settled": F.col("_settled"),
             }
         )
-        .drop("image", "_length", "_memory", "_settled")
+        .drop("image", "_heard_of", "_length", "_memory", "_settled")
     )
+
+
+def _centred(state: DataFrame, linked_set: Sequence[str]) -> DataFrame:
+    centres = state.groupBy(*linked_set).agg(F.avg("offset").alias("_centre"))
+    centred = F.col("offset") - F.col("_centre")
+    return join_totals(state, centres, linked_set).withColumn("offset", centred)

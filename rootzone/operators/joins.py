@@ -5,7 +5,14 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rootzone.operators.skew import GROUP_ROWS, crowded_groups, scatter, task_rows
+from rootzone.operators.skew import (
+    GROUP_ROWS,
+    crowded_groups,
+    scatter,
+    shuffle_partitions,
+    task_rows,
+)
+from rootzone.workspace import materialize
 
 N_ROWS = "n_rows"
 
@@ -34,34 +41,42 @@ def attach_all(
 def _salted_matches(
     df: DataFrame, records: DataFrame, crowded: DataFrame, keys: list[str]
 ) -> DataFrame:
-    """The matches under crowded keys, with each key's records shared among many tasks.
+    """The matches under crowded keys, cut into tiles that go to different tasks.
 
-    A salt must follow from a row's content to survive a retry, so identical records are counted,
-    cut into numbered bundles, and only unfolded again after the join.
+    A key's records are divided by ``_salt`` and its rows by ``_slice``, and each side is repeated
+    for the parts of the other. Slices are stored before they are used, so a retry cannot move them.
     """
-    share = task_rows(df.sparkSession)
-    salts = crowded.select(*keys, F.ceil(F.col(GROUP_ROWS) / share).alias("_salts"))
-    copies, zero = F.col("_copies"), F.lit(0).cast("long")
-    bundles = (
-        records.join(salts, keys)
-        .groupBy(*records.columns, "_salts")
-        .agg(F.count("*").alias("_copies"))
-        .withColumn("_start", F.explode(F.sequence(zero, copies - 1, F.lit(share))))
-        .select(
-            *records.columns,
-            F.least(copies - F.col("_start"), F.lit(share)).cast("int").alias("_copies"),
-            F.pmod(F.xxhash64(*records.columns, "_start"), "_salts").alias("_salt"),
-        )
+    spark = df.sparkSession
+    salts = crowded.select(*keys, F.ceil(F.col(GROUP_ROWS) / task_rows(spark)).alias("_salts"))
+    any_slice = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(shuffle_partitions(spark)))
+    rows = materialize(df.join(salts, keys).withColumn("_slice", any_slice))
+    row_tiles = rows.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)))
+    record_tiles = _bundles(records.join(salts, keys)).join(
+        rows.select(*keys, "_slice").distinct(), keys
     )
-    partners = df.join(salts, keys).select(
-        *df.columns, F.explode(F.sequence(zero, F.col("_salts") - 1)).alias("_salt")
+    tile = [*keys, "_salt", "_slice"]
+    return (
+        scatter(row_tiles, *tile)
+        .join(scatter(record_tiles, *tile), tile)
+        .withColumn("_copy", F.explode(F.array_repeat(F.lit(True), "_copies")))
+        .drop("_salts", "_salt", "_slice", "_copies", "_copy")
     )
-    salted = [*keys, "_salt"]
+
+
+def _bundles(records: DataFrame) -> DataFrame:
+    """Records with a ``_salt`` below their ``_salts``, each standing for ``_copies`` equal ones.
+
+    A salt must follow from a row's content to survive a retry. So identical records are counted
+    and cut into numbered bundles, to be unfolded again after the join.
+    """
+    share, copies = F.lit(task_rows(records.sparkSession)), F.col("_copies")
     return (
-        scatter(partners, *salted)
-        .join(scatter(bundles, *salted), salted)
-        .withColumn("_copy", F.explode(F.array_repeat(F.lit(True), copies)))
-        .drop("_salt", "_copies", "_copy")
+        records.groupBy(records.columns)
+        .agg(F.count("*").alias("_copies"))
+        .withColumn("_start", F.explode(F.sequence(F.lit(0), copies - 1, share)))
+        .withColumn("_copies", F.least(copies - F.col("_start"), share).cast("int"))
+        .withColumn("_salt", F.pmod(F.xxhash64(*records.columns, "_start"), "_salts"))
+        .drop("_salts", "_start")
     )
 
 

@@ -22,6 +22,11 @@ def task_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(TASK_ROWS_SETTING, "100000"))
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many tasks a shuffle feeds before Spark merges small ones."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def crowded_groups(df: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     """The keys and sizes of the groups that exceed :func:`task_rows`, or None if none does."""
     sizes = df.groupBy(*keys).agg(F.count("*").alias(GROUP_ROWS))
@@ -60,4 +65,4 @@ def scatter(df: DataFrame, *keys: str) -> DataFrame:
 
     The count is explicit because Spark would otherwise merge partitions that still look small.
     """
-    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    return df.repartition(shuffle_partitions(df.sparkSession), *keys)

@@ -46,11 +46,12 @@ def test_a_salted_join_equals_the_plain_one(strained, how):
     assert_same_rows(attach_all(rows, records, ["k"], how), rows.join(records, "k", how))
 
 
-def test_copies_of_one_record_are_shared_among_tasks(strained):
-    row = literal_table(strained, [("hot",)], "k string")
-    copies = literal_table(strained, [("hot", 1.0)] * 900, "k string, y double")
-    assert largest_task_share(row.join(copies, "k", "left")) == 1
-    assert largest_task_share(attach_all(row, copies, ["k"])) < 0.5
+@pytest.mark.parametrize(("n_rows", "n_copies"), [(1, 900), (300, 120)])
+def test_the_matches_of_one_key_are_shared_among_tasks(strained, n_rows, n_copies):
+    rows = literal_table(strained, [("hot",)] * n_rows, "k string")
+    copies = literal_table(strained, [("hot", 1.0)] * n_copies, "k string, y double")
+    assert largest_task_share(rows.join(copies, "k", "left")) == 1
+    assert largest_task_share(attach_all(rows, copies, ["k"])) < 0.5
 
 
 @pytest.mark.parametrize("how", ["left", "inner"])
