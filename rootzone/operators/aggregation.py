@@ -5,9 +5,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType
 
 from rootzone.errors import RecipeError
+from rootzone.operators.cleaning import is_numeric
 from rootzone.operators.joins import attach_all
 from rootzone.operators.ordering import number_by_ranges
 from rootzone.operators.skew import crowded_groups, join_null_safe, separate
@@ -63,7 +63,7 @@ def measures_from_scheme(scheme: Mapping[Function, Sequence[str]]) -> list[Measu
 
 def measures_by_type(df: DataFrame, columns: Sequence[str]) -> list[Measure]:
     """The mean of each numeric column, and the last value of each other."""
-    return [Measure(name, "mean" if _is_numeric(df, name) else "last") for name in columns]
+    return [Measure(name, "mean" if is_numeric(df, name) else "last") for name in columns]
 
 
 def aggregate(
@@ -73,7 +73,7 @@ def aggregate(
     ordered = [m.column for m in measures if m.function in _IN_TIME_ORDER]
     if ordered and time is None:
         raise RecipeError(f"The first or last value of {ordered} needs a time column")
-    if ordered and _all_mergeable(measures) and not any(_is_numeric(df, c) for c in ordered):
+    if ordered and _all_mergeable(measures) and not any(is_numeric(df, c) for c in ordered):
         # Picking a text by time makes Spark sort its input, so hash the bulk away first.
         return _merge(_condense(df, keys, measures, time), keys, measures)
     has_median = any(m.function == "median" for m in measures)
@@ -114,10 +114,6 @@ def aggregate_pairs(
     return _merge(pairs, keys, measures, weights | {m.name: F.col("_rows") for m in joined})
 
 
-def _is_numeric(df: DataFrame, column: str) -> bool:
-    return isinstance(df.schema[column].dataType, NumericType)
-
-
 def _all_mergeable(measures: Sequence[Measure]) -> bool:
     return all(m.function in _MERGEABLE for m in measures)
 

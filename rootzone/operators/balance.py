@@ -25,7 +25,7 @@ def bounded_balance(
     empty, full = F.lit(0.0), F.lit(float(capacity))
 
     def replay(steps: Column, start: Column) -> Column:
-        return F.aggregate(steps, start, lambda level, step: clamp(level + step.change, empty, full))
+        return F.aggregate(steps, start, lambda level, day: clamp(level + day.change, empty, full))
 
     steps = F.col("steps")
     months = (
@@ -37,7 +37,9 @@ def bounded_balance(
             F.sum("change").alias("total"),
         )
     )
-    summary = F.struct("total", replay(steps, empty).alias("low"), replay(steps, full).alias("high"))
+    summary = F.struct(
+        "total", replay(steps, empty).alias("low"), replay(steps, full).alias("high")
+    )
     before = Window.partitionBy(*series).orderBy("month").rowsBetween(Window.unboundedPreceding, -1)
     opening = F.aggregate(
         "earlier", empty, lambda level, month: clamp(level + month.total, month.low, month.high)

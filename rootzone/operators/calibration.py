@@ -53,7 +53,8 @@ def fit_offsets(
         state = materialize(tally.rows)
         finished.append(state.where("settled"))
         if not tally.result()["n_open"]:
-            return _centred(stack(*finished), [*group, "linked_to"]).select(*keys, "n_days", "offset")
+            centred = _centred(stack(*finished), [*group, "linked_to"])
+            return centred.select(*keys, "n_days", "offset")
         state = state.where(~F.col("settled"))
     raise DataQualityError(f"Sensor offsets did not settle within {max_steps} steps")
 
@@ -102,7 +103,8 @@ def _step(state: DataFrame, group: Sequence[str], tolerance: float) -> DataFrame
         return F.sum(left * right / F.col("n_days"))
 
     error = dot(residual, residual)
-    length = F.zeroifnull(F.when(error > tolerance**2, F.try_divide(error, F.sum(direction * image))))
+    curvature = F.sum(direction * image)
+    length = F.zeroifnull(F.when(error > tolerance**2, F.try_divide(error, curvature)))
     error_left = error - 2 * length * dot(residual, image) + length**2 * dot(image, image)
     is_fitted = F.nanvl(error_left, F.lit(0.0)) <= tolerance**2
     moves = state.groupBy(*group).agg(

@@ -6,11 +6,18 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
+from rootzone.errors import RecipeError
 from rootzone.functions.logic import all_of
 from rootzone.workspace import literal_table
 
 
+def is_numeric(df: DataFrame, column: str) -> bool:
+    """Whether the column holds numbers."""
+    return isinstance(df.schema[column].dataType, NumericType)
+
+
 def stack(*feeds: DataFrame) -> DataFrame:
     """All rows of all feeds, repeats included. Columns match by name; absent ones are null."""
     return reduce(lambda top, rest: top.unionByName(rest, allowMissingColumns=True), feeds)
@@ -23,6 +30,9 @@ def drop_sentinel_rows(df: DataFrame, columns: Sequence[str], sentinel: float) -
 
 def fill_constants(df: DataFrame, fills: Mapping[str, str | float]) -> DataFrame:
     """Replace nulls with a constant for each column."""
+    for name, fill in fills.items():
+        if isinstance(fill, str) == is_numeric(df, name):
+            raise RecipeError(f"{fill!r} does not suit the type of {name}")
     return df.withColumns({name: F.coalesce(name, F.lit(fill)) for name, fill in fills.items()})
 
 

@@ -48,7 +48,8 @@ def _salted_matches(
     """
     spark = df.sparkSession
     salts = crowded.select(*keys, F.ceil(F.col(GROUP_ROWS) / task_rows(spark)).alias("_salts"))
-    any_slice = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(shuffle_partitions(spark)))
+    n_slices = F.lit(shuffle_partitions(spark))
+    any_slice = F.pmod(F.xxhash64(F.monotonically_increasing_id()), n_slices)
     rows = materialize(df.join(salts, keys).withColumn("_slice", any_slice))
     row_tiles = rows.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)))
     record_tiles = _bundles(records.join(salts, keys)).join(

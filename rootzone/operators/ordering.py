@@ -46,7 +46,8 @@ def number_by_ranges(
     blocks = placed.groupBy(*groups, "_block").agg(
         F.count("*").alias("_rows"), F.min("_place").alias("_first")
     )
-    rows_before = F.sum("_rows").over(Window.partitionBy(*groups).orderBy("_block")) - F.col("_rows")
+    by_block = Window.partitionBy(*groups).orderBy("_block")
+    rows_before = F.sum("_rows").over(by_block) - F.col("_rows")
     shifts = blocks.select(*groups, "_block", (rows_before - F.col("_first")).alias("_shift"))
     return (
         join_null_safe(placed, materialize(shifts), [*groups, "_block"])

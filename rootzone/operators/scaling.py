@@ -11,6 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rootzone.errors import RecipeError
+from rootzone.operators.cleaning import is_numeric
 from rootzone.workspace import literal_table
 
 log = logging.getLogger(__name__)
@@ -20,6 +22,8 @@ SCALER_SCHEMA = "column_name string, min_value double, max_value double, had_nul
 
 def fit_scaler(train: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The extremes of each column's non-null values, found in one pass over the training rows."""
+    if not_numeric := [name for name in columns if not is_numeric(train, name)]:
+        raise RecipeError(f"Only numbers can be scaled, not {not_numeric}")
 
     def extent(name: str) -> Column:
         value = F.col(name).cast("double")

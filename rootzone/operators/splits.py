@@ -22,7 +22,11 @@ def label_bounds(time: str, is_labelled: Column) -> dict[str, Column]:
 
 
 def trim_to_labels(
-    df: DataFrame, time: str, look_back: timedelta, first_label: date | None, last_label: date | None
+    df: DataFrame,
+    time: str,
+    look_back: timedelta,
+    first_label: date | None,
+    last_label: date | None,
 ) -> DataFrame:
     """Keep the rows from ``look_back`` before the first label through the last, both included.
 

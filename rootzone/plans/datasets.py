@@ -59,7 +59,7 @@ class DatasetBuilder:
         partner = None
         if recipe.pool_with:
             partner = StoredDataset(spark, files.resolve(output_dir, recipe.pool_with.dataset))
-            pooled.shared_columns(partner)
+            pooled.check_partner(partner)
         dataset = prepare(self.panel(recipe), recipe)
         stored = StoredDataset(spark, files.resolve(output_dir, recipe.name))
         stored.write(pooled.pool(dataset, partner) if partner else dataset, **notes)

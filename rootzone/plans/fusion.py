@@ -32,7 +32,7 @@ from rootzone.sources.schemas import (
     HALFHOURLY_WEATHER_COLUMNS,
     PROBE_COLUMNS,
 )
-from rootzone.workspace import evaluate, materialize, materialize_all, side_by_side
+from rootzone.workspace import evaluate, materialize, side_by_side
 
 log = logging.getLogger(__name__)
 
@@ -60,6 +60,7 @@ class FusionOptions(Options):
     With ``halfhourly`` weather a row is a tree and bin, reduced by ``scheme`` (function to
     columns; unlisted measures are dropped), or a single reading if the scheme is empty. Such rows
     need all of ``required_weather``. ``look_back`` is the history kept before the first label.
+    ``by_date`` trims and splits such rows by their date rather than by their time.
     ``strict`` stops the job if the irrigation join repeats a tree, time and treatment.
     """
 
@@ -70,6 +71,7 @@ class FusionOptions(Options):
     scheme: Mapping[aggregation.Function, tuple[str, ...]] = field(default_factory=dict)
     required_weather: tuple[str, ...] = ("avg_temp", "avg_humidity")
     look_back: timedelta = timedelta(hours=120)
+    by_date: bool = False
     label_floor: float = oranges.LABEL_FLOOR
     series: tuple[str, ...] = ("tree_id", "year")
     fills: Mapping[str, str | int | float] = field(default_factory=dict)
@@ -97,10 +99,20 @@ class FusionOptions(Options):
         return self.weather == "daily"
 
     @property
-    def time(self) -> str:
+    def keeps_readings(self) -> bool:
+        """Whether a row is a single reading."""
+        return not self.is_daily and not self.scheme
+
+    @property
+    def row_time(self) -> str:
         """The column that holds a row's time."""
         return "date" if self.is_daily else "datetime"
 
+    @property
+    def time(self) -> str:
+        """The column by which rows are trimmed and split."""
+        return "date" if self.by_date else self.row_time
+
     @property
     def measures(self) -> list[aggregation.Measure]:
         """The scheme's measures. The keys of later joins take their last value unless listed."""
@@ -121,7 +133,7 @@ class FusionOptions(Options):
         else:
             listed = {measure.column for measure in self.measures}
             measured = [name for name in _SCHEME_COLUMNS if name in listed or not self.scheme]
-        keys = dict.fromkeys(["tree_id", self.time, "date", "field_id", "plot_id", "treatment"])
+        keys = dict.fromkeys(["tree_id", self.row_time, "date", "field_id", "plot_id", "treatment"])
         return [*keys, *measured, "irr_mm", LABEL, *self.calendar]
 
     def columns(self, catalog: Catalog) -> list[str]:
@@ -182,7 +194,7 @@ def with_irrigation(rows: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def with_labels(rows: DataFrame, labels: DataFrame, grid: BinGrid | None = None) -> DataFrame:
-    """Attach labels by tree, treatment and day; on a grid, to the bin that holds that day's noon."""
+    """Attach labels by tree, treatment and day; on a grid, to the bin that holds its noon."""
     labels = labels.withColumn("measured_at", at_noon(F.col("date")))
     if grid is None:
         return attach_all(rows, labels, ["tree_id", "date", "treatment"])
@@ -195,13 +207,14 @@ def build_panel(catalog: Catalog, options: FusionOptions, keep_rejects: bool = F
 
     With ``keep_rejects``, the rejected file lines are among the panel's findings.
     """
-    probe_lines, irrigation_lines = oranges.probe_lines(catalog), oranges.irrigation_lines(catalog)
-    labels, findings = oranges.labels(catalog), {}
-    if keep_rejects:
-        labels, irrigation_lines, probe_lines = materialize_all(labels, irrigation_lines, probe_lines)
-        findings["rejected_lines"] = stack(*map(rejected_lines, (probe_lines, irrigation_lines)))
-    else:
-        labels, irrigation_lines = materialize_all(labels, irrigation_lines)
+    # Whatever is read more than once is parsed only once.
+    lines = oranges.probe_lines(catalog)
+    probe_lines, irrigation_lines, labels = side_by_side(
+        catalog.spark,
+        lambda: materialize(lines) if keep_rejects else lines,
+        lambda: materialize(oranges.irrigation_lines(catalog)),
+        lambda: materialize(oranges.labels(catalog)),
+    )
     readings = stack(
         oranges.database_readings(catalog, options.treatments),
         oranges.file_readings(accepted(probe_lines)),
@@ -214,12 +227,15 @@ def build_panel(catalog: Catalog, options: FusionOptions, keep_rejects: bool = F
         partial(_check_keys, joined, options),
         partial(_trim_and_index, joined, options),
     )
-    by_reading = not options.is_daily and not options.scheme
+    findings = {"repeated_keys": repeated}
+    if keep_rejects:
+        findings["rejected_lines"] = stack(*map(rejected_lines, (probe_lines, irrigation_lines)))
+    by_time = ("tree_id", options.row_time)
     return Panel(
         rows.select(options.columns(catalog)),
-        order=(*options.series, TIME_INDEX) if by_reading else ("tree_id", options.time),
+        order=(*options.series, TIME_INDEX) if options.keeps_readings else by_time,
         counts={"repeated_keys": n_repeated, "outlier_labels": n_outliers},
-        findings={**findings, "repeated_keys": repeated},
+        findings=findings,
     )
 
 
@@ -231,17 +247,17 @@ def _labelled_rows(
         return with_labels(daily_table(readings, catalog), labels)
     shifts = {correction.id: correction.shift for correction in options.corrections}
     weather = oranges.halfhourly_weather(catalog.table("halfhourly_meteo"), shifts)
-    if options.scheme:
+    if options.keeps_readings:
+        grid, rows = BinGrid(HALF_HOUR), readings_with_weather(readings, weather)
+    else:
         grid = BinGrid.fit(readings, ["tree_id"], "slot", options.bin_width)
         rows = tree_bins(readings, weather, grid, options.measures)
-    else:
-        grid, rows = BinGrid(HALF_HOUR), readings_with_weather(readings, weather)
     return with_labels(with_plots(rows, catalog), labels, grid)
 
 
 def _check_keys(joined: DataFrame, options: FusionOptions) -> tuple[DataFrame, int]:
     """The keys that repeat for a reason other than having several labels, and their number."""
-    keys = ["tree_id", options.time, "treatment"]
+    keys = ["tree_id", options.row_time, "treatment"]
     per_label = quality.repeated_keys(joined, [*keys, "measured_at", LABEL])
     repeated = materialize(per_label.drop("measured_at", LABEL).distinct())
     return repeated, quality.report_violations(repeated, "repeated tree-time keys", options.strict)
@@ -262,7 +278,7 @@ def _trim_and_index(joined: DataFrame, options: FusionOptions) -> tuple[DataFram
     rows = trim_to_labels(
         null_below(joined, LABEL, options.label_floor), time, options.look_back, **summary
     )
-    rows = rows.withColumns(calendar_parts(F.col(time), *options.calendar))
+    rows = rows.withColumns(calendar_parts(F.col(options.row_time), *options.calendar))
     rows = fill_constants(rows, options.fills).withColumn(SERIES, composite_key(*options.series))
-    order = [time] if options.is_daily or options.scheme else _READING_ORDER
+    order = _READING_ORDER if options.keeps_readings else [options.row_time]
     return number_rows(rows, [SERIES], [*order, LABEL, "irr_mm"], TIME_INDEX), n_outliers

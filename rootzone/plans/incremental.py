@@ -77,14 +77,14 @@ class DailyMeans:
         )
 
     def pending_loads(self, count: int) -> list[int]:
-        """The last ids of ``count`` successive loads that together cover all rows not yet loaded."""
+        """The last ids of ``count`` successive loads that cover the rows not yet loaded."""
         low, high = self._unloaded().agg(F.min("id"), F.max("id")).first()
         if low is None:
             return []
         return [low + (high - low) * part // count for part in range(1, count + 1)]
 
     def load_through(self, last_id: int) -> None:
-        """Add the rows up to ``last_id`` that are not loaded yet. A late one updates its old day."""
+        """Add the rows up to ``last_id`` that are not loaded yet. A late one updates its day."""
         load = self._unloaded().where(F.col("id") <= last_id)
         add_totals(self._table, self._totals, self._readings(load), position=last_id)
 

@@ -29,14 +29,18 @@ SHARED = tuple(dict.fromkeys([*MOISTURES, *map(missing_flag, MOISTURES), *RENAME
 _KEYS = (SPLIT, SERIES, TIME_INDEX)
 
 
-def shared_columns(pears: StoredDataset) -> DataFrame:
-    """The keys and shared columns of a stored pear dataset."""
-    rows = pears.rows()
-    if absent := sorted(set(SHARED) - set(rows.columns)):
+def check_partner(pears: StoredDataset) -> None:
+    """Fail unless ``pears`` is a whole stored dataset with the columns that pooling needs."""
+    types = dict(pears.rows().dtypes)
+    if absent := sorted(set(SHARED) - set(types)):
         raise SourceError(f"{pears.path} cannot be pooled without the columns {absent}")
-    if any(dict(rows.dtypes)[name] != "bigint" for name in (SERIES, "irrigation_treatment")):
+    if any(types[name] != "bigint" for name in (SERIES, "irrigation_treatment")):
         raise SourceError(f"{pears.path} needs encoded series and treatments to be pooled")
-    return rows.select(*_KEYS, *SHARED)
+
+
+def shared_columns(pears: StoredDataset) -> DataFrame:
+    """The keys and shared columns of a stored pear dataset."""
+    return pears.rows().select(*_KEYS, *SHARED)
 
 
 def pool_state(orange: DataFrame, pear: DataFrame) -> DataFrame:

@@ -19,6 +19,7 @@ from rootzone.plans.depth import DepthOptions, WaterContent
 from rootzone.plans.fusion import FusionOptions
 from rootzone.sources.catalog import Catalog
 from rootzone.sources.datasets import split_folder
+from rootzone.sources.schemas import SCHEMAS, conform
 from rootzone.sources.sql import SqlQuery
 
 LOADERS = {options.loader: options for options in (DepthOptions, FusionOptions)}
@@ -89,6 +90,8 @@ class Recipe(Options):
         changed = [*self.scale, *self.encode, TIME_INDEX, self.panel.time]
         if len(set(changed)) < len(changed):
             raise RecipeError("A column is scaled or encoded at most once, and a time not at all")
+        if unknown := sorted(set(self.sources) - set(SCHEMAS)):
+            raise RecipeError(f"sources can only redefine {sorted(SCHEMAS)}, not {unknown}")
         if self.water_content and not isinstance(self.panel, DepthOptions):
             raise RecipeError("water_content needs the depth loader")
         if self.pool_with and not isinstance(self.panel, FusionOptions):
@@ -103,15 +106,14 @@ class Recipe(Options):
 
     def open_sources(self, catalog: Catalog) -> Catalog:
         """The tables as this recipe sees them. Fails, without a job, if they do not suit it."""
-        catalog = catalog.with_tables(**{t: sql.run(catalog) for t, sql in self.sources.items()})
-        for table in self.sources:
-            catalog.table(table)
+        redefined = {name: conform(sql.run(catalog), name) for name, sql in self.sources.items()}
+        catalog = catalog.with_tables(**redefined)
         used = {self.target, *self.scale, *self.encode, *self.leading}
         if self.holdout:
             used.add(self.holdout.column)
         if self.water_content:
             used.add(self.water_content.site)
-            self.water_content.table(catalog)
+            catalog.require(["orchard"] if self.water_content.curves is None else [])
         if absent := sorted(used - set(self.panel.columns(catalog))):
             raise RecipeError(f"The panel of {self.name} has no columns {absent}")
         return catalog

@@ -86,4 +86,4 @@ def _check(catalog: Catalog, recipes: Sequence[Recipe], output_dir: str) -> None
         recipe.open_sources(catalog)
         partner = recipe.pool_with and files.resolve(output_dir, recipe.pool_with.dataset)
         if partner and partner not in planned:
-            pooled.shared_columns(StoredDataset(catalog.spark, partner))
+            pooled.check_partner(StoredDataset(catalog.spark, partner))

@@ -15,7 +15,9 @@ from rootzone.sources.catalog import Catalog
 from rootzone.sources.schemas import PROBE_COLUMNS, PROBE_DEPTHS
 
 
-def irrigation_key_violations(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+def irrigation_key_violations(
+    spark: SparkSession, data_dir: str, strict: bool = False
+) -> DataFrame:
     """The tree-days that the irrigation join would repeat. With ``strict``, any is an error."""
     catalog = Catalog.from_parquet(spark, data_dir)
     amount = F.zeroifnull("irr_mm")

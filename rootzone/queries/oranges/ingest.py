@@ -18,7 +18,9 @@ from rootzone.sources.sql import SqlQuery
 from rootzone.workspace import materialize, output_folder
 
 
-def probe_csv_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def probe_csv_ingest(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """All probe files as one typed table. Rejected lines are stored beside it, with a reason."""
     lines = oranges.probe_lines(Catalog.from_parquet(spark, data_dir))
     folder = f"{output_folder(spark, output_dir)}/probe_lines"
@@ -35,7 +37,7 @@ def irrigation_csv_ingest(
 
 
 def csv_delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each delivered file: its good and bad lines, missing columns, and what it is a copy of."""
+    """Each delivered file's good and bad lines, its missing columns, and what it is a copy of."""
     layouts = (PROBE_FILES, IRRIGATION_FILES)
     deliveries = Catalog.from_parquet(spark, data_dir).table("csv_files")
     line_counts = (

@@ -73,8 +73,8 @@ def approx_chatty_loggers(spark: SparkSession, data_dir: str, percent: float = 1
     """
     feed = Catalog.from_parquet(spark, data_dir).table("vol_water_content")
     counts = feed.where(F.isnotnull("tree_id")).groupBy("tree_id").count()
-    total = counts.agg(F.sum("count")).scalar()
-    shares = counts.select("tree_id", F.col("count").alias("approx_rows"), total.alias("total_rows"))
+    total = counts.agg(F.sum("count")).scalar().alias("total_rows")
+    shares = counts.select("tree_id", F.col("count").alias("approx_rows"), total)
     return shares.where(F.col("approx_rows") * 100 >= F.col("total_rows") * percent)
 
 

@@ -86,7 +86,9 @@ def _panel(spark: SparkSession, data_dir: str, recipe: str, **changes: object) -
     return panel.rows.withColumnRenamed(SERIES, "series_id")
 
 
-def probe_dense_grid(spark: SparkSession, data_dir: str, width: timedelta = FOUR_HOURS) -> DataFrame:
+def probe_dense_grid(
+    spark: SparkSession, data_dir: str, width: timedelta = FOUR_HOURS
+) -> DataFrame:
     """Each tree's probe means on an unbroken grid, from its first occupied bin to its last."""
     readings = oranges.probe_readings(Catalog.from_parquet(spark, data_dir))
     binned = BinGrid.fit(readings, ["tree_id"], "slot", width).assign(readings, "slot", "bin_start")

@@ -58,7 +58,7 @@ def depth_temperature_agreement(spark: SparkSession, data_dir: str) -> DataFrame
     top, *deeper = depths = (30, 60, 90)
     index = ["orchard_id", "plot_id", DATE]
     means = pears.daily_means(Catalog.from_parquet(spark, data_dir))
-    wide = pivot_levels(means.select(*index, DEPTH, TEMPERATURE), index, DEPTH, depths, [TEMPERATURE])
+    wide = pivot_levels(means, index, DEPTH, depths, [TEMPERATURE])
     at = {depth: F.col(level_column(TEMPERATURE, depth)) for depth in depths}
     pairs = [F.struct(F.lit(d).alias(DEPTH), (at[d] - at[top]).alias("diff")) for d in deeper]
     return (

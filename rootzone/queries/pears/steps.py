@@ -91,7 +91,7 @@ def pivoted_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def filled_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pivoted rows with holes flagged and filled, and whether their plot-year is blacked out."""
+    """The pivoted rows with holes flagged and filled, and blacked-out plot-years marked."""
     profiles = depth.assessed_profiles(kept_long_rows(spark, data_dir), _OPTIONS)
     panel_columns = _OPTIONS.columns(Catalog.from_parquet(spark, data_dir))
     return profiles.select(

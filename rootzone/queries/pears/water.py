@@ -49,7 +49,7 @@ def treatment_stress_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def irrigation_response(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far each irrigation wets each depth: the potential on the day before and the day after."""
+    """How far each irrigation wets each depth: the potential on the days before and after."""
     catalog = Catalog.from_parquet(spark, data_dir)
     events = (
         pears.log_entries(catalog, "irrigation", "amount")

@@ -1,7 +1,6 @@
 """The source tables of a job, by name, wherever they are stored."""
 
 from collections.abc import Callable, Iterable, Mapping
-from functools import partial
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from rootzone import files
 from rootzone.errors import SourceError
 from rootzone.sources.database import Database
-from rootzone.sources.schemas import SCHEMAS, conform
+from rootzone.sources.schemas import SCHEMAS, conform, without_nan
+
+# Opens a table by its name. It may use the declared schema, if one is given, to skip inference.
+Reader = Callable[[str, str | None], DataFrame]
 
 
 class Catalog:
@@ -18,7 +20,7 @@ class Catalog:
     ``first | second`` holds the tables of both, and those of ``second`` win.
     """
 
-    def __init__(self, spark: SparkSession, readers: Mapping[str, Callable[[], DataFrame]]):
+    def __init__(self, spark: SparkSession, readers: Mapping[str, Reader]):
         self.spark = spark
         self._readers = dict(readers)
 
@@ -26,26 +28,28 @@ class Catalog:
     def from_parquet(cls, spark: SparkSession, folder: str) -> Self:
         """Every ``<table>.parquet`` in ``folder``, be it one file or a folder of files."""
 
-        def read(table: str) -> DataFrame:
-            reader = spark.read.schema(SCHEMAS[table]) if table in SCHEMAS else spark.read
-            return reader.parquet(f"{folder}/{table}.parquet")
+        def read(table: str, schema: str | None) -> DataFrame:
+            return spark.read.load(f"{folder}/{table}.parquet", "parquet", schema)
 
         names = files.list_names(spark, folder)
         tables = [name.removesuffix(".parquet") for name in names if name.endswith(".parquet")]
         if not tables:
             raise SourceError(f"There are no Parquet tables in {folder}")
-        return cls(spark, {table: partial(read, table) for table in tables})
+        return cls(spark, dict.fromkeys(tables, read))
 
     @classmethod
     def from_database(cls, spark: SparkSession, database: Database) -> Self:
         """Every table of a relational database, each read in parallel."""
-        tables = database.tables()
-        return cls(spark, {table: partial(database.read, spark, table) for table in tables})
+
+        def read(table: str, _: str | None) -> DataFrame:
+            return database.read(spark, table)
+
+        return cls(spark, dict.fromkeys(database.tables(), read))
 
     @classmethod
     def from_frames(cls, spark: SparkSession, **frames: DataFrame) -> Self:
         """Tables that the caller has opened, such as those of a metastore."""
-        return cls(spark, {table: partial(frames.get, table) for table in frames})
+        return cls(spark, dict.fromkeys(frames, lambda table, _: frames[table]))
 
     def __or__(self, other: Self) -> Self:
         return type(self)(self.spark, self._readers | other._readers)
@@ -65,6 +69,13 @@ class Catalog:
             raise SourceError(f"Missing source tables: {', '.join(missing)}")
 
     def table(self, name: str) -> DataFrame:
-        """A table under its declared schema, with null for NaN."""
+        """A table under its declared schema, if it has one, with null for NaN."""
+        if name not in SCHEMAS:
+            return self.as_stored(name)
+        self.require([name])
+        return conform(self._readers[name](name, SCHEMAS[name]), name)
+
+    def as_stored(self, name: str) -> DataFrame:
+        """Any table with its own columns and types, and null for NaN. This is what SQL sees."""
         self.require([name])
-        return conform(self._readers[name](), name)
+        return without_nan(self._readers[name](name, None))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType, StructType
+from pyspark.sql.types import StructType
 
 from rootzone.errors import SourceError
 from rootzone.functions.logic import nan_to_null
@@ -60,18 +60,18 @@ def conform(df: DataFrame, table: str) -> DataFrame:
     """``df`` with exactly the declared columns and types of ``table``, and null for NaN.
 
     Casting gives join keys one type whatever their source, such as text for a plot number that a
-    database stores as an integer. A table without a declared schema keeps its own columns.
+    database stores as an integer.
     """
-    schema = StructType.fromDDL(SCHEMAS[table]) if table in SCHEMAS else df.schema
-    found = {field.name.lower(): field.dataType for field in df.schema}
-    if missing := [name for name in schema.names if name.lower() not in found]:
-        raise SourceError(f"Table {table} lacks the columns {missing}")
-    columns = []
-    for field in schema:
-        column = F.col(f"`{field.name}`")
-        if found[field.name.lower()] != field.dataType:
-            column = column.cast(field.dataType)
-        if isinstance(field.dataType, DoubleType | FloatType):
-            column = nan_to_null(column)
-        columns.append(column.alias(field.name))
-    return df.select(columns)
+    declared = StructType.fromDDL(SCHEMAS[table])
+    if df.schema.simpleString() != declared.simpleString():
+        found = {name.lower() for name in df.columns}
+        if missing := [name for name in declared.names if name not in found]:
+            raise SourceError(f"Table {table} lacks the columns {missing}")
+        df = df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in declared])
+    return without_nan(df)
+
+
+def without_nan(df: DataFrame) -> DataFrame:
+    """``df`` with null in place of NaN, so that there is only one way to be missing."""
+    floating = [name for name, kind in df.dtypes if kind in ("double", "float")]
+    return df.withColumns({name: nan_to_null(F.col(f"`{name}`")) for name in floating})

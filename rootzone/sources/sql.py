@@ -3,6 +3,7 @@
 import re
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from rootzone import files
@@ -33,12 +34,15 @@ class SqlQuery(Options):
         statement = _FINAL_SEMICOLON.sub("", self._statement(catalog))
         words = set(re.findall(r"\w+", statement.lower()))
         named = [name for name in catalog.names if name.lower() in words]
-        if not named:
-            return catalog.spark.sql(statement)
-        frames = {f"source_{name}": catalog.table(name) for name in named}
+        frames = {f"source_{name}": catalog.as_stored(name) for name in named}
         bindings = ", ".join(f"`{name}` AS (SELECT * FROM {{source_{name}}})" for name in named)
-        body = statement.replace("{", "{{").replace("}", "}}")
-        return catalog.spark.sql(f"WITH {bindings} SELECT * FROM ({body}\n)", **frames)
+        if named:
+            body = statement.replace("{", "{{").replace("}", "}}")
+            statement = f"WITH {bindings} SELECT * FROM ({body}\n)"
+        try:
+            return catalog.spark.sql(statement, **frames)
+        except AnalysisException as error:
+            raise RecipeError(f"The query cannot run: {error.getMessage()}") from error
 
     def _statement(self, catalog: Catalog) -> str:
         if not self.file:

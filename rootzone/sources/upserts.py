@@ -90,6 +90,7 @@ class UpsertTable:
         elif self.has_applied(position):
             return
         if not manifest["parts"]:
+            # The first batch has nothing to delete, but must mark the folder as this table's.
             self._save_manifest(**manifest)
         elif deleted is not None:
             rows = stack(rows, deleted.withColumn(_DELETED, F.lit(True)))

@@ -45,7 +45,7 @@ def stream_csv_arrivals(
 def stream_label_intake(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Append each label once, anchored at noon and with outliers flagged; quarantine the unusable."""
+    """Append each label once, at noon and with outliers flagged; quarantine the unusable."""
     job = StreamJob(spark, data_dir, output_dir, "label_intake", pace)
     rows = oranges.label_rows(job.read("tree_swp").withColumn("raw_date", F.col("date")))
     faults = {f"bad_{name}": F.isnull(name) for name in ("date", "tree_id", "treatment", LABEL)}

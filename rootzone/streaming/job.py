@@ -65,7 +65,8 @@ class StreamJob:
     def append(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Append each row to a Parquet table exactly once, and return the table."""
         path = f"{self.folder}/table"
-        self._run(rows.writeStream.format("parquet").option("path", path).partitionBy(*partition_by))
+        writer = rows.writeStream.format("parquet").partitionBy(*partition_by)
+        self._run(writer.option("path", path))
         return self.spark.read.schema(rows.schema).parquet(path)
 
     def upsert(

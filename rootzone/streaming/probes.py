@@ -1,6 +1,7 @@
 """Live tables over the database feed of the orange trees' probes."""
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +12,8 @@ from rootzone.operators.scaling import scale
 from rootzone.plans import fusion, oranges
 from rootzone.plans.datasets import DatasetBuilder, fit_ranges
 from rootzone.plans.recipes import load_recipe
+from rootzone.sources.catalog import Catalog
+from rootzone.sources.datasets import StoredDataset
 from rootzone.sources.outputs import OutputFolder
 from rootzone.sources.quarantine import STATUS, accepted, with_status
 from rootzone.sources.schemas import PROBE_COLUMNS
@@ -77,10 +80,11 @@ def stream_logger_sessions(
     job = StreamJob(spark, data_dir, output_dir, "logger_sessions", pace)
     tree = ["tree_id"]
     readings = _readings(job).select("tree_id", "read_at")
-    table = job.table(session_fragments(readings, tree, "read_at", BIN_WIDTH), [*tree, "started_at"])
+    fragments_of = partial(session_fragments, entity=tree, time="read_at", gap=BIN_WIDTH)
+    table = job.table(fragments_of(readings), [*tree, "started_at"])
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        fragments = materialize(session_fragments(batch, tree, "read_at", BIN_WIDTH))
+        fragments = materialize(fragments_of(batch))
         before = table.read().join(fragments, tree, "left_semi")
         after = materialize(merge_sessions(fragments.unionByName(before), tree, BIN_WIDTH))
         changed = after.join(before, after.columns, "left_anti")
@@ -91,19 +95,29 @@ def stream_logger_sessions(
 
 
 def stream_scaled_readings(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    pace: Pace = CATCH_UP,
+    dataset_dir: str | None = None,
 ) -> DataFrame:
-    """Append readings in the units that the four-hourly dataset was scaled to.
+    """Append readings in the units that a model was trained on, by saved training ranges.
 
-    The ranges are fitted and saved before the first start, and only loaded from then on, so that
-    all rows of the table share one scaling.
+    The ranges are those of the dataset at ``dataset_dir``, or else are fitted as for the
+    four-hourly dataset. The job saves its own copy before its first start and only loads that from
+    then on, so all rows of the table share one scaling even if the dataset is rebuilt.
     """
     job = StreamJob(spark, data_dir, output_dir, "scaled_readings", pace)
     saved = OutputFolder(spark, f"{job.folder}/ranges")
     if not saved.is_complete():
-        recipe = load_recipe("fusion_subdaily_dataset")
         with staging_scope(), saved.replacing() as writer:
-            panel = DatasetBuilder(job.catalog, keep_rejects=False).panel(recipe)
-            writer.json("scaler", fit_ranges(panel, recipe).coalesce(1))
+            writer.json("scaler", _training_ranges(job.catalog, dataset_dir).coalesce(1))
     readings = _readings(job).select("id", "tree_id", "read_at", *PROBE_COLUMNS)
     return job.append(scale(readings, saved.read("scaler"), PROBE_COLUMNS))
+
+
+def _training_ranges(catalog: Catalog, dataset_dir: str | None) -> DataFrame:
+    if dataset_dir:
+        return StoredDataset(catalog.spark, dataset_dir).scaler()
+    recipe = load_recipe("fusion_subdaily_dataset")
+    return fit_ranges(DatasetBuilder(catalog, keep_rejects=False).panel(recipe), recipe)

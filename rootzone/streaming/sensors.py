@@ -42,7 +42,8 @@ def stream_sensor_health(
 ) -> DataFrame:
     """The series rules applied to each sensor and year so far. A late row can close a gap."""
     job = StreamJob(spark, data_dir, output_dir, "sensor_health", pace)
-    n_rows, n_days, first, last = F.count("*"), _distinct_days_of_year(DATE), F.min(DATE), F.max(DATE)
+    n_rows, n_days = F.count("*"), _distinct_days_of_year(DATE)
+    first, last = F.min(DATE), F.max(DATE)
     verdict = SeriesRules().verdict(F.min("soil_moisture"), n_rows, n_days, first, last)
     health = (
         job.read("soil_moisture")

@@ -10,7 +10,6 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
-from functools import partial
 from typing import Any
 
 import pyarrow as pa
@@ -55,11 +54,6 @@ def materialize(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(folder.path)
 
 
-def materialize_all(*frames: DataFrame) -> list[DataFrame]:
-    """:func:`materialize` several independent frames at once."""
-    return side_by_side(frames[0].sparkSession, *(partial(materialize, df) for df in frames))
-
-
 @contextmanager
 def staging_scope() -> Iterator[None]:
     """Free the tables that are materialized inside the block as soon as it ends."""

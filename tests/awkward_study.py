@@ -108,8 +108,11 @@ def _pear_records(draw: random.Random) -> dict[str, pa.Table]:
     stations = [("region", None, "eto", 1.0), (None, datetime(2008, 12, 1), "precip", 9.0)]
     for index, day in enumerate(_WINTER):
         at = datetime.combine(day, time(index % 3))
-        stations += [("region", at, "eto", NAN if index == 7 else draw.uniform(0, 25))] * (index > 0)
-        stations += [(gauge, at, "precip", draw.choice([0.0, 0.0, 40.5, None])) for gauge in _GAUGES]
+        eto = NAN if index == 7 else draw.uniform(0, 25)
+        if index > 0:
+            stations.append(("region", at, "eto", eto))
+        for gauge in _GAUGES:
+            stations.append((gauge, at, "precip", draw.choice([0.0, 0.0, 40.5, None])))
 
     log = [(None, datetime(2008, 12, 1), "swp", -1.0), (1, None, "irrigation", 3.0)]
     for plot in range(1, 11):
@@ -187,9 +190,10 @@ def _orange_tables(draw: random.Random) -> dict[str, pa.Table]:
     ]
     daily += [(text, "1", 1.0, 2.0, 3.0) for text in _BAD_TIMES]
 
+    measured = [*dict.fromkeys(loggers, "3").items(), ("3_2_0", "1"), ("4_1_2", "3")]
     labels = [
         (day.strftime(draw.choice(["%Y-%m-%d", "%m/%d/%Y 13:00"])), tree, value, treatment)
-        for tree, treatment in [*dict.fromkeys(loggers, "3").items(), ("3_2_0", "1"), ("4_1_2", "3")]
+        for tree, treatment in measured
         for day in _SUMMER[7:-1]
         for value in [round(draw.uniform(-2.2, -0.4), 2)] * draw.choice([0, 1, 1, 2])
     ]
@@ -245,6 +249,7 @@ def _deliveries(draw: random.Random) -> dict[str, pa.Table]:
         ",datetime,remark,tree_id,vmc_30,vmc_10,vmc_10,treatment",
         " ",
     ]
+    watering_header = "field_id,plot_id,treatment,date,irr_mm"
     watering = [
         f"{field},{plot},{treatment},{day},{draw.choice(['2.5', ' 4 ', 'NA', '7.25'])}"
         for field, plot, treatment in [("0", "3", "1"), ("1", "1", "3"), ("2", "4", "3")]
@@ -261,7 +266,7 @@ def _deliveries(draw: random.Random) -> dict[str, pa.Table]:
         ("probes/revised.csv", late, f"{header}\n5_1_2,2010-06-27 12:00,,1,2,3,4\n"),
         ("probes/empty.csv", late, ""),
         ("probes/header.csv", early, header),
-        ("irrigation/all.csv", late, "\n".join(["field_id,plot_id,treatment,date,irr_mm", *watering])),
+        ("irrigation/all.csv", late, "\n".join([watering_header, *watering])),
         ("irrigation/empty.csv", early, ""),
         ("notes/other.csv", early, f"{header}\n9_9_9,2010-06-27,1,1,2,3,4"),
     ]

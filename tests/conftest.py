@@ -19,6 +19,7 @@ def spark():
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xms2g",
         "spark.ui.showConsoleProgress": "false",
     }
     session = get_spark("rootzone-tests", "local[*]", settings)
@@ -28,7 +29,7 @@ def spark():
 
 @pytest.fixture(scope="session")
 def strained(spark):
-    """A session that takes the routes of a huge cluster on tiny data, in a zone with summer time."""
+    """A session that takes the routes of huge data on tiny data, in a zone with summer time."""
     session = spark.newSession()
     session.conf.set(TASK_ROWS_SETTING, "10")
     session.conf.set("spark.sql.shuffle.partitions", "3")

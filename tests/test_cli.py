@@ -2,6 +2,7 @@
 
 import sqlite3
 from contextlib import closing
+from pathlib import Path
 
 import pytest
 
@@ -11,6 +12,8 @@ from rootzone.sources.datasets import StoredDataset
 from tests import awkward_study
 from tests.compare import assert_same_rows, run_sql
 
+EXAMPLES = Path(__file__).parents[1] / "examples"
+
 
 @pytest.mark.whole_job
 def test_a_dataset_is_built_from_sqlite_and_csv_files(spark, awkward_dir, tmp_path, capsys):
@@ -31,6 +34,34 @@ def test_a_dataset_is_built_from_sqlite_and_csv_files(spark, awkward_dir, tmp_pa
     assert_same_rows(stored.rows(), run_sql(plain_sql.statements()[name], awkward_dir))
 
 
+@pytest.mark.whole_job
+def test_the_example_recipe_reads_a_table_for_each_kind_of_record(spark, awkward_dir, tmp_path):
+    stations = "SELECT station_id AS sensor_id, measurement_date, amount AS {} FROM station_daily"
+    log = "SELECT plot_id, logged_at AS {}, amount AS {} FROM plot_log WHERE kind = '{}'"
+    unfolded = {
+        "soil_moisture": "FROM soil_moisture",
+        "field_sensor": "FROM field_sensor",
+        "plot": "SELECT plot_id, orchard_id FROM plot",
+        "treatment": "SELECT plot_id, unnest(treatments, recursive := true) FROM plot",
+        "orchard": "SELECT * EXCLUDE (station_ids, vg) FROM orchard",
+        "weather_sensor": "SELECT DISTINCT station_id AS sensor_id FROM station_daily",
+        "weather_sensor_alloc": "SELECT orchard_id, unnest(station_ids) AS sensor_id FROM orchard",
+        "ETo": stations.format("ETo") + " WHERE kind = 'eto'",
+        "precipitation_daily": stations.format("precip_daily") + " WHERE kind = 'precip'",
+        "irrigation_intervention": log.format("irrigation_date", "irrigation_amount", "irrigation"),
+        "swp": log.format("measurement_date", "swp_mpa", "swp"),
+    }
+    with closing(sqlite3.connect(tmp_path / "pears.db")) as connection:
+        for table, select in unfolded.items():
+            run_sql(select, awkward_dir).to_pandas().to_sql(table, connection, index=False)
+
+    recipe, name = EXAMPLES / "pears_from_database.toml", "depth_profile_dataset"
+    arguments = [f"--sqlite={tmp_path}/pears.db", f"--output={tmp_path}/out"]
+    assert main(["build", str(recipe), *arguments]) == 0
+    stored = StoredDataset(spark, f"{tmp_path}/out/{name}")
+    assert_same_rows(stored.rows(), run_sql(plain_sql.statements()[name], awkward_dir))
+
+
 def test_a_query_result_can_be_saved(spark, awkward_dir, tmp_path):
     saved = tmp_path / "report"
     assert main(["query", "probe_loss_report", f"--tables={awkward_dir}", f"--save={saved}"]) == 0

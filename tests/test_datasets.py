@@ -2,6 +2,7 @@
 
 import json
 from dataclasses import replace
+from datetime import date, datetime
 from pathlib import Path
 
 import numpy as np
@@ -50,7 +51,7 @@ def stored(stopped_and_resumed):
     return stopped_and_resumed[0]
 
 
-def test_a_resumed_run_keeps_what_was_finished_and_builds_the_rest(stopped_and_resumed, awkward_dir):
+def test_a_resumed_run_keeps_finished_work_and_builds_the_rest(stopped_and_resumed, awkward_dir):
     datasets, finished_before = stopped_and_resumed
     assert datasets[PEARS.name].build_id() == finished_before
     assert_same_rows(datasets[POOLED.name].rows(), run_sql(SQL[POOLED.name], awkward_dir))
@@ -143,7 +144,10 @@ def test_late_files_replace_the_first_build_whole(spark, awkward_dir, tmp_path):
 
 @pytest.mark.parametrize(
     ("name", "coded_panel", "held_out"),
-    [("depth_holdout_dataset", "coded_wide_rows", 2), ("fusion_holdout_dataset", "encoded_panel", "1")],
+    [
+        ("depth_holdout_dataset", "coded_wide_rows", 2),
+        ("fusion_holdout_dataset", "encoded_panel", "1"),
+    ],
 )
 def test_a_held_out_site_is_shared_out_and_never_shapes_the_scaling(
     spark, awkward_dir, name, coded_panel, held_out
@@ -207,7 +211,7 @@ def test_a_depth_recipe_can_bring_its_own_sql_and_curves(spark, table, tmp_path)
     days = {"sound": (1, 2, 3), "doubled": (1, 1, 3)}
     beds = [(bed, day, -33.0 * (day % 2)) for bed in days for day in days[bed]]
     catalog = Catalog.from_frames(spark, beds=table("bed string, day int, kpa double", *beds))
-    dataset = build_dataset(catalog, load_recipe(str(tmp_path / "beds.toml")), str(tmp_path / "out"))
+    dataset = build_dataset(catalog, load_recipe(f"{tmp_path}/beds.toml"), f"{tmp_path}/out")
     dry = pytest.approx(0.296801, abs=1e-6)
     columns = [SERIES, TIME_INDEX, "split", "avg_moist_20", "avg_moist_40", "stress"]
     assert rows_of(dataset.rows(), *columns) == [
@@ -229,3 +233,11 @@ def test_labels_find_their_bin_at_a_width_that_does_not_divide_the_day(awkward):
     options = replace(load_recipe("fusion_subdaily_dataset").panel, bin_width="5h")
     labelled = fusion.build_panel(awkward, options).rows.dropna(subset="avg_swp")
     assert {hour for (hour,) in rows_of(labelled, "hour")} == {8, 9, 10, 11, 12}
+
+
+def test_trimming_by_date_keeps_the_afternoon_of_the_last_label(awkward):
+    options = replace(load_recipe("fusion_subdaily_dataset").panel, by_date=True)
+    rows = fusion.build_panel(awkward, options).rows
+    span = rows.agg(F.min("datetime"), F.max("date"), F.max("datetime")).first()
+    assert span[:2] == (datetime(2010, 6, 22), date(2010, 7, 17))
+    assert span[2] >= datetime(2010, 7, 17, 20)

@@ -100,9 +100,9 @@ def test_sensor_offsets_equal_a_direct_least_squares_fit(spark, data_dir):
     values = run_sql(sensor_days, data_dir).drop_null().to_pandas()
     groups = values.groupby(["plot_id", "depth_cm"])
     expected = pd.concat(least_squares_offsets(group) for _, group in groups).sort_index()
-    found = sensor_offset_calibration(spark, data_dir).toPandas().set_index("sensor_id").sort_index()
+    found = sensor_offset_calibration(spark, data_dir).toPandas().set_index("sensor_id")
     assert found.n_days.to_dict() == values.sensor.value_counts().to_dict()
-    np.testing.assert_allclose(found.offset_kpa, expected, atol=1e-3)
+    np.testing.assert_allclose(found.offset_kpa.sort_index(), expected, atol=1e-3)
 
 
 def test_offsets_follow_chains_and_keep_unlinked_sets_apart(table):
@@ -112,7 +112,8 @@ def test_offsets_follow_chains_and_keep_unlinked_sets_apart(table):
     rows = [(1, sensor, day, draw.uniform(-90, -10)) for sensor in days for day in days[sensor]]
     values = table("place int, sensor int, day int, value double", *rows)
     found = rows_of(fit_offsets(values, ["place"], "sensor", "day", "value"), "sensor", "offset")
-    assert dict(found) == pytest.approx(least_squares_offsets(values.toPandas()).to_dict(), abs=1e-3)
+    expected = least_squares_offsets(values.toPandas()).to_dict()
+    assert dict(found) == pytest.approx(expected, abs=1e-3)
 
 
 def test_planes_match_numpy_and_are_null_where_they_are_undetermined(table):
@@ -126,7 +127,8 @@ def test_planes_match_numpy_and_are_null_where_they_are_undetermined(table):
         "noisy": (u, v, u + noise),
     }
     rows = [(name, *row) for name, columns in groups.items() for row in zip(*columns, strict=True)]
-    fits = fit_planes(table("k string, u double, v double, y double", *rows), ["k"], ("u", "v"), "y")
+    points = table("k string, u double, v double, y double", *rows)
+    fits = fit_planes(points, ["k"], ("u", "v"), "y")
     coefficients, (squares,), *_ = np.linalg.lstsq(np.c_[np.ones(12), u, v], u + noise)
     undetermined = [None] * 4
     assert {name: fit for name, _, *fit in fits.collect()} == {
@@ -175,14 +177,15 @@ DATASET = f"split string, {SERIES} bigint, {TIME_INDEX} bigint, x double, flat i
 
 def test_the_saved_model_predicts_and_later_labels_never_reach_it(table, tmp_path):
     train = [("train", 0, n, n, 1, 2 * n + 1) for n in range(5)]
-    later = [("val", 0, 5, None, None, 4.0), ("test", 0, 6, 6, 1, -87.0), ("test", 0, 7, 7, 1, None)]
+    later = [("val", 0, 5, None, None, 4), ("test", 0, 6, 6, 1, -87), ("test", 0, 7, 7, 1, None)]
     scored = fit_and_score(table(DATASET, *train, *later), "y", ["x", "flat"], str(tmp_path))
     predictions = dict(rows_of(scored, TIME_INDEX, "prediction"))
     assert predictions == pytest.approx({5: 1, 6: 13}, abs=1e-3)
     saved = LinearRegressionModel.load(str(tmp_path / "model"))
     assert saved.coefficients[0] == pytest.approx(2, abs=1e-3)
     errors = json.loads((tmp_path / "_manifest.json").read_text())["notes"]["errors"]
-    assert {e["split"]: e["rmse"] for e in errors} == pytest.approx({"val": 3, "test": 100}, abs=1e-3)
+    by_split = {error["split"]: error["rmse"] for error in errors}
+    assert by_split == pytest.approx({"val": 3, "test": 100}, abs=1e-3)
 
 
 def test_without_training_labels_predictions_are_null(table, tmp_path):

@@ -62,5 +62,6 @@ def test_filters_and_column_lists_reach_the_files(spark, awkward_dir):
     assert "StringStartsWith(file_name,probes/)" in scans_of(
         QUERIES["tree_daily_table"](spark, awkward_dir)
     )
-    read = re.findall("ReadSchema: .*", scans_of(QUERIES["depth_series_verdicts"](spark, awkward_dir)))
+    verdicts = QUERIES["depth_series_verdicts"](spark, awkward_dir)
+    read = re.findall("ReadSchema: .*", scans_of(verdicts))
     assert read and not any(re.search("soil_temp|soil_text|amount", schema) for schema in read)

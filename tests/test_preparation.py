@@ -42,7 +42,11 @@ def test_scaling_uses_the_training_range_and_does_not_clip(table):
     schema = "x double, flat double, unseen double"
     train = table(schema, (0, 4, None), (10, 4, None), (None, 4, None))
     scaler = fit_scaler(train, train.columns)
-    assert rows_of(scaler) == [("flat", 4, 4, False), ("unseen", None, None, True), ("x", 0, 10, True)]
+    assert rows_of(scaler) == [
+        ("flat", 4, 4, False),
+        ("unseen", None, None, True),
+        ("x", 0, 10, True),
+    ]
     scaled = scale(train.union(table(schema, (5, 5, 5), (20, 4, 4))), scaler, train.columns)
     assert rows_of(scaled) == [(x, None, None) for x in (None, -1, 0, 1, 3)]
 
@@ -58,7 +62,8 @@ def test_train_spans_the_unit_range_and_scaling_can_be_undone(spark, values):
     scaler = fit_scaler(rows, ["x"])
     scaled = scale(rows, scaler, ["x"])
     assert tuple(scaled.agg(F.min("x"), F.max("x")).first()) == (-1, 1)
-    assert [x for (x,) in unscale(scaled, scaler, ["x"]).collect()] == pytest.approx(values, abs=1e-9)
+    restored = [x for (x,) in unscale(scaled, scaler, ["x"]).collect()]
+    assert restored == pytest.approx(values, abs=1e-9)
 
 
 def trimmed(rows):
@@ -73,7 +78,8 @@ def test_the_label_span_holds_for_all_series_together(table):
         "s string, d date, y double",
         *((s, date(2010, 1, n), 1.0 if (s, n) in labelled else None) for s, n in days),
     )
-    assert [(s, d.day) for s, d, _ in rows_of(trimmed(rows))] == [x for x in days if 5 <= x[1] <= 20]
+    kept = [(s, d.day) for s, d, _ in rows_of(trimmed(rows))]
+    assert kept == [(s, n) for s, n in days if 5 <= n <= 20]
     assert trimmed(rows.where(F.isnull("y"))).isEmpty()
 
 

@@ -89,6 +89,7 @@ def test_durations_have_a_number_and_a_unit():
         ({"panel": {"scheme": {"mean": ["vmc_10"]}}}, "no columns.*avg_humidity"),
         ({"panel": {"series": ["orchard_id"]}}, "no columns.*orchard_id"),
         ({"sources": {"trees": {}}}, "file or a text"),
+        ({"sources": {"tree": {"text": "SELECT 1"}}}, "can only redefine"),
         ({"water_content": {}}, "needs the depth loader"),
         ({"pool_with": {"train": "a", "val": "b"}}, r"lacks the parameters \['test'\]"),
         ({"pool_with": {**SPLIT_PATHS, "val": "other/data/split=val"}}, "pool_with.val"),

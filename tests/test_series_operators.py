@@ -43,6 +43,8 @@ def test_flags_tell_a_fill_from_a_measurement(table):
     rows = table("x double, kind string", (None, None), (1, "DI"))
     filled = cleaning.fill_constants(cleaning.flag_missing(rows, ["x"]), {"x": 1, "kind": "FI"})
     assert rows_of(filled) == [(1, "DI", 0), (1, "FI", 1)]
+    with pytest.raises(RecipeError, match="type of kind"):
+        cleaning.fill_constants(rows, {"kind": 0})
 
 
 def test_patches_move_only_the_listed_records(table):
@@ -60,7 +62,8 @@ def test_feeds_are_stacked_by_name_with_their_repeats(table):
 
 def test_the_latest_row_wins_with_its_nulls(table):
     rows = table("k int, version int, x int", (1, 1, 5), (1, 2, None), (None, 1, 7))
-    assert rows_of(cleaning.keep_latest(rows, ["k"], F.col("version"))) == [(None, 1, 7), (1, 2, None)]
+    latest = cleaning.keep_latest(rows, ["k"], F.col("version"))
+    assert rows_of(latest) == [(None, 1, 7), (1, 2, None)]
 
 
 @pytest.fixture
@@ -111,7 +114,8 @@ def test_holes_and_repeats_are_located(counted):
 
 
 def test_one_dark_row_blacks_out_its_whole_series(table):
-    rows = table("s int, t int, a int, b int", (1, 1, 0, 0), (1, 2, 1, 1), (2, 1, 1, 0), (2, 2, 0, 1))
+    flags = [(1, 1, 0, 0), (1, 2, 1, 1), (2, 1, 1, 0), (2, 2, 0, 1)]
+    rows = table("s int, t int, a int, b int", *flags)
     kept = quality.kept_rows(quality.with_blackout_verdict(rows, ["s"], "t", ["a", "b"]))
     assert rows_of(kept, "s", "t") == [(2, 1), (2, 2)]
 
@@ -202,7 +206,8 @@ def test_an_uneven_width_starts_from_each_entitys_first_midnight(table):
 
 
 def test_empty_bins_have_zero_sums_and_null_means(table):
-    rows = table("k int, t timestamp_ntz, x int", (1, hour(0), 1), (1, hour(3.5), 3), (1, hour(8), 5))
+    readings = [(1, hour(0), 1), (1, hour(3.5), 3), (1, hour(8), 5)]
+    rows = table("k int, t timestamp_ntz, x int", *readings)
     measures = [Measure("x", "mean", "mean"), Measure("x", "sum", "sum")]
     bins = aggregate(BinGrid(FOUR_HOURS).assign(rows, "t", "bin"), ["k", "bin"], measures)
     assert rows_of(densify(bins, ["k"], "bin", FOUR_HOURS, zeros=["sum"])) == [
@@ -227,7 +232,8 @@ def test_history_is_measured_in_time_and_excludes_the_present(table):
 
 def test_runs_end_at_a_hole_but_not_at_new_year(table):
     days = table("k int, d date", *((1, day(n)) for n in (29, 30, 31, 33)))
-    assert rows_of(daily_runs(days, ["k"], "d")) == [(1, day(29), day(31), 3), (1, day(33), day(33), 1)]
+    runs = daily_runs(days, ["k"], "d")
+    assert rows_of(runs) == [(1, day(29), day(31), 3), (1, day(33), day(33), 1)]
 
 
 def test_a_session_survives_a_pause_of_exactly_the_gap(table):

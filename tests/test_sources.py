@@ -153,6 +153,12 @@ def test_sql_sees_the_sources_by_name_and_leaves_no_views(spark, awkward):
     assert spark.catalog.listTables() == []
 
 
+@pytest.mark.parametrize("text", ["SELECT height FROM trees", "SELECT height FROM FROM trees("])
+def test_sql_that_cannot_run_is_rejected_at_once(awkward, text):
+    with pytest.raises(RecipeError, match="cannot run"):
+        SqlQuery(text=text).run(awkward)
+
+
 def test_a_sql_file_wins_over_text_and_one_of_them_is_needed(awkward, tmp_path):
     file = tmp_path / "query.sql"
     with pytest.raises(SourceError, match="query.sql"):

@@ -31,13 +31,16 @@ def failing(df):
 
 
 def test_staging_uses_the_shared_folder_and_frees_only_its_own_tables(spark):
-    earlier = workspace.materialize(spark.range(2))
+    def stage():
+        return folder_of(workspace.materialize(spark.range(3)))
+
+    earlier, root = stage(), Path(urlsplit(workspace.shared_root(spark)).path)
     with workspace.staging_scope():
-        staged = [folder_of(df) for df in workspace.materialize_all(spark.range(3), spark.range(4))]
+        staged = [stage(), *workspace.side_by_side(spark, stage, stage)]
         assert all(folder.exists() for folder in staged)
-    assert {folder.parent for folder in staged} == {Path(urlsplit(workspace.shared_root(spark)).path)}
+    assert {folder.parent for folder in staged} == {root}
     assert not any(folder.exists() for folder in staged)
-    assert earlier.count() == 2
+    assert earlier.exists()
 
 
 def test_a_cluster_must_name_its_shared_folder():

@@ -64,7 +64,9 @@ def finished(spark, tmp_path_factory):
 
     with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(4) as pool:
         patch.setattr(UpsertTable, "upsert", upsert_and_stop_once)
-        return {name: pool.submit(run, name, tmp_path_factory.mktemp(name)) for name in STREAMED_TABLES}
+        return {
+            name: pool.submit(run, name, tmp_path_factory.mktemp(name)) for name in STREAMED_TABLES
+        }
 
 
 @pytest.mark.parametrize("name", sorted(STREAMED_TABLES.keys() - {"stream_scaled_readings"}))
