@@ -61,12 +61,13 @@ def read_json(spark: SparkSession, path: str) -> dict[str, Any]:
 def write_json(spark: SparkSession, path: str, content: dict[str, Any]) -> None:
     """Write a small JSON file so that readers see the old content or the new, never a part."""
     system, target = _locate(spark, path)
+    data = json.dumps(content, indent=2).encode()
+    if not system.getConf().get(f"fs.AbstractFileSystem.{system.getUri().getScheme()}.impl"):
+        # Stores without an atomic rename are object stores, where an upload appears all at once.
+        _write_bytes(system, target, data)
+        return
     draft = target.suffix(f".{uuid.uuid4().hex}.draft")
-    stream = system.create(draft, False)
-    try:
-        stream.write(json.dumps(content, indent=2).encode())
-    finally:
-        stream.close()
+    _write_bytes(system, draft, data)
     rename = _hadoop_class(spark, "Options$Rename")
     options = spark.sparkContext._gateway.new_array(rename, 1)
     options[0] = rename.OVERWRITE
@@ -74,6 +75,14 @@ def write_json(spark: SparkSession, path: str, content: dict[str, Any]) -> None:
     context.rename(draft, target, options)
 
 
+def _write_bytes(system, location, data: bytes) -> None:
+    stream = system.create(location, True)
+    try:
+        stream.write(data)
+    finally:
+        stream.close()
+
+
 class TemporaryFolder:
     """A new, uniquely named folder under ``parent`` that lasts until the application ends.
 

@@ -57,11 +57,10 @@ def _translate(
             F.col(source).alias("_from"), F.col(target).alias("_to")
         )
         entries = F.broadcast(entries) if name in small else entries
-        df = (
-            df.join(entries, F.col(name).eqNullSafe(F.col("_from")), "left")
-            .withColumn(name, F.col("_to"))
-            .drop("_from", "_to")
-        )
+        # Only a plain equality can reuse the partitioning by series that the time index left.
+        value, entry = F.col(name), F.col("_from")
+        matches = value.eqNullSafe(entry) if df.schema[name].nullable else value == entry
+        df = df.join(entries, matches, "left").withColumn(name, F.col("_to")).drop("_from", "_to")
     return df
 
 

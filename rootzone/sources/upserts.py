@@ -4,12 +4,11 @@ import uuid
 from collections.abc import Sequence
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DateType, StructField, StructType
+from pyspark.sql.types import BooleanType, IntegerType, StructField, StructType
 
 from rootzone import files
-from rootzone.functions.times import month_start
 from rootzone.operators.cleaning import keep_latest, stack
 from rootzone.operators.skew import join_null_safe
 from rootzone.sources.outputs import MANIFEST, claim_folder
@@ -62,7 +61,7 @@ class UpsertTable:
         if not parts:
             return self.spark.createDataFrame([], self.schema).limit(0)
         if months_of is not None and self.dated_by:
-            months = months_of.select(month_start(F.col(self.dated_by))).distinct().collect()
+            months = months_of.select(_month(self.dated_by)).distinct().collect()
             parts = [part.where(F.col(_MONTH).isin([row[0] for row in months])) for part in parts]
         base, *later = parts
         if later:
@@ -112,12 +111,12 @@ class UpsertTable:
     def _write_part(self, rows: DataFrame) -> str:
         name = f"rows-{uuid.uuid4().hex}"
         if self.dated_by:
-            rows = rows.withColumn(_MONTH, month_start(F.col(self.dated_by)))
+            rows = rows.withColumn(_MONTH, _month(self.dated_by))
         rows.write.parquet(f"{self.path}/{name}", partitionBy=_MONTH if self.dated_by else None)
         return name
 
     def _read_part(self, name: str) -> DataFrame:
-        marks = [StructField(_DELETED, BooleanType()), StructField(_MONTH, DateType())]
+        marks = [StructField(_DELETED, BooleanType()), StructField(_MONTH, IntegerType())]
         schema = StructType([*self.schema, *marks])
         return self.spark.read.schema(schema).parquet(f"{self.path}/{name}")
 
@@ -127,3 +126,8 @@ class UpsertTable:
 
     def _save_manifest(self, **manifest: Any) -> None:
         files.write_json(self.spark, f"{self.path}/{MANIFEST}", manifest)
+
+
+def _month(time: str) -> Column:
+    """The month as a number such as 201007."""
+    return F.year(time) * 100 + F.month(time)

@@ -50,9 +50,11 @@ def stream_label_intake(
     rows = oranges.label_rows(job.read("tree_swp").withColumn("raw_date", F.col("date")))
     faults = {f"bad_{name}": F.isnull(name) for name in ("date", "tree_id", "treatment", LABEL)}
     screened = rows.withColumns({"datetime": at_noon(F.col("date")), REASON: first_match(faults)})
+    # A stream's state compares numbers bit by bit; adding zero makes -0.0 the same as 0.0.
+    value = (F.col(LABEL) + 0.0).alias(LABEL)
     labels = (
         accepted(screened)
-        .select("tree_id", "datetime", "treatment", LABEL)
+        .select("tree_id", "datetime", "treatment", value)
         .dropDuplicates()
         .withColumn("is_outlier", F.col(LABEL) < oranges.LABEL_FLOOR)
     )

@@ -166,6 +166,7 @@ def _orange_tables(draw: random.Random) -> dict[str, pa.Table]:
     probes += [("1_1_1", text, *_probe_values(draw)) for text in odd_times]
     probes += [(tree, "2010-06-28 12:00", 20.0, 21.0, 22.0, 23.0) for tree in (None, "3_2_0 ", "")]
     probes += [("1_2_1", "2010-06-28 09:00", 20.0, bad, 22.0, 23.0) for bad in (-1.0, None, NAN)]
+    probes += [("ancient_9", "0001-01-01 00:10", 1.0, 2.0, 3.0, 4.0)]
     probes += [("3_2_0", "2010-06-29 12:10", 18.0, 19.0, 20.0, 21.0)] * 60
 
     def measures() -> list[float | None]:
@@ -199,6 +200,7 @@ def _orange_tables(draw: random.Random) -> dict[str, pa.Table]:
     ]
     labels += [("2010-07-03", "1_1_1", -value / 8, "3") for value in range(4, 18)]
     labels += [("2010-06-21", "1_1_1", value, "3") for value in (-2.01, None, NAN)]
+    labels += [("2010-07-08", "1_1_1", zero, "3") for zero in (0.0, -0.0)]
     labels += [("2010-06-30", "1_2_1", -1.0, "3.0"), ("2010-06-30", None, -1.0, "3")]
     labels += [("2010-06-30", "1_2_1", -1.0, None), ("2010-06-31", "1_2_1", -1.0, "3")]
 

@@ -169,7 +169,8 @@ def test_a_held_out_site_is_shared_out_and_never_shapes_the_scaling(
 
 
 def test_a_fusion_recipe_can_change_sql_series_bins_scheme_and_fills(spark, awkward_dir):
-    rows = builds.custom_recipe_dataset(spark, awkward_dir).where(F.col("split") == "train")
+    rows = builds.custom_recipe_dataset(spark, awkward_dir)
+    assert rows.where("split = 'train'").agg(F.max("datetime")).first() == (datetime(2010, 6, 28),)
     expected = f"""
         SELECT tree_id, time_bucket(INTERVAL 6 HOUR, slot) AS datetime,
                coalesce(plot_id, 'unregistered') AS plot_id, min(avg_humidity) AS avg_humidity
