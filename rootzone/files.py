@@ -3,6 +3,7 @@
 import json
 import posixpath
 import uuid
+from collections.abc import Collection
 from typing import Any
 from urllib.parse import urlsplit
 
@@ -83,19 +84,31 @@ def _write_bytes(system, location, data: bytes) -> None:
         stream.close()
 
 
-class TemporaryFolder:
-    """A new, uniquely named folder under ``parent`` that lasts until the application ends.
+class OwnFolder:
+    """A new folder under ``parent``, with a unique name that starts with ``prefix``.
 
-    This is the only kind of path that the library ever removes.
+    The library never overwrites a table, and this is the only kind of path that it removes.
     """
 
     def __init__(self, spark: SparkSession, parent: str, prefix: str):
-        self.path = posixpath.join(parent, f"{prefix}-{uuid.uuid4().hex}")
+        self.name = f"{prefix}-{uuid.uuid4().hex}"
+        self.path = posixpath.join(parent, self.name)
         self._system, self._location = _locate(spark, self.path)
         self._system.mkdirs(self._location)
-        self._system.deleteOnExit(self._location)
 
     def remove(self) -> None:
-        """Give the space back now rather than when the application ends."""
+        """Remove the folder with all that it holds."""
         self._system.delete(self._location, True)
         self._system.cancelDeleteOnExit(self._location)
+
+    def remove_at_exit(self) -> None:
+        """Have the folder removed when the application ends."""
+        self._system.deleteOnExit(self._location)
+
+
+def folders_other_than(
+    spark: SparkSession, parent: str, prefix: str, in_use: Collection[str | None]
+) -> list[str]:
+    """The paths of the :class:`OwnFolder` folders of any run whose names are not ``in_use``."""
+    names = (name for name in list_names(spark, parent) if name.startswith(f"{prefix}-"))
+    return [f"{parent}/{name}" for name in names if name not in in_use]

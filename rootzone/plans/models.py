@@ -45,8 +45,8 @@ def fit_and_score(
         if train.isEmpty():
             scored = later.withColumn("prediction", F.lit(None).cast("double"))
         else:
-            LinearRegression(regParam=ridge).fit(train).write().overwrite().save(f"{folder}/model")
-            scored = LinearRegressionModel.load(f"{folder}/model").transform(later)
+            LinearRegression(regParam=ridge).fit(train).save(f"{writer.folder}/model")
+            scored = LinearRegressionModel.load(f"{writer.folder}/model").transform(later)
         writer.parquet("predictions", scored.drop("features"))
         errors = _errors(scored, report_by)
         writer.notes.update(target=target, features=list(features), errors=errors)

@@ -18,7 +18,6 @@ from rootzone.plans import pooled
 from rootzone.plans.depth import DepthOptions, WaterContent
 from rootzone.plans.fusion import FusionOptions
 from rootzone.sources.catalog import Catalog
-from rootzone.sources.datasets import split_folder
 from rootzone.sources.schemas import SCHEMAS, conform
 from rootzone.sources.sql import SqlQuery
 
@@ -40,7 +39,8 @@ class Holdout(Options):
 class PoolWith(Options):
     """The three stored splits of the depth-profile dataset that a recipe is pooled with.
 
-    A relative path starts at the folder that the datasets are written to.
+    Each is written ``<dataset folder>/<split>``, and means that split of the current build. A
+    relative path starts at the folder that the datasets are written to.
     """
 
     train: str
@@ -50,13 +50,13 @@ class PoolWith(Options):
     @property
     def dataset(self) -> str:
         """The folder of the dataset that holds the splits, and its fitted state."""
-        return self.train.removesuffix(f"/{split_folder(TRAIN)}")
+        return self.train.removesuffix(f"/{TRAIN}")
 
     def check(self) -> None:
         """Fail unless the paths are the splits of one dataset, and so share one scaling."""
         for split in SPLITS:
-            if getattr(self, split) != f"{self.dataset}/{split_folder(split)}":
-                raise RecipeError(f"pool_with.{split} must be <dataset>/{split_folder(split)}")
+            if getattr(self, split) != f"{self.dataset}/{split}":
+                raise RecipeError(f"pool_with.{split} must be <dataset folder>/{split}")
 
 
 @dataclass(frozen=True)

@@ -1,11 +1,10 @@
 """Storing a model-ready dataset together with the state that was fitted for it.
 
-A dataset's folder holds::
+A dataset's folder holds ``_manifest.json``, which names the folder of the current build::
 
     data/split=train, data/split=val, data/split=test    Parquet, in series and time order
     scaler, dictionary                                   JSON, one object to a line
     findings/<name>                                      Parquet: rejected lines, repeated keys...
-    _manifest.json                                       schemas, counts, and whether it is whole
 """
 
 import logging
@@ -37,13 +36,12 @@ class Dataset:
     findings: Mapping[str, DataFrame] = field(default_factory=dict)
 
 
-def split_folder(split: str) -> str:
-    """Where a split lies within its dataset's folder."""
-    return f"data/{SPLIT}={split}"
+def _split_folder(build: str, split: str) -> str:
+    return f"{build}/data/{SPLIT}={split}"
 
 
 class StoredDataset(OutputFolder):
-    """A dataset's folder. Every read fails unless the last build ran to its end."""
+    """A dataset's folder. Its rows and its state always come from the same, whole build."""
 
     def write(self, dataset: Dataset, **notes: Any) -> None:
         """Store ``dataset`` in place of the older one, and record ``notes`` with it."""
@@ -64,16 +62,16 @@ class StoredDataset(OutputFolder):
                 ),
             )
             for split in SPLITS:
-                files.make_folder(self.spark, f"{self.path}/{split_folder(split)}")
+                files.make_folder(self.spark, _split_folder(writer.folder, split))
             written = tally.result()
             writer.notes.update(notes, counts={**dataset.counts, **written})
-        log.info("Wrote %d rows to %s: %s", sum(written.values()), self.path, written)
+        log.info("Wrote %d rows to %s: %s", sum(written.values()), self.location(), written)
 
     def rows(self) -> DataFrame:
         """The rows of all three splits. A filter on ``split`` reads only that split's files."""
         rows = self.read("data")
         for split in SPLITS:
-            if not files.exists(self.spark, f"{self.path}/{split_folder(split)}"):
+            if not files.exists(self.spark, _split_folder(self.location(), split)):
                 raise StorageError(f"{self.path} has lost its {split} split")
         return rows
 

@@ -1,19 +1,21 @@
-"""Copying a database table to Parquet, so that later jobs no longer load the database."""
+"""Copying database tables to Parquet, so that later jobs no longer load the database."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import SparkSession
 
 from rootzone.sources.catalog import Catalog
 from rootzone.sources.database import Database
 from rootzone.sources.outputs import OutputFolder
 
 
-def extract_table(spark: SparkSession, database: Database, table: str, folder: str) -> DataFrame:
-    """Read ``table`` in parallel under its declared schema, store it, and return the copy.
-
-    The copy is ``folder/<table>.parquet``, which ``Catalog.from_parquet`` can open.
-    """
-    rows = Catalog.from_database(spark, database).table(table)
-    output, name = OutputFolder(spark, folder), f"{table}.parquet"
+def extract_tables(
+    spark: SparkSession, database: Database, tables: Sequence[str], folder: str
+) -> Catalog:
+    """Read each table in parallel under its declared schema, store it, and return the copies."""
+    source, output = Catalog.from_database(spark, database), OutputFolder(spark, folder)
+    source.require(tables)
     with output.replacing() as writer:
-        writer.parquet(name, rows)
-    return output.read(name)
+        for table in tables:
+            writer.parquet(f"{table}.parquet", source.table(table))
+    return Catalog.from_parquet(spark, output.location())

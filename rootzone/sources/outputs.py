@@ -1,6 +1,5 @@
 """A folder of tables that are written together and are only ever read together."""
 
-import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import Any
@@ -10,24 +9,22 @@ from pyspark.sql.types import StructType
 
 from rootzone import files
 from rootzone.errors import StorageError
+from rootzone.files import OwnFolder
 
 MANIFEST = "_manifest.json"
+_BUILD = "build"
 
-
-def claim_folder(spark: SparkSession, folder: str) -> None:
-    """Fail if ``folder`` holds something other than this library's output."""
-    names = files.list_names(spark, folder)
-    if names and not any(name.startswith(MANIFEST) for name in names):
-        raise StorageError(f"{folder} holds other files; choose a new or empty folder")
+# The builds that this application wrote, by path. Only these are removed once they are replaced.
+_own_builds: dict[str, OwnFolder] = {}
 
 
 class TableWriter:
-    """Writes the tables of one build. Its ``notes`` are saved in the manifest."""
+    """Writes the tables of one build into ``folder``. Its ``notes`` are saved in the manifest."""
 
     def __init__(self, folder: str):
+        self.folder = folder
         self.notes: dict[str, Any] = {}
         self.tables: dict[str, dict[str, Any]] = {}
-        self._folder = folder
 
     def parquet(self, name: str, df: DataFrame, partition_by: str | None = None) -> None:
         """Write a table as Parquet."""
@@ -38,66 +35,76 @@ class TableWriter:
         self._write(name, df, "json", None)
 
     def _write(self, name: str, df: DataFrame, form: str, partition_by: str | None) -> None:
-        df.write.option("partitionOverwriteMode", "static").save(
-            f"{self._folder}/{name}", format=form, mode="overwrite", partitionBy=partition_by
-        )
+        df.write.save(f"{self.folder}/{name}", format=form, partitionBy=partition_by)
         self.tables[name] = {"format": form, "schema": df.schema.jsonValue()}
 
 
 class OutputFolder:
-    """Tables under one folder, with a manifest that says whether they are complete.
+    """Tables that are replaced as a whole, in one step.
 
-    The manifest is marked incomplete before the first table is touched, and complete after the
-    last is written. So a job that stops midway leaves nothing that can be mistaken for a result,
-    and readers never combine tables of two builds. One job writes to a folder at a time.
+    Each build is written to a folder of its own, and takes the place of the older one when the
+    manifest names it. So a job that stops midway leaves the older build in force, and a reader
+    never sees half of a build. Once this object has read a build, it keeps to it.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
+        self._seen: dict[str, Any] = {}
 
     @contextmanager
     def replacing(self) -> Iterator[TableWriter]:
-        """Write a new build in place of the one that the folder holds."""
-        claim_folder(self.spark, self.path)
-        self._save_manifest(complete=False)
-        writer = TableWriter(self.path)
-        yield writer
-        self._save_manifest(
-            complete=True, build_id=uuid.uuid4().hex, notes=writer.notes, tables=writer.tables
-        )
+        """Write a new build in place of the current one."""
+        build = OwnFolder(self.spark, self.path, _BUILD)
+        writer = TableWriter(build.path)
+        try:
+            yield writer
+        except Exception:
+            build.remove()
+            raise
+        replaced = f"{self.path}/{self._latest().get(_BUILD)}"
+        manifest = {_BUILD: build.name, "notes": writer.notes, "tables": writer.tables}
+        files.write_json(self.spark, f"{self.path}/{MANIFEST}", manifest)
+        self._seen, _own_builds[build.path] = manifest, build
+        if replaced in _own_builds:
+            _own_builds.pop(replaced).remove()
 
     def is_complete(self) -> bool:
-        """Whether the last build ran to its end."""
-        return self._manifest().get("complete", False)
+        """Whether any build has run to its end."""
+        return bool(self._seen or self._latest())
 
     def build_id(self) -> str:
-        """An id that no other build has."""
-        return self._complete_manifest()["build_id"]
+        """The name of the build's folder, which no other build has."""
+        return self._manifest()[_BUILD]
+
+    def location(self) -> str:
+        """The folder that holds the build's tables, for readers other than this library."""
+        return f"{self.path}/{self.build_id()}"
 
     def notes(self) -> dict[str, Any]:
-        """What the last build recorded about itself."""
-        return self._complete_manifest()["notes"]
+        """What the build recorded about itself."""
+        return self._manifest()["notes"]
 
     def read(self, name: str) -> DataFrame:
-        """A table of the last build, under the schema that it was written with."""
-        table = self._complete_manifest()["tables"].get(name)
+        """A table of the build, under the schema that it was written with."""
+        table = self._manifest()["tables"].get(name)
         if table is None:
             raise StorageError(f"{self.path} holds no table {name}")
         schema = StructType.fromJson(table["schema"])
         stored = self.spark.read.load(
-            f"{self.path}/{name}", table["format"], schema, mode="FAILFAST"
+            f"{self.location()}/{name}", table["format"], schema, mode="FAILFAST"
         )
-        return stored.select(schema.names)
+        return stored.select([f"`{column}`" for column in schema.names])
 
-    def _manifest(self) -> dict[str, Any]:
+    def obsolete_folders(self) -> list[str]:
+        """What earlier runs left behind, for a retention job to remove between builds."""
+        return files.folders_other_than(self.spark, self.path, _BUILD, [self._latest().get(_BUILD)])
+
+    def _latest(self) -> dict[str, Any]:
         return files.read_json(self.spark, f"{self.path}/{MANIFEST}")
 
-    def _complete_manifest(self) -> dict[str, Any]:
-        manifest = self._manifest()
-        if not manifest.get("complete"):
+    def _manifest(self) -> dict[str, Any]:
+        self._seen = self._seen or self._latest()
+        if not self._seen:
             raise StorageError(f"{self.path} is missing or was not written to its end")
-        return manifest
-
-    def _save_manifest(self, **manifest: Any) -> None:
-        files.write_json(self.spark, f"{self.path}/{MANIFEST}", manifest)
+        return self._seen

@@ -1,6 +1,5 @@
 """A keyed Parquet table that takes inserts, updates and deletes in batches."""
 
-import uuid
 from collections.abc import Sequence
 from typing import Any
 
@@ -9,11 +8,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, IntegerType, StructField, StructType
 
 from rootzone import files
+from rootzone.files import OwnFolder
 from rootzone.operators.cleaning import keep_latest, stack
 from rootzone.operators.skew import join_null_safe
-from rootzone.sources.outputs import MANIFEST, claim_folder
+from rootzone.sources.outputs import MANIFEST
 
 _DELETED, _MONTH = "is_deleted", "key_month"
+_PART = "rows"
 
 
 class UpsertTable:
@@ -21,8 +22,8 @@ class UpsertTable:
 
     A batch only writes the rows it changes, into a folder of its own, and takes effect when the
     manifest lists that folder. So a batch that stops midway has no effect and can be run again.
-    Once there are ``max_parts`` folders they are folded into a new base. Nothing is ever removed;
-    see :meth:`obsolete_folders`. One job writes to a table at a time.
+    Once there are ``max_parts`` folders they are folded into a new base. One job writes to a table
+    at a time.
 
     With ``dated_by``, a date or time that never changes for a key, files are partitioned by its
     month, and a lookup reads only the months it needs.
@@ -37,13 +38,13 @@ class UpsertTable:
         dated_by: str | None = None,
         max_parts: int = 32,
     ):
-        claim_folder(spark, path)
         self.spark = spark
         self.path = path
         self.schema = schema
         self.keys = list(keys)
         self.dated_by = dated_by
         self.max_parts = max_parts
+        self._written: dict[str, OwnFolder] = {}
 
     @property
     def position(self) -> int | None:
@@ -88,10 +89,7 @@ class UpsertTable:
             position = (manifest["position"] or 0) + 1
         elif self.has_applied(position):
             return
-        if not manifest["parts"]:
-            # The first batch has nothing to delete, but must mark the folder as this table's.
-            self._save_manifest(**manifest)
-        elif deleted is not None:
+        if manifest["parts"] and deleted is not None:
             rows = stack(rows, deleted.withColumn(_DELETED, F.lit(True)))
         parts = [*manifest["parts"], self._write_part(rows)]
         self._save_manifest(position=position, parts=parts)
@@ -99,21 +97,26 @@ class UpsertTable:
             self.compact()
 
     def compact(self) -> None:
-        """Fold all changes into a new base, which any Parquet reader can then use as it is."""
+        """Fold all changes into a new base, which any Parquet reader can then use as it is.
+
+        Folders that this object wrote are removed one fold after they went out of use, which gives
+        their readers time to finish.
+        """
+        for name in self._written.keys() - self._manifest()["parts"]:
+            self._written.pop(name).remove()
         self._save_manifest(position=self.position, parts=[self._write_part(self.read())])
 
     def obsolete_folders(self) -> list[str]:
-        """The folders that the table no longer uses, for a retention job to remove."""
-        current = self._manifest()["parts"]
-        names = files.list_names(self.spark, self.path)
-        return [f"{self.path}/{n}" for n in names if n.startswith("rows-") and n not in current]
+        """The folders that the table no longer uses, for a retention job between runs."""
+        return files.folders_other_than(self.spark, self.path, _PART, self._manifest()["parts"])
 
     def _write_part(self, rows: DataFrame) -> str:
-        name = f"rows-{uuid.uuid4().hex}"
+        part = OwnFolder(self.spark, self.path, _PART)
+        self._written[part.name] = part
         if self.dated_by:
             rows = rows.withColumn(_MONTH, _month(self.dated_by))
-        rows.write.parquet(f"{self.path}/{name}", partitionBy=_MONTH if self.dated_by else None)
-        return name
+        rows.write.parquet(part.path, "append", partitionBy=_MONTH if self.dated_by else None)
+        return part.name
 
     def _read_part(self, name: str) -> DataFrame:
         marks = [StructField(_DELETED, BooleanType()), StructField(_MONTH, IntegerType())]

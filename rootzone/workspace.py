@@ -20,11 +20,11 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from rootzone.errors import StorageError
-from rootzone.files import TemporaryFolder
+from rootzone.files import OwnFolder
 
 MAX_CONCURRENT_ACTIONS = 8
 
-_staged: ContextVar[list[TemporaryFolder] | None] = ContextVar("staged", default=None)
+_staged: ContextVar[list[OwnFolder] | None] = ContextVar("staged", default=None)
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -39,15 +39,21 @@ def shared_root(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def _scratch_folder(spark: SparkSession, prefix: str) -> OwnFolder:
+    folder = OwnFolder(spark, shared_root(spark), prefix)
+    folder.remove_at_exit()
+    return folder
+
+
 def output_folder(spark: SparkSession, chosen: str | None = None) -> str:
     """The ``chosen`` folder, or else a new scratch folder that lasts until the application ends."""
-    return chosen or TemporaryFolder(spark, shared_root(spark), "rootzone-output").path
+    return chosen or _scratch_folder(spark, "rootzone-output").path
 
 
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once, and return a frame that reads the stored result."""
     spark = df.sparkSession
-    folder = TemporaryFolder(spark, shared_root(spark), "rootzone-stage")
+    folder = _scratch_folder(spark, "rootzone-stage")
     if (staged := _staged.get()) is not None:
         staged.append(folder)
     df.write.mode("append").parquet(folder.path)
@@ -57,7 +63,7 @@ def materialize(df: DataFrame) -> DataFrame:
 @contextmanager
 def staging_scope() -> Iterator[None]:
     """Free the tables that are materialized inside the block as soon as it ends."""
-    staged: list[TemporaryFolder] = []
+    staged: list[OwnFolder] = []
     token = _staged.set(staged)
     try:
         yield

@@ -60,7 +60,7 @@ def test_a_resumed_run_keeps_finished_work_and_builds_the_rest(stopped_and_resum
 def test_the_files_of_a_split_are_in_series_and_time_order(strained, awkward_dir, tmp_path):
     dataset = build_dataset(Catalog.from_parquet(strained, awkward_dir), PEARS, str(tmp_path))
     for split in SPLITS:
-        files = sorted(Path(dataset.path, "data", f"split={split}").glob("*.parquet"))
+        files = sorted(Path(dataset.location(), "data", f"split={split}").glob("*.parquet"))
         keys = pa.concat_tables(pq.ParquetFile(f).read([SERIES, TIME_INDEX]) for f in files)
         assert len(files) > 1
         assert keys == keys.sort_by([(SERIES, "ascending"), (TIME_INDEX, "ascending")])
@@ -96,7 +96,7 @@ def test_the_pooled_dictionary_decodes_both_crops(stored):
         named = decode(dataset.rows().where(of_crop), dataset.dictionary().where(of_crop), [SERIES])
         names = {name for (name,) in rows_of(named, SERIES)}
         assert example in names and None not in names
-    (scaler_file,) = Path(dataset.path, "scaler").glob("*.json")
+    (scaler_file,) = Path(dataset.location(), "scaler").glob("*.json")
     assert len([json.loads(line) for line in scaler_file.read_text().splitlines()]) == 17
 
 
@@ -104,7 +104,7 @@ def test_pooling_needs_all_three_stored_splits(awkward, stored, tmp_path):
     with pytest.raises(StorageError, match="missing"):
         run_recipes(awkward, [POOLED], str(tmp_path))
     incomplete = tmp_path / PEARS.name
-    (incomplete / "data" / "split=train").mkdir(parents=True)
+    (incomplete / stored[PEARS.name].build_id() / "data" / "split=train").mkdir(parents=True)
     manifest = Path(stored[PEARS.name].path, "_manifest.json")
     (incomplete / manifest.name).write_text(manifest.read_text())
     with pytest.raises(StorageError, match="val split"):
@@ -138,7 +138,9 @@ def test_late_files_replace_the_first_build_whole(spark, awkward_dir, tmp_path):
             FROM ({SQL["fusion_daily_dataset"]}) GROUP BY split
         """
         assert_same_rows(summary.where(F.col("build") == build), run_sql(expected, data_dir))
-    restored = state.restore_original_units(spark, "", str(tmp_path / "out/fusion_daily_dataset"))
+    dataset = StoredDataset(spark, f"{tmp_path}/out/fusion_daily_dataset")
+    assert dataset.obsolete_folders() == []
+    restored = state.restore_original_units(spark, "", dataset.path)
     assert_same_rows(restored, run_sql(SQL["restore_original_units"], awkward_dir))
 
 

@@ -1,6 +1,5 @@
 """Sketches, clusters, fits and models, held to brute force or to the conditions they must meet."""
 
-import json
 import random
 
 import numpy as np
@@ -19,6 +18,7 @@ from rootzone.queries.datasets import models
 from rootzone.queries.oranges import profiles
 from rootzone.queries.pears.sensors import sensor_offset_calibration
 from rootzone.sources.datasets import StoredDataset
+from rootzone.sources.outputs import OutputFolder
 from rootzone.sources.schemas import PROBE_COLUMNS
 from tests.compare import assert_same_rows, rows_of, run_sql
 
@@ -181,10 +181,10 @@ def test_the_saved_model_predicts_and_later_labels_never_reach_it(table, tmp_pat
     scored = fit_and_score(table(DATASET, *train, *later), "y", ["x", "flat"], str(tmp_path))
     predictions = dict(rows_of(scored, TIME_INDEX, "prediction"))
     assert predictions == pytest.approx({5: 1, 6: 13}, abs=1e-3)
-    saved = LinearRegressionModel.load(str(tmp_path / "model"))
+    output = OutputFolder(scored.sparkSession, str(tmp_path))
+    saved = LinearRegressionModel.load(f"{output.location()}/model")
     assert saved.coefficients[0] == pytest.approx(2, abs=1e-3)
-    errors = json.loads((tmp_path / "_manifest.json").read_text())["notes"]["errors"]
-    by_split = {error["split"]: error["rmse"] for error in errors}
+    by_split = {error["split"]: error["rmse"] for error in output.notes()["errors"]}
     assert by_split == pytest.approx({"val": 3, "test": 100}, abs=1e-3)
 
 

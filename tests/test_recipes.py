@@ -14,7 +14,7 @@ from rootzone.plans.recipes import Recipe, load_recipe, shipped_recipes
 from rootzone.plans.runner import run_recipes
 from rootzone.sources.catalog import Catalog
 
-SPLIT_PATHS = {split: f"pears/data/split={split}" for split in ("train", "val", "test")}
+SPLIT_PATHS = {split: f"pears/{split}" for split in ("train", "val", "test")}
 
 
 @pytest.fixture
@@ -92,7 +92,7 @@ def test_durations_have_a_number_and_a_unit():
         ({"sources": {"tree": {"text": "SELECT 1"}}}, "can only redefine"),
         ({"water_content": {}}, "needs the depth loader"),
         ({"pool_with": {"train": "a", "val": "b"}}, r"lacks the parameters \['test'\]"),
-        ({"pool_with": {**SPLIT_PATHS, "val": "other/data/split=val"}}, "pool_with.val"),
+        ({"pool_with": {**SPLIT_PATHS, "val": "other/val"}}, "pool_with.val"),
         ({"pool_with": SPLIT_PATHS, "encode": []}, "to be encoded"),
         ({"extends": "nothing"}, "neither a file nor"),
         ({"extends": "recipe.json"}, "extends itself"),

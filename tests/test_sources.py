@@ -12,7 +12,8 @@ from rootzone.sources import deliveries
 from rootzone.sources.catalog import Catalog
 from rootzone.sources.database import JdbcDatabase, SqliteDatabase
 from rootzone.sources.deliveries import PROBE_FILES, rejected_lines, screen_lines
-from rootzone.sources.extract import extract_table
+from rootzone.sources.extract import extract_tables
+from rootzone.sources.outputs import OutputFolder
 from rootzone.sources.quarantine import accepted, store_screened
 from rootzone.sources.schemas import SCHEMAS
 from rootzone.sources.sql import SqlQuery
@@ -71,7 +72,8 @@ def test_line_numbers_run_on_across_blocks(table):
 def test_every_line_is_stored_once_as_accepted_or_quarantined(spark, awkward, tmp_path):
     lines = screen_lines(awkward.table("csv_files"), PROBE_FILES)
     good = store_screened(lines, str(tmp_path))
-    bad = spark.read.parquet(str(tmp_path / "rows" / "status=quarantined"))
+    build = OutputFolder(spark, str(tmp_path)).location()
+    bad = spark.read.parquet(f"{build}/rows/status=quarantined")
     assert good.count() + bad.count() == lines.count()
     assert rows_of(bad, "file_name", "line_no", "reason", "line") == rows_of(rejected_lines(lines))
 
@@ -121,19 +123,18 @@ def test_sqlite_rows_are_shared_evenly_however_sparse_their_ids(spark, sqlite_fi
 
 def test_an_extract_has_the_declared_types_and_serves_as_a_source(spark, sqlite_file, tmp_path):
     database, folder = SqliteDatabase(sqlite_file), str(tmp_path / "extract")
-    assert extract_table(spark, database, "trees", folder).isEmpty()
-    extract_table(spark, database, "soil_moisture", folder)
-    copy = Catalog.from_parquet(spark, folder).table("soil_moisture")
-    assert rows_of(copy) == [(1, date(2009, 4, 1), 2009, -30, None)]
+    copies = extract_tables(spark, database, ["trees", "soil_moisture"], folder)
+    assert copies.table("trees").isEmpty()
+    assert rows_of(copies.table("soil_moisture")) == [(1, date(2009, 4, 1), 2009, -30, None)]
 
 
 def test_a_missing_database_or_table_fails_clearly(spark, sqlite_file, tmp_path):
     absent = tmp_path / "absent.sqlite"
     with pytest.raises(SourceError, match="no SQLite database"):
-        extract_table(spark, SqliteDatabase(str(absent)), "trees", str(tmp_path / "a"))
+        extract_tables(spark, SqliteDatabase(str(absent)), ["trees"], str(tmp_path / "a"))
     assert not absent.exists()
     with pytest.raises(SourceError, match="orchard"):
-        extract_table(spark, SqliteDatabase(sqlite_file), "orchard", str(tmp_path / "b"))
+        extract_tables(spark, SqliteDatabase(sqlite_file), ["orchard"], str(tmp_path / "b"))
 
 
 def test_jdbc_readers_share_a_table_without_losing_a_row(spark, table):

@@ -14,6 +14,7 @@ from rootzone.errors import StorageError
 from rootzone.plans import oranges
 from rootzone.plans.incremental import DailyMeans, ReadingTable
 from rootzone.queries import plain_sql
+from rootzone.sources import outputs
 from rootzone.sources.outputs import OutputFolder
 from rootzone.sources.upserts import UpsertTable
 from tests.compare import assert_same_rows, rows_of, run_sql
@@ -56,22 +57,42 @@ def test_a_tally_is_right_even_if_nothing_comes_out(spark, kept):
     assert tally.result() == {"n": 5}
 
 
-def test_half_written_output_cannot_be_read_and_a_rerun_repairs_it(spark, table, tmp_path):
-    output = OutputFolder(spark, str(tmp_path))
+@pytest.fixture
+def output(spark, tmp_path):
+    """Open the same output folder afresh, as another job would."""
+    return lambda: OutputFolder(spark, str(tmp_path))
+
 
-    def write(data, state):
-        with output.replacing() as writer:
-            writer.parquet("data", data)
-            writer.json("state", state)
+def write(folder, data, state):
+    with folder.replacing() as writer:
+        writer.parquet("data", data)
+        writer.json("state", state)
+    return Path(folder.location())
 
+
+def test_a_stopped_build_is_never_read_and_leaves_the_older_one_in_force(output, table):
     old, new = table("x int", (1,)), table("x int", (2,))
-    write(old, old)
     with pytest.raises(PySparkException, match="stopped"):
-        write(new, failing(new))
+        write(output(), old, failing(old))
     with pytest.raises(StorageError, match="not written to its end"):
-        output.read("data")
-    write(new, new)
-    assert rows_of(output.read("data")) == rows_of(output.read("state")) == [(2,)]
+        output().read("data")
+    write(output(), old, old)
+    with pytest.raises(PySparkException, match="stopped"):
+        write(output(), new, failing(new))
+    assert rows_of(output().read("data")) == rows_of(output().read("state")) == [(1,)]
+    write(output(), new, new)
+    assert rows_of(output().read("data")) == rows_of(output().read("state")) == [(2,)]
+    assert output().obsolete_folders() == []
+
+
+def test_what_others_wrote_is_replaced_but_never_removed(output, table, tmp_path, monkeypatch):
+    rows, foreign = table("x int", (1,)), tmp_path / "data"
+    foreign.write_text("someone's work")
+    of_earlier_run = write(output(), rows, rows)
+    monkeypatch.setattr(outputs, "_own_builds", {})
+    assert write(output(), rows, rows) != of_earlier_run
+    assert output().obsolete_folders() == [str(of_earlier_run)]
+    assert foreign.exists()
 
 
 def test_json_state_keeps_every_value_exactly(spark, table, tmp_path):
@@ -82,15 +103,6 @@ def test_json_state_keeps_every_value_exactly(spark, table, tmp_path):
     assert rows_of(output.read("state")) == values
 
 
-def test_a_folder_with_other_files_is_never_written_to(spark, table, tmp_path):
-    (tmp_path / "data").write_text("someone's work")
-    with pytest.raises(StorageError, match="other files"):
-        OutputFolder(spark, str(tmp_path)).replacing().__enter__()
-    with pytest.raises(StorageError, match="other files"):
-        UpsertTable(spark, str(tmp_path), table(ROW).schema, ["k"])
-    assert [file.name for file in tmp_path.iterdir()] == ["data"]
-
-
 @pytest.fixture
 def keyed(spark, table, tmp_path):
     return UpsertTable(spark, str(tmp_path), table(ROW).schema, ["k"], dated_by="d", max_parts=4)
@@ -124,6 +136,9 @@ def test_many_batches_are_folded_into_one_base(keyed, table):
     obsolete = keyed.obsolete_folders()
     assert len(obsolete) == 4
     assert not any(folder in file for file in keyed.read().inputFiles() for folder in obsolete)
+    keyed.compact()
+    assert not any(Path(folder).exists() for folder in obsolete)
+    assert keyed.read().count() == 3
 
 
 @pytest.mark.whole_job
