@@ -19,6 +19,7 @@ from rootzone.session import get_spark
 from rootzone.sources.catalog import Catalog
 from rootzone.sources.database import SqliteDatabase
 from rootzone.sources.deliveries import IRRIGATION_FILES, PROBE_FILES, read_deliveries
+from rootzone.streaming.job import Pace
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -52,6 +53,8 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("name", help="one of the names that the list command prints")
     query.add_argument("--tables", required=True, help="folder of <table>.parquet sources")
     query.add_argument("--output", help="folder in which a job keeps its tables and progress")
+    query.add_argument("--every", help='keep a stream running, at an interval such as "5 minutes"')
+    query.add_argument("--dataset", help="stored dataset whose saved state the query uses")
     query.add_argument("--save", help="new folder for the result as Parquet, instead of a preview")
     query.set_defaults(command=_query)
 
@@ -80,9 +83,14 @@ def _query(args: argparse.Namespace) -> None:
     query = all_queries().get(args.name)
     if query is None:
         raise RecipeError(f"Unknown query {args.name}; see the list command")
-    options = {"output_dir": args.output} if args.output else {}
-    if not options.keys() <= inspect.signature(query).parameters.keys():
-        raise RecipeError(f"{args.name} stores nothing by itself; use --save to keep its result")
+    given = {
+        "output_dir": args.output,
+        "dataset_dir": args.dataset,
+        "pace": args.every and Pace(interval=args.every),
+    }
+    options = {name: value for name, value in given.items() if value}
+    if unfit := sorted(options.keys() - inspect.signature(query).parameters.keys()):
+        raise RecipeError(f"{args.name} takes no {unfit}; to keep its result, use --save")
     result = query(get_spark(), args.tables, **options)
     if args.save:
         result.write.parquet(args.save)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rootzone.columns import SERIES, TIME_INDEX
-from rootzone.errors import RecipeError
+from rootzone.errors import RecipeError, SourceError
 from rootzone.functions.text import composite_key
 from rootzone.functions.times import HALF_HOUR, at_noon, calendar_parts
 from rootzone.operators import aggregation, quality
@@ -31,6 +31,7 @@ from rootzone.sources.schemas import (
     DAILY_WEATHER_COLUMNS,
     HALFHOURLY_WEATHER_COLUMNS,
     PROBE_COLUMNS,
+    measure_columns,
 )
 from rootzone.workspace import evaluate, materialize, side_by_side
 
@@ -39,7 +40,6 @@ log = logging.getLogger(__name__)
 # A tree's field and plot follow from its id, so a scheme may list them but need not.
 _TREE = ("tree_id", "field_id")
 _FIXED_PER_TREE = (*_TREE, "plot_id")
-_SCHEME_COLUMNS = (*PROBE_COLUMNS, *HALFHOURLY_WEATHER_COLUMNS)
 _JOIN_KEYS = ("date", "treatment")
 _READING_ORDER = ("read_at", "feed", "file_name", "row_no", "weather_id")
 
@@ -60,7 +60,8 @@ class FusionOptions(Options):
     With ``halfhourly`` weather a row is a tree and bin, reduced by ``scheme`` (function to
     columns; unlisted measures are dropped), or a single reading if the scheme is empty. Such rows
     need all of ``required_weather``. ``look_back`` is the history kept before the first label.
-    ``by_date`` trims and splits such rows by their date rather than by their time.
+    ``extra_probes`` and ``extra_weather`` name further numeric columns of those sources to keep.
+    ``by_date`` trims and splits sub-daily rows by their date rather than by their time.
     ``strict`` stops the job if the irrigation join repeats a tree, time and treatment.
     """
 
@@ -69,6 +70,8 @@ class FusionOptions(Options):
     weather: Literal["daily", "halfhourly"] = "daily"
     bin_width: timedelta = timedelta(hours=4)
     scheme: Mapping[aggregation.Function, tuple[str, ...]] = field(default_factory=dict)
+    extra_probes: tuple[str, ...] = ()
+    extra_weather: tuple[str, ...] = ()
     required_weather: tuple[str, ...] = ("avg_temp", "avg_humidity")
     look_back: timedelta = timedelta(hours=120)
     by_date: bool = False
@@ -84,12 +87,14 @@ class FusionOptions(Options):
     def check(self) -> None:
         """Fail on a bad width, or on unknown functions or columns."""
         check_width(self.bin_width)
-        known = {*_SCHEME_COLUMNS, *_JOIN_KEYS}
+        known = {*self._source_measures, *HALFHOURLY_WEATHER_COLUMNS, *_JOIN_KEYS}
         if unknown := sorted({measure.column for measure in self.measures} - known):
             raise RecipeError(f"The scheme lists unknown columns {unknown}")
         used = {*self.series, *self.fills, *(() if self.is_daily else self.required_weather)}
         if absent := sorted(used - set(self._data_columns)):
             raise RecipeError(f"The panel has no columns {absent}")
+        if len(set(self._data_columns)) < len(self._data_columns):
+            raise RecipeError("An extra measure has the name of another column")
         if not self.series:
             raise RecipeError("series needs at least one column")
 
@@ -126,13 +131,17 @@ class FusionOptions(Options):
         """The parts of the time that become columns."""
         return ("month", "year") if self.is_daily else ("hour", "month", "year")
 
+    @property
+    def _source_measures(self) -> list[str]:
+        weather = DAILY_WEATHER_COLUMNS if self.is_daily else HALFHOURLY_WEATHER_COLUMNS
+        return [*PROBE_COLUMNS, *self.extra_probes, *weather, *self.extra_weather]
+
     @property
     def _data_columns(self) -> list[str]:
-        if self.is_daily:
-            measured = (*PROBE_COLUMNS, *DAILY_WEATHER_COLUMNS)
-        else:
+        measured = self._source_measures
+        if self.scheme and not self.is_daily:
             listed = {measure.column for measure in self.measures}
-            measured = [name for name in _SCHEME_COLUMNS if name in listed or not self.scheme]
+            measured = [name for name in measured if name in listed]
         keys = dict.fromkeys(["tree_id", self.row_time, "date", "field_id", "plot_id", "treatment"])
         return [*keys, *measured, "irr_mm", LABEL, *self.calendar]
 
@@ -140,12 +149,14 @@ class FusionOptions(Options):
         """The panel's columns. Fails, without running a job, if a source is missing."""
         weather = "daily_meteo" if self.is_daily else "halfhourly_meteo"
         catalog.require(["vol_water_content", "csv_files", "trees", weather, "tree_swp"])
+        if self.extra_weather and set(self.extra_weather) - set(catalog.as_stored(weather).columns):
+            raise SourceError(f"Table {weather} lacks some of {self.extra_weather}")
         return [SERIES, TIME_INDEX, *self._data_columns]
 
 
 def tree_days(readings: DataFrame) -> DataFrame:
     """One row per tree and day that has readings: mean probe values and the latest treatment."""
-    measures = aggregation.measures_by_type(readings, ["treatment", *PROBE_COLUMNS])
+    measures = aggregation.measures_by_type(readings, ["treatment", *measure_columns(readings)])
     return aggregation.aggregate(readings, [*_TREE, "date"], measures, "read_at")
 
 
@@ -154,9 +165,11 @@ def with_plots(rows: DataFrame, catalog: Catalog) -> DataFrame:
     return rows.join(catalog.table("trees"), "tree_id", "left")
 
 
-def daily_table(readings: DataFrame, catalog: Catalog) -> DataFrame:
+def daily_table(
+    readings: DataFrame, catalog: Catalog, extra_weather: Sequence[str] = ()
+) -> DataFrame:
     """:func:`tree_days` with each tree's plot and its field's weather."""
-    weather = oranges.daily_weather(catalog).drop("n_daily")
+    weather = oranges.daily_weather(catalog, extra_weather).drop("n_daily")
     return with_plots(tree_days(readings), catalog).join(weather, ["field_id", "date"], "left")
 
 
@@ -208,7 +221,7 @@ def build_panel(catalog: Catalog, options: FusionOptions, keep_rejects: bool = F
     With ``keep_rejects``, the rejected file lines are among the panel's findings.
     """
     # Whatever is read more than once is parsed only once.
-    lines = oranges.probe_lines(catalog)
+    lines = oranges.probe_lines(catalog, options.extra_probes)
     probe_lines, irrigation_lines, labels = side_by_side(
         catalog.spark,
         lambda: materialize(lines) if keep_rejects else lines,
@@ -216,7 +229,7 @@ def build_panel(catalog: Catalog, options: FusionOptions, keep_rejects: bool = F
         lambda: materialize(oranges.labels(catalog)),
     )
     readings = stack(
-        oranges.database_readings(catalog, options.treatments),
+        oranges.database_readings(catalog, options.treatments, options.extra_probes),
         oranges.file_readings(accepted(probe_lines)),
     )
     labelled = _labelled_rows(readings, labels, catalog, options)
@@ -244,9 +257,10 @@ def _labelled_rows(
 ) -> DataFrame:
     """Readings at the grain that the options ask for, with plots, weather and labels."""
     if options.is_daily:
-        return with_labels(daily_table(readings, catalog), labels)
+        return with_labels(daily_table(readings, catalog, options.extra_weather), labels)
     shifts = {correction.id: correction.shift for correction in options.corrections}
-    weather = oranges.halfhourly_weather(catalog.table("halfhourly_meteo"), shifts)
+    raw_weather = catalog.table("halfhourly_meteo", options.extra_weather)
+    weather = oranges.halfhourly_weather(raw_weather, shifts)
     if options.keeps_readings:
         grid, rows = BinGrid(HALF_HOUR), readings_with_weather(readings, weather)
     else:

@@ -3,7 +3,7 @@
 The functions that take a DataFrame work row by row, so they serve batches and streams alike.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import timedelta
 
@@ -18,15 +18,11 @@ from rootzone.options import Options
 from rootzone.sources.catalog import Catalog
 from rootzone.sources.deliveries import IRRIGATION_FILES, PROBE_FILES, screen_lines
 from rootzone.sources.quarantine import REASON, accepted
-from rootzone.sources.schemas import (
-    DAILY_WEATHER_COLUMNS,
-    HALFHOURLY_WEATHER_COLUMNS,
-    PROBE_COLUMNS,
-)
+from rootzone.sources.schemas import PROBE_COLUMNS, measure_columns
 
 LABEL = "avg_swp"
 IRRIGATION_KEYS = ("date", "plot_id", "field_id", "treatment")
-READING_COLUMNS = (
+READING_KEYS = (
     "feed",
     "file_name",
     "row_no",
@@ -36,7 +32,6 @@ READING_COLUMNS = (
     "read_at",
     "date",
     "slot",
-    *PROBE_COLUMNS,
 )
 
 # The value with which a logger marks a bad reading.
@@ -110,9 +105,9 @@ def align(readings: DataFrame) -> DataFrame:
     )
 
 
-def probe_lines(catalog: Catalog) -> DataFrame:
+def probe_lines(catalog: Catalog, extra: Sequence[str] = ()) -> DataFrame:
     """The screened lines of all probe files."""
-    return screen_lines(catalog.table("csv_files"), PROBE_FILES)
+    return screen_lines(catalog.table("csv_files"), PROBE_FILES.with_measures(extra))
 
 
 def irrigation_lines(catalog: Catalog) -> DataFrame:
@@ -125,18 +120,22 @@ def irrigation(lines: DataFrame) -> DataFrame:
     return accepted(lines).select(*IRRIGATION_KEYS, "irr_mm")
 
 
-def database_readings(catalog: Catalog, treatments: TreeTreatments = STUDY_TREATMENTS) -> DataFrame:
+def database_readings(
+    catalog: Catalog, treatments: TreeTreatments = STUDY_TREATMENTS, extra: Sequence[str] = ()
+) -> DataFrame:
     """The database feed, without its bad readings."""
-    sound = with_treatment(sound_probe_rows(catalog.table("vol_water_content")), treatments)
+    sound = with_treatment(sound_probe_rows(catalog.table("vol_water_content", extra)), treatments)
     origin = {"feed": F.lit("db"), "file_name": F.lit(""), "row_no": F.col("id")}
     undelivered = F.lit(None).cast("timestamp_ntz").alias("delivered_at")
-    return align(sound).withColumns(origin).select(*READING_COLUMNS, undelivered)
+    readings = align(sound).withColumns(origin)
+    return readings.select(*READING_KEYS, *measure_columns(readings), undelivered)
 
 
 def file_readings(lines: DataFrame) -> DataFrame:
     """The file feed, from accepted lines. Its nulls and -1 values stay."""
     origin = {"feed": F.lit("csv"), "row_no": F.col("line_no")}
-    return align(lines).withColumns(origin).select(*READING_COLUMNS, "delivered_at")
+    readings = align(lines).withColumns(origin)
+    return readings.select(*READING_KEYS, *measure_columns(readings), "delivered_at")
 
 
 def probe_readings(catalog: Catalog) -> DataFrame:
@@ -156,7 +155,7 @@ def screen_weather_rows(
         "id",
         "field_id",
         floor_time(F.col("read_at"), SECOND).alias("datetime"),
-        *HALFHOURLY_WEATHER_COLUMNS,
+        *measure_columns(raw),
         F.when(unreadable, "bad_time").alias(REASON),
         F.when(unreadable, F.col("datetime")).alias("raw_time"),
     )
@@ -176,16 +175,16 @@ def revised_weather(catalog: Catalog) -> DataFrame:
     return keep_latest(rows, ["field_id", "datetime"], F.col("id"))
 
 
-def daily_weather(catalog: Catalog) -> DataFrame:
+def daily_weather(catalog: Catalog, extra: Sequence[str] = ()) -> DataFrame:
     """One row per field and day. Repeated rows, counted in ``n_daily``, are averaged."""
+    raw = catalog.table("daily_meteo", extra)
     return (
-        catalog.table("daily_meteo")
-        .withColumn("date", computed_once(parse_day(F.col("date"))))
+        raw.withColumn("date", computed_once(parse_day(F.col("date"))))
         .dropna(subset=["field_id", "date"])
         .groupBy("field_id", "date")
         .agg(
             F.count("*").alias("n_daily"),
-            *(F.avg(name).alias(name) for name in DAILY_WEATHER_COLUMNS),
+            *(F.avg(name).alias(name) for name in measure_columns(raw)),
         )
     )
 

@@ -1,5 +1,6 @@
 """One dataset for both crops, so that one model can learn from pears and oranges."""
 
+from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
@@ -8,7 +9,9 @@ from pyspark.sql import functions as F
 from rootzone.columns import SERIES, SPLIT, TIME_INDEX
 from rootzone.errors import SourceError
 from rootzone.operators import pooling
-from rootzone.operators.cleaning import missing_flag
+from rootzone.operators.cleaning import missing_flag, stack
+from rootzone.operators.encoding import decode
+from rootzone.operators.scaling import unscale
 from rootzone.sources.datasets import Dataset, StoredDataset
 
 CROP = "croptype"
@@ -27,6 +30,8 @@ RENAMES = {
 MOISTURES = ("avg_moist_30", "avg_moist_60")
 SHARED = tuple(dict.fromkeys([*MOISTURES, *map(missing_flag, MOISTURES), *RENAMES.values()]))
 _KEYS = (SPLIT, SERIES, TIME_INDEX)
+_CODED = (SERIES, "irrigation_treatment")
+MEASURES = tuple(name for name in RENAMES.values() if name not in _CODED)
 
 
 def check_partner(pears: StoredDataset) -> None:
@@ -34,7 +39,7 @@ def check_partner(pears: StoredDataset) -> None:
     types = dict(pears.rows().dtypes)
     if absent := sorted(set(SHARED) - set(types)):
         raise SourceError(f"{pears.path} cannot be pooled without the columns {absent}")
-    if any(types[name] != "bigint" for name in (SERIES, "irrigation_treatment")):
+    if any(types[name] != "bigint" for name in _CODED):
         raise SourceError(f"{pears.path} needs encoded series and treatments to be pooled")
 
 
@@ -69,3 +74,14 @@ def pool(oranges: Dataset, pears: StoredDataset) -> Dataset:
             oranges.dictionary, pooling.offset_dictionary(pears.dictionary(), offset)
         ),
     )
+
+
+def restore(rows: DataFrame, state: StoredDataset, scaled: Sequence[str]) -> DataFrame:
+    """Pooled rows with their codes as names and their ``scaled`` columns in real units."""
+
+    def of_crop(crop: int) -> DataFrame:
+        own = F.col(CROP) == crop
+        named = decode(rows.where(own), state.dictionary().where(own), _CODED)
+        return unscale(named, state.scaler().where(own), scaled)
+
+    return stack(of_crop(PEAR), of_crop(ORANGE))

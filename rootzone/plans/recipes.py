@@ -18,7 +18,7 @@ from rootzone.plans import pooled
 from rootzone.plans.depth import DepthOptions, WaterContent
 from rootzone.plans.fusion import FusionOptions
 from rootzone.sources.catalog import Catalog
-from rootzone.sources.schemas import SCHEMAS, conform
+from rootzone.sources.schemas import SCHEMAS, require_columns
 from rootzone.sources.sql import SqlQuery
 
 LOADERS = {options.loader: options for options in (DepthOptions, FusionOptions)}
@@ -106,7 +106,9 @@ class Recipe(Options):
 
     def open_sources(self, catalog: Catalog) -> Catalog:
         """The tables as this recipe sees them. Fails, without a job, if they do not suit it."""
-        redefined = {name: conform(sql.run(catalog), name) for name, sql in self.sources.items()}
+        redefined = {name: sql.run(catalog) for name, sql in self.sources.items()}
+        for name, table in redefined.items():
+            require_columns(table, name)
         catalog = catalog.with_tables(**redefined)
         used = {self.target, *self.scale, *self.encode, *self.leading}
         if self.holdout:

@@ -34,7 +34,8 @@ SELECT * EXCLUDE (r) REPLACE (
     2 * (avg_soil_temp - r.avg_soil_temp_low) / r.avg_soil_temp_width - 1 AS avg_soil_temp,
     2 * (eto - r.eto_low) / r.eto_width - 1 AS eto,
     2 * (precip_daily - r.precip_daily_low) / r.precip_daily_width - 1 AS precip_daily,
-    2 * (irrigation_amount - r.irrigation_amount_low) / r.irrigation_amount_width - 1 AS irrigation_amount,
+    2 * (irrigation_amount - r.irrigation_amount_low) / r.irrigation_amount_width - 1
+        AS irrigation_amount,
     2 * (swp_mpa - r.swp_mpa_low) / r.swp_mpa_width - 1 AS swp_mpa
 )
 FROM (SELECT *, (SELECT ranges FROM ranges) AS r FROM coded)

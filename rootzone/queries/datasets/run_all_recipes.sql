@@ -6,7 +6,8 @@ WITH stored_rows (recipe, split, series, target) AS (
     UNION ALL
     SELECT 'fusion_daily_dataset', split, composite_group_id, avg_swp FROM fusion_daily_dataset
     UNION ALL
-    SELECT 'fusion_subdaily_dataset', split, composite_group_id, avg_swp FROM fusion_subdaily_dataset
+    SELECT 'fusion_subdaily_dataset', split, composite_group_id, avg_swp
+    FROM fusion_subdaily_dataset
     UNION ALL
     SELECT 'pooled_dataset', split, composite_group_id, swp_mpa FROM pooled_dataset
     UNION ALL

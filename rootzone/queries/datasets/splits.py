@@ -43,10 +43,9 @@ def split_series_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def split_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pooled dataset's shared measures by crop and split: nulls, spread and overshoot."""
-    measures = [*pooled.MOISTURES, "eto", "precip_daily", "irrigation_amount", "swp_mpa"]
     return (
         pooled_dataset(spark, data_dir)
-        .unpivot([pooled.CROP, SPLIT], measures, "column_name", "value")
+        .unpivot([pooled.CROP, SPLIT], pooled.MEASURES, "column_name", "value")
         .groupBy(pooled.CROP, SPLIT, "column_name")
         .agg(
             F.count("*").alias("n_rows"),

@@ -8,9 +8,8 @@ from rootzone.functions.text import composite_key
 from rootzone.functions.times import calendar_parts
 from rootzone.operators.encoding import decode, encode
 from rootzone.operators.scaling import scale, unscale
-from rootzone.plans import fusion, oranges
+from rootzone.plans import fusion, oranges, pooled
 from rootzone.plans.datasets import fit_codes, fit_ranges
-from rootzone.plans.pooled import pool_state
 from rootzone.plans.recipes import load_recipe
 from rootzone.queries.datasets.builds import build, panel_of
 from rootzone.sources.catalog import Catalog
@@ -56,12 +55,14 @@ def pooled_scaler_export(
         lambda: fit_ranges(*panel_of(_DAILY, spark, data_dir)),
         lambda: fit_ranges(*panel_of("depth_profile_dataset", spark, data_dir)),
     )
-    return _export(pool_state(orange, pear).coalesce(1), output_dir, "pooled_scaler")
+    return _export(pooled.pool_state(orange, pear).coalesce(1), output_dir, "pooled_scaler")
 
 
-def _daily_dataset(spark: SparkSession, data_dir: str, dataset_dir: str | None) -> StoredDataset:
-    """The daily orange dataset at ``dataset_dir``; built in scratch space if none is given."""
-    return StoredDataset(spark, dataset_dir) if dataset_dir else build([_DAILY], spark, data_dir)
+def _stored(
+    recipes: list[str], spark: SparkSession, data_dir: str, dataset_dir: str | None
+) -> StoredDataset:
+    """The dataset at ``dataset_dir``; built from ``recipes`` in scratch space if none is given."""
+    return StoredDataset(spark, dataset_dir) if dataset_dir else build(recipes, spark, data_dir)
 
 
 def apply_saved_state(
@@ -71,7 +72,7 @@ def apply_saved_state(
 
     Nothing is fitted. A series or treatment that the dataset never saw gets a null code.
     """
-    stored, recipe = _daily_dataset(spark, data_dir, dataset_dir), load_recipe(_DAILY)
+    stored, recipe = _stored([_DAILY], spark, data_dir, dataset_dir), load_recipe(_DAILY)
     catalog = Catalog.from_parquet(spark, data_dir)
     features = [*PROBE_COLUMNS, *DAILY_WEATHER_COLUMNS]
     days = (
@@ -87,8 +88,19 @@ def restore_original_units(
     spark: SparkSession, data_dir: str, dataset_dir: str | None = None
 ) -> DataFrame:
     """The stored daily dataset in real units and names, from its files alone."""
-    stored, recipe = _daily_dataset(spark, data_dir, dataset_dir), load_recipe(_DAILY)
+    stored, recipe = _stored([_DAILY], spark, data_dir, dataset_dir), load_recipe(_DAILY)
     named = decode(stored.rows(), stored.dictionary(), recipe.encode)
     return unscale(named, stored.scaler(), recipe.scale).select(
         SPLIT, F.col(SERIES).alias("series_id"), TIME_INDEX, "date", "treatment", *recipe.scale
     )
+
+
+def pooled_original_units(
+    spark: SparkSession, data_dir: str, dataset_dir: str | None = None
+) -> DataFrame:
+    """The pooled dataset's shared columns in real units and names, by each crop's own state."""
+    stored = _stored(["depth_profile_dataset", "pooled_dataset"], spark, data_dir, dataset_dir)
+    series = F.col(SERIES).alias("series_id")
+    return pooled.restore(stored.rows(), stored, pooled.MEASURES).select(
+        SPLIT, pooled.CROP, series, TIME_INDEX, "irrigation_treatment", *pooled.MEASURES
+    )

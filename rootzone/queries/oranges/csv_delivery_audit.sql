@@ -1,6 +1,10 @@
 WITH good AS (
     SELECT file_name, count(*) AS n_good
-    FROM (SELECT file_name FROM probe_csv_ingest UNION ALL SELECT file_name FROM irrigation_csv_ingest)
+    FROM (
+        SELECT file_name FROM probe_csv_ingest
+        UNION ALL
+        SELECT file_name FROM irrigation_csv_ingest
+    )
     GROUP BY ALL
 ), counted AS (
     SELECT file_name, count(*) FILTER (line_no > 1 AND line <> '') AS n_lines,

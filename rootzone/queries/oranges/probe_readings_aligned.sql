@@ -6,7 +6,8 @@ SELECT feed, file_name, row_no, tree_id, string_split(tree_id, '_')[-1] AS field
            ELSE INTERVAL 60 MINUTE END AS slot,
        vmc_10, vmc_30, vmc_50, vmc_70
 FROM (
-    SELECT *, 'db' AS feed, '' AS file_name, id AS row_no, if(tree_id = '3_2_0', '1', '3') AS treatment
+    SELECT *, 'db' AS feed, '' AS file_name, id AS row_no,
+           if(tree_id = '3_2_0', '1', '3') AS treatment
     FROM sql_file_query
     JOIN readable_times ON time_text = datetime
     WHERE tree_id IS NOT NULL

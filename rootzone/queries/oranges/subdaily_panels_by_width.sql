@@ -1,4 +1,4 @@
--- The sub-daily panel for bins of 4 and 8 hours, and for single readings as bin_hours 0.
+-- The sub-daily panel at each bin width, and for single readings as bin_hours 0.
 WITH joined AS (
     SELECT b.*, coalesce(i.irr_mm, 0) AS irr_mm, if(l.avg_swp < -2, NULL, l.avg_swp) AS avg_swp
     FROM (
@@ -9,7 +9,8 @@ WITH joined AS (
     LEFT JOIN irrigation_csv_ingest i USING (date, plot_id, field_id, treatment)
     LEFT JOIN distinct_labels l
            ON l.tree_id = b.tree_id AND l.treatment = b.treatment
-          AND l.date::TIMESTAMP = b.datetime - to_hours(if(b.bin_hours = 8, 8, 12))
+          AND l.date = b.datetime::DATE AND b.datetime::TIME <= TIME '12:00'
+          AND (b.datetime::TIME = TIME '12:00' OR hour(b.datetime) + b.bin_hours > 12)
     WHERE avg_temp IS NOT NULL AND avg_humidity IS NOT NULL
 ), trimmed AS (
     SELECT *

@@ -40,8 +40,7 @@ _TREE_COLUMNS = ("date", "field_id", "plot_id", "treatment", *PROBE_COLUMNS)
 
 def probe_readings_aligned(spark: SparkSession, data_dir: str) -> DataFrame:
     """The database and file feeds under one schema, with each reading's half-hour slot."""
-    readings = oranges.probe_readings(Catalog.from_parquet(spark, data_dir))
-    return readings.select(*oranges.READING_COLUMNS)
+    return oranges.probe_readings(Catalog.from_parquet(spark, data_dir)).drop("delivered_at")
 
 
 def tree_daily_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,6 +79,12 @@ def fusion_eight_hour_panel(spark: SparkSession, data_dir: str, strict: bool = F
     return _panel(spark, data_dir, "fusion_subdaily_dataset", bin_width=width, strict=strict)
 
 
+def fusion_five_hour_panel(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+    """The sub-daily panel in five-hour bins, which drift through the day and differ by tree."""
+    width = timedelta(hours=5)
+    return _panel(spark, data_dir, "fusion_subdaily_dataset", bin_width=width, strict=strict)
+
+
 def _panel(spark: SparkSession, data_dir: str, recipe: str, **changes: object) -> DataFrame:
     options = replace(load_recipe(recipe).panel, **changes)
     panel = fusion.build_panel(Catalog.from_parquet(spark, data_dir), options)

@@ -10,6 +10,7 @@ LEFT JOIN orchard_rain_records r
        ON r.orchard_id = d.orchard_id AND r.measurement_date = d.measurement_date
 LEFT JOIN plot_treatments t ON t.plot_id = d.plot_id AND t.treatment_year = d.measurement_year
 LEFT JOIN log_entries i
-       ON i.kind = 'irrigation' AND i.plot_id = d.plot_id AND i.measurement_date = d.measurement_date
+       ON i.kind = 'irrigation' AND i.plot_id = d.plot_id
+      AND i.measurement_date = d.measurement_date
 LEFT JOIN log_entries s
        ON s.kind = 'swp' AND s.plot_id = d.plot_id AND s.measurement_date = d.measurement_date

@@ -1,6 +1,6 @@
 """The source tables of a job, by name, wherever they are stored."""
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rootzone import files
 from rootzone.errors import SourceError
 from rootzone.sources.database import Database
-from rootzone.sources.schemas import SCHEMAS, conform, without_nan
+from rootzone.sources.schemas import SCHEMAS, conform, schema_of, without_nan
 
 # Opens a table by its name. It may use the declared schema, if one is given, to skip inference.
 Reader = Callable[[str, str | None], DataFrame]
@@ -68,12 +68,12 @@ class Catalog:
         if missing := sorted(set(tables) - set(self._readers)):
             raise SourceError(f"Missing source tables: {', '.join(missing)}")
 
-    def table(self, name: str) -> DataFrame:
-        """A table under its declared schema, if it has one, with null for NaN."""
+    def table(self, name: str, extra: Sequence[str] = ()) -> DataFrame:
+        """A table under its declared schema, if it has one, and with any ``extra`` measures."""
         if name not in SCHEMAS:
             return self.as_stored(name)
         self.require([name])
-        return conform(self._readers[name](name, SCHEMAS[name]), name)
+        return conform(self._readers[name](name, schema_of(name, extra)), name, extra)
 
     def as_stored(self, name: str) -> DataFrame:
         """Any table with its own columns and types, and null for NaN. This is what SQL sees."""

@@ -5,7 +5,8 @@ omit columns from file to file, so cells are matched to columns by name and neve
 """
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from typing import Self
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -52,6 +53,10 @@ class CsvLayout:
     folder: str
     columns: tuple[CsvColumn, ...]
 
+    def with_measures(self, names: Sequence[str]) -> Self:
+        """This layout with further, optional columns of numbers."""
+        return replace(self, columns=(*self.columns, *(CsvColumn(n, parse_number) for n in names)))
+
     def covers(self) -> Column:
         """Whether a delivery belongs to this layout."""
         return F.col("file_name").startswith(f"{self.folder}/")
@@ -68,9 +73,8 @@ PROBE_FILES = CsvLayout(
         CsvColumn("tree_id", required=True),
         CsvColumn("datetime", parse_time, required=True, renamed="read_at"),
         CsvColumn("treatment", whole_number_key),
-        *(CsvColumn(name, parse_number) for name in PROBE_COLUMNS),
     ),
-)
+).with_measures(PROBE_COLUMNS)
 
 IRRIGATION_FILES = CsvLayout(
     "irrigation",

@@ -1,5 +1,7 @@
 """The declared schema of every source table."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -56,22 +58,41 @@ SCHEMAS = {
 }
 
 
-def conform(df: DataFrame, table: str) -> DataFrame:
+def schema_of(table: str, extra: Sequence[str] = ()) -> str:
+    """The declared schema of ``table``, followed by any ``extra`` measures."""
+    return ", ".join([SCHEMAS[table], *(f"`{name}` double" for name in extra)])
+
+
+def conform(df: DataFrame, table: str, extra: Sequence[str] = ()) -> DataFrame:
     """``df`` with exactly the declared columns and types of ``table``, and null for NaN.
 
     Casting gives join keys one type whatever their source, such as text for a plot number that a
-    database stores as an integer.
+    database stores as an integer. An ``extra`` measure that ``df`` lacks is null.
     """
-    declared = StructType.fromDDL(SCHEMAS[table])
+    declared = StructType.fromDDL(schema_of(table, extra))
     if df.schema.simpleString() != declared.simpleString():
-        found = {name.lower() for name in df.columns}
-        if missing := [name for name in declared.names if name not in found]:
-            raise SourceError(f"Table {table} lacks the columns {missing}")
+        require_columns(df, table)
+        df = df.withColumns(dict.fromkeys(_absent(df, extra), F.lit(None)))
         df = df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in declared])
     return without_nan(df)
 
 
+def require_columns(df: DataFrame, table: str) -> None:
+    """Fail unless ``df`` has every declared column of ``table``."""
+    if missing := _absent(df, StructType.fromDDL(SCHEMAS[table]).names):
+        raise SourceError(f"Table {table} lacks the columns {missing}")
+
+
+def measure_columns(df: DataFrame) -> list[str]:
+    """The floating-point columns, which in every source table are its measures."""
+    return [name for name, kind in df.dtypes if kind in ("double", "float")]
+
+
 def without_nan(df: DataFrame) -> DataFrame:
     """``df`` with null in place of NaN, so that there is only one way to be missing."""
-    floating = [name for name, kind in df.dtypes if kind in ("double", "float")]
-    return df.withColumns({name: nan_to_null(F.col(f"`{name}`")) for name in floating})
+    return df.withColumns({name: nan_to_null(F.col(f"`{name}`")) for name in measure_columns(df)})
+
+
+def _absent(df: DataFrame, columns: Sequence[str]) -> list[str]:
+    found = {name.lower() for name in df.columns}
+    return [name for name in columns if name.lower() not in found]

@@ -5,8 +5,10 @@ WITH ranges AS (
     WHERE column_name LIKE 'vmc%'
 )
 SELECT row_no AS id, tree_id, read_at,
-       2 * (vmc_10 - low[1]) / width[1] - 1 AS vmc_10, 2 * (vmc_30 - low[2]) / width[2] - 1 AS vmc_30,
-       2 * (vmc_50 - low[3]) / width[3] - 1 AS vmc_50, 2 * (vmc_70 - low[4]) / width[4] - 1 AS vmc_70
+       2 * (vmc_10 - low[1]) / width[1] - 1 AS vmc_10,
+       2 * (vmc_30 - low[2]) / width[2] - 1 AS vmc_30,
+       2 * (vmc_50 - low[3]) / width[3] - 1 AS vmc_50,
+       2 * (vmc_70 - low[4]) / width[4] - 1 AS vmc_70
 FROM (
     SELECT *, (SELECT low FROM ranges) AS low, (SELECT width FROM ranges) AS width
     FROM probe_readings_aligned

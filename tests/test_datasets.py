@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rootzone.columns import SERIES, SPLITS, TIME_INDEX
-from rootzone.errors import DataQualityError, StorageError
+from rootzone.errors import DataQualityError, SourceError, StorageError
 from rootzone.operators.encoding import decode
 from rootzone.plans import depth, fusion, pooled
 from rootzone.plans.datasets import DatasetBuilder, build_dataset
@@ -244,3 +244,19 @@ def test_trimming_by_date_keeps_the_afternoon_of_the_last_label(awkward):
     span = rows.agg(F.min("datetime"), F.max("date"), F.max("datetime")).first()
     assert span[:2] == (datetime(2010, 6, 22), date(2010, 7, 17))
     assert span[2] >= datetime(2010, 7, 17, 20)
+
+
+@pytest.mark.parametrize(("weather", "source"), [("daily", "temp"), ("halfhourly", "avg_temp")])
+def test_extra_measures_are_treated_like_the_standard_ones(awkward, weather, source):
+    table = f"{weather}_meteo"
+    relabelled = F.regexp_replace("content", "vmc_70", "vmc_90")
+    catalog = awkward.with_tables(
+        **{table: awkward.table(table).withColumn("pressure", F.col(source))},
+        csv_files=awkward.table("csv_files").withColumn("content", relabelled),
+    )
+    options = fusion.FusionOptions(weather, extra_probes=["vmc_90"], extra_weather=["pressure"])
+    with pytest.raises(SourceError, match="pressure"):
+        options.columns(awkward)
+    rows = fusion.build_panel(catalog, options).rows.toPandas()
+    assert rows.pressure.equals(rows[source])
+    assert set(rows.dropna(subset="vmc_90").tree_id) == {"4_1_2", "5_1_2"}

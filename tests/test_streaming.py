@@ -1,5 +1,6 @@
 """Streams must end up with the batch result, however their rows arrive and wherever they stop."""
 
+import time
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
@@ -99,3 +100,18 @@ def test_unusable_labels_and_file_lines_are_quarantined(spark, finished):
     assert dict(rows_of(reasons)) == expected
     lines = finished["stream_csv_arrivals"].result()[0] / "csv_arrivals" / "quarantine"
     assert spark.read.parquet(f"{lines}/rows-*").count() == 10
+
+
+def test_with_an_interval_a_job_runs_until_it_is_stopped(spark, awkward_dir, tmp_path):
+    name, pace = "stream_sensor_health", Pace(interval="1 second")
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(all_queries()[name], spark, awkward_dir, str(tmp_path), pace)
+        while not (spark.streams.active or running.done()):
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            query.processAllAvailable()
+            assert not running.done()
+        finally:
+            query.stop()
+    assert_same_rows(running.result(), run_sql(plain_sql.statements()[name], awkward_dir))
