@@ -17,8 +17,9 @@ from rootzone.plans.runner import run_recipes, summarize
 from rootzone.queries.index import all_queries
 from rootzone.session import get_spark
 from rootzone.sources.catalog import Catalog
+from rootzone.sources.csv_files import read_deliveries
 from rootzone.sources.database import SqliteDatabase
-from rootzone.sources.deliveries import IRRIGATION_FILES, PROBE_FILES, read_deliveries
+from rootzone.sources.deliveries import IRRIGATION_FILES, PROBE_FILES
 from rootzone.streaming.job import Pace
 
 

@@ -30,7 +30,6 @@ def bounded_balance(
     steps = F.col("steps")
     months = (
         days.select(*series, date, change.alias("change"))
-        .repartition(*series)
         .groupBy(*series, month_start(F.col(date)).alias("month"))
         .agg(
             F.sort_array(F.collect_list(F.struct(date, "change"))).alias("steps"),

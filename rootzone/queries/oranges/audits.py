@@ -108,14 +108,17 @@ def label_history_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     options = load_recipe("fusion_subdaily_dataset").panel
     rows = fusion.build_panel(Catalog.from_parquet(spark, data_dir), options).rows
     is_full = all_of(F.isnotnull(name) for name in PROBE_COLUMNS)
-    bins = rows.groupBy(SERIES, "datetime").agg(
-        F.count_distinct(LABEL).alias("n_labels"), F.bool_or(is_full).alias("is_full")
+    keys = [SERIES, "datetime"]
+    bins = rows.groupBy(*keys).agg(
+        F.bool_or(is_full).alias("is_full"), F.bool_or(F.isnotnull(LABEL)).alias("is_labelled")
     )
+    labelled = rows.where(F.isnotnull(LABEL)).groupBy(*keys)
     counts = {"n_history_bins": F.count("*"), "n_full_bins": F.count_if("is_full")}
     complete = F.col("n_history_bins") == options.look_back // options.bin_width
     return (
         with_history(bins, [SERIES], "datetime", options.look_back, **counts)
-        .where(F.col("n_labels") > 0)
+        .where("is_labelled")
+        .join(labelled.agg(F.count_distinct(LABEL).alias("n_labels")), keys)
         .select(F.col(SERIES).alias("series_id"), "datetime", "n_labels", *counts)
         .withColumn("complete", complete)
     )

@@ -60,8 +60,9 @@ def irrigation_response(spark: SparkSession, data_dir: str) -> DataFrame:
     neighbours = F.explode(F.array(F.date_sub("date", 1), F.date_add("date", 1)))
     is_before = F.col(DATE) < F.col("date")
     return (
-        events.withColumn(DATE, neighbours)
-        .join(pears.daily_means(catalog).where(F.isnotnull(DEPTH)), list(PLOT_DAY))
+        pears.in_known_plots(events, catalog)
+        .withColumn(DATE, neighbours)
+        .join(pears.replicate_means(catalog).where(F.isnotnull(DEPTH)), list(PLOT_DAY))
         .groupBy("plot_id", "date", DEPTH)
         .agg(
             F.max("irrigation_mm").alias("irrigation_mm"),
@@ -81,9 +82,9 @@ def dry_spells(spark: SparkSession, data_dir: str, threshold_kpa: float = -80.0)
     stress = (
         pears.log_entries(catalog, "swp", "swp").groupBy(*PLOT_DAY).agg(F.min("swp").alias("swp"))
     )
-    days = pears.daily_means(catalog).dropna(subset=[DEPTH, DATE]).where(is_dry)
+    days = pears.replicate_means(catalog).dropna(subset=[DEPTH, DATE]).where(is_dry)
     return daily_runs(
-        days.join(stress, list(PLOT_DAY), "left"),
+        pears.in_known_plots(days.join(stress, list(PLOT_DAY), "left"), catalog),
         ["plot_id", DEPTH],
         DATE,
         F.min(MOISTURE).alias("min_moist"),

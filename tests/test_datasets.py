@@ -260,3 +260,17 @@ def test_extra_measures_are_treated_like_the_standard_ones(awkward, weather, sou
     rows = fusion.build_panel(catalog, options).rows.toPandas()
     assert rows.pressure.equals(rows[source])
     assert set(rows.dropna(subset="vmc_90").tree_id) == {"4_1_2", "5_1_2"}
+
+
+def test_a_scheme_can_hold_medians_and_functions_of_ones_own(awkward, awkward_dir):
+    scheme = {"median": ["avg_temp", "avg_humidity"], lambda v: F.max(v) - F.min(v): ["vmc_10"]}
+    rows = fusion.build_panel(awkward, fusion.FusionOptions("halfhourly", scheme=scheme)).rows
+    expected = f"""
+        SELECT tree_id, time_bucket(INTERVAL 4 HOUR, slot) AS datetime,
+               median(avg_temp) AS avg_temp, max(vmc_10) - min(vmc_10) AS vmc_10
+        FROM ({SQL["readings_with_weather"]})
+        WHERE datetime BETWEEN '2010-06-22 12:00' AND '2010-07-17 12:00'
+        GROUP BY ALL HAVING count(avg_temp) > 0 AND count(avg_humidity) > 0
+    """
+    bins = rows.select("tree_id", "datetime", "avg_temp", "vmc_10").distinct()
+    assert_same_rows(bins, run_sql(expected, awkward_dir))

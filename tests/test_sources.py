@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rootzone.errors import RecipeError, SourceError
-from rootzone.sources import deliveries
+from rootzone.sources import csv_files, deliveries
 from rootzone.sources.catalog import Catalog
 from rootzone.sources.database import JdbcDatabase, SqliteDatabase
 from rootzone.sources.deliveries import PROBE_FILES, rejected_lines, screen_lines
@@ -83,12 +83,27 @@ def test_files_on_disk_become_deliveries(spark, tmp_path):
     file.parent.mkdir(parents=True)
     file.write_bytes("\ufefftree_id\r\né\r\n".encode())
     file.with_name("notes.txt").write_text("not a delivery")
-    found = deliveries.read_deliveries(spark, PROBE_FILES, [str(tmp_path / "drop box")])
+    found = csv_files.read_deliveries(spark, PROBE_FILES, [str(tmp_path / "drop box")])
     assert rows_of(found, "file_name", "content") == [
         (f"probes/file:{file}", "\ufefftree_id\r\né\r\n")
     ]
     with pytest.raises(SourceError, match="absent.csv"):
-        deliveries.read_deliveries(spark, PROBE_FILES, [str(tmp_path / "absent.csv")])
+        csv_files.read_deliveries(spark, PROBE_FILES, [str(tmp_path / "absent.csv")])
+
+
+def test_a_large_file_is_read_in_pieces_that_each_have_its_header(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_files, "WHOLE_FILE_BYTES", 100)
+    monkeypatch.setattr(csv_files, "PIECE_LINES", 40)
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "2k")
+    large = ["\ufeffdatetime,tree_id", *(f"2010-06-27,{number}" for number in range(500))]
+    (tmp_path / "large.csv").write_bytes("\r\n".join(large).encode())
+    (tmp_path / "small.csv").write_text("tree_id,datetime\n500,2010-06-27\n")
+    found = csv_files.read_deliveries(session, PROBE_FILES, [str(tmp_path)])
+    sizes = dict(rows_of(found.select("file_name", F.length("content").alias("size"))))
+    assert len(sizes) == found.count() and max(sizes.values()) < 700
+    lines = screen_lines(found, PROBE_FILES)
+    assert rows_of(lines, "tree_id", "reason") == sorted((str(n), None) for n in range(501))
 
 
 @pytest.fixture
