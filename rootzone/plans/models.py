@@ -10,11 +10,13 @@ from pyspark.sql import functions as F
 
 from rootzone.columns import SERIES, SPLIT, TIME_INDEX, TRAIN
 from rootzone.sources.outputs import OutputFolder
+from rootzone.workspace import evaluate
 
 log = logging.getLogger(__name__)
 
-# Too small to move a fit; it only keeps constant or duplicated features from making it singular.
+# Too small to move a fit; it only keeps duplicated features from making it singular.
 RIDGE = 1e-6
+_NOISE = 1e-6
 
 
 def fit_and_score(
@@ -36,24 +38,38 @@ def fit_and_score(
     labelled = rows.where(F.isnotnull(target)).select(
         F.struct(*keys).alias("keys"), F.col(target).alias("label"), *finite
     )
-    examples = VectorAssembler(inputCols=list(features), outputCol="features").transform(labelled)
-    examples = examples.select("keys.*", "label", "features")
-    train, later = examples.where(F.col(SPLIT) == TRAIN), examples.where(F.col(SPLIT) != TRAIN)
+    is_train = F.col("keys")[SPLIT] == TRAIN
+    inputs = _informative(labelled.where(is_train), features)
 
     output = OutputFolder(rows.sparkSession, folder)
     with output.replacing() as writer:
-        if train.isEmpty():
-            scored = later.withColumn("prediction", F.lit(None).cast("double"))
+        if inputs:
+            examples = VectorAssembler(inputCols=inputs, outputCol="features").transform(labelled)
+            saved = f"{writer.folder}/model"
+            LinearRegression(regParam=ridge).fit(examples.where(is_train)).save(saved)
+            predicted = LinearRegressionModel.load(saved).transform(examples)
         else:
-            LinearRegression(regParam=ridge).fit(train).save(f"{writer.folder}/model")
-            scored = LinearRegressionModel.load(f"{writer.folder}/model").transform(later)
-        writer.parquet("predictions", scored.drop("features"))
+            predicted = labelled.withColumn("prediction", F.lit(None).cast("double"))
+        scored = predicted.where(~is_train).select("keys.*", "label", "prediction")
+        writer.parquet("predictions", scored)
         errors = _errors(scored, report_by)
-        writer.notes.update(target=target, features=list(features), errors=errors)
+        writer.notes.update(target=target, features=inputs, errors=errors)
     log.info("Errors of the %s model: %s", target, errors)
     return output.read("predictions")
 
 
+def _informative(train: DataFrame, features: Sequence[str]) -> list[str]:
+    """The features to fit on; none if there are no rows to learn from.
+
+    One that varies only by rounding noise would get an absurd coefficient, so it is left out. If
+    all are like that, the first stays, and the fit comes down to the mean label.
+    """
+    spreads = evaluate(train, **{name: F.max(name) - F.min(name) for name in features})
+    if None in spreads.values():
+        return []
+    return [name for name in features if spreads[name] > _NOISE] or [features[0]]
+
+
 def _errors(scored: DataFrame, by: Sequence[str]) -> list[dict]:
     squared = (F.col("prediction") - F.col("label")) ** 2
     errors = scored.groupBy(*by).agg(

@@ -191,3 +191,10 @@ def test_the_saved_model_predicts_and_later_labels_never_reach_it(table, tmp_pat
 def test_without_training_labels_predictions_are_null(table, tmp_path):
     rows = table(DATASET, ("train", 0, 0, 1, 1, None), ("val", 0, 1, 1, 1, 0.5))
     assert rows_of(fit_and_score(rows, "y", ["x"], str(tmp_path))) == [("val", 0, 1, 0.5, None)]
+
+
+def test_features_that_hardly_vary_in_train_cannot_throw_a_prediction_off(table, tmp_path):
+    train = [("train", 0, n, -1 + n * 1e-12, 1, n) for n in range(5)]
+    rows = table(DATASET, *train, ("val", 0, 5, 1, 0, 0))
+    scored = fit_and_score(rows, "y", ["flat", "x"], str(tmp_path))
+    assert rows_of(scored, "prediction") == [(pytest.approx(2),)]
