@@ -48,6 +48,7 @@ def _parser() -> argparse.ArgumentParser:
     build.add_argument("--probe-csv", action="append", help="probe file, folder or pattern")
     build.add_argument("--irrigation-csv", action="append", help="irrigation file or folder")
     build.add_argument("--loader", choices=sorted(LOADERS), help="loader that the recipes must use")
+    build.add_argument("--afresh", action="store_true", help="keep nothing of a run that stopped")
     build.set_defaults(command=_build)
 
     query = commands.add_parser("query", help="run a report, an ingest job or a stream")
@@ -65,7 +66,7 @@ def _parser() -> argparse.ArgumentParser:
 
 def _build(args: argparse.Namespace) -> None:
     recipes = [load_recipe(source, args.loader) for source in args.recipes]
-    datasets = run_recipes(_catalog(get_spark(), args), recipes, args.output)
+    datasets = run_recipes(_catalog(get_spark(), args), recipes, args.output, not args.afresh)
     summarize(recipes, datasets).show(3 * len(recipes), truncate=False)
 
 

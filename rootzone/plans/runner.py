@@ -25,19 +25,20 @@ _PROGRESS = "_run.json"
 
 
 def run_recipes(
-    catalog: Catalog, recipes: Sequence[Recipe], output_dir: str
+    catalog: Catalog, recipes: Sequence[Recipe], output_dir: str, resume: bool = True
 ) -> dict[str, StoredDataset]:
     """Build all recipes under ``output_dir``, and return their datasets by name.
 
     Every recipe is checked before any is built. Independent work runs side by side, and pooled
     recipes follow the datasets that they read. If the last run in this folder stopped midway, the
-    datasets that it finished from the same recipes are kept. After a run that ended, everything is
-    built afresh.
+    datasets that it finished from the same recipes are kept. After a run that ended, or without
+    ``resume``, everything is built afresh.
     """
     spark = catalog.spark
     _check(catalog, recipes, output_dir)
     progress_file = files.resolve(output_dir, _PROGRESS)
-    run = files.read_json(spark, progress_file).get("unfinished") or uuid.uuid4().hex
+    unfinished = files.read_json(spark, progress_file).get("unfinished") if resume else None
+    run = unfinished or uuid.uuid4().hex
     files.write_json(spark, progress_file, {"unfinished": run})
     builder = DatasetBuilder(catalog)
 

@@ -1,13 +1,14 @@
 """A keyed Parquet table that takes inserts, updates and deletes in batches."""
 
 from collections.abc import Sequence
-from typing import Any
+from typing import Any, Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, IntegerType, StructField, StructType
 
 from rootzone import files
+from rootzone.errors import StorageError
 from rootzone.files import OwnFolder
 from rootzone.operators.cleaning import keep_latest, stack
 from rootzone.operators.skew import join_null_safe
@@ -46,6 +47,15 @@ class UpsertTable:
         self.max_parts = max_parts
         self._written: dict[str, OwnFolder] = {}
 
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> Self:
+        """The table that some job keeps at ``path``. It can be read while that job is running."""
+        saved = files.read_json(spark, f"{path}/{MANIFEST}")
+        if "keys" not in saved:
+            raise StorageError(f"There is no keyed table at {path}")
+        schema = StructType.fromJson(saved["schema"])
+        return cls(spark, path, schema, saved["keys"], saved["dated_by"])
+
     @property
     def position(self) -> int | None:
         """The position of the last batch applied, or None for a new table."""
@@ -128,7 +138,8 @@ class UpsertTable:
         return saved or {"position": None, "parts": []}
 
     def _save_manifest(self, **manifest: Any) -> None:
-        files.write_json(self.spark, f"{self.path}/{MANIFEST}", manifest)
+        layout = {"keys": self.keys, "dated_by": self.dated_by, "schema": self.schema.jsonValue()}
+        files.write_json(self.spark, f"{self.path}/{MANIFEST}", manifest | layout)
 
 
 def _month(time: str) -> Column:

@@ -57,6 +57,23 @@ def test_a_resumed_run_keeps_finished_work_and_builds_the_rest(stopped_and_resum
     assert_same_rows(datasets[POOLED.name].rows(), run_sql(SQL[POOLED.name], awkward_dir))
 
 
+def test_without_resuming_a_stopped_runs_work_is_done_again(awkward, tmp_path, monkeypatch):
+    built = []
+
+    def build_and_stop(_, recipe, output_dir, **notes):
+        with StoredDataset(awkward.spark, f"{output_dir}/{recipe.name}").replacing() as writer:
+            writer.notes.update(notes)
+        built.append(recipe.name)
+        raise InterruptedError
+
+    monkeypatch.setattr(DatasetBuilder, "build", build_and_stop)
+    for resume in (True, False):
+        with pytest.raises(InterruptedError):
+            run_recipes(awkward, [PEARS], str(tmp_path), resume)
+    run_recipes(awkward, [PEARS], str(tmp_path))
+    assert built == [PEARS.name] * 2
+
+
 def test_the_files_of_a_split_are_in_series_and_time_order(strained, awkward_dir, tmp_path):
     dataset = build_dataset(Catalog.from_parquet(strained, awkward_dir), PEARS, str(tmp_path))
     for split in SPLITS:

@@ -99,7 +99,7 @@ def test_unusable_labels_and_file_lines_are_quarantined(spark, finished):
     expected = {"bad_avg_swp": 2, "bad_date": 1, "bad_treatment": 1, "bad_tree_id": 1}
     assert dict(rows_of(reasons)) == expected
     lines = finished["stream_csv_arrivals"].result()[0] / "csv_arrivals" / "quarantine"
-    assert spark.read.parquet(f"{lines}/rows-*").count() == 10
+    assert UpsertTable.open(spark, str(lines)).read().count() == 10
 
 
 def test_with_an_interval_a_job_runs_until_it_is_stopped(spark, awkward_dir, tmp_path):
@@ -111,7 +111,9 @@ def test_with_an_interval_a_job_runs_until_it_is_stopped(spark, awkward_dir, tmp
         (query,) = spark.streams.active
         try:
             query.processAllAvailable()
+            live = UpsertTable.open(spark, f"{tmp_path}/sensor_health/table").read().toArrow()
             assert not running.done()
         finally:
             query.stop()
-    assert_same_rows(running.result(), run_sql(plain_sql.statements()[name], awkward_dir))
+    assert_same_rows(running.result(), live)
+    assert_same_rows(live, run_sql(plain_sql.statements()[name], awkward_dir))
