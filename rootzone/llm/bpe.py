@@ -26,6 +26,18 @@ from rootzone.llm.corpus import text_bytes, with_fields
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 DEFAULT_RANKS = "byte_bpe_50k.tiktoken"
 
+# The code points that became letters or numbers after Unicode 16.0. The tiktoken library still
+# splits them as symbols, so they are symbols here too, whatever the regex package knows of them.
+RECENT_CHARACTERS = """
+    558 58B-58C 88F C5C CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D
+    107BB-107BF 10940-10959 10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F
+    12475-1247F 12550-12686 16EA0-16EB8 16EBB-16ED3 16FF2-16FF6 187F8-187FF 18CD6-18CDA
+    18D09-18D20 18D80-18DF2 18E00-19191 191A0-191D2 1B123-1B128 1B168 1D6A6 1DF1F-1DF24
+    1DF2B-1DF81 1DF90-1DF96 1DFCD-1DFFF 1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED
+    1E6F0-1E6F4 1E6FE-1E6FF 2B73A-2B73F 2B81E 2CEA2-2CEAD 323B0-33479 3D000-3FC3F
+"""
+_RECENT = "[" + regex.sub(r"\s*(\w+)\s*", lambda m: chr(int(m[1], 16)), RECENT_CHARACTERS) + "]"
+
 MAX_VOCABULARY = 1_000_000
 ENCODE_BYTES = 2**21
 CONTRACT_BYTES = 2**17
@@ -188,12 +200,20 @@ class _Codec:
         self._word_ids = pa.concat_arrays([self._word_ids, ids])
 
     def _encode(self, texts: pa.Array) -> pa.ListArray:
-        split = [self._pattern.findall(text.decode(errors="replace")) for text in texts.to_pylist()]
+        has_recent = pc.match_substring_regex(texts.cast(pa.binary()).view(pa.string()), _RECENT)
+        split = list(map(self._split, texts.to_pylist(), has_recent.to_pylist()))
         split = pa.array(split, pa.list_(pa.binary()))
         words = split.values.dictionary_encode()
         ids = self._ids_of(words.dictionary).take(words.indices)
         return pa.ListArray.from_arrays(ids.offsets.take(split.offsets), ids.values)
 
+    def _split(self, data: bytes, has_recent: bool) -> list[str]:
+        text = data.decode(errors="replace")
+        if not has_recent:
+            return self._pattern.findall(text)
+        matches = self._pattern.finditer(regex.sub(_RECENT, "\N{REPLACEMENT CHARACTER}", text))
+        return [text[slice(*match.span())] for match in matches]
+
     def _ids_of(self, words: pa.Array) -> pa.ListArray:
         """The token ids of distinct words."""
         if self._words.nbytes + self._word_ids.nbytes > REMEMBERED_BYTES:
