@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from rootzone.errors import RecipeError
 from rootzone.functions.times import DAY, SECOND, floor_time, from_seconds, to_seconds
-from rootzone.operators.skew import scatter
+from rootzone.operators.joins import attach_one
+from rootzone.operators.skew import GROUP_ROWS, group_sizes, heaviest_groups, scatter
 from rootzone.workspace import materialize
 
 # A pause is unfolded in stretches of this many bins, so no row or task has to hold all of it.
@@ -28,11 +29,13 @@ class BinGrid:
     """Left-closed bins that run on from midnight of each entity's first day.
 
     A width that divides the day gives every entity the same bins, and needs no ``origins``.
+    Otherwise the ``heaviest`` entities are noted, so that their rows never meet in one task.
     """
 
     width: timedelta
     entity: tuple[str, ...] = ()
     origins: DataFrame | None = None
+    heaviest: DataFrame | None = None
 
     @classmethod
     def fit(cls, df: DataFrame, entity: Sequence[str], time: str, width: timedelta) -> Self:
@@ -40,15 +43,15 @@ class BinGrid:
         check_width(width)
         if not DAY % width:
             return cls(width)
-        origins = df.groupBy(*entity).agg(F.min(time).cast("date").alias("_origin"))
-        return cls(width, tuple(entity), materialize(origins))
+        origins = materialize(group_sizes(df, entity, F.min(time).cast("date").alias("_origin")))
+        return cls(width, tuple(entity), origins.drop(GROUP_ROWS), heaviest_groups(origins))
 
     def assign(self, df: DataFrame, time: str, name: str) -> DataFrame:
         """Add the start of the bin that holds ``time``; null for an entity without a grid."""
         if self.origins is None:
             return df.withColumn(name, floor_time(F.col(time), self.width))
         return (
-            df.join(self.origins, list(self.entity), "left")
+            attach_one(df, self.origins, self.entity, self.heaviest)
             .withColumn(name, floor_time(F.col(time), self.width, F.col("_origin")))
             .drop("_origin")
         )

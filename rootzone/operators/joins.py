@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from rootzone.operators.skew import (
     GROUP_ROWS,
     crowded_groups,
+    join_null_safe,
     scatter,
     shuffle_partitions,
     task_rows,
@@ -81,6 +82,30 @@ def _bundles(records: DataFrame) -> DataFrame:
     )
 
 
+def attach_one(
+    df: DataFrame, lookup: DataFrame, keys: Sequence[str], heaviest: DataFrame | None
+) -> DataFrame:
+    """A left join to a table with one row per key, in which no task gets a hot key whole.
+
+    The entries of the ``heaviest`` keys (see ``skew.heaviest_groups``) are broadcast. Their rows
+    then need nothing more, so they pass through the join of the others scattered by their content.
+    """
+    keys = list(keys)
+    if heaviest is None:
+        return df.join(lookup, keys, "left")
+    values = F.struct(*(name for name in lookup.columns if name not in keys))
+    hot = heaviest.select(keys).join(lookup, keys, "left").select(*keys, values.alias("_hot"))
+    lane = F.when(F.isnull("_hot"), F.xxhash64(*keys)).otherwise(F.xxhash64(*df.columns))
+    others = lookup.select(*keys, F.xxhash64(*keys).alias("_lane"), values.alias("_other"))
+    return (
+        join_null_safe(df, F.broadcast(hot), keys, "left")
+        .withColumn("_lane", lane)
+        .join(others, [*keys, "_lane"], "left")
+        .withColumn("_entry", F.coalesce("_hot", "_other"))
+        .select(*dict.fromkeys([*keys, *df.columns]), "_entry.*")
+    )
+
+
 def collapse_repeats(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per key, with its number of rows as ``n_rows`` and the least of each other column.
 

@@ -7,7 +7,7 @@ task. Those operators first look for crowded groups here, and take another route
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rootzone.functions.logic import all_of
@@ -27,13 +27,28 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def group_sizes(df: DataFrame, keys: Sequence[str], *details: Column) -> DataFrame:
+    """The keys and size of every group, and any further aggregates."""
+    return df.groupBy(*keys).agg(F.count("*").alias(GROUP_ROWS), *details)
+
+
 def crowded_groups(df: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     """The keys and sizes of the groups that exceed :func:`task_rows`, or None if none does."""
-    sizes = df.groupBy(*keys).agg(F.count("*").alias(GROUP_ROWS))
-    crowded = sizes.where(F.col(GROUP_ROWS) > task_rows(df.sparkSession))
+    crowded = group_sizes(df, keys).where(F.col(GROUP_ROWS) > task_rows(df.sparkSession))
     return None if crowded.isEmpty() else materialize(crowded)
 
 
+def heaviest_groups(sizes: DataFrame) -> DataFrame | None:
+    """The largest of the crowded groups among ``sizes``, one for each task at most; or None.
+
+    So the result is small whatever the data, and no other group exceeds a task's fair share.
+    """
+    spark = sizes.sparkSession
+    crowded = sizes.where(F.col(GROUP_ROWS) > task_rows(spark))
+    heaviest = materialize(crowded.orderBy(F.desc(GROUP_ROWS)).limit(shuffle_partitions(spark)))
+    return None if heaviest.isEmpty() else heaviest
+
+
 def separate(df: DataFrame, groups: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """The rows outside the listed groups, and the rows inside them."""
     return (

@@ -17,8 +17,9 @@ from rootzone.functions.times import HALF_HOUR, at_noon, calendar_parts
 from rootzone.operators import aggregation, quality
 from rootzone.operators.cleaning import fill_constants, null_below, stack
 from rootzone.operators.grids import BinGrid, check_width
-from rootzone.operators.joins import attach_all
+from rootzone.operators.joins import attach_all, attach_one
 from rootzone.operators.ordering import number_rows
+from rootzone.operators.skew import group_sizes, heaviest_groups
 from rootzone.operators.splits import label_bounds, trim_to_labels
 from rootzone.options import Options
 from rootzone.plans import oranges
@@ -145,10 +146,14 @@ class FusionOptions(Options):
         keys = dict.fromkeys(["tree_id", self.row_time, "date", "field_id", "plot_id", "treatment"])
         return [*keys, *measured, "irr_mm", LABEL, *self.calendar]
 
+    def tables(self, catalog: Catalog) -> list[str]:
+        """The source tables that the panel is made of."""
+        feeds = ["vol_water_content", catalog.delivery_table, f"{self.weather}_meteo"]
+        return [*feeds, "trees", "tree_swp"]
+
     def columns(self, catalog: Catalog) -> list[str]:
-        """The panel's columns. Fails, without running a job, if a source is missing."""
-        weather = "daily_meteo" if self.is_daily else "halfhourly_meteo"
-        catalog.require(["vol_water_content", "csv_files", "trees", weather, "tree_swp"])
+        """The panel's columns. Fails if the weather lacks an extra measure."""
+        weather = f"{self.weather}_meteo"
         if self.extra_weather and set(self.extra_weather) - set(catalog.as_stored(weather).columns):
             raise SourceError(f"Table {weather} lacks some of {self.extra_weather}")
         return [SERIES, TIME_INDEX, *self._data_columns]
@@ -161,10 +166,17 @@ def tree_days(readings: DataFrame) -> DataFrame:
 
 
 def with_plots(rows: DataFrame, catalog: Catalog) -> DataFrame:
-    """Add each tree's ``plot_id``; null for an unknown tree."""
+    """Add each tree's ``plot_id``, or null, to rows of which the calendar bounds a tree's share."""
     return rows.join(catalog.table("trees"), "tree_id", "left")
 
 
+def readings_with_plots(readings: DataFrame, catalog: Catalog) -> DataFrame:
+    """:func:`with_plots` for single readings, of which one tree may have any share."""
+    readings = materialize(readings)
+    heaviest = heaviest_groups(group_sizes(readings, ["tree_id"]))
+    return attach_one(readings, catalog.table("trees"), ["tree_id"], heaviest)
+
+
 def daily_table(
     readings: DataFrame, catalog: Catalog, extra_weather: Sequence[str] = ()
 ) -> DataFrame:
@@ -195,7 +207,7 @@ def readings_with_weather(readings: DataFrame, weather: DataFrame) -> DataFrame:
     """One row per reading and weather row of its slot, with that slot as ``datetime``."""
     return attach_all(
         readings.withColumnRenamed("slot", "datetime"),
-        weather.withColumnRenamed("id", "weather_id"),
+        materialize(weather.withColumnRenamed("id", "weather_id")),
         ["field_id", "datetime"],
     )
 
@@ -262,10 +274,10 @@ def _labelled_rows(
     raw_weather = catalog.table("halfhourly_meteo", options.extra_weather)
     weather = oranges.halfhourly_weather(raw_weather, shifts)
     if options.keeps_readings:
-        grid, rows = BinGrid(HALF_HOUR), readings_with_weather(readings, weather)
-    else:
-        grid = BinGrid.fit(readings, ["tree_id"], "slot", options.bin_width)
-        rows = tree_bins(readings, weather, grid, options.measures)
+        rows = readings_with_weather(readings_with_plots(readings, catalog), weather)
+        return with_labels(rows, labels, BinGrid(HALF_HOUR))
+    grid = BinGrid.fit(readings, ["tree_id"], "slot", options.bin_width)
+    rows = tree_bins(readings, weather, grid, options.measures)
     return with_labels(with_plots(rows, catalog), labels, grid)
 
 

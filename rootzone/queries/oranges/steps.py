@@ -18,7 +18,8 @@ _READING = ("feed", "file_name", "row_no", "tree_id", "slot")
 def readings_with_plots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each probe reading with its tree's plot, which is null for an unregistered tree."""
     catalog = Catalog.from_parquet(spark, data_dir)
-    return fusion.with_plots(oranges.probe_readings(catalog), catalog).select(*_READING, "plot_id")
+    readings = oranges.probe_readings(catalog).select(*_READING)
+    return fusion.readings_with_plots(readings, catalog).select(*_READING, "plot_id")
 
 
 def readings_with_slot_weather(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -116,7 +116,7 @@ def resample_custom_scheme(
         for name, function in functions.items()
     ]
     readings = oranges.probe_readings(Catalog.from_parquet(spark, data_dir))
-    readings = materialize(readings.select("tree_id", "read_at", "slot", *PROBE_COLUMNS))
+    readings = materialize(readings.select("tree_id", "row_no", "read_at", "slot", *PROBE_COLUMNS))
     binned = BinGrid.fit(readings, ["tree_id"], "slot", width).assign(readings, "slot", "bin_start")
     by_depth = [
         F.struct(

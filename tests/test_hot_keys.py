@@ -1,15 +1,19 @@
 """The routes that crowded groups take must give the plain result, and must divide the work."""
 
 import random
+from datetime import timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
 from rootzone.operators.aggregation import FUNCTIONS, Measure, aggregate, aggregate_pairs
-from rootzone.operators.joins import attach_all, attach_counted
+from rootzone.operators.grids import BinGrid
+from rootzone.operators.joins import attach_all, attach_counted, attach_one
 from rootzone.operators.ordering import number_rows, position
-from rootzone.operators.skew import crowded_groups, join_totals
-from rootzone.workspace import literal_table
+from rootzone.operators.skew import crowded_groups, group_sizes, heaviest_groups, join_totals
+from rootzone.plans.fusion import readings_with_plots
+from rootzone.sources.catalog import Catalog
+from rootzone.workspace import literal_table, materialize
 from tests.compare import assert_same_rows, rows_of
 
 
@@ -54,6 +58,38 @@ def test_the_matches_of_one_key_are_shared_among_tasks(strained, n_rows, n_copie
     assert largest_task_share(attach_all(rows, copies, ["k"])) < 0.5
 
 
+def test_a_lookup_with_hot_keys_equals_the_plain_join(strained):
+    rows = skewed(strained, "x", 400)
+    for known in (["hot", "a", None], ["b"]):
+        lookup = literal_table(strained, [(key, 7) for key in known], "k string, y int")
+        found = attach_one(rows, lookup, ["k"], heaviest_groups(group_sizes(rows, ["k"])))
+        assert_same_rows(found, rows.join(lookup, "k", "left"))
+
+
+def test_no_task_gets_a_hot_tree_whole_even_without_help_from_spark(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    readings = session.range(250_000, numPartitions=8).selectExpr(
+        "string(if(id % 2 = 0, 0, id % 100)) AS tree_id",
+        "timestamp_ntz '2010-06-01' + make_dt_interval(0, 0, 0, id) AS slot",
+    )
+    trees = literal_table(session, [("0", "hot plot")], "tree_id string, plot_id string")
+    grid = BinGrid.fit(readings, ["tree_id"], "slot", timedelta(hours=5))
+
+    def hot_share(joined, added: str) -> float:
+        placed = materialize(joined.withColumn("task", F.spark_partition_id()))
+        hot = placed.where((F.col("tree_id") == "0") & F.isnotnull(added))
+        sizes = [size for _, size in hot.groupBy("task").count().collect()]
+        assert sum(sizes) == 125_000
+        return max(sizes) / sum(sizes)
+
+    assert hot_share(readings.join(trees, "tree_id", "left"), "plot_id") == 1
+    assert hot_share(grid.assign(readings, "slot", "bin"), "bin") < 0.2
+    catalog = Catalog.from_frames(session, trees=trees)
+    assert hot_share(readings_with_plots(readings, catalog), "plot_id") < 0.2
+
+
 @pytest.mark.parametrize("how", ["left", "inner"])
 def test_counting_matches_equals_joining_them(spark, how):
     rows, records = skewed(spark, "x", 30), skewed(spark, "y", 120)
