@@ -1,24 +1,31 @@
 """Constant offsets of sensors that measure the same thing on partly overlapping days.
 
 The model is ``value = level of the day + offset of the sensor``, fitted by least squares within
-each group of replicates. Taking out the levels leaves a linear system in the offsets alone, which
-is solved by conjugate gradients (Hestenes and Stiefel, 1952), scaled by each sensor's number of
-days. A step is a few joins and sums, so no group has to fit in one task, and a group of n sensors
-needs at most n-1 steps, rounding aside. Groups leave the loop as they settle.
+each group of replicates. Taking out the levels leaves a linear system in the offsets alone. An
+ordinary group has a handful of sensors, and a task solves its system directly.
 
-Offsets are only defined up to a constant for each set of sensors that shared days link together.
-The same steps find those sets, by passing on the smallest sensor id, and each set is centred on 0.
+A group too large for that is solved by conjugate gradients (Hestenes and Stiefel, 1952), scaled by
+each sensor's number of days. A step is a few joins and sums, so the group need not fit in one
+task, and n sensors need at most n-1 steps, rounding aside.
+
+Offsets are only defined up to a constant for each set of sensors that shared days link together,
+so each set is centred on 0. The steps find those sets by passing on the smallest sensor id.
 """
 
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rootzone.errors import DataQualityError
 from rootzone.operators.cleaning import stack
-from rootzone.operators.skew import join_totals
-from rootzone.workspace import Tally, materialize
+from rootzone.operators.skew import GROUP_ROWS, group_sizes, join_totals, separate, task_rows
+from rootzone.workspace import Tally, evaluate, materialize
+
+# The most sensors whose system one task solves. It changes the plan, and not the offsets.
+DIRECT_SENSORS = 1_000
 
 # The sensors present on a day, told by the smallest of their ids and 128 bits of hash over all.
 _LINEUP = ["_smallest", "_hash_a", "_hash_b"]
@@ -30,15 +37,51 @@ def fit_offsets(
     sensor: str,
     day: str,
     value: str,
-    tolerance: float = 1e-4,
-    max_steps: int = 1_000,
+    tolerance: float = 1e-6,
 ) -> DataFrame:
     """One row per sensor, with ``n_days`` and ``offset``. ``values`` has one per sensor and day.
 
     Each offset is within ``tolerance`` of the sensor's mean distance from the daily levels.
     """
-    keys = [*group, sensor]
     links = materialize(_links(values, group, sensor, day, value))
+    sizes = group_sizes(links, group, F.count_distinct(sensor).alias("_sensors"))
+    too_many_rows = F.col(GROUP_ROWS) > task_rows(links.sparkSession)
+    crowded = materialize(sizes.where(too_many_rows | (F.col("_sensors") > DIRECT_SENSORS)))
+    most_sensors = evaluate(crowded, most=F.max("_sensors"))["most"]
+    if most_sensors is None:
+        return _solve_directly(links, group, sensor)
+    small, large = separate(links, crowded, group)
+    return _solve_directly(small, group, sensor).unionByName(
+        _solve_in_steps(materialize(large), group, sensor, tolerance, 10 * most_sensors)
+    )
+
+
+def _solve_directly(links: DataFrame, group: Sequence[str], sensor: str) -> DataFrame:
+    """Of all best fits, the one with the least norm is centred on 0 in each linked set."""
+    keys = [*group, sensor]
+
+    def solve(rows: pa.Table) -> pa.Table:
+        _, first, members = np.unique(rows[sensor], return_index=True, return_inverse=True)
+        lineups = np.column_stack([rows[name] for name in ("_hash_a", "_hash_b")])
+        _, lineups, sizes = np.unique(lineups, axis=0, return_inverse=True, return_counts=True)
+        days, excess = rows["_days"].to_numpy(), np.bincount(members, rows["_excess"])
+        n_days = np.bincount(members, days)
+        system = np.diag(n_days)
+        for present in np.split(np.argsort(lineups), np.cumsum(sizes)[:-1]):
+            system[np.ix_(members[present], members[present])] -= days[present[0]] / len(present)
+        offsets = np.linalg.pinv(system, rcond=1e-12, hermitian=True) @ excess
+        sensors = rows.select(keys).take(first).append_column("n_days", [n_days.astype(np.int64)])
+        return sensors.append_column("offset", [offsets])
+
+    result = links.select(*keys, F.col("_days").alias("n_days"), F.col("_excess").alias("offset"))
+    return links.groupBy(*group).applyInArrow(solve, result.schema)
+
+
+def _solve_in_steps(
+    links: DataFrame, group: Sequence[str], sensor: str, tolerance: float, max_steps: int
+) -> DataFrame:
+    """Groups leave the loop as they settle."""
+    keys = [*group, sensor]
     state = links.groupBy(*keys).agg(
         F.sum("_days").alias("n_days"),
         F.lit(0.0).alias("offset"),

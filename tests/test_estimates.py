@@ -1,6 +1,7 @@
 """Sketches, clusters, fits and models, held to brute force or to the conditions they must meet."""
 
 import random
+from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 import pandas as pd
@@ -20,6 +21,7 @@ from rootzone.queries.pears.sensors import sensor_offset_calibration
 from rootzone.sources.datasets import StoredDataset
 from rootzone.sources.outputs import OutputFolder
 from rootzone.sources.schemas import PROBE_COLUMNS
+from rootzone.workspace import literal_table
 from tests.compare import assert_same_rows, rows_of, run_sql
 
 SQL = plain_sql.statements()
@@ -105,17 +107,31 @@ def test_sensor_offsets_equal_a_direct_least_squares_fit(spark, data_dir):
     np.testing.assert_allclose(found.offset_kpa.sort_index(), expected, atol=1e-3)
 
 
-def test_offsets_follow_chains_and_keep_unlinked_sets_apart(table):
+def test_offsets_follow_chains_and_keep_unlinked_sets_apart(either_session):
     draw = random.Random(5)
     days = {sensor: range(3 * sensor, 3 * sensor + 4) for sensor in range(5)}
     days |= {10: range(50, 60), 11: range(55, 70), 20: range(90, 95)}
     rows = [(1, sensor, day, draw.uniform(-90, -10)) for sensor in days for day in days[sensor]]
-    values = table("place int, sensor int, day int, value double", *rows)
+    values = literal_table(either_session, rows, "place int, sensor int, day int, value double")
     found = rows_of(fit_offsets(values, ["place"], "sensor", "day", "value"), "sensor", "offset")
     expected = least_squares_offsets(values.toPandas()).to_dict()
     assert dict(found) == pytest.approx(expected, abs=1e-3)
 
 
+def test_a_long_chain_of_sensors_takes_no_more_jobs_than_a_short_one(spark, table):
+    def jobs_to_solve(length: int) -> int:
+        rows = [(1, n, day, n - day**2) for n in range(length) for day in (n, n + 1)]
+        values = table("place int, sensor int, day int, value double", *rows)
+        spark.sparkContext.setJobGroup(f"chain of {length}", "")
+        offsets = fit_offsets(values, ["place"], "sensor", "day", "value")
+        found = dict(offsets.select("sensor", "offset").collect())
+        assert found == pytest.approx({n: n - (length - 1) / 2 for n in range(length)}, abs=1e-6)
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"chain of {length}"))
+
+    with ThreadPoolExecutor(1) as own_thread:
+        assert max(own_thread.map(jobs_to_solve, [3, 200])) < 20
+
+
 def test_planes_match_numpy_and_are_null_where_they_are_undetermined(table):
     draw = np.random.default_rng(2)
     u, v, noise = draw.normal(size=(3, 12))
