@@ -8,7 +8,7 @@ from rootzone.operators.cleaning import keep_latest
 from rootzone.operators.totals import RunningTotals
 from rootzone.plans import oranges
 from rootzone.sources.schemas import PROBE_COLUMNS
-from rootzone.sources.upserts import UpsertTable
+from rootzone.sources.upserts import Partitioning, UpsertTable
 from rootzone.workspace import materialize
 
 
@@ -40,8 +40,8 @@ class ReadingTable:
     )
 
     def __init__(self, spark: SparkSession, path: str):
-        schema = StructType.fromDDL(self.SCHEMA)
-        self._table = UpsertTable(spark, path, schema, ["tree_id", "read_at"], dated_by="read_at")
+        schema, keys = StructType.fromDDL(self.SCHEMA), ["tree_id", "read_at"]
+        self._table = UpsertTable(spark, path, schema, keys, Partitioning("read_at"))
 
     def merge(self, readings: DataFrame) -> None:
         """Insert new instants, and update those where a reading beats the stored one."""
@@ -73,7 +73,7 @@ class DailyMeans:
         )
         schema = self._totals.of(self._readings(feed)).schema
         self._table = UpsertTable(
-            feed.sparkSession, path, schema, self._totals.keys, dated_by="date"
+            feed.sparkSession, path, schema, self._totals.keys, Partitioning("date")
         )
 
     def pending_loads(self, count: int) -> list[int]:

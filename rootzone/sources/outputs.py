@@ -1,5 +1,6 @@
 """A folder of tables that are written together and are only ever read together."""
 
+import logging
 from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import Any
@@ -11,6 +12,8 @@ from rootzone import files
 from rootzone.errors import StorageError
 from rootzone.files import OwnFolder
 
+log = logging.getLogger(__name__)
+
 MANIFEST = "_manifest.json"
 _BUILD = "build"
 
@@ -68,6 +71,8 @@ class OutputFolder:
         self._seen, _own_builds[build.path] = manifest, build
         if replaced in _own_builds:
             _own_builds.pop(replaced).remove()
+        if obsolete := self.obsolete_folders():
+            log.warning("No reader uses these folders of earlier runs any more: %s", obsolete)
 
     def is_complete(self) -> bool:
         """Whether any build has run to its end."""

@@ -1,11 +1,12 @@
 """A keyed Parquet table that takes inserts, updates and deletes in batches."""
 
-from collections.abc import Sequence
-from typing import Any, Self
+from collections.abc import Iterable, Sequence
+from dataclasses import asdict, dataclass
+from typing import Any, Literal, Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, IntegerType, StructField, StructType
+from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
 from rootzone import files
 from rootzone.errors import StorageError
@@ -14,20 +15,37 @@ from rootzone.operators.cleaning import keep_latest, stack
 from rootzone.operators.skew import join_null_safe
 from rootzone.sources.outputs import MANIFEST
 
-_DELETED, _MONTH = "is_deleted", "key_month"
+_DELETED, _POSITION, _PARTITION = "is_deleted", "batch_position", "key_partition"
 _PART = "rows"
+_UNDIVIDED = "0"
+
+
+@dataclass(frozen=True)
+class Partitioning:
+    """Divides a table by a ``column`` that never changes for a key.
+
+    A partition is a ``month`` or a ``day`` of that column, or one of ``buckets`` by its ``hash``.
+    """
+
+    column: str
+    by: Literal["month", "day", "hash"] = "month"
+    buckets: int = 64
+
+    def number(self) -> Column:
+        """A row's partition, as a number such as 201007."""
+        if self.by == "hash":
+            return F.pmod(F.xxhash64(self.column), F.lit(self.buckets))
+        month = F.year(self.column) * 100 + F.month(self.column)
+        return F.zeroifnull(month if self.by == "month" else month * 100 + F.day(self.column))
 
 
 class UpsertTable:
-    """One current row per key, kept as a base and the batches of changes since.
+    """One current row per key. Each partition is kept as a base and the batches of changes since.
 
     A batch only writes the rows it changes, into a folder of its own, and takes effect when the
     manifest lists that folder. So a batch that stops midway has no effect and can be run again.
-    Once there are ``max_parts`` folders they are folded into a new base. One job writes to a table
-    at a time.
-
-    With ``dated_by``, a date or time that never changes for a key, files are partitioned by its
-    month, and a lookup reads only the months it needs.
+    A partition that has come to lie in ``max_parts`` folders is folded into a new base. A batch
+    never reads or rewrites a partition that it does not touch. One job writes to a table at a time.
     """
 
     def __init__(
@@ -36,14 +54,14 @@ class UpsertTable:
         path: str,
         schema: StructType,
         keys: Sequence[str],
-        dated_by: str | None = None,
+        partitioning: Partitioning | None = None,
         max_parts: int = 32,
     ):
         self.spark = spark
         self.path = path
         self.schema = schema
         self.keys = list(keys)
-        self.dated_by = dated_by
+        self.partitioning = partitioning
         self.max_parts = max_parts
         self._written: dict[str, OwnFolder] = {}
 
@@ -51,10 +69,10 @@ class UpsertTable:
     def open(cls, spark: SparkSession, path: str) -> Self:
         """The table that some job keeps at ``path``. It can be read while that job is running."""
         saved = files.read_json(spark, f"{path}/{MANIFEST}")
-        if "keys" not in saved:
+        if "partitions" not in saved:
             raise StorageError(f"There is no keyed table at {path}")
-        schema = StructType.fromJson(saved["schema"])
-        return cls(spark, path, schema, saved["keys"], saved["dated_by"])
+        partitioning = saved["partitioning"] and Partitioning(**saved["partitioning"])
+        return cls(spark, path, StructType.fromJson(saved["schema"]), saved["keys"], partitioning)
 
     @property
     def position(self) -> int | None:
@@ -66,25 +84,18 @@ class UpsertTable:
         reached = self.position
         return reached is not None and position <= reached
 
-    def read(self, months_of: DataFrame | None = None) -> DataFrame:
-        """The current rows; with ``months_of``, only those of the months that occur in it."""
-        parts = [self._read_part(name) for name in self._manifest()["parts"]]
-        if not parts:
-            return self.spark.createDataFrame([], self.schema).limit(0)
-        if months_of is not None and self.dated_by:
-            months = months_of.select(_month(self.dated_by)).distinct().collect()
-            parts = [part.where(F.col(_MONTH).isin([row[0] for row in months])) for part in parts]
-        base, *later = parts
-        if later:
-            numbered = (part.withColumn("_part", F.lit(index)) for index, part in enumerate(later))
-            changes = keep_latest(stack(*numbered), self.keys, F.col("_part"))
-            unchanged = join_null_safe(base, stack(*later), self.keys, "left_anti")
-            base = stack(unchanged, changes.where(F.isnull(_DELETED)))
-        return base.select(self.schema.names)
+    def read(self, partitions_of: DataFrame | None = None) -> DataFrame:
+        """The current rows; with ``partitions_of``, only the partitions that its rows fall in."""
+        partitions = self._manifest()["partitions"]
+        if partitions and partitions_of is not None and self.partitioning:
+            numbers = partitions_of.select(self.partitioning.number()).distinct().collect()
+            touched = {str(number) for (number,) in numbers}
+            partitions = {name: parts for name, parts in partitions.items() if name in touched}
+        return self._current_rows(partitions)
 
     def lookup(self, wanted: DataFrame) -> DataFrame:
         """The current rows whose keys occur in ``wanted``, which is read twice."""
-        return join_null_safe(self.read(months_of=wanted), wanted, self.keys, "left_semi")
+        return join_null_safe(self.read(partitions_of=wanted), wanted, self.keys, "left_semi")
 
     def upsert(
         self, rows: DataFrame, position: int | None = None, deleted: DataFrame | None = None
@@ -99,49 +110,71 @@ class UpsertTable:
             position = (manifest["position"] or 0) + 1
         elif self.has_applied(position):
             return
-        if manifest["parts"] and deleted is not None:
+        partitions = manifest["partitions"]
+        if partitions and deleted is not None:
             rows = stack(rows, deleted.withColumn(_DELETED, F.lit(True)))
-        parts = [*manifest["parts"], self._write_part(rows)]
-        self._save_manifest(position=position, parts=parts)
-        if len(parts) >= self.max_parts:
-            self.compact()
+        part, touched = self._write_part(rows.withColumn(_POSITION, F.lit(position).cast("long")))
+        partitions |= {name: [*partitions.get(name, []), part] for name in touched}
+        self._save_manifest(position, partitions)
+        if full := [name for name in touched if len(partitions[name]) >= self.max_parts]:
+            self.compact(full)
 
-    def compact(self) -> None:
-        """Fold all changes into a new base, which any Parquet reader can then use as it is.
+    def compact(self, only: Iterable[str] | None = None) -> None:
+        """Fold the changes of all partitions, or of ``only`` some, into a new base.
 
         Folders that this object wrote are removed one fold after they went out of use, which gives
         their readers time to finish.
         """
-        for name in self._written.keys() - self._manifest()["parts"]:
+        for name in self._written.keys() - self._parts_in_use():
             self._written.pop(name).remove()
-        self._save_manifest(position=self.position, parts=[self._write_part(self.read())])
+        partitions = self._manifest()["partitions"]
+        folded = {name: partitions.pop(name) for name in list(only or partitions)}
+        part, filled = self._write_part(self._current_rows(folded))
+        self._save_manifest(self.position, partitions | {name: [part] for name in filled})
 
     def obsolete_folders(self) -> list[str]:
         """The folders that the table no longer uses, for a retention job between runs."""
-        return files.folders_other_than(self.spark, self.path, _PART, self._manifest()["parts"])
+        return files.folders_other_than(self.spark, self.path, _PART, self._parts_in_use())
 
-    def _write_part(self, rows: DataFrame) -> str:
+    def _current_rows(self, partitions: dict[str, list[str]]) -> DataFrame:
+        if not partitions:
+            return self.spark.createDataFrame([], self.schema).limit(0)
+        rows = self._scan([(name, parts[0]) for name, parts in partitions.items()])
+        if later := [(name, part) for name, parts in partitions.items() for part in parts[1:]]:
+            changes = self._scan(later)
+            unchanged = join_null_safe(rows, changes, self.keys, "left_anti")
+            rows = stack(unchanged, keep_latest(changes, self.keys, F.col(_POSITION)))
+        return rows.where(F.isnull(_DELETED)).select(self.schema.names)
+
+    def _scan(self, pieces: list[tuple[str, str]]) -> DataFrame:
+        marks = [StructField(_DELETED, BooleanType()), StructField(_POSITION, LongType())]
+        folders = [f"{self.path}/{part}/{_PARTITION}={name}" for name, part in pieces]
+        return self.spark.read.schema(StructType([*self.schema, *marks])).parquet(*folders)
+
+    def _write_part(self, rows: DataFrame) -> tuple[str, list[str]]:
+        """Write a new folder, and return its name and the partitions that it has rows of."""
         part = OwnFolder(self.spark, self.path, _PART)
         self._written[part.name] = part
-        if self.dated_by:
-            rows = rows.withColumn(_MONTH, _month(self.dated_by))
-        rows.write.parquet(part.path, "append", partitionBy=_MONTH if self.dated_by else None)
-        return part.name
+        if self.partitioning:
+            rows = rows.withColumn(_PARTITION, self.partitioning.number())
+            rows.hint("rebalance", _PARTITION).write.parquet(part.path, "append", _PARTITION)
+        else:
+            rows.write.parquet(f"{part.path}/{_PARTITION}={_UNDIVIDED}")
+        names = (name.partition("=") for name in files.list_names(self.spark, part.path))
+        return part.name, [value for column, _, value in names if column == _PARTITION]
 
-    def _read_part(self, name: str) -> DataFrame:
-        marks = [StructField(_DELETED, BooleanType()), StructField(_MONTH, IntegerType())]
-        schema = StructType([*self.schema, *marks])
-        return self.spark.read.schema(schema).parquet(f"{self.path}/{name}")
+    def _parts_in_use(self) -> set[str]:
+        return {part for parts in self._manifest()["partitions"].values() for part in parts}
+
+    def _layout(self) -> dict[str, Any]:
+        return {"keys": self.keys, "partitioning": self.partitioning and asdict(self.partitioning)}
 
     def _manifest(self) -> dict[str, Any]:
         saved = files.read_json(self.spark, f"{self.path}/{MANIFEST}")
-        return saved or {"position": None, "parts": []}
-
-    def _save_manifest(self, **manifest: Any) -> None:
-        layout = {"keys": self.keys, "dated_by": self.dated_by, "schema": self.schema.jsonValue()}
-        files.write_json(self.spark, f"{self.path}/{MANIFEST}", manifest | layout)
-
+        if saved and saved | self._layout() != saved:
+            raise StorageError(f"The table at {self.path} has other keys or partitions")
+        return saved or {"position": None, "partitions": {}}
 
-def _month(time: str) -> Column:
-    """The month as a number such as 201007."""
-    return F.year(time) * 100 + F.month(time)
+    def _save_manifest(self, position: int | None, partitions: dict[str, list[str]]) -> None:
+        state = {"position": position, "partitions": partitions, "schema": self.schema.jsonValue()}
+        files.write_json(self.spark, f"{self.path}/{MANIFEST}", self._layout() | state)

@@ -13,6 +13,7 @@ from rootzone.plans.oranges import LABEL
 from rootzone.sources.deliveries import PROBE_FILES, rejected_lines, screen_lines
 from rootzone.sources.quarantine import REASON, STATUS, accepted, quarantined, with_status
 from rootzone.sources.schemas import PROBE_COLUMNS
+from rootzone.sources.upserts import Partitioning
 from rootzone.streaming.job import CATCH_UP, Pace, StreamJob
 from rootzone.workspace import materialize
 
@@ -30,8 +31,9 @@ def stream_csv_arrivals(
         means=PROBE_COLUMNS,
         maxima={"last_delivered_at": "delivered_at"},
     )
-    means = job.table(totals.of(lines), totals.keys, dated_by="date")
-    rejects = job.table(rejected_lines(lines), ["file_name", "line_no"], name="quarantine")
+    means = job.table(totals.of(lines), totals.keys, Partitioning("date"))
+    by_file = Partitioning("file_name", "hash", buckets=16)
+    rejects = job.table(rejected_lines(lines), ["file_name", "line_no"], by_file, "quarantine")
 
     def update(batch: DataFrame, batch_id: int) -> None:
         batch = materialize(batch)

@@ -11,7 +11,7 @@ from rootzone.operators.totals import RunningTotals
 from rootzone.plans.incremental import add_totals
 from rootzone.sources.catalog import Catalog
 from rootzone.sources.schemas import SCHEMAS, conform
-from rootzone.sources.upserts import UpsertTable
+from rootzone.sources.upserts import Partitioning, UpsertTable
 from rootzone.workspace import output_folder, staging_scope
 
 # Without a watermark, state lives as long as its table. RocksDB keeps it off the heap, and saves
@@ -49,7 +49,7 @@ class StreamJob:
         self._pace = pace
 
     def read(self, table: str) -> DataFrame:
-        """A source table as a stream of its files, under its declared schema."""
+        """A source table as a stream of its files, under its declared and checked schema."""
         self.catalog.require([table])
         # A stream must start at a folder or a pattern; the pattern also admits a single file.
         pattern = f"{self._data_dir}/{{{table}}}.parquet"
@@ -57,10 +57,14 @@ class StreamJob:
         return conform(reader.load(pattern, maxFilesPerTrigger=self._pace.files_per_batch), table)
 
     def table(
-        self, like: DataFrame, keys: Sequence[str], dated_by: str | None = None, name: str = "table"
+        self,
+        like: DataFrame,
+        keys: Sequence[str],
+        partitioning: Partitioning | None = None,
+        name: str = "table",
     ) -> UpsertTable:
         """A keyed table in the job's folder, with the columns of ``like``."""
-        return UpsertTable(self.spark, f"{self.folder}/{name}", like.schema, keys, dated_by)
+        return UpsertTable(self.spark, f"{self.folder}/{name}", like.schema, keys, partitioning)
 
     def append(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Append each row to a Parquet table exactly once, and return the table."""
@@ -70,10 +74,10 @@ class StreamJob:
         return self.spark.read.schema(rows.schema).parquet(path)
 
     def upsert(
-        self, aggregated: DataFrame, keys: Sequence[str], dated_by: str | None = None
+        self, aggregated: DataFrame, keys: Sequence[str], partitioning: Partitioning | None = None
     ) -> DataFrame:
         """Keep a streaming aggregate in a keyed table, writing only the rows that change."""
-        table = self.table(aggregated, keys, dated_by)
+        table = self.table(aggregated, keys, partitioning)
 
         def store(changes: DataFrame, batch_id: int) -> None:
             if table.has_applied(batch_id):
@@ -86,7 +90,7 @@ class StreamJob:
 
     def accumulate(self, rows: DataFrame, totals: RunningTotals, dated_by: str) -> DataFrame:
         """Add each batch to stored totals. The table is its own state, so nothing is kept twice."""
-        table = self.table(totals.of(rows), totals.keys, dated_by)
+        table = self.table(totals.of(rows), totals.keys, Partitioning(dated_by))
         self.each_batch(rows, lambda batch, batch_id: add_totals(table, totals, batch, batch_id))
         return table.read().select(totals.columns)
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from rootzone.functions.times import floor_time
 from rootzone.operators.runs import merge_sessions, session_fragments
 from rootzone.operators.scaling import scale
+from rootzone.operators.totals import RunningTotals
 from rootzone.plans import fusion, oranges
 from rootzone.plans.datasets import DatasetBuilder, fit_ranges
 from rootzone.plans.recipes import load_recipe
@@ -17,6 +18,7 @@ from rootzone.sources.datasets import StoredDataset
 from rootzone.sources.outputs import OutputFolder
 from rootzone.sources.quarantine import STATUS, accepted, with_status
 from rootzone.sources.schemas import PROBE_COLUMNS
+from rootzone.sources.upserts import Partitioning
 from rootzone.streaming.job import CATCH_UP, Pace, StreamJob
 from rootzone.workspace import materialize, staging_scope
 
@@ -44,12 +46,9 @@ def stream_probe_bins(
 ) -> DataFrame:
     """Four-hour means per tree. A late upload revises the bins that it falls into."""
     job = StreamJob(spark, data_dir, output_dir, "probe_bins", pace)
-    bins = (
-        _readings(job)
-        .groupBy("tree_id", floor_time(F.col("slot"), BIN_WIDTH).alias("bin_start"))
-        .agg(F.count("*").alias("n_readings"), *(F.avg(name).alias(name) for name in PROBE_COLUMNS))
-    )
-    return job.upsert(bins, ["tree_id", "bin_start"])
+    totals = RunningTotals(("tree_id", "bin_start"), {"n_readings": F.count("*")}, PROBE_COLUMNS)
+    binned = _readings(job).withColumn("bin_start", floor_time(F.col("slot"), BIN_WIDTH))
+    return job.accumulate(binned.select(*totals.keys, *totals.means), totals, dated_by="bin_start")
 
 
 def stream_latest_tree_state(
@@ -75,17 +74,18 @@ def stream_logger_sessions(
 
     A late reading can join two sessions, so a batch merges its readings with the stored sessions
     of its trees, and deletes those that were swallowed. Spark's session windows could only do that
-    by dropping late rows or by rewriting the whole table each time.
+    by dropping late rows or by rewriting the whole table each time. The table is divided into
+    buckets of trees, and a batch reads only those of its own trees.
     """
     job = StreamJob(spark, data_dir, output_dir, "logger_sessions", pace)
     tree = ["tree_id"]
     readings = _readings(job).select("tree_id", "read_at")
     fragments_of = partial(session_fragments, entity=tree, time="read_at", gap=BIN_WIDTH)
-    table = job.table(fragments_of(readings), [*tree, "started_at"])
+    table = job.table(fragments_of(readings), [*tree, "started_at"], Partitioning(*tree, "hash"))
 
     def update(batch: DataFrame, batch_id: int) -> None:
         fragments = materialize(fragments_of(batch))
-        before = table.read().join(fragments, tree, "left_semi")
+        before = materialize(table.read(partitions_of=fragments).join(fragments, tree, "left_semi"))
         after = materialize(merge_sessions(fragments.unionByName(before), tree, BIN_WIDTH))
         changed = after.join(before, after.columns, "left_anti")
         table.upsert(changed, batch_id, deleted=before.join(after, table.keys, "left_anti"))

@@ -1,8 +1,8 @@
 """Joining the probe stream to the weather stream, whichever side arrives first.
 
 Spark's own outer join of two streams needs a watermark, and without one would hold both feeds in
-its state store for good. So both sides are kept as Parquet by month instead, and each batch is
-joined to just the months that it touches.
+its state store for good. So both sides are kept as Parquet by day instead, and each batch is
+joined to just the days that it touches.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 
 from rootzone.operators.cleaning import stack
 from rootzone.operators.joins import attach_all
+from rootzone.operators.skew import join_null_safe
 from rootzone.plans import oranges
 from rootzone.sources.schemas import HALFHOURLY_WEATHER_COLUMNS, PROBE_COLUMNS
+from rootzone.sources.upserts import Partitioning, UpsertTable
 from rootzone.streaming.job import CATCH_UP, Pace, StreamJob
 from rootzone.workspace import materialize
 
@@ -35,19 +37,26 @@ def stream_probe_weather_join(
         probes.withColumnRenamed("id", "probe_id").select(_PROBE),
         weather.withColumnsRenamed({"id": "weather_id", "datetime": "slot"}),
     ).select(*dict.fromkeys([*_PAIR, *_PROBE, *_WEATHER]))
-    pairs = job.table(arrivals, _PAIR, dated_by="slot")
-    known_weather = job.table(arrivals.select(_WEATHER), ["weather_id"], "slot", name="weather")
+    by_day = Partitioning("slot", "day")
+    pairs = job.table(arrivals, _PAIR, by_day)
+    known_weather = job.table(arrivals.select(_WEATHER), ["weather_id"], by_day, name="weather")
 
     def update(batch: DataFrame, batch_id: int) -> None:
         batch = materialize(batch)
         new_probes = batch.where(F.isnotnull("probe_id")).select(_PROBE)
         new_weather = batch.where(F.isnotnull("weather_id")).select(_WEATHER)
         known_weather.upsert(new_weather, batch_id)
-        joined = attach_all(new_probes, known_weather.read(months_of=new_probes), _SLOT)
-        waiting = pairs.read(months_of=new_weather).join(new_weather, _SLOT, "left_semi")
-        caught_up = waiting.select(_PROBE).distinct().join(new_weather, _SLOT)
+        joined = attach_all(new_probes, _in_slots_of(new_probes, known_weather), _SLOT)
+        waiting = _in_slots_of(new_weather, pairs)
+        caught_up = attach_all(waiting.select(_PROBE).distinct(), new_weather, _SLOT, "inner")
         placeholders = waiting.where(F.isnull("weather_id"))
         pairs.upsert(stack(joined, caught_up), batch_id, deleted=placeholders)
 
     job.each_batch(arrivals, update)
     return pairs.read()
+
+
+def _in_slots_of(arrivals: DataFrame, table: UpsertTable) -> DataFrame:
+    """The stored rows that share a field and slot with one of the ``arrivals``."""
+    slots = arrivals.select(_SLOT).dropna().distinct()
+    return materialize(join_null_safe(table.read(partitions_of=slots), slots, _SLOT, "left_semi"))

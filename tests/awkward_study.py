@@ -6,6 +6,10 @@ from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from rootzone.sources.schemas import SCHEMAS
 
 NAN = float("nan")
 N_FILES = 3
@@ -33,6 +37,15 @@ def parts(table: pa.Table) -> list[pa.Table]:
     return [table.take(pa.array(order[part::N_FILES], _LONG)) for part in range(N_FILES)]
 
 
+def add_file(folder: Path | str, name: str, rows: list[tuple]) -> None:
+    """Add a file with hand-written rows, in the declared columns, to the table ``name``."""
+    schema = to_arrow_schema(StructType.fromDDL(SCHEMAS[name]))
+    table_folder = Path(folder, f"{name}.parquet")
+    table_folder.mkdir(exist_ok=True)
+    table = pa.Table.from_pylist([dict(zip(schema.names, r, strict=True)) for r in rows], schema)
+    pq.write_table(table, table_folder / f"added-{len(list(table_folder.iterdir()))}.parquet")
+
+
 def write(sources: dict[str, pa.Table], folder: Path, only_part: int | None = None) -> None:
     """Store each table as a folder of files, or add just one of those files."""
     for name, table in sources.items():

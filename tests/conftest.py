@@ -8,6 +8,7 @@ import pytest
 from rootzone.operators.skew import TASK_ROWS_SETTING
 from rootzone.session import get_spark
 from rootzone.sources.catalog import Catalog
+from rootzone.sources.schemas import SCHEMAS
 from rootzone.workspace import literal_table
 from tests import awkward_study
 
@@ -51,6 +52,19 @@ def table(spark):
     return lambda schema, *rows: literal_table(spark, rows, schema)
 
 
+@pytest.fixture(scope="session")
+def study(spark, tmp_path_factory):
+    """Make a folder of all source tables, with the rows given for some and the others empty."""
+
+    def write(**rows):
+        folder = tmp_path_factory.mktemp("study")
+        for name in SCHEMAS.keys() - {"csv_lines"}:
+            awkward_study.add_file(folder, name, rows.get(name, []))
+        return str(folder)
+
+    return write
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))

@@ -16,7 +16,7 @@ from rootzone.plans.incremental import DailyMeans, ReadingTable
 from rootzone.queries import plain_sql
 from rootzone.sources import outputs
 from rootzone.sources.outputs import OutputFolder
-from rootzone.sources.upserts import UpsertTable
+from rootzone.sources.upserts import Partitioning, UpsertTable
 from tests.compare import assert_same_rows, rows_of, run_sql
 
 JUNE, JULY = date(2010, 6, 5), date(2010, 7, 5)
@@ -85,13 +85,16 @@ def test_a_stopped_build_is_never_read_and_leaves_the_older_one_in_force(output,
     assert output().obsolete_folders() == []
 
 
-def test_what_others_wrote_is_replaced_but_never_removed(output, table, tmp_path, monkeypatch):
+def test_what_others_wrote_is_reported_but_never_removed(
+    output, table, tmp_path, monkeypatch, caplog
+):
     rows, foreign = table("x int", (1,)), tmp_path / "data"
     foreign.write_text("someone's work")
     of_earlier_run = write(output(), rows, rows)
     monkeypatch.setattr(outputs, "_own_builds", {})
     assert write(output(), rows, rows) != of_earlier_run
     assert output().obsolete_folders() == [str(of_earlier_run)]
+    assert of_earlier_run.name in caplog.text
     assert foreign.exists()
 
 
@@ -105,7 +108,7 @@ def test_json_state_keeps_every_value_exactly(spark, table, tmp_path):
 
 @pytest.fixture
 def keyed(spark, table, tmp_path):
-    return UpsertTable(spark, str(tmp_path), table(ROW).schema, ["k"], dated_by="d", max_parts=4)
+    return UpsertTable(spark, str(tmp_path), table(ROW).schema, ["k"], Partitioning("d"), 4)
 
 
 def test_a_keyed_table_inserts_updates_and_deletes(keyed, table):
@@ -115,7 +118,14 @@ def test_a_keyed_table_inserts_updates_and_deletes(keyed, table):
     keyed.upsert(table(ROW, (2, JULY, None)), deleted=table(ROW, (3, JULY, 3)))
     assert rows_of(keyed.read()) == [(None, JUNE, 5), (1, JUNE, 1), (2, JULY, None)]
     assert rows_of(keyed.lookup(table("k int, d date", (1, JUNE), (9, JUNE)))) == [(1, JUNE, 1)]
-    assert rows_of(keyed.read(months_of=table("d date", (date(2010, 7, 31),)))) == [(2, JULY, None)]
+    end_of_july = table("d date", (date(2010, 7, 31),))
+    assert rows_of(keyed.read(partitions_of=end_of_july)) == [(2, JULY, None)]
+
+
+def test_a_keyed_table_is_not_continued_under_another_layout(spark, keyed, table):
+    keyed.upsert(table(ROW, (1, JUNE, 1)))
+    with pytest.raises(StorageError, match="other keys or partitions"):
+        UpsertTable(spark, keyed.path, keyed.schema, ["k"], Partitioning("d", "day")).read()
 
 
 def test_a_stopped_batch_has_no_effect_and_a_repeated_one_counts_once(keyed, table):

@@ -2,6 +2,7 @@
 
 import time
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -117,3 +118,34 @@ def test_with_an_interval_a_job_runs_until_it_is_stopped(spark, awkward_dir, tmp
             query.stop()
     assert_same_rows(running.result(), live)
     assert_same_rows(live, run_sql(plain_sql.statements()[name], awkward_dir))
+
+
+def test_batches_neither_read_nor_rewrite_the_partitions_that_they_leave_alone(spark, study):
+    def arrive(data_dir: str, number: int, tree: str, time_text: str) -> None:
+        reading = (number, tree, time_text, number, 2, 3, 4)
+        awkward_study.add_file(data_dir, "vol_water_content", [reading])
+        if number % 11 == 0:
+            weather = (number, None, time_text, "5", *[number] * 7)
+            awkward_study.add_file(data_dir, "halfhourly_meteo", [weather])
+
+    def run(name: str) -> None:
+        query, data_dir = all_queries()[name], study()
+        arrive(data_dir, 0, "1_1_5", "2010-05-01 12:00")
+        query(spark, data_dir, f"{data_dir}/out")
+        settled = {f: f.read_bytes() for f in Path(data_dir).glob("out/*/*/rows-*/*/*.parquet")}
+        assert settled
+        for number in range(1, 35):
+            arrive(data_dir, number, "1_2_5", f"2010-07-01 {number % 4 * 5:02}:00")
+        # Deliberately damaged while the later batches run, so that reading one would fail.
+        for file in settled:
+            file.write_text("not Parquet")
+        result = query(spark, data_dir, f"{data_dir}/out", Pace(files_per_batch=1))
+        for file, content in settled.items():
+            file.write_bytes(content)
+        assert_same_rows(result, run_sql(plain_sql.statements()[name], data_dir))
+        in_use = {Path(file).name for file in result.inputFiles()}
+        assert len(in_use) < 10 and in_use & {file.name for file in settled}
+
+    names = ["stream_probe_bins", "stream_logger_sessions", "stream_probe_weather_join"]
+    with ThreadPoolExecutor(len(names)) as pool:
+        list(pool.map(run, names))
