@@ -6,9 +6,11 @@ series, so a window over one is safe however often its records were repeated.
 """
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -131,6 +133,17 @@ def require_no_nulls(counts: Mapping[str, int]) -> None:
         raise DataQualityError(f"Filled columns still hold nulls: {holes}")
 
 
+@contextmanager
+def rule_failures() -> Iterator[None]:
+    """Report a rule that a task found broken, by ``raise_error``, as a data quality error."""
+    try:
+        yield
+    except PySparkException as error:
+        if error.getCondition() != "USER_RAISED_EXCEPTION":
+            raise
+        raise DataQualityError(error.getMessageParameters()["errorMessage"]) from error
+
+
 def report_violations(violations: DataFrame, what: str, strict: bool) -> int:
     """Count and log a table of violations. In strict mode, any violation is an error."""
     count = violations.count()

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -12,13 +12,19 @@ def level_column(measure: str, level: object) -> str:
 
 
 def pivot_levels(
-    df: DataFrame, index: Sequence[str], level: str, levels: Sequence, measures: Sequence[str]
+    df: DataFrame,
+    index: Sequence[str],
+    level: str,
+    levels: Sequence,
+    measures: Sequence[str],
+    check: bool = True,
 ) -> DataFrame:
     """One row per ``index``, with the mean of each measure at each of the declared ``levels``.
 
     A level that never occurs still gets its columns. Rows with a null in the index, or without any
     measure at these levels, are left out. The remaining columns must not depend on the level; they
-    ride along in the same aggregation, which saves joining them back afterwards.
+    ride along in the same aggregation, which saves joining them back afterwards. With ``check``,
+    a column that differs within one ``index``, if only by a null, is an error that names it.
     """
     carried = [name for name in df.columns if name not in (*index, level, *measures)]
     cells = [
@@ -26,10 +32,18 @@ def pivot_levels(
         for measure in measures
         for value in levels
     ]
-    return (
+    rows = (
         df.where(F.col(level).isin(*levels))
         .dropna(subset=list(index))
         .dropna(how="all", subset=list(measures))
-        .groupBy(*index)
-        .agg(*cells, *(F.min(name).alias(name) for name in carried))
     )
+    if check:
+        return rows.groupBy(*index).agg(*cells, *(_only_value(name, level) for name in carried))
+    wide = rows.groupBy(*index, *carried).agg(*cells)
+    return wide.select(*(name for name in wide.columns if name not in carried), *carried)
+
+
+def _only_value(name: str, level: str) -> Column:
+    agreed = (F.count(name) == 0) | (F.count(name) == F.count("*")) & (F.min(name) == F.max(name))
+    failure = F.raise_error(f"{name} varies by {level}: pivot it as a measure, or leave it out")
+    return F.when(agreed, F.min(name)).otherwise(failure).alias(name)

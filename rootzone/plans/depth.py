@@ -40,8 +40,9 @@ class DepthOptions(Options):
     """How the depth-profile panel is made.
 
     ``sql`` replaces the built-in star join. It must return the ``series`` columns, ``time`` and
-    ``avg_moist``, and for the pivot also ``depth_cm`` and ``avg_soil_temp``; any other column is
-    kept. Temperature hardly varies with depth, so only ``temperature_depths`` get a column.
+    ``avg_moist``, and for the pivot also ``depth_cm`` and ``avg_soil_temp``. The ``extra_measures``
+    get a column per depth too. Any other column is kept, and stops the job if it varies by depth.
+    Temperature hardly varies with depth, so only ``temperature_depths`` get a column.
     """
 
     loader: ClassVar[str] = "depth"
@@ -56,6 +57,7 @@ class DepthOptions(Options):
     depths: tuple[int, ...] = (30, 60, 90)
     temperature_depths: tuple[int, ...] = (30,)
     depth_fills: Mapping[str, float] = field(default_factory=DEFAULT_DEPTH_FILLS.copy)
+    extra_measures: tuple[str, ...] = ()
 
     def check(self) -> None:
         """Fail on a series key or depths that cannot be pivoted."""
@@ -63,8 +65,15 @@ class DepthOptions(Options):
             raise RecipeError("series needs a column other than the depth")
         if not self.depths or not set(self.temperature_depths) <= set(self.depths):
             raise RecipeError("depths must not be empty, and must include temperature_depths")
-        if not set(self.depth_fills) <= {MOISTURE, TEMPERATURE}:
-            raise RecipeError(f"depth_fills can only fill {MOISTURE} and {TEMPERATURE}")
+        if set(self.extra_measures) & {*self.series, self.time, DEPTH, MOISTURE, TEMPERATURE}:
+            raise RecipeError("extra_measures cannot be keys or standard measures")
+        if not set(self.depth_fills) <= set(self.measures):
+            raise RecipeError(f"depth_fills can only fill {', '.join(self.measures)}")
+
+    @property
+    def measures(self) -> tuple[str, ...]:
+        """The columns that have a value at each depth."""
+        return (MOISTURE, TEMPERATURE, *self.extra_measures)
 
     @property
     def rules(self) -> quality.SeriesRules:
@@ -77,26 +86,25 @@ class DepthOptions(Options):
         return tuple(name for name in self.series if not (self.pivot and name == DEPTH))
 
     def measure_columns(self, measure: str) -> list[str]:
-        """The panel's columns for moisture or for temperature."""
-        depths = self.depths if measure == MOISTURE else self.temperature_depths
+        """The panel's columns for one of the ``measures``."""
+        depths = self.temperature_depths if measure == TEMPERATURE else self.depths
         return [level_column(measure, depth) for depth in depths] if self.pivot else [measure]
 
+    def tables(self, catalog: Catalog) -> list[str]:
+        """The source tables that the panel is made of."""
+        return self.sql.tables(catalog) if self.sql else list(pears.TABLES)
+
     def columns(self, catalog: Catalog) -> list[str]:
         """The panel's columns. Fails, without running a job, if the sources cannot supply them."""
-        if not self.sql:
-            catalog.require(pears.TABLES)
         given = self.sql.run(catalog).columns if self.sql else pears.LONG_COLUMNS
         needed = {*self.series, self.time, MOISTURE, *self.fills}
         if self.pivot:
-            needed |= {DEPTH, TEMPERATURE}
+            needed |= {DEPTH, *self.measures}
         if absent := sorted(needed - set(given)):
             raise RecipeError(f"The long table lacks the columns {absent}")
         moistures = self.measure_columns(MOISTURE)
-        pivoted = {
-            DEPTH: [],
-            MOISTURE: [*moistures, *map(missing_flag, moistures)],
-            TEMPERATURE: self.measure_columns(TEMPERATURE),
-        }
+        pivoted = {measure: self.measure_columns(measure) for measure in self.measures}
+        pivoted |= {DEPTH: [], MOISTURE: [*moistures, *map(missing_flag, moistures)]}
         if self.pivot:
             given = [new for name in given for new in pivoted.get(name, [name])]
         return list(dict.fromkeys([SERIES, TIME_INDEX, *given, "month"]))
@@ -156,7 +164,9 @@ def pivot_by_depth(days: DataFrame, options: DepthOptions) -> DataFrame:
     """One row per plot and day, with a column per depth and nulls where a depth has no value."""
     index = [*options.panel_series, options.time]
     unused = set(options.depths) - set(options.temperature_depths)
-    wide = pivot_levels(days, index, DEPTH, options.depths, [MOISTURE, TEMPERATURE])
+    # The star join attaches everything else by plot, year or day, so it needs no check.
+    unchecked = not options.sql and {"plot_id", YEAR, DATE} <= set(index)
+    wide = pivot_levels(days, index, DEPTH, options.depths, options.measures, not unchecked)
     return wide.drop(*(level_column(TEMPERATURE, depth) for depth in unused))
 
 
@@ -180,7 +190,11 @@ def wide_table(catalog: Catalog, options: DepthOptions) -> DataFrame:
 
 def build_panel(catalog: Catalog, options: DepthOptions) -> Panel:
     """Compute the panel in one pass, counting the dropped series and checking fills on the way."""
-    days = _indexed(assessed_days(catalog, options), options.series, options.time)
+    # The orchards' long texts stay out of the sorts and the pivot, and are attached at the end.
+    texts_last = not options.sql and "plot_id" in options.series
+    texts_last &= {*options.series, *options.fills}.isdisjoint(pears.ORCHARD_TEXTS)
+    days = assessed_days(catalog, options).drop(*(pears.ORCHARD_TEXTS if texts_last else ()))
+    days = _indexed(days, options.series, options.time)
     stages = {"series": _tally_series(days, quality.VERDICTS)}
     rows = quality.kept_rows(stages["series"].rows)
     if options.pivot:
@@ -188,6 +202,8 @@ def build_panel(catalog: Catalog, options: DepthOptions) -> Panel:
         profiles = _indexed(profiles, options.panel_series, options.time)
         stages["profiles"] = _tally_series(profiles, quality.BLACKOUT_VERDICTS)
         rows = quality.kept_rows(stages["profiles"].rows)
+    if texts_last:
+        rows = pears.with_orchard_texts(rows, catalog)
     derived = {
         SERIES: composite_key(*options.panel_series),
         **calendar_parts(F.col(options.time), "month"),
@@ -196,7 +212,8 @@ def build_panel(catalog: Catalog, options: DepthOptions) -> Panel:
         rows.withColumns(derived).select(options.columns(catalog)),
         **quality.null_counts([SERIES, *_level_fills(options)]),
     )
-    rows = materialize(holes.rows)
+    with quality.rule_failures():
+        rows = materialize(holes.rows)
     quality.require_no_nulls(holes.result())
     counts = {
         f"{verdict}_{stage}": count

@@ -21,6 +21,7 @@ MOISTURE, TEMPERATURE = "avg_moist", "avg_soil_temp"
 PLOT_DAY = ("plot_id", DATE)
 _GAUGES_DAY = ("station_ids", DATE)
 TREATMENTS = ("irrigation_treatment", "pruning_treatment")
+ORCHARD_TEXTS = ("orchard_name", "soil_text_0to30cm")
 LONG_COLUMNS = (
     "orchard_id",
     "plot_id",
@@ -29,8 +30,7 @@ LONG_COLUMNS = (
     DATE,
     MOISTURE,
     TEMPERATURE,
-    "orchard_name",
-    "soil_text_0to30cm",
+    *ORCHARD_TEXTS,
     "eto",
     "precip_daily",
     *TREATMENTS,
@@ -111,6 +111,12 @@ def with_sites(rows: DataFrame, catalog: Catalog) -> DataFrame:
     return rows.join(sites, "plot_id")
 
 
+def with_orchard_texts(rows: DataFrame, catalog: Catalog) -> DataFrame:
+    """Add the name and soil text of each plot's orchard, or nulls."""
+    texts = catalog.table("plot").join(catalog.table("orchard"), "orchard_id")
+    return rows.join(texts.select("plot_id", *ORCHARD_TEXTS), "plot_id", "left")
+
+
 def with_evapotranspiration(
     days: DataFrame, catalog: Catalog, attach: Attach = attach_all
 ) -> DataFrame:

@@ -1,4 +1,3 @@
 SELECT plot_id, depth_cm, measurement_date, avg_moist, amount AS precip_daily
 FROM depth_daily_means
-JOIN orchard USING (orchard_id)
 LEFT JOIN orchard_rain_records USING (orchard_id, measurement_date)

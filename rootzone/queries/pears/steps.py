@@ -5,10 +5,12 @@ from pyspark.sql import functions as F
 
 from rootzone.operators import quality
 from rootzone.operators.cleaning import fill_constants
+from rootzone.operators.joins import collapse_repeats
 from rootzone.operators.skew import separate
 from rootzone.plans import depth, pears
 from rootzone.plans.pears import DATE, DEPTH, MOISTURE, TREATMENTS, YEAR
 from rootzone.sources.catalog import Catalog
+from rootzone.workspace import materialize
 
 _OPTIONS = depth.DepthOptions()
 _DAY = ("plot_id", DEPTH, DATE, MOISTURE)
@@ -29,16 +31,17 @@ def days_with_evapotranspiration(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def days_with_rain(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily means with the rain at each of their orchard's gauges."""
+    """Daily means with the rain at each of their orchard's gauges, or once with null."""
     catalog = Catalog.from_parquet(spark, data_dir)
-    days = pears.with_sites(pears.replicate_means(catalog), catalog)
+    plots = catalog.table("plot").join(catalog.table("orchard"), "orchard_id", "left")
+    days = pears.replicate_means(catalog).join(plots, "plot_id")
     return pears.with_rain(days, catalog).select(*_DAY, "precip_daily")
 
 
 def days_with_treatments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily means with their plot's treatments of that year, before any default is filled in."""
     catalog = Catalog.from_parquet(spark, data_dir)
-    days = pears.with_sites(pears.replicate_means(catalog), catalog)
+    days = pears.replicate_means(catalog).join(catalog.table("plot"), "plot_id")
     return pears.with_treatments(days).select(*_DAY, YEAR, *TREATMENTS)
 
 
@@ -52,11 +55,10 @@ def days_with_irrigation(spark: SparkSession, data_dir: str) -> DataFrame:
 def _divided_at(rule: str, spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """The long rows whose series pass all rules up to and including ``rule``, and the others."""
     catalog, series = Catalog.from_parquet(spark, data_dir), _OPTIONS.series
-    verdicts = quality.series_verdicts(
-        pears.counted_long_table(catalog), series, DATE, MOISTURE, _OPTIONS.rules
-    )
+    rows = materialize(fill_constants(pears.long_table(catalog), _OPTIONS.fills))
+    days = collapse_repeats(rows.select(*series, DATE, MOISTURE), [*series, DATE])
+    verdicts = quality.series_verdicts(days, series, DATE, MOISTURE, _OPTIONS.rules)
     applied = quality.VERDICTS[: quality.VERDICTS.index(rule) + 1]
-    rows = fill_constants(pears.long_table(catalog), _OPTIONS.fills)
     return separate(rows, verdicts.where(F.col(quality.VERDICT).isin(*applied)), series)
 
 

@@ -7,10 +7,11 @@ from rootzone.columns import SERIES, TIME_INDEX
 from rootzone.functions.soil import pressure_head
 from rootzone.operators.cleaning import fill_constants
 from rootzone.operators.quality import report_violations
-from rootzone.operators.retention import sites_without_curve, to_water_content
+from rootzone.operators.retention import HAS_CURVE, to_water_content
 from rootzone.plans import depth, pears
 from rootzone.plans.pears import DATE, DEPTH, MOISTURE, TEMPERATURE, YEAR
 from rootzone.sources.catalog import Catalog
+from rootzone.workspace import materialize
 
 
 def depth_daily_means(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,13 +40,9 @@ def depth_wide_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def soil_water_content(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Each daily mean as pressure head and as water content, by its orchard's retention curve.
 
-    Orchards that have sensors but no usable curve are logged, or stop the job if ``strict``.
+    Orchards that have readings but no usable curve are logged, or stop the job if ``strict``.
     """
     catalog = Catalog.from_parquet(spark, data_dir)
-    curves = catalog.table("orchard")
-    sensors = pears.in_known_plots(catalog.table("field_sensor"), catalog)
-    lacking = sites_without_curve(sensors, curves, "orchard_id")
-    report_violations(lacking, "orchards without usable soil parameters", strict)
     potentials = pears.daily_means(catalog).select(
         "orchard_id",
         "plot_id",
@@ -54,5 +51,8 @@ def soil_water_content(spark: SparkSession, data_dir: str, strict: bool = False)
         pressure_head(F.col(MOISTURE)).alias("head_cm"),
         F.col(MOISTURE).alias("vwc"),
     )
-    curves_by_plot = catalog.table("plot").join(curves, "orchard_id")
-    return to_water_content(potentials, curves_by_plot, "plot_id", ["vwc"])
+    curves_by_plot = catalog.table("plot").join(catalog.table("orchard"), "orchard_id")
+    contents = materialize(to_water_content(potentials, curves_by_plot, "plot_id", ["vwc"]))
+    lacking = contents.where(~F.col(HAS_CURVE)).select("orchard_id").distinct()
+    report_violations(lacking, "orchards without usable soil parameters", strict)
+    return contents
