@@ -1,25 +1,22 @@
-"""The command line: build datasets from recipes, run a query, or list what there is."""
+"""The command line: build and export datasets, run a query, or list what there is."""
 
 import argparse
 import inspect
 import logging
-import operator
+import posixpath
 import sys
 from collections.abc import Sequence
-from functools import reduce
-
-from pyspark.sql import SparkSession
+from dataclasses import replace
 
 from rootzone.errors import RecipeError, RootzoneError, SourceError
-from rootzone.operators.cleaning import stack
 from rootzone.plans.recipes import LOADERS, load_recipe, shipped_recipes
 from rootzone.plans.runner import run_recipes, summarize
 from rootzone.queries.index import all_queries
 from rootzone.session import get_spark
 from rootzone.sources.catalog import Catalog
-from rootzone.sources.csv_files import read_deliveries
-from rootzone.sources.database import SqliteDatabase
-from rootzone.sources.deliveries import IRRIGATION_FILES, PROBE_FILES
+from rootzone.sources.datasets import StoredDataset
+from rootzone.sources.exports import export_dataset, export_paths
+from rootzone.sources.locations import Locations
 from rootzone.streaming.job import Pace
 
 
@@ -43,20 +40,33 @@ def _parser() -> argparse.ArgumentParser:
     build = commands.add_parser("build", help="build datasets from recipes")
     build.add_argument("recipes", nargs="+", help="names of shipped recipes, or recipe files")
     build.add_argument("--output", required=True, help="folder that receives the datasets")
-    build.add_argument("--tables", help="folder of <table>.parquet sources")
-    build.add_argument("--sqlite", action="append", default=[], help="SQLite file of sources")
+    build.add_argument(
+        "--database",
+        "--tables",
+        "--sqlite",
+        action="append",
+        help="folder of <table>.parquet sources, SQLite file or jdbc: address",
+    )
+    build.add_argument("--key", action="append", help="<table>=<integer column> behind an address")
     build.add_argument("--probe-csv", action="append", help="probe file, folder or pattern")
     build.add_argument("--irrigation-csv", action="append", help="irrigation file or folder")
     build.add_argument("--loader", choices=sorted(LOADERS), help="loader that the recipes must use")
     build.add_argument("--afresh", action="store_true", help="keep nothing of a run that stopped")
     build.set_defaults(command=_build)
 
+    export = commands.add_parser("export", help="publish a dataset under fixed paths")
+    export.add_argument("dataset", help="folder of a stored dataset")
+    export.add_argument("--output", required=True, help="folder that receives the files")
+    export.add_argument("--name", help="name in the paths; by default that of the dataset's folder")
+    export.set_defaults(command=_export)
+
     query = commands.add_parser("query", help="run a report, an ingest job or a stream")
     query.add_argument("name", help="one of the names that the list command prints")
     query.add_argument("--tables", required=True, help="folder of <table>.parquet sources")
     query.add_argument("--output", help="folder in which a job keeps its tables and progress")
     query.add_argument("--every", help='keep a stream running, at an interval such as "5 minutes"')
     query.add_argument("--dataset", help="stored dataset whose saved state the query uses")
+    query.add_argument("--model", help="saved model that the query scores with")
     query.add_argument("--save", help="new folder for the result as Parquet, instead of a preview")
     query.set_defaults(command=_query)
 
@@ -65,20 +75,26 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _build(args: argparse.Namespace) -> None:
+    given = Locations(
+        databases=args.database or (),
+        keys=dict(key.partition("=")[::2] for key in args.key or ()),
+        probe_csv=args.probe_csv or (),
+        irrigation_csv=args.irrigation_csv or (),
+    )
     recipes = [load_recipe(source, args.loader) for source in args.recipes]
-    datasets = run_recipes(_catalog(get_spark(), args), recipes, args.output, not args.afresh)
+    recipes = [replace(each, locations=each.locations.overridden_by(given)) for each in recipes]
+    if unplaced := [recipe.name for recipe in recipes if not recipe.locations.databases]:
+        raise SourceError(f"{unplaced} name no database: give at least one of --tables, --database")
+    datasets = run_recipes(Catalog.from_frames(get_spark()), recipes, args.output, not args.afresh)
     summarize(recipes, datasets).show(3 * len(recipes), truncate=False)
 
 
-def _catalog(spark: SparkSession, args: argparse.Namespace) -> Catalog:
-    catalogs = [Catalog.from_parquet(spark, args.tables)] if args.tables else []
-    catalogs += [Catalog.from_database(spark, SqliteDatabase(path)) for path in args.sqlite]
-    feeds = [(PROBE_FILES, args.probe_csv), (IRRIGATION_FILES, args.irrigation_csv)]
-    if deliveries := [read_deliveries(spark, layout, paths) for layout, paths in feeds if paths]:
-        catalogs.append(Catalog.from_frames(spark, csv_files=stack(*deliveries)))
-    if not catalogs:
-        raise SourceError("Give at least one of --tables and --sqlite")
-    return reduce(operator.or_, catalogs)
+def _export(args: argparse.Namespace) -> None:
+    dataset = StoredDataset(get_spark(), args.dataset)
+    name = args.name or posixpath.basename(dataset.path)
+    export_dataset(dataset, name, args.output)
+    for part, path in export_paths(name).items():
+        print(f"{part}\t{posixpath.join(args.output, path)}")
 
 
 def _query(args: argparse.Namespace) -> None:
@@ -88,6 +104,7 @@ def _query(args: argparse.Namespace) -> None:
     given = {
         "output_dir": args.output,
         "dataset_dir": args.dataset,
+        "model_dir": args.model,
         "pace": args.every and Pace(interval=args.every),
     }
     options = {name: value for name, value in given.items() if value}

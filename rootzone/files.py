@@ -2,12 +2,17 @@
 
 import json
 import posixpath
+import re
 import uuid
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
+from datetime import UTC, datetime
 from typing import Any
 from urllib.parse import urlsplit
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
+
+from rootzone.errors import StorageError
 
 
 def _hadoop_class(spark: SparkSession, name: str):
@@ -38,6 +43,45 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in system.listStatus(location))
 
 
+def matching(spark: SparkSession, pattern: str) -> dict[str, bool]:
+    """The full paths that a path or pattern stands for, each with whether it is a folder."""
+    system, location = _locate(spark, pattern)
+    entries = system.globStatus(location) or []
+    return {entry.getPath().toString(): entry.isDirectory() for entry in entries}
+
+
+def without_wildcards(path: str) -> str:
+    """``path`` as a pattern that matches only itself."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
+def path_within_store(spark: SparkSession, path: str) -> str:
+    """``path`` without its scheme and host."""
+    return _locate(spark, path)[1].toUri().getPath()
+
+
+def modified_at(spark: SparkSession, path: str) -> datetime:
+    """When the file at ``path`` was last written."""
+    system, location = _locate(spark, path)
+    return datetime.fromtimestamp(system.getFileStatus(location).getModificationTime() / 1000, UTC)
+
+
+def fingerprint(spark: SparkSession, paths: Sequence[str]) -> str:
+    """A digest of the names, sizes and times of all files at or below ``paths``. None is read."""
+    found = [path for path in paths if matching(spark, path)]
+    listing = spark.read.load(found, "binaryFile", recursiveFileLookup=True)
+    digests = F.xxhash64("path", "length", "modificationTime").cast("decimal(38)")
+    return str(listing.agg(F.sum(digests)).first()[0])
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a new path, at which there must be nothing yet."""
+    (system, old), (_, new) = _locate(spark, source), _locate(spark, target)
+    system.mkdirs(new.getParent())
+    if system.exists(new) or not system.rename(old, new):
+        raise StorageError(f"Cannot move {source} to {target}")
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     """Create ``folder`` and its parents, unless they exist."""
     system, location = _locate(spark, folder)
@@ -60,9 +104,14 @@ def read_json(spark: SparkSession, path: str) -> dict[str, Any]:
 
 
 def write_json(spark: SparkSession, path: str, content: dict[str, Any]) -> None:
-    """Write a small JSON file so that readers see the old content or the new, never a part."""
+    """Write a small JSON file with :func:`write_text`."""
+    write_text(spark, path, json.dumps(content, indent=2))
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small file so that readers see the old content or the new, never a part."""
     system, target = _locate(spark, path)
-    data = json.dumps(content, indent=2).encode()
+    data = text.encode()
     if not system.getConf().get(f"fs.AbstractFileSystem.{system.getUri().getScheme()}.impl"):
         # Stores without an atomic rename are object stores, where an upload appears all at once.
         _write_bytes(system, target, data)

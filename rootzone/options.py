@@ -42,6 +42,10 @@ class Options:
             raise RecipeError(f"{cls.__name__} lacks the parameters {absent}")
         return cls(**values)
 
+    def to_mapping(self) -> dict[str, Any]:
+        """The options as plain values for JSON, which :meth:`from_mapping` reads again."""
+        return {field.name: _plain(getattr(self, field.name)) for field in fields(self)}
+
 
 def parse_duration(text: str) -> timedelta:
     """A duration such as ``30min``, ``4h`` or ``-1d``."""
@@ -61,6 +65,22 @@ def parse_instant(text: str) -> datetime:
     raise RecipeError(f"{text!r} is not a year, month, date or local time")
 
 
+def _plain(value: Any) -> Any:
+    """A function has no plain form, and is given by a name that holds only in this process."""
+    match value:
+        case Options():
+            return value.to_mapping()
+        case Mapping():
+            return {_plain(key): _plain(item) for key, item in value.items()}
+        case tuple():
+            return [_plain(item) for item in value]
+        case timedelta():
+            return f"{value.total_seconds():f}s"
+        case datetime():
+            return value.isoformat()
+    return repr(value) if callable(value) else value
+
+
 def _convert(value: Any, kind: Any, name: str) -> Any:
     shape, parts = get_origin(kind) or kind, get_args(kind)
     if shape in (Union, UnionType):

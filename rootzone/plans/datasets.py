@@ -1,5 +1,6 @@
 """From a recipe to a stored dataset: build the panel, then split, encode, scale and write it."""
 
+from dataclasses import replace
 from threading import Lock
 from typing import Any
 
@@ -10,7 +11,7 @@ from rootzone import files
 from rootzone.operators.encoding import encode, fit_dictionary
 from rootzone.operators.scaling import fit_scaler, scale
 from rootzone.operators.splits import HoldoutSplit, TimeSplit
-from rootzone.plans import depth, fusion, pooled
+from rootzone.plans import depth, fusion, lineage, pooled
 from rootzone.plans.panel import Panel
 from rootzone.plans.pears import MOISTURE
 from rootzone.plans.recipes import Recipe
@@ -34,13 +35,20 @@ class DatasetBuilder:
     def __init__(self, catalog: Catalog, keep_rejects: bool = True):
         self._catalog = catalog
         self._keep_rejects = keep_rejects
+        self._sources: dict[str, Catalog] = {}
         self._panels: dict[str, Panel] = {}
         self._locks: dict[str, Lock] = {}
 
+    def sources(self, recipe: Recipe) -> Catalog:
+        """The recipe's sources, which are opened and checked the first time."""
+        if (key := repr(recipe)) not in self._sources:
+            self._sources[key] = recipe.open_sources(self._catalog)
+        return self._sources[key]
+
     def panel(self, recipe: Recipe) -> Panel:
         """The recipe's cleaned rows, before any split, code or scaling."""
-        catalog, options = recipe.open_sources(self._catalog), recipe.panel
-        key = repr((options, recipe.sources))
+        catalog, options = self.sources(recipe), recipe.panel
+        key = repr((options, recipe.sources, recipe.locations))
         with self._locks.setdefault(key, Lock()):
             if key not in self._panels:
                 self._panels[key] = (
@@ -60,9 +68,16 @@ class DatasetBuilder:
         if recipe.pool_with:
             partner = StoredDataset(spark, files.resolve(output_dir, recipe.pool_with.dataset))
             pooled.check_partner(partner)
-        dataset = prepare(self.panel(recipe), recipe)
+        panel = self.panel(recipe)
+        if recipe.lineage:
+            split_rows = choose_split(panel, recipe).assign(panel.rows)
+            traced = lineage.source_lineage(self.sources(recipe), split_rows)
+            panel = replace(panel, findings={**panel.findings, lineage.FINDING: traced})
+        dataset = prepare(panel, recipe)
+        if partner:
+            dataset = pooled.pool(dataset, partner)
         stored = StoredDataset(spark, files.resolve(output_dir, recipe.name))
-        stored.write(pooled.pool(dataset, partner) if partner else dataset, **notes)
+        stored.write(dataset, target=recipe.stored_target, **notes)
         return stored
 
 
@@ -77,7 +92,7 @@ def prepare(panel: Panel, recipe: Recipe) -> Dataset:
     )
     rows = scale(encode(rows, dictionary, recipe.encode), scaler, recipe.scale)
     rows = rows.select(recipe.column_order(rows.columns))
-    return Dataset(rows, scaler, dictionary, panel.counts, panel.findings)
+    return Dataset(rows, scaler, dictionary, panel.counts, panel.findings, recipe.to_mapping())
 
 
 def fit_codes(panel: Panel, recipe: Recipe) -> DataFrame:

@@ -105,14 +105,19 @@ def align(readings: DataFrame) -> DataFrame:
     )
 
 
+def deliveries(catalog: Catalog) -> DataFrame:
+    """All delivered CSV files."""
+    return catalog.table(catalog.delivery_table)
+
+
 def probe_lines(catalog: Catalog, extra: Sequence[str] = ()) -> DataFrame:
     """The screened lines of all probe files."""
-    return screen_lines(catalog.table("csv_files"), PROBE_FILES.with_measures(extra))
+    return screen_lines(deliveries(catalog), PROBE_FILES.with_measures(extra))
 
 
 def irrigation_lines(catalog: Catalog) -> DataFrame:
     """The screened lines of all irrigation files."""
-    return screen_lines(catalog.table("csv_files"), IRRIGATION_FILES)
+    return screen_lines(deliveries(catalog), IRRIGATION_FILES)
 
 
 def irrigation(lines: DataFrame) -> DataFrame:

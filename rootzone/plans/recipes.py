@@ -1,5 +1,6 @@
 """Recipes: everything that defines one dataset, checked before any work starts."""
 
+import hashlib
 import json
 import tomllib
 from collections.abc import Mapping
@@ -11,6 +12,7 @@ from pathlib import Path
 from typing import Any
 from urllib.parse import urlsplit
 
+from rootzone import files
 from rootzone.columns import SERIES, SPLIT, SPLITS, TIME_INDEX, TRAIN
 from rootzone.errors import RecipeError, SourceError
 from rootzone.options import Options
@@ -18,6 +20,7 @@ from rootzone.plans import pooled
 from rootzone.plans.depth import DepthOptions, WaterContent
 from rootzone.plans.fusion import FusionOptions
 from rootzone.sources.catalog import Catalog
+from rootzone.sources.locations import PATH_LISTS, Locations
 from rootzone.sources.schemas import SCHEMAS, require_columns
 from rootzone.sources.sql import SqlQuery
 
@@ -63,8 +66,11 @@ class PoolWith(Options):
 class Recipe(Options):
     """One dataset.
 
-    ``panel`` holds the loader's options, and ``sources`` redefines source tables by SQL before the
-    loader reads them. Rows are split at ``train_cutoff``, unless there is a ``holdout``. The
+    ``locations`` says where the sources are, unless the caller brings them. ``sources`` redefines
+    source tables by SQL before the loader reads them, and ``panel`` holds the loader's options.
+    With ``lineage``, the build also records how much each source contributed.
+
+    Rows are split at ``train_cutoff``, unless there is a ``holdout``. The
     ``encode`` columns become integer codes and the ``scale`` columns are scaled by their training
     range. ``leading`` columns come first in the output, after the split, series and time index.
     """
@@ -80,6 +86,8 @@ class Recipe(Options):
     sources: Mapping[str, SqlQuery] = field(default_factory=dict)
     water_content: WaterContent | None = None
     pool_with: PoolWith | None = None
+    locations: Locations = Locations()
+    lineage: bool = False
 
     def check(self) -> None:
         """Fail on parameters that contradict each other."""
@@ -96,6 +104,8 @@ class Recipe(Options):
             raise RecipeError("water_content needs the depth loader")
         if self.pool_with and not isinstance(self.panel, FusionOptions):
             raise RecipeError("pool_with needs the fusion loader")
+        if self.lineage and not (isinstance(self.panel, FusionOptions) and self.panel.is_daily):
+            raise RecipeError("lineage needs the fusion loader with daily weather")
         if self.pool_with and not {SERIES, "treatment"} <= set(self.encode):
             raise RecipeError(f"pool_with needs {SERIES} and treatment to be encoded")
 
@@ -105,21 +115,45 @@ class Recipe(Options):
         return pooled.RENAMES.get(self.target, self.target) if self.pool_with else self.target
 
     def open_sources(self, catalog: Catalog) -> Catalog:
-        """The tables as this recipe sees them. Fails, without a job, if they do not suit it."""
+        """The tables as this recipe sees them. Fails if a table or column that it needs is absent.
+
+        What lies at the recipe's own ``locations`` comes before what ``catalog`` holds.
+        """
+        catalog = catalog | self.locations.open(catalog.spark)
         redefined = {name: sql.run(catalog) for name, sql in self.sources.items()}
         for name, table in redefined.items():
             require_columns(table, name)
         catalog = catalog.with_tables(**redefined)
+        catalog.require(self._tables(catalog))
         used = {self.target, *self.scale, *self.encode, *self.leading}
         if self.holdout:
             used.add(self.holdout.column)
         if self.water_content:
             used.add(self.water_content.site)
-            catalog.require(["orchard"] if self.water_content.curves is None else [])
         if absent := sorted(used - set(self.panel.columns(catalog))):
             raise RecipeError(f"The panel of {self.name} has no columns {absent}")
         return catalog
 
+    def fingerprint(self, catalog: Catalog) -> str | None:
+        """A digest of the recipe, its SQL and its source files; None if any cannot be watched."""
+        catalog = catalog | self.locations.open(catalog.spark)
+        queries = [*self.sources.values(), *filter(None, [getattr(self.panel, "sql", None)])]
+        tables = set(self._tables(catalog)) - self.sources.keys()
+        tables |= {table for query in self.sources.values() for table in query.tables(catalog)}
+        if (sources := catalog.fingerprint(tables)) is None:
+            return None
+        inputs = [self.to_mapping(), sources, *(query.statement(catalog) for query in queries)]
+        return hashlib.sha256(json.dumps(inputs).encode()).hexdigest()
+
+    def to_mapping(self) -> dict[str, Any]:
+        """The whole recipe as :func:`load_recipe` reads it, less any database address."""
+        locations = self.locations.without_secrets().to_mapping()
+        return super().to_mapping() | {"loader": self.panel.loader, "locations": locations}
+
+    def _tables(self, catalog: Catalog) -> list[str]:
+        needs_orchards = self.water_content and self.water_content.curves is None
+        return [*self.panel.tables(catalog), *(["orchard"] if needs_orchards else [])]
+
     def column_order(self, columns: list[str]) -> list[str]:
         """``columns`` in the order in which they are stored."""
         return list(dict.fromkeys([SPLIT, SERIES, TIME_INDEX, *self.leading, *columns]))
@@ -162,6 +196,8 @@ def _read_with_parents(
     values = _with_query_texts(_parse(file), folder)
     if not isinstance(values, Mapping) or not isinstance(values.setdefault("panel", {}), Mapping):
         raise RecipeError(f"{source} and its panel must be a table of options each")
+    if isinstance(values.get("locations"), Mapping):
+        values["locations"] = _anchored(values["locations"], Path(str(folder)).resolve())
     if "extends" not in values:
         return values
     parent = _read_with_parents(values.pop("extends"), folder, (*children, source))
@@ -189,6 +225,18 @@ def _parse_yaml(text: str) -> dict[str, Any]:
         raise ValueError(error) from error
 
 
+def _anchored(locations: Mapping[str, Any], folder: Path) -> dict[str, Any]:
+    """Let the relative paths among a recipe's locations start at the recipe's own folder."""
+
+    def anchor(path: Any) -> Any:
+        return files.resolve(str(folder), path) if isinstance(path, str) else path
+
+    return {
+        key: [*map(anchor, value)] if key in PATH_LISTS and isinstance(value, list) else value
+        for key, value in locations.items()
+    }
+
+
 def _with_query_texts(value: Any, folder: Traversable) -> Any:
     """Read the SQL files that lie beside a recipe, so that its text is part of the recipe."""
     if not isinstance(value, Mapping):

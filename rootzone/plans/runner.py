@@ -5,7 +5,7 @@ import uuid
 from collections.abc import Mapping, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rootzone import files
@@ -31,25 +31,29 @@ def run_recipes(
 
     Every recipe is checked before any is built. Independent work runs side by side, and pooled
     recipes follow the datasets that they read. If the last run in this folder stopped midway, the
-    datasets that it finished from the same recipes are kept. After a run that ended, or without
-    ``resume``, everything is built afresh.
+    datasets that it finished are kept, provided that their recipe, SQL and source files are still
+    the same. Everything else is built afresh, as are datasets whose sources cannot be watched for
+    changes, and all datasets after a run that ended or without ``resume``.
     """
-    spark = catalog.spark
-    _check(catalog, recipes, output_dir)
+    spark, builder = catalog.spark, DatasetBuilder(catalog)
+    _check_names(spark, recipes, output_dir)
+    # Sources are fingerprinted before they are read, so a change during the run is noticed too.
+    digests = side_by_side(spark, *(partial(recipe.fingerprint, catalog) for recipe in recipes))
+    inputs = {recipe.name: digest for recipe, digest in zip(recipes, digests, strict=True)}
+    side_by_side(spark, *(partial(builder.sources, recipe) for recipe in recipes))
     progress_file = files.resolve(output_dir, _PROGRESS)
     unfinished = files.read_json(spark, progress_file).get("unfinished") if resume else None
     run = unfinished or uuid.uuid4().hex
     files.write_json(spark, progress_file, {"unfinished": run})
-    builder = DatasetBuilder(catalog)
 
     def stored(path: str) -> StoredDataset:
         return StoredDataset(spark, files.resolve(output_dir, path))
 
     def build(recipe: Recipe) -> None:
-        origin = {"run": run, "recipe": repr(recipe)}
+        origin = {"run": run, "inputs": inputs[recipe.name]}
         if recipe.pool_with:
             origin["pooled_with"] = stored(recipe.pool_with.dataset).build_id()
-        if _origin(stored(recipe.name)) == origin:
+        if origin["inputs"] and _origin(stored(recipe.name)) == origin:
             log.info("Keeping %s, which this run has already built", recipe.name)
         else:
             builder.build(recipe, output_dir, origin=origin)
@@ -79,12 +83,11 @@ def _origin(dataset: StoredDataset) -> dict[str, str]:
     return dataset.notes().get("origin", {}) if dataset.is_complete() else {}
 
 
-def _check(catalog: Catalog, recipes: Sequence[Recipe], output_dir: str) -> None:
+def _check_names(spark: SparkSession, recipes: Sequence[Recipe], output_dir: str) -> None:
     planned = {files.resolve(output_dir, recipe.name) for recipe in recipes}
     if not recipes or len(planned) < len(recipes):
         raise RecipeError("Give at least one recipe, and no two of the same name")
     for recipe in recipes:
-        recipe.open_sources(catalog)
         partner = recipe.pool_with and files.resolve(output_dir, recipe.pool_with.dataset)
         if partner and partner not in planned:
-            pooled.check_partner(StoredDataset(catalog.spark, partner))
+            pooled.check_partner(StoredDataset(spark, partner))

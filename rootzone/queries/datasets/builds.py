@@ -36,6 +36,21 @@ def build(
     return run_recipes(catalog, loaded, output_folder(spark, output_dir))[loaded[-1].name]
 
 
+def stored_or_built(
+    recipes: Sequence[str], spark: SparkSession, data_dir: str, dataset_dir: str | None
+) -> StoredDataset:
+    """The dataset at ``dataset_dir``; built from ``recipes`` in scratch space if none is given."""
+    return StoredDataset(spark, dataset_dir) if dataset_dir else build(recipes, spark, data_dir)
+
+
+def build_from_recipe(
+    recipe: str, spark: SparkSession, output_dir: str | None = None
+) -> StoredDataset:
+    """Run a recipe file that names all of its own sources."""
+    loaded, nothing = load_recipe(recipe), Catalog.from_frames(spark)
+    return run_recipes(nothing, [loaded], output_folder(spark, output_dir))[loaded.name]
+
+
 def panel_of(recipe: str, spark: SparkSession, data_dir: str) -> tuple[Panel, Recipe]:
     """The panel of the named recipe, and that recipe, for jobs that store no dataset."""
     builder = DatasetBuilder(Catalog.from_parquet(spark, data_dir), keep_rejects=False)

@@ -3,17 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rootzone.columns import SERIES, SPLIT, TIME_INDEX
+from rootzone.columns import SERIES, SPLIT, SPLITS, TIME_INDEX
 from rootzone.functions.text import composite_key
 from rootzone.functions.times import calendar_parts
+from rootzone.operators.cleaning import stack
 from rootzone.operators.encoding import decode, encode
 from rootzone.operators.scaling import scale, unscale
 from rootzone.plans import fusion, oranges, pooled
 from rootzone.plans.datasets import fit_codes, fit_ranges
 from rootzone.plans.recipes import load_recipe
-from rootzone.queries.datasets.builds import build, panel_of
+from rootzone.queries.datasets.builds import panel_of, stored_or_built
 from rootzone.sources.catalog import Catalog
-from rootzone.sources.datasets import StoredDataset
+from rootzone.sources.exports import export_dataset, export_paths
 from rootzone.sources.outputs import OutputFolder
 from rootzone.sources.schemas import DAILY_WEATHER_COLUMNS, PROBE_COLUMNS
 from rootzone.workspace import output_folder, side_by_side
@@ -58,11 +59,25 @@ def pooled_scaler_export(
     return _export(pooled.pool_state(orange, pear).coalesce(1), output_dir, "pooled_scaler")
 
 
-def _stored(
-    recipes: list[str], spark: SparkSession, data_dir: str, dataset_dir: str | None
-) -> StoredDataset:
-    """The dataset at ``dataset_dir``; built from ``recipes`` in scratch space if none is given."""
-    return StoredDataset(spark, dataset_dir) if dataset_dir else build(recipes, spark, data_dir)
+def training_split_export(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    dataset_dir: str | None = None,
+    name: str = "depth_profile_dataset",
+) -> DataFrame:
+    """Publish a dataset's splits, ranges and codes under fixed paths, and count what each holds."""
+    stored, paths = stored_or_built([name], spark, data_dir, dataset_dir), export_paths(name)
+
+    def describe(part: str, rows: DataFrame) -> DataFrame:
+        counts = [F.count("*").alias("n_entries")]
+        if part in SPLITS:
+            counts += [F.count_distinct(SERIES).alias("n_series")]
+            counts += [F.count(stored.notes()["target"]).alias("n_labels")]
+        return rows.agg(F.lit(part).alias("part"), F.lit(paths[part]).alias("path"), *counts)
+
+    exported = export_dataset(stored, name, output_folder(spark, output_dir))
+    return stack(*(describe(part, rows) for part, rows in exported.items()))
 
 
 def apply_saved_state(
@@ -72,7 +87,7 @@ def apply_saved_state(
 
     Nothing is fitted. A series or treatment that the dataset never saw gets a null code.
     """
-    stored, recipe = _stored([_DAILY], spark, data_dir, dataset_dir), load_recipe(_DAILY)
+    stored, recipe = stored_or_built([_DAILY], spark, data_dir, dataset_dir), load_recipe(_DAILY)
     catalog = Catalog.from_parquet(spark, data_dir)
     features = [*PROBE_COLUMNS, *DAILY_WEATHER_COLUMNS]
     days = (
@@ -88,7 +103,7 @@ def restore_original_units(
     spark: SparkSession, data_dir: str, dataset_dir: str | None = None
 ) -> DataFrame:
     """The stored daily dataset in real units and names, from its files alone."""
-    stored, recipe = _stored([_DAILY], spark, data_dir, dataset_dir), load_recipe(_DAILY)
+    stored, recipe = stored_or_built([_DAILY], spark, data_dir, dataset_dir), load_recipe(_DAILY)
     named = decode(stored.rows(), stored.dictionary(), recipe.encode)
     return unscale(named, stored.scaler(), recipe.scale).select(
         SPLIT, F.col(SERIES).alias("series_id"), TIME_INDEX, "date", "treatment", *recipe.scale
@@ -99,7 +114,8 @@ def pooled_original_units(
     spark: SparkSession, data_dir: str, dataset_dir: str | None = None
 ) -> DataFrame:
     """The pooled dataset's shared columns in real units and names, by each crop's own state."""
-    stored = _stored(["depth_profile_dataset", "pooled_dataset"], spark, data_dir, dataset_dir)
+    recipes = ["depth_profile_dataset", "pooled_dataset"]
+    stored = stored_or_built(recipes, spark, data_dir, dataset_dir)
     series = F.col(SERIES).alias("series_id")
     return pooled.restore(stored.rows(), stored, pooled.MEASURES).select(
         SPLIT, pooled.CROP, series, TIME_INDEX, "irrigation_treatment", *pooled.MEASURES

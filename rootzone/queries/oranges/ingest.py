@@ -12,7 +12,7 @@ from rootzone.operators.cleaning import stack
 from rootzone.operators.skew import join_totals
 from rootzone.plans import incremental, oranges
 from rootzone.sources.catalog import Catalog
-from rootzone.sources.deliveries import IRRIGATION_FILES, PROBE_FILES, screen_lines
+from rootzone.sources.deliveries import IRRIGATION_FILES, PROBE_FILES, describe_files, screen_lines
 from rootzone.sources.quarantine import REASON, store_screened
 from rootzone.sources.sql import SqlQuery
 from rootzone.workspace import materialize, output_folder
@@ -39,20 +39,15 @@ def irrigation_csv_ingest(
 def csv_delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each delivered file's good and bad lines, its missing columns, and what it is a copy of."""
     layouts = (PROBE_FILES, IRRIGATION_FILES)
-    deliveries = Catalog.from_parquet(spark, data_dir).table("csv_files")
+    deliveries = oranges.deliveries(Catalog.from_parquet(spark, data_dir))
     line_counts = (
         stack(*(screen_lines(deliveries, layout) for layout in layouts))
         .groupBy("file_name")
         .agg(F.count_if(F.isnull(REASON)).alias("n_accepted"), F.count(REASON).alias("n_rejected"))
     )
     missing = F.coalesce(*(F.when(each.covers(), each.missing_columns()) for each in layouts))
-    files = deliveries.where(any_of(layout.covers() for layout in layouts)).select(
-        "file_name",
-        "delivered_at",
-        F.array_join(missing, ",").alias("missing_columns"),
-        F.sha2("content", 256).alias("digest"),
-    )
-    files = materialize(files)
+    files = describe_files(deliveries.where(any_of(layout.covers() for layout in layouts)))
+    files = materialize(files.withColumn("missing_columns", F.array_join(missing, ",")))
     originals = files.groupBy("digest").agg(
         F.min_by("file_name", F.struct("delivered_at", "file_name")).alias("original")
     )

@@ -1,17 +1,33 @@
 """The source tables of a job, by name, wherever they are stored."""
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
+from dataclasses import dataclass
+from functools import cache, lru_cache, partial
+from threading import Lock
 from typing import Self
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from rootzone import files
 from rootzone.errors import SourceError
+from rootzone.operators.cleaning import stack
+from rootzone.sources.csv_files import read_deliveries
 from rootzone.sources.database import Database
-from rootzone.sources.schemas import SCHEMAS, conform, schema_of, without_nan
+from rootzone.sources.deliveries import CsvLayout
+from rootzone.sources.schemas import SCHEMAS, conform, require_columns, schema_of, without_nan
+from rootzone.workspace import side_by_side, unscoped
 
-# Opens a table by its name. It may use the declared schema, if one is given, to skip inference.
-Reader = Callable[[str, str | None], DataFrame]
+
+@dataclass(frozen=True)
+class Source:
+    """How to open a table, with or without a declared schema, and the files that hold it.
+
+    ``paths`` is None for a table whose storage cannot be watched for changes.
+    """
+
+    read: Callable[[str | None], DataFrame]
+    paths: Sequence[str] | None = None
 
 
 class Catalog:
@@ -20,39 +36,55 @@ class Catalog:
     ``first | second`` holds the tables of both, and those of ``second`` win.
     """
 
-    def __init__(self, spark: SparkSession, readers: Mapping[str, Reader]):
+    def __init__(self, spark: SparkSession, sources: Mapping[str, Source]):
         self.spark = spark
-        self._readers = dict(readers)
+        self._sources = dict(sources)
 
     @classmethod
     def from_parquet(cls, spark: SparkSession, folder: str) -> Self:
         """Every ``<table>.parquet`` in ``folder``, be it one file or a folder of files."""
-
-        def read(table: str, schema: str | None) -> DataFrame:
-            return spark.read.load(f"{folder}/{table}.parquet", "parquet", schema)
-
         names = files.list_names(spark, folder)
         tables = [name.removesuffix(".parquet") for name in names if name.endswith(".parquet")]
         if not tables:
             raise SourceError(f"There are no Parquet tables in {folder}")
-        return cls(spark, dict.fromkeys(tables, read))
+        return cls(spark, {t: _parquet_source(spark, t, f"{folder}/{t}.parquet") for t in tables})
 
     @classmethod
     def from_database(cls, spark: SparkSession, database: Database) -> Self:
         """Every table of a relational database, each read in parallel."""
 
-        def read(table: str, _: str | None) -> DataFrame:
-            return database.read(spark, table)
+        def source(table: str) -> Source:
+            return Source(lambda _: database.read(spark, table), database.paths())
 
-        return cls(spark, dict.fromkeys(database.tables(), read))
+        return cls(spark, {table: source(table) for table in database.tables()})
+
+    @classmethod
+    def from_csv(cls, spark: SparkSession, feeds: Mapping[CsvLayout, Sequence[str]]) -> Self:
+        """The files, folders or patterns of each feed, as the table ``csv_lines``."""
+        paths, reading = [path for listed in feeds.values() for path in listed], Lock()
+
+        @lru_cache(maxsize=1)
+        def lines_of(fingerprint: str) -> DataFrame:
+            with unscoped():
+                return stack(*(read_deliveries(spark, *feed) for feed in feeds.items() if feed[1]))
+
+        def read(_: str | None) -> DataFrame:
+            with reading:
+                return lines_of(files.fingerprint(spark, paths))
+
+        return cls(spark, {"csv_lines": Source(read, paths)} if paths else {})
 
     @classmethod
     def from_frames(cls, spark: SparkSession, **frames: DataFrame) -> Self:
         """Tables that the caller has opened, such as those of a metastore."""
-        return cls(spark, dict.fromkeys(frames, lambda table, _: frames[table]))
+
+        def source(frame: DataFrame) -> Source:
+            return Source(lambda _: frame)
+
+        return cls(spark, {table: source(frame) for table, frame in frames.items()})
 
     def __or__(self, other: Self) -> Self:
-        return type(self)(self.spark, self._readers | other._readers)
+        return type(self)(self.spark, self._sources | other._sources)
 
     def with_tables(self, **frames: DataFrame) -> Self:
         """This catalog with some tables added or replaced."""
@@ -61,21 +93,65 @@ class Catalog:
     @property
     def names(self) -> list[str]:
         """The names of all tables."""
-        return sorted(self._readers)
+        return sorted(self._sources)
+
+    @property
+    def delivery_table(self) -> str:
+        """The table of delivered CSV files: those on disk if there are any, else whole ones."""
+        return "csv_lines" if "csv_lines" in self._sources else "csv_files"
 
     def require(self, tables: Iterable[str]) -> None:
-        """Fail unless all of ``tables`` are present."""
-        if missing := sorted(set(tables) - set(self._readers)):
-            raise SourceError(f"Missing source tables: {', '.join(missing)}")
+        """Fail unless all of ``tables`` are present, each with all of its declared columns."""
+        tables = list(tables)
+        self._find(tables)
+        side_by_side(self.spark, *(partial(self._read, table) for table in tables))
 
     def table(self, name: str, extra: Sequence[str] = ()) -> DataFrame:
         """A table under its declared schema, if it has one, and with any ``extra`` measures."""
         if name not in SCHEMAS:
             return self.as_stored(name)
-        self.require([name])
-        return conform(self._readers[name](name, schema_of(name, extra)), name, extra)
+        return conform(self._read(name, extra), name, extra)
 
     def as_stored(self, name: str) -> DataFrame:
         """Any table with its own columns and types, and null for NaN. This is what SQL sees."""
-        self.require([name])
-        return without_nan(self._readers[name](name, None))
+        (source,) = self._find([name])
+        return without_nan(source.read(None))
+
+    def fingerprint(self, tables: Iterable[str]) -> str | None:
+        """A text that changes whenever one of ``tables`` does; None if that cannot be told."""
+        paths = [source.paths for source in self._find(list(tables))]
+        if None in paths:
+            return None
+        return files.fingerprint(self.spark, sorted({path for some in paths for path in some}))
+
+    def _find(self, tables: Sequence[str]) -> list[Source]:
+        if missing := sorted(set(tables) - set(self._sources)):
+            raise SourceError(f"Missing source tables: {', '.join(missing)}")
+        return [self._sources[table] for table in tables]
+
+    def _read(self, name: str, extra: Sequence[str] = ()) -> DataFrame:
+        (source,) = self._find([name])
+        if name not in SCHEMAS:
+            return source.read(None)
+        table = source.read(schema_of(name, extra))
+        require_columns(table, name)
+        return table
+
+
+def _parquet_source(spark: SparkSession, table: str, path: str) -> Source:
+    @cache
+    def check_stored_columns() -> None:
+        """Under a declared schema, Spark would read an absent column as nulls."""
+        try:
+            require_columns(spark.read.parquet(path), table)
+        except AnalysisException as error:
+            has_no_files = error.getCondition() == "UNABLE_TO_INFER_SCHEMA"
+            if not has_no_files:
+                raise
+
+    def read(schema: str | None) -> DataFrame:
+        if schema:
+            check_stored_columns()
+        return spark.read.load(path, "parquet", schema)
+
+    return Source(read, [path])

@@ -1,62 +1,105 @@
-"""CSV files on disk as a table of deliveries; see ``deliveries`` for reading their lines."""
+"""CSV files on disk as a table of numbered lines; see ``deliveries`` for reading their cells."""
 
+import posixpath
 from collections.abc import Sequence
+from urllib.parse import unquote
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from rootzone import files
 from rootzone.errors import SourceError
-from rootzone.operators.skew import join_totals
-from rootzone.sources.deliveries import CsvLayout
+from rootzone.operators.cleaning import stack
+from rootzone.sources.deliveries import CsvLayout, header_cells
+from rootzone.workspace import literal_table, materialize
 
-# A larger file is not read as one row, but by many tasks, in pieces of at most PIECE_LINES lines.
-WHOLE_FILE_BYTES = 16 * 2**20
-PIECE_LINES = 50_000
+_BLOCK = ["path", "offset"]
 
 
 def read_deliveries(spark: SparkSession, layout: CsvLayout, paths: Sequence[str]) -> DataFrame:
-    """The ``.csv`` files at ``paths`` (files, folders or patterns) as deliveries of ``layout``.
+    """Every line of the files that ``paths`` name or match, and of the ``.csv`` files below them.
 
-    Each piece of a large file is a delivery of its own, with a copy of the header, a name that ends
-    in ``#<byte offset>.<number>``, and its own line numbers.
+    Many tasks read a large file at once, and each line still gets its true number. A file is
+    named ``<layout folder>/<path>``, from the deepest folder that holds all of ``paths``. An empty
+    file has one empty line.
     """
-    reader = spark.read.options(recursiveFileLookup=True, pathGlobFilter="*.{csv,CSV}")
-    try:
-        whole = reader.load(list(paths), "binaryFile")
-        lines = reader.text(list(paths), lineSep="\n")
-    except AnalysisException as error:
-        raise SourceError(f"Some of the {layout.folder} files {list(paths)} are missing") from error
-    small = whole.where(F.col("length") <= WHOLE_FILE_BYTES).select(
-        "path", F.col("modificationTime").alias("modified"), F.col("content").cast("string")
-    )
-    large = _in_pieces(lines.where(F.col("_metadata.file_size") > WHOLE_FILE_BYTES))
-    return small.unionByName(large).select(
-        F.concat(F.lit(f"{layout.folder}/"), "path").alias("file_name"),
+    folders, singles = _expand(spark, layout, paths)
+    reader = spark.read.options(lineSep="\n", recursiveFileLookup=True)
+    scans = [reader.text([*map(files.without_wildcards, singles)])] if singles else []
+    if folders:
+        reader = reader.option("pathGlobFilter", "*.{csv,CSV}")
+        scans.append(reader.text([*map(files.without_wildcards, folders)]))
+
+    # Places are stored before they are used, so a retry cannot change them.
+    placed = materialize(stack(*map(_placed_lines, scans)))
+    blocks = materialize(_blocks(placed))
+    lines = placed.join(blocks, _BLOCK).withColumn("line_no", F.col("place") + F.col("shift"))
+    parents = [*folders, *map(posixpath.dirname, singles)]
+    root = posixpath.commonpath([files.path_within_store(spark, parent) for parent in parents])
+    return stack(lines, _empty_files(spark, scans, blocks)).select(
+        F.concat(F.lit(layout.folder), _below(root, F.col("path"))).alias("file_name"),
         F.col("modified").cast("timestamp_ntz").alias("delivered_at"),
-        F.make_valid_utf8("content").alias("content"),
+        "file_size",
+        "header",
+        "line_no",
+        "line",
     )
 
 
-def _in_pieces(lines: DataFrame) -> DataFrame:
-    # A scan always yields a file's lines in the same order, so their places survive a retry.
-    placed = lines.select(
+def _expand(
+    spark: SparkSession, layout: CsvLayout, paths: Sequence[str]
+) -> tuple[list[str], list[str]]:
+    """The folders and the single files that ``paths`` stand for. None is inside another."""
+    is_folder: dict[str, bool] = {}
+    for path in paths:
+        if not (matches := files.matching(spark, path)):
+            raise SourceError(f"There are no {layout.folder} files at {path}")
+        is_folder |= matches
+    prefixes = tuple(f"{path}/" for path in is_folder if is_folder[path])
+    outer = [path for path in is_folder if not path.startswith(prefixes)]
+    return [p for p in outer if is_folder[p]], [p for p in outer if not is_folder[p]]
+
+
+def _placed_lines(scan: DataFrame) -> DataFrame:
+    """Each line with the block of its file that a task read, and a number that counts on in it."""
+    return scan.select(
         F.col("_metadata.file_path").alias("path"),
-        F.col("_metadata.file_modification_time").alias("modified"),
         F.col("_metadata.file_block_start").alias("offset"),
+        F.col("_metadata.file_modification_time").alias("modified"),
+        F.col("_metadata.file_size"),
         F.monotonically_increasing_id().alias("place"),
-        "value",
+        F.make_valid_utf8("value").alias("line"),
     )
-    in_order = F.sort_array(F.collect_list(F.struct("place", "value")))["value"]
-    piece = F.struct("offset", F.floor(F.col("place") / PIECE_LINES).alias("number"))
-    pieces = placed.groupBy("path", "modified", piece.alias("piece")).agg(
-        F.array_join(in_order, "\n").alias("text")
+
+
+def _blocks(placed: DataFrame) -> DataFrame:
+    """For each block, its file's ``header`` and the ``shift`` from places to line numbers."""
+    blocks = placed.groupBy(*_BLOCK).agg(
+        F.count("*").alias("n_lines"), F.min(F.struct("place", "line")).alias("first")
+    )
+    in_file = Window.partitionBy("path").orderBy("offset")
+    lines_before = F.sum("n_lines").over(in_file) - F.col("n_lines")
+    return blocks.select(
+        *_BLOCK,
+        (lines_before + 1 - F.col("first.place")).alias("shift"),
+        F.first("first.line").over(in_file).alias("header"),
+    ).withColumn("header", header_cells(F.col("header")))
+
+
+def _empty_files(spark: SparkSession, scans: Sequence[DataFrame], blocks: DataFrame) -> DataFrame:
+    """One empty line for each file that Spark listed, but had no reason to open."""
+    listed = [(uri,) for scan in scans for uri in scan.inputFiles()]
+    unopened = literal_table(spark, listed, "uri string").join(
+        blocks, _below("/", F.col("uri")) == _below("/", F.col("path")), "left_anti"
     )
-    first_line = F.substring_index("text", "\n", 1).alias("header")
-    starts = pieces.groupBy("path").agg(F.min(F.struct("piece", first_line)).alias("start"))
-    header = F.when(F.col("piece") != F.col("start.piece"), F.col("start.header"))
-    return join_totals(pieces, starts, ["path"]).select(
-        F.format_string("%s#%d.%d", "path", "piece.offset", "piece.number").alias("path"),
-        "modified",
-        F.concat_ws("\n", header, "text").alias("content"),
+    rows = [(uri, files.modified_at(spark, unquote(uri))) for (uri,) in unopened.collect()]
+    return literal_table(spark, rows, "path string, modified timestamp").withColumns(
+        {"file_size": F.lit(0), "header": F.lit([""]), "line_no": F.lit(1), "line": F.lit("")}
     )
+
+
+def _below(root: str, uri: Column) -> Column:
+    """The part of an escaped ``uri`` that follows the folder ``root``, as plain text."""
+    escaped = F.regexp_replace(uri, r"\A[^:/]+:(//[^/]*)?", "")
+    path = F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))
+    return F.substr(path, F.lit(len(root.rstrip("/")) + 1))

@@ -14,6 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from rootzone.errors import SourceError
+from rootzone.operators.skew import shuffle_partitions
+from rootzone.workspace import literal_table
+
+# A range of row ids with too many rows is cut into at most this many, which tasks then examine.
+FAN_OUT = 256
+FETCH_ROWS = 10_000
+
+_ID_RANGE = "low bigint, high bigint"
 
 
 class Database(Protocol):
@@ -25,6 +33,9 @@ class Database(Protocol):
     def read(self, spark: SparkSession, table: str) -> DataFrame:
         """Every row of ``table``, exactly once."""
 
+    def paths(self) -> list[str] | None:
+        """The files that change whenever a table does; None if there are none to watch."""
+
 
 @dataclass(frozen=True)
 class JdbcDatabase:
@@ -34,7 +45,7 @@ class JdbcDatabase:
     connections. Rows with a null key are read too.
     """
 
-    url: str
+    url: str = field(repr=False)
     keys: Mapping[str, str]
     readers: int = 16
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
@@ -43,6 +54,9 @@ class JdbcDatabase:
         """The tables that have a key."""
         return list(self.keys)
 
+    def paths(self) -> None:
+        """A server's files cannot be watched."""
+
     def read(self, spark: SparkSession, table: str) -> DataFrame:
         """Every row of ``table``, with one task for each range of keys."""
         if table not in self.keys:
@@ -78,26 +92,63 @@ class SqliteDatabase:
         except sqlite3.DatabaseError as error:
             raise SourceError(f"There is no SQLite database at {self.path}") from error
 
+    def paths(self) -> list[str]:
+        """The file, and its log of changes that are not yet part of it."""
+        return [f"file:{Path(self.path).resolve()}{suffix}" for suffix in ("", "-wal")]
+
     def read(self, spark: SparkSession, table: str) -> DataFrame:
-        """Every row of ``table``. Tasks get equal shares, however sparse the row ids are."""
-        if table not in self.tables():
-            raise SourceError(f"The database {self.path} has no table {table}")
-        uri, share = self._uri, self.rows_per_task
+        """Every row of ``table``, streamed by tasks that each take some of its ``id_ranges``."""
+        uri, ranges = self._uri, self.id_ranges(spark, table)
         with closing(sqlite3.connect(uri, uri=True)) as connection:
             declared = connection.execute("SELECT name, type FROM pragma_table_info(?)", [table])
             schema = pa.schema([(name, _arrow_type(kind)) for name, kind in declared])
-            starts = list(_share_starts(connection, table, share))
         cells = ", ".join(_cell(column) for column in schema)
-        query = f"SELECT {cells} FROM {_quoted(table)} WHERE rowid >= ? ORDER BY rowid LIMIT ?"
+        query = f"SELECT {cells} FROM {_quoted(table)} WHERE rowid BETWEEN :low AND :high"
 
-        def fetch(tasks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             with closing(sqlite3.connect(uri, uri=True)) as reader:
-                for task in (task for batch in tasks for task in batch["id"].to_pylist()):
-                    rows = reader.execute(query, [starts[task], share]).fetchall()
-                    yield pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(schema)))
+                for bounds in (bounds for batch in batches for bounds in batch.to_pylist()):
+                    cursor = reader.execute(query, bounds)
+                    while rows := cursor.fetchmany(FETCH_ROWS):
+                        yield pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(schema)))
 
-        shares = spark.range(len(starts), numPartitions=max(len(starts), 1))
-        return shares.mapInArrow(fetch, from_arrow_schema(schema))
+        return ranges.mapInArrow(fetch, from_arrow_schema(schema))
+
+    def id_ranges(self, spark: SparkSession, table: str) -> DataFrame:
+        """Ranges of row ids with at most ``rows_per_task`` rows each, however sparse the ids are.
+
+        Only the least and greatest id are looked up here. Tasks then drop the ranges that are
+        empty and cut those that are crowded, until none can be too wide.
+        """
+        if table not in self.tables():
+            raise SourceError(f"The database {self.path} has no table {table}")
+        uri, share = self._uri, self.rows_per_task
+        within = f"FROM {_quoted(table)} WHERE rowid BETWEEN :low AND :high"
+        extremes = f"SELECT (SELECT min(rowid) {within}), (SELECT max(rowid) {within})"
+        one_too_many = f"SELECT 1 {within} LIMIT 1 OFFSET {share}"
+
+        def divide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            with closing(sqlite3.connect(uri, uri=True)) as reader:
+                for bounds in (bounds for batch in batches for bounds in batch.to_pylist()):
+                    low, high = reader.execute(extremes, bounds).fetchone()
+                    if low is None:
+                        continue
+                    width = high - low + 1
+                    if width > share and reader.execute(one_too_many, bounds).fetchone():
+                        width = max(share, -(-width // FAN_OUT))
+                    lows = range(low, high + 1, width)
+                    highs = [min(start + width - 1, high) for start in lows]
+                    yield pa.record_batch({"low": list(lows), "high": highs})
+
+        with closing(sqlite3.connect(uri, uri=True)) as connection:
+            ends = connection.execute(extremes, {"low": -(2**63), "high": 2**63 - 1}).fetchone()
+        least, greatest = (end or 0 for end in ends)
+        ranges, widest = literal_table(spark, [(least, greatest)], _ID_RANGE), greatest - least + 1
+        n_tasks = min(-(-widest // share), shuffle_partitions(spark))
+        while widest > share:
+            ranges = ranges.mapInArrow(divide, _ID_RANGE).repartition(n_tasks)
+            widest = -(-widest // FAN_OUT)
+        return ranges
 
 
 def _quoted(name: str) -> str:
@@ -117,12 +168,3 @@ def _arrow_type(declared: str) -> pa.DataType:
     if declared.startswith(("REAL", "FLOAT", "DOUBLE", "NUMERIC", "DECIMAL")):
         return pa.float64()
     return pa.string()
-
-
-def _share_starts(connection: sqlite3.Connection, table: str, share: int) -> Iterator[int]:
-    """The id of every ``share``-th row, found by stepping along the table's own index."""
-    step = f"SELECT rowid FROM {_quoted(table)} WHERE rowid >= ? ORDER BY rowid LIMIT 1 OFFSET ?"
-    found = connection.execute(step, [-(2**63), 0]).fetchone()
-    while found:
-        yield found[0]
-        found = connection.execute(step, [found[0], share]).fetchone()

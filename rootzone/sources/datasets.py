@@ -5,6 +5,7 @@ A dataset's folder holds ``_manifest.json``, which names the folder of the curre
     data/split=train, data/split=val, data/split=test    Parquet, in series and time order
     scaler, dictionary                                   JSON, one object to a line
     findings/<name>                                      Parquet: rejected lines, repeated keys...
+    recipe.json                                          the whole recipe, with the text of its SQL
 """
 
 import logging
@@ -34,6 +35,7 @@ class Dataset:
     dictionary: DataFrame
     counts: Mapping[str, int] = field(default_factory=dict)
     findings: Mapping[str, DataFrame] = field(default_factory=dict)
+    recipe: Mapping[str, Any] = field(default_factory=dict)
 
 
 def _split_folder(build: str, split: str) -> str:
@@ -63,6 +65,7 @@ class StoredDataset(OutputFolder):
             )
             for split in SPLITS:
                 files.make_folder(self.spark, _split_folder(writer.folder, split))
+            files.write_json(self.spark, f"{writer.folder}/recipe.json", dict(dataset.recipe))
             written = tally.result()
             writer.notes.update(notes, counts={**dataset.counts, **written})
         log.info("Wrote %d rows to %s: %s", sum(written.values()), self.location(), written)

@@ -1,7 +1,8 @@
 """Delivered CSV files, each read by its own header.
 
-A delivery is one row of ``file_name``, ``delivered_at`` and ``content``. Suppliers reorder, add and
-omit columns from file to file, so cells are matched to columns by name and never by position.
+Deliveries come as a ``csv_files`` table, with each file's whole ``content`` in one row, or as a
+``csv_lines`` table of files on disk. Suppliers reorder, add and omit columns from file to file, so
+cells are matched to columns by name and never by position.
 """
 
 from collections.abc import Callable, Sequence
@@ -21,6 +22,8 @@ from rootzone.sources.schemas import PROBE_COLUMNS
 # Files are dealt out to tasks in blocks of this many lines, so a huge file does not hold one up.
 BLOCK_LINES = 1_000
 
+_FILE = ("file_name", "delivered_at")
+
 
 @dataclass(frozen=True)
 class CsvColumn:
@@ -60,9 +63,9 @@ class CsvLayout:
         return F.col("file_name").startswith(f"{self.folder}/")
 
     def missing_columns(self) -> Column:
-        """The expected names that a delivery's header lacks, in ascending order."""
+        """The expected names that a file's ``header`` lacks, in ascending order."""
         expected = F.lit(sorted(column.header for column in self.columns))
-        return F.array_except(expected, _header(F.col("content")))
+        return F.array_except(expected, "header")
 
 
 PROBE_FILES = CsvLayout(
@@ -123,38 +126,48 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
     return quarantined(lines).select("file_name", "line_no", REASON, "line")
 
 
+def describe_files(deliveries: DataFrame) -> DataFrame:
+    """One row per file, with its ``header`` and a ``digest`` that only equal contents share."""
+    if "content" in deliveries.columns:
+        digest = F.sha2("content", 256).alias("digest")
+        return deliveries.select(*_FILE, header_cells(F.col("content")).alias("header"), digest)
+    halves = [F.bit_xor(F.xxhash64(F.lit(half), "line_no", "line")) for half in range(2)]
+    digest = F.concat_ws(":", F.max("file_size"), *halves).alias("digest")
+    return deliveries.groupBy(*_FILE, "header").agg(digest)
+
+
+def header_cells(content: Column) -> Column:
+    """The names in the first line of a file."""
+    first_line = F.regexp_replace(F.substring_index(content, "\n", 1), r"\A\uFEFF|\r\z", "")
+    return split_cells(first_line)
+
+
 def _numbered_lines(deliveries: DataFrame, layout: CsvLayout) -> DataFrame:
     """Data lines, each with its header's size and the ``places`` of the layout's columns."""
+    places = [(F.array_position("header", c.header) - 1).cast("int") for c in layout.columns]
+    of_file = [*_FILE, F.size("header").alias("header_size"), F.array(*places).alias("places")]
+    if "content" in deliveries.columns:
+        lines = _split_into_lines(deliveries, of_file)
+    else:
+        lines = deliveries.select(*of_file, "line_no", "line")
+    data_lines = lines.where((F.col("line_no") > 1) & ~F.col("line").isin("", "\r"))
+    return data_lines.withColumn("line", _without_carriage_return(F.col("line")))
+
+
+def _split_into_lines(whole_files: DataFrame, of_file: Sequence[Column | str]) -> DataFrame:
     lines = F.col("lines")
-    headed = deliveries.select(
-        "file_name",
-        "delivered_at",
-        _header(F.col("content")).alias("header"),
-        F.split("content", "\n").alias("lines"),
+    headed = whole_files.withColumns(
+        {"header": header_cells(F.col("content")), "lines": F.split("content", "\n")}
     )
-    places = [(F.array_position("header", c.header) - 1).cast("int") for c in layout.columns]
     starts = F.sequence(F.lit(1), F.size(lines), F.lit(BLOCK_LINES))
-    blocks = headed.select(
-        "file_name",
-        "delivered_at",
-        F.size("header").alias("header_size"),
-        F.array(*places).alias("places"),
-        F.posexplode(F.transform(starts, lambda start: F.slice(lines, start, BLOCK_LINES))).alias(
-            "block_no", "block"
-        ),
-    ).repartition("file_name", "block_no")
+    in_blocks = F.transform(starts, lambda start: F.slice(lines, start, BLOCK_LINES))
     return (
-        blocks.select("*", F.posexplode("block").alias("offset", "line"))
+        headed.select(*of_file, F.posexplode(in_blocks).alias("block_no", "block"))
+        .repartition("file_name", "block_no")
+        .select("*", F.posexplode("block").alias("offset", "line"))
         .withColumn("line_no", F.col("block_no").cast("long") * BLOCK_LINES + F.col("offset") + 1)
-        .where((F.col("line_no") > 1) & ~F.col("line").isin("", "\r"))
-        .withColumn("line", _without_carriage_return(F.col("line")))
     )
 
 
-def _header(content: Column) -> Column:
-    first_line = F.regexp_replace(F.substring_index(content, "\n", 1), r"\A\uFEFF|\r\z", "")
-    return split_cells(first_line)
-
-
 def _without_carriage_return(line: Column) -> Column:
     return F.when(line.endswith("\r"), F.substring(line, 1, F.length(line) - 1)).otherwise(line)

@@ -1,10 +1,11 @@
 """The declared schema of every source table."""
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, DataType, StructType
 
 from rootzone.errors import SourceError
 from rootzone.functions.logic import nan_to_null
@@ -48,6 +49,10 @@ SCHEMAS = {
     ),
     "vol_water_content": f"id bigint, tree_id string, datetime string, {_doubles(PROBE_COLUMNS)}",
     "csv_files": "file_name string, delivered_at timestamp_ntz, content string",
+    "csv_lines": (
+        "file_name string, delivered_at timestamp_ntz, file_size bigint, header array<string>, "
+        "line_no bigint, line string"
+    ),
     "trees": "tree_id string, plot_id string",
     "daily_meteo": f"date string, field_id string, {_doubles(DAILY_WEATHER_COLUMNS)}",
     "halfhourly_meteo": (
@@ -69,7 +74,7 @@ def conform(df: DataFrame, table: str, extra: Sequence[str] = ()) -> DataFrame:
     Casting gives join keys one type whatever their source, such as text for a plot number that a
     database stores as an integer. An ``extra`` measure that ``df`` lacks is null.
     """
-    declared = StructType.fromDDL(schema_of(table, extra))
+    declared = _parsed(schema_of(table, extra))
     if df.schema.simpleString() != declared.simpleString():
         require_columns(df, table)
         df = df.withColumns(dict.fromkeys(_absent(df, extra), F.lit(None)))
@@ -78,8 +83,8 @@ def conform(df: DataFrame, table: str, extra: Sequence[str] = ()) -> DataFrame:
 
 
 def require_columns(df: DataFrame, table: str) -> None:
-    """Fail unless ``df`` has every declared column of ``table``."""
-    if missing := _absent(df, StructType.fromDDL(SCHEMAS[table]).names):
+    """Fail unless ``df`` has every declared column of ``table``, with all of its fields."""
+    if missing := _absent_fields(df.schema, _parsed(SCHEMAS[table])):
         raise SourceError(f"Table {table} lacks the columns {missing}")
 
 
@@ -96,3 +101,19 @@ def without_nan(df: DataFrame) -> DataFrame:
 def _absent(df: DataFrame, columns: Sequence[str]) -> list[str]:
     found = {name.lower() for name in df.columns}
     return [name for name in columns if name.lower() not in found]
+
+
+def _absent_fields(found: DataType, declared: DataType) -> list[str]:
+    if isinstance(found, ArrayType) and isinstance(declared, ArrayType):
+        return _absent_fields(found.elementType, declared.elementType)
+    if not (isinstance(found, StructType) and isinstance(declared, StructType)):
+        return []
+    kinds = {field.name.lower(): field.dataType for field in found}
+    inner = {f.name: _absent_fields(kinds[f.name], f.dataType) for f in declared if f.name in kinds}
+    nested = [f"{name}.{part}" for name, parts in inner.items() for part in parts]
+    return [name for name in declared.names if name not in kinds] + nested
+
+
+@cache
+def _parsed(schema: str) -> StructType:
+    return StructType.fromDDL(schema)

@@ -31,9 +31,8 @@ class SqlQuery(Options):
 
         The tables are bound for this one statement, so the session's own views stay as they are.
         """
-        statement = _FINAL_SEMICOLON.sub("", self._statement(catalog))
-        words = set(re.findall(r"\w+", statement.lower()))
-        named = [name for name in catalog.names if name.lower() in words]
+        statement = _FINAL_SEMICOLON.sub("", self.statement(catalog))
+        named = self.tables(catalog)
         frames = {f"source_{name}": catalog.as_stored(name) for name in named}
         bindings = ", ".join(f"`{name}` AS (SELECT * FROM {{source_{name}}})" for name in named)
         if named:
@@ -44,7 +43,13 @@ class SqlQuery(Options):
         except AnalysisException as error:
             raise RecipeError(f"The query cannot run: {error.getMessage()}") from error
 
-    def _statement(self, catalog: Catalog) -> str:
+    def tables(self, catalog: Catalog) -> list[str]:
+        """The tables of the catalog that the query mentions."""
+        words = set(re.findall(r"\w+", self.statement(catalog).lower()))
+        return [name for name in catalog.names if name.lower() in words]
+
+    def statement(self, catalog: Catalog) -> str:
+        """The text of the query as it is now."""
         if not self.file:
             return self.text
         if not files.exists(catalog.spark, self.file):

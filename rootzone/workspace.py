@@ -73,6 +73,16 @@ def staging_scope() -> Iterator[None]:
             folder.remove()
 
 
+@contextmanager
+def unscoped() -> Iterator[None]:
+    """Keep the tables that are materialized inside the block until the application ends."""
+    token = _staged.set(None)
+    try:
+        yield
+    finally:
+        _staged.reset(token)
+
+
 def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A few parameter rows as a table whose size Spark knows and that needs no job to read."""
     struct = StructType.fromDDL(schema)

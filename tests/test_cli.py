@@ -2,15 +2,19 @@
 
 import sqlite3
 from contextlib import closing
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from rootzone.cli import main
+from rootzone.plans.recipes import load_recipe
 from rootzone.queries import plain_sql
 from rootzone.sources.datasets import StoredDataset
+from rootzone.sources.schemas import SCHEMAS
 from tests import awkward_study
-from tests.compare import assert_same_rows, run_sql
+from tests.compare import assert_same_rows, rows_of, run_sql
 
 EXAMPLES = Path(__file__).parents[1] / "examples"
 
@@ -62,6 +66,48 @@ def test_the_example_recipe_reads_a_table_for_each_kind_of_record(spark, awkward
     assert_same_rows(stored.rows(), run_sql(plain_sql.statements()[name], awkward_dir))
 
 
+@pytest.mark.whole_job
+def test_a_database_address_replaces_the_recipes_path_and_is_not_saved(spark, table, tmp_path):
+    # The password is made up; an in-process database accepts any.
+    address = "jdbc:derby:memory:oranges;create=true;password=made-up"
+    days = [(1, "2010-07-01"), (2, "2010-07-02"), (3, "2010-07-09"), (-1, "2010-07-01")]
+    rows = {
+        "vol_water_content": [(n, "1_1_5", day, n, n, n, n) for n, day in days],
+        "trees": [("1_1_5", "1"), ("unprobed", "1")],
+        "daily_meteo": [("never", "5", 1, 1, 1)],
+        "tree_swp": [(day, "1_1_5", -1, "3") for _, day in days[:2]],
+    }
+    for name in rows:
+        stored = table(SCHEMAS[name], *rows[name]).withColumn("N", F.monotonically_increasing_id())
+        stored.write.jdbc(address, name)
+    watered = "date,plot_id,field_id,treatment\n2010-07-02,1,5,3\n2010-07-02,1,5,1\nnever"
+    (tmp_path / "water.csv").write_text(watered)
+    (tmp_path / "empty.csv").touch()
+    (tmp_path / "unlisted.csv").write_text("tree_id,datetime\n1_1_5,2010-07-01")
+    (tmp_path / "own.toml").write_text(f"""
+        extends = "{EXAMPLES / "oranges_with_lineage.toml"}"
+        locations.databases = ["absent.db"]
+        locations.probe_csv = ["empty.csv"]
+        locations.irrigation_csv = ["water.csv"]
+    """)
+
+    command = ["build", f"{tmp_path}/own.toml", f"--output={tmp_path}/out"]
+    assert main(command) == 1 and not (tmp_path / "out").exists()
+    assert main([*command, f"--database={address}", *(f"--key={name}=N" for name in rows)]) == 0
+    dataset = StoredDataset(spark, f"{tmp_path}/out/fusion_daily_dataset")
+    assert rows_of(dataset.finding("source_lineage")) == [
+        ("daily_meteo", 1, 0, 0),
+        ("irrigation/water.csv", 2, 0, 1),
+        ("probes/empty.csv", 0, 0, 0),
+        ("tree_swp", 2, 1, 1),
+        ("trees", 2, 1, 1),
+        ("vol_water_content", 3, 1, 1),
+    ]
+    assert not any("made-up" in file.read_text() for file in tmp_path.glob("out/**/*.json"))
+    saved = load_recipe(f"{dataset.location()}/recipe.json")
+    assert saved == replace(load_recipe(f"{tmp_path}/own.toml"), locations=saved.locations)
+
+
 def test_a_query_result_can_be_saved(spark, awkward_dir, tmp_path):
     saved = tmp_path / "report"
     assert main(["query", "probe_loss_report", f"--tables={awkward_dir}", f"--save={saved}"]) == 0

@@ -74,6 +74,56 @@ def test_without_resuming_a_stopped_runs_work_is_done_again(awkward, tmp_path, m
     assert built == [PEARS.name] * 2
 
 
+def test_a_stopped_run_is_resumed_only_while_its_sources_are_unchanged(spark, tmp_path):
+    sources, output = awkward_study.tables(), f"{tmp_path}/out"
+    strict = tmp_path / "strict.toml"
+    strict.write_text(f'name = "strict"\nextends = "{PEARS.name}"\nwater_content.strict = true')
+
+    def run_until_the_strict_check() -> StoredDataset:
+        recipes = dict.fromkeys([PEARS.name, str(strict)], "depth")
+        with pytest.raises(DataQualityError):
+            builds.run_all_recipes(spark, str(tmp_path), output, recipes)
+        return StoredDataset(spark, f"{output}/{PEARS.name}")
+
+    awkward_study.write(sources, tmp_path)
+    first = run_until_the_strict_check().build_id()
+    assert run_until_the_strict_check().build_id() == first
+    awkward_study.write({"plot_log": sources["plot_log"].slice(0, 10)}, tmp_path)
+    rebuilt = run_until_the_strict_check()
+    assert rebuilt.build_id() != first
+    assert_same_rows(rebuilt.rows(), run_sql(SQL[PEARS.name], tmp_path))
+
+
+def test_a_fingerprint_follows_sql_and_csv_files_and_needs_files_to_watch(awkward, tmp_path):
+    query, delivery = tmp_path / "trees.sql", tmp_path / "drop" / "a.csv"
+    delivery.parent.mkdir()
+    query.write_text("SELECT * FROM trees")
+    recipe = replace(
+        POOLED,
+        sources={"trees": {"file": query.as_uri()}},
+        locations={"probe_csv": [str(delivery.parent)]},
+    )
+    seen = [recipe.fingerprint(awkward), recipe.fingerprint(awkward)]
+    for file, text in ((query, "SELECT * FROM trees LIMIT 0"), (delivery, "a"), (delivery, "a,b")):
+        file.write_text(text)
+        seen.append(recipe.fingerprint(awkward))
+    assert seen[0] == seen[1] and len(set(seen)) == 4
+    assert recipe.fingerprint(awkward.with_tables(trees=awkward.table("trees"))) is None
+
+
+def test_a_column_that_varies_by_depth_is_pivoted_or_refused(spark, table):
+    columns = "bed int, depth_cm int, day date, avg_moist double, avg_soil_temp double, salt double"
+    rows = [(1, depth, date(2009, 5, 1), -10, 9, depth / 10) for depth in (30, 60)]
+    catalog = Catalog.from_frames(spark, beds=table(columns, *rows))
+    options = depth.DepthOptions(
+        {"text": "SELECT * FROM beds"}, ["bed", "depth_cm"], "day", fills={}, min_rows=1
+    )
+    with pytest.raises(DataQualityError, match="salt varies by depth_cm"):
+        depth.build_panel(catalog, options)
+    panel = depth.build_panel(catalog, replace(options, extra_measures=["salt"]))
+    assert rows_of(panel.rows, "salt_30", "salt_60", "salt_90") == [(3, 6, None)]
+
+
 def test_the_files_of_a_split_are_in_series_and_time_order(strained, awkward_dir, tmp_path):
     dataset = build_dataset(Catalog.from_parquet(strained, awkward_dir), PEARS, str(tmp_path))
     for split in SPLITS:

@@ -34,6 +34,12 @@ def test_shipped_recipes_suit_the_declared_tables(awkward, name):
     assert recipe.name == name
 
 
+@pytest.mark.parametrize("name", shipped_recipes())
+def test_a_saved_recipe_loads_as_it_was(tmp_path, name):
+    (tmp_path / "saved.json").write_text(json.dumps(load_recipe(name).to_mapping()))
+    assert load_recipe(f"{tmp_path}/saved.json") == load_recipe(name)
+
+
 def test_a_recipe_states_only_what_differs_from_its_parent(changed):
     parent = load_recipe("fusion_subdaily_dataset")
     eight_hours = replace(parent.panel, bin_width=timedelta(hours=8))
@@ -90,6 +96,8 @@ def test_durations_have_a_number_and_a_unit():
         ({"panel": {"series": ["orchard_id"]}}, "no columns.*orchard_id"),
         ({"sources": {"trees": {}}}, "file or a text"),
         ({"sources": {"tree": {"text": "SELECT 1"}}}, "can only redefine"),
+        ({"lineage": True}, "daily weather"),
+        ({"locations": {"databases": "one.db"}}, "databases must be of type tuple"),
         ({"water_content": {}}, "needs the depth loader"),
         ({"pool_with": {"train": "a", "val": "b"}}, r"lacks the parameters \['test'\]"),
         ({"pool_with": {**SPLIT_PATHS, "val": "other/val"}}, "pool_with.val"),

@@ -1,23 +1,29 @@
 """Reading tables, delivered files, databases and SQL."""
 
+import os
 import sqlite3
+from bisect import bisect_left, bisect_right
 from contextlib import closing
-from datetime import date, datetime
+from datetime import UTC, date, datetime
 
 import pytest
 from pyspark.sql import functions as F
 
 from rootzone.errors import RecipeError, SourceError
+from rootzone.plans import oranges
+from rootzone.queries import plain_sql
+from rootzone.queries.index import all_queries
 from rootzone.sources import csv_files, deliveries
 from rootzone.sources.catalog import Catalog
 from rootzone.sources.database import JdbcDatabase, SqliteDatabase
-from rootzone.sources.deliveries import PROBE_FILES, rejected_lines, screen_lines
+from rootzone.sources.deliveries import IRRIGATION_FILES, PROBE_FILES, rejected_lines, screen_lines
 from rootzone.sources.extract import extract_tables
 from rootzone.sources.outputs import OutputFolder
 from rootzone.sources.quarantine import accepted, store_screened
 from rootzone.sources.schemas import SCHEMAS
 from rootzone.sources.sql import SqlQuery
-from tests.compare import rows_of
+from tests import awkward_study
+from tests.compare import assert_same_rows, rows_of, run_sql
 
 NOON = datetime(2010, 6, 27, 12)
 
@@ -78,32 +84,73 @@ def test_every_line_is_stored_once_as_accepted_or_quarantined(spark, awkward, tm
     assert rows_of(bad, "file_name", "line_no", "reason", "line") == rows_of(rejected_lines(lines))
 
 
-def test_files_on_disk_become_deliveries(spark, tmp_path):
+def test_files_on_disk_are_named_from_the_folder_that_holds_them_all(spark, tmp_path):
     file = tmp_path / "drop box" / "2010" / "é 1+1%.csv"
     file.parent.mkdir(parents=True)
     file.write_bytes("\ufefftree_id\r\né\r\n".encode())
     file.with_name("notes.txt").write_text("not a delivery")
-    found = csv_files.read_deliveries(spark, PROBE_FILES, [str(tmp_path / "drop box")])
-    assert rows_of(found, "file_name", "content") == [
-        (f"probes/file:{file}", "\ufefftree_id\r\né\r\n")
+    file.with_name("nothing é [1].csv").touch()
+    (tmp_path / "named.txt").write_text("a,b")
+    paths = [f"{tmp_path}/drop box", f"{tmp_path}/*/2010/*.csv", f"{tmp_path}/named.txt"]
+    found = csv_files.read_deliveries(spark, PROBE_FILES, paths)
+    assert rows_of(found, "file_name", "line_no", "header") == [
+        ("probes/drop box/2010/nothing é [1].csv", 1, [""]),
+        ("probes/drop box/2010/é 1+1%.csv", 1, ["tree_id"]),
+        ("probes/drop box/2010/é 1+1%.csv", 2, ["tree_id"]),
+        ("probes/named.txt", 1, ["a", "b"]),
     ]
     with pytest.raises(SourceError, match="absent.csv"):
         csv_files.read_deliveries(spark, PROBE_FILES, [str(tmp_path / "absent.csv")])
 
 
-def test_a_large_file_is_read_in_pieces_that_each_have_its_header(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(csv_files, "WHOLE_FILE_BYTES", 100)
-    monkeypatch.setattr(csv_files, "PIECE_LINES", 40)
-    session = spark.newSession()
-    session.conf.set("spark.sql.files.maxPartitionBytes", "2k")
-    large = ["\ufeffdatetime,tree_id", *(f"2010-06-27,{number}" for number in range(500))]
-    (tmp_path / "large.csv").write_bytes("\r\n".join(large).encode())
-    (tmp_path / "small.csv").write_text("tree_id,datetime\n500,2010-06-27\n")
-    found = csv_files.read_deliveries(session, PROBE_FILES, [str(tmp_path)])
-    sizes = dict(rows_of(found.select("file_name", F.length("content").alias("size"))))
-    assert len(sizes) == found.count() and max(sizes.values()) < 700
-    lines = screen_lines(found, PROBE_FILES)
-    assert rows_of(lines, "tree_id", "reason") == sorted((str(n), None) for n in range(501))
+@pytest.mark.whole_job
+@pytest.mark.parametrize("block_size", ["1k", "128m"])
+def test_files_on_disk_give_the_same_rows_however_they_are_split(
+    spark, study, tmp_path, monkeypatch, block_size
+):
+    revisions = [f"2010-06-27,{number % 7},{number}" for number in range(900)]
+    revisions[600:600] = ["", "never,1,1"]
+    long_file = "\r\n".join(["\ufeffdatetime,tree_id,vmc_10", *revisions])
+    delivered = [tuple(row.values()) for row in awkward_study.tables()["csv_files"].to_pylist()]
+    delivered += [("probes/long.csv", NOON, long_file), ("probes/more.csv", NOON, f"{long_file}\n")]
+    for name, delivered_at, content in delivered:
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_bytes(content.encode())
+        os.utime(tmp_path / name, (0, delivered_at.replace(tzinfo=UTC).timestamp()))
+
+    session, data_dir = spark.newSession(), study(csv_files=delivered)
+    session.conf.set("spark.sql.files.maxPartitionBytes", block_size)
+    whole = Catalog.from_parquet(session, data_dir)
+    feeds = {layout: [f"{tmp_path}/{layout.folder}"] for layout in (PROBE_FILES, IRRIGATION_FILES)}
+    on_disk = whole | Catalog.from_csv(session, feeds)
+    assert_same_rows(oranges.probe_lines(on_disk), oranges.probe_lines(whole))
+    rejected = rows_of(rejected_lines(oranges.probe_lines(on_disk)))
+    assert ("probes/long.csv", 603, "bad_datetime", "never,1,1") in rejected
+
+    monkeypatch.setattr(Catalog, "from_parquet", lambda *_: on_disk)
+    for name in ("irrigation_csv_ingest", "csv_delivery_audit", "probe_feeds_merge"):
+        expected = run_sql(plain_sql.statements()[name], data_dir)
+        assert_same_rows(all_queries()[name](session, data_dir), expected)
+
+
+@pytest.mark.parametrize(
+    "name", ["probe_readings_aligned", "run_all_recipes", "stream_probe_ingest"]
+)
+def test_a_parquet_table_that_lacks_a_column_stops_a_job_before_it_writes(spark, tmp_path, name):
+    sources, output = awkward_study.tables(), tmp_path / "out"
+    sources["vol_water_content"] = sources["vol_water_content"].drop_columns("vmc_70")
+    awkward_study.write(sources, tmp_path)
+    stores = [] if name == "probe_readings_aligned" else [str(output)]
+    with pytest.raises(SourceError, match="vol_water_content lacks the columns .'vmc_70'"):
+        all_queries()[name](spark, str(tmp_path), *stores)
+    assert not output.exists()
+
+
+def test_a_missing_field_of_a_nested_column_is_named(spark, table, tmp_path):
+    orchards = table(SCHEMAS["orchard"].replace("theta_r", "other"))
+    orchards.write.parquet(f"{tmp_path}/orchard.parquet")
+    with pytest.raises(SourceError, match="vg.theta_r"):
+        Catalog.from_parquet(spark, str(tmp_path)).table("orchard")
 
 
 @pytest.fixture
@@ -125,17 +172,25 @@ def sqlite_file(tmp_path):
     return path
 
 
-def test_sqlite_rows_are_shared_evenly_however_sparse_their_ids(spark, sqlite_file):
-    rows = SqliteDatabase(sqlite_file, rows_per_task=2).read(spark, 'odd "name')
-    assert rows_of(rows.withColumn("task", F.spark_partition_id())) == [
-        (-(2**63), "", 1, 0),
-        (1, None, None, 0),
-        (2, " é ", 2.5, 1),
-        (3, "x", 0, 1),
-        (2**63 - 1, "last", -1, 2),
+def test_sqlite_rows_survive_however_sparse_their_ids(spark, sqlite_file):
+    assert rows_of(SqliteDatabase(sqlite_file, rows_per_task=2).read(spark, 'odd "name')) == [
+        (-(2**63), "", 1),
+        (1, None, None),
+        (2, " é ", 2.5),
+        (3, "x", 0),
+        (2**63 - 1, "last", -1),
     ]
 
 
+def test_tasks_cut_clustered_sqlite_ids_into_small_ranges(spark, sqlite_file):
+    ids = [-(2**62), *range(3000), *range(10**12, 10**12 + 3 * 10**6, 1000), 2**62]
+    with closing(sqlite3.connect(sqlite_file)) as connection, connection:
+        connection.executemany("INSERT INTO trees (rowid) VALUES (?)", zip(ids))
+    ranges = SqliteDatabase(sqlite_file, rows_per_task=100).id_ranges(spark, "trees").collect()
+    sizes = [bisect_right(ids, high) - bisect_left(ids, low) for low, high in ranges]
+    assert sum(sizes) == len(ids) and max(sizes) <= 100
+
+
 def test_an_extract_has_the_declared_types_and_serves_as_a_source(spark, sqlite_file, tmp_path):
     database, folder = SqliteDatabase(sqlite_file), str(tmp_path / "extract")
     copies = extract_tables(spark, database, ["trees", "soil_moisture"], folder)
