@@ -5,10 +5,13 @@ from collections.abc import Sequence
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rootzone.columns import SERIES, SPLIT, TIME_INDEX, TRAIN
+from rootzone.functions.logic import any_of
+from rootzone.operators.scaling import scale, unscale
+from rootzone.sources.datasets import StoredDataset
 from rootzone.sources.outputs import OutputFolder
 from rootzone.workspace import evaluate
 
@@ -17,6 +20,7 @@ log = logging.getLogger(__name__)
 # Too small to move a fit; it only keeps duplicated features from making it singular.
 RIDGE = 1e-6
 _NOISE = 1e-6
+_RANGE_END = 1.000000001
 
 
 def fit_and_score(
@@ -34,9 +38,8 @@ def fit_and_score(
     and their ``errors`` by ``report_by``.
     """
     keys = list(dict.fromkeys([SPLIT, SERIES, TIME_INDEX, *report_by]))
-    finite = [F.when(F.abs(n) < float("inf"), F.col(n)).otherwise(0.0).alias(n) for n in features]
     labelled = rows.where(F.isnotnull(target)).select(
-        F.struct(*keys).alias("keys"), F.col(target).alias("label"), *finite
+        F.struct(*keys).alias("keys"), F.col(target).alias("label"), *map(_finite, features)
     )
     is_train = F.col("keys")[SPLIT] == TRAIN
     inputs = _informative(labelled.where(is_train), features)
@@ -44,7 +47,7 @@ def fit_and_score(
     output = OutputFolder(rows.sparkSession, folder)
     with output.replacing() as writer:
         if inputs:
-            examples = VectorAssembler(inputCols=inputs, outputCol="features").transform(labelled)
+            examples = _assembled(labelled, inputs)
             saved = f"{writer.folder}/model"
             LinearRegression(regParam=ridge).fit(examples.where(is_train)).save(saved)
             predicted = LinearRegressionModel.load(saved).transform(examples)
@@ -58,6 +61,51 @@ def fit_and_score(
     return output.read("predictions")
 
 
+class SavedModel(OutputFolder):
+    """A linear model, stored in one step with the ranges that its training rows were scaled by."""
+
+    def train(self, dataset: StoredDataset, target: str, features: Sequence[str]) -> None:
+        """Learn from the dataset's labelled train rows, in place of any older model."""
+        labelled = dataset.rows().where((F.col(SPLIT) == TRAIN) & F.isnotnull(target))
+        examples = labelled.select(F.col(target).alias("label"), *map(_finite, features))
+        inputs = _informative(examples, features)
+        with self.replacing() as writer:
+            if inputs:
+                model = LinearRegression(regParam=RIDGE).fit(_assembled(examples, inputs))
+                model.save(f"{writer.folder}/model")
+            writer.json("scaler", dataset.scaler().coalesce(1))
+            writer.notes.update(target=target, features=list(features), inputs=inputs)
+
+    def estimate(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """The ``keys`` of rows in real units, with the target's ``estimate`` in real units.
+
+        Nothing is fitted. A missing feature counts as the middle of its training range, and a row
+        is ``extrapolated`` if a feature lies outside that range. The estimate is null if there
+        were not two different labels to learn from.
+        """
+        notes, scaler = self.notes(), self.read("scaler")
+        target, features = notes["target"], notes["features"]
+        outside = any_of(F.abs(F.zeroifnull(name)) > _RANGE_END for name in features)
+        scaled = scale(rows, scaler, features).select(
+            *keys, outside.alias("extrapolated"), *map(_finite, features)
+        )
+        prediction = F.lit(None).cast("double")
+        if notes["inputs"]:
+            model = LinearRegressionModel.load(f"{self.location()}/model")
+            terms = zip(notes["inputs"], model.coefficients.tolist(), strict=True)
+            prediction = sum((F.col(name) * weight for name, weight in terms), model.intercept)
+        estimated = unscale(scaled.withColumn(target, prediction), scaler, [target])
+        return estimated.select(*keys, F.col(target).alias("estimate"), "extrapolated")
+
+
+def _finite(feature: str) -> Column:
+    return F.when(F.abs(feature) < float("inf"), F.col(feature)).otherwise(0.0).alias(feature)
+
+
+def _assembled(rows: DataFrame, inputs: Sequence[str]) -> DataFrame:
+    return VectorAssembler(inputCols=list(inputs), outputCol="features").transform(rows)
+
+
 def _informative(train: DataFrame, features: Sequence[str]) -> list[str]:
     """The features to fit on; none if there are no rows to learn from.
 

@@ -6,11 +6,13 @@ from pyspark.sql import functions as F
 from rootzone.columns import SERIES, SPLIT
 from rootzone.operators.cleaning import missing_flag
 from rootzone.operators.history import with_history
-from rootzone.plans import pooled
-from rootzone.plans.models import fit_and_score
+from rootzone.plans import fusion, oranges, pooled
+from rootzone.plans.models import SavedModel, fit_and_score
 from rootzone.plans.oranges import LABEL
 from rootzone.plans.recipes import load_recipe
 from rootzone.queries.datasets import builds
+from rootzone.sources.catalog import Catalog
+from rootzone.sources.outputs import OutputFolder
 from rootzone.sources.schemas import DAILY_WEATHER_COLUMNS, PROBE_COLUMNS
 from rootzone.workspace import materialize, output_folder
 
@@ -74,3 +76,26 @@ def holdout_label_model(
     rows = builds.fusion_holdout_dataset(spark, data_dir, folder)
     scored = fit_and_score(rows, LABEL, features, f"{folder}/holdout_label_model", report_by=[])
     return scored.drop(SPLIT)
+
+
+def tree_stress_estimates(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
+) -> DataFrame:
+    """Every tree's estimated water potential on each day with readings, measured or not, in MPa.
+
+    It uses the model saved at ``model_dir``. Without one, a model first learns from the daily
+    dataset's train rows, and is saved as ``tree_stress_model`` for later runs.
+    """
+    folder = output_folder(spark, output_dir)
+    if model_dir is None:
+        model_dir = f"{folder}/tree_stress_model"
+        dataset = builds.build(["fusion_daily_dataset"], spark, data_dir, folder)
+        SavedModel(spark, model_dir).train(dataset, LABEL, [*PROBE_COLUMNS, *DAILY_WEATHER_COLUMNS])
+    catalog, model = Catalog.from_parquet(spark, data_dir), SavedModel(spark, model_dir)
+    days = fusion.daily_table(oranges.probe_readings(catalog), catalog)
+    estimates = model.estimate(days, ["tree_id", "date"])
+    output = OutputFolder(spark, f"{folder}/tree_stress_estimates")
+    with output.replacing() as writer:
+        writer.parquet("estimates", estimates.withColumnRenamed("estimate", "estimate_mpa"))
+        writer.notes.update(model=model.location())
+    return output.read("estimates")

@@ -1,6 +1,6 @@
 """What the orange jobs drop, repeat or lack, and why."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rootzone.columns import SERIES
@@ -78,6 +78,43 @@ def probe_loss_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def probe_feed_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each depth of a tree in both probe feeds, where the files restate the database.
+
+    A feed's value at an instant is the mean of its readings there, without nulls and bad-reading
+    marks. Instants are counted by the feeds that have a value, and a difference is the file's
+    value less the database's.
+    """
+    readings = oranges.probe_readings(Catalog.from_parquet(spark, data_dir))
+    feeds = {feed: F.col("feed") == feed for feed in ("db", "csv")}
+    instants = readings.groupBy("tree_id", "read_at").agg(
+        *(F.bool_or(is_own).alias(feed) for feed, is_own in feeds.items()),
+        *(
+            F.avg(F.when(is_own, F.nullif(name, F.lit(oranges.SENTINEL)))).alias(f"{feed}_{name}")
+            for feed, is_own in feeds.items()
+            for name in PROBE_COLUMNS
+        ),
+    )
+
+    def compared(depth: int, name: str) -> Column:
+        stored, filed = F.col(f"db_{name}"), F.col(f"csv_{name}")
+        n_both = F.count(filed - stored)
+        return F.struct(
+            F.lit(depth).alias("depth_cm"),
+            (F.count(stored) - n_both).alias("n_db_only"),
+            (F.count(filed) - n_both).alias("n_csv_only"),
+            n_both.alias("n_both"),
+            F.avg(filed - stored).alias("mean_diff"),
+            F.max(F.abs(filed - stored)).alias("max_abs_diff"),
+        )
+
+    trees = instants.groupBy("tree_id").agg(
+        (F.bool_or("db") & F.bool_or("csv")).alias("in_both"),
+        F.array(*map(compared, PROBE_DEPTHS, PROBE_COLUMNS)).alias("depths"),
+    )
+    return trees.where("in_both").select("tree_id", F.inline("depths"))
+
+
 def weather_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily and the half-hourly weather source side by side, for each field and day."""
     catalog = Catalog.from_parquet(spark, data_dir)

@@ -4,20 +4,23 @@ Each ``.sql`` file holds one SELECT, and may use the source tables and any other
 """
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from importlib import resources
 from importlib.resources.abc import Traversable
 
 _PACKAGES = ("rootzone.queries", "rootzone.streaming")
 
 
-def statements() -> dict[str, str]:
-    """For each file, by name, a complete statement that needs only the source tables."""
+def statements(further: Mapping[str, str] | None = None) -> dict[str, str]:
+    """For each file, by name, a complete statement that needs only the source tables.
+
+    ``further`` SELECTs count as files of their names, in place of any that there are.
+    """
     selects = {
         file.name.removesuffix(".sql"): file.read_text(encoding="utf-8")
         for package in _PACKAGES
         for file in _sql_files(resources.files(package))
-    }
+    } | dict(further or {})
 
     def with_inputs(name: str) -> list[str]:
         words = set(re.findall(r"\w+", re.sub(r"--.*", "", selects[name]))) - {name}
