@@ -9,10 +9,12 @@ from datetime import UTC, datetime
 from typing import Any
 from urllib.parse import urlsplit
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from rootzone.errors import StorageError
+from rootzone.errors import SourceError, StorageError
 
 
 def _hadoop_class(spark: SparkSession, name: str):
@@ -98,6 +100,24 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def parquet_schema(spark: SparkSession, path: str) -> pa.Schema:
+    """The columns of one Parquet file, from its footer alone and without a Spark job."""
+    system, location = _locate(spark, path)
+    size, stream = system.getFileStatus(location).getLen(), system.open(location)
+
+    def last_bytes(count: int) -> bytes:
+        stream.seek(max(size - count, 0))
+        return bytes(stream.readAllBytes())
+
+    try:
+        if not (trailer := last_bytes(8)).endswith(b"PAR1"):
+            raise SourceError(f"{path} is not a Parquet file")
+        footer = last_bytes(int.from_bytes(trailer[:4], "little") + len(trailer))
+        return pq.read_schema(pa.BufferReader(footer))
+    finally:
+        stream.close()
+
+
 def read_json(spark: SparkSession, path: str) -> dict[str, Any]:
     """The object in a small JSON file; empty if there is no such file."""
     return json.loads(read_text(spark, path)) if exists(spark, path) else {}

@@ -75,7 +75,7 @@ def aggregate(
         raise RecipeError(f"The first or last value of {ordered} needs a time column")
     if ordered and _all_mergeable(measures) and not any(is_numeric(df, c) for c in ordered):
         # Picking a text by time makes Spark sort its input, so hash the bulk away first.
-        return _merge(_condense(df, keys, measures, time), keys, measures)
+        return _merge(_condense(_with_parts(df, measures), keys, measures, time), keys, measures)
     has_median = any(m.function == "median" for m in measures)
     crowded = crowded_groups(df, keys) if has_median else None
     if crowded is None:
@@ -96,9 +96,8 @@ def aggregate_pairs(
 ) -> DataFrame:
     """The result of :func:`aggregate` over ``df`` left-joined to ``covariates``.
 
-    Where the functions allow it, the pairs are never formed. Each side is reduced to sums and
-    counts per join key, and these are weighted by the other side's number of rows, so a logger
-    that floods one instant costs one joined row.
+    Where the functions allow it, the pairs are never formed. The covariates are reduced to sums
+    and counts per join key, so each row of ``df`` meets one row, and is weighted by its matches.
     """
     if not _all_mergeable(measures):
         return aggregate(attach_all(df, covariates, on), keys, measures, time)
@@ -107,11 +106,10 @@ def aggregate_pairs(
     # The covariates of one row share its time, so only their values decide first and last.
     by_value = {"first": "min", "last": "max"}
     untimed = [Measure(m.column, by_value.get(m.function, m.function), m.name) for m in joined]
-    pairs = _condense(df, [*keys, *on], own, time).join(
-        _condense(covariates, on, untimed).withColumnRenamed("_rows", "_matches"), list(on), "left"
-    )
-    weights = {m.name: F.coalesce("_matches", F.lit(1)) for m in own}
-    return _merge(pairs, keys, measures, weights | {m.name: F.col("_rows") for m in joined})
+    matches = _condense(_with_parts(covariates.dropna(subset=list(on)), untimed), on, untimed)
+    pairs = join_null_safe(df, matches, on, "left")
+    weighted = _with_parts(pairs, own, weight=F.coalesce("_rows", F.lit(1)))
+    return _merge(_condense(weighted, keys, measures, time), keys, measures)
 
 
 def _all_mergeable(measures: Sequence[Measure]) -> bool:
@@ -137,41 +135,42 @@ def _in_one_pass(
     return df.groupBy(*keys).agg(*(reduced(m).alias(m.name) for m in measures))
 
 
+def _with_parts(df: DataFrame, measures: Sequence[Measure], weight: Column | int = 1) -> DataFrame:
+    """Add what each row, counted ``weight`` times, contributes to each measure."""
+    parts = {}
+    for m in measures:
+        value = F.col(m.column)
+        if m.function != "count":
+            parts[f"_part_{m.name}"] = value * weight if m.function in _ADDITIVE else value
+        if m.function in _ADDITIVE:
+            parts[f"_count_{m.name}"] = F.when(value.isNotNull(), weight).otherwise(0)
+    return df.withColumns(parts)
+
+
 def _condense(
-    df: DataFrame, keys: Sequence[str], measures: Sequence[Measure], time: str | None = None
+    parts: DataFrame, keys: Sequence[str], measures: Sequence[Measure], time: str | None = None
 ) -> DataFrame:
-    """Partial results for :func:`_merge`: a row per key and candidate for first or last."""
-    groups = [F.col(key) for key in dict.fromkeys(keys)]
-    partials = [F.count("*").alias("_rows")]
+    """Add up parts for :func:`_merge`: a row per key and candidate for first or last."""
+    groups, partials = list(dict.fromkeys(keys)), [F.count("*").alias("_rows")]
     if time:
         partials += [F.min(time).alias("_first_time"), F.max(time).alias("_last_time")]
     for m in measures:
-        value, part = F.col(m.column), f"_part_{m.name}"
+        names = [name for name in (f"_part_{m.name}", f"_count_{m.name}") if name in parts.columns]
         if m.function in _IN_TIME_ORDER:
-            groups.append(value.alias(part))
-        elif m.function in _ADDITIVE:
-            partials.append(F.count(value).alias(f"_count_{m.name}"))
-            if m.function != "count":
-                partials.append(F.sum(value).alias(part))
+            groups += names
         else:
-            partials.append(_PLAIN[m.function](value).alias(part))
-    return df.groupBy(*groups).agg(*partials)
+            combine = F.sum if m.function in _ADDITIVE else _PLAIN[m.function]
+            partials += [combine(name).alias(name) for name in names]
+    return parts.groupBy(*groups).agg(*partials)
 
 
-def _merge(
-    partials: DataFrame,
-    keys: Sequence[str],
-    measures: Sequence[Measure],
-    weights: Mapping[str, Column] | None = None,
-) -> DataFrame:
+def _merge(partials: DataFrame, keys: Sequence[str], measures: Sequence[Measure]) -> DataFrame:
     def merged(measure: Measure) -> Column:
         part, count = F.col(f"_part_{measure.name}"), F.col(f"_count_{measure.name}")
         if measure.function in _IN_TIME_ORDER:
             return _by_time(measure.function, part, f"_{measure.function}_time")
         if measure.function not in _ADDITIVE:
             return _PLAIN[measure.function](part)
-        if weights:
-            part, count = part * weights[measure.name], count * weights[measure.name]
         if measure.function == "mean":
             return F.try_divide(F.sum(part), F.sum(count))
         return _PLAIN["sum"](part if measure.function == "sum" else count)

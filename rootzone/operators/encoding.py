@@ -9,8 +9,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rootzone.operators.ordering import number_rows
-from rootzone.workspace import literal_table, materialize
+from rootzone.operators.ordering import number_rows, position
+from rootzone.operators.skew import task_rows
+from rootzone.workspace import literal_table, materialize, materialize_with
 
 DICTIONARY_SCHEMA = "column_name string, category string, code bigint"
 
@@ -33,7 +34,12 @@ def fit_dictionary(df: DataFrame, columns: Sequence[str], order: Sequence[str])
         .groupBy("column_name", "category")
         .agg(F.min("first_seen").alias("first_seen"))
     )
-    coded = number_rows(materialize(values), ["column_name"], ["first_seen", "category"], "code")
+    values, totals = materialize_with(values, count=F.count("*"))
+    by_column, in_order = ["column_name"], ["first_seen", "category"]
+    if totals["count"] > task_rows(df.sparkSession):
+        coded = number_rows(values, by_column, in_order, "code")
+    else:
+        coded = values.withColumn("code", position(by_column, in_order))
     return materialize(coded.drop("first_seen"))
 
 

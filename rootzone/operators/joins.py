@@ -13,7 +13,7 @@ from rootzone.operators.skew import (
     shuffle_partitions,
     task_rows,
 )
-from rootzone.workspace import materialize
+from rootzone.workspace import materialize, materialize_with
 
 N_ROWS = "n_rows"
 
@@ -39,6 +39,17 @@ def attach_all(
     return ordinary.unionByName(_salted_matches(df, records, crowded, keys))
 
 
+def staged_records(records: DataFrame) -> tuple[DataFrame, Attach]:
+    """Store ``records``, with a plain join for them if they are too few to be crowded anywhere."""
+    stored, totals = materialize_with(records, count=F.count("*"))
+    too_few = totals["count"] <= task_rows(records.sparkSession)
+    return stored, _attach_plainly if too_few else attach_all
+
+
+def _attach_plainly(df: DataFrame, records: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    return df.join(records, list(keys), how)
+
+
 def _salted_matches(
     df: DataFrame, records: DataFrame, crowded: DataFrame, keys: list[str]
 ) -> DataFrame:

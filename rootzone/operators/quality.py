@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from rootzone.errors import DataQualityError
 from rootzone.functions.logic import all_of, first_match
 from rootzone.operators.joins import N_ROWS
+from rootzone.workspace import materialize_with
 
 log = logging.getLogger(__name__)
 
@@ -144,11 +145,12 @@ def rule_failures() -> Iterator[None]:
         raise DataQualityError(error.getMessageParameters()["errorMessage"]) from error
 
 
-def report_violations(violations: DataFrame, what: str, strict: bool) -> int:
-    """Count and log a table of violations. In strict mode, any violation is an error."""
-    count = violations.count()
+def report_violations(violations: DataFrame, what: str, strict: bool) -> tuple[DataFrame, int]:
+    """Store, count and log a table of violations. In strict mode, any violation is an error."""
+    violations, totals = materialize_with(violations, count=F.count("*"))
+    count = totals["count"]
     if count and strict:
         example = violations.first().asDict()
         raise DataQualityError(f"{count} {what}, such as {example}")
     log.log(logging.WARNING if count else logging.INFO, "%d %s", count, what)
-    return count
+    return violations, count

@@ -1,5 +1,6 @@
 """From a recipe to a stored dataset: build the panel, then split, encode, scale and write it."""
 
+from collections.abc import Sequence
 from dataclasses import replace
 from threading import Lock
 from typing import Any
@@ -8,7 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rootzone import files
+from rootzone.columns import SERIES, TIME_INDEX
 from rootzone.operators.encoding import encode, fit_dictionary
+from rootzone.operators.ordering import position
 from rootzone.operators.scaling import fit_scaler, scale
 from rootzone.operators.splits import HoldoutSplit, TimeSplit
 from rootzone.plans import depth, fusion, lineage, pooled
@@ -73,7 +76,7 @@ class DatasetBuilder:
             split_rows = choose_split(panel, recipe).assign(panel.rows)
             traced = lineage.source_lineage(self.sources(recipe), split_rows)
             panel = replace(panel, findings={**panel.findings, lineage.FINDING: traced})
-        dataset = prepare(panel, recipe)
+        dataset = prepare(panel, recipe, in_ranges=partner is None)
         if partner:
             dataset = pooled.pool(dataset, partner)
         stored = StoredDataset(spark, files.resolve(output_dir, recipe.name))
@@ -81,18 +84,33 @@ class DatasetBuilder:
         return stored
 
 
-def prepare(panel: Panel, recipe: Recipe) -> Dataset:
-    """Split the panel, encode it by all of its rows, and scale it by its training rows alone."""
+def prepare(panel: Panel, recipe: Recipe, in_ranges: bool = False) -> Dataset:
+    """Split the panel, encode it by all of its rows, and scale it by its training rows alone.
+
+    With ``in_ranges``, rows are partitioned for storage before a split by time doubles them.
+    """
     splitter = choose_split(panel, recipe)
-    rows, dictionary, scaler = side_by_side(
+    dictionary, scaler = side_by_side(
         panel.rows.sparkSession,
-        lambda: splitter.assign(panel.rows),
         lambda: fit_codes(panel, recipe),
         lambda: fit_scaler(panel.rows.where(splitter.is_train()), recipe.scale),
     )
-    rows = scale(encode(rows, dictionary, recipe.encode), scaler, recipe.scale)
-    rows = rows.select(recipe.column_order(rows.columns))
-    return Dataset(rows, scaler, dictionary, panel.counts, panel.findings, recipe.to_mapping())
+    in_ranges &= isinstance(splitter, TimeSplit)
+    if in_ranges:
+        coded = encode(panel.rows, dictionary, recipe.encode)
+        rows = splitter.assign(_partitioned_by_range(coded, panel.indexed_by))
+    else:
+        rows = encode(splitter.assign(panel.rows), dictionary, recipe.encode)
+    rows = scale(rows, scaler, recipe.scale).select(recipe.column_order(rows.columns))
+    notes = (panel.counts, panel.findings, recipe.to_mapping())
+    return Dataset(rows, scaler, dictionary, *notes, in_ranges)
+
+
+def _partitioned_by_range(rows: DataFrame, indexed_by: Sequence[str]) -> DataFrame:
+    """A time index that is still to be computed shares this shuffle, and needs none of its own."""
+    if not indexed_by:
+        return rows.repartitionByRange(SERIES, TIME_INDEX)
+    return rows.repartitionByRange(SERIES).withColumn(TIME_INDEX, position([SERIES], indexed_by))
 
 
 def fit_codes(panel: Panel, recipe: Recipe) -> DataFrame:

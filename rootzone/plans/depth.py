@@ -231,9 +231,10 @@ def convert_panel(
 ) -> Panel:
     """The panel with ``columns`` as water content. Filled values are converted like any other."""
     curves = conversion.table(catalog)
-    lacking = sites_without_curve(panel.rows, curves, conversion.site)
-    n_lacking = quality.report_violations(
-        lacking, "orchards without usable soil parameters", conversion.strict
+    lacking, n_lacking = quality.report_violations(
+        sites_without_curve(panel.rows, curves, conversion.site),
+        "orchards without usable soil parameters",
+        conversion.strict,
     )
     rows = to_water_content(panel.rows, curves, conversion.site, columns).drop(HAS_CURVE)
     return replace(

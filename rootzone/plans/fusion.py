@@ -2,24 +2,25 @@
 
 import logging
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
-from datetime import timedelta
+from dataclasses import dataclass, field, replace
+from datetime import date, timedelta
 from functools import partial
 from typing import ClassVar, Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rootzone.columns import SERIES, TIME_INDEX
 from rootzone.errors import RecipeError, SourceError
+from rootzone.functions.logic import all_of
 from rootzone.functions.text import composite_key
 from rootzone.functions.times import HALF_HOUR, at_noon, calendar_parts
 from rootzone.operators import aggregation, quality
 from rootzone.operators.cleaning import fill_constants, null_below, stack
 from rootzone.operators.grids import BinGrid, check_width
-from rootzone.operators.joins import attach_all, attach_one
-from rootzone.operators.ordering import number_rows
-from rootzone.operators.skew import group_sizes, heaviest_groups
+from rootzone.operators.joins import Attach, attach_all, attach_one, staged_records
+from rootzone.operators.ordering import number_rows, position
+from rootzone.operators.skew import crowded_groups, group_sizes, heaviest_groups
 from rootzone.operators.splits import label_bounds, trim_to_labels
 from rootzone.options import Options
 from rootzone.plans import oranges
@@ -34,7 +35,7 @@ from rootzone.sources.schemas import (
     PROBE_COLUMNS,
     measure_columns,
 )
-from rootzone.workspace import evaluate, materialize, side_by_side
+from rootzone.workspace import materialize, materialize_with, side_by_side
 
 log = logging.getLogger(__name__)
 
@@ -212,19 +213,21 @@ def readings_with_weather(readings: DataFrame, weather: DataFrame) -> DataFrame:
     )
 
 
-def with_irrigation(rows: DataFrame, lines: DataFrame) -> DataFrame:
+def with_irrigation(rows: DataFrame, lines: DataFrame, attach: Attach = attach_all) -> DataFrame:
     """Give every row its day's whole ``irr_mm``, or 0, from screened irrigation lines."""
-    irrigated = attach_all(rows, oranges.irrigation(lines), oranges.IRRIGATION_KEYS)
+    irrigated = attach(rows, oranges.irrigation(lines), oranges.IRRIGATION_KEYS, "left")
     return fill_constants(irrigated, {"irr_mm": 0.0})
 
 
-def with_labels(rows: DataFrame, labels: DataFrame, grid: BinGrid | None = None) -> DataFrame:
+def with_labels(
+    rows: DataFrame, labels: DataFrame, grid: BinGrid | None = None, attach: Attach = attach_all
+) -> DataFrame:
     """Attach labels by tree, treatment and day; on a grid, to the bin that holds its noon."""
     labels = labels.withColumn("measured_at", at_noon(F.col("date")))
     if grid is None:
-        return attach_all(rows, labels, ["tree_id", "date", "treatment"])
+        return attach(rows, labels, ["tree_id", "date", "treatment"], "left")
     binned = grid.assign(labels.drop("date"), "measured_at", "datetime")
-    return attach_all(rows, binned, ["tree_id", "datetime", "treatment"])
+    return attach(rows, binned, ["tree_id", "datetime", "treatment"], "left")
 
 
 def build_panel(catalog: Catalog, options: FusionOptions, keep_rejects: bool = False) -> Panel:
@@ -234,77 +237,83 @@ def build_panel(catalog: Catalog, options: FusionOptions, keep_rejects: bool = F
     """
     # Whatever is read more than once is parsed only once.
     lines = oranges.probe_lines(catalog, options.extra_probes)
-    probe_lines, irrigation_lines, labels = side_by_side(
+    probe_lines, (irrigation_lines, attach_water), (labels, attach_labels) = side_by_side(
         catalog.spark,
         lambda: materialize(lines) if keep_rejects else lines,
-        lambda: materialize(oranges.irrigation_lines(catalog)),
-        lambda: materialize(oranges.labels(catalog)),
+        lambda: staged_records(oranges.irrigation_lines(catalog)),
+        lambda: staged_records(oranges.labels(catalog)),
     )
     readings = stack(
         oranges.database_readings(catalog, options.treatments, options.extra_probes),
         oranges.file_readings(accepted(probe_lines)),
     )
-    labelled = _labelled_rows(readings, labels, catalog, options)
-    joined = materialize(with_irrigation(labelled, irrigation_lines))
+    rows, grid = _at_grain(readings, catalog, options)
+    rows = with_labels(rows, labels, grid, attach_labels)
+    rows = with_irrigation(rows, irrigation_lines, attach_water)
 
-    (repeated, n_repeated), (rows, n_outliers) = side_by_side(
+    label, floor = F.when(_has_weather(options), F.col(LABEL)), options.label_floor
+    joined, bounds = materialize_with(
+        rows, n_outliers=F.count_if(label < floor), **label_bounds(options.time, label >= floor)
+    )
+    n_outliers = bounds.pop("n_outliers")
+    log.info("%d labels below %s were blanked as outliers", n_outliers, floor)
+    (repeated, n_repeated), panel = side_by_side(
         catalog.spark,
         partial(_check_keys, joined, options),
-        partial(_trim_and_index, joined, options),
+        partial(_trim_and_index, joined, options, bounds),
     )
     findings = {"repeated_keys": repeated}
     if keep_rejects:
         findings["rejected_lines"] = stack(*map(rejected_lines, (probe_lines, irrigation_lines)))
-    by_time = ("tree_id", options.row_time)
-    return Panel(
-        rows.select(options.columns(catalog)),
-        order=(*options.series, TIME_INDEX) if options.keeps_readings else by_time,
-        counts={"repeated_keys": n_repeated, "outlier_labels": n_outliers},
-        findings=findings,
+    counts = {"repeated_keys": n_repeated, "outlier_labels": n_outliers}
+    return replace(
+        panel, rows=panel.rows.select(options.columns(catalog)), counts=counts, findings=findings
     )
 
 
-def _labelled_rows(
-    readings: DataFrame, labels: DataFrame, catalog: Catalog, options: FusionOptions
-) -> DataFrame:
-    """Readings at the grain that the options ask for, with plots, weather and labels."""
+def _at_grain(
+    readings: DataFrame, catalog: Catalog, options: FusionOptions
+) -> tuple[DataFrame, BinGrid | None]:
+    """Readings at the grain that the options ask for, with plots and weather, and their grid."""
     if options.is_daily:
-        return with_labels(daily_table(readings, catalog, options.extra_weather), labels)
+        return daily_table(readings, catalog, options.extra_weather), None
     shifts = {correction.id: correction.shift for correction in options.corrections}
     raw_weather = catalog.table("halfhourly_meteo", options.extra_weather)
     weather = oranges.halfhourly_weather(raw_weather, shifts)
     if options.keeps_readings:
         rows = readings_with_weather(readings_with_plots(readings, catalog), weather)
-        return with_labels(rows, labels, BinGrid(HALF_HOUR))
+        return rows, BinGrid(HALF_HOUR)
     grid = BinGrid.fit(readings, ["tree_id"], "slot", options.bin_width)
-    rows = tree_bins(readings, weather, grid, options.measures)
-    return with_labels(with_plots(rows, catalog), labels, grid)
+    return with_plots(tree_bins(readings, weather, grid, options.measures), catalog), grid
+
+
+def _has_weather(options: FusionOptions) -> Column:
+    required = () if options.is_daily else options.required_weather
+    return all_of([F.lit(True), *map(F.isnotnull, required)])
 
 
 def _check_keys(joined: DataFrame, options: FusionOptions) -> tuple[DataFrame, int]:
     """The keys that repeat for a reason other than having several labels, and their number."""
     keys = ["tree_id", options.row_time, "treatment"]
     per_label = quality.repeated_keys(joined, [*keys, "measured_at", LABEL])
-    repeated = materialize(per_label.drop("measured_at", LABEL).distinct())
-    return repeated, quality.report_violations(repeated, "repeated tree-time keys", options.strict)
-
-
-def _trim_and_index(joined: DataFrame, options: FusionOptions) -> tuple[DataFrame, int]:
-    """The finished rows, and the number of labels that were blanked as outliers."""
-    if not options.is_daily:
-        joined = joined.dropna(subset=list(options.required_weather))
-    label, time = F.col(LABEL), options.time
-    summary = evaluate(
-        joined,
-        n_outliers=F.count_if(label < options.label_floor),
-        **label_bounds(time, label >= options.label_floor),
-    )
-    n_outliers = summary.pop("n_outliers")
-    log.info("%d labels below %s were blanked as outliers", n_outliers, options.label_floor)
-    rows = trim_to_labels(
-        null_below(joined, LABEL, options.label_floor), time, options.look_back, **summary
-    )
+    repeated = per_label.drop("measured_at", LABEL).distinct()
+    return quality.report_violations(repeated, "repeated tree-time keys", options.strict)
+
+
+def _trim_and_index(
+    joined: DataFrame, options: FusionOptions, bounds: Mapping[str, date | None]
+) -> Panel:
+    """The finished rows, from before the first of the ``bounds`` to the last."""
+    rows = null_below(joined.where(_has_weather(options)), LABEL, options.label_floor)
+    rows = trim_to_labels(rows, options.time, options.look_back, **bounds)
     rows = rows.withColumns(calendar_parts(F.col(options.row_time), *options.calendar))
     rows = fill_constants(rows, options.fills).withColumn(SERIES, composite_key(*options.series))
-    order = _READING_ORDER if options.keeps_readings else [options.row_time]
-    return number_rows(rows, [SERIES], [*order, LABEL, "irr_mm"], TIME_INDEX), n_outliers
+    ties = (LABEL, "irr_mm")
+    if options.keeps_readings:
+        indexed = number_rows(rows, [SERIES], [*_READING_ORDER, *ties], TIME_INDEX)
+        return Panel(indexed, order=(*options.series, TIME_INDEX))
+    by_tree, in_series = ("tree_id", options.row_time), (options.row_time, *ties)
+    if crowded_groups(rows, [SERIES]) is not None:
+        return Panel(number_rows(rows, [SERIES], in_series, TIME_INDEX), by_tree)
+    indexed = rows.withColumn(TIME_INDEX, position([SERIES], in_series))
+    return Panel(indexed, by_tree, indexed_by=in_series)

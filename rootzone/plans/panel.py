@@ -13,9 +13,13 @@ class Panel:
     ``rows`` is cheap to read again, and has the series id as text and ``time_idx``. ``order`` names
     the columns by which categories count as appearing first. ``counts`` and ``findings`` say what
     was dropped or looked wrong on the way.
+
+    ``indexed_by`` is given if ``time_idx`` is not stored yet, and is simply each row's position by
+    those columns in a series that fits into one task.
     """
 
     rows: DataFrame
     order: tuple[str, ...]
     counts: Mapping[str, int] = field(default_factory=dict)
     findings: Mapping[str, DataFrame] = field(default_factory=dict)
+    indexed_by: tuple[str, ...] = ()

@@ -122,7 +122,7 @@ class Recipe(Options):
         catalog = catalog | self.locations.open(catalog.spark)
         redefined = {name: sql.run(catalog) for name, sql in self.sources.items()}
         for name, table in redefined.items():
-            require_columns(table, name)
+            require_columns(table.schema, name)
         catalog = catalog.with_tables(**redefined)
         catalog.require(self._tables(catalog))
         used = {self.target, *self.scale, *self.encode, *self.leading}

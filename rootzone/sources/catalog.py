@@ -5,9 +5,11 @@ from dataclasses import dataclass
 from functools import cache, lru_cache, partial
 from threading import Lock
 from typing import Self
+from urllib.parse import unquote
 
-from pyspark.errors import AnalysisException
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from rootzone import files
 from rootzone.errors import SourceError
@@ -18,6 +20,9 @@ from rootzone.sources.deliveries import CsvLayout
 from rootzone.sources.schemas import SCHEMAS, conform, require_columns, schema_of, without_nan
 from rootzone.workspace import side_by_side, unscoped
 
+# The columns of a Parquet table are checked in up to this many files, from its first to its last.
+CHECKED_FILES = 64
+
 
 @dataclass(frozen=True)
 class Source:
@@ -134,7 +139,7 @@ class Catalog:
         if name not in SCHEMAS:
             return source.read(None)
         table = source.read(schema_of(name, extra))
-        require_columns(table, name)
+        require_columns(table.schema, name)
         return table
 
 
@@ -142,12 +147,12 @@ def _parquet_source(spark: SparkSession, table: str, path: str) -> Source:
     @cache
     def check_stored_columns() -> None:
         """Under a declared schema, Spark would read an absent column as nulls."""
-        try:
-            require_columns(spark.read.parquet(path), table)
-        except AnalysisException as error:
-            has_no_files = error.getCondition() == "UNABLE_TO_INFER_SCHEMA"
-            if not has_no_files:
-                raise
+        declared = spark.read.load(path, "parquet", SCHEMAS[table])
+        uris = sorted(declared.inputFiles())
+        for uri in {*uris[:: len(uris) // CHECKED_FILES + 1], *uris[-1:]}:
+            stored = files.parquet_schema(spark, unquote(uri))
+            wanted = pa.schema(field for field in stored if field.name.lower() in declared.columns)
+            require_columns(from_arrow_schema(wanted), table)
 
     def read(schema: str | None) -> DataFrame:
         if schema:

@@ -28,7 +28,10 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Dataset:
-    """Split, encoded and scaled rows, with their fitted state and what was noticed on the way."""
+    """Split, encoded and scaled rows, with their fitted state and what was noticed on the way.
+
+    ``in_ranges`` says that the rows are already partitioned by ranges of series and time.
+    """
 
     rows: DataFrame
     scaler: DataFrame
@@ -36,6 +39,7 @@ class Dataset:
     counts: Mapping[str, int] = field(default_factory=dict)
     findings: Mapping[str, DataFrame] = field(default_factory=dict)
     recipe: Mapping[str, Any] = field(default_factory=dict)
+    in_ranges: bool = False
 
 
 def _split_folder(build: str, split: str) -> str:
@@ -47,8 +51,9 @@ class StoredDataset(OutputFolder):
 
     def write(self, dataset: Dataset, **notes: Any) -> None:
         """Store ``dataset`` in place of the older one, and record ``notes`` with it."""
+        rows = dataset.rows
         tally = Tally(
-            dataset.rows.repartitionByRange(SERIES, TIME_INDEX),
+            rows if dataset.in_ranges else rows.repartitionByRange(SERIES, TIME_INDEX),
             **{f"{split}_rows": F.count_if(F.col(SPLIT) == split) for split in SPLITS},
         )
         in_order = tally.rows.sortWithinPartitions(SPLIT, SERIES, TIME_INDEX)

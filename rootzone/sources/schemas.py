@@ -76,15 +76,15 @@ def conform(df: DataFrame, table: str, extra: Sequence[str] = ()) -> DataFrame:
     """
     declared = _parsed(schema_of(table, extra))
     if df.schema.simpleString() != declared.simpleString():
-        require_columns(df, table)
+        require_columns(df.schema, table)
         df = df.withColumns(dict.fromkeys(_absent(df, extra), F.lit(None)))
         df = df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in declared])
     return without_nan(df)
 
 
-def require_columns(df: DataFrame, table: str) -> None:
-    """Fail unless ``df`` has every declared column of ``table``, with all of its fields."""
-    if missing := _absent_fields(df.schema, _parsed(SCHEMAS[table])):
+def require_columns(found: StructType, table: str) -> None:
+    """Fail unless ``found`` has every declared column of ``table``, with all of its fields."""
+    if missing := _absent_fields(found, _parsed(SCHEMAS[table])):
         raise SourceError(f"Table {table} lacks the columns {missing}")
 
 

@@ -116,6 +116,12 @@ class Tally:
             return evaluate(self._df, **self._totals)
 
 
+def materialize_with(df: DataFrame, **totals: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """:func:`materialize`, and the ``totals`` of ``df`` from that same pass."""
+    tally = Tally(df, **totals)
+    return materialize(tally.rows), tally.result()
+
+
 def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent actions at once, so that small ones use the cores a large one leaves idle."""
     in_session = [inheritable_thread_target(spark)(action) for action in actions]

@@ -46,10 +46,12 @@ def test_rules_pivot_and_blackout_share_one_partitioning(spark, sample_dir):
     assert last_stage.count("Window [") == 2
 
 
-def test_readings_are_reduced_before_they_meet_the_weather(strained, awkward_dir):
+def test_readings_meet_reduced_weather_and_are_hashed_straight_into_bins(strained, awkward_dir):
     plan = plan_of(QUERIES["tree_binned_table"](strained, awkward_dir))
-    between_shuffle_and_feeds = plan.split("Union")[0].rsplit("Exchange", 1)[1]
-    assert "HashAggregate" in between_shuffle_and_feeds
+    above_feeds, below = plan.split("Union")
+    steps = re.findall("Exchange|Join|HashAggregate|SortAggregate", above_feeds)[::-1]
+    assert steps[:5] == ["Exchange", "Join", "HashAggregate", "Exchange", "HashAggregate"]
+    assert "HashAggregate" in below
 
 
 def test_each_time_text_is_parsed_once(spark, awkward_dir):

@@ -123,8 +123,9 @@ def test_one_dark_row_blacks_out_its_whole_series(table):
 def test_repeated_keys_stop_only_a_strict_run(table):
     repeated = quality.repeated_keys(table("k int", (1,), (1,), (2,), (None,), (None,)), ["k"])
     assert rows_of(repeated) == [(None, 2), (1, 2)]
-    assert quality.report_violations(repeated, "repeated keys", strict=False) == 2
-    assert quality.report_violations(repeated.limit(0), "repeated keys", strict=True) == 0
+    stored, count = quality.report_violations(repeated, "repeated keys", strict=False)
+    assert (rows_of(stored), count) == (rows_of(repeated), 2)
+    assert quality.report_violations(repeated.limit(0), "repeated keys", strict=True)[1] == 0
     with pytest.raises(DataQualityError, match="2 repeated keys"):
         quality.report_violations(repeated, "repeated keys", strict=True)
 
