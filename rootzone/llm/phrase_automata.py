@@ -13,9 +13,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from rootzone.llm.batches import run_starts
+from rootzone.llm.buckets import match_stretches, spans_in
 from rootzone.llm.passages import cut_spans
 from rootzone.llm.staging import staged
-from rootzone.llm.stretches import WindowShape, match_stretches, spans_in
+from rootzone.llm.stretches import WindowShape
 from rootzone.llm.words import Words, window_hashes
 
 NO_PHRASE = -1
@@ -42,9 +43,8 @@ def later_occurrences(docs: DataFrame, min_words: int = 50) -> DataFrame:
 
 
 def _scan_shard(stretches: pa.RecordBatch, shape: WindowShape) -> pa.RecordBatch:
-    words = Words(stretches["text"])
-    ids, first_ids = stretches["id"].to_numpy(), stretches["first_id"].to_numpy()
-    starts, stops = _recurring_passages(words, ids, first_ids, shape.words)
+    words, ids = Words(stretches["text"]), stretches["id"].to_numpy()
+    starts, stops = _recurring_passages(words, ids, shape.words)
 
     # One character stands for each word. A shard has fewer words than there are characters.
     symbols = (words.codes + 1).astype("<u4").tobytes().decode("utf-32-le", "surrogatepass")
@@ -58,14 +58,12 @@ def _scan_shard(stretches: pa.RecordBatch, shape: WindowShape) -> pa.RecordBatch
     rows = words.text_of(last)
     stop = last + 1 - words.bounds[rows]
     start = stop - (stops - starts)[passages]
-    sources = first_ids[words.text_of(starts)][passages]
+    sources = ids[words.text_of(starts)][passages]
     later = (start >= 0) & (sources < ids[rows])
     return spans_in(stretches, rows[later], start[later], stop[later], sources[later])
 
 
-def _recurring_passages(
-    words: Words, ids: np.ndarray, first_ids: np.ndarray, width: int
-) -> tuple[np.ndarray, np.ndarray]:
+def _recurring_passages(words: Words, ids: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
     """Where each passage that occurs under two ids starts and stops, in its first document.
 
     Windows with one fingerprint are a phrase. Two phrases belong to one passage if neither ever
@@ -74,11 +72,11 @@ def _recurring_passages(
     windows = words.window_starts(width)
     rows = words.text_of(windows)
     fingerprints = window_hashes(words.hashes(), width)[windows]
-    order = np.lexsort((first_ids[rows], fingerprints))
+    order = np.lexsort((ids[rows], fingerprints))
     heads = run_starts(fingerprints[order])
     counts = np.diff(heads, append=len(order))
     earliest = order[heads]
-    recurs = first_ids[rows[earliest]] < np.maximum.reduceat(ids[rows[order]], heads)
+    recurs = ids[rows[earliest]] < np.maximum.reduceat(ids[rows[order]], heads)
 
     phrases = np.empty(len(order), np.int64)
     phrases[order] = np.repeat(np.arange(len(heads)), counts)

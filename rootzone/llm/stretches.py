@@ -7,28 +7,25 @@ run of windows covers is a *stretch*. Only stretches whose minimiser occurs in t
 hold a repeat, and only those are moved.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rootzone.llm.batches import run_starts, text_slices, whole_groups
-from rootzone.llm.corpus import IDENTITY, SPACES, identified_texts, let
-from rootzone.llm.staging import group_limit, stage, staged
+from rootzone.llm.batches import run_starts, spread, text_slices
+from rootzone.llm.corpus import IDENTITY, let
+from rootzone.llm.staging import stage, staged
 from rootzone.llm.words import Words, window_hashes
-from rootzone.operators.skew import join_totals
 
 MAX_SPACING = 32
-BUCKET_WORDS = 400_000
+MAX_WINDOW_WORDS = 10_000
 PAGE_WORDS = 2**15
-NARROWING = 6
+NO_WORD = -1
 
-SPANS = "id long, text_hash long, start long, stop long, source_id long"
 _PLACES = "id long, text_hash long, start long, lead long, bucket long, begin long, end long"
-_STRETCHES = "id long, text_hash long, start long, lead long, bucket long, text binary"
 
 
 @dataclass(frozen=True)
@@ -38,60 +35,36 @@ class WindowShape:
     words: int
 
     def __post_init__(self):
-        if not 1 <= self.words <= BUCKET_WORDS // 10:
-            raise ValueError(f"A window has 1 to {BUCKET_WORDS // 10} words, not {self.words}")
+        if not 1 <= self.words <= MAX_WINDOW_WORDS:
+            raise ValueError(f"A window has 1 to {MAX_WINDOW_WORDS} words, not {self.words}")
 
     @property
     def spacing(self) -> int:
         """The most windows in a stretch. A third of a window is left for the minimiser itself."""
         return min(MAX_SPACING, self.words - self.words // 3)
 
+    @property
+    def columns(self) -> int:
+        """The most words in a stretch."""
+        return self.spacing - 1 + self.words
 
-def match_stretches(
-    docs: DataFrame,
-    shape: WindowShape,
-    match: Callable[[pa.RecordBatch, WindowShape], pa.RecordBatch],
-) -> DataFrame:
-    """The spans that ``match`` finds in batches of whole buckets of stretches.
-
-    A stretch has its document's ``id`` and ``text_hash``, its ``text``, the number ``start`` of
-    its first word, the number ``lead`` of words before its minimiser, and the least id
-    ``first_id`` under which the same words are known to occur. For every window, the least
-    ``first_id`` among the stretches of its bucket that hold it is the least id of any document
-    that holds it. A bucket has at most ``BUCKET_WORDS`` words.
-    """
-    stretches = _shared_stretches(identified_texts(docs), shape)
-    limit = group_limit(stretches, BUCKET_WORDS // (shape.words + shape.spacing))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for buckets in whole_groups(batches, "bucket"):
-            yield match(buckets, shape)
-
-    return (
-        _in_small_buckets(stretches, shape, shape.spacing, limit)
-        .repartition("bucket")
-        .sortWithinPartitions("bucket")
-        .mapInArrow(run, SPANS)
-    )
-
-
-def spans_in(
-    stretches: pa.RecordBatch,
-    rows: np.ndarray,
-    starts: np.ndarray,
-    stops: np.ndarray,
-    sources: np.ndarray,
-) -> pa.RecordBatch:
-    """Word ranges within the given ``rows`` of ``stretches``, as spans of their documents."""
-    shifts = stretches["start"].to_numpy()[rows]
-    return _of_rows(stretches, rows, start=shifts + starts, stop=shifts + stops, source_id=sources)
+    def align(self, stretches: pa.RecordBatch, words: Words, values: np.ndarray) -> np.ndarray:
+        """The words' ``values`` in a row per stretch, with minimisers at column ``spacing - 1``."""
+        table = np.full((len(stretches), self.columns), NO_WORD, values.dtype)
+        rows = np.repeat(np.arange(len(stretches)), words.counts)
+        table[rows, spread(self.spacing - 1 - stretches["lead"].to_numpy(), words.counts)] = values
+        return table
 
 
 @staged
-def _shared_stretches(texts: DataFrame, shape: WindowShape) -> DataFrame:
-    """The stretches whose minimiser occurs under two ids, with its hash as their bucket."""
+def shared_stretches(texts: DataFrame, shape: WindowShape) -> DataFrame:
+    """The stretches whose minimiser occurs under two ids, with its hash as their ``bucket``.
 
-    def cut_out(text):
+    A stretch has its document's ``id`` and ``text_hash``, its ``text``, the number ``start`` of
+    its first word, and the number ``lead`` of words before its minimiser.
+    """
+
+    def cut_out(text: Column) -> Column:
         return F.transform(
             "places",
             lambda place: place.dropFields("begin", "end").withField(
@@ -123,10 +96,12 @@ def _places(batch: pa.RecordBatch, shape: WindowShape) -> pa.RecordBatch:
     words = Words(batch["text"])
     windows = words.window_starts(shape.words)
     hashes = window_hashes(words.hashes(), shape.words - shape.spacing + 1)
-    minimisers, first, last = _runs(windows, _leftmost_minima(hashes, shape.spacing)[windows])
+    least = _leftmost_minima(hashes, shape.spacing)
+    first, last = (windows[ends] for ends in runs(least[windows]))
+    minimisers = least[first]
     rows = words.text_of(first)
     begin, end = words.byte_range(first, last + shape.words - 1)
-    return _of_rows(
+    return of_rows(
         batch,
         rows,
         start=first - words.bounds[rows],
@@ -149,68 +124,12 @@ def _leftmost_minima(hashes: np.ndarray, width: int) -> np.ndarray:
     return (tagged & low_half).astype(np.int64)
 
 
-def _in_small_buckets(
-    stretches: DataFrame, shape: WindowShape, width: int, limit: int
-) -> DataFrame:
-    """Add ``first_id`` to stretches of up to ``width`` windows, and break up crowded buckets.
-
-    In a crowded bucket, copies of one stretch learn their least id from an aggregate. The later
-    ones then need no company, and scatter. The earliest are cut into narrower stretches, which
-    have more words in common with each of their windows and so fall into finer buckets.
-    """
-    sizes = stretches.groupBy("bucket").count()
-    crowded = stage(sizes.where(F.col("count") > limit).select("bucket"))
-    if crowded.isEmpty():
-        return stretches.withColumn("first_id", F.col("id"))
-    ordinary = stretches.join(crowded, "bucket", "left_anti").withColumn("first_id", F.col("id"))
-
-    wording = F.sha2(F.regexp_replace(F.decode("text", "ISO-8859-1"), SPACES, " "), 256)
-    crowd = stage(stretches.join(crowded, "bucket").distinct().withColumn("wording", wording))
-    first_ids = crowd.groupBy("wording").agg(F.min("id").alias("first_id"))
-    crowd = join_totals(crowd, first_ids, ["wording"]).drop("wording")
-    scattered = crowd.withColumn("bucket", F.xxhash64(*IDENTITY, "start"))
-    if width == 1:
-        return ordinary.unionByName(scattered)
-
-    narrower = -(-width // NARROWING)
-
-    def narrow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_narrowed(batch, shape, narrower) for batch in text_slices(batches))
-
-    earliest = stage(crowd.where("id = first_id").mapInArrow(narrow, _STRETCHES))
-    return ordinary.unionByName(scattered.where("id > first_id")).unionByName(
-        _in_small_buckets(earliest, shape, narrower, limit)
-    )
-
-
-def _narrowed(batch: pa.RecordBatch, shape: WindowShape, width: int) -> pa.RecordBatch:
-    """Cut stretches at every ``width``-th offset of the minimiser.
-
-    A part's bucket is the hash of its *core*, the words that any window at those offsets covers.
-    """
-    words = Words(batch["text"])
-    windows = words.window_starts(shape.words)
-    minimisers = words.bounds[:-1] + batch["lead"].to_numpy()
-    leads = minimisers[words.text_of(windows)] - windows
-    cores, first, last = _runs(windows, windows + leads % width)
-    rows = words.text_of(first)
-    texts = batch["text"].to_pylist()
-    extents = zip(rows, *words.byte_range(first, last + shape.words - 1), strict=True)
-    return _of_rows(
-        batch,
-        rows,
-        start=batch["start"].to_numpy()[rows] + first - words.bounds[rows],
-        lead=minimisers[rows] - first,
-        bucket=window_hashes(words.hashes(), shape.words - width + 1)[cores].view(np.int64),
-        text=pa.array([texts[row][begin:end] for row, begin, end in extents], pa.binary()),
-    )
-
-
-def _runs(windows: np.ndarray, marks: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The mark, the first window and the last window of each run of equally marked windows."""
+def runs(marks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The first and the last place of each run of equal ``marks``."""
     first = run_starts(marks)
-    return marks[first], windows[first], windows[np.roll(first, -1) - 1]
+    return first, np.append(first, len(marks))[1:] - 1
 
 
-def _of_rows(batch: pa.RecordBatch, rows: np.ndarray, **columns) -> pa.RecordBatch:
+def of_rows(batch: pa.RecordBatch, rows: np.ndarray, **columns) -> pa.RecordBatch:
+    """New ``columns``, after the identities of the documents in the given ``rows``."""
     return pa.record_batch({name: batch[name].take(rows) for name in IDENTITY} | columns)

@@ -11,15 +11,13 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from rootzone.llm.batches import spread
+from rootzone.llm.buckets import match_stretches, spans_in
 from rootzone.llm.corpus import MISSING_ID
 from rootzone.llm.passages import cut_spans
 from rootzone.llm.staging import staged
-from rootzone.llm.stretches import WindowShape, match_stretches, spans_in
+from rootzone.llm.stretches import NO_WORD, WindowShape
 from rootzone.llm.words import Words
 
-NO_WORD = -1
-
 
 def remove_repeats(docs: DataFrame, min_words: int = 50) -> DataFrame:
     """Cut from each document the passages that a document with a smaller id has too.
@@ -42,8 +40,8 @@ def repeated_spans(docs: DataFrame, min_words: int = 50) -> DataFrame:
 
 
 def _match_suffixes(stretches: pa.RecordBatch, shape: WindowShape) -> pa.RecordBatch:
-    contexts = _aligned_contexts(stretches, shape)
-    ids, first_ids = stretches["id"].to_numpy(), stretches["first_id"].to_numpy()
+    words, ids = Words(stretches["text"]), stretches["id"].to_numpy()
+    contexts = shape.align(stretches, words, words.codes)
     sources = np.empty((len(ids), shape.spacing), np.int64)
 
     order = np.lexsort(contexts[:, shape.spacing - 1 :].T[::-1])
@@ -51,7 +49,7 @@ def _match_suffixes(stretches: pa.RecordBatch, shape: WindowShape) -> pa.RecordB
         order = order[np.argsort(contexts[order, column], kind="stable")]
         windows = contexts[order, column : column + shape.words]
         differs = np.append(True, (windows[1:] != windows[:-1]).any(axis=1))
-        least = np.minimum.reduceat(first_ids[order], np.flatnonzero(differs))
+        least = np.minimum.reduceat(ids[order], np.flatnonzero(differs))
         complete = (windows[:, 0] != NO_WORD) & (windows[:, -1] != NO_WORD)
         sources[order, column] = np.where(complete, least[np.cumsum(differs) - 1], MISSING_ID)
 
@@ -61,13 +59,3 @@ def _match_suffixes(stretches: pa.RecordBatch, shape: WindowShape) -> pa.RecordB
     first = repeated.argmax(axis=1) - indents
     last = shape.spacing - 1 - repeated[:, ::-1].argmax(axis=1) - indents
     return spans_in(stretches, rows, first, last + shape.words, sources[rows].min(axis=1))
-
-
-def _aligned_contexts(stretches: pa.RecordBatch, shape: WindowShape) -> np.ndarray:
-    """A row of word codes for each suffix, laid out so that all begin in column ``spacing - 1``."""
-    words = Words(stretches["text"])
-    contexts = np.full((len(stretches), shape.spacing - 1 + shape.words), NO_WORD, np.int32)
-    rows = np.repeat(np.arange(len(stretches)), words.counts)
-    columns = spread(shape.spacing - 1 - stretches["lead"].to_numpy(), words.counts)
-    contexts[rows, columns] = words.codes
-    return contexts

@@ -7,7 +7,8 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from rootzone.llm import phrase_automata, stretches, suffix_array
+from rootzone.llm import buckets, phrase_automata, suffix_array
+from rootzone.llm.stretches import WindowShape
 from tests.llm import brute_force, made_up
 from tests.llm.brute_force import bag, words_of
 
@@ -61,7 +62,7 @@ def test_no_bucket_holds_a_passage_that_every_document_has(strained):
         size = max(Counter(batch["bucket"].to_pylist()).values())
         return pa.record_batch([[size]] * 5, ["id", "text_hash", "start", "stop", "source_id"])
 
-    sizes = stretches.match_stretches(docs, stretches.WindowShape(50), largest_bucket)
+    sizes = buckets.match_stretches(docs, WindowShape(50), largest_bucket)
     assert sizes.agg(F.max("id")).first()[0] <= 10
 
 
