@@ -137,8 +137,8 @@ def test_batches_neither_read_nor_rewrite_the_partitions_that_they_leave_alone(s
         for number in range(1, 35):
             arrive(data_dir, number, "1_2_5", f"2010-07-01 {number % 4 * 5:02}:00")
         # Deliberately damaged while the later batches run, so that reading one would fail.
-        for file in settled:
-            file.write_text("not Parquet")
+        for file, content in settled.items():
+            file.write_bytes(bytes(len(content)))
         result = query(spark, data_dir, f"{data_dir}/out", Pace(files_per_batch=1))
         for file, content in settled.items():
             file.write_bytes(content)
