@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from rootzone.llm.batches import text_slices, unpack, whole_groups
 from rootzone.llm.corpus import IDENTITY, identified_texts
 from rootzone.llm.staging import group_limit, stage
-from rootzone.llm.stretches import NO_WORD, WindowShape, of_rows, runs, shared_stretches
+from rootzone.llm.stretches import NO_WORD, STRETCH, WindowShape, of_rows, runs, shared_stretches
 from rootzone.llm.words import Words
 
 BUCKET_WORDS = 400_000
@@ -28,11 +28,8 @@ VOTERS = 32
 SALTED_LOAD = 0.25
 
 SPANS = "id long, text_hash long, start long, stop long, source_id long"
-_STRETCH = [*IDENTITY, "start", "lead", "text"]
-_PARTS = (
-    "id long, text_hash long, start long, lead long, text binary,"
-    " bucket long, salts long, n_windows long, column long, word long"
-)
+_STRETCH = [*IDENTITY, "start", "lead", "echo", "text"]
+_PARTS = f"{STRETCH}, text binary, bucket long, salts long, n_windows long, column long, word long"
 _USUAL = -1
 
 
@@ -68,9 +65,13 @@ def spans_in(
     stops: np.ndarray,
     sources: np.ndarray,
 ) -> pa.RecordBatch:
-    """Word ranges within the given ``rows`` of ``stretches``, as spans of their documents."""
-    shifts = stretches["start"].to_numpy()[rows]
-    return of_rows(stretches, rows, start=shifts + starts, stop=shifts + stops, source_id=sources)
+    """Word ranges within the given ``rows`` of ``stretches``, as spans of their documents.
+
+    A window is at least as long as a loop, so the echoes of a range join up with it.
+    """
+    shifts, echoes = (stretches[name].to_numpy()[rows] for name in ("start", "echo"))
+    starts, stops = shifts + starts, shifts + stops + echoes
+    return of_rows(stretches, rows, start=starts, stop=stops, source_id=sources)
 
 
 def _in_small_buckets(stretches: DataFrame, shape: WindowShape, limit: int) -> DataFrame:
@@ -135,6 +136,7 @@ def _divided(batch: pa.RecordBatch, shape: WindowShape) -> pa.RecordBatch:
         rows,
         start=batch["start"].to_numpy()[rows] + windows[first] - words.bounds[rows],
         lead=leads[first],
+        echo=batch["echo"].take(rows),
         text=[texts[row][begin:end] for row, begin, end in zip(rows, *ends, strict=True)],
         bucket=batch["bucket"].take(rows),
         salts=batch["salts"].take(rows),

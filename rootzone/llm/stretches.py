@@ -5,6 +5,9 @@ Of the short word runs inside a window, the one with the least hash is the windo
 minimiser at the same offset. Neighbouring windows mostly share theirs, and the text that such a
 run of windows covers is a *stretch*. Only stretches whose minimiser occurs in two documents can
 hold a repeat, and only those are moved.
+
+Text that loops over a few words has a new minimiser in every loop. Its stretches are all alike, so
+only the first is kept, with the number of further words that *echo* it.
 """
 
 from collections.abc import Iterator
@@ -25,7 +28,7 @@ MAX_WINDOW_WORDS = 10_000
 PAGE_WORDS = 2**15
 NO_WORD = -1
 
-_PLACES = "id long, text_hash long, start long, lead long, bucket long, begin long, end long"
+STRETCH = "id long, text_hash long, start long, lead long, echo long"
 
 
 @dataclass(frozen=True)
@@ -61,7 +64,7 @@ def shared_stretches(texts: DataFrame, shape: WindowShape) -> DataFrame:
     """The stretches whose minimiser occurs under two ids, with its hash as their ``bucket``.
 
     A stretch has its document's ``id`` and ``text_hash``, its ``text``, the number ``start`` of
-    its first word, and the number ``lead`` of words before its minimiser.
+    its first word, the number ``lead`` of words before its minimiser, and its ``echo``.
     """
 
     def cut_out(text: Column) -> Column:
@@ -83,12 +86,12 @@ def _shared_places(texts: DataFrame, shape: WindowShape) -> DataFrame:
     def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (_places(batch, shape) for batch in text_slices(batches))
 
-    places = stage(texts.mapInArrow(locate, _PLACES))
+    places = stage(texts.mapInArrow(locate, f"{STRETCH}, bucket long, begin long, end long"))
     buckets = places.groupBy("bucket").agg((F.min("id") < F.max("id")).alias("shared"))
     return (
         places.join(stage(buckets.where("shared").select("bucket")), "bucket", "left_semi")
         .groupBy(*IDENTITY, F.floor(F.col("start") / PAGE_WORDS).alias("page"))
-        .agg(F.collect_set(F.struct("start", "lead", "bucket", "begin", "end")).alias("places"))
+        .agg(F.collect_set(F.struct(*places.drop(*IDENTITY).columns)).alias("places"))
     )
 
 
@@ -98,20 +101,39 @@ def _places(batch: pa.RecordBatch, shape: WindowShape) -> pa.RecordBatch:
     hashes = window_hashes(words.hashes(), shape.words - shape.spacing + 1)
     least = _leftmost_minima(hashes, shape.spacing)
     first, last = (windows[ends] for ends in runs(least[windows]))
-    minimisers = least[first]
-    rows = words.text_of(first)
+    originals, final_echoes = runs(np.cumsum(~_echoes(words, first, last, shape.words)))
+    echo = first[final_echoes] - first[originals]
+    first, last = first[originals], last[originals]
+    rows, minimisers = words.text_of(first), least[first]
     begin, end = words.byte_range(first, last + shape.words - 1)
     return of_rows(
         batch,
         rows,
         start=first - words.bounds[rows],
         lead=minimisers - first,
+        echo=echo,
         bucket=hashes[minimisers].view(np.int64),
         begin=begin,
         end=end,
     )
 
 
+def _echoes(words: Words, first: np.ndarray, last: np.ndarray, width: int) -> np.ndarray:
+    """Whether each run of windows follows straight on one with the very same words."""
+    codes, periods = words.codes, last - first + 1
+    echoes = np.zeros(len(first), bool)
+    echoes[1:] = (first[1:] == last[:-1] + 1) & (periods[1:] == periods[:-1])
+    echoes[1:] &= words.text_of(first[1:]) == words.text_of(first[:-1])
+    for probe in (first, first + width // 2, last + width - 1):
+        echoes[1:] &= codes[probe[1:]] == codes[probe[:-1]]
+    for period in np.unique(periods[echoes]):
+        breaks = np.flatnonzero(codes[period:] != codes[:-period]) + period
+        likely = np.flatnonzero(echoes & (periods == period))
+        before, through = np.searchsorted(breaks, [first[likely], last[likely] + width])
+        echoes[likely] = before == through
+    return echoes
+
+
 def _leftmost_minima(hashes: np.ndarray, width: int) -> np.ndarray:
     """Where the least of the ``width`` hashes from each place on lies, going by their top half."""
     low_half = np.uint64(2**32 - 1)

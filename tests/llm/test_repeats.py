@@ -8,7 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from rootzone.llm import buckets, phrase_automata, suffix_array
-from rootzone.llm.stretches import WindowShape
+from rootzone.llm.corpus import identified_texts
+from rootzone.llm.stretches import WindowShape, shared_stretches
 from tests.llm import brute_force, made_up
 from tests.llm.brute_force import bag, words_of
 
@@ -66,6 +67,25 @@ def test_no_bucket_holds_a_passage_that_every_document_has(strained):
     assert sizes.agg(F.max("id")).first()[0] <= 10
 
 
+@either_method
+def test_looping_text_is_judged_exactly(either_session, method):
+    rng = random.Random(3)
+    loops = [made_up.words(rng, period) for period in (1, 2, 5, 31, 32, 33)] + [["a"] * 24 + ["b"]]
+
+    def looping() -> list[str]:
+        start = rng.randrange(40)
+        return (rng.choice(loops) * 300)[start : start + rng.choice([49, 50, 53, 70, 120, 250])]
+
+    rows = [(n, made_up.spaced(rng, looping() + looping() + looping())) for n in range(60)]
+    cleaned = method.remove_repeats(made_up.documents(either_session, rows))
+    assert outcome(cleaned) == brute_force.without_repeats(rows, 50)
+
+
+def test_a_long_loop_moves_only_a_few_stretches(spark):
+    docs = made_up.documents(spark, [(1, "tick tock " * 100_000), (2, "tick tock " * 100_000)])
+    assert shared_stretches(identified_texts(docs), WindowShape(50)).count() <= 6
+
+
 @either_method
 def test_only_the_later_passage_goes_and_the_layout_stays(spark, method):
     rows = [
