@@ -38,14 +38,21 @@ class DatasetBuilder:
     def __init__(self, catalog: Catalog, keep_rejects: bool = True):
         self._catalog = catalog
         self._keep_rejects = keep_rejects
+        self._located: dict[str, Catalog] = {}
         self._sources: dict[str, Catalog] = {}
         self._panels: dict[str, Panel] = {}
         self._locks: dict[str, Lock] = {}
 
+    def catalog(self, recipe: Recipe) -> Catalog:
+        """The builder's tables, and those at the recipe's own locations, which win."""
+        if (key := repr(recipe.locations)) not in self._located:
+            self._located.setdefault(key, recipe.locations.open(self._catalog.spark))
+        return self._catalog | self._located[key]
+
     def sources(self, recipe: Recipe) -> Catalog:
         """The recipe's sources, which are opened and checked the first time."""
         if (key := repr(recipe)) not in self._sources:
-            self._sources[key] = recipe.open_sources(self._catalog)
+            self._sources[key] = recipe.open_sources(self.catalog(recipe))
         return self._sources[key]
 
     def panel(self, recipe: Recipe) -> Panel:

@@ -91,8 +91,8 @@ class DepthOptions(Options):
         return [level_column(measure, depth) for depth in depths] if self.pivot else [measure]
 
     def tables(self, catalog: Catalog) -> list[str]:
-        """The source tables that the panel is made of."""
-        return self.sql.tables(catalog) if self.sql else list(pears.TABLES)
+        """The declared tables that the loader reads. SQL takes its tables in any shape."""
+        return [] if self.sql else list(pears.TABLES)
 
     def columns(self, catalog: Catalog) -> list[str]:
         """The panel's columns. Fails, without running a job, if the sources cannot supply them."""

@@ -148,7 +148,7 @@ class FusionOptions(Options):
         return [*keys, *measured, "irr_mm", LABEL, *self.calendar]
 
     def tables(self, catalog: Catalog) -> list[str]:
-        """The source tables that the panel is made of."""
+        """The declared tables that the loader reads."""
         feeds = ["vol_water_content", catalog.delivery_table, f"{self.weather}_meteo"]
         return [*feeds, "trees", "tree_swp"]
 

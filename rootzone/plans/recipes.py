@@ -70,9 +70,9 @@ class Recipe(Options):
     source tables by SQL before the loader reads them, and ``panel`` holds the loader's options.
     With ``lineage``, the build also records how much each source contributed.
 
-    Rows are split at ``train_cutoff``, unless there is a ``holdout``. The
-    ``encode`` columns become integer codes and the ``scale`` columns are scaled by their training
-    range. ``leading`` columns come first in the output, after the split, series and time index.
+    Rows are split at ``train_cutoff``, unless there is a ``holdout``. The ``encode`` columns become
+    integer codes and the ``scale`` columns are scaled by their training range. ``leading`` columns
+    come first in the output, after the split, series and time index.
     """
 
     name: str
@@ -115,11 +115,7 @@ class Recipe(Options):
         return pooled.RENAMES.get(self.target, self.target) if self.pool_with else self.target
 
     def open_sources(self, catalog: Catalog) -> Catalog:
-        """The tables as this recipe sees them. Fails if a table or column that it needs is absent.
-
-        What lies at the recipe's own ``locations`` comes before what ``catalog`` holds.
-        """
-        catalog = catalog | self.locations.open(catalog.spark)
+        """The tables as this recipe sees them. Fails if a needed table or column is absent."""
         redefined = {name: sql.run(catalog) for name, sql in self.sources.items()}
         for name, table in redefined.items():
             require_columns(table.schema, name)
@@ -136,10 +132,9 @@ class Recipe(Options):
 
     def fingerprint(self, catalog: Catalog) -> str | None:
         """A digest of the recipe, its SQL and its source files; None if any cannot be watched."""
-        catalog = catalog | self.locations.open(catalog.spark)
         queries = [*self.sources.values(), *filter(None, [getattr(self.panel, "sql", None)])]
         tables = set(self._tables(catalog)) - self.sources.keys()
-        tables |= {table for query in self.sources.values() for table in query.tables(catalog)}
+        tables |= {table for query in queries for table in query.tables(catalog)}
         if (sources := catalog.fingerprint(tables)) is None:
             return None
         inputs = [self.to_mapping(), sources, *(query.statement(catalog) for query in queries)]

@@ -37,10 +37,14 @@ def run_recipes(
     """
     spark, builder = catalog.spark, DatasetBuilder(catalog)
     _check_names(spark, recipes, output_dir)
-    # Sources are fingerprinted before they are read, so a change during the run is noticed too.
-    digests = side_by_side(spark, *(partial(recipe.fingerprint, catalog) for recipe in recipes))
-    inputs = {recipe.name: digest for recipe, digest in zip(recipes, digests, strict=True)}
-    side_by_side(spark, *(partial(builder.sources, recipe) for recipe in recipes))
+
+    def inspect(recipe: Recipe) -> tuple[str, str | None]:
+        """The fingerprint comes first, so that a change during this run is noticed by the next."""
+        fingerprint = recipe.fingerprint(builder.catalog(recipe))
+        builder.sources(recipe)
+        return recipe.name, fingerprint
+
+    inputs = dict(side_by_side(spark, *(partial(inspect, recipe) for recipe in recipes)))
     progress_file = files.resolve(output_dir, _PROGRESS)
     unfinished = files.read_json(spark, progress_file).get("unfinished") if resume else None
     run = unfinished or uuid.uuid4().hex

@@ -16,7 +16,7 @@ from rootzone.errors import DataQualityError, SourceError, StorageError
 from rootzone.operators.encoding import decode
 from rootzone.plans import depth, fusion, pooled
 from rootzone.plans.datasets import DatasetBuilder, build_dataset
-from rootzone.plans.recipes import load_recipe
+from rootzone.plans.recipes import Recipe, load_recipe
 from rootzone.plans.runner import run_recipes
 from rootzone.queries import plain_sql
 from rootzone.queries.datasets import builds, state
@@ -103,21 +103,23 @@ def test_a_fingerprint_follows_sql_and_csv_files_and_needs_files_to_watch(awkwar
         sources={"trees": {"file": query.as_uri()}},
         locations={"probe_csv": [str(delivery.parent)]},
     )
-    seen = [recipe.fingerprint(awkward), recipe.fingerprint(awkward)]
+    catalog = DatasetBuilder(awkward).catalog(recipe)
+    seen = [recipe.fingerprint(catalog), recipe.fingerprint(catalog)]
     for file, text in ((query, "SELECT * FROM trees LIMIT 0"), (delivery, "a"), (delivery, "a,b")):
         file.write_text(text)
-        seen.append(recipe.fingerprint(awkward))
+        seen.append(recipe.fingerprint(catalog))
     assert seen[0] == seen[1] and len(set(seen)) == 4
-    assert recipe.fingerprint(awkward.with_tables(trees=awkward.table("trees"))) is None
+    assert recipe.fingerprint(catalog.with_tables(trees=awkward.table("trees"))) is None
 
 
 def test_a_column_that_varies_by_depth_is_pivoted_or_refused(spark, table):
     columns = "bed int, depth_cm int, day date, avg_moist double, avg_soil_temp double, salt double"
     rows = [(1, depth, date(2009, 5, 1), -10, 9, depth / 10) for depth in (30, 60)]
-    catalog = Catalog.from_frames(spark, beds=table(columns, *rows))
     options = depth.DepthOptions(
-        {"text": "SELECT * FROM beds"}, ["bed", "depth_cm"], "day", fills={}, min_rows=1
+        {"text": "SELECT * FROM plot"}, ["bed", "depth_cm"], "day", fills={}, min_rows=1
     )
+    in_own_shape = Catalog.from_frames(spark, plot=table(columns, *rows))
+    catalog = Recipe("beds", options, "salt", "2009").open_sources(in_own_shape)
     with pytest.raises(DataQualityError, match="salt varies by depth_cm"):
         depth.build_panel(catalog, options)
     panel = depth.build_panel(catalog, replace(options, extra_measures=["salt"]))
