@@ -4,6 +4,8 @@ Each stage takes all the documents that the one before it kept. All but the last
 that they were given, further ones included, and an empty table stays empty.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from rootzone.llm.near_duplicates import drop_near_duplicates
 from rootzone.llm.quality import drop_low_quality
 from rootzone.llm.queries import read_table
 from rootzone.llm.staging import staged
+from rootzone.session import get_spark
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -78,3 +81,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         return apply_stage(spark, docs, sf_dir)
 
     return through(len(STAGES))
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("tables", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder that receives the encoded documents")
+    args = parser.parse_args()
+    run(get_spark("corpus-pipeline"), args.tables).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
