@@ -50,8 +50,10 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
     decisions = _decisions(located.select("host", "path").distinct(), rules)
     same_address = [F.col(part) == decision[part] for part in ("host", "path")]
     verdict = F.coalesce(decision["verdict"], F.lit(default))
+    # The decisions grow with the pages and pack tightly on disk, so they must not be broadcast.
+    packed = decisions.select(F.struct("*").alias(name)).hint("merge")
     return (
-        located.join(decisions.select(F.struct("*").alias(name)), same_address, "left")
+        located.join(packed, same_address, "left")
         .withColumns({"rule": decision["rule"], "verdict": verdict})
         .drop(name)
     )
