@@ -19,6 +19,7 @@ from rootzone.llm.batches import even_ranges, offsets_of, pack, spread, text_sli
 from rootzone.llm.corpus import IDENTITY, identity, lower_ascii, text_bytes
 from rootzone.llm.staging import stage, staged
 from rootzone.llm.words import LETTERS_AND_DIGITS, Words
+from rootzone.operators.skew import join_null_safe
 
 TERM = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
@@ -113,9 +114,9 @@ def _search(postings: DataFrame, phrases: DataFrame, slop: int) -> DataFrame:
     lists = stage(postings.drop("documents").join(needed, "term"))
 
     frequencies = lists.groupBy("block", "term").agg(F.sum("frequency").alias("frequency"))
+    used_terms = uses.withColumn("term", F.explode("terms"))
     by_rarest = (
-        uses.withColumn("term", F.explode("terms"))
-        .join(frequencies, ["block", "term"], "left")
+        join_null_safe(used_terms, frequencies, ["block", "term"], "left")
         .groupBy("block", "label", "terms")
         .agg(F.min(F.struct(F.zeroifnull("frequency"), "term"))["term"].alias("term"))
     )
