@@ -16,7 +16,7 @@ from rootzone.llm.corpus import identity, spare_name, whole_text
 from rootzone.llm.staging import stage
 from rootzone.workspace import evaluate
 
-MAX_RANGES = 2**15
+MAX_RANGES = 2**17
 RANGE_BYTES = 2**30
 DRAWS_PER_RANGE = 16
 
