@@ -21,6 +21,7 @@ from rootzone.llm.corpus import IDENTITY, identified_texts
 from rootzone.llm.staging import group_limit, stage
 from rootzone.llm.stretches import NO_WORD, STRETCH, WindowShape, of_rows, runs, shared_stretches
 from rootzone.llm.words import Words
+from rootzone.operators.skew import join_null_safe
 
 BUCKET_WORDS = 400_000
 VOTERS = 32
@@ -85,7 +86,7 @@ def _in_small_buckets(stretches: DataFrame, shape: WindowShape, limit: int) -> D
     def divide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (_divided(batch, shape) for batch in text_slices(batches))
 
-    wordings = _usual_wordings(stretches.join(crowded, "bucket", "left_semi"), shape)
+    wordings = _usual_wordings(join_null_safe(stretches, crowded, ["bucket"], "left_semi"), shape)
     crowd = stretches.join(stage(wordings.join(crowded, "bucket")), "bucket")
     parts = stage(crowd.mapInArrow(divide, _PARTS).distinct())
     is_usual, finer = F.col("column") == _USUAL, F.xxhash64("bucket", "column", "word")

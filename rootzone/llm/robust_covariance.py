@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rootzone.llm.staging import stage, staged
+from rootzone.operators.skew import join_totals
 
 SHELLS_PER_E_FOLD = 64
 CONVERGED = 1e-3
@@ -122,8 +123,9 @@ def _concentration(
     inverted = _inverted(_matrix(size, covariance), size).alias("inverted")
 
     def step(estimates: DataFrame) -> DataFrame:
+        previous = estimates.withColumn("previous_log_det", F.col("log_det"))
         return (
-            points.join(estimates.withColumn("previous_log_det", F.col("log_det")), "cohort")
+            join_totals(points, previous, ["cohort"])
             .groupBy(*keys, shell)
             .agg(F.count("*").alias("rows"), *sums)
             .withColumn("kept", kept)
