@@ -133,12 +133,16 @@ def merge_linked(
 ) -> np.ndarray:
     """New labels for a few texts: the least label that each reaches through confirmed links.
 
-    Texts that already share a label are never compared.
+    Texts that already share a label are never compared. Nor are the sets of those whose signatures
+    are hopelessly far apart, or whose bitmaps prove that too many shingles differ.
     """
     labels, sizes = labels.copy(), np.array([len(shingles) for shingles in sets])
-    threshold, hopeless = scheme.threshold, scheme.hopeless_distance
+    top, bottom = scheme.threshold.as_integer_ratio()
+    bitmaps, hopeless = _parity_bitmaps(sets, int(sizes.mean())), scheme.hopeless_distance
     for row, own in enumerate(sets[:-1]):
         others = row + 1 + np.flatnonzero(labels[row + 1 :] != labels[row])
+        differing = np.bitwise_count(bitmaps[others] ^ bitmaps[row]).sum(axis=1, dtype=np.int64)
+        others = others[differing * (bottom + top) <= (sizes[row] + sizes[others]) * (bottom - top)]
         others = others[(signatures[others] != signatures[row]).sum(axis=1) <= hopeless]
         if not len(others):
             continue
@@ -146,8 +150,15 @@ def merge_linked(
         in_both = own.take(np.searchsorted(own, theirs), mode="clip") == theirs
         common = np.add.reduceat(in_both, offsets_of(sizes[others])[:-1], dtype=np.int64)
         union = sizes[row] + sizes[others] - common
-        linked = others[common * threshold.denominator >= union * threshold.numerator]
+        linked = others[common * bottom >= union * top]
         if len(linked):
             joined = np.append(labels[linked], labels[row])
             labels[np.isin(labels, joined)] = joined.min()
     return labels
+
+
+def _parity_bitmaps(sets: list[np.ndarray], usual_size: int) -> np.ndarray:
+    """Each shingle flips one bit, so two sets differ in at least as many shingles as bits."""
+    n_bits = 64 * (usual_size // 16 + 1)
+    flips = (np.bincount((each % n_bits).astype(np.int64), minlength=n_bits) for each in sets)
+    return np.array([np.packbits(counts & 1) for counts in flips]).view(np.uint64)

@@ -4,10 +4,10 @@ Texts with the same shingle set become one *node*, and nodes that share a bucket
 candidates. Candidate pairs are never listed. Instead, nodes are gathered in bounded *tiles*, where
 a task compares their signatures, confirms links on the full sets, and reports what it connected.
 
-1. Each node visits one tile, around the least node that it meets. That costs one pass, and
-   connects nearly all of a group of copies, however large.
+1. Each node visits the most central node that it meets, and the one that it meets most often.
+   That costs one pass, and connects nearly all of a group of copies, however large.
 2. Buckets that still hold several components are then searched in full, after an exact bound has
-   removed the nodes that have too many shingles of their own to be linked with anything.
+   removed the nodes that share too few shingles with other components to be linked with any.
 """
 
 from collections.abc import Iterator
@@ -33,6 +33,7 @@ from rootzone.llm.minhash import MinHash, index_entries, merge_linked, shingle_s
 from rootzone.llm.staging import group_limit, stage, staged
 from rootzone.operators.skew import join_null_safe, join_totals, scatter
 
+GUEST_ROWS = 32
 BLOCK_ROWS = 512
 BLOCK_SHINGLES = 500_000
 
@@ -115,31 +116,53 @@ def _sketches(docs: DataFrame, scheme: MinHash) -> DataFrame:
 def _components(docs: DataFrame, nodes: DataFrame, scheme: MinHash) -> DataFrame:
     """The ``component`` of each node that shares a bucket with another."""
     entries = _shared_entries(nodes, scheme)
-    homes = entries.groupBy("node").agg(F.min("hub").alias("hub"))
-    wanted = nodes.join(homes, "node").select("first.*", "node", "hub", "n_shingles", "signature")
-    candidates = stage(
-        identified_texts(docs).join(wanted, IDENTITY).drop("doc_id", *IDENTITY).distinct()
-    )
-    block_rows = group_limit(candidates, BLOCK_ROWS)
+    wanted = nodes.join(entries.select("node").distinct(), "node")
+    with_texts = identified_texts(docs).join(wanted.select("*", "first.*"), IDENTITY)
+    candidates = stage(with_texts.select("node", "n_shingles", "signature", "text").distinct())
 
     alone = candidates.select("node", F.col("node").alias("component"))
-    labels = stage(_merge(alone, _home_tiles(candidates, block_rows), candidates, scheme))
+    visits = stage(_visits(entries).join(candidates.select("node", "n_shingles"), "node"))
+    tiles = _hub_tiles(visits, group_limit(candidates, GUEST_ROWS))
+    labels = stage(_merge(alone, tiles, candidates, scheme))
+
     undecided = _undecided(entries, labels, candidates, scheme)
-    return _merge(labels, _covering_tiles(undecided, block_rows), candidates, scheme)
+    tiles = _covering_tiles(undecided, group_limit(candidates, BLOCK_ROWS))
+    return _merge(labels, tiles, candidates, scheme)
 
 
 @staged
 def _shared_entries(nodes: DataFrame, scheme: MinHash) -> DataFrame:
-    """The index entries of the buckets that hold several nodes, with the least as ``hub``."""
+    """The index entries of the buckets that hold several nodes, with that number as ``size``."""
     entries = index_entries(scatter(nodes.select("node", "signature"), "node"), scheme)
-    buckets = entries.groupBy("bucket").agg(F.min("node").alias("hub"), F.count("*").alias("size"))
-    return entries.join(stage(buckets.where("size > 1").drop("size")), "bucket")
+    buckets = entries.groupBy("bucket").agg(F.count("*").alias("size"))
+    return entries.join(stage(buckets.where("size > 1")), "bucket")
+
 
+def _visits(entries: DataFrame) -> DataFrame:
+    """The one or two hubs that each node visits.
+
+    A bucket's ``hub`` is its most central node, the one with the fullest buckets. Among edited
+    copies that is the original, or the nearest thing to it.
+    """
+    pulls = entries.groupBy("node").agg(F.sum("size").alias("pull"))
+    hub = F.max(F.struct("pull", "node")).alias("hub")
+    hubs = entries.join(pulls, "node").groupBy("bucket").agg(hub)
+    chosen = F.array(F.max("hub"), F.max(F.struct("count", "hub"))["hub"])
+    return (
+        join_totals(entries, hubs, ["bucket"])
+        .where("node != hub.node")
+        .groupBy("node", "hub")
+        .count()
+        .groupBy("node")
+        .agg(chosen["node"].alias("hubs"))
+        .select("node", F.explode(F.array_distinct("hubs")).alias("hub"))
+    )
 
-def _home_tiles(candidates: DataFrame, block_rows: int) -> DataFrame:
-    """One tile for each node, which it shares with its hub and a block of that hub's nodes."""
-    sizes = candidates.groupBy("hub").agg(F.ceil(F.sum(_load(block_rows))).alias("blocks"))
-    guests = join_totals(candidates, sizes, ["hub"]).select(
+
+def _hub_tiles(visits: DataFrame, block_rows: int) -> DataFrame:
+    """Tiles that each hold a hub and one block of its visitors."""
+    sizes = visits.groupBy("hub").agg(F.ceil(F.sum(_load(block_rows))).alias("blocks"))
+    guests = join_totals(visits, sizes, ["hub"]).select(
         "hub", "node", F.pmod(F.xxhash64("node"), "blocks").alias("block")
     )
     hosts = sizes.select("hub", F.col("hub").alias("node"), _each_below("blocks").alias("block"))
@@ -158,21 +181,20 @@ def _undecided(
     which fills a bucket under almost every key, is searched once and not once for each key.
     """
     sizes = labels.groupBy("component").agg(F.count("*").alias("weight"))
-    mixed = (F.min("component") < F.max("component")).alias("mixed")
-    placed = stage(entries.drop("hub").join(join_totals(labels, sizes, ["component"]), "node"))
-    open_buckets = placed.groupBy("bucket").agg(mixed).where("mixed")
+    placed = stage(entries.drop("size").join(join_totals(labels, sizes, ["component"]), "node"))
+    open_buckets = placed.groupBy("bucket").agg(_is_mixed()).where("mixed")
     placed = stage(join_null_safe(placed, open_buckets, ["bucket"], "left_semi"))
 
     # Two linked sets share t times the size of either, and t / (1 + t) times the sum of both sizes.
     top, bottom = scheme.threshold.as_integer_ratio()
     shared, size = F.col("n_shared"), F.col("n_shingles")
-    involved = candidates.join(placed.select("node").distinct(), "node")
+    involved = candidates.join(placed.select("node", "component").distinct(), "node")
     linkable = _shared_counts(involved, scheme).where(shared * bottom >= size * top)
     placed = placed.join(linkable, "node")
     buckets = placed.groupBy("bucket").agg(
         F.max(F.struct("weight", "component"))["component"].alias("hub"),
         F.min(size).alias("smallest"),
-        mixed,
+        _is_mixed(),
     )
     return (
         join_totals(placed, buckets.where("mixed"), ["bucket"])
@@ -184,25 +206,22 @@ def _undecided(
 
 @staged
 def _shared_counts(candidates: DataFrame, scheme: MinHash) -> DataFrame:
-    """How many of each node's shingles another of the ``candidates`` has too."""
+    """For each node that has any, the number of its shingles that another component has too."""
 
     def list_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
-            sets = shingle_sets(batch["text"], scheme)
-            owners = np.repeat(batch["node"].to_numpy(), [len(shingles) for shingles in sets])
-            yield pa.record_batch({"node": owners, "shingle": np.concatenate(sets).view(np.int64)})
-
-    private = (
-        candidates.select("node", "text")
-        .mapInArrow(list_shingles, "node long, shingle long")
-        .groupBy("shingle")
-        .agg(F.min("node").alias("node"), F.count("*").alias("owners"))
-        .where("owners = 1")
-        .groupBy("node")
-        .count()
-    )
-    return candidates.join(private, "node", "left").select(
-        "node", "n_shingles", (F.col("n_shingles") - F.zeroifnull("count")).alias("n_shared")
+            sets = [shingles.view(np.int64) for shingles in shingle_sets(batch["text"], scheme)]
+            yield batch.drop_columns("text").append_column("shingles", pa.array(sets))
+
+    texts = candidates.select("node", "component", "text")
+    sets = stage(texts.mapInArrow(list_shingles, "node long, component long, shingles array<long>"))
+    sized = sets.withColumn("n_shingles", F.size("shingles").cast("long"))
+    shingles = sized.withColumn("shingle", F.explode("shingles")).drop("shingles")
+    shared = shingles.groupBy("shingle").agg(_is_mixed()).where("mixed")
+    return (
+        join_null_safe(shingles, shared, ["shingle"], "left_semi")
+        .groupBy("node", "n_shingles")
+        .agg(F.count("*").alias("n_shared"))
     )
 
 
@@ -253,6 +272,10 @@ def _links_within(tiles: pa.RecordBatch, scheme: MinHash) -> pa.RecordBatch:
     return pa.record_batch({"node": before[moved], "root": after[moved]})
 
 
+def _is_mixed() -> Column:
+    return (F.min("component") < F.max("component")).alias("mixed")
+
+
 def _load(block_rows: int) -> Column:
     """The share of a block that a node takes up."""
     by_size = F.least(F.col("n_shingles") / BLOCK_SHINGLES, F.lit(1))

@@ -7,6 +7,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from rootzone.llm import near_duplicates
 from rootzone.llm.components import least_reachable
 from rootzone.llm.minhash import MinHash, index_entries, shingle_sets, signatures_of
 from rootzone.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
@@ -47,6 +48,25 @@ def test_exactly_three_quarters_is_a_link_and_less_is_not(spark):
     assert dict(found.collect()) == {1: 1, 2: 1, 3: 3, 4: 4, 5: 5, 6: 5}
 
 
+def test_the_work_on_a_crowd_and_on_a_template_grows_in_proportion(strained, monkeypatch):
+    rng = random.Random(1)
+    original, template = made_up.words(rng, 150), made_up.words(rng, 100)
+    texts = [made_up.edited(rng, original, edits) for edits in [12, 1, 2] * 100]
+    fillings = [template + made_up.words(rng, 50) for _ in range(100)]
+    texts += [*fillings, *(filling + ["again"] for filling in fillings)]
+    rows = list(enumerate(map(" ".join, texts)))
+    moved, merge = [], near_duplicates._merge
+
+    def counting_merge(labels, tiles, *others):
+        moved.append(tiles.count())
+        return merge(labels, tiles, *others)
+
+    monkeypatch.setattr(near_duplicates, "_merge", counting_merge)
+    found = find_near_duplicates(made_up.documents(strained, rows))
+    assert bag(found) == brute_force.components(rows)
+    assert sum(moved) < 3 * len(rows)
+
+
 def test_one_row_of_each_group_stays(spark):
     rows = [(2, "a b"), (2, "a b"), (3, "A  b"), (None, "a b"), (None, "c"), (4, None), (5, None)]
     kept = drop_near_duplicates(made_up.with_clashing_columns(made_up.documents(spark, rows)))
