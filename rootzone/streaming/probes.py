@@ -64,7 +64,8 @@ def stream_latest_tree_state(
         .select("tree_id", "newest.*", "n_readings")
     )
     columns = ["tree_id", "plot_id", "id", "read_at", *PROBE_COLUMNS, "n_readings"]
-    return job.upsert(fusion.with_plots(states, job.catalog).select(columns), ["tree_id"])
+    placed = fusion.with_plots(states, job.catalog).select(columns)
+    return job.upsert(placed, ["tree_id"], Partitioning("tree_id", "hash"))
 
 
 def stream_logger_sessions(

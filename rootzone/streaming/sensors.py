@@ -9,6 +9,7 @@ from rootzone.operators.totals import RunningTotals
 from rootzone.plans import pears
 from rootzone.plans.depth import DepthOptions
 from rootzone.plans.pears import DATE, DEPTH, MOISTURE, TEMPERATURE
+from rootzone.sources.upserts import Partitioning
 from rootzone.streaming.job import CATCH_UP, Pace, StreamJob
 
 _WORD_BITS = 64
@@ -58,7 +59,7 @@ def stream_sensor_health(
             verdict.alias("verdict"),
         )
     )
-    return job.upsert(health, ["sensor_id", "year"])
+    return job.upsert(health, ["sensor_id", "year"], Partitioning("year", "hash"))
 
 
 def _distinct_days_of_year(date: str) -> Column:
