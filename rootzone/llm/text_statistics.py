@@ -49,7 +49,10 @@ def _repeat_words(words: Column) -> Column:
     def window(start: Column) -> Column:
         return F.concat_ws(" ", F.slice(words, start, REPEAT_WINDOW))
 
-    hashes = F.transform(starts, lambda start: F.xxhash64(window(start)))
+    def window_hash(start: Column) -> Column:
+        return F.xxhash64(*(F.get(words, start + (place - 1)) for place in range(REPEAT_WINDOW)))
+
+    hashes = F.transform(starts, window_hash)
     windows = F.transform(starts, lambda s: F.struct(window(s).alias("words"), s.alias("start")))
     return (
         F.when(n_windows < 2, 0)
