@@ -6,10 +6,13 @@ from pyspark.sql import functions as F
 from rootzone.llm.corpus import IDENTITY, let, whole_text, without
 from rootzone.llm.inverted_index import InvertedIndex, terms_of
 from rootzone.llm.staging import staged
+from rootzone.operators.cleaning import stack
+
+_DOCUMENT = ["segment", "document"]
 
 
 def benchmark_windows(benchmark: DataFrame, window: int) -> DataFrame:
-    """Every run of ``window`` terms of each item, labelled by ``item_id``. A short item is one."""
+    """Every run of ``window`` terms of each item, with its text as label. A short item is one."""
     if window < 1:
         raise ValueError(f"A window needs at least one word, not {window}")
 
@@ -18,7 +21,8 @@ def benchmark_windows(benchmark: DataFrame, window: int) -> DataFrame:
         return F.transform(starts, lambda start: F.slice(terms, start, window))
 
     each = F.explode(let(terms_of(whole_text()), windows))
-    return benchmark.select(F.col("item_id").alias("label"), each.alias("terms"))
+    listed = benchmark.select(F.col("item_id").cast("string"), each.alias("terms"))
+    return listed.withColumn("label", F.array_join("terms", " "))
 
 
 @staged
@@ -37,18 +41,23 @@ def find_contamination(
     """
     index = corpus if isinstance(corpus, InvertedIndex) else InvertedIndex.build(corpus)
     exact, span = F.col("exact"), F.struct("start", "stop")
+    # Items often share an instruction, so each distinct window is searched for only once.
+    windows = benchmark_windows(benchmark, window)
+    matches = index.search(windows, slop)
+    quoted = matches.where(exact).select(*_DOCUMENT, "label").distinct()
+    items = quoted.join(windows.select("label", "item_id").distinct(), "label")
     found = (
-        index.search(benchmark_windows(benchmark, window), slop)
-        .groupBy("segment", "document")
+        stack(matches, items)
+        .groupBy(_DOCUMENT)
         .agg(
             F.sort_array(F.collect_set(F.when(exact, span))).alias("spans"),
-            F.sort_array(F.collect_set(F.when(exact, F.col("label")))).alias("item_ids"),
+            F.sort_array(F.collect_set("item_id")).alias("item_ids"),
             F.size(F.collect_set(F.when(~exact, span))).cast("long").alias("n_near"),
         )
     )
     return (
         index.documents()
-        .join(found, ["segment", "document"], "left")
+        .join(found, _DOCUMENT, "left")
         .select(
             "doc_id",
             *IDENTITY,
