@@ -93,11 +93,15 @@ def aggregate_pairs(
     keys: Sequence[str],
     measures: Sequence[Measure],
     time: str,
+    period: Column | None = None,
 ) -> DataFrame:
     """The result of :func:`aggregate` over ``df`` left-joined to ``covariates``.
 
     Where the functions allow it, the pairs are never formed. The covariates are reduced to sums
     and counts per join key, so each row of ``df`` meets one row, and is weighted by its matches.
+
+    ``period`` is a coarser form of the last join key that has few of its values, such as the day
+    of a slot. Rows then meet by period, and so can be added up before they are shuffled again.
     """
     if not _all_mergeable(measures):
         return aggregate(attach_all(df, covariates, on), keys, measures, time)
@@ -107,11 +111,27 @@ def aggregate_pairs(
     by_value = {"first": "min", "last": "max"}
     untimed = [Measure(m.column, by_value.get(m.function, m.function), m.name) for m in joined]
     matches = _condense(_with_parts(covariates.dropna(subset=list(on)), untimed), on, untimed)
-    pairs = join_null_safe(df, matches, on, "left")
+    pairs = _join_by_period(df, matches, on, F.col(on[-1]) if period is None else period)
     weighted = _with_parts(pairs, own, weight=F.coalesce("_rows", F.lit(1)))
     return _merge(_condense(weighted, keys, measures, time), keys, measures)
 
 
+def _join_by_period(
+    df: DataFrame, lookup: DataFrame, on: Sequence[str], period: Column
+) -> DataFrame:
+    """A left join to one row per key, which travel packed into one map for each period."""
+    *others, last = on
+    entries = F.collect_list(F.struct(last, F.struct(*lookup.drop(*on).columns)))
+    packed = lookup.groupBy(*others, period.alias("_period")).agg(
+        F.map_from_entries(entries).alias("_entry")
+    )
+    return (
+        join_null_safe(df.withColumn("_period", period), packed, [*others, "_period"], "left")
+        .withColumn("_entry", F.try_element_at("_entry", last))
+        .select(*df.columns, "_entry.*")
+    )
+
+
 def _all_mergeable(measures: Sequence[Measure]) -> bool:
     return all(m.function in _MERGEABLE for m in measures)
 

@@ -201,6 +201,7 @@ def tree_bins(
         keys=[*_TREE, "datetime"],
         measures=measures,
         time="read_at",
+        period=F.col("slot").cast("date"),
     )
 
 
