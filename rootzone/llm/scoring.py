@@ -18,7 +18,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from rootzone.llm.batches import offsets_of, spread, text_slices, unpack
@@ -169,8 +169,7 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _word_classes(counts: DataFrame) -> tuple[WordClasses, np.ndarray]:
     """The classes, and how often each occurs. At most ``CLASSES`` rows are collected."""
-    eligible = counts.where(F.length("word") <= LONGEST_FREQUENT_WORD)
-    frequent = eligible.orderBy(F.desc("count"), "word").limit(FREQUENT_WORDS).collect()
+    frequent = _frequent_words(counts)
     endings = counts.groupBy("ending").agg(F.sum("count"), F.count("*")).collect()
     occurrences, members = np.zeros(CLASSES), np.zeros(CLASSES)
     for ending, total, distinct in endings:
@@ -184,6 +183,17 @@ def _word_classes(counts: DataFrame) -> tuple[WordClasses, np.ndarray]:
     return WordClasses(words, totals), occurrences
 
 
+def _frequent_words(counts: DataFrame) -> list[Row]:
+    """A histogram rules most words out first, so that not every task reports its own best."""
+    eligible = counts.where(F.length("word") <= LONGEST_FREQUENT_WORD)
+    magnitude, n_words = F.floor(F.log2("count")), 0
+    for least, size in sorted(eligible.groupBy(magnitude).count().collect(), reverse=True):
+        if (n_words := n_words + size) >= FREQUENT_WORDS:
+            eligible = eligible.where(magnitude >= least)
+            break
+    return eligible.orderBy(F.desc("count"), "word").limit(FREQUENT_WORDS).collect()
+
+
 class _Windows:
     """The classes of some texts' words, with ``EDGE`` standing in beyond each text's ends."""
 
