@@ -164,7 +164,7 @@ class _Codec:
 
     def __init__(self, vocabulary: Vocabulary):
         self._pattern = regex.compile(vocabulary.pattern)
-        self._db = duckdb.connect(config={"threads": 1})
+        self._db = duckdb.connect(config={"threads": 1, "temp_directory": ""})
         self._db.from_arrow(vocabulary.merges).create("merges")
         self._db.from_arrow(vocabulary.tokens).select("token, hex(bytes) AS spelling").create(
             "spellings"
