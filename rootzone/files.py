@@ -14,7 +14,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from rootzone.errors import SourceError, StorageError
+from rootzone.errors import StorageError
 
 
 def _hadoop_class(spark: SparkSession, name: str):
@@ -100,8 +100,8 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def parquet_schema(spark: SparkSession, path: str) -> pa.Schema:
-    """The columns of one Parquet file, from its footer alone and without a Spark job."""
+def parquet_schema(spark: SparkSession, path: str) -> pa.Schema | None:
+    """The columns in one file's footer, read without a Spark job; None if it has no plain one."""
     system, location = _locate(spark, path)
     size, stream = system.getFileStatus(location).getLen(), system.open(location)
 
@@ -111,7 +111,7 @@ def parquet_schema(spark: SparkSession, path: str) -> pa.Schema:
 
     try:
         if not (trailer := last_bytes(8)).endswith(b"PAR1"):
-            raise SourceError(f"{path} is not a Parquet file")
+            return None
         footer = last_bytes(int.from_bytes(trailer[:4], "little") + len(trailer))
         return pq.read_schema(pa.BufferReader(footer))
     finally:

@@ -1,5 +1,6 @@
 """The source tables of a job, by name, wherever they are stored."""
 
+import re
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cache, lru_cache, partial
@@ -148,11 +149,13 @@ def _parquet_source(spark: SparkSession, table: str, path: str) -> Source:
     def check_stored_columns() -> None:
         """Under a declared schema, Spark would read an absent column as nulls."""
         declared = spark.read.load(path, "parquet", SCHEMAS[table])
-        uris = sorted(declared.inputFiles())
+        uris, names = sorted(declared.inputFiles()), declared.columns
         for uri in {*uris[:: len(uris) // CHECKED_FILES + 1], *uris[-1:]}:
-            stored = files.parquet_schema(spark, unquote(uri))
-            wanted = pa.schema(field for field in stored if field.name.lower() in declared.columns)
-            require_columns(from_arrow_schema(wanted), table)
+            if (stored := files.parquet_schema(spark, unquote(uri))) is None:
+                continue
+            by_folder = [pa.field(name, pa.string()) for name in re.findall(r"/(\w+)=", uri)]
+            wanted = [field for field in (*stored, *by_folder) if field.name.lower() in names]
+            require_columns(from_arrow_schema(pa.schema(wanted)), table)
 
     def read(schema: str | None) -> DataFrame:
         if schema:

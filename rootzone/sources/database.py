@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from rootzone.errors import SourceError
+from rootzone.files import without_wildcards
 from rootzone.operators.skew import shuffle_partitions
 from rootzone.workspace import literal_table
 
@@ -94,7 +95,8 @@ class SqliteDatabase:
 
     def paths(self) -> list[str]:
         """The file, and its log of changes that are not yet part of it."""
-        return [f"file:{Path(self.path).resolve()}{suffix}" for suffix in ("", "-wal")]
+        file = without_wildcards(f"file:{Path(self.path).resolve()}")
+        return [file, f"{file}-wal"]
 
     def read(self, spark: SparkSession, table: str) -> DataFrame:
         """Every row of ``table``, streamed by tasks that each take some of its ``id_ranges``."""

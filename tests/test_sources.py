@@ -146,6 +146,16 @@ def test_a_parquet_table_that_lacks_a_column_stops_a_job_before_it_writes(spark,
     assert not output.exists()
 
 
+def test_a_column_may_lie_in_folder_names_but_not_be_absent_from_one_file(spark, table, tmp_path):
+    trees = table(SCHEMAS["trees"], ("a", "1"))
+    trees.write.partitionBy("plot_id").parquet(f"{tmp_path}/hive/trees.parquet")
+    assert rows_of(Catalog.from_parquet(spark, f"{tmp_path}/hive").table("trees")) == [("a", "1")]
+    for part in (trees, trees.drop("plot_id"), trees):
+        part.write.parquet(f"{tmp_path}/drifting/trees.parquet", "append")
+    with pytest.raises(SourceError, match="plot_id"):
+        Catalog.from_parquet(spark, f"{tmp_path}/drifting").table("trees")
+
+
 def test_a_missing_field_of_a_nested_column_is_named(spark, table, tmp_path):
     orchards = table(SCHEMAS["orchard"].replace("theta_r", "other"))
     orchards.write.parquet(f"{tmp_path}/orchard.parquet")
