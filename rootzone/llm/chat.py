@@ -16,7 +16,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rootzone.llm.corpus import let, whole_text
-from rootzone.operators.ordering import number_rows
+from rootzone.llm.staging import stage
+from rootzone.operators.cleaning import stack
+from rootzone.operators.ordering import number_by_ranges
+from rootzone.operators.skew import separate
 
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>\n"
 
@@ -29,19 +32,21 @@ _ORDER = ["unnumbered", "turn", "role", "text"]
 
 
 def format_conversations(
-    turns: DataFrame, trained_roles: Sequence[str] = ("assistant",), max_turns: int | None = None
+    turns: DataFrame, trained_roles: Sequence[str] = ("assistant",), max_turns: int = 10_000
 ) -> DataFrame:
     """Render rows of ``conv_id``, ``turn``, ``role`` and ``text`` as one row per conversation.
 
-    Gives ``conv_id``, ``part``, the ``formatted`` text, the ``loss_mask`` as the ``start`` (from 0)
-    and ``length`` in UTF-8 bytes of each text of a trained role, and the number ``n_escaped`` of
-    turns that needed escaping. With ``max_turns``, a longer conversation becomes several parts,
-    numbered from 0, and no task ever holds the whole of it.
+    Gives ``conv_id``, the ``formatted`` text, the ``loss_mask`` as the ``start`` (from 0) and
+    ``length`` in UTF-8 bytes of each text of a trained role, and the number ``n_escaped`` of turns
+    that needed escaping. A conversation of over ``max_turns`` turns is not ``is_whole``: it gets a
+    row for each ``part``, numbered from 0, so that no task has to hold all of it.
 
     A null role or text is empty. Turns without a number come last, ties go by role and then text,
     and repeated rows are repeated turns. The rows without a ``conv_id`` form one conversation.
     Bytes that are not UTF-8 become the replacement character.
     """
+    if max_turns < 1:
+        raise ValueError(f"max_turns must be positive, not {max_turns}")
     rows = turns.select(
         "conv_id",
         F.col("turn").isNull().alias("unnumbered"),
@@ -49,17 +54,26 @@ def format_conversations(
         F.make_valid_utf8(F.coalesce(F.col("role"), F.lit(""))).alias("role"),
         F.make_valid_utf8(whole_text()).alias("text"),
     )
-    if max_turns is None:
-        rows = rows.withColumn("part", F.lit(0).cast("long"))
-    elif max_turns < 1:
-        raise ValueError(f"max_turns must be positive, not {max_turns}")
-    else:
-        rows = number_rows(rows, ["conv_id"], _ORDER, "place")
-        rows = rows.withColumn("part", F.floor(F.col("place") / max_turns))
+    sizes = rows.groupBy("conv_id").count()
+    too_long = stage(sizes.where(F.col("count") > max_turns).select("conv_id"))
+    in_one_part = {"part": F.lit(0).cast("long"), "is_whole": F.lit(True)}
+    if too_long.isEmpty():
+        return _assemble(rows, ["conv_id"], trained_roles).withColumns(in_one_part)
+
+    short, long = separate(rows, too_long, ["conv_id"])
+    numbered = number_by_ranges(long, ["conv_id"], _ORDER, "place")
+    parts = numbered.withColumn("part", F.floor(F.col("place") / max_turns))
+    return stack(
+        _assemble(short, ["conv_id"], trained_roles).withColumns(in_one_part),
+        _assemble(parts, ["conv_id", "part"], trained_roles).withColumn("is_whole", F.lit(False)),
+    )
+
 
+def _assemble(rows: DataFrame, keys: Sequence[str], trained_roles: Sequence[str]) -> DataFrame:
+    """Turns are checked where they are read, and only then brought together."""
     size = F.octet_length("rendered").cast("long")
     header = F.octet_length(F.substring_index("rendered", "\n", 1)) + 1
-    so_far = Window.partitionBy("conv_id", "part").orderBy(*_ORDER)
+    so_far = Window.partitionBy(*keys).orderBy(*_ORDER)
     offset = F.sum(size).over(so_far.rowsBetween(Window.unboundedPreceding, 0)) - size
     span = F.struct(
         (F.col("offset") + header).alias("start"), (size - header - len(TURN_END)).alias("length")
@@ -68,10 +82,10 @@ def format_conversations(
     trained = F.col("role").isin(*trained_roles)
     return (
         rows.withColumn("level", _sufficient_level(F.col("role"), F.col("text")))
-        .repartition("conv_id", "part")
+        .repartition(*keys)
         .withColumn("rendered", _render_at(F.col("level"), F.col("role"), F.col("text")))
         .withColumn("offset", offset)
-        .groupBy("conv_id", "part")
+        .groupBy(*keys)
         .agg(
             F.array_join(in_order["rendered"], "").alias("formatted"),
             F.sort_array(F.collect_list(F.when(trained, span))).alias("loss_mask"),

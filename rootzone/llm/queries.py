@@ -1,6 +1,6 @@
 """Each corpus operator applied to a whole table, with the settings for production."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rootzone.llm import bpe, chat, phrase_automata, suffix_array
@@ -110,19 +110,31 @@ def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
 def chat_digests(turns: DataFrame) -> DataFrame:
     """Format conversations, and describe each by what can be read back from its formatted text."""
     formatted = F.col("formatted")
-    read_back = chat.format_conversations(turns).withColumns(
-        {
-            "turns": chat.parse_turns(formatted),
-            "loss": F.array_join(chat.masked_texts(formatted, F.col("loss_mask")), ""),
-        }
-    )
     lines = F.transform("turns", lambda t: F.concat_ws("\n", t["role"], t["text"], F.lit("")))
-    return read_back.select(
+    counts = ["n_turns", "formatted_chars", "n_escaped"]
+    texts = {"lines": lines, "loss": chat.masked_texts(formatted, F.col("loss_mask"))}
+    parts = (
+        chat.format_conversations(turns)
+        .withColumn("turns", chat.parse_turns(formatted))
+        .withColumns({name: F.array_join(pieces, "") for name, pieces in texts.items()})
+        .withColumns({"n_turns": F.size("turns"), "formatted_chars": F.length(formatted)})
+    )
+    # A digest cannot be taken in pieces, so the texts of a divided conversation are joined again.
+    rejoined = (
+        parts.where("NOT is_whole")
+        .groupBy("conv_id")
+        .agg(*(F.sum(name).alias(name) for name in counts), *map(_in_part_order, texts))
+    )
+    return rejoined.union(parts.where("is_whole").select(rejoined.columns)).select(
         "conv_id",
-        F.size("turns").cast("long").alias("n_turns"),
-        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
+        "n_turns",
+        F.sha2("lines", 256).alias("turns_sha256"),
         F.length("loss").cast("long").alias("loss_chars"),
         F.sha2("loss", 256).alias("loss_sha256"),
-        F.length(formatted).cast("long").alias("formatted_chars"),
+        "formatted_chars",
         "n_escaped",
     )
+
+
+def _in_part_order(text: str) -> Column:
+    return F.array_join(F.sort_array(F.collect_list(F.struct("part", text)))[text], "").alias(text)

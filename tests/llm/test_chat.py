@@ -1,11 +1,13 @@
 """Rendering conversations and parsing them again. All turns here are made up for the test."""
 
 import random
+from hashlib import sha256
 
 import pytest
 from pyspark.sql import functions as F
 
 from rootzone.llm import chat
+from rootzone.llm.queries import chat_digests
 from rootzone.workspace import literal_table
 from tests.llm import made_up
 
@@ -71,6 +73,19 @@ def test_a_huge_conversation_is_cut_into_parts(strained):
     assert [text for part in parts for text in part.trained] == list(map(str, range(100)))
 
 
+def test_the_digests_of_a_divided_conversation_cover_all_of_it(table):
+    texts = {1: [f"<|{number}" for number in range(25_000)], 2: ["short"]}
+    rows = [(c, n, "assistant", text) for c in texts for n, text in enumerate(texts[c])]
+
+    def digests(conv_id: int) -> tuple:
+        lines, loss = "".join(f"assistant\n{t}\n" for t in texts[conv_id]), "".join(texts[conv_id])
+        turns_digest, loss_digest = (sha256(text.encode()).hexdigest() for text in (lines, loss))
+        return conv_id, len(texts[conv_id]), turns_digest, len(loss), loss_digest
+
+    found = chat_digests(table(TURNS, *rows)).collect()
+    assert sorted(row[:5] for row in found) == [digests(1), digests(2)]
+
+
 @pytest.mark.parametrize(
     "text",
     [
