@@ -177,30 +177,35 @@ def _undecided(
 ) -> DataFrame:
     """Groups that hold both ends of every link that may still be missing.
 
-    A group is the buckets whose largest component is the same ``hub``. So a crowd of near copies,
-    which fills a bucket under almost every key, is searched once and not once for each key.
+    A group is a ``hub`` and the components in whose buckets it is the largest. So a crowd of near
+    copies, which fills a bucket under almost every key, is one row of each and is searched once.
     """
-    sizes = labels.groupBy("component").agg(F.count("*").alias("weight"))
-    placed = stage(entries.drop("size").join(join_totals(labels, sizes, ["component"]), "node"))
-    open_buckets = placed.groupBy("bucket").agg(_is_mixed()).where("mixed")
-    placed = stage(join_null_safe(placed, open_buckets, ["bucket"], "left_semi"))
+    present = stage(entries.join(labels, "node").select("bucket", "component").distinct())
+    open_buckets = present.groupBy("bucket").agg(_is_mixed()).where("mixed")
+    present = stage(join_null_safe(present, open_buckets, ["bucket"], "left_semi"))
+    involved = join_totals(labels, present.select("component").distinct(), ["component"])
 
     # Two linked sets share t times the size of either, and t / (1 + t) times the sum of both sizes.
     top, bottom = scheme.threshold.as_integer_ratio()
     shared, size = F.col("n_shared"), F.col("n_shingles")
-    involved = candidates.join(placed.select("node", "component").distinct(), "node")
-    linkable = _shared_counts(involved, scheme).where(shared * bottom >= size * top)
-    placed = placed.join(linkable, "node")
-    buckets = placed.groupBy("bucket").agg(
+    counted = _shared_counts(candidates.join(involved, "node"), scheme)
+    linkable = counted.where(shared * bottom >= size * top)
+    sizes = [F.count("*").alias("weight"), F.min(size).alias("low")]
+    present = present.join(linkable.groupBy("component").agg(*sizes), "component")
+    buckets = present.groupBy("bucket").agg(
         F.max(F.struct("weight", "component"))["component"].alias("hub"),
-        F.min(size).alias("smallest"),
+        F.min("low").alias("smallest"),
         _is_mixed(),
     )
+    groups = (
+        join_totals(present, buckets.where("mixed"), ["bucket"])
+        .groupBy("hub", "component")
+        .agg(F.min("smallest").alias("smallest"))
+    )
     return (
-        join_totals(placed, buckets.where("mixed"), ["bucket"])
+        linkable.join(groups, "component")
         .where(shared * (top + bottom) >= (size + F.col("smallest")) * top)
         .select("hub", "node", "component", "n_shingles")
-        .distinct()
     )
 
 
@@ -220,7 +225,7 @@ def _shared_counts(candidates: DataFrame, scheme: MinHash) -> DataFrame:
     shared = shingles.groupBy("shingle").agg(_is_mixed()).where("mixed")
     return (
         join_null_safe(shingles, shared, ["shingle"], "left_semi")
-        .groupBy("node", "n_shingles")
+        .groupBy("node", "component", "n_shingles")
         .agg(F.count("*").alias("n_shared"))
     )
 
