@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from rootzone.operators.skew import (
     GROUP_ROWS,
     crowded_groups,
+    group_sizes,
+    heaviest_groups,
+    is_broadcast_size,
     join_null_safe,
     scatter,
     shuffle_partitions,
@@ -117,6 +120,21 @@ def attach_one(
     )
 
 
+def join_known(df: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner join to a table with one row per key, in which no task gets a hot key whole.
+
+    If ``lookup`` is too large to broadcast, the key columns of ``df`` are first read by themselves
+    to find the hot keys. So ``df`` should be a stored table, or cheap to derive from one.
+    """
+    keys = list(keys)
+    keyed = df.dropna(subset=keys)
+    heaviest = None if is_broadcast_size(lookup) else heaviest_groups(group_sizes(keyed, keys))
+    if heaviest is None:
+        return df.join(lookup, keys)
+    marked = lookup.withColumn("_known", F.lit(True))
+    return attach_one(keyed, marked, keys, heaviest).where("_known").drop("_known")
+
+
 def collapse_repeats(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per key, with its number of rows as ``n_rows`` and the least of each other column.
 

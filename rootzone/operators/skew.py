@@ -27,6 +27,12 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def is_broadcast_size(df: DataFrame) -> bool:
+    """Whether Spark expects ``df`` to be so small that a join to it shuffles neither side."""
+    limit = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+
+
 def group_sizes(df: DataFrame, keys: Sequence[str], *details: Column) -> DataFrame:
     """The keys and size of every group, and any further aggregates."""
     return df.groupBy(*keys).agg(F.count("*").alias(GROUP_ROWS), *details)

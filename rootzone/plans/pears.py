@@ -10,6 +10,7 @@ from rootzone.operators.joins import (
     attach_counted,
     collapse_repeats,
     join_counted,
+    join_known,
 )
 from rootzone.sources.catalog import Catalog
 from rootzone.workspace import materialize
@@ -42,8 +43,7 @@ LONG_COLUMNS = (
 def replicate_means(catalog: Catalog) -> DataFrame:
     """Moisture and temperature per plot, depth and day, averaged over the known sensors there."""
     return (
-        catalog.table("soil_moisture")
-        .join(catalog.table("field_sensor"), "sensor_id")
+        join_known(catalog.table("soil_moisture"), catalog.table("field_sensor"), ["sensor_id"])
         .groupBy("plot_id", DEPTH, DATE)
         .agg(
             F.min(YEAR).alias(YEAR),

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from rootzone.operators import quality
 from rootzone.operators.cleaning import fill_constants
-from rootzone.operators.joins import collapse_repeats
+from rootzone.operators.joins import collapse_repeats, join_known
 from rootzone.operators.skew import separate
 from rootzone.plans import depth, pears
 from rootzone.plans.pears import DATE, DEPTH, MOISTURE, TREATMENTS, YEAR
@@ -19,9 +19,11 @@ _DAY = ("plot_id", DEPTH, DATE, MOISTURE)
 def resolved_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sensor reading with its depth, plot and orchard. Orphans are left out."""
     catalog = Catalog.from_parquet(spark, data_dir)
+    place = ("orchard_id", "orchard_name", "plot_id", DEPTH)
+    sensors = pears.with_sites(catalog.table("field_sensor"), catalog).select("sensor_id", *place)
     readings = catalog.table("soil_moisture")
-    sited = pears.with_sites(readings.join(catalog.table("field_sensor"), "sensor_id"), catalog)
-    return sited.select("orchard_id", "orchard_name", "plot_id", DEPTH, *readings.columns)
+    sited = join_known(readings, materialize(sensors), ["sensor_id"])
+    return sited.select(*place, *readings.columns)
 
 
 def days_with_evapotranspiration(spark: SparkSession, data_dir: str) -> DataFrame:

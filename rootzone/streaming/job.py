@@ -12,7 +12,7 @@ from rootzone.plans.incremental import add_totals
 from rootzone.sources.catalog import Catalog
 from rootzone.sources.schemas import SCHEMAS, conform
 from rootzone.sources.upserts import Partitioning, UpsertTable
-from rootzone.workspace import output_folder, staging_scope
+from rootzone.workspace import literal_table, output_folder, staging_scope
 
 # Without a watermark, state lives as long as its table. RocksDB keeps it off the heap, and saves
 # only what a batch changed. A session's own choices take precedence.
@@ -88,10 +88,24 @@ class StreamJob:
         self._run(aggregated.writeStream.outputMode("update").foreachBatch(store))
         return table.read()
 
-    def accumulate(self, rows: DataFrame, totals: RunningTotals, dated_by: str) -> DataFrame:
-        """Add each batch to stored totals. The table is its own state, so nothing is kept twice."""
-        table = self.table(totals.of(rows), totals.keys, Partitioning(dated_by))
-        self.each_batch(rows, lambda batch, batch_id: add_totals(table, totals, batch, batch_id))
+    def accumulate(
+        self,
+        rows: DataFrame,
+        totals: RunningTotals,
+        dated_by: str,
+        prepare: Callable[[DataFrame], DataFrame] = lambda batch: batch,
+    ) -> DataFrame:
+        """Add each batch to stored totals. The table is its own state, so nothing is kept twice.
+
+        ``prepare`` sees each batch at rest, so it can choose a plan that suits the batch's keys.
+        """
+        no_rows = literal_table(self.spark, [], rows.schema.toDDL())
+        table = self.table(totals.of(prepare(no_rows)), totals.keys, Partitioning(dated_by))
+
+        def add(batch: DataFrame, batch_id: int) -> None:
+            add_totals(table, totals, prepare(batch), batch_id)
+
+        self.each_batch(rows, add)
         return table.read().select(totals.columns)
 
     def each_batch(self, rows: DataFrame, handle: Callable[[DataFrame, int], None]) -> None:

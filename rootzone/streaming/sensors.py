@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rootzone.operators.joins import join_known
 from rootzone.operators.quality import SeriesRules
 from rootzone.operators.reshape import level_column
 from rootzone.operators.totals import RunningTotals
@@ -11,6 +12,7 @@ from rootzone.plans.depth import DepthOptions
 from rootzone.plans.pears import DATE, DEPTH, MOISTURE, TEMPERATURE
 from rootzone.sources.upserts import Partitioning
 from rootzone.streaming.job import CATCH_UP, Pace, StreamJob
+from rootzone.workspace import materialize
 
 _WORD_BITS = 64
 _WORDS_PER_YEAR = 6
@@ -29,13 +31,16 @@ def stream_depth_profile(
     cells = by_depth("soil_moisture", MOISTURE, options.depths)
     cells |= by_depth("soil_temp", TEMPERATURE, options.temperature_depths)
     sensors = job.catalog.table("field_sensor").where(F.col(DEPTH).isin(*options.depths))
-    dated = job.read("soil_moisture").where(F.isnotnull(DATE))
-    readings = pears.in_known_plots(dated.join(sensors, "sensor_id"), job.catalog)
+    placed = materialize(pears.in_known_plots(sensors, job.catalog))
+
+    def in_cells(readings: DataFrame) -> DataFrame:
+        return join_known(readings, placed, ["sensor_id"]).withColumns(cells)
+
     totals = RunningTotals(
         keys=("orchard_id", "plot_id", DATE), counts={"n_readings": F.count("*")}, means=(*cells,)
     )
-    rows = readings.withColumns(cells).select(*totals.keys, *cells)
-    return job.accumulate(rows, totals, dated_by=DATE)
+    dated = job.read("soil_moisture").where(F.isnotnull(DATE))
+    return job.accumulate(dated, totals, dated_by=DATE, prepare=in_cells)
 
 
 def stream_sensor_health(

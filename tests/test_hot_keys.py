@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from rootzone.operators.aggregation import FUNCTIONS, Measure, aggregate, aggregate_pairs
 from rootzone.operators.grids import BinGrid
-from rootzone.operators.joins import attach_all, attach_counted, attach_one
+from rootzone.operators.joins import attach_all, attach_counted, attach_one, join_known
 from rootzone.operators.ordering import number_rows, position
 from rootzone.operators.skew import crowded_groups, group_sizes, heaviest_groups, join_totals
 from rootzone.plans.fusion import readings_with_plots
@@ -66,6 +66,35 @@ def test_a_lookup_with_hot_keys_equals_the_plain_join(strained):
         assert_same_rows(found, rows.join(lookup, "k", "left"))
 
 
+@pytest.mark.parametrize("known", [["hot", "a", None], ["b"], []])
+def test_joining_known_keys_equals_the_inner_join(either_session, known):
+    rows = skewed(either_session, "x", 400)
+    lookup = literal_table(either_session, [(key, None) for key in known], "k string, y int")
+    assert_same_rows(join_known(rows, lookup, ["k"]), rows.join(lookup, "k"))
+
+
+def test_keys_are_not_counted_for_a_lookup_that_spark_will_broadcast(spark, table):
+    unreadable = spark.range(1).select(F.raise_error("was read").cast("long").alias("k"))
+    assert join_known(unreadable, table("k long, y int", (1, 2)), ["k"]).columns == ["k", "y"]
+
+
+def test_no_task_gets_a_flooding_sensor_whole_even_without_help_from_spark(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    readings = session.range(250_000, numPartitions=8).selectExpr(
+        "if(id % 2 = 0, 0, id % 1000) AS sensor_id", "id AS value"
+    )
+    sensors = session.range(1000).selectExpr("id AS sensor_id", "id % 7 AS plot_id")
+
+    def share(joined) -> float:
+        placed = materialize(joined.withColumn("task", F.spark_partition_id()))
+        return max(size for _, size in placed.groupBy("task").count().collect()) / 250_000
+
+    assert share(readings.join(sensors, "sensor_id")) > 0.5
+    assert share(join_known(readings, sensors, ["sensor_id"])) < 0.2
+
+
 def test_no_task_gets_a_hot_tree_whole_even_without_help_from_spark(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
