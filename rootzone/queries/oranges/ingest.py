@@ -79,7 +79,7 @@ def sql_file_query(spark: SparkSession, data_dir: str, query: SqlQuery | None =
     """The result of a user's SQL over the source tables; by default, the shipped probe query."""
     catalog = Catalog.from_parquet(spark, data_dir)
     with resources.as_file(resources.files("rootzone") / "recipes/good_probe_rows.sql") as shipped:
-        return (query or SqlQuery(file=f"file://{shipped}")).run(catalog)
+        return (query or SqlQuery(file=f"file://{shipped}", keep_nan=True)).run(catalog)
 
 
 def probe_feeds_merge(

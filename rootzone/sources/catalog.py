@@ -115,13 +115,13 @@ class Catalog:
     def table(self, name: str, extra: Sequence[str] = ()) -> DataFrame:
         """A table under its declared schema, if it has one, and with any ``extra`` measures."""
         if name not in SCHEMAS:
-            return self.as_stored(name)
+            return without_nan(self.as_stored(name))
         return conform(self._read(name, extra), name, extra)
 
     def as_stored(self, name: str) -> DataFrame:
-        """Any table with its own columns and types, and null for NaN. This is what SQL sees."""
+        """Any table with its own columns, types and values."""
         (source,) = self._find([name])
-        return without_nan(source.read(None))
+        return source.read(None)
 
     def fingerprint(self, tables: Iterable[str]) -> str | None:
         """A text that changes whenever one of ``tables`` does; None if that cannot be told."""

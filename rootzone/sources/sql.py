@@ -10,16 +10,22 @@ from rootzone import files
 from rootzone.errors import RecipeError, SourceError
 from rootzone.options import Options
 from rootzone.sources.catalog import Catalog
+from rootzone.sources.schemas import without_nan
 
 _FINAL_SEMICOLON = re.compile(r";(?:\s|--[^\n']*+)*\Z")
 
 
 @dataclass(frozen=True)
 class SqlQuery(Options):
-    """One Spark SQL query, from a ``file`` or as ``text``. The file wins if both are given."""
+    """One Spark SQL query, from a ``file`` or as ``text``. The file wins if both are given.
+
+    The query sees null in place of NaN. That keeps Spark from handing its conditions on measures
+    to the files or the database, so a query that deals with NaN itself should set ``keep_nan``.
+    """
 
     file: str | None = None
     text: str | None = None
+    keep_nan: bool = False
 
     def check(self) -> None:
         """Fail if there is nothing to run."""
@@ -34,6 +40,8 @@ class SqlQuery(Options):
         statement = _FINAL_SEMICOLON.sub("", self.statement(catalog))
         named = self.tables(catalog)
         frames = {f"source_{name}": catalog.as_stored(name) for name in named}
+        if not self.keep_nan:
+            frames = {name: without_nan(frame) for name, frame in frames.items()}
         bindings = ", ".join(f"`{name}` AS (SELECT * FROM {{source_{name}}})" for name in named)
         if named:
             body = statement.replace("{", "{{").replace("}", "}}")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from rootzone.plans import depth
 from rootzone.queries.index import all_queries
 from rootzone.sources.catalog import Catalog
+from rootzone.sources.schemas import PROBE_COLUMNS
 
 QUERIES = all_queries()
 
@@ -59,6 +60,12 @@ def test_each_time_text_is_parsed_once(spark, awkward_dir):
     assert plan_of(readings.where(F.year("slot") == 2010)).count("mask(") == 2
 
 
+def test_conditions_on_measures_reach_the_files_from_sql_that_keeps_nan(spark, awkward_dir):
+    good_rows = QUERIES["sql_file_query"](spark, awkward_dir)
+    (pushed,) = re.findall("PushedFilters: .*", scans_of(good_rows))
+    assert all(f"Not(EqualTo({name},-1.0))" in pushed for name in PROBE_COLUMNS)
+
+
 def test_filters_and_column_lists_reach_the_files(spark, awkward_dir):
     assert "EqualTo(kind,precip)" in scans_of(QUERIES["orchard_rainfall"](spark, awkward_dir))
     assert "StringStartsWith(file_name,probes/)" in scans_of(

@@ -248,3 +248,10 @@ def test_a_sql_file_wins_over_text_and_one_of_them_is_needed(awkward, tmp_path):
     assert SqlQuery(file=str(file), text="SELECT 'text'").run(awkward).first() == ("file",)
     with pytest.raises(RecipeError, match="file or a text"):
         SqlQuery()
+
+
+@pytest.mark.parametrize(("keep_nan", "n_values"), [(False, 1), (True, 2)])
+def test_sql_sees_null_for_nan_unless_it_asks_to_keep_it(spark, table, keep_nan, n_values):
+    gauges = table("mm double", (1.0,), (float("nan"),), (None,))
+    query = SqlQuery(text="SELECT count(mm) FROM gauges", keep_nan=keep_nan)
+    assert query.run(Catalog.from_frames(spark, gauges=gauges)).first() == (n_values,)
