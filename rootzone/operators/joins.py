@@ -5,6 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rootzone.operators.cleaning import stack
 from rootzone.operators.skew import (
     GROUP_ROWS,
     crowded_groups,
@@ -16,7 +17,7 @@ from rootzone.operators.skew import (
     shuffle_partitions,
     task_rows,
 )
-from rootzone.workspace import materialize, materialize_with
+from rootzone.workspace import evaluate, materialize, materialize_with
 
 N_ROWS = "n_rows"
 
@@ -49,6 +50,18 @@ def staged_records(records: DataFrame) -> tuple[DataFrame, Attach]:
     return stored, _attach_plainly if too_few else attach_all
 
 
+def choose_attach(*keyed_records: tuple[DataFrame, Sequence[str]]) -> Attach:
+    """A plain join if none of these tables is crowded under its keys. One action checks all."""
+    sizes = stack(
+        *(
+            group_sizes(records.dropna(subset=list(keys)), keys).select(GROUP_ROWS)
+            for records, keys in keyed_records
+        )
+    )
+    largest = evaluate(sizes, rows=F.max(GROUP_ROWS))["rows"] or 0
+    return _attach_plainly if largest <= task_rows(sizes.sparkSession) else attach_all
+
+
 def _attach_plainly(df: DataFrame, records: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     return df.join(records, list(keys), how)
 

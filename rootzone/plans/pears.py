@@ -8,6 +8,7 @@ from rootzone.operators.joins import (
     Attach,
     attach_all,
     attach_counted,
+    choose_attach,
     collapse_repeats,
     join_counted,
     join_known,
@@ -134,9 +135,9 @@ def with_labels(days: DataFrame, catalog: Catalog, attach: Attach = attach_all)
     return attach(days, log_entries(catalog, "swp", "swp_mpa"), PLOT_DAY, "left")
 
 
-def with_rain(sited_days: DataFrame, catalog: Catalog) -> DataFrame:
+def with_rain(sited_days: DataFrame, catalog: Catalog, attach: Attach = attach_all) -> DataFrame:
     """Add the day's ``precip_daily`` at each of the orchard's gauges, or null."""
-    return attach_all(sited_days, by_allocation(rain_records(catalog), catalog), _GAUGES_DAY)
+    return attach(sited_days, by_allocation(rain_records(catalog), catalog), _GAUGES_DAY, "left")
 
 
 def with_treatments(sited_days: DataFrame) -> DataFrame:
@@ -150,8 +151,14 @@ def long_table(catalog: Catalog) -> DataFrame:
     A day without evapotranspiration vanishes, and a repeated record repeats its day. Neither is
     repaired, because the series rules are there to notice both.
     """
-    days = _with_daily_records(replicate_means(catalog), catalog, attach_all)
-    return with_treatments(with_rain(with_sites(days, catalog), catalog)).select(*LONG_COLUMNS)
+    log = catalog.table("plot_log").withColumn(DATE, F.col("logged_at").cast("date"))
+    attach = choose_attach(
+        (log, ["kind", *PLOT_DAY]),
+        (evapotranspiration(catalog), [DATE]),
+        (by_allocation(rain_records(catalog), catalog), _GAUGES_DAY),
+    )
+    days = with_sites(_with_daily_records(replicate_means(catalog), catalog, attach), catalog)
+    return with_treatments(with_rain(days, catalog, attach)).select(*LONG_COLUMNS)
 
 
 def counted_long_table(catalog: Catalog) -> DataFrame:
