@@ -18,7 +18,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from rootzone.llm.batches import offsets_of, spread, text_slices, unpack
@@ -33,6 +33,7 @@ from rootzone.llm.window_network import (
     log_probabilities,
 )
 from rootzone.llm.words import LOWER_CASE, Words
+from rootzone.workspace import literal_table
 
 ENDINGS = 509
 FREQUENT_WORDS = CLASSES - ENDINGS
@@ -43,6 +44,11 @@ WORDS_AT_ONCE = 2048
 PARAMETERS_PER_ROW = 4096
 TASKS_PER_SUM = 512
 
+_NETWORK = (
+    "radius int, frequent array<binary>, totals array<double>,"
+    " weights array<struct<shape array<int>, values array<float>>>"
+)
+
 
 @dataclass(frozen=True)
 class Training:
@@ -91,6 +97,29 @@ class LanguageModel:
     weights: Weights
     radius: int
 
+    def save(self, path: str) -> None:
+        """Write the model as two Parquet tables in a new folder, to score other corpora later."""
+        network = (
+            self.radius,
+            self.classes.frequent.to_pylist(),
+            self.classes.totals.tolist(),
+            [{"shape": part.shape, "values": part.ravel().tolist()} for part in self.weights],
+        )
+        self.counts.write.parquet(f"{path}/counts")
+        spark = self.counts.sparkSession
+        literal_table(spark, [network], _NETWORK).write.parquet(f"{path}/network")
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "LanguageModel":
+        """A saved model. The network is written last, so an interrupted save cannot be loaded."""
+        (saved,) = spark.read.schema(_NETWORK).parquet(f"{path}/network").collect()
+        return cls(
+            spark.read.parquet(f"{path}/counts"),
+            WordClasses(pa.array(saved.frequent, pa.binary()), np.array(saved.totals)),
+            Weights(*(np.float32(values).reshape(shape) for shape, values in saved.weights)),
+            saved.radius,
+        )
+
 
 def train_model(docs: DataFrame, training: Training = Training()) -> LanguageModel:
     """Count and learn from all of ``docs``. Repeated rows count each time.

@@ -6,10 +6,18 @@ import random
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.errors import AnalysisException
 
 from rootzone.llm import window_network
-from rootzone.llm.scoring import FREQUENT_WORDS, Training, score_documents, train_model
+from rootzone.llm.scoring import (
+    FREQUENT_WORDS,
+    LanguageModel,
+    Training,
+    score_documents,
+    train_model,
+)
 from rootzone.llm.window_network import CLASSES, EDGE
+from tests.compare import assert_same_rows
 from tests.llm import brute_force, made_up
 
 VOCABULARY = [f"word{number}" for number in range(200)]
@@ -97,6 +105,15 @@ def test_a_score_is_the_sum_over_every_word(spark, model, corpus):
     assert all((row.pseudo_perplexity is None) == (row.n_tokens == 0) for row in scored)
 
 
+def test_a_saved_model_gives_the_same_scores_and_is_never_replaced(spark, model, corpus, tmp_path):
+    model.save(f"{tmp_path}/model")
+    with pytest.raises(AnalysisException, match="already exists"):
+        model.save(f"{tmp_path}/model")
+    loaded = LanguageModel.load(spark, f"{tmp_path}/model")
+    docs = made_up.documents(spark, [*corpus[:10], *made_up.odd_rows(2000, corpus[10][1])])
+    assert_same_rows(score_documents(docs, loaded), score_documents(docs, model))
+
+
 def test_a_model_of_nothing_finds_all_classes_equally_likely(spark):
     nothing = made_up.documents(spark, [])
     model = train_model(nothing, Training(steps=1))
