@@ -21,6 +21,8 @@ FEATURES = {
     "sqrt(n_repeat_words / n_words)": 0.2,
 }
 
+_FAMILY_MARKS = ("least_window", "greatest_window")
+
 
 @dataclass(frozen=True)
 class QualityRules:
@@ -49,7 +51,8 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
     itself too much. The others are measured by their robust Mahalanobis ``distance`` from the
     documents of their ``lang`` and ``source``, where null is a value like any other. If those are
     too few, the whole language stands in. If that is too small as well, the distance is null and
-    the document is kept. Repeated rows count each time, and get the same verdict.
+    the document is kept. Repeated rows get the same verdict. The copies of a text, and nearly all
+    of its near copies, count as one document in an estimate, however many there are.
     """
     return _verdicts(docs, rules).drop(*IDENTITY, "own_cohort")
 
@@ -74,9 +77,7 @@ def _verdicts(docs: DataFrame, rules: QualityRules) -> DataFrame:
     ).withColumn("base_failed", (n_words < rules.min_words) | repetitive)
     vector = F.when(~F.col("base_failed"), F.array(*map(F.expr, FEATURES))).alias("vector")
 
-    points = measured.where(~F.col("base_failed")).select(
-        F.explode(F.array("own_cohort", "wider_cohort")).alias("cohort"), vector
-    )
+    points = stage(_family_means(measured.where(~F.col("base_failed"))))
     estimates = fit_estimates(points, list(FEATURES.values()), rules.support, rules.min_cohort)
     fitted = estimates.select(F.col("cohort").alias("own_cohort"), F.col("cohort").alias("fitted"))
     cutoff = chi_square_quantile(1 - rules.false_alarm, len(FEATURES)) ** 0.5
@@ -87,7 +88,27 @@ def _verdicts(docs: DataFrame, rules: QualityRules) -> DataFrame:
         .join(estimates, "cohort", "left")
         .select(*measured.columns, F.sqrt(squared_distance(len(FEATURES))).alias("distance"))
         .withColumn("kept", ~F.col("base_failed") & (F.zeroifnull("distance") <= cutoff))
-        .drop("wider_cohort")
+        .drop("wider_cohort", *_FAMILY_MARKS)
+    )
+
+
+def _family_means(measured: DataFrame) -> DataFrame:
+    """The mean ``vector`` of each family of copies in each ``cohort``.
+
+    Copies lie closer together than any real documents. Counted singly, a flood of them would
+    capture the estimate, and make outliers of all the rest. Texts are merged on one mark and then
+    on the other, so an edited copy stays by itself only if its edits changed both.
+    """
+    first, second = _FAMILY_MARKS
+    features = {f"feature_{number}": F.expr(formula) for number, formula in enumerate(FEATURES)}
+    return (
+        measured.withColumns(features)
+        .withColumn("cohort", F.explode(F.array("own_cohort", "wider_cohort")))
+        .groupBy("cohort", first)
+        .agg(F.min(second).alias(second), *(F.avg(name).alias(name) for name in features))
+        .groupBy("cohort", second)
+        .agg(F.array(*map(F.avg, features)).alias("vector"))
+        .drop(second)
     )
 
 

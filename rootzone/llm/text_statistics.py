@@ -21,9 +21,11 @@ def text_statistics(text: Column) -> Column:
         Lines that have a word, and those of them that equal an earlier line.
     ``n_repeat_words``
         Words inside any run of ``REPEAT_WINDOW`` words that the text has more than once.
+    ``least_window``, ``greatest_window``
+        The extreme hashes of all such runs. An edited copy of the text mostly has the same.
     """
 
-    def counts(words: Column, lines: Column) -> Column:
+    def counts(words: Column, lines: Column, hashes: Column) -> Column:
         named = {
             "n_words": F.size(words),
             "n_distinct_words": F.size(F.array_distinct(words)),
@@ -32,16 +34,31 @@ def text_statistics(text: Column) -> Column:
             "n_non_letters": F.regexp_count(text, F.lit(NOT_A_LETTER)),
             "n_lines": F.size(lines),
             "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
-            "n_repeat_words": _repeat_words(words),
+            "n_repeat_words": _repeat_words(words, hashes),
+            "least_window": F.array_min(hashes),
+            "greatest_window": F.array_max(hashes),
         }
         return F.struct(*(count.cast("long").alias(name) for name, count in named.items()))
 
+    def described(words: Column, lines: Column) -> Column:
+        return let(_window_hashes(words), lambda hashes: counts(words, lines, hashes))
+
     all_words = F.regexp_extract_all(text, F.lit(WORD), 0)
     worded_lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
-    return let(all_words, lambda words: let(worded_lines, lambda lines: counts(words, lines)))
+    return let(all_words, lambda words: let(worded_lines, lambda lines: described(words, lines)))
+
+
+def _window_hashes(words: Column) -> Column:
+    """A hash of each window. A text that is too short for one counts as one."""
+
+    def window_hash(start: Column) -> Column:
+        return F.xxhash64(*(F.get(words, start + place) for place in range(REPEAT_WINDOW)))
+
+    last_start = F.greatest(F.size(words) - REPEAT_WINDOW, F.lit(0))
+    return F.transform(F.sequence(F.lit(0), last_start), window_hash)
 
 
-def _repeat_words(words: Column) -> Column:
+def _repeat_words(words: Column, hashes: Column) -> Column:
     """Most texts have no two windows with the same hash, and are spared the sort."""
     n_windows = F.size(words) - REPEAT_WINDOW + 1
     starts = F.sequence(F.lit(1), n_windows)
@@ -49,10 +66,6 @@ def _repeat_words(words: Column) -> Column:
     def window(start: Column) -> Column:
         return F.concat_ws(" ", F.slice(words, start, REPEAT_WINDOW))
 
-    def window_hash(start: Column) -> Column:
-        return F.xxhash64(*(F.get(words, start + (place - 1)) for place in range(REPEAT_WINDOW)))
-
-    hashes = F.transform(starts, window_hash)
     windows = F.transform(starts, lambda s: F.struct(window(s).alias("words"), s.alias("start")))
     return (
         F.when(n_windows < 2, 0)

@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from itertools import product
 
 import numpy as np
 import pytest
@@ -56,6 +57,20 @@ def test_each_document_is_judged_among_its_own_kind(table):
     made_up.assert_clashing_columns_kept(kept)
 
 
+def test_a_flood_of_copies_does_not_become_the_norm_of_its_source(table):
+    rng = random.Random(3)
+    page = made_up.words(rng, 200)
+    junk = [f"{word}###" for word in page]
+    floods = product((page, junk), (50, 400), (0, 3))
+    good, bad = [], []
+    for lang, (original, copies, edits) in enumerate(floods):
+        good += [(made_up.prose(rng, 200), str(lang), "web") for _ in range(100)]
+        flood = [" ".join(made_up.edited(rng, original, edits)) for _ in range(copies)]
+        (bad if original is junk else good).extend((text, str(lang), "web") for text in flood)
+    docs = table(DOCUMENTS, *((number, *row) for number, row in enumerate(good + bad)))
+    assert sorted(row.doc_id for row in drop_low_quality(docs).collect()) == [*range(len(good))]
+
+
 @pytest.mark.parametrize("copies", [0, 1, 50])
 def test_tables_without_any_spread(table, copies):
     row = (1, made_up.prose(random.Random(2), 50), "en", "web")
