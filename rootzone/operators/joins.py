@@ -20,6 +20,7 @@ from rootzone.operators.skew import (
 from rootzone.workspace import evaluate, materialize, materialize_with
 
 N_ROWS = "n_rows"
+SALTS_PER_TASK = 16
 
 Attach = Callable[[DataFrame, DataFrame, Sequence[str], str], DataFrame]
 
@@ -137,15 +138,22 @@ def join_known(df: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFra
     """An inner join to a table with one row per key, in which no task gets a hot key whole.
 
     If ``lookup`` is too large to broadcast, the key columns of ``df`` are first read by themselves
-    to find the hot keys. So ``df`` should be a stored table, or cheap to derive from one.
+    to find the hot keys, one for each task at most. So ``df`` should be cheap to read. Their rows
+    are salted by content, and their entries repeated for each salt, never more often than they
+    have rows. The keys must have the same types on both sides.
     """
     keys = list(keys)
     keyed = df.dropna(subset=keys)
     heaviest = None if is_broadcast_size(lookup) else heaviest_groups(group_sizes(keyed, keys))
     if heaviest is None:
         return df.join(lookup, keys)
-    marked = lookup.withColumn("_known", F.lit(True))
-    return attach_one(keyed, marked, keys, heaviest).where("_known").drop("_known")
+    spark, key_hash = df.sparkSession, F.xxhash64(*keys)
+    is_hot = key_hash.isin([hashed for (hashed,) in heaviest.select(key_hash).collect()])
+    hot_salts = min(SALTS_PER_TASK * shuffle_partitions(spark), task_rows(spark))
+    salts = F.when(is_hot, hot_salts).otherwise(1)
+    rows = keyed.withColumn("_salt", F.pmod(F.hash(*df.columns), salts))
+    entries = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return rows.join(entries, [*keys, "_salt"]).drop("_salt")
 
 
 def collapse_repeats(df: DataFrame, keys: Sequence[str]) -> DataFrame:
