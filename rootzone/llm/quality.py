@@ -5,9 +5,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rootzone.llm.copies import near_copies
 from rootzone.llm.corpus import IDENTITY, identity, whole_text, without
 from rootzone.llm.robust_covariance import chi_square_quantile, fit_estimates, squared_distance
-from rootzone.llm.staging import stage
+from rootzone.llm.staging import stage, staged
 from rootzone.llm.text_statistics import text_statistics
 
 # Each statistic, transformed to be roughly normal, and the least spread that it is granted.
@@ -21,8 +22,6 @@ FEATURES = {
     "sqrt(n_repeat_words / n_words)": 0.2,
 }
 
-_FAMILY_MARKS = ("least_window", "greatest_window")
-
 
 @dataclass(frozen=True)
 class QualityRules:
@@ -52,7 +51,8 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
     documents of their ``lang`` and ``source``, where null is a value like any other. If those are
     too few, the whole language stands in. If that is too small as well, the distance is null and
     the document is kept. Repeated rows get the same verdict. The copies of a text, and nearly all
-    of its near copies, count as one document in an estimate, however many there are.
+    of its near copies, count as one document in an estimate, however many there are. Texts that
+    merely share a passage each count.
     """
     return _verdicts(docs, rules).drop(*IDENTITY, "own_cohort")
 
@@ -77,7 +77,7 @@ def _verdicts(docs: DataFrame, rules: QualityRules) -> DataFrame:
     ).withColumn("base_failed", (n_words < rules.min_words) | repetitive)
     vector = F.when(~F.col("base_failed"), F.array(*map(F.expr, FEATURES))).alias("vector")
 
-    points = stage(_family_means(measured.where(~F.col("base_failed"))))
+    points = _points(measured.where(~F.col("base_failed")).select("*", vector), docs)
     estimates = fit_estimates(points, list(FEATURES.values()), rules.support, rules.min_cohort)
     fitted = estimates.select(F.col("cohort").alias("own_cohort"), F.col("cohort").alias("fitted"))
     cutoff = chi_square_quantile(1 - rules.false_alarm, len(FEATURES)) ** 0.5
@@ -88,28 +88,21 @@ def _verdicts(docs: DataFrame, rules: QualityRules) -> DataFrame:
         .join(estimates, "cohort", "left")
         .select(*measured.columns, F.sqrt(squared_distance(len(FEATURES))).alias("distance"))
         .withColumn("kept", ~F.col("base_failed") & (F.zeroifnull("distance") <= cutoff))
-        .drop("wider_cohort", *_FAMILY_MARKS)
+        .drop("wider_cohort", "bands")
     )
 
 
-def _family_means(measured: DataFrame) -> DataFrame:
-    """The mean ``vector`` of each family of copies in each ``cohort``.
+@staged
+def _points(passed: DataFrame, docs: DataFrame) -> DataFrame:
+    """The ``vector`` of each text in each ``cohort``, with one text standing for its copies.
 
     Copies lie closer together than any real documents. Counted singly, a flood of them would
-    capture the estimate, and make outliers of all the rest. Texts are merged on one mark and then
-    on the other, so an edited copy stays by itself only if its edits changed both.
+    capture the estimate, and make outliers of all the rest.
     """
-    first, second = _FAMILY_MARKS
-    features = {f"feature_{number}": F.expr(formula) for number, formula in enumerate(FEATURES)}
-    return (
-        measured.withColumns(features)
-        .withColumn("cohort", F.explode(F.array("own_cohort", "wider_cohort")))
-        .groupBy("cohort", first)
-        .agg(F.min(second).alias(second), *(F.avg(name).alias(name) for name in features))
-        .groupBy("cohort", second)
-        .agg(F.array(*map(F.avg, features)).alias("vector"))
-        .drop(second)
-    )
+    cohort = F.explode(F.array("own_cohort", "wider_cohort")).alias("cohort")
+    members = stage(passed.select(cohort, "text_hash", "n_words", "bands", "vector").distinct())
+    originals = members.join(near_copies(members, docs), ["cohort", "text_hash"], "left_anti")
+    return originals.select("cohort", "vector")
 
 
 def _cohort(*columns: str) -> Column:

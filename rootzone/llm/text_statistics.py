@@ -3,6 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from rootzone.llm.copies import bands_of
 from rootzone.llm.corpus import WORD, let
 
 SYMBOL = r"[#*$%&|<>]"
@@ -21,8 +22,8 @@ def text_statistics(text: Column) -> Column:
         Lines that have a word, and those of them that equal an earlier line.
     ``n_repeat_words``
         Words inside any run of ``REPEAT_WINDOW`` words that the text has more than once.
-    ``least_window``, ``greatest_window``
-        The extreme hashes of all such runs. An edited copy of the text mostly has the same.
+    ``bands``
+        Digests of the least hashes of all such runs. An edited copy nearly always shares one.
     """
 
     def counts(words: Column, lines: Column, hashes: Column) -> Column:
@@ -35,10 +36,9 @@ def text_statistics(text: Column) -> Column:
             "n_lines": F.size(lines),
             "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
             "n_repeat_words": _repeat_words(words, hashes),
-            "least_window": F.array_min(hashes),
-            "greatest_window": F.array_max(hashes),
         }
-        return F.struct(*(count.cast("long").alias(name) for name, count in named.items()))
+        longs = (count.cast("long").alias(name) for name, count in named.items())
+        return F.struct(*longs, bands_of(hashes).alias("bands"))
 
     def described(words: Column, lines: Column) -> Column:
         return let(_window_hashes(words), lambda hashes: counts(words, lines, hashes))

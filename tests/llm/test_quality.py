@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from rootzone.llm import robust_covariance
+from rootzone.llm import quality, robust_covariance
 from rootzone.llm.quality import drop_low_quality, judge_quality
 from tests.llm import brute_force, made_up
 from tests.llm.brute_force import bag
@@ -71,6 +71,27 @@ def test_a_flood_of_copies_does_not_become_the_norm_of_its_source(table):
     assert sorted(row.doc_id for row in drop_low_quality(docs).collect()) == [*range(len(good))]
 
 
+def test_documents_that_share_a_passage_each_count_but_their_copies_do_not(table, monkeypatch):
+    # The pages, their footers and the corrupted texts are made up for the test.
+    rng, lengths = random.Random(4), range(60, 151, 3)
+    good, bad, sizes = [], [], []
+    for length in lengths:
+        footer, cohort = made_up.words(rng, length), (str(length), "web")
+        pages = [made_up.words(rng, rng.randint(30, 120)) + footer for _ in range(80)]
+        pages += [made_up.edited(rng, pages[0], edits) for edits in (0, 1) * 5]
+        good += [(" ".join(page), *cohort) for page in pages]
+        bad += [("### ".join(made_up.words(rng, 100)), *cohort) for _ in range(15)]
+
+    def counting_fit(points, *settings):
+        sizes.extend(bag(points, "cohort").values())
+        return robust_covariance.fit_estimates(points, *settings)
+
+    monkeypatch.setattr(quality, "fit_estimates", counting_fit)
+    docs = table(DOCUMENTS, *((number, *row) for number, row in enumerate(good + bad)))
+    kept = Counter(row.doc_id < len(good) for row in drop_low_quality(docs).collect())
+    assert (kept[True], kept[False], min(sizes), max(sizes)) == (len(good), 0, 95, 95)
+
+
 @pytest.mark.parametrize("copies", [0, 1, 50])
 def test_tables_without_any_spread(table, copies):
     row = (1, made_up.prose(random.Random(2), 50), "en", "web")
