@@ -18,7 +18,7 @@ FEATURES = {
     "ln(1 + n_distinct_words) / ln(1 + n_words)": 0.03,
     "sqrt(n_symbols / word_chars)": 0.035,
     "sqrt(n_non_letters / word_chars)": 0.1,
-    "sqrt(n_dup_lines / n_lines)": 0.2,
+    "sqrt(n_dup_lines / n_lines)": 0.14,
     "sqrt(n_repeat_words / n_words)": 0.2,
 }
 

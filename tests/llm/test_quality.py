@@ -92,6 +92,21 @@ def test_documents_that_share_a_passage_each_count_but_their_copies_do_not(table
     assert (kept[True], kept[False], min(sizes), max(sizes)) == (len(good), 0, 95, 95)
 
 
+def test_a_page_of_mostly_duplicate_lines_goes_and_one_with_a_third_stays(table):
+    rng = random.Random(5)
+
+    def page(padding: int) -> str:
+        # The padding is made up for the test.
+        lines = [" ".join(made_up.words(rng, 40)) for _ in range(10)]
+        return "\n".join(lines + ["Read more"] * padding)
+
+    pages = [page(padding) for padding in [0] * 200 + [6] * 10 + [50] * 20]
+    docs = table(DOCUMENTS, *((number, text, "en", "web") for number, text in enumerate(pages)))
+    judged = judge_quality(docs).sort("doc_id").collect()
+    assert not any(row.base_failed for row in judged)
+    assert [sum(row.kept for row in rows) for rows in (judged[:210], judged[210:])] == [210, 0]
+
+
 @pytest.mark.parametrize("copies", [0, 1, 50])
 def test_tables_without_any_spread(table, copies):
     row = (1, made_up.prose(random.Random(2), 50), "en", "web")
