@@ -4,13 +4,14 @@ A document's score is the sum, over all its words, of the log-probability of the
 neighbours on both sides. That probability is the product of two:
 
 * the window network predicts the word's class. Each frequent word is a class of its own, and all
-  other words are classed by their ending;
+  other words are classed by their ending. The classes grow in number with the corpus;
 * the word's count in the corpus gives its share of that class. The counts cover every distinct
   word, so they stay a table and are joined, never broadcast.
 
 Words are runs of anything but white space, with A to Z in lower case.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -57,6 +58,9 @@ class Training:
     Each of the ``epochs`` reads every document and masks ``mask_rate`` of its words. An epoch has
     ``steps`` steps, in which each task trains a copy of the network on its share of the documents
     with AdaGrad, and the copies are averaged.
+
+    Every word that occurs ``min_count`` times is a class of its own. The next most frequent ones
+    fill up the network's square, which has room for ``FREQUENT_WORDS`` at the least.
     """
 
     radius: int = 2
@@ -68,10 +72,11 @@ class Training:
     batch_size: int = 512
     learning_rate: float = 0.05
     seed: int = 0
+    min_count: int = 50
 
     def __post_init__(self):
         sizes = (self.radius, self.embedding_size, self.hidden_size, self.steps, self.batch_size)
-        if min(sizes) < 1 or not 0 < self.mask_rate <= 1:
+        if min(*sizes, self.min_count) < 1 or not 0 < self.mask_rate <= 1:
             raise ValueError("Sizes must be positive, and mask_rate must lie in (0, 1]")
 
 
@@ -82,10 +87,15 @@ class WordClasses:
     frequent: pa.Array
     totals: np.ndarray
 
+    @property
+    def first_ending(self) -> int:
+        """The first of the classes that words share."""
+        return len(self.totals) - ENDINGS
+
     def of(self, words: pa.Array) -> np.ndarray:
         """The class of each word."""
         ranks = pc.index_in(words, self.frequent).fill_null(-1).to_numpy()
-        return np.where(ranks >= 0, ranks, _ending_classes(words)).astype(np.int16)
+        return np.where(ranks >= 0, ranks, self.first_ending + _endings(words)).astype(np.int32)
 
 
 @dataclass(frozen=True)
@@ -133,7 +143,7 @@ def train_model(docs: DataFrame, training: Training = Training()) -> LanguageMod
         .groupBy("word", "ending")
         .agg(F.sum("count").alias("count"))
     )
-    classes, class_counts = _word_classes(counts)
+    classes, class_counts = _word_classes(counts, training.min_count)
     weights = initial_weights(
         class_counts, training.radius, training.embedding_size, training.hidden_size, training.seed
     )
@@ -183,44 +193,47 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     )
 
 
-def _ending_classes(words: pa.Array) -> np.ndarray:
+def _endings(words: pa.Array) -> np.ndarray:
     data, offsets = unpack(words, "u1")
     last, before = data[offsets[1:] - 1], data[np.maximum(offsets[1:] - 2, offsets[:-1])]
-    return FREQUENT_WORDS + (before.astype(np.int64) * 31 + last) % ENDINGS
+    return (before.astype(np.int64) * 31 + last) % ENDINGS
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in text_slices(batches, COUNTING_BYTES):
         words = Words(batch["text"], LOWER_CASE)
-        endings, counts = _ending_classes(words.dictionary), np.bincount(words.codes)
+        endings, counts = _endings(words.dictionary), np.bincount(words.codes)
         yield pa.record_batch({"word": words.dictionary, "ending": endings, "count": counts})
 
 
-def _word_classes(counts: DataFrame) -> tuple[WordClasses, np.ndarray]:
-    """The classes, and how often each occurs. At most ``CLASSES`` rows are collected."""
-    frequent = _frequent_words(counts)
+def _word_classes(counts: DataFrame, min_count: int) -> tuple[WordClasses, np.ndarray]:
+    """The classes, and how often each occurs. One row is collected for each."""
+    eligible = counts.where(F.length("word") <= LONGEST_FREQUENT_WORD)
+    needed = max(CLASSES, eligible.where(F.col("count") >= min_count).count() + ENDINGS)
+    n_classes = (math.isqrt(needed - 1) + 1) ** 2
+    first_ending = n_classes - ENDINGS
+    frequent = _frequent_words(eligible, first_ending)
     endings = counts.groupBy("ending").agg(F.sum("count"), F.count("*")).collect()
-    occurrences, members = np.zeros(CLASSES), np.zeros(CLASSES)
+    occurrences, members = np.zeros(n_classes), np.zeros(n_classes)
     for ending, total, distinct in endings:
-        occurrences[ending], members[ending] = total, distinct
+        occurrences[first_ending + ending], members[first_ending + ending] = total, distinct
     for rank, (_, ending, count) in enumerate(frequent):
         occurrences[rank] = count
-        occurrences[ending] -= count
-        members[ending] -= 1
-    totals = np.where(np.arange(CLASSES) < FREQUENT_WORDS, 1, occurrences + members + 1)
+        occurrences[first_ending + ending] -= count
+        members[first_ending + ending] -= 1
+    totals = np.where(np.arange(n_classes) < first_ending, 1, occurrences + members + 1)
     words = pa.array([bytes(row.word) for row in frequent], pa.binary())
     return WordClasses(words, totals), occurrences
 
 
-def _frequent_words(counts: DataFrame) -> list[Row]:
+def _frequent_words(eligible: DataFrame, wanted: int) -> list[Row]:
     """A histogram rules most words out first, so that not every task reports its own best."""
-    eligible = counts.where(F.length("word") <= LONGEST_FREQUENT_WORD)
     magnitude, n_words = F.floor(F.log2("count")), 0
     for least, size in sorted(eligible.groupBy(magnitude).count().collect(), reverse=True):
-        if (n_words := n_words + size) >= FREQUENT_WORDS:
+        if (n_words := n_words + size) >= wanted:
             eligible = eligible.where(magnitude >= least)
             break
-    return eligible.orderBy(F.desc("count"), "word").limit(FREQUENT_WORDS).collect()
+    return eligible.orderBy(F.desc("count"), "word").limit(wanted).collect()
 
 
 class _Windows:
@@ -230,7 +243,7 @@ class _Windows:
         self.targets = classes[words.codes]
         padding = radius * np.arange(1, len(words.bounds) + 1)
         self._places = spread(words.bounds[:-1] + padding[:-1], words.counts)
-        self._padded = np.full(len(self.targets) + padding[-1], EDGE, np.int16)
+        self._padded = np.full(len(self.targets) + padding[-1], EDGE, np.int32)
         self._padded[self._places] = self.targets
         self._sides = np.delete(np.arange(-radius, radius + 1), radius)
 
@@ -248,7 +261,7 @@ def _train_step(
         task = TaskContext.get().partitionId()
         random = np.random.default_rng([training.seed, step, task])
         flat, seen = start.flat(), 0
-        weights, squares = start.filled_with(flat), np.ones_like(flat)
+        weights, squares = start.filled_with(flat), start.filled_with(np.ones_like(flat))
         for batch in text_slices(batches):
             words = Words(batch["text"], LOWER_CASE)
             windows = _Windows(words, classes.of(words.dictionary), training.radius)
@@ -257,22 +270,32 @@ def _train_step(
             seen += len(masked)
             for first in range(0, len(masked), training.batch_size):
                 examples = windows.at(masked[first : first + training.batch_size])
-                slope = gradient(weights, *examples).flat()
-                squares += slope * slope
-                flat -= training.learning_rate * slope / np.sqrt(squares)
+                _learn(weights, squares, *examples, training.learning_rate)
         if seen:
             cuts = range(PARAMETERS_PER_ROW, len(flat), PARAMETERS_PER_ROW)
-            parts = enumerate(np.split(flat.astype(np.float64) * seen, cuts))
+            parts = enumerate(np.split((flat - start.flat()) * seen, cuts))
             rows = [{"task": task, "part": n, "seen": seen, "sums": sums} for n, sums in parts]
             yield pa.RecordBatch.from_pylist(rows)
 
-    copies = texts.mapInArrow(train, "task long, part long, seen long, sums array<double>")
+    copies = texts.mapInArrow(train, "task long, part long, seen long, sums array<float>")
     partly = _add_up(copies.withColumn("task", F.floor(F.col("task") / TASKS_PER_SUM)), "task")
     parts = sorted(_add_up(partly).collect())
     if not parts:
         return start
-    mean = np.concatenate([part.sums for part in parts]) / parts[0].seen
-    return start.filled_with(mean.astype(np.float32))
+    change = np.concatenate([part.sums for part in parts]) / parts[0].seen
+    return start.filled_with((start.flat() + change).astype(np.float32))
+
+
+def _learn(
+    weights: Weights, squares: Weights, contexts: np.ndarray, targets: np.ndarray, rate: float
+) -> None:
+    """One AdaGrad step in place, which touches only the embeddings that the contexts use."""
+    used, places = np.unique(contexts, return_inverse=True)
+    slopes = gradient(weights._replace(embedding=weights.embedding[used]), places, targets)
+    for part, square, slope in zip(weights, squares, slopes, strict=True):
+        rows = used if part is weights.embedding else slice(None)
+        square[rows] += slope * slope
+        part[rows] -= rate * slope / np.sqrt(square[rows])
 
 
 def _add_up(copies: DataFrame, *keys: str) -> DataFrame:
@@ -303,7 +326,7 @@ def _predictions(
         "n_tokens": words.counts,
         "log_prob": np.bincount(texts, scores, len(batch)).astype(np.float64),
     }
-    rare_words, rare = word_classes >= FREQUENT_WORDS, windows.targets >= FREQUENT_WORDS
+    rare_words, rare = word_classes >= classes.first_ending, windows.targets >= classes.first_ending
     codes = words.codes[rare].astype(np.int64)
     users = np.sort(codes * len(batch) + texts[rare]) % len(batch)
     offsets = offsets_of(np.bincount(codes, minlength=len(rare_words))[rare_words])

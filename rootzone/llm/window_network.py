@@ -5,13 +5,14 @@ then predicted in two steps, as a row and a column of a square, which gives exac
 over all classes for the price of two short softmaxes.
 """
 
+import math
 from typing import NamedTuple
 
 import numpy as np
 
-SIDE = 64
-CLASSES = SIDE * SIDE
-EDGE = CLASSES
+# The smallest square. The last row of the embedding stands for what lies beyond a text's ends.
+CLASSES = 64 * 64
+EDGE = -1
 # The exponentials of scores up to this size can be summed in single precision.
 SCORE_LIMIT = 80
 
@@ -43,15 +44,16 @@ def initial_weights(
 ) -> Weights:
     """A network that ignores the context, and predicts each class by its frequency."""
     random, inputs = np.random.default_rng(seed), 2 * radius * embedding_size
-    square = class_counts.reshape(SIDE, SIDE) + 1 / CLASSES
+    side = math.isqrt(len(class_counts))
+    square = class_counts.reshape(side, side) + 1 / len(class_counts)
     parts = Weights(
-        embedding=random.normal(0, 0.3, (CLASSES + 1, embedding_size)),
+        embedding=random.normal(0, 0.3, (len(class_counts) + 1, embedding_size)),
         hidden=random.normal(0, inputs**-0.5, (inputs, hidden_size)),
         hidden_bias=np.zeros(hidden_size),
-        row=np.zeros((hidden_size, SIDE)),
+        row=np.zeros((hidden_size, side)),
         row_bias=np.log(square.sum(axis=1) / square.sum()),
-        row_gate=random.choice([-1.0, 1.0], (SIDE, hidden_size)),
-        column=np.zeros((hidden_size, SIDE)),
+        row_gate=random.choice([-1.0, 1.0], (side, hidden_size)),
+        column=np.zeros((hidden_size, side)),
         column_bias=np.log(square / square.sum(axis=1, keepdims=True)),
     )
     return Weights(*(part.astype(np.float32) for part in parts))
@@ -59,26 +61,31 @@ def initial_weights(
 
 def log_probabilities(weights: Weights, contexts: np.ndarray, targets: np.ndarray) -> np.ndarray:
     """The log-probability of each target class, given the row of classes around it."""
-    rows, columns = np.divmod(targets, SIDE)
+    rows, columns = np.divmod(targets, len(weights.row_bias))
     *_, row_scores, column_scores = _forward(weights, contexts, rows)
     return _log_softmax_at(row_scores, rows) + _log_softmax_at(column_scores, columns)
 
 
 def gradient(weights: Weights, contexts: np.ndarray, targets: np.ndarray) -> Weights:
     """The gradient of the summed negative :func:`log_probabilities`."""
-    rows, columns = np.divmod(targets, SIDE)
+    rows, columns = np.divmod(targets, len(weights.row_bias))
     inputs, hidden, row_scores, column_scores = _forward(weights, contexts, rows)
-    one_hot = np.eye(SIDE, dtype=hidden.dtype)
-    in_row, gates = one_hot[rows], weights.row_gate[rows]
+    used_rows, gates = np.unique(rows), weights.row_gate[rows]
+    in_row = (used_rows[:, None] == rows).astype(hidden.dtype)
 
-    row_error = _softmax(row_scores) - in_row
-    column_error = _softmax(column_scores) - one_hot[columns]
+    def by_row(errors: np.ndarray) -> np.ndarray:
+        sums = np.zeros((len(weights.row_bias), errors.shape[1]), errors.dtype)
+        sums[used_rows] = in_row @ errors
+        return sums
+
+    row_error = _softmax_error(row_scores, rows)
+    column_error = _softmax_error(column_scores, columns)
     gated_error = column_error @ weights.column.T
     hidden_error = (row_error @ weights.row.T + gated_error * gates) * (1 - hidden * hidden)
     input_error = hidden_error @ weights.hidden.T
 
     size = weights.embedding.shape[1]
-    cells = contexts[:, :, None].astype(np.int64) * size + np.arange(size)
+    cells = contexts[:, :, None].astype(np.int64) % len(weights.embedding) * size + np.arange(size)
     embedding = np.bincount(cells.ravel(), input_error.ravel(), weights.embedding.size)
     return Weights(
         embedding=embedding.astype(hidden.dtype).reshape(-1, size),
@@ -86,9 +93,9 @@ def gradient(weights: Weights, contexts: np.ndarray, targets: np.ndarray) -> Wei
         hidden_bias=hidden_error.sum(axis=0),
         row=hidden.T @ row_error,
         row_bias=row_error.sum(axis=0),
-        row_gate=in_row.T @ (gated_error * hidden),
+        row_gate=by_row(gated_error * hidden),
         column=(hidden * gates).T @ column_error,
-        column_bias=in_row.T @ column_error,
+        column_bias=by_row(column_error),
     )
 
 
@@ -107,12 +114,14 @@ def _odds(scores: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     Scores start as log-probabilities and stay near that scale, so clipping is guard enough.
     """
     odds = np.exp(np.clip(scores, -SCORE_LIMIT, SCORE_LIMIT))
-    return odds, odds @ np.ones(SIDE, odds.dtype)
+    return odds, odds @ np.ones(odds.shape[1], odds.dtype)
 
 
-def _softmax(scores: np.ndarray) -> np.ndarray:
-    odds, totals = _odds(scores)
-    return odds / totals[:, None]
+def _softmax_error(scores: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    errors, totals = _odds(scores)
+    errors /= totals[:, None]
+    errors[np.arange(len(chosen)), chosen] -= 1
+    return errors
 
 
 def _log_softmax_at(scores: np.ndarray, chosen: np.ndarray) -> np.ndarray:

@@ -114,6 +114,17 @@ def test_a_saved_model_gives_the_same_scores_and_is_never_replaced(spark, model,
     assert_same_rows(score_documents(docs, loaded), score_documents(docs, model))
 
 
+def test_the_classes_grow_with_the_corpus_and_tell_words_of_one_ending_apart(spark):
+    words = [f"{number:04}ing" for number in range(5000)]
+    docs = made_up.documents(spark, [(number, " ".join(words)) for number in range(60)])
+    model = train_model(docs, Training(mask_rate=1, steps=1))
+    assert len(set(model.classes.of(pa.array(words, pa.binary())))) == len(words)
+    texts = [words[-500:], random.Random(2).sample(words[-500:], 500)]
+    scored = score_documents(made_up.documents(spark, [*enumerate(map(" ".join, texts))]), model)
+    in_order, shuffled = (row.pseudo_perplexity for row in scored.sort("doc_id").collect())
+    assert in_order < 0.9 * shuffled
+
+
 def test_a_model_of_nothing_finds_all_classes_equally_likely(spark):
     nothing = made_up.documents(spark, [])
     model = train_model(nothing, Training(steps=1))
