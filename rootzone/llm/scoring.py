@@ -55,9 +55,9 @@ _NETWORK = (
 class Training:
     """The size of the network, which sees ``radius`` words on each side, and how it learns.
 
-    Each of the ``epochs`` reads every document and masks ``mask_rate`` of its words. An epoch has
-    ``steps`` steps, in which each task trains a copy of the network on its share of the documents
-    with AdaGrad, and the copies are averaged.
+    Each of the ``epochs`` reads every document and masks each of its words in turn, unless a lower
+    ``mask_rate`` asks for a sample. An epoch has ``steps`` steps, in which each task trains a copy
+    of the network on its share of the documents with AdaGrad, and the copies are averaged.
 
     Every word that occurs ``min_count`` times is a class of its own. The next most frequent ones
     fill up the network's square, which has room for ``FREQUENT_WORDS`` at the least.
@@ -66,7 +66,7 @@ class Training:
     radius: int = 2
     embedding_size: int = 16
     hidden_size: int = 32
-    mask_rate: float = 0.15
+    mask_rate: float = 1.0
     epochs: int = 1
     steps: int = 4
     batch_size: int = 512

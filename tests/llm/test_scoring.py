@@ -125,6 +125,14 @@ def test_the_classes_grow_with_the_corpus_and_tell_words_of_one_ending_apart(spa
     assert in_order < 0.9 * shuffled
 
 
+def test_every_position_is_a_training_target(spark):
+    """Each word has one neighbour, so its embedding moves only if that neighbour is a target."""
+    docs = made_up.documents(spark, [(number, f"a{number} b{number}") for number in range(500)], 1)
+    untrained, trained = (train_model(docs, Training(steps=1, epochs=n)) for n in (0, 2))
+    moved = (trained.weights.embedding != untrained.weights.embedding).any(axis=1)
+    assert moved[:1000].sum() == 1000
+
+
 def test_a_model_of_nothing_finds_all_classes_equally_likely(spark):
     nothing = made_up.documents(spark, [])
     model = train_model(nothing, Training(steps=1))
