@@ -1,7 +1,7 @@
 """The source tables of a job, by name, wherever they are stored."""
 
 import re
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cache, lru_cache, partial
 from threading import Lock
@@ -9,6 +9,8 @@ from typing import Self
 from urllib.parse import unquote
 
 import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -21,8 +23,8 @@ from rootzone.sources.deliveries import CsvLayout
 from rootzone.sources.schemas import SCHEMAS, conform, require_columns, schema_of, without_nan
 from rootzone.workspace import side_by_side, unscoped
 
-# The columns of a Parquet table are checked in up to this many files, from its first to its last.
-CHECKED_FILES = 64
+# Up to this many footers are read sooner than a Spark job starts.
+FOOTERS_WORTH_A_JOB = 64
 
 
 @dataclass(frozen=True)
@@ -149,11 +151,9 @@ def _parquet_source(spark: SparkSession, table: str, path: str) -> Source:
     def check_stored_columns() -> None:
         """Under a declared schema, Spark would read an absent column as nulls."""
         declared = spark.read.load(path, "parquet", SCHEMAS[table])
-        uris, names = sorted(declared.inputFiles()), declared.columns
-        for uri in {*uris[:: len(uris) // CHECKED_FILES + 1], *uris[-1:]}:
-            if (stored := files.parquet_schema(spark, unquote(uri))) is None:
-                continue
-            by_folder = [pa.field(name, pa.string()) for name in re.findall(r"/(\w+)=", uri)]
+        names = declared.columns
+        for stored, folders in _layouts(spark, declared.inputFiles()):
+            by_folder = [pa.field(name, pa.string()) for name in folders]
             wanted = [field for field in (*stored, *by_folder) if field.name.lower() in names]
             require_columns(from_arrow_schema(pa.schema(wanted)), table)
 
@@ -163,3 +163,30 @@ def _parquet_source(spark: SparkSession, table: str, path: str) -> Source:
         return spark.read.load(path, "parquet", schema)
 
     return Source(read, [path])
+
+
+def _layouts(spark: SparkSession, uris: Sequence[str]) -> Iterator[tuple[pa.Schema, Sequence[str]]]:
+    """Every combination of columns, in the footer and in folder names, that any of the files has.
+
+    Tasks read the footers of a large table, and name one file of each layout. They also name all
+    files that they cannot open, such as those in a store that only Spark's file systems reach.
+    """
+
+    def folders(uri: str) -> tuple[str, ...]:
+        return tuple(re.findall(r"/(\w+)=", uri))
+
+    def layout(uri: str) -> tuple:
+        try:
+            system, path = FileSystem.from_uri(uri)
+            with system.open_input_file(path) as file:
+                stored = pq.read_schema(file).remove_metadata()
+        except (OSError, pa.ArrowException):
+            return (uri,)
+        return stored.serialize().to_pybytes(), folders(uri)
+
+    if len(uris) > FOOTERS_WORTH_A_JOB:
+        by_layout = spark.sparkContext.parallelize(uris).keyBy(layout)
+        uris = by_layout.reduceByKey(min).values().collect()
+    for uri in sorted(uris):
+        if (stored := files.parquet_schema(spark, unquote(uri))) is not None:
+            yield stored, folders(uri)

@@ -6,6 +6,8 @@ from bisect import bisect_left, bisect_right
 from contextlib import closing
 from datetime import UTC, date, datetime
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -146,6 +148,22 @@ def test_a_parquet_table_that_lacks_a_column_stops_a_job_before_it_writes(spark,
     assert not output.exists()
 
 
+@pytest.mark.parametrize("mounted", [False, True])
+def test_a_column_may_not_be_absent_from_one_file_of_many(spark, tmp_path, mounted):
+    folder, root = tmp_path / "trees.parquet", str(tmp_path)
+    if mounted:
+        settings, root = spark._jsc.hadoopConfiguration(), "viewfs://footers/tables"
+        settings.set("fs.viewfs.mounttable.footers.link./tables", tmp_path.as_uri())
+    folder.mkdir()
+    trees = pa.table({"tree_id": ["a"], "plot_id": ["1"]})
+    for number in range(130):
+        pq.write_table(trees, folder / f"part-{number:03}.parquet")
+    Catalog.from_parquet(spark, root).require(["trees"])
+    pq.write_table(trees.drop_columns("plot_id"), folder / "part-077.parquet")
+    with pytest.raises(SourceError, match="trees lacks the columns .'plot_id'"):
+        Catalog.from_parquet(spark, root).table("trees")
+
+
 def test_a_column_may_lie_in_folder_names_but_not_be_absent_from_one_file(spark, table, tmp_path):
     trees = table(SCHEMAS["trees"], ("a", "1"))
     trees.write.partitionBy("plot_id").parquet(f"{tmp_path}/hive/trees.parquet")
