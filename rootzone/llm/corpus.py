@@ -6,6 +6,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rootzone.llm.staging import stage
+
 WORD = r"[^\x20\x09-\x0D]+"
 SPACES = r"[\x20\x09-\x0D]+"
 
@@ -59,6 +61,24 @@ def without(docs: DataFrame, unwanted: DataFrame, **also_equal: Column) -> DataF
     return join_facts(docs, listed, spare_name(docs, "unwanted"), "left_anti", **also_equal)
 
 
+def keep_once(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """One row of ``docs`` for each identity that is ``kept`` in the stored verdicts on all rows.
+
+    Repeated identities are found among the narrow verdicts, so only their rows are compared.
+    """
+    dropped = verdicts.where(~F.col("kept")).select(IDENTITY)
+    repeated = verdicts.where("kept").groupBy(IDENTITY).count().where(F.col("count") > 1)
+    if (repeated := stage(repeated.select(IDENTITY))).isEmpty():
+        return without(docs, dropped)
+    rivals = join_facts(docs, repeated, spare_name(docs, "repeated"), "left_semi")
+    winners = (
+        rivals.select(*identity(), F.struct("*").alias("row"))
+        .groupBy(IDENTITY)
+        .agg(F.min_by("row", F.xxhash64(F.col("row").cast("string"))).alias("row"))
+    )
+    return without(docs, dropped.union(repeated)).union(winners.select("row.*"))
+
+
 def with_fields(df: DataFrame, struct: Column, *fields: str) -> DataFrame:
     """Compute ``struct`` once for each row, and add its ``fields`` as columns."""
     name = spare_name(df, "computed")

@@ -3,9 +3,11 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rootzone.llm import bpe, chat, phrase_automata, suffix_array
+from rootzone.llm import bpe, chat, phrase_automata, ranked_search, suffix_array
 from rootzone.llm.corpus import SPACES, text_bytes, whole_text
 from rootzone.llm.decontamination import find_contamination
+from rootzone.llm.exact_duplicates import find_exact_duplicates
+from rootzone.llm.manifest import Manifest
 from rootzone.llm.near_duplicates import find_near_duplicates
 from rootzone.llm.quality import judge_quality
 from rootzone.llm.scoring import score_documents, train_model
@@ -107,6 +109,33 @@ def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_near_duplicates(read_table(spark, data_dir, "documents"))
 
 
+def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of texts that are equal but for white space, and the one to keep."""
+    return find_exact_duplicates(read_table(spark, data_dir, "documents"))
+
+
+def benchmark_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return ranked_search.search(docs, benchmark)
+
+
+def manifest_digests(docs: DataFrame, edits: DataFrame) -> DataFrame:
+    """Each document's place in the manifest of ``docs``, and whether it holds after ``edits``."""
+    manifest = Manifest.build(docs)
+    root = F.lit(manifest.root()).cast("string")
+    siblings = F.transform("proof", lambda step: F.concat(step["left"], step["right"]))
+    return manifest.versions(edits).select(
+        "doc_id",
+        "leaf",
+        "subroot",
+        root.alias("root"),
+        F.sha2(F.array_join(siblings, ""), 256).alias("proof_sha256"),
+        F.col("version_root").alias("folded_root"),
+        (F.col("version_root") == root).alias("verified"),
+    )
+
+
 def chat_digests(turns: DataFrame) -> DataFrame:
     """Format conversations, and describe each by what can be read back from its formatted text."""
     formatted = F.col("formatted")

@@ -52,8 +52,7 @@ class Words:
 
     def hashes(self) -> np.ndarray:
         """For each word, a 64-bit hash that is the same in every batch."""
-        distinct = map(xxhash.xxh3_64_intdigest, self.dictionary.to_numpy(zero_copy_only=False))
-        return np.fromiter(distinct, np.uint64, len(self.dictionary))[self.codes]
+        return hashes_of(self.dictionary)[self.codes]
 
     def window_starts(self, width: int) -> np.ndarray:
         """The words at which ``width`` consecutive words of one text begin."""
@@ -69,6 +68,12 @@ class Words:
         return self._edges[2 * first] - origins, self._edges[2 * last + 1] - origins
 
 
+def hashes_of(words: pa.Array) -> np.ndarray:
+    """A 64-bit hash of each of some binary values."""
+    hashes = map(xxhash.xxh3_64_intdigest, words.to_numpy(zero_copy_only=False))
+    return np.fromiter(hashes, np.uint64, len(words))
+
+
 def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
     """A hash of the ``width`` values from each place on, built by doubling the covered length."""
     covered = 1

@@ -3,6 +3,7 @@
 import math
 import re
 from collections import Counter
+from hashlib import sha256
 from itertools import combinations
 
 from pyspark.sql import DataFrame
@@ -122,3 +123,90 @@ def base_statistics(text: str | None) -> tuple:
         repeated,
         len(words) < 20 or 100 * repeated > 30 * len(words),
     )
+
+
+def digest(*texts: str) -> str:
+    return sha256("".join(texts).encode()).hexdigest()
+
+
+def exact_groups(rows: list[tuple]) -> Counter:
+    """Each row's id, least id and size of its group, whether it stays, and the text's digest."""
+    groups: dict[str, list] = {}
+    for doc_id, text in rows:
+        groups.setdefault(re.sub(r"[\x20\x09-\x0D]+", " ", text or ""), []).append(doc_id)
+    least = {text: min(ids, key=rank) for text, ids in groups.items()}
+    return Counter(
+        (doc_id, least[text], len(ids), doc_id == least[text], digest(text))
+        for text, ids in groups.items()
+        for doc_id in ids
+    )
+
+
+def rankings(rows: list[tuple], items: list[tuple], k: int = 10) -> Counter:
+    """The item, rank, document and score of each item's best documents by BM25."""
+    counts = [Counter(terms_of(text)) for _, text in rows]
+    holders = Counter(term for own in counts for term in own)
+    n_documents, n_uses = sum(map(bool, counts)), sum(own.total() for own in counts)
+
+    def score(terms: set[str], own: Counter) -> int:
+        m = 10 + 90 * own.total() * n_documents // max(n_uses, 1)
+        return sum(
+            math.floor(1000 * math.log((2 * n_documents + 2) / (2 * holders[term] + 1)))
+            * (10**9 * own[term] // (1000 * own[term] + 8 * m))
+            for term in terms & own.keys()
+        )
+
+    result = Counter()
+    for item_id, text in items:
+        terms = set(terms_of(text))
+        scored = [(row[0], score(terms, own)) for row, own in zip(rows, counts, strict=True)]
+        best = sorted(scored, key=lambda hit: (-hit[1], rank(hit[0])))[:k]
+        result.update((item_id, place, *hit) for place, hit in enumerate(best, 1) if hit[1] > 0)
+    return result
+
+
+def leaf(row: tuple) -> str:
+    return digest(*("-" if v is None else f"{len(str(v).encode())}:{v}" for v in row))
+
+
+def hash_levels(leaves: list[str]) -> list[list[str]]:
+    """All levels of a binary hash tree, from the leaves up."""
+    levels = [leaves]
+    while len(top := levels[-1]) > 1:
+        levels.append([digest(*top[first : first + 2]) for first in range(0, len(top), 2)])
+    return levels
+
+
+def manifest_entries(rows: list[tuple], edits: dict[tuple, tuple]) -> Counter:
+    """Id, leaf, subroot, root, digest of the siblings, folded root and verdict of each row.
+
+    A row is its id, source, language, number of characters and text.
+    """
+    langs = sorted({row[2] for row in rows}, key=lambda v: (v is not None, (v or "").encode()))
+    in_order = sorted(rows, key=lambda row: (rank(row[0]), leaf(row)))
+    members = [[row for row in in_order if row[2] == lang] for lang in langs]
+    trees = [hash_levels([*map(leaf, own)]) for own in members]
+    crown, result = hash_levels([tree[-1][0] for tree in trees]), Counter()
+    for number, (own, tree) in enumerate(zip(members, trees, strict=True)):
+        for index, row in enumerate(own):
+            node, siblings = leaf(edits.get(row, row)), []
+            for levels, place in ((tree, index), (crown, number)):
+                for level in levels[:-1]:
+                    siblings.append("".join(level[place ^ 1 : (place ^ 1) + 1]))
+                    node = digest(siblings[-1], node) if place % 2 else digest(node, siblings[-1])
+                    place //= 2
+            root = crown[-1][0]
+            result[row[0], leaf(row), tree[-1][0], root, digest(*siblings), node, node == root] += 1
+    return result
+
+
+def url_verdict(url: str | None, rules: tuple) -> tuple:
+    """The host and path of an address, the longest rule that fits them, and its verdict."""
+    found = re.search(r"://([^/?#]*)([^?#]*)", url or "")
+    host, path = (lower(found[1]), found[2]) if found else ("", "")
+    fitting = [
+        (domain + prefix, verdict)
+        for verdict, domain, prefix in rules
+        if f".{host}".endswith(f".{domain}") and path.startswith(prefix)
+    ]
+    return host, path, *max(fitting, key=lambda rule: len(rule[0]), default=(None, "allow"))
