@@ -11,11 +11,15 @@ from urllib.parse import urlsplit
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from rootzone.errors import StorageError
 
+# The file systems that move a whole folder in one step.
+_RENAMING_STORES = ("file", "hdfs", "viewfs")
+
 
 def _hadoop_class(spark: SparkSession, name: str):
     return getattr(spark._jvm, f"org.apache.hadoop.fs.{name}")
@@ -145,8 +149,32 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
     context.rename(draft, target, options)
 
 
-def _write_bytes(system, location, data: bytes) -> None:
-    stream = system.create(location, True)
+def claim(spark: SparkSession, path: str, text: str) -> bool:
+    """Write a small file into a new folder of its own. Of several rivals, only one succeeds.
+
+    Each rival must bring a different ``text``.
+    """
+    system, target = _locate(spark, path)
+    if system.exists(target):
+        return False
+    if system.getUri().getScheme() in _RENAMING_STORES:
+        # Unlike a file, a folder never takes the place of another: it can at most land inside it.
+        folder, name = posixpath.split(path)
+        draft = OwnFolder(spark, posixpath.dirname(folder), "_draft")
+        _write_bytes(system, _locate(spark, f"{draft.path}/{name}")[1], text.encode())
+        if not system.rename(_locate(spark, draft.path)[1], target.getParent()):
+            draft.remove()
+    else:
+        try:
+            _write_bytes(system, target, text.encode(), overwrite=False)
+        except Py4JJavaError:
+            if not system.exists(target):
+                raise
+    return read_text(spark, path) == text
+
+
+def _write_bytes(system, location, data: bytes, overwrite: bool = True) -> None:
+    stream = system.create(location, overwrite)
     try:
         stream.write(data)
     finally:

@@ -1,5 +1,6 @@
 """A folder of tables that are written together and are only ever read together."""
 
+import json
 import logging
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -15,7 +16,7 @@ from rootzone.files import OwnFolder
 log = logging.getLogger(__name__)
 
 MANIFEST = "_manifest.json"
-_BUILD = "build"
+_BUILD, _NUMBER = "build", "number"
 
 # The builds that this application wrote, by path. Only these are removed once they are replaced.
 _own_builds: dict[str, OwnFolder] = {}
@@ -48,6 +49,9 @@ class OutputFolder:
     Each build is written to a folder of its own, and takes the place of the older one when the
     manifest names it. So a job that stops midway leaves the older build in force, and a reader
     never sees half of a build. Once this object has read a build, it keeps to it.
+
+    Builds are numbered. A build takes effect by claiming, under ``_commits``, the number after the
+    one that it started from, so of two that overlap, the one that finishes later fails.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -58,6 +62,7 @@ class OutputFolder:
     @contextmanager
     def replacing(self) -> Iterator[TableWriter]:
         """Write a new build in place of the current one."""
+        base = self._rolled_forward(files.read_json(self.spark, f"{self.path}/{MANIFEST}"))
         build = OwnFolder(self.spark, self.path, _BUILD)
         writer = TableWriter(build.path)
         try:
@@ -65,8 +70,12 @@ class OutputFolder:
         except Exception:
             build.remove()
             raise
-        replaced = f"{self.path}/{self._latest().get(_BUILD)}"
-        manifest = {_BUILD: build.name, "notes": writer.notes, "tables": writer.tables}
+        replaced, number = f"{self.path}/{base.get(_BUILD)}", base.get(_NUMBER, 0) + 1
+        manifest = {_BUILD: build.name, _NUMBER: number}
+        manifest |= {"notes": writer.notes, "tables": writer.tables}
+        if not files.claim(self.spark, self._commit_after(base), json.dumps(manifest)):
+            build.remove()
+            raise StorageError(f"Another run has replaced {self.path} since this one began")
         files.write_json(self.spark, f"{self.path}/{MANIFEST}", manifest)
         self._seen, _own_builds[build.path] = manifest, build
         if replaced in _own_builds:
@@ -106,7 +115,17 @@ class OutputFolder:
         return files.folders_other_than(self.spark, self.path, _BUILD, [self._latest().get(_BUILD)])
 
     def _latest(self) -> dict[str, Any]:
-        return files.read_json(self.spark, f"{self.path}/{MANIFEST}")
+        manifest = files.read_json(self.spark, f"{self.path}/{MANIFEST}")
+        return manifest and self._rolled_forward(manifest)
+
+    def _rolled_forward(self, manifest: dict[str, Any]) -> dict[str, Any]:
+        """A run may have stopped between its claim and its writing of the manifest."""
+        while later := files.read_json(self.spark, self._commit_after(manifest)):
+            manifest = later
+        return manifest
+
+    def _commit_after(self, manifest: dict[str, Any]) -> str:
+        return f"{self.path}/_commits/{manifest.get(_NUMBER, 0) + 1}/manifest.json"
 
     def _manifest(self) -> dict[str, Any]:
         self._seen = self._seen or self._latest()

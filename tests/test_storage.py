@@ -1,7 +1,10 @@
 """Scratch space, output folders and keyed tables, also when a job stops midway."""
 
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
 from datetime import date, datetime
 from pathlib import Path
+from threading import Barrier
 from types import SimpleNamespace
 from urllib.parse import urlsplit
 
@@ -9,7 +12,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from rootzone import workspace
+from rootzone import files, workspace
 from rootzone.errors import StorageError
 from rootzone.plans import oranges
 from rootzone.plans.incremental import DailyMeans, ReadingTable
@@ -85,6 +88,46 @@ def test_a_stopped_build_is_never_read_and_leaves_the_older_one_in_force(output,
     assert output().obsolete_folders() == []
 
 
+def test_of_two_overlapping_builds_the_one_that_finishes_later_fails(output, table):
+    for number in (1, 2):
+        with pytest.raises(StorageError, match="Another run has replaced"):
+            with output().replacing() as slower:
+                slower.parquet("data", table("x int", (0,)))
+                write(output(), *[table("x int", (number,))] * 2)
+        assert rows_of(output().read("data")) == [(number,)]
+        assert output().obsolete_folders() == []
+
+
+def test_of_builds_that_finish_at_once_exactly_one_takes_effect(output):
+    together = Barrier(6)
+
+    def build(number: int) -> int | None:
+        with suppress(StorageError):
+            with output().replacing() as writer:
+                writer.notes["by"] = number
+                together.wait()
+            return number
+        return None
+
+    for _ in range(5):
+        with ThreadPoolExecutor(6) as pool:
+            assert [*filter(None, pool.map(build, range(1, 7)))] == [output().notes()["by"]]
+
+
+def test_a_stop_right_after_a_claim_neither_loses_that_build_nor_blocks_the_next(output, tmp_path):
+    def build(number: int) -> None:
+        with output().replacing() as writer:
+            writer.notes["by"] = number
+
+    build(1)
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(TypeError):
+        patch.setattr(files, "write_json", None)
+        build(2)
+    assert output().notes() == {"by": 2}
+    build(3)
+    assert output().notes() == {"by": 3}
+
+
 def test_what_others_wrote_is_reported_but_never_removed(
     output, table, tmp_path, monkeypatch, caplog
 ):
