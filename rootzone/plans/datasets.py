@@ -83,7 +83,7 @@ class DatasetBuilder:
             split_rows = choose_split(panel, recipe).assign(panel.rows)
             traced = lineage.source_lineage(self.sources(recipe), split_rows)
             panel = replace(panel, findings={**panel.findings, lineage.FINDING: traced})
-        dataset = prepare(panel, recipe, in_ranges=partner is None)
+        dataset = prepare(panel, recipe, in_ranges=True)
         if partner:
             dataset = pooled.pool(dataset, partner)
         stored = StoredDataset(spark, files.resolve(output_dir, recipe.name))

@@ -12,7 +12,7 @@ from rootzone.operators import pooling
 from rootzone.operators.cleaning import missing_flag, stack
 from rootzone.operators.encoding import decode
 from rootzone.operators.scaling import unscale
-from rootzone.sources.datasets import Dataset, StoredDataset
+from rootzone.sources.datasets import RUN, Dataset, StoredDataset
 
 CROP = "croptype"
 PEAR, ORANGE = 0, 1
@@ -59,16 +59,20 @@ def pool(oranges: Dataset, pears: StoredDataset) -> Dataset:
 
     Treatment codes come from two dictionaries, so read them together with ``croptype``. The pear
     series codes are raised until they clear the orange ones, in the rows and in the dictionary.
+    That leaves the pear rows in their stored order, so they are appended without being shuffled.
     """
     offset = pooling.code_offset(oranges.dictionary)
+    pear_rows = pears.rows_in_runs().select(*_KEYS, *SHARED, RUN)
     crops = {
         ORANGE: pooling.harmonize(oranges.rows, RENAMES, MOISTURES),
-        PEAR: shared_columns(pears).withColumn(SERIES, F.col(SERIES) + offset),
+        PEAR: pear_rows.withColumn(SERIES, F.col(SERIES) + offset),
     }
     rows = pooling.stack_tagged(CROP, crops)
+    rows = rows.select(*dict.fromkeys([*_KEYS, CROP, *SHARED, *rows.columns]))
     return replace(
         oranges,
-        rows=rows.select(*dict.fromkeys([*_KEYS, CROP, *SHARED, *rows.columns])),
+        rows=rows.where(F.col(CROP) == ORANGE).drop(RUN),
+        appended=rows.where(F.col(CROP) == PEAR),
         scaler=pool_state(oranges.scaler, pears.scaler()),
         dictionary=pool_state(
             oranges.dictionary, pooling.offset_dictionary(pears.dictionary(), offset)

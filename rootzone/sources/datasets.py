@@ -9,6 +9,7 @@ A dataset's folder holds ``_manifest.json``, which names the folder of the curre
 """
 
 import logging
+from collections import Counter
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from functools import partial
@@ -20,17 +21,21 @@ from pyspark.sql import functions as F
 from rootzone import files
 from rootzone.columns import SERIES, SPLIT, SPLITS, TIME_INDEX
 from rootzone.errors import StorageError
+from rootzone.files import OwnFolder
 from rootzone.sources.outputs import OutputFolder
 from rootzone.workspace import Tally, side_by_side
 
 log = logging.getLogger(__name__)
 
+RUN = "stored_run"
+
 
 @dataclass(frozen=True)
 class Dataset:
     """Split, encoded and scaled rows, with their fitted state and what was noticed on the way.
 
-    ``in_ranges`` says that the rows are already partitioned by ranges of series and time.
+    ``in_ranges`` says that the rows are already partitioned by ranges of series and time. Any
+    ``appended`` rows follow them in that order, and come from :meth:`StoredDataset.rows_in_runs`.
     """
 
     rows: DataFrame
@@ -40,22 +45,26 @@ class Dataset:
     findings: Mapping[str, DataFrame] = field(default_factory=dict)
     recipe: Mapping[str, Any] = field(default_factory=dict)
     in_ranges: bool = False
+    appended: DataFrame | None = None
 
 
 def _split_folder(build: str, split: str) -> str:
     return f"{build}/data/{SPLIT}={split}"
 
 
+def _by_split(rows: DataFrame) -> Tally:
+    return Tally(rows, **{f"{split}_rows": F.count_if(F.col(SPLIT) == split) for split in SPLITS})
+
+
 class StoredDataset(OutputFolder):
     """A dataset's folder. Its rows and its state always come from the same, whole build."""
 
     def write(self, dataset: Dataset, **notes: Any) -> None:
         """Store ``dataset`` in place of the older one, and record ``notes`` with it."""
         rows = dataset.rows
-        tally = Tally(
-            rows if dataset.in_ranges else rows.repartitionByRange(SERIES, TIME_INDEX),
-            **{f"{split}_rows": F.count_if(F.col(SPLIT) == split) for split in SPLITS},
-        )
+        if not dataset.in_ranges:
+            rows = rows.repartitionByRange(SERIES, TIME_INDEX)
+        tally = _by_split(rows)
         in_order = tally.rows.sortWithinPartitions(SPLIT, SERIES, TIME_INDEX)
         with self.replacing() as writer:
             side_by_side(
@@ -71,9 +80,28 @@ class StoredDataset(OutputFolder):
             for split in SPLITS:
                 files.make_folder(self.spark, _split_folder(writer.folder, split))
             files.write_json(self.spark, f"{writer.folder}/recipe.json", dict(dataset.recipe))
-            written = tally.result()
+            written = Counter(tally.result())
+            if dataset.appended is not None:
+                written.update(self._append(dataset.appended, writer.folder))
             writer.notes.update(notes, counts={**dataset.counts, **written})
-        log.info("Wrote %d rows to %s: %s", sum(written.values()), self.location(), written)
+        log.info("Wrote %d rows to %s: %s", written.total(), self.location(), dict(written))
+
+    def _append(self, runs: DataFrame, build: str) -> dict[str, int]:
+        """Write rows that are in order already without a shuffle, and count them by split.
+
+        Tasks get their input in any order. So each run goes to a file of its own, and these are
+        named in the order of their runs, after the ``part`` files of the other rows.
+        """
+        tally, draft = _by_split(runs), OwnFolder(self.spark, build, "appended")
+        in_order = tally.rows.sortWithinPartitions(SPLIT, RUN, SERIES, TIME_INDEX)
+        in_order.write.parquet(draft.path, "append", partitionBy=[SPLIT, RUN])
+        for split in SPLITS:
+            pattern = f"{files.without_wildcards(draft.path)}/{SPLIT}={split}/*/part-*"
+            for number, file in enumerate(sorted(files.matching(self.spark, pattern))):
+                target = f"{_split_folder(build, split)}/rest-{number:07}.parquet"
+                files.move(self.spark, file, target)
+        draft.remove()
+        return tally.result()
 
     def rows(self) -> DataFrame:
         """The rows of all three splits. A filter on ``split`` reads only that split's files."""
@@ -83,6 +111,11 @@ class StoredDataset(OutputFolder):
                 raise StorageError(f"{self.path} has lost its {split} split")
         return rows
 
+    def rows_in_runs(self) -> DataFrame:
+        """The :meth:`rows`, each with its ``RUN``, a piece of one file. Runs sort as rows do."""
+        start = F.lpad(F.col("_metadata.file_block_start").cast("string"), 15, "0")
+        return self.rows().withColumn(RUN, F.concat("_metadata.file_name", F.lit("-"), start))
+
     def scaler(self) -> DataFrame:
         """The saved training ranges."""
         return self.read("scaler")

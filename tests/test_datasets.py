@@ -3,6 +3,7 @@
 import json
 from dataclasses import replace
 from datetime import date, datetime
+from itertools import product
 from pathlib import Path
 
 import numpy as np
@@ -21,7 +22,7 @@ from rootzone.plans.runner import run_recipes
 from rootzone.queries import plain_sql
 from rootzone.queries.datasets import builds, state
 from rootzone.sources.catalog import Catalog
-from rootzone.sources.datasets import StoredDataset
+from rootzone.sources.datasets import Dataset, StoredDataset
 from tests import awkward_study
 from tests.compare import assert_same_rows, rows_of, run_sql
 
@@ -127,14 +128,24 @@ def test_a_column_that_varies_by_depth_is_pivoted_or_refused(spark, table):
 
 
 def test_the_files_of_a_split_are_in_series_and_time_order(strained, awkward_dir, tmp_path):
-    dataset = build_dataset(Catalog.from_parquet(strained, awkward_dir), PEARS, str(tmp_path))
-    for split in SPLITS:
+    catalog = Catalog.from_parquet(strained, awkward_dir)
+    datasets = run_recipes(catalog, [PEARS, POOLED], str(tmp_path))
+    for dataset, split in product(datasets.values(), SPLITS):
         files = sorted(Path(dataset.location(), "data", f"split={split}").glob("*.parquet"))
         keys = pa.concat_tables(pq.ParquetFile(f).read([SERIES, TIME_INDEX]) for f in files)
         assert len(files) > 1
         assert keys == keys.sort_by([(SERIES, "ascending"), (TIME_INDEX, "ascending")])
 
 
+def test_pear_rows_are_pooled_without_a_shuffle(stored):
+    pears, both = stored[PEARS.name], stored[POOLED.name]
+    oranges = both.rows().where("croptype = 1").drop("croptype").repartition(2)
+    appended = pooled.pool(Dataset(oranges, pears.scaler(), pears.dictionary()), pears).appended
+    assert "Exchange" not in appended._jdf.queryExecution().executedPlan().toString()
+    assert appended.count() == pears.rows().count()
+    assert sum(both.counts()[f"{split}_rows"] for split in SPLITS) == both.rows().count()
+
+
 def test_dropped_series_and_written_rows_are_reported(stored, awkward_dir):
     stages = {"long": "series", "wide": "profiles"}
     expected = {
