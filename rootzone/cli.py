@@ -1,4 +1,4 @@
-"""The command line: build and export datasets, run a query, or list what there is."""
+"""The command line: build and export datasets, copy a database, run a query, or list them all."""
 
 import argparse
 import inspect
@@ -8,6 +8,8 @@ import sys
 from collections.abc import Sequence
 from dataclasses import replace
 
+from pyspark.sql import DataFrame
+
 from rootzone.errors import RecipeError, RootzoneError, SourceError
 from rootzone.plans.recipes import LOADERS, load_recipe, shipped_recipes
 from rootzone.plans.runner import run_recipes, summarize
@@ -17,8 +19,13 @@ from rootzone.sources.catalog import Catalog
 from rootzone.sources.datasets import StoredDataset
 from rootzone.sources.exports import export_dataset, export_paths
 from rootzone.sources.locations import Locations
+from rootzone.sources.snapshots import Snapshot
+from rootzone.sources.sql import SqlQuery
+from rootzone.sources.sqlite import SqliteDatabase
 from rootzone.streaming.job import Pace
 
+_SHARED_HELP = "table of which several SQLite files hold the same rows"
+
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command, and return the exit status."""
@@ -50,10 +57,29 @@ def _parser() -> argparse.ArgumentParser:
     build.add_argument("--key", action="append", help="<table>=<integer column> behind an address")
     build.add_argument("--probe-csv", action="append", help="probe file, folder or pattern")
     build.add_argument("--irrigation-csv", action="append", help="irrigation file or folder")
+    build.add_argument("--shared", action="append", help=_SHARED_HELP)
+    build.add_argument(
+        "--null-misfits", action="store_true", help="read text in numeric SQLite columns as null"
+    )
+    build.add_argument(
+        "--quoted-line-breaks", action="store_true", help="let quoted CSV cells span lines"
+    )
     build.add_argument("--loader", choices=sorted(LOADERS), help="loader that the recipes must use")
     build.add_argument("--afresh", action="store_true", help="keep nothing of a run that stopped")
     build.set_defaults(command=_build)
 
+    snapshot = commands.add_parser("snapshot", help="copy a SQLite database to Parquet tables")
+    snapshot.add_argument("database", help="SQLite file, or a pattern for several")
+    snapshot.add_argument("--output", required=True, help="folder that receives the snapshot")
+    snapshot.add_argument("--shared", action="append", help=_SHARED_HELP)
+    snapshot.set_defaults(command=_snapshot)
+
+    sql = commands.add_parser("sql", help="run a SQL file over the tables and views of a database")
+    sql.add_argument("file", help="file with one Spark SQL query")
+    sql.add_argument("--database", action="append", required=True, help="folder or SQLite file")
+    sql.add_argument("--save", help="new folder for the result as Parquet, instead of a preview")
+    sql.set_defaults(command=_sql)
+
     export = commands.add_parser("export", help="publish a dataset under fixed paths")
     export.add_argument("dataset", help="folder of a stored dataset")
     export.add_argument("--output", required=True, help="folder that receives the files")
@@ -80,6 +106,9 @@ def _build(args: argparse.Namespace) -> None:
         keys=dict(key.partition("=")[::2] for key in args.key or ()),
         probe_csv=args.probe_csv or (),
         irrigation_csv=args.irrigation_csv or (),
+        shared_tables=args.shared or (),
+        null_misfits=args.null_misfits,
+        quoted_line_breaks=args.quoted_line_breaks,
     )
     recipes = [load_recipe(source, args.loader) for source in args.recipes]
     recipes = [replace(each, locations=each.locations.overridden_by(given)) for each in recipes]
@@ -89,6 +118,17 @@ def _build(args: argparse.Namespace) -> None:
     summarize(recipes, datasets).show(3 * len(recipes), truncate=False)
 
 
+def _snapshot(args: argparse.Namespace) -> None:
+    snapshot = Snapshot(get_spark(), args.output)
+    snapshot.publish(SqliteDatabase(args.database, shared=args.shared or ()))
+    summary = snapshot.summary().orderBy("source")
+    summary.show(sum(len(snapshot.table(name).columns) for name in snapshot.tables()), False)
+
+
+def _sql(args: argparse.Namespace) -> None:
+    _deliver(SqlQuery(args.file).run(Locations(args.database).open(get_spark())), args.save)
+
+
 def _export(args: argparse.Namespace) -> None:
     dataset = StoredDataset(get_spark(), args.dataset)
     name = args.name or posixpath.basename(dataset.path)
@@ -110,9 +150,12 @@ def _query(args: argparse.Namespace) -> None:
     options = {name: value for name, value in given.items() if value}
     if unfit := sorted(options.keys() - inspect.signature(query).parameters.keys()):
         raise RecipeError(f"{args.name} takes no {unfit}; to keep its result, use --save")
-    result = query(get_spark(), args.tables, **options)
-    if args.save:
-        result.write.parquet(args.save)
+    _deliver(query(get_spark(), args.tables, **options), args.save)
+
+
+def _deliver(result: DataFrame, folder: str | None) -> None:
+    if folder:
+        result.write.parquet(folder)
     else:
         result.show()
 

@@ -24,5 +24,6 @@ def has_unclosed_quote(line: Column) -> Column:
 
 
 def _unquote(cell: Column) -> Column:
-    bare = F.regexp_replace(cell, rf'\A"({_INSIDE_QUOTES})"', "$1")
-    return F.when(cell.startswith('"'), F.replace(bare, F.lit('""'), F.lit('"'))).otherwise(cell)
+    inside, after = (F.regexp_extract(cell, rf'(?s)\A"({_INSIDE_QUOTES})"?(.*)', n) for n in (1, 2))
+    bare = F.concat(F.replace(inside, F.lit('""'), F.lit('"')), after)
+    return F.when(cell.startswith('"'), bare).otherwise(cell)

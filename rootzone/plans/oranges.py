@@ -4,7 +4,7 @@ The functions that take a DataFrame work row by row, so they serve batches and s
 """
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -110,9 +110,10 @@ def deliveries(catalog: Catalog) -> DataFrame:
     return catalog.table(catalog.delivery_table)
 
 
-def probe_lines(catalog: Catalog, extra: Sequence[str] = ()) -> DataFrame:
-    """The screened lines of all probe files."""
-    return screen_lines(deliveries(catalog), PROBE_FILES.with_measures(extra))
+def probe_lines(catalog: Catalog, extra: Sequence[str] = (), undeclared: bool = False) -> DataFrame:
+    """The screened lines of all probe files, on request with their ``undeclared`` cells."""
+    layout = replace(PROBE_FILES.with_measures(extra), keeps_extras=undeclared)
+    return screen_lines(deliveries(catalog), layout)
 
 
 def irrigation_lines(catalog: Catalog) -> DataFrame:
@@ -128,8 +129,9 @@ def irrigation(lines: DataFrame) -> DataFrame:
 def database_readings(
     catalog: Catalog, treatments: TreeTreatments = STUDY_TREATMENTS, extra: Sequence[str] = ()
 ) -> DataFrame:
-    """The database feed, without its bad readings."""
-    sound = with_treatment(sound_probe_rows(catalog.table("vol_water_content", extra)), treatments)
+    """The database feed, without its bad readings. Those of SQLite never leave the database."""
+    sound = catalog.query(lambda own: sound_probe_rows(own.table("vol_water_content", extra)))
+    sound = with_treatment(sound, treatments)
     origin = {"feed": F.lit("db"), "file_name": F.lit(""), "row_no": F.col("id")}
     undelivered = F.lit(None).cast("timestamp_ntz").alias("delivered_at")
     readings = align(sound).withColumns(origin)

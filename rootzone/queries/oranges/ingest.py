@@ -1,6 +1,7 @@
 """Taking in delivered files, database tables and late readings."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from dataclasses import replace
 from datetime import timedelta
 from importlib import resources
 
@@ -12,10 +13,17 @@ from rootzone.operators.cleaning import stack
 from rootzone.operators.skew import join_totals
 from rootzone.plans import incremental, oranges
 from rootzone.sources.catalog import Catalog
-from rootzone.sources.deliveries import IRRIGATION_FILES, PROBE_FILES, describe_files, screen_lines
+from rootzone.sources.csv_files import read_deliveries
+from rootzone.sources.deliveries import (
+    IRRIGATION_FILES,
+    PROBE_FILES,
+    CsvColumn,
+    describe_files,
+    screen_lines,
+)
 from rootzone.sources.quarantine import REASON, store_screened
 from rootzone.sources.sql import SqlQuery
-from rootzone.workspace import materialize, output_folder
+from rootzone.workspace import materialize, output_folder, staging_scope
 
 
 def probe_csv_ingest(
@@ -27,6 +35,24 @@ def probe_csv_ingest(
     return store_screened(lines, folder).drop("delivered_at", "line")
 
 
+def remarked_probe_ingest(
+    spark: SparkSession,
+    paths: Sequence[str],
+    output_dir: str | None = None,
+    quoted_line_breaks: bool = True,
+) -> DataFrame:
+    """Probe files on disk as one typed table, with remarks that may run over several lines.
+
+    Rejected records are stored beside it, with their file, first line and reason.
+    """
+    columns = (*PROBE_FILES.columns, CsvColumn("remark"))
+    layout = replace(PROBE_FILES, columns=columns, quoted_line_breaks=quoted_line_breaks)
+    with staging_scope():
+        records = screen_lines(read_deliveries(spark, layout, paths), layout)
+        folder = f"{output_folder(spark, output_dir)}/probe_records"
+        return store_screened(records, folder).drop("delivered_at", "line")
+
+
 def irrigation_csv_ingest(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

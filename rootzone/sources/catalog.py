@@ -1,18 +1,12 @@
 """The source tables of a job, by name, wherever they are stored."""
 
-import re
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from dataclasses import dataclass, replace
 from functools import cache, lru_cache, partial
 from threading import Lock
 from typing import Self
-from urllib.parse import unquote
 
-import pyarrow as pa
-import pyarrow.parquet as pq
-from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import from_arrow_schema
 
 from rootzone import files
 from rootzone.errors import SourceError
@@ -20,22 +14,28 @@ from rootzone.operators.cleaning import stack
 from rootzone.sources.csv_files import read_deliveries
 from rootzone.sources.database import Database
 from rootzone.sources.deliveries import CsvLayout
-from rootzone.sources.schemas import SCHEMAS, conform, require_columns, schema_of, without_nan
+from rootzone.sources.outputs import MANIFEST, OutputFolder
+from rootzone.sources.parquet_checks import require_stored_columns
+from rootzone.sources.pushdown import NOTHING, Need, needs_of, placeholder
+from rootzone.sources.schemas import SCHEMAS, as_declared, require_columns, schema_of, without_nan
+from rootzone.sources.sqlite import SqliteDatabase
 from rootzone.workspace import side_by_side, unscoped
 
-# Up to this many footers are read sooner than a Spark job starts.
-FOOTERS_WORTH_A_JOB = 64
-
 
 @dataclass(frozen=True)
 class Source:
     """How to open a table, with or without a declared schema, and the files that hold it.
 
-    ``paths`` is None for a table whose storage cannot be watched for changes.
+    ``paths`` is None for a table whose storage cannot be watched for changes. A source that Spark
+    cannot push filters into ``takes_need`` as a further argument. One whose files can differ in
+    their columns has a way to ``read_merged``.
     """
 
     read: Callable[[str | None], DataFrame]
     paths: Sequence[str] | None = None
+    takes_need: bool = False
+    holds_nan: bool = True
+    read_merged: Callable[[], DataFrame] | None = None
 
 
 class Catalog:
@@ -50,8 +50,12 @@ class Catalog:
 
     @classmethod
     def from_parquet(cls, spark: SparkSession, folder: str) -> Self:
-        """Every ``<table>.parquet`` in ``folder``, be it one file or a folder of files."""
-        names = files.list_names(spark, folder)
+        """Every ``<table>.parquet`` in ``folder``, be it one file or a folder of files.
+
+        Of a snapshot or an extract, these are the tables of its current build.
+        """
+        if MANIFEST in (names := files.list_names(spark, folder)):
+            return cls.from_parquet(spark, OutputFolder(spark, folder).location())
         tables = [name.removesuffix(".parquet") for name in names if name.endswith(".parquet")]
         if not tables:
             raise SourceError(f"There are no Parquet tables in {folder}")
@@ -59,10 +63,14 @@ class Catalog:
 
     @classmethod
     def from_database(cls, spark: SparkSession, database: Database) -> Self:
-        """Every table of a relational database, each read in parallel."""
+        """Every table and view of a relational database, each read in parallel."""
+        paths = database.paths()
 
         def source(table: str) -> Source:
-            return Source(lambda _: database.read(spark, table), database.paths())
+            if isinstance(database, SqliteDatabase):
+                read = partial(database.read, spark, table)
+                return Source(read, paths, takes_need=True, holds_nan=False)
+            return Source(lambda _: database.read(spark, table), paths)
 
         return cls(spark, {table: source(table) for table in database.tables()})
 
@@ -117,13 +125,45 @@ class Catalog:
     def table(self, name: str, extra: Sequence[str] = ()) -> DataFrame:
         """A table under its declared schema, if it has one, and with any ``extra`` measures."""
         if name not in SCHEMAS:
-            return without_nan(self.as_stored(name))
-        return conform(self._read(name, extra), name, extra)
+            return self.as_stored(name, keep_nan=False)
+        rows = as_declared(self._read(name, extra), name, extra)
+        return without_nan(rows) if self._sources[name].holds_nan else rows
 
-    def as_stored(self, name: str) -> DataFrame:
+    def as_stored(self, name: str, keep_nan: bool = True) -> DataFrame:
         """Any table with its own columns, types and values."""
         (source,) = self._find([name])
-        return source.read(None)
+        rows = source.read(None)
+        return without_nan(rows) if source.holds_nan and not keep_nan else rows
+
+    def all_columns(self, name: str) -> DataFrame:
+        """A table :meth:`as_stored`, with every column that any of its files has."""
+        (source,) = self._find([name])
+        return source.read_merged() if source.read_merged else source.read(None)
+
+    def query(self, build: Callable[[Self], DataFrame]) -> DataFrame:
+        """``build(self)``, but the rows and columns that it cannot need stay in their database.
+
+        ``build`` may be called twice, so it should only plan, and run nothing.
+        """
+
+        def opened_by(read: Callable[[str, str | None], DataFrame]) -> Self:
+            changed = {
+                name: replace(source, read=partial(read, name), takes_need=False)
+                for name, source in asked.items()
+            }
+            return self | type(self)(self.spark, changed)
+
+        def unread(name: str, schema: str | None) -> DataFrame:
+            return placeholder(self.spark, name, asked[name].read(schema, NOTHING).schema)
+
+        def narrowed(name: str, schema: str | None) -> DataFrame:
+            return asked[name].read(schema, needs.get(name, NOTHING))
+
+        asked = {name: source for name, source in self._sources.items() if source.takes_need}
+        if not asked:
+            return build(self)
+        needs: dict[str, Need] = needs_of(build(opened_by(unread)))
+        return build(opened_by(narrowed))
 
     def fingerprint(self, tables: Iterable[str]) -> str | None:
         """A text that changes whenever one of ``tables`` does; None if that cannot be told."""
@@ -147,46 +187,11 @@ class Catalog:
 
 
 def _parquet_source(spark: SparkSession, table: str, path: str) -> Source:
-    @cache
-    def check_stored_columns() -> None:
-        """Under a declared schema, Spark would read an absent column as nulls."""
-        declared = spark.read.load(path, "parquet", SCHEMAS[table])
-        names = declared.columns
-        for stored, folders in _layouts(spark, declared.inputFiles()):
-            by_folder = [pa.field(name, pa.string()) for name in folders]
-            wanted = [field for field in (*stored, *by_folder) if field.name.lower() in names]
-            require_columns(from_arrow_schema(pa.schema(wanted)), table)
+    check_stored_columns = cache(partial(require_stored_columns, spark, path, table))
 
     def read(schema: str | None) -> DataFrame:
         if schema:
             check_stored_columns()
         return spark.read.load(path, "parquet", schema)
 
-    return Source(read, [path])
-
-
-def _layouts(spark: SparkSession, uris: Sequence[str]) -> Iterator[tuple[pa.Schema, Sequence[str]]]:
-    """Every combination of columns, in the footer and in folder names, that any of the files has.
-
-    Tasks read the footers of a large table, and name one file of each layout. They also name all
-    files that they cannot open, such as those in a store that only Spark's file systems reach.
-    """
-
-    def folders(uri: str) -> tuple[str, ...]:
-        return tuple(re.findall(r"/(\w+)=", uri))
-
-    def layout(uri: str) -> tuple:
-        try:
-            system, path = FileSystem.from_uri(uri)
-            with system.open_input_file(path) as file:
-                stored = pq.read_schema(file).remove_metadata()
-        except (OSError, pa.ArrowException):
-            return (uri,)
-        return stored.serialize().to_pybytes(), folders(uri)
-
-    if len(uris) > FOOTERS_WORTH_A_JOB:
-        by_layout = spark.sparkContext.parallelize(uris).keyBy(layout)
-        uris = by_layout.reduceByKey(min).values().collect()
-    for uri in sorted(uris):
-        if (stored := files.parquet_schema(spark, unquote(uri))) is not None:
-            yield stored, folders(uri)
+    return Source(read, [path], read_merged=lambda: spark.read.parquet(path, mergeSchema=True))

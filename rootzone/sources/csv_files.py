@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from rootzone import files
 from rootzone.errors import SourceError
 from rootzone.operators.cleaning import stack
+from rootzone.sources.csv_records import join_records
 from rootzone.sources.deliveries import CsvLayout, header_cells
 from rootzone.workspace import literal_table, materialize
 
@@ -21,7 +22,7 @@ def read_deliveries(spark: SparkSession, layout: CsvLayout, paths: Sequence[str]
 
     Many tasks read a large file at once, and each line still gets its true number. A file is
     named ``<layout folder>/<path>``, from the deepest folder that holds all of ``paths``. An empty
-    file has one empty line.
+    file has one empty line. If the layout has quoted line breaks, a row is a whole record.
     """
     folders, singles = _expand(spark, layout, paths)
     reader = spark.read.options(lineSep="\n", recursiveFileLookup=True)
@@ -36,7 +37,7 @@ def read_deliveries(spark: SparkSession, layout: CsvLayout, paths: Sequence[str]
     lines = placed.join(blocks, _BLOCK).withColumn("line_no", F.col("place") + F.col("shift"))
     parents = [*folders, *map(posixpath.dirname, singles)]
     root = posixpath.commonpath([files.path_within_store(spark, parent) for parent in parents])
-    return stack(lines, _empty_files(spark, scans, blocks)).select(
+    named = stack(lines, _empty_files(spark, scans, blocks)).select(
         F.concat(F.lit(layout.folder), _below(root, F.col("path"))).alias("file_name"),
         F.col("modified").cast("timestamp_ntz").alias("delivered_at"),
         "file_size",
@@ -44,6 +45,7 @@ def read_deliveries(spark: SparkSession, layout: CsvLayout, paths: Sequence[str]
         "line_no",
         "line",
     )
+    return join_records(named).select(named.columns) if layout.quoted_line_breaks else named
 
 
 def _expand(

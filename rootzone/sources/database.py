@@ -1,28 +1,14 @@
-"""Parallel reads from relational databases."""
+"""Parallel reads from relational databases; see ``sqlite`` for those that are files."""
 
-import sqlite3
-from collections.abc import Iterator, Mapping
-from contextlib import closing
+from collections.abc import Mapping
 from dataclasses import dataclass, field
-from pathlib import Path
 from typing import Protocol
 
-import pyarrow as pa
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import from_arrow_schema
 
 from rootzone.errors import SourceError
-from rootzone.files import without_wildcards
-from rootzone.operators.skew import shuffle_partitions
-from rootzone.workspace import literal_table
-
-# A range of row ids with too many rows is cut into at most this many, which tasks then examine.
-FAN_OUT = 256
-FETCH_ROWS = 10_000
-
-_ID_RANGE = "low bigint, high bigint"
 
 
 class Database(Protocol):
@@ -71,102 +57,3 @@ class JdbcDatabase:
         return spark.read.jdbc(
             self.url, table, key, int(low or 0), int(high or 0), self.readers, properties=properties
         )
-
-
-@dataclass(frozen=True)
-class SqliteDatabase:
-    """A SQLite file, opened read-only, at a path that every executor has mounted."""
-
-    path: str
-    rows_per_task: int = 50_000
-
-    @property
-    def _uri(self) -> str:
-        return f"{Path(self.path).resolve().as_uri()}?mode=ro"
-
-    def tables(self) -> list[str]:
-        """The names of the file's tables."""
-        try:
-            with closing(sqlite3.connect(self._uri, uri=True)) as connection:
-                listing = connection.execute("SELECT name FROM sqlite_master WHERE type = 'table'")
-                return [name for (name,) in listing]
-        except sqlite3.DatabaseError as error:
-            raise SourceError(f"There is no SQLite database at {self.path}") from error
-
-    def paths(self) -> list[str]:
-        """The file, and its log of changes that are not yet part of it."""
-        file = without_wildcards(f"file:{Path(self.path).resolve()}")
-        return [file, f"{file}-wal"]
-
-    def read(self, spark: SparkSession, table: str) -> DataFrame:
-        """Every row of ``table``, streamed by tasks that each take some of its ``id_ranges``."""
-        uri, ranges = self._uri, self.id_ranges(spark, table)
-        with closing(sqlite3.connect(uri, uri=True)) as connection:
-            declared = connection.execute("SELECT name, type FROM pragma_table_info(?)", [table])
-            schema = pa.schema([(name, _arrow_type(kind)) for name, kind in declared])
-        cells = ", ".join(_cell(column) for column in schema)
-        query = f"SELECT {cells} FROM {_quoted(table)} WHERE rowid BETWEEN :low AND :high"
-
-        def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            with closing(sqlite3.connect(uri, uri=True)) as reader:
-                for bounds in (bounds for batch in batches for bounds in batch.to_pylist()):
-                    cursor = reader.execute(query, bounds)
-                    while rows := cursor.fetchmany(FETCH_ROWS):
-                        yield pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(schema)))
-
-        return ranges.mapInArrow(fetch, from_arrow_schema(schema))
-
-    def id_ranges(self, spark: SparkSession, table: str) -> DataFrame:
-        """Ranges of row ids with at most ``rows_per_task`` rows each, however sparse the ids are.
-
-        Only the least and greatest id are looked up here. Tasks then drop the ranges that are
-        empty and cut those that are crowded, until none can be too wide.
-        """
-        if table not in self.tables():
-            raise SourceError(f"The database {self.path} has no table {table}")
-        uri, share = self._uri, self.rows_per_task
-        within = f"FROM {_quoted(table)} WHERE rowid BETWEEN :low AND :high"
-        extremes = f"SELECT (SELECT min(rowid) {within}), (SELECT max(rowid) {within})"
-        one_too_many = f"SELECT 1 {within} LIMIT 1 OFFSET {share}"
-
-        def divide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            with closing(sqlite3.connect(uri, uri=True)) as reader:
-                for bounds in (bounds for batch in batches for bounds in batch.to_pylist()):
-                    low, high = reader.execute(extremes, bounds).fetchone()
-                    if low is None:
-                        continue
-                    width = high - low + 1
-                    if width > share and reader.execute(one_too_many, bounds).fetchone():
-                        width = max(share, -(-width // FAN_OUT))
-                    lows = range(low, high + 1, width)
-                    highs = [min(start + width - 1, high) for start in lows]
-                    yield pa.record_batch({"low": list(lows), "high": highs})
-
-        with closing(sqlite3.connect(uri, uri=True)) as connection:
-            ends = connection.execute(extremes, {"low": -(2**63), "high": 2**63 - 1}).fetchone()
-        least, greatest = (end or 0 for end in ends)
-        ranges, widest = literal_table(spark, [(least, greatest)], _ID_RANGE), greatest - least + 1
-        n_tasks = min(-(-widest // share), shuffle_partitions(spark))
-        while widest > share:
-            ranges = ranges.mapInArrow(divide, _ID_RANGE).repartition(n_tasks)
-            widest = -(-widest // FAN_OUT)
-        return ranges
-
-
-def _quoted(name: str) -> str:
-    return '"' + name.replace('"', '""') + '"'
-
-
-def _cell(column: pa.Field) -> str:
-    name = _quoted(column.name)
-    return f"CAST({name} AS TEXT)" if column.type == pa.string() else name
-
-
-def _arrow_type(declared: str) -> pa.DataType:
-    """SQLite has no date types, so whatever is not declared as a number is read as text."""
-    declared = declared.upper()
-    if "INT" in declared:
-        return pa.int64()
-    if declared.startswith(("REAL", "FLOAT", "DOUBLE", "NUMERIC", "DECIMAL")):
-        return pa.float64()
-    return pa.string()

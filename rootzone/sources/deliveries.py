@@ -16,12 +16,15 @@ from rootzone.functions.cells import has_unclosed_quote, split_cells
 from rootzone.functions.logic import computed_once, first_match
 from rootzone.functions.text import parse_number, whole_number_key
 from rootzone.functions.times import parse_day, parse_time
+from rootzone.sources.csv_records import join_records
 from rootzone.sources.quarantine import REASON, quarantined
 from rootzone.sources.schemas import PROBE_COLUMNS
 
 # Files are dealt out to tasks in blocks of this many lines, so a huge file does not hold one up.
 BLOCK_LINES = 1_000
 
+EXTRAS = "extras"
+
 _FILE = ("file_name", "delivered_at")
 
 
@@ -49,10 +52,16 @@ class CsvColumn:
 
 @dataclass(frozen=True)
 class CsvLayout:
-    """The columns expected of the files that are delivered into ``folder``."""
+    """The columns expected of the files that are delivered into ``folder``.
+
+    With ``quoted_line_breaks``, a quoted cell may run over several lines, and all that is said of
+    lines holds for such records. A layout that ``keeps_extras`` does not ignore unknown columns.
+    """
 
     folder: str
     columns: tuple[CsvColumn, ...]
+    quoted_line_breaks: bool = False
+    keeps_extras: bool = False
 
     def with_measures(self, names: Sequence[str]) -> Self:
         """This layout with further, optional columns of numbers."""
@@ -67,6 +76,18 @@ class CsvLayout:
         expected = F.lit(sorted(column.header for column in self.columns))
         return F.array_except(expected, "header")
 
+    def extra_places(self) -> Column:
+        """Where each unknown name first stands in a ``header``. An empty one is given a name."""
+        names = F.transform(
+            "header",
+            lambda name, place: F.when(name != "", name).otherwise(
+                F.concat(F.lit("Unnamed: "), place.cast("string"))
+            ),
+        )
+        unknown = F.array_except(names, F.lit([column.header for column in self.columns]))
+        places = F.transform(unknown, lambda name: (F.array_position(names, name) - 1).cast("int"))
+        return F.map_from_arrays(unknown, places)
+
 
 PROBE_FILES = CsvLayout(
     "probes",
@@ -93,9 +114,16 @@ def screen_lines(deliveries: DataFrame, layout: CsvLayout) -> DataFrame:
     """One typed row for each non-empty line after the header of the layout's files.
 
     Besides the layout's columns, a row has ``file_name``, ``delivered_at`` and ``line_no``. A
-    rejected line also has a ``reason`` and its raw ``line``; both are null for the others.
+    rejected line also has a ``reason`` and its raw ``line``; both are null for the others. If the
+    layout asks for them, ``n_lines`` counts a record's lines, and ``EXTRAS`` maps each unknown
+    column to its cell.
     """
-    line = F.col("line")
+    line, optional = F.col("line"), []
+    if layout.quoted_line_breaks:
+        optional.append(F.size(F.split(line, "\n")).cast("long").alias("n_lines"))
+    if layout.keeps_extras:
+        cells = F.transform_values("extra_places", lambda _, place: F.get("cells", place))
+        optional.append(cells.alias(EXTRAS))
     cut = _numbered_lines(deliveries.where(layout.covers()), layout).withColumn(
         "cells", split_cells(line)
     )
@@ -115,6 +143,7 @@ def screen_lines(deliveries: DataFrame, layout: CsvLayout) -> DataFrame:
         "file_name",
         "delivered_at",
         "line_no",
+        *optional,
         *(column.name for column in layout.columns),
         REASON,
         F.when(F.col(REASON).isNotNull(), line).alias("line"),
@@ -136,6 +165,15 @@ def describe_files(deliveries: DataFrame) -> DataFrame:
     return deliveries.groupBy(*_FILE, "header").agg(digest)
 
 
+def extra_headers(deliveries: DataFrame, layout: CsvLayout) -> DataFrame:
+    """The distinct names that the layout's files have beyond the expected ones."""
+    own = deliveries.where(layout.covers())
+    if "content" in own.columns:
+        own = own.withColumn("header", header_cells(F.col("content")))
+    headers = own.select("header").distinct().where(F.col("header") != F.lit([""]))
+    return headers.select(F.explode(F.map_keys(layout.extra_places()))).distinct()
+
+
 def header_cells(content: Column) -> Column:
     """The names in the first line of a file."""
     first_line = F.regexp_replace(F.substring_index(content, "\n", 1), r"\A\uFEFF|\r\z", "")
@@ -146,11 +184,17 @@ def _numbered_lines(deliveries: DataFrame, layout: CsvLayout) -> DataFrame:
     """Data lines, each with its header's size and the ``places`` of the layout's columns."""
     places = [(F.array_position("header", c.header) - 1).cast("int") for c in layout.columns]
     of_file = [*_FILE, F.size("header").alias("header_size"), F.array(*places).alias("places")]
+    if layout.keeps_extras:
+        of_file.append(layout.extra_places().alias("extra_places"))
+    if "content" in deliveries.columns and layout.quoted_line_breaks:
+        every_line = _split_into_lines(deliveries, _FILE).select(*_FILE, "line_no", "line")
+        deliveries = join_records(every_line)
     if "content" in deliveries.columns:
         lines = _split_into_lines(deliveries, of_file)
     else:
         lines = deliveries.select(*of_file, "line_no", "line")
-    data_lines = lines.where((F.col("line_no") > 1) & ~F.col("line").isin("", "\r"))
+    is_header = (F.col("line_no") == 1) & (F.col("header_size") > 0)
+    data_lines = lines.where(~is_header & ~F.col("line").isin("", "\r"))
     return data_lines.withColumn("line", _without_carriage_return(F.col("line")))
 
 

@@ -13,8 +13,9 @@ from rootzone import files
 from rootzone.errors import SourceError
 from rootzone.options import Options
 from rootzone.sources.catalog import Catalog
-from rootzone.sources.database import JdbcDatabase, SqliteDatabase
+from rootzone.sources.database import JdbcDatabase
 from rootzone.sources.deliveries import IRRIGATION_FILES, PROBE_FILES
+from rootzone.sources.sqlite import SqliteDatabase
 
 PATH_LISTS = ("databases", "probe_csv", "irrigation_csv")
 
@@ -23,15 +24,22 @@ PATH_LISTS = ("databases", "probe_csv", "irrigation_csv")
 class Locations(Options):
     """The databases that hold the source tables, and the CSV files of both delivered feeds.
 
-    A database is a folder of ``<table>.parquet``, a SQLite file or a ``jdbc:`` address, and the
-    tables of a later one win. Behind an address, ``keys`` names the tables to read, each with the
-    integer column by which its rows are shared among readers.
+    A database is a folder of ``<table>.parquet``, a snapshot, a SQLite file, a pattern for several
+    such files or a ``jdbc:`` address, and the tables of a later one win. For an address, ``keys``
+    names the tables to read, each with the integer column by which readers share its rows.
+
+    ``shared_tables`` are those of which several SQLite files hold the same rows. With
+    ``null_misfits``, text in a numeric SQLite column is read as null instead of stopping the job.
+    With ``quoted_line_breaks``, a quoted CSV cell may run over several lines.
     """
 
     databases: tuple[str, ...] = ()
     keys: Mapping[str, str] = field(default_factory=dict)
     probe_csv: tuple[str, ...] = ()
     irrigation_csv: tuple[str, ...] = ()
+    shared_tables: tuple[str, ...] = ()
+    null_misfits: bool = False
+    quoted_line_breaks: bool = False
 
     def overridden_by(self, other: Self) -> Self:
         """These locations, but for the kinds that ``other`` gives."""
@@ -45,7 +53,8 @@ class Locations(Options):
 
     def open(self, spark: SparkSession) -> Catalog:
         """All tables and files at these locations."""
-        feeds = {PROBE_FILES: self.probe_csv, IRRIGATION_FILES: self.irrigation_csv}
+        paths = {PROBE_FILES: self.probe_csv, IRRIGATION_FILES: self.irrigation_csv}
+        feeds = {replace(f, quoted_line_breaks=self.quoted_line_breaks): paths[f] for f in paths}
         databases = (self._open_database(spark, database) for database in self.databases)
         return reduce(operator.or_, databases, Catalog.from_csv(spark, feeds))
 
@@ -57,7 +66,9 @@ class Locations(Options):
         found = files.matching(spark, files.without_wildcards(database))
         if any(found.values()) or urlsplit(database).scheme not in ("", "file"):
             return Catalog.from_parquet(spark, database)
-        return Catalog.from_database(spark, SqliteDatabase(database.removeprefix("file:")))
+        path, strict = database.removeprefix("file:"), not self.null_misfits
+        sqlite = SqliteDatabase(path, keys=self.keys, shared=self.shared_tables, strict=strict)
+        return Catalog.from_database(spark, sqlite)
 
 
 def _is_address(database: str) -> bool:

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from functools import cache
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType
 
@@ -68,24 +68,37 @@ def schema_of(table: str, extra: Sequence[str] = ()) -> str:
     return ", ".join([SCHEMAS[table], *(f"`{name}` double" for name in extra)])
 
 
-def conform(df: DataFrame, table: str, extra: Sequence[str] = ()) -> DataFrame:
-    """``df`` with exactly the declared columns and types of ``table``, and null for NaN.
+def declared_schema(table: str) -> StructType:
+    """The declared columns and types of ``table``."""
+    return _parsed(SCHEMAS[table])
+
+
+def conform(df: DataFrame, table: str) -> DataFrame:
+    """``df`` :func:`as_declared`, and with null for NaN."""
+    return without_nan(as_declared(df, table))
+
+
+def as_declared(
+    df: DataFrame, table: str, extra: Sequence[str] = (), further: Sequence[Column] = ()
+) -> DataFrame:
+    """``df`` with exactly the declared columns and types of ``table``, and any ``further`` ones.
 
     Casting gives join keys one type whatever their source, such as text for a plot number that a
     database stores as an integer. An ``extra`` measure that ``df`` lacks is null.
     """
     declared = _parsed(schema_of(table, extra))
-    if df.schema.simpleString() != declared.simpleString():
+    if further or df.schema.simpleString() != declared.simpleString():
         require_columns(df.schema, table)
         df = df.withColumns(dict.fromkeys(_absent(df, extra), F.lit(None)))
-        df = df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in declared])
-    return without_nan(df)
+        df = df.select(*(F.col(f.name).cast(f.dataType).alias(f.name) for f in declared), *further)
+    return df
 
 
-def require_columns(found: StructType, table: str) -> None:
+def require_columns(found: StructType, table: str, file: str | None = None) -> None:
     """Fail unless ``found`` has every declared column of ``table``, with all of its fields."""
-    if missing := _absent_fields(found, _parsed(SCHEMAS[table])):
-        raise SourceError(f"Table {table} lacks the columns {missing}")
+    if missing := _absent_fields(found, declared_schema(table)):
+        place = f" in {file}" if file else ""
+        raise SourceError(f"Table {table} lacks the columns {missing}{place}")
 
 
 def measure_columns(df: DataFrame) -> list[str]:

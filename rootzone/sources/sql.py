@@ -10,7 +10,6 @@ from rootzone import files
 from rootzone.errors import RecipeError, SourceError
 from rootzone.options import Options
 from rootzone.sources.catalog import Catalog
-from rootzone.sources.schemas import without_nan
 
 _FINAL_SEMICOLON = re.compile(r";(?:\s|--[^\n']*+)*\Z")
 
@@ -20,7 +19,8 @@ class SqlQuery(Options):
     """One Spark SQL query, from a ``file`` or as ``text``. The file wins if both are given.
 
     The query sees null in place of NaN. That keeps Spark from handing its conditions on measures
-    to the files or the database, so a query that deals with NaN itself should set ``keep_nan``.
+    to files or a server, so a query that deals with NaN itself should set ``keep_nan``. SQLite has
+    no NaN, and is always handed the conditions and the list of columns.
     """
 
     file: str | None = None
@@ -37,11 +37,12 @@ class SqlQuery(Options):
 
         The tables are bound for this one statement, so the session's own views stay as they are.
         """
+        return catalog.query(self._plan)
+
+    def _plan(self, catalog: Catalog) -> DataFrame:
         statement = _FINAL_SEMICOLON.sub("", self.statement(catalog))
         named = self.tables(catalog)
-        frames = {f"source_{name}": catalog.as_stored(name) for name in named}
-        if not self.keep_nan:
-            frames = {name: without_nan(frame) for name, frame in frames.items()}
+        frames = {f"source_{name}": catalog.as_stored(name, self.keep_nan) for name in named}
         bindings = ", ".join(f"`{name}` AS (SELECT * FROM {{source_{name}}})" for name in named)
         if named:
             body = statement.replace("{", "{{").replace("}", "}}")

@@ -4,13 +4,16 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from rootzone.errors import RootzoneError, SourceError
 from rootzone.operators.totals import RunningTotals
 from rootzone.plans.incremental import add_totals
 from rootzone.sources.catalog import Catalog
-from rootzone.sources.schemas import SCHEMAS, conform
+from rootzone.sources.parquet_checks import file_fault, marked_schema, refuse_marks
+from rootzone.sources.schemas import conform
 from rootzone.sources.upserts import Partitioning, UpsertTable
 from rootzone.workspace import literal_table, output_folder, staging_scope
 
@@ -49,12 +52,16 @@ class StreamJob:
         self._pace = pace
 
     def read(self, table: str) -> DataFrame:
-        """A source table as a stream of its files, under its declared and checked schema."""
+        """A source table as a stream of its files, under its declared schema.
+
+        The files that are there now are checked first, and later ones as they are read.
+        """
         self.catalog.require([table])
         # A stream must start at a folder or a pattern; the pattern also admits a single file.
         pattern = f"{self._data_dir}/{{{table}}}.parquet"
-        reader = self.spark.readStream.format("parquet").schema(SCHEMAS[table])
-        return conform(reader.load(pattern, maxFilesPerTrigger=self._pace.files_per_batch), table)
+        reader = self.spark.readStream.format("parquet").schema(marked_schema(table))
+        marked = reader.load(pattern, maxFilesPerTrigger=self._pace.files_per_batch)
+        return conform(refuse_marks(marked, table), table)
 
     def table(
         self,
@@ -110,22 +117,47 @@ class StreamJob:
 
     def each_batch(self, rows: DataFrame, handle: Callable[[DataFrame, int], None]) -> None:
         """Hand every batch to ``handle``, which may see the last one again after a stop."""
+        run_batches(rows, handle, self.folder, self._pace)
 
-        def in_own_scope(batch: DataFrame, batch_id: int) -> None:
-            with staging_scope():
-                handle(batch, batch_id)
+    def _run(self, writer: DataStreamWriter) -> None:
+        run_stream(self.spark, writer, self.folder, self._pace)
 
-        self._run(rows.writeStream.foreachBatch(in_own_scope))
 
-    def _run(self, writer: DataStreamWriter) -> None:
-        interval = self._pace.interval
-        trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        with _state_settings(self.spark):
-            query = writer.trigger(**trigger).start(checkpointLocation=f"{self.folder}/checkpoint")
+def run_batches(
+    rows: DataFrame, handle: Callable[[DataFrame, int], None], folder: str, pace: Pace
+) -> None:
+    """Run a stream into ``handle``. What that raises on purpose reaches the caller as it is."""
+    refusals: list[RootzoneError] = []
+
+    def in_own_scope(batch: DataFrame, batch_id: int) -> None:
         try:
-            query.awaitTermination()
-        finally:
-            query.stop()
+            with staging_scope():
+                handle(batch, batch_id)
+        except RootzoneError as refusal:
+            refusals.append(refusal)
+            raise
+
+    try:
+        run_stream(rows.sparkSession, rows.writeStream.foreachBatch(in_own_scope), folder, pace)
+    except StreamingQueryException:
+        if refusals:
+            raise refusals[0] from None
+        raise
+
+
+def run_stream(spark: SparkSession, writer: DataStreamWriter, folder: str, pace: Pace) -> None:
+    """Run a stream from its checkpoint in ``folder``. A file with wrong columns is named."""
+    trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
+    with _state_settings(spark):
+        query = writer.trigger(**trigger).start(checkpointLocation=f"{folder}/checkpoint")
+    try:
+        query.awaitTermination()
+    except StreamingQueryException as error:
+        if fault := file_fault(error):
+            raise SourceError(fault) from error
+        raise
+    finally:
+        query.stop()
 
 
 @contextmanager

@@ -2,7 +2,7 @@
 
 import os
 import sqlite3
-from bisect import bisect_left, bisect_right
+from bisect import bisect_left
 from contextlib import closing
 from datetime import UTC, date, datetime
 
@@ -17,13 +17,14 @@ from rootzone.queries import plain_sql
 from rootzone.queries.index import all_queries
 from rootzone.sources import csv_files, deliveries
 from rootzone.sources.catalog import Catalog
-from rootzone.sources.database import JdbcDatabase, SqliteDatabase
+from rootzone.sources.database import JdbcDatabase
 from rootzone.sources.deliveries import IRRIGATION_FILES, PROBE_FILES, rejected_lines, screen_lines
 from rootzone.sources.extract import extract_tables
 from rootzone.sources.outputs import OutputFolder
 from rootzone.sources.quarantine import accepted, store_screened
 from rootzone.sources.schemas import SCHEMAS
 from rootzone.sources.sql import SqlQuery
+from rootzone.sources.sqlite import SqliteDatabase, shares
 from tests import awkward_study
 from tests.compare import assert_same_rows, rows_of, run_sql
 
@@ -210,12 +211,14 @@ def test_sqlite_rows_survive_however_sparse_their_ids(spark, sqlite_file):
     ]
 
 
-def test_tasks_cut_clustered_sqlite_ids_into_small_ranges(spark, sqlite_file):
+def test_tasks_cut_clustered_sqlite_ids_into_small_ranges(spark, sqlite_file, monkeypatch):
+    monkeypatch.setattr(shares, "WALKED_SHARES", 12)
     ids = [-(2**62), *range(3000), *range(10**12, 10**12 + 3 * 10**6, 1000), 2**62]
     with closing(sqlite3.connect(sqlite_file)) as connection, connection:
         connection.executemany("INSERT INTO trees (rowid) VALUES (?)", zip(ids))
-    ranges = SqliteDatabase(sqlite_file, rows_per_task=100).id_ranges(spark, "trees").collect()
-    sizes = [bisect_right(ids, high) - bisect_left(ids, low) for low, high in ranges]
+    division = SqliteDatabase(sqlite_file, rows_per_task=100).division(spark, "trees")
+    ranges = [(*s.low, *(s.high or [2**63])) for s in shares.unpacked([division.toArrow()])]
+    sizes = [bisect_left(ids, high) - bisect_left(ids, low) for low, high in ranges]
     assert sum(sizes) == len(ids) and max(sizes) <= 100
 
 
