@@ -10,7 +10,7 @@ from typing import ClassVar, Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rootzone.columns import SERIES, TIME_INDEX
+from rootzone.columns import SERIES, SPLIT, TIME_INDEX
 from rootzone.errors import RecipeError, SourceError
 from rootzone.functions.logic import all_of
 from rootzone.functions.text import composite_key
@@ -23,7 +23,7 @@ from rootzone.operators.ordering import number_rows, position
 from rootzone.operators.skew import crowded_groups, group_sizes, heaviest_groups
 from rootzone.operators.splits import label_bounds, trim_to_labels
 from rootzone.options import Options
-from rootzone.plans import oranges
+from rootzone.plans import extras, oranges
 from rootzone.plans.oranges import LABEL, TreeTreatments
 from rootzone.plans.panel import Panel
 from rootzone.sources.catalog import Catalog
@@ -63,6 +63,7 @@ class FusionOptions(Options):
     columns; unlisted measures are dropped), or a single reading if the scheme is empty. Such rows
     need all of ``required_weather``. ``look_back`` is the history kept before the first label.
     ``extra_probes`` and ``extra_weather`` name further numeric columns of those sources to keep.
+    With ``undeclared``, a daily panel keeps whatever further columns the probe feeds have.
     ``by_date`` trims and splits sub-daily rows by their date rather than by their time.
     ``strict`` stops the job if the irrigation join repeats a tree, time and treatment.
     """
@@ -74,6 +75,7 @@ class FusionOptions(Options):
     scheme: Mapping[aggregation.Function, tuple[str, ...]] = field(default_factory=dict)
     extra_probes: tuple[str, ...] = ()
     extra_weather: tuple[str, ...] = ()
+    undeclared: bool = False
     required_weather: tuple[str, ...] = ("avg_temp", "avg_humidity")
     look_back: timedelta = timedelta(hours=120)
     by_date: bool = False
@@ -92,9 +94,10 @@ class FusionOptions(Options):
         known = {*self._source_measures, *HALFHOURLY_WEATHER_COLUMNS, *_JOIN_KEYS}
         if unknown := sorted({measure.column for measure in self.measures} - known):
             raise RecipeError(f"The scheme lists unknown columns {unknown}")
-        used = {*self.series, *self.fills, *(() if self.is_daily else self.required_weather)}
-        if absent := sorted(used - set(self._data_columns)):
-            raise RecipeError(f"The panel has no columns {absent}")
+        if not self.undeclared:
+            self._require_among(self._data_columns)
+        elif self.extra_probes or not self.is_daily:
+            raise RecipeError("undeclared needs daily weather, and leaves no extra_probes to name")
         if len(set(self._data_columns)) < len(self._data_columns):
             raise RecipeError("An extra measure has the name of another column")
         if not self.series:
@@ -157,7 +160,19 @@ class FusionOptions(Options):
         weather = f"{self.weather}_meteo"
         if self.extra_weather and set(self.extra_weather) - set(catalog.as_stored(weather).columns):
             raise SourceError(f"Table {weather} lacks some of {self.extra_weather}")
-        return [SERIES, TIME_INDEX, *self._data_columns]
+        found = extras.stored_names(catalog, self.taken_names).values() if self.undeclared else ()
+        self._require_among([*self._data_columns, *found])
+        return [SERIES, TIME_INDEX, *self._data_columns, *found]
+
+    @property
+    def taken_names(self) -> list[str]:
+        """The names that an undeclared column cannot have in the dataset."""
+        return [SPLIT, SERIES, TIME_INDEX, "measured_at", *self._data_columns]
+
+    def _require_among(self, columns: Sequence[str]) -> None:
+        used = {*self.series, *self.fills, *(() if self.is_daily else self.required_weather)}
+        if absent := sorted(used - set(columns)):
+            raise RecipeError(f"The panel has no columns {absent}")
 
 
 def tree_days(readings: DataFrame) -> DataFrame:
@@ -237,10 +252,10 @@ def build_panel(catalog: Catalog, options: FusionOptions, keep_rejects: bool = F
     With ``keep_rejects``, the rejected file lines are among the panel's findings.
     """
     # Whatever is read more than once is parsed only once.
-    lines = oranges.probe_lines(catalog, options.extra_probes)
+    lines = oranges.probe_lines(catalog, options.extra_probes, options.undeclared)
     probe_lines, (irrigation_lines, attach_water), (labels, attach_labels) = side_by_side(
         catalog.spark,
-        lambda: materialize(lines) if keep_rejects else lines,
+        lambda: materialize(lines) if keep_rejects or options.undeclared else lines,
         lambda: staged_records(oranges.irrigation_lines(catalog)),
         lambda: staged_records(oranges.labels(catalog)),
     )
@@ -249,6 +264,8 @@ def build_panel(catalog: Catalog, options: FusionOptions, keep_rejects: bool = F
         oranges.file_readings(accepted(probe_lines)),
     )
     rows, grid = _at_grain(readings, catalog, options)
+    if options.undeclared:
+        rows = extras.widen(rows, *extras.find_extras(catalog, probe_lines, options.taken_names))
     rows = with_labels(rows, labels, grid, attach_labels)
     rows = with_irrigation(rows, irrigation_lines, attach_water)
 

@@ -3,23 +3,34 @@
 from collections.abc import Mapping
 from dataclasses import replace
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rootzone.columns import SERIES
 from rootzone.operators.aggregation import Function, Measure, aggregate
+from rootzone.operators.cleaning import stack
 from rootzone.operators.grids import BinGrid, densify
-from rootzone.plans import fusion, oranges
+from rootzone.plans import extras, fusion, oranges
 from rootzone.plans.recipes import load_recipe
 from rootzone.sources.catalog import Catalog
+from rootzone.sources.deliveries import rejected_lines
+from rootzone.sources.outputs import OutputFolder
+from rootzone.sources.quarantine import accepted
 from rootzone.sources.schemas import (
     DAILY_WEATHER_COLUMNS,
     HALFHOURLY_WEATHER_COLUMNS,
     PROBE_COLUMNS,
     PROBE_DEPTHS,
 )
-from rootzone.workspace import materialize
+from rootzone.workspace import (
+    literal_table,
+    materialize,
+    output_folder,
+    side_by_side,
+    staging_scope,
+)
 
 FOUR_HOURS = timedelta(hours=4)
 
@@ -36,6 +47,7 @@ DESCRIPTIVE_STATISTICS = {
 }
 
 _TREE_COLUMNS = ("date", "field_id", "plot_id", "treatment", *PROBE_COLUMNS)
+_DAILY_COLUMNS = ("tree_id", *_TREE_COLUMNS, *DAILY_WEATHER_COLUMNS)
 
 
 def probe_readings_aligned(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,7 +59,35 @@ def tree_daily_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per tree and day, with the tree's plot and its field's daily weather."""
     catalog = Catalog.from_parquet(spark, data_dir)
     days = fusion.daily_table(oranges.probe_readings(catalog), catalog)
-    return days.select("tree_id", *_TREE_COLUMNS, *DAILY_WEATHER_COLUMNS)
+    return days.select(*_DAILY_COLUMNS)
+
+
+def tree_daily_extra_columns(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Each tree-day's mean or last text in the columns of the probe feeds that nobody declared.
+
+    Stores the whole daily ``table`` widened by them, the ``columns`` with the names and types that
+    they have there, and the ``rejected_lines``.
+    """
+    catalog = Catalog.from_parquet(spark, data_dir)
+    output = OutputFolder(spark, f"{output_folder(spark, output_dir)}/tree_days")
+    with staging_scope(), output.replacing() as writer:
+        lines = materialize(oranges.probe_lines(catalog, undeclared=True))
+        values, columns = extras.find_extras(catalog, lines, _DAILY_COLUMNS)
+        readings = stack(oranges.database_readings(catalog), oranges.file_readings(accepted(lines)))
+        days = fusion.daily_table(readings, catalog).select(*_DAILY_COLUMNS)
+        described = "column_name string, stored_as string, is_numeric boolean"
+        side_by_side(
+            spark,
+            partial(writer.parquet, "table", extras.widen(days, values, columns)),
+            partial(writer.parquet, "values", fusion.with_plots(values, catalog)),
+            partial(writer.parquet, "rejected_lines", rejected_lines(lines)),
+            partial(writer.json, "columns", literal_table(spark, columns, described).coalesce(1)),
+        )
+    return output.read("values").select(
+        "tree_id", "date", "column_name", "plot_id", "n_values", "mean_value", "last_text"
+    )
 
 
 def tree_binned_table(spark: SparkSession, data_dir: str) -> DataFrame:
