@@ -1,17 +1,50 @@
 """What the splits of a finished dataset hold."""
 
+from collections.abc import Sequence
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rootzone.columns import SERIES, SPLIT, TIME_INDEX
 from rootzone.plans import pooled
+from rootzone.plans.examples import StoredExamples
 from rootzone.plans.recipes import load_recipe
-from rootzone.queries.datasets.builds import fusion_subdaily_dataset, pooled_dataset
+from rootzone.queries.datasets.builds import (
+    fusion_subdaily_dataset,
+    pooled_dataset,
+    stored_or_built,
+)
+from rootzone.workspace import output_folder
 
 # A scaled value beyond this lies outside the training range by more than rounding can explain.
 _RANGE_LIMIT = 1.000000001
 
 
+def lookback_window_dataset(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    dataset_dir: str | None = None,
+    name: str = "fusion_subdaily_dataset",
+    window: timedelta = timedelta(hours=120),
+    bin_width: timedelta = timedelta(hours=4),
+    features: Sequence[str] | None = None,
+) -> DataFrame:
+    """Store one fixed-length example for each label of a sub-daily dataset, and list their steps.
+
+    The dataset is the one at ``dataset_dir``, or else is built by the recipe ``name``. By default,
+    the features are the columns that this recipe scales, but for its label.
+    """
+    recipe = load_recipe(name)
+    if features is None:
+        features = [column for column in recipe.scale if column != recipe.target]
+    examples = StoredExamples(spark, f"{output_folder(spark, output_dir)}/{recipe.name}_examples")
+    dataset = stored_or_built([name], spark, data_dir, dataset_dir)
+    examples.write(dataset, features, window, bin_width)
+    return examples.steps()
+
+
 def split_series_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each series of the four-hourly dataset by split, with the holes that its index hides."""
     recipe = load_recipe("fusion_subdaily_dataset")
