@@ -9,14 +9,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rootzone.llm.corpus import WORD, identity, let, whole_text
-from rootzone.llm.staging import stage, staged
-from rootzone.operators.skew import join_totals
+from rootzone.llm.staging import group_limit, stage, staged
+from rootzone.operators.skew import join_totals, shuffle_partitions
 
 BANDS = 8
 BAND_HASHES = 2
 LEAST_HASHES = 64
 ALIKE_PERCENT = 80
 
+TEXTS_PER_FILTER_WORD = 4
+MOST_FILTER_WORDS = 2**21
+NOMINEES_PER_SALT = 10_000
+
 
 def bands_of(hashes: Column) -> Column:
     """Deal the least ``hashes`` into bands by their remainder, and digest the least of each."""
@@ -40,25 +44,63 @@ def near_copies(members: DataFrame, docs: DataFrame) -> DataFrame:
     for those that have ``ALIKE_PERCENT`` of both their length and their word pairs in common.
     """
     nominated = stage(_nominations(members))
-    wanted = nominated.select(F.explode(F.array("text_hash", "representative")).alias("text_hash"))
-    own = stage(
-        docs.select(*identity(), "text")
-        .join(wanted, "text_hash", "left_semi")
-        .select("text_hash", _word_pairs(whole_text()).alias("pairs"))
-        .distinct()
-    )
-    theirs = own.toDF("representative", "their_pairs")
     common = F.size(F.array_intersect("pairs", "their_pairs"))
     both_sizes = F.size("pairs").cast("long") + F.size("their_pairs")
     return (
-        nominated.join(own, "text_hash")
-        .join(theirs, "representative")
+        _with_both_sets(nominated, _pair_sets(nominated, docs))
         .where(let(common, lambda n: _alike(n, both_sizes - n)))
         .select(F.explode("cohorts").alias("cohort"), "text_hash")
         .distinct()
     )
 
 
+@staged
+def _pair_sets(nominated: DataFrame, docs: DataFrame) -> DataFrame:
+    """The word ``pairs`` of each text of a nomination, and whether it ``represents`` others.
+
+    No text is shuffled. A Bloom filter of bounded size drops the others where they are read, and
+    the copies of a text are merged there too. What passes it by chance goes in the join after.
+    """
+    roles = nominated.select(F.posexplode(F.array("text_hash", "representative")))
+    wanted = stage(
+        roles.groupBy(F.col("col").alias("text_hash")).agg((F.max("pos") > 0).alias("represents"))
+    )
+    n_words = min(wanted.count() // TEXTS_PER_FILTER_WORD + 1, MOST_FILTER_WORDS)
+    word = F.pmod("text_hash", F.lit(n_words)).alias("word")
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(text_hash >> {n}))" for n in (40, 46, 52, 58)))
+    bloom = wanted.groupBy(word).agg(F.bit_or(bits).alias("set_bits"))
+    return (
+        docs.select(*identity(), "text")
+        .select("*", word)
+        .join(F.broadcast(bloom), "word")
+        .where(bits.bitwiseAND(F.col("set_bits")) == bits)
+        .groupBy("text_hash")
+        .agg(F.first(_word_pairs(whole_text())).alias("pairs"))
+        .join(wanted, "text_hash")
+    )
+
+
+def _with_both_sets(nominated: DataFrame, sets: DataFrame) -> DataFrame:
+    """The most nominated representatives, one for each task at most, are salted."""
+    limit = group_limit(nominated, NOMINEES_PER_SALT)
+    crowded = nominated.groupBy("representative").count().where(F.col("count") > limit)
+    heaviest = crowded.orderBy(F.desc("count")).limit(shuffle_partitions(sets.sparkSession))
+    heaviest = F.broadcast(stage(heaviest))
+    salts = F.coalesce(F.ceil(F.col("count") / limit), F.lit(1))
+    own = (
+        nominated.join(sets, "text_hash")
+        .join(heaviest, "representative", "left")
+        .withColumn("salt", F.pmod("text_hash", salts))
+    )
+    theirs = (
+        sets.where("represents")
+        .select(F.col("text_hash").alias("representative"), F.col("pairs").alias("their_pairs"))
+        .join(heaviest, "representative", "left")
+        .withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    )
+    return own.join(theirs, ["representative", "salt"])
+
+
 def _nominations(members: DataFrame) -> DataFrame:
     """Each text, each ``representative`` of about its length, and the ``cohorts`` of the two."""
     keys = ["cohort", "band"]

@@ -5,11 +5,15 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rootzone.functions.logic import first_match
 from rootzone.llm.copies import near_copies
 from rootzone.llm.corpus import IDENTITY, identity, whole_text, without
 from rootzone.llm.robust_covariance import chi_square_quantile, fit_estimates, squared_distance
 from rootzone.llm.staging import stage, staged
 from rootzone.llm.text_statistics import text_statistics
+from rootzone.operators.cleaning import stack
+
+WHOLE_CORPUS = "[]"
 
 # Each statistic, transformed to be roughly normal, and the least spread that it is granted.
 # Without that, one symbol would condemn a document in a source that otherwise has none.
@@ -49,10 +53,13 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
     A document fails the base rules if it is too short, as null and blank texts are, or repeats
     itself too much. The others are measured by their robust Mahalanobis ``distance`` from the
     documents of their ``lang`` and ``source``, where null is a value like any other. If those are
-    too few, the whole language stands in. If that is too small as well, the distance is null and
-    the document is kept. Repeated rows get the same verdict. The copies of a text, and nearly all
-    of its near copies, count as one document in an estimate, however many there are. Texts that
-    merely share a passage each count.
+    too few, the whole language stands in, and if that is too small as well, the whole corpus does,
+    whatever its size. ``judged_by`` is ``source``, ``language`` or ``corpus`` accordingly, and
+    ``converged`` tells whether the search for that estimate came to rest.
+
+    Repeated rows get the same verdict. The copies of a text, and nearly all of its near copies in a
+    language, count as one document in an estimate, however many there are. Texts that merely share
+    a passage each count.
     """
     return _verdicts(docs, rules).drop(*IDENTITY, "own_cohort")
 
@@ -78,15 +85,27 @@ def _verdicts(docs: DataFrame, rules: QualityRules) -> DataFrame:
     vector = F.when(~F.col("base_failed"), F.array(*map(F.expr, FEATURES))).alias("vector")
 
     points = _points(measured.where(~F.col("base_failed")).select("*", vector), docs)
-    estimates = fit_estimates(points, list(FEATURES.values()), rules.support, rules.min_cohort)
-    fitted = estimates.select(F.col("cohort").alias("own_cohort"), F.col("cohort").alias("fitted"))
+    min_rows = F.when(F.col("cohort") == WHOLE_CORPUS, 1).otherwise(rules.min_cohort)
+    points = _with_whole_corpus(points, rules.min_cohort)
+    estimates = fit_estimates(points, list(FEATURES.values()), rules.support, min_rows)
+
+    def fitted(key: str, kind: str) -> DataFrame:
+        return estimates.select(F.col("cohort").alias(key), F.col("cohort").alias(kind))
+
+    judged_by = first_match({kind: F.isnotnull(kind) for kind in ("source", "language")}, "corpus")
     cutoff = chi_square_quantile(1 - rules.false_alarm, len(FEATURES)) ** 0.5
     return (
         measured.select("*", vector)
-        .join(fitted, "own_cohort", "left")
-        .withColumn("cohort", F.coalesce("fitted", "wider_cohort"))
+        .join(fitted("own_cohort", "source"), "own_cohort", "left")
+        .join(fitted("wider_cohort", "language"), "wider_cohort", "left")
+        .withColumn("cohort", F.coalesce("source", "language", F.lit(WHOLE_CORPUS)))
         .join(estimates, "cohort", "left")
-        .select(*measured.columns, F.sqrt(squared_distance(len(FEATURES))).alias("distance"))
+        .select(
+            *measured.columns,
+            F.sqrt(squared_distance(len(FEATURES))).alias("distance"),
+            F.when(~F.col("base_failed"), judged_by).alias("judged_by"),
+            F.when(~F.col("base_failed"), F.col("converged")).alias("converged"),
+        )
         .withColumn("kept", ~F.col("base_failed") & (F.zeroifnull("distance") <= cutoff))
         .drop("wider_cohort", "bands")
     )
@@ -99,10 +118,19 @@ def _points(passed: DataFrame, docs: DataFrame) -> DataFrame:
     Copies lie closer together than any real documents. Counted singly, a flood of them would
     capture the estimate, and make outliers of all the rest.
     """
-    cohort = F.explode(F.array("own_cohort", "wider_cohort")).alias("cohort")
+    cohort = F.posexplode(F.array("own_cohort", "wider_cohort")).alias("width", "cohort")
     members = stage(passed.select(cohort, "text_hash", "n_words", "bands", "vector").distinct())
     originals = members.join(near_copies(members, docs), ["cohort", "text_hash"], "left_anti")
-    return originals.select("cohort", "vector")
+    return originals.select("cohort", "vector", "width", "text_hash")
+
+
+def _with_whole_corpus(points: DataFrame, min_cohort: int) -> DataFrame:
+    """Add the texts of all languages as one more cohort, if any language needs that."""
+    languages = points.where(F.col("width") == 1)
+    if languages.groupBy("cohort").count().where(F.col("count") < min_cohort).isEmpty():
+        return points
+    texts = stage(languages.select("text_hash", "vector").distinct())
+    return stack(points, texts.withColumn("cohort", F.lit(WHOLE_CORPUS)))
 
 
 def _cohort(*columns: str) -> Column:

@@ -101,7 +101,8 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's statistics, and whether it passes the base rules and is no outlier."""
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     judged = judge_quality(read_table(spark, data_dir, "documents"))
-    return judged.select("doc_id", *counts, "base_failed", "kept", "distance")
+    verdict = ["base_failed", "kept", "distance", "judged_by", "converged"]
+    return judged.select("doc_id", *counts, *verdict)
 
 
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ A step is one aggregation over all rows. They are summed in thin shells of equal
 nearest shells are kept, the last of them in part. So a cohort is never sorted or gathered.
 """
 
+import logging
 import math
 from collections.abc import Callable, Sequence
 from itertools import combinations_with_replacement
@@ -19,6 +20,8 @@ from pyspark.sql import functions as F
 from rootzone.llm.staging import stage, staged
 from rootzone.operators.skew import join_totals
 
+log = logging.getLogger(__name__)
+
 SHELLS_PER_E_FOLD = 64
 CONVERGED = 1e-3
 
@@ -28,7 +31,7 @@ def fit_estimates(
     points: DataFrame,
     floors: Sequence[float],
     support: float = 0.75,
-    min_rows: int = 30,
+    min_rows: int | Column = 30,
     max_steps: int = 20,
 ) -> DataFrame:
     """The ``center`` and ``precision`` of each ``cohort`` that has at least ``min_rows`` points.
@@ -36,18 +39,23 @@ def fit_estimates(
     ``points`` has a ``cohort`` and an array ``vector``, neither null, and is read once per step.
     The squares of ``floors`` are added to the variances, which keeps a covariance invertible where
     most rows agree exactly (Boudt et al., 2020). The search starts from both the median and the
-    mean, and ends once no ``log_det`` falls by ``CONVERGED`` any more, or after ``max_steps``.
+    mean, and ends once no ``log_det`` falls by ``CONVERGED`` any more. A cohort in which one still
+    fell in the last of ``max_steps`` is not ``converged``, which is also logged.
     """
     if not 0.5 <= support < 1 or min(floors) <= 0 or max_steps < 1:
         raise ValueError("support must lie in [0.5, 1), and floors and max_steps must be positive")
     concentrate = _concentration(points, floors, support)
     estimates = stage(_starting_estimates(points, floors, min_rows))
+    still_falls = F.col("previous_log_det") - F.col("log_det") > CONVERGED
     for _ in range(max_steps):
         estimates = stage(concentrate(estimates))
-        if estimates.where(F.col("previous_log_det") - F.col("log_det") > CONVERGED).isEmpty():
+        if estimates.where(still_falls).isEmpty():
             break
+    else:
+        log.warning("Some estimates were still improving after %d steps", max_steps)
     best = F.min(F.struct("log_det", "start", "center", "precision")).alias("best")
-    return estimates.groupBy("cohort").agg(best).select("cohort", "best.*").drop("start")
+    found = estimates.groupBy("cohort").agg(best, F.bool_and(~still_falls).alias("converged"))
+    return found.select("cohort", "best.*", "converged").drop("start")
 
 
 def squared_distance(size: int) -> Column:
@@ -75,7 +83,9 @@ def chi_square_quantile(share: float, degrees: int) -> float:
     return high
 
 
-def _starting_estimates(points: DataFrame, floors: Sequence[float], min_rows: int) -> DataFrame:
+def _starting_estimates(
+    points: DataFrame, floors: Sequence[float], min_rows: int | Column
+) -> DataFrame:
     size = len(floors)
     quartiles = _array(size, lambda i: f"approx_percentile(vector[{i}], array(.25, .5, .75), 500)")
     cohorts = points.groupBy("cohort").agg(

@@ -12,7 +12,8 @@ SYLLABLES = ["ka", "lo", "mi", "ne", "tur", "sa", "vé", "ri", "on", "del", "ßu
 # Names that the operators use for columns of their own, and some that are awkward to refer to.
 CLASHING_NAMES = (
     "id text_hash row _row ROW_ key size copy range bucket node start spans listed cut computed "
-    "unwanted placement decision cohort own_cohort vector count words level a.b"
+    "unwanted placement decision cohort own_cohort vector count words level a.b "
+    "entry parts length hash repeated tree index digest block proof query term terms score decoded"
 ).split()
 
 ODD_TEXTS = [
@@ -68,7 +69,8 @@ def with_clashing_columns(df: DataFrame) -> DataFrame:
     return df.select("*", *(F.lit(name).alias(name) for name in CLASHING_NAMES))
 
 
-def assert_clashing_columns_kept(df: DataFrame) -> None:
-    """Fail unless the columns of :func:`with_clashing_columns` came through unchanged."""
-    kept = df.select([f"`{name}`" for name in CLASHING_NAMES]).distinct().collect()
-    assert [list(row) for row in kept] == [CLASHING_NAMES]
+def assert_clashing_columns_kept(df: DataFrame, *outputs: str) -> None:
+    """Fail unless all columns of :func:`with_clashing_columns` but ``outputs`` are unchanged."""
+    names = [name for name in CLASHING_NAMES if name not in outputs]
+    kept = df.select([f"`{name}`" for name in names]).distinct().collect()
+    assert [list(row) for row in kept] == [names]

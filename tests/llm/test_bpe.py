@@ -41,7 +41,7 @@ def test_ids_equal_tiktoken_and_decode_to_the_text(spark, vocabulary, monkeypatc
     coded = bpe.round_trip(docs, vocabulary)
     assert bag(coded, "doc_id", "token_ids") == expected_ids(rows, vocabulary)
     assert all(row.decoded == (row.text or "").encode() for row in coded.collect())
-    made_up.assert_clashing_columns_kept(coded)
+    made_up.assert_clashing_columns_kept(coded, "decoded")
 
 
 def test_every_kind_of_character_is_split_as_tiktoken_does(spark, vocabulary):

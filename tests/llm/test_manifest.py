@@ -21,11 +21,12 @@ EDITS = f"before struct<{DOCUMENTS}>, after struct<{DOCUMENTS}>"
 def awkward_rows() -> list[tuple]:
     """Languages whose sizes lie on both sides of whole blocks, and all of the odd rows."""
     rng = random.Random(0)
-    sizes = {None: 5, "": 1, "B": 2, "a": 4, "é": 16, "￿": 17, "🌳": 3, "en": 70}
+    sizes = {None: 5, "": 1, "B": 2, "a": 4, "é": 16, "\uffff": 17, "🌳": 3, "en": 70}
     langs = [lang for lang, size in sizes.items() for _ in range(size)]
     ids = rng.sample(range(-500, 500), len(langs))
     rows = [(n, rng.choice(["web", "", None]), lang, n, f"é{n}") for n, lang in zip(ids, langs)]
-    rows += [(n, "-", "odd", text and len(text) or None, text) for n, text in made_up.odd_rows(9, "x")]
+    odd = made_up.odd_rows(9, "x")
+    rows += [(n, "-", "odd", text and len(text) or None, text) for n, text in odd]
     return [*rows, (900, "web", "en", 1, "long " * 10**5), *[(901, "web", "en", 1, "again")] * 30]
 
 

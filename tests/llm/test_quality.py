@@ -2,12 +2,13 @@
 
 import random
 from collections import Counter
-from itertools import product
+from itertools import combinations, product
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from rootzone.llm import copies as copy_search
 from rootzone.llm import quality, robust_covariance
 from rootzone.llm.quality import drop_low_quality, judge_quality
 from tests.llm import brute_force, made_up
@@ -46,9 +47,10 @@ def test_each_document_is_judged_among_its_own_kind(table):
     good += [(marked_up(), "en", "tables") for _ in range(30)]
     good += [(plain(), "en", None) for _ in range(120)]
     good += [(plain() + "50% & more", "en", "web"), (plain(), "en", "rare")]
-    good += [(marked_up(), "unjudged", "web")]
+    good += [(plain(), "rare", "web")]
     bad = [(marked_up(), "en", "web") for _ in range(15)] + [(marked_up(), "en", "rare")]
     bad += [(" ".join(str(rng.random()) for _ in range(99)), "en", None), (None, "en", "web")]
+    bad += [(marked_up(), "rare", "web")]
     rows = [(number, *row) for number, row in enumerate(good + bad)]
     same_text_elsewhere = (*rows[80][:3], "web")
     docs = made_up.with_clashing_columns(table(DOCUMENTS, *rows, same_text_elsewhere))
@@ -107,6 +109,57 @@ def test_a_page_of_mostly_duplicate_lines_goes_and_one_with_a_third_stays(table)
     assert [sum(row.kept for row in rows) for rows in (judged[:210], judged[210:])] == [210, 0]
 
 
+def test_junk_is_rejected_on_both_sides_of_the_least_size_of_a_cohort(table):
+    # The junk is made up for the test.
+    rng, rows = random.Random(6), []
+    for lang, size in (("de", 29), ("fr", 30)):
+        rows += [(made_up.prose(rng, 200), lang, "web") for _ in range(size - 1)]
+        rows.append(("### ".join(made_up.words(rng, 100)), lang, "web"))
+    docs = table(DOCUMENTS, *((number, *row) for number, row in enumerate(rows)))
+    small = {("corpus", True, True): 28, ("corpus", True, False): 1}
+    large = {("source", True, True): 29, ("source", True, False): 1}
+    assert bag(judge_quality(docs), "judged_by", "converged", "kept") == small | large
+    assert bag(judge_quality(docs.where("lang = 'de'")), "judged_by", "converged", "kept") == small
+
+
+def test_a_saturated_filter_and_salted_representatives_find_the_same_copies(table, monkeypatch):
+    rng = random.Random(7)
+    page = made_up.words(rng, 200)
+    texts = [made_up.edited(rng, page, 1) for _ in range(90)]
+    texts += [made_up.words(rng, 200) for _ in range(40)]
+    docs = table("doc_id long, text string", *enumerate(map(" ".join, texts)))
+    members = docs.select(
+        F.lit("all").alias("cohort"),
+        F.xxhash64("text").alias("text_hash"),
+        F.lit(200).alias("n_words"),
+        F.array(F.greatest(F.floor(F.col("doc_id") / 2), F.lit(44))).alias("bands"),
+    )
+    monkeypatch.setattr(copy_search, "MOST_FILTER_WORDS", 1)
+    monkeypatch.setattr(copy_search, "NOMINEES_PER_SALT", 10)
+    assert copy_search.near_copies(members.limit(110), docs).count() == 89
+
+
+def test_the_estimate_is_that_of_the_best_of_all_subsets(table, caplog):
+    rng, floor = np.random.default_rng(1), 0.5
+    cloud = np.vstack([rng.normal(0, [1, 2], (12, 2)), rng.normal(12, 3, (4, 2))])
+    points = table("cohort string, vector array<double>", *(("all", p.tolist()) for p in cloud))
+    # In two dimensions, the nearest three quarters of normal data have this share of its variance.
+    shrinkage = 1 - np.log(4) / 3
+
+    def covariance(subset: tuple) -> np.ndarray:
+        return np.cov(cloud[list(subset)].T, bias=True) / shrinkage + floor**2 * np.eye(2)
+
+    best = min(combinations(range(16), 12), key=lambda subset: np.linalg.det(covariance(subset)))
+    offsets = cloud - cloud[list(best)].mean(axis=0)
+    expected = np.einsum("ni,ij,nj->n", offsets, np.linalg.inv(covariance(best)), offsets)
+    estimates = robust_covariance.fit_estimates(points, [floor] * 2, min_rows=1)
+    found = points.join(estimates, "cohort").select(robust_covariance.squared_distance(2)).collect()
+    np.testing.assert_allclose(sorted(row[0] for row in found), sorted(expected), rtol=1e-5)
+    assert estimates.first().converged and "still improving" not in caplog.text
+    hasty = robust_covariance.fit_estimates(points, [floor] * 2, min_rows=1, max_steps=1)
+    assert not hasty.first().converged and "still improving" in caplog.text
+
+
 @pytest.mark.parametrize("copies", [0, 1, 50])
 def test_tables_without_any_spread(table, copies):
     row = (1, made_up.prose(random.Random(2), 50), "en", "web")

@@ -56,12 +56,13 @@ def test_rankings_equal_brute_force(either_session, monkeypatch):
     items = [(number, made_up.prose(rng, 1 + number)) for number in range(30)]
     items += [items[3], (3, "ka lo mi"), (None, "five"), (40, "unheard"), (41, texts[-1])]
     items += enumerate(made_up.ODD_TEXTS, 50)
-    docs, asked = made_up.documents(either_session, rows), literal_table(either_session, items, ITEMS)
+    docs = made_up.documents(either_session, rows)
+    asked = literal_table(either_session, items, ITEMS)
     found = search(*map(made_up.with_clashing_columns, (docs, asked)))
     assert bag(found) == brute_force.rankings(rows, items)
 
 
-def test_stored_counts_are_searched_again_and_a_weight_of_zero_finds_nothing(spark, table, tmp_path):
+def test_stored_counts_serve_again_and_a_weight_of_zero_finds_nothing(spark, table, tmp_path):
     rows = [(number, "common " + "rare" * (number < 5)) for number in range(600)]
     TermCounts.build(made_up.documents(spark, rows)).table.write.parquet(f"{tmp_path}/counts")
     items = [(1, "common"), (2, "common rare")]
