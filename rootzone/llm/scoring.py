@@ -3,155 +3,108 @@
 A document's score is the sum, over all its words, of the log-probability of the word given its
 neighbours on both sides. That probability is the product of two:
 
-* the window network predicts the word's class. Each frequent word is a class of its own, and all
-  other words are classed by their ending. The classes grow in number with the corpus;
-* the word's count in the corpus gives its share of that class. The counts cover every distinct
-  word, so they stay a table and are joined, never broadcast.
+* the window network predicts the word's *code*, whose first digit is a hash of the word's ending
+  and whose other digits are a hash of all of it. Every word has one, however rare or long it is,
+  so the size of the network and its cost per word are the same for any corpus;
+* the word's count in the corpus gives its share of that code. The counts cover every distinct
+  word, so they stay a table and are joined.
 
 Words are runs of anything but white space, with A to Z in lower case.
 """
 
-import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import TaskContext
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rootzone.llm.batches import offsets_of, spread, text_slices, unpack
+from rootzone.llm.batches import offsets_of, pack, text_slices, unpack
 from rootzone.llm.corpus import text_bytes
 from rootzone.llm.staging import stage, staged
+from rootzone.llm.training import Training, fit_network, runs_of
 from rootzone.llm.window_network import (
-    CLASSES,
-    EDGE,
+    CODES,
+    CODES_PER_ENDING,
+    DIGITS,
+    Digit,
     Weights,
-    gradient,
+    code_tree,
     initial_weights,
     log_probabilities,
 )
-from rootzone.llm.words import LOWER_CASE, Words
-from rootzone.workspace import literal_table
+from rootzone.llm.words import LOWER_CASE, Words, hashes_of
+from rootzone.workspace import evaluate, literal_table, staging_scope
 
-ENDINGS = 509
-FREQUENT_WORDS = CLASSES - ENDINGS
-LONGEST_FREQUENT_WORD = 100
+BATCH_BYTES = 2**23
+RUNS_AT_ONCE = 128
 
-COUNTING_BYTES = 2**23
-WORDS_AT_ONCE = 2048
-PARAMETERS_PER_ROW = 4096
-TASKS_PER_SUM = 512
+# Tasks carry the counts of this many short, frequent words. That saves joins, and changes no score.
+CARRIED_WORDS = 2**16
+LONGEST_CARRIED_WORD = 32
 
-_NETWORK = (
-    "radius int, frequent array<binary>, totals array<double>,"
-    " weights array<struct<shape array<int>, values array<float>>>"
-)
+_NETWORK = "part int, shape array<int>, values binary"
 
 
 @dataclass(frozen=True)
-class Training:
-    """The size of the network, which sees ``radius`` words on each side, and how it learns.
-
-    Each of the ``epochs`` reads every document and masks each of its words in turn, unless a lower
-    ``mask_rate`` asks for a sample. An epoch has ``steps`` steps, in which each task trains a copy
-    of the network on its share of the documents with AdaGrad, and the copies are averaged.
+class LanguageModel:
+    """A trained network, with the ``counts`` of all words of the corpus that it learned from.
 
-    Every word that occurs ``min_count`` times is a class of its own. The next most frequent ones
-    fill up the network's square, which has room for ``FREQUENT_WORDS`` at the least.
+    ``totals`` has, for each code, the sum of its words' counts, with one added to each and for all
+    unseen words together.
     """
 
-    radius: int = 2
-    embedding_size: int = 16
-    hidden_size: int = 32
-    mask_rate: float = 1.0
-    epochs: int = 1
-    steps: int = 4
-    batch_size: int = 512
-    learning_rate: float = 0.05
-    seed: int = 0
-    min_count: int = 50
-
-    def __post_init__(self):
-        sizes = (self.radius, self.embedding_size, self.hidden_size, self.steps, self.batch_size)
-        if min(*sizes, self.min_count) < 1 or not 0 < self.mask_rate <= 1:
-            raise ValueError("Sizes must be positive, and mask_rate must lie in (0, 1]")
-
-
-@dataclass(frozen=True)
-class WordClasses:
-    """The ``frequent`` words, and the smoothed number of words that share each class."""
-
-    frequent: pa.Array
-    totals: np.ndarray
-
-    @property
-    def first_ending(self) -> int:
-        """The first of the classes that words share."""
-        return len(self.totals) - ENDINGS
-
-    def of(self, words: pa.Array) -> np.ndarray:
-        """The class of each word."""
-        ranks = pc.index_in(words, self.frequent).fill_null(-1).to_numpy()
-        return np.where(ranks >= 0, ranks, self.first_ending + _endings(words)).astype(np.int32)
-
-
-@dataclass(frozen=True)
-class LanguageModel:
-    """A trained network, with the ``counts`` of all words of the corpus that it learned from."""
-
     counts: DataFrame
-    classes: WordClasses
+    totals: np.ndarray
+    tree: list[Digit]
     weights: Weights
-    radius: int
+
+    @classmethod
+    def of(cls, counts: DataFrame, weights: Weights) -> "LanguageModel":
+        """The model with these counts and weights. One row is collected for each code."""
+        by_code = counts.groupBy("code").agg(F.sum("count"), F.count("*")).toArrow()
+        codes, *sums = (column.to_numpy() for column in by_code.columns)
+        occurrences, members = (np.bincount(codes, each, CODES) for each in sums)
+        tree = code_tree(occurrences, len(weights.hidden_bias))
+        return cls(counts, occurrences + members + 1, tree, weights)
 
     def save(self, path: str) -> None:
         """Write the model as two Parquet tables in a new folder, to score other corpora later."""
-        network = (
-            self.radius,
-            self.classes.frequent.to_pylist(),
-            self.classes.totals.tolist(),
-            [{"shape": part.shape, "values": part.ravel().tolist()} for part in self.weights],
-        )
+        parts = [(n, w.shape, w.astype("<f4").tobytes()) for n, w in enumerate(self.weights)]
         self.counts.write.parquet(f"{path}/counts")
-        spark = self.counts.sparkSession
-        literal_table(spark, [network], _NETWORK).write.parquet(f"{path}/network")
+        network = literal_table(self.counts.sparkSession, parts, _NETWORK)
+        network.coalesce(1).write.parquet(f"{path}/network")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "LanguageModel":
         """A saved model. The network is written last, so an interrupted save cannot be loaded."""
-        (saved,) = spark.read.schema(_NETWORK).parquet(f"{path}/network").collect()
-        return cls(
-            spark.read.parquet(f"{path}/counts"),
-            WordClasses(pa.array(saved.frequent, pa.binary()), np.array(saved.totals)),
-            Weights(*(np.float32(values).reshape(shape) for shape, values in saved.weights)),
-            saved.radius,
-        )
+        saved = sorted(spark.read.schema(_NETWORK).parquet(f"{path}/network").collect())
+        parts = (np.frombuffer(values, "<f4").reshape(shape) for _, shape, values in saved)
+        return cls.of(spark.read.parquet(f"{path}/counts"), Weights(*parts))
 
 
 def train_model(docs: DataFrame, training: Training = Training()) -> LanguageModel:
-    """Count and learn from all of ``docs``. Repeated rows count each time.
+    """Count and learn from all of ``docs``, whatever their order and partitioning.
 
-    Without any words, the model finds all classes equally likely. The result follows from the
-    seed and from how the rows are partitioned and ordered.
+    Repeats of a row, with the same id and text, are each counted, but the network reads them once.
+    Without any words, the model finds all codes equally likely.
     """
-    texts = docs.select(text_bytes())
     counts = stage(
-        texts.mapInArrow(_count_words, "word binary, ending long, count long")
-        .groupBy("word", "ending")
+        docs.select(text_bytes())
+        .mapInArrow(_count_words, "word binary, code long, count long")
+        .groupBy("word", "code")
         .agg(F.sum("count").alias("count"))
     )
-    classes, class_counts = _word_classes(counts, training.min_count)
-    weights = initial_weights(
-        class_counts, training.radius, training.embedding_size, training.hidden_size, training.seed
-    )
-    turn = F.pmod(F.xxhash64("doc_id", "text"), F.lit(training.steps))
-    for step in range(training.epochs * training.steps):
-        share = docs.where(turn == step % training.steps).select(text_bytes())
-        weights = _train_step(share, classes, weights, training, step)
-    return LanguageModel(counts.select("word", "count"), classes, weights, training.radius)
+    sizes = (training.radius, training.embedding_size, training.hidden_size)
+    model = LanguageModel.of(counts, initial_weights(*sizes, training.seed))
+    n_words = evaluate(counts, words=F.sum("count"))["words"] or 0
+    with staging_scope():
+        keyed = docs.select(F.xxhash64("doc_id", "text").alias("key"), text_bytes())
+        coded = stage(keyed.mapInArrow(_encode, "key long, codes binary"))
+        weights = fit_network(coded, n_words, model.weights, model.tree, training)
+    return replace(model, weights=weights)
 
 
 @staged
@@ -160,13 +113,13 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     A lower perplexity means a text more like the model's corpus. A null or blank text has no
     tokens, a ``log_prob`` of 0 and a null perplexity. A word that the corpus lacks is scored as one
-    more member of its class. Ids may be missing or repeated.
+    more member of its code. Ids may be missing or repeated.
     """
-    classes, weights, radius = model.classes, model.weights, model.radius
+    network, carried = replace(model, counts=None), _frequent_words(model.counts)
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, COUNTING_BYTES):
-            yield from _predictions(batch, classes, weights, radius).to_batches()
+        for batch in text_slices(batches, BATCH_BYTES):
+            yield from _predictions(batch, network, carried).to_batches()
 
     numbered = docs.select(
         F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long"), text_bytes()
@@ -193,131 +146,51 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     )
 
 
-def _endings(words: pa.Array) -> np.ndarray:
+def word_codes(words: pa.Array) -> np.ndarray:
+    """The code of each word. Its ending is its last two bytes."""
     data, offsets = unpack(words, "u1")
     last, before = data[offsets[1:] - 1], data[np.maximum(offsets[1:] - 2, offsets[:-1])]
-    return (before.astype(np.int64) * 31 + last) % ENDINGS
+    endings = (before.astype(np.int64) * 256 + last) % 509 % DIGITS[0]
+    return endings * CODES_PER_ENDING + (hashes_of(words) % CODES_PER_ENDING).astype(np.int64)
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in text_slices(batches, COUNTING_BYTES):
+    for batch in text_slices(batches, BATCH_BYTES):
         words = Words(batch["text"], LOWER_CASE)
-        endings, counts = _endings(words.dictionary), np.bincount(words.codes)
-        yield pa.record_batch({"word": words.dictionary, "ending": endings, "count": counts})
-
-
-def _word_classes(counts: DataFrame, min_count: int) -> tuple[WordClasses, np.ndarray]:
-    """The classes, and how often each occurs. One row is collected for each."""
-    eligible = counts.where(F.length("word") <= LONGEST_FREQUENT_WORD)
-    needed = max(CLASSES, eligible.where(F.col("count") >= min_count).count() + ENDINGS)
-    n_classes = (math.isqrt(needed - 1) + 1) ** 2
-    first_ending = n_classes - ENDINGS
-    frequent = _frequent_words(eligible, first_ending)
-    endings = counts.groupBy("ending").agg(F.sum("count"), F.count("*")).collect()
-    occurrences, members = np.zeros(n_classes), np.zeros(n_classes)
-    for ending, total, distinct in endings:
-        occurrences[first_ending + ending], members[first_ending + ending] = total, distinct
-    for rank, (_, ending, count) in enumerate(frequent):
-        occurrences[rank] = count
-        occurrences[first_ending + ending] -= count
-        members[first_ending + ending] -= 1
-    totals = np.where(np.arange(n_classes) < first_ending, 1, occurrences + members + 1)
-    words = pa.array([bytes(row.word) for row in frequent], pa.binary())
-    return WordClasses(words, totals), occurrences
-
-
-def _frequent_words(eligible: DataFrame, wanted: int) -> list[Row]:
-    """A histogram rules most words out first, so that not every task reports its own best."""
+        codes, counts = word_codes(words.dictionary), np.bincount(words.codes)
+        yield pa.record_batch({"word": words.dictionary, "code": codes, "count": counts})
+
+
+def _encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in text_slices(batches, BATCH_BYTES):
+        keys, firsts = np.unique(batch["key"].to_numpy(), return_index=True)
+        words = Words(batch["text"].take(firsts), LOWER_CASE)
+        codes = word_codes(words.dictionary).astype("<u2")[words.codes]
+        yield pa.record_batch({"key": keys, "codes": pack(codes, words.bounds)})
+
+
+def _frequent_words(counts: DataFrame) -> pa.Table:
+    """Words with their counts, by whole orders of magnitude while ``CARRIED_WORDS`` allows."""
+    short = counts.where(F.length("word") <= LONGEST_CARRIED_WORD).select("word", "count")
     magnitude, n_words = F.floor(F.log2("count")), 0
-    for least, size in sorted(eligible.groupBy(magnitude).count().collect(), reverse=True):
-        if (n_words := n_words + size) >= wanted:
-            eligible = eligible.where(magnitude >= least)
-            break
-    return eligible.orderBy(F.desc("count"), "word").limit(wanted).collect()
-
-
-class _Windows:
-    """The classes of some texts' words, with ``EDGE`` standing in beyond each text's ends."""
-
-    def __init__(self, words: Words, classes: np.ndarray, radius: int):
-        self.targets = classes[words.codes]
-        padding = radius * np.arange(1, len(words.bounds) + 1)
-        self._places = spread(words.bounds[:-1] + padding[:-1], words.counts)
-        self._padded = np.full(len(self.targets) + padding[-1], EDGE, np.int32)
-        self._padded[self._places] = self.targets
-        self._sides = np.delete(np.arange(-radius, radius + 1), radius)
-
-    def at(self, chosen: np.ndarray | slice) -> tuple[np.ndarray, np.ndarray]:
-        """The neighbours of the chosen words, and the masked words themselves."""
-        return self._padded[self._places[chosen, None] + self._sides], self.targets[chosen]
-
-
-def _train_step(
-    texts: DataFrame, classes: WordClasses, start: Weights, training: Training, step: int
-) -> Weights:
-    """The mean of the tasks' trained copies of ``start``, weighted by their masked words."""
-
-    def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        task = TaskContext.get().partitionId()
-        random = np.random.default_rng([training.seed, step, task])
-        flat, seen = start.flat(), 0
-        weights, squares = start.filled_with(flat), start.filled_with(np.ones_like(flat))
-        for batch in text_slices(batches):
-            words = Words(batch["text"], LOWER_CASE)
-            windows = _Windows(words, classes.of(words.dictionary), training.radius)
-            masked = np.flatnonzero(random.random(len(windows.targets)) < training.mask_rate)
-            random.shuffle(masked)
-            seen += len(masked)
-            for first in range(0, len(masked), training.batch_size):
-                examples = windows.at(masked[first : first + training.batch_size])
-                _learn(weights, squares, *examples, training.learning_rate)
-        if seen:
-            cuts = range(PARAMETERS_PER_ROW, len(flat), PARAMETERS_PER_ROW)
-            parts = enumerate(np.split((flat - start.flat()) * seen, cuts))
-            rows = [{"task": task, "part": n, "seen": seen, "sums": sums} for n, sums in parts]
-            yield pa.RecordBatch.from_pylist(rows)
-
-    copies = texts.mapInArrow(train, "task long, part long, seen long, sums array<float>")
-    partly = _add_up(copies.withColumn("task", F.floor(F.col("task") / TASKS_PER_SUM)), "task")
-    parts = sorted(_add_up(partly).collect())
-    if not parts:
-        return start
-    change = np.concatenate([part.sums for part in parts]) / parts[0].seen
-    return start.filled_with((start.flat() + change).astype(np.float32))
-
-
-def _learn(
-    weights: Weights, squares: Weights, contexts: np.ndarray, targets: np.ndarray, rate: float
-) -> None:
-    """One AdaGrad step in place, which touches only the embeddings that the contexts use."""
-    used, places = np.unique(contexts, return_inverse=True)
-    slopes = gradient(weights._replace(embedding=weights.embedding[used]), places, targets)
-    for part, square, slope in zip(weights, squares, slopes, strict=True):
-        rows = used if part is weights.embedding else slice(None)
-        square[rows] += slope * slope
-        part[rows] -= rate * slope / np.sqrt(square[rows])
-
-
-def _add_up(copies: DataFrame, *keys: str) -> DataFrame:
-    sums = F.aggregate(
-        F.collect_list("sums"),
-        F.array().cast("array<double>"),
-        lambda total, more: F.zip_with(total, more, lambda a, b: F.coalesce(a, F.lit(0.0)) + b),
-    )
-    return copies.groupBy("part", *keys).agg(F.sum("seen").alias("seen"), sums.alias("sums"))
+    for least, size in sorted(short.groupBy(magnitude).count().collect(), reverse=True):
+        if (n_words := n_words + size) > CARRIED_WORDS:
+            return short.where(magnitude > least).toArrow()
+    return short.toArrow()
 
 
-def _predictions(
-    batch: pa.RecordBatch, classes: WordClasses, weights: Weights, radius: int
-) -> pa.Table:
-    """A row for each text, scored but for its words' counts, and one for each word to look up."""
+def _predictions(batch: pa.RecordBatch, model: LanguageModel, carried: pa.Table) -> pa.Table:
+    """A row for each text, scored but for the counts to be joined, and one for each such word."""
     words = Words(batch["text"], LOWER_CASE)
-    word_classes = classes.of(words.dictionary)
-    windows = _Windows(words, word_classes, radius)
-    scores = -np.log(classes.totals)[windows.targets]
-    for first in range(0, len(scores), WORDS_AT_ONCE):
-        some = slice(first, first + WORDS_AT_ONCE)
-        scores[some] += log_probabilities(weights, *windows.at(some))
+    codes = word_codes(words.dictionary)
+    counts = carried["count"].take(pc.index_in(words.dictionary, carried["word"].combine_chunks()))
+    counts = counts.fill_null(0).to_numpy()
+    runs, places = runs_of(codes[words.codes], words.counts, model.weights.radius)
+    logs = [
+        log_probabilities(model.weights, model.tree, runs[first : first + RUNS_AT_ONCE])
+        for first in range(0, len(runs), RUNS_AT_ONCE)
+    ]
+    scores = np.concatenate(logs)[places] + np.log((counts + 1) / model.totals[codes])[words.codes]
 
     texts = np.repeat(np.arange(len(batch)), words.counts)
     scored = {
@@ -326,10 +199,11 @@ def _predictions(
         "n_tokens": words.counts,
         "log_prob": np.bincount(texts, scores, len(batch)).astype(np.float64),
     }
-    rare_words, rare = word_classes >= classes.first_ending, windows.targets >= classes.first_ending
-    codes = words.codes[rare].astype(np.int64)
-    users = np.sort(codes * len(batch) + texts[rare]) % len(batch)
-    offsets = offsets_of(np.bincount(codes, minlength=len(rare_words))[rare_words])
+    rare_words = counts == 0
+    rare = rare_words[words.codes]
+    entries = words.codes[rare].astype(np.int64)
+    users = np.sort(entries * len(batch) + texts[rare]) % len(batch)
+    offsets = offsets_of(np.bincount(entries, minlength=len(rare_words))[rare_words])
     wanted = {
         "word": words.dictionary.filter(rare_words),
         "rows": pa.ListArray.from_arrays(offsets.astype(np.int32), batch["row"].take(users)),

@@ -1,20 +1,27 @@
-"""A small network that predicts a word's class from the classes on both sides of it.
+"""A small network that predicts a word's code from the codes on both sides of it.
 
-The neighbours are embedded, laid side by side, and passed through one hidden layer. The class is
-then predicted in two steps, as a row and a column of a square, which gives exact probabilities
-over all classes for the price of two short softmaxes.
+A code has a few digits. A neighbour is the sum of the embeddings of its first digit and its whole
+code. The neighbours are laid side by side, and passed through one hidden layer. The digits are then
+predicted in turn, which gives exact probabilities over all codes for a few short softmaxes. The
+digits so far choose the signs with which the next one sees the hidden layer, and its prior odds.
+
+The network reads *runs*: rows of consecutive codes, with ``radius`` more on each side as context.
 """
 
 import math
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 
-# The smallest square. The last row of the embedding stands for what lies beyond a text's ends.
-CLASSES = 64 * 64
-EDGE = -1
-# The exponentials of scores up to this size can be summed in single precision.
-SCORE_LIMIT = 80
+DIGITS = (64, 16, 8, 8)
+CODES = math.prod(DIGITS)
+CODES_PER_ENDING = CODES // DIGITS[0]
+# The code of what lies beyond a text's ends. It is seen, but never predicted.
+EDGE = CODES
+# Softmax takes (1 + s / 16) ** 16 for exp(s). It is far faster, and still sums to exactly one.
+SQUARINGS = 4
+LEAST_BASE, GREATEST_BASE = 0.25, 4.0
 
 
 class Weights(NamedTuple):
@@ -23,11 +30,12 @@ class Weights(NamedTuple):
     embedding: np.ndarray
     hidden: np.ndarray
     hidden_bias: np.ndarray
-    row: np.ndarray
-    row_bias: np.ndarray
-    row_gate: np.ndarray
-    column: np.ndarray
-    column_bias: np.ndarray
+    output: np.ndarray
+
+    @property
+    def radius(self) -> int:
+        """How many words on each side the network sees."""
+        return len(self.hidden) // (2 * self.embedding.shape[1])
 
     def flat(self) -> np.ndarray:
         """All parameters in one vector."""
@@ -39,91 +47,132 @@ class Weights(NamedTuple):
         return Weights(*(p.reshape(part.shape) for p, part in zip(pieces, self, strict=True)))
 
 
-def initial_weights(
-    class_counts: np.ndarray, radius: int, embedding_size: int, hidden_size: int, seed: int
-) -> Weights:
-    """A network that ignores the context, and predicts each class by its frequency."""
+class Digit(NamedTuple):
+    """What is fixed about one digit. ``signs`` and ``priors`` have a row for each prefix."""
+
+    unit: int
+    outputs: slice
+    signs: np.ndarray
+    priors: np.ndarray
+
+
+class _Guess(NamedTuple):
+    """One digit's view of the hidden layer, its odds and their sums, and the true digit's cell."""
+
+    signs: np.ndarray
+    seen: np.ndarray
+    bases: np.ndarray
+    odds: np.ndarray
+    totals: np.ndarray
+    chosen: np.ndarray
+
+
+def code_tree(code_counts: np.ndarray, hidden_size: int) -> list[Digit]:
+    """The digits, with the priors that make an untrained network predict codes by frequency."""
+    random, tree, prefixes, first = np.random.RandomState(0), [], 1, 0
+    for radix in DIGITS:
+        counts = (code_counts + 0.1).reshape(prefixes, radix, -1).sum(axis=2)
+        priors = np.float32(counts / counts.sum(axis=1, keepdims=True))
+        signs = random.choice(np.float32([-1, 1]), (prefixes, hidden_size))
+        tree.append(Digit(CODES // counts.size, slice(first, first + radix), signs, priors))
+        prefixes, first = counts.size, first + radix
+    return tree
+
+
+def initial_weights(radius: int, embedding_size: int, hidden_size: int, seed: int) -> Weights:
+    """A network that ignores the context."""
     random, inputs = np.random.default_rng(seed), 2 * radius * embedding_size
-    side = math.isqrt(len(class_counts))
-    square = class_counts.reshape(side, side) + 1 / len(class_counts)
+    spreads = np.repeat([0.1, 0.5], [CODES + 1, DIGITS[0] + 1])[:, None]
     parts = Weights(
-        embedding=random.normal(0, 0.3, (len(class_counts) + 1, embedding_size)),
+        embedding=random.normal(0, spreads, (len(spreads), embedding_size)),
         hidden=random.normal(0, inputs**-0.5, (inputs, hidden_size)),
         hidden_bias=np.zeros(hidden_size),
-        row=np.zeros((hidden_size, side)),
-        row_bias=np.log(square.sum(axis=1) / square.sum()),
-        row_gate=random.choice([-1.0, 1.0], (side, hidden_size)),
-        column=np.zeros((hidden_size, side)),
-        column_bias=np.log(square / square.sum(axis=1, keepdims=True)),
+        output=np.zeros((sum(DIGITS), hidden_size)),
     )
     return Weights(*(part.astype(np.float32) for part in parts))
 
 
-def log_probabilities(weights: Weights, contexts: np.ndarray, targets: np.ndarray) -> np.ndarray:
-    """The log-probability of each target class, given the row of classes around it."""
-    rows, columns = np.divmod(targets, len(weights.row_bias))
-    *_, row_scores, column_scores = _forward(weights, contexts, rows)
-    return _log_softmax_at(row_scores, rows) + _log_softmax_at(column_scores, columns)
-
-
-def gradient(weights: Weights, contexts: np.ndarray, targets: np.ndarray) -> Weights:
-    """The gradient of the summed negative :func:`log_probabilities`."""
-    rows, columns = np.divmod(targets, len(weights.row_bias))
-    inputs, hidden, row_scores, column_scores = _forward(weights, contexts, rows)
-    used_rows, gates = np.unique(rows), weights.row_gate[rows]
-    in_row = (used_rows[:, None] == rows).astype(hidden.dtype)
-
-    def by_row(errors: np.ndarray) -> np.ndarray:
-        sums = np.zeros((len(weights.row_bias), errors.shape[1]), errors.dtype)
-        sums[used_rows] = in_row @ errors
-        return sums
-
-    row_error = _softmax_error(row_scores, rows)
-    column_error = _softmax_error(column_scores, columns)
-    gated_error = column_error @ weights.column.T
-    hidden_error = (row_error @ weights.row.T + gated_error * gates) * (1 - hidden * hidden)
-    input_error = hidden_error @ weights.hidden.T
-
-    size = weights.embedding.shape[1]
-    cells = contexts[:, :, None].astype(np.int64) % len(weights.embedding) * size + np.arange(size)
-    embedding = np.bincount(cells.ravel(), input_error.ravel(), weights.embedding.size)
-    return Weights(
-        embedding=embedding.astype(hidden.dtype).reshape(-1, size),
+def log_probabilities(weights: Weights, tree: list[Digit], runs: np.ndarray) -> np.ndarray:
+    """The log-probability of each code within the runs, given its neighbours; 0 for an edge."""
+    _, hidden, targets = _read(weights, runs)
+    probabilities = np.ones(len(targets))
+    for guess in _predict(weights, tree, hidden, targets):
+        probabilities *= guess.odds.take(guess.chosen)
+        probabilities /= guess.totals
+    return np.log(probabilities) * (targets != EDGE)
+
+
+def gradient(weights: Weights, tree: list[Digit], runs: np.ndarray) -> tuple[np.ndarray, Weights]:
+    """The embeddings in use, and the gradient of the negative :func:`log_probabilities`."""
+    inputs, hidden, targets = _read(weights, runs)
+    is_word = (targets != EDGE).astype(hidden.dtype)
+    output, hidden_error = np.empty_like(weights.output), np.zeros_like(hidden)
+    for digit, guess in zip(tree, _predict(weights, tree, hidden, targets), strict=True):
+        errors = guess.odds
+        errors *= (is_word / guess.totals)[:, None]
+        errors.ravel()[guess.chosen] -= is_word
+        errors /= guess.bases
+        output[digit.outputs] = errors.T @ guess.seen
+        hidden_error += errors @ weights.output[digit.outputs] * guess.signs
+    hidden_error *= hidden > 0
+
+    size, sides = weights.embedding.shape[1], _sides(runs, weights.radius)
+    embedded_error = np.zeros((*runs.shape, size), hidden.dtype)
+    for side, matrix in zip(sides, weights.hidden.reshape(len(sides), size, -1), strict=True):
+        embedded_error[:, side] += (hidden_error @ matrix.T).reshape(len(runs), -1, size)
+    codes, by_code = _sum_by_row(runs.ravel(), embedded_error.reshape(-1, size).T)
+    endings, by_ending = _sum_by_row(_ending_rows(codes), by_code)
+    return np.concatenate([codes, endings]), Weights(
+        embedding=np.hstack([by_code, by_ending]).T.astype(hidden.dtype, order="C"),
         hidden=inputs.T @ hidden_error,
-        hidden_bias=hidden_error.sum(axis=0),
-        row=hidden.T @ row_error,
-        row_bias=row_error.sum(axis=0),
-        row_gate=by_row(gated_error * hidden),
-        column=(hidden * gates).T @ column_error,
-        column_bias=by_row(column_error),
+        hidden_bias=is_word @ hidden_error,
+        output=output,
     )
 
 
-def _forward(weights: Weights, contexts: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, ...]:
-    inputs = weights.embedding.take(contexts, axis=0).reshape(len(contexts), -1)
-    hidden = np.tanh(inputs @ weights.hidden + weights.hidden_bias)
-    gated = hidden * weights.row_gate.take(rows, axis=0)
-    row_scores = hidden @ weights.row + weights.row_bias
-    column_scores = gated @ weights.column + weights.column_bias.take(rows, axis=0)
-    return inputs, hidden, row_scores, column_scores
-
-
-def _odds(scores: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The exponentials of the scores, and each row's sum as a product, which is far faster.
-
-    Scores start as log-probabilities and stay near that scale, so clipping is guard enough.
-    """
-    odds = np.exp(np.clip(scores, -SCORE_LIMIT, SCORE_LIMIT))
-    return odds, odds @ np.ones(odds.shape[1], odds.dtype)
-
-
-def _softmax_error(scores: np.ndarray, chosen: np.ndarray) -> np.ndarray:
-    errors, totals = _odds(scores)
-    errors /= totals[:, None]
-    errors[np.arange(len(chosen)), chosen] -= 1
-    return errors
-
-
-def _log_softmax_at(scores: np.ndarray, chosen: np.ndarray) -> np.ndarray:
-    odds, totals = _odds(scores)
-    return np.log(odds[np.arange(len(chosen)), chosen]) - np.log(totals)
+def _sum_by_row(rows: np.ndarray, columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ``rows`` of the embedding and each column's sums for them, without a sort."""
+    slots, uses = np.empty(CODES + DIGITS[0] + 2, np.intp), np.arange(len(rows))
+    slots[rows] = uses
+    distinct = rows[slots[rows] == uses]
+    slots[distinct] = uses[: len(distinct)]
+    places = slots[rows]
+    return distinct, np.array([np.bincount(places, column) for column in columns])
+
+
+def _ending_rows(codes: np.ndarray) -> np.ndarray:
+    return EDGE + 1 + codes // CODES_PER_ENDING
+
+
+def _sides(runs: np.ndarray, radius: int) -> list[slice]:
+    """For each neighbour, the columns that hold it for all words of a run."""
+    length = runs.shape[1] - 2 * radius
+    return [slice(first, first + length) for first in range(2 * radius + 1) if first != radius]
+
+
+def _read(weights: Weights, runs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    embedding, radius = weights.embedding, weights.radius
+    embedded = embedding.take(runs, axis=0) + embedding.take(_ending_rows(runs), axis=0)
+    inputs = np.concatenate([embedded[:, side] for side in _sides(runs, radius)], axis=2)
+    inputs = inputs.reshape(-1, len(weights.hidden))
+    hidden = np.maximum(inputs @ weights.hidden + weights.hidden_bias, 0)
+    return inputs, hidden, runs[:, radius:-radius].ravel()
+
+
+def _predict(
+    weights: Weights, tree: list[Digit], hidden: np.ndarray, targets: np.ndarray
+) -> Iterator[_Guess]:
+    codes, prefixes, words = targets % CODES, np.zeros(1, np.intp), np.arange(len(targets))
+    for digit in tree:
+        radix, longer = digit.priors.shape[1], codes // digit.unit
+        signs = digit.signs.take(prefixes, axis=0)
+        seen = hidden * signs
+        bases = seen @ (weights.output[digit.outputs].T / 2**SQUARINGS)
+        bases += 1
+        odds = bases.clip(LEAST_BASE, GREATEST_BASE, out=bases) * bases
+        for _ in range(SQUARINGS - 1):
+            odds *= odds
+        odds *= digit.priors.take(prefixes, axis=0)
+        totals = odds @ np.ones(radix, odds.dtype)
+        yield _Guess(signs, seen, bases, odds, totals, longer + (words - prefixes) * radix)
+        prefixes = longer

@@ -2,21 +2,17 @@
 
 import math
 import random
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.errors import AnalysisException
 
-from rootzone.llm import window_network
-from rootzone.llm.scoring import (
-    FREQUENT_WORDS,
-    LanguageModel,
-    Training,
-    score_documents,
-    train_model,
-)
-from rootzone.llm.window_network import CLASSES, EDGE
+from rootzone.llm import queries, scoring, training, window_network
+from rootzone.llm.scoring import LanguageModel, score_documents, train_model, word_codes
+from rootzone.llm.training import Training
+from rootzone.llm.window_network import CODES, DIGITS, EDGE
 from tests.compare import assert_same_rows
 from tests.llm import brute_force, made_up
 
@@ -40,27 +36,67 @@ def corpus():
 
 @pytest.fixture(scope="module")
 def model(spark, corpus):
-    return train_model(made_up.documents(spark, corpus), Training(mask_rate=1, steps=2, epochs=2))
-
+    settings = Training(first_shard_words=60_000, epochs=2)
+    return train_model(made_up.documents(spark, corpus), settings)
+
+
+def random_network() -> tuple:
+    rng, weights = np.random.default_rng(0), window_network.initial_weights(2, 4, 5, 0)
+    tree = window_network.code_tree(rng.integers(0, 9, CODES), 5)
+    return weights.filled_with(rng.normal(0, 0.5, len(weights.flat()))), tree
+
+
+def plain_scorer(model: LanguageModel, texts: list[str]):
+    """A text's score word by word, from nothing of the model but its weights and signs."""
+
+    def split(text: str | None) -> list[str]:
+        return brute_force.words_of(brute_force.lower(text))
+
+    def codes_of(words) -> list[int]:
+        return word_codes(pa.array(list(words), pa.binary())).tolist()
+
+    counts = Counter(word for text in texts for word in split(text))
+    uses, members = np.zeros(CODES), Counter(codes_of(counts))
+    np.add.at(uses, codes_of(counts), list(counts.values()))
+    embedding, matrix, bias, output = (part.astype(float) for part in model.weights)
+
+    def score(text: str | None) -> float:
+        words, total = split(text), 0.0
+        padded = [EDGE, EDGE, *codes_of(words), EDGE, EDGE]
+        for place, word in enumerate(words):
+            around = padded[place : place + 5]
+            code = around.pop(2)
+            inputs = [embedding[c] + embedding[EDGE + 1 + c * DIGITS[0] // CODES] for c in around]
+            hidden, width, first = np.maximum(np.concatenate(inputs) @ matrix + bias, 0), CODES, 0
+            for radix, digit in zip(DIGITS, model.tree, strict=True):
+                prefix, rest = divmod(code, width)
+                below = uses[prefix * width : (prefix + 1) * width].reshape(radix, -1) + 0.1
+                scores = output[first : first + radix] @ (hidden * digit.signs[prefix])
+                odds = below.sum(axis=1) * np.clip(1 + scores / 16, 0.25, 4) ** 16
+                width, first = width // radix, first + radix
+                total += math.log(odds[rest // width] / odds.sum())
+            total += math.log((counts[word] + 1) / (uses[code] + members[code] + 1))
+        return total
 
-def random_network() -> window_network.Weights:
-    weights = window_network.initial_weights(np.ones(CLASSES), 2, 4, 5, 0)
-    return weights.filled_with(np.random.default_rng(0).normal(0, 0.5, len(weights.flat())))
+    return score
 
 
-def test_the_probabilities_of_all_classes_add_up_to_one():
-    contexts = np.tile([5, EDGE, 77, 4000], (CLASSES, 1))
-    logs = window_network.log_probabilities(random_network(), contexts, np.arange(CLASSES))
+def test_the_probabilities_of_all_codes_add_up_to_one():
+    runs = np.insert(np.tile([5, EDGE, 77, 40_000], (CODES, 1)), 2, np.arange(CODES), axis=1)
+    logs = window_network.log_probabilities(*random_network(), runs)
     assert np.exp(logs).sum() == pytest.approx(1)
 
 
 def test_the_gradient_matches_finite_differences():
-    rng, weights = np.random.default_rng(1), random_network()
-    examples = rng.integers(0, 9, (30, 4)), rng.integers(0, CLASSES, 30)
-    for name, slope in window_network.gradient(weights, *examples)._asdict().items():
+    rng, (weights, tree) = np.random.default_rng(1), random_network()
+    runs = rng.choice([*rng.integers(0, CODES, 9), 1, 2, EDGE], (6, 9))
+    used, slopes = window_network.gradient(weights, tree, runs)
+    embedding = np.zeros_like(weights.embedding)
+    embedding[used] = slopes.embedding
+    for name, slope in slopes._replace(embedding=embedding)._asdict().items():
         part, nudge = getattr(weights, name), rng.normal(0, 1e-6, slope.shape)
         low, high = (weights._replace(**{name: part + step}) for step in (-nudge, nudge))
-        change = [window_network.log_probabilities(w, *examples).sum() for w in (low, high)]
+        change = [window_network.log_probabilities(w, tree, runs).sum() for w in (low, high)]
         assert (change[0] - change[1]) / 2 == pytest.approx((slope * nudge).sum(), rel=1e-4), name
 
 
@@ -76,23 +112,13 @@ def test_held_out_text_beats_the_same_words_shuffled(spark, model):
 def test_every_word_of_the_corpus_is_counted(model, corpus):
     words = [word for _, text in corpus for word in text.lower().split()]
     counts = [row["count"] for row in model.counts.collect()]
-    assert len(counts) == len(set(words)) > FREQUENT_WORDS and sum(counts) == len(words)
+    assert len(counts) == len(set(words)) > 4000 and sum(counts) == len(words)
 
 
-def test_a_score_is_the_sum_over_every_word(spark, model, corpus):
-    counts = {bytes(word): count for word, count in model.counts.collect()}
-
-    def word_by_word(text: str | None) -> float:
-        words = [word.encode() for word in brute_force.words_of(brute_force.lower(text))]
-        classes = model.classes.of(pa.array(words, pa.binary()))
-        padded, total = [EDGE, EDGE, *classes, EDGE, EDGE], 0.0
-        for place, (word, own) in enumerate(zip(words, classes, strict=True)):
-            context = np.array([padded[place : place + 2] + padded[place + 3 : place + 5]])
-            total += float(window_network.log_probabilities(model.weights, context, own[None])[0])
-            if own >= FREQUENT_WORDS:
-                total += math.log((counts.get(word, 0) + 1) / model.classes.totals[own])
-        return total
-
+@pytest.mark.parametrize("carried_words", [0, 300, 2**16])
+def test_a_score_is_the_sum_over_every_word(spark, model, corpus, monkeypatch, carried_words):
+    monkeypatch.setattr(scoring, "CARRIED_WORDS", carried_words)
+    word_by_word = plain_scorer(model, [text for _, text in corpus])
     rows = [*corpus[:10], *made_up.odd_rows(2000, corpus[10][1]), (3000, corpus[11][1] * 40)]
     docs = made_up.with_clashing_columns(made_up.documents(spark, rows))
     scored = score_documents(docs, model).collect()
@@ -114,11 +140,9 @@ def test_a_saved_model_gives_the_same_scores_and_is_never_replaced(spark, model,
     assert_same_rows(score_documents(docs, loaded), score_documents(docs, model))
 
 
-def test_the_classes_grow_with_the_corpus_and_tell_words_of_one_ending_apart(spark):
-    words = [f"{number:04}ing" for number in range(5000)]
-    docs = made_up.documents(spark, [(number, " ".join(words)) for number in range(60)])
-    model = train_model(docs, Training(mask_rate=1, steps=1))
-    assert len(set(model.classes.of(pa.array(words, pa.binary())))) == len(words)
+def test_the_context_tells_rare_and_long_words_of_one_ending_apart(spark):
+    words = [f"{number:04}{'x' * (number % 2) * 100}ing" for number in range(5000)]
+    model = train_model(made_up.documents(spark, [*enumerate([" ".join(words)] * 40)]))
     texts = [words[-500:], random.Random(2).sample(words[-500:], 500)]
     scored = score_documents(made_up.documents(spark, [*enumerate(map(" ".join, texts))]), model)
     in_order, shuffled = (row.pseudo_perplexity for row in scored.sort("doc_id").collect())
@@ -127,15 +151,47 @@ def test_the_classes_grow_with_the_corpus_and_tell_words_of_one_ending_apart(spa
 
 def test_every_position_is_a_training_target(spark):
     """Each word has one neighbour, so its embedding moves only if that neighbour is a target."""
-    docs = made_up.documents(spark, [(number, f"a{number} b{number}") for number in range(500)], 1)
-    untrained, trained = (train_model(docs, Training(steps=1, epochs=n)) for n in (0, 2))
+    rows = [(number, f"a{number} b{number}") for number in range(500)]
+    docs, settings = made_up.documents(spark, rows, 1), {"first_shard_words": 150}
+    untrained, trained = (train_model(docs, Training(epochs=n, **settings)) for n in (0, 2))
     moved = (trained.weights.embedding != untrained.weights.embedding).any(axis=1)
-    assert moved[:1000].sum() == 1000
-
-
-def test_a_model_of_nothing_finds_all_classes_equally_likely(spark):
+    words = pa.array([word for _, text in rows for word in text.split()], pa.binary())
+    assert set(np.flatnonzero(moved[:CODES])) == set(word_codes(words))
+
+
+def test_the_model_is_the_same_however_the_corpus_is_partitioned(spark, corpus, monkeypatch):
+    monkeypatch.setattr(training, "COPIES_PER_SUM", 3)
+    settings = Training(first_shard_words=5000)
+    assert [shards for *_, shards in training.rounds(120_000, 5000)] == [1, 8, 2]
+    one = train_model(made_up.documents(spark, corpus, 1), settings)
+    many = train_model(made_up.documents(spark, corpus[::-1], 16), settings)
+    np.testing.assert_allclose(one.weights.flat(), many.weights.flat(), atol=1e-5)
+    assert one.weights.output.any()
+
+
+@pytest.mark.whole_job
+def test_the_sample_is_scored_word_by_word_and_far_better_than_by_counts(
+    spark, sample_dir, monkeypatch
+):
+    docs = queries.read_table(spark, sample_dir, "documents")
+    model, texts = train_model(docs), dict(docs.select("doc_id", "text").collect())
+    monkeypatch.setattr(queries, "train_model", lambda _: model)
+    found = queries.pseudo_likelihoods(spark, sample_dir).collect()
+    assert sorted(row.doc_id for row in found) == sorted(texts)
+    word_by_word = plain_scorer(model, list(texts.values()))
+    for row in found[::40]:
+        assert row.log_prob == pytest.approx(word_by_word(texts[row.doc_id]), rel=1e-5)
+        assert row.pseudo_perplexity == pytest.approx(math.exp(-row.log_prob / row.n_tokens))
+    counts = Counter(brute_force.words_of(brute_force.lower(" ".join(texts.values()))))
+    n_words = sum(row.n_tokens for row in found)
+    by_counts = sum(count * math.log(count / n_words) for count in counts.values())
+    assert n_words == counts.total()
+    assert math.exp((by_counts - sum(row.log_prob for row in found)) / n_words) < 0.7
+
+
+def test_a_model_of_nothing_finds_all_codes_equally_likely(spark):
     nothing = made_up.documents(spark, [])
-    model = train_model(nothing, Training(steps=1))
+    model = train_model(nothing)
     assert score_documents(nothing, model).isEmpty()
     scored = score_documents(made_up.documents(spark, [(1, "a b")]), model).first()
-    assert scored.pseudo_perplexity == pytest.approx(CLASSES, rel=1e-4)
+    assert scored.pseudo_perplexity == pytest.approx(CODES, rel=1e-4)
