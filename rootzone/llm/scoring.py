@@ -13,6 +13,7 @@ Words are runs of anything but white space, with A to Z in lower case.
 """
 
 from collections.abc import Iterator
+from contextvars import copy_context
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -42,9 +43,10 @@ BATCH_BYTES = 2**23
 RUNS_AT_ONCE = 128
 
 # Tasks carry the counts of this many short, frequent words. That saves joins, and changes no score.
-CARRIED_WORDS = 2**16
+CARRIED_WORDS = 2**18
 LONGEST_CARRIED_WORD = 32
 
+_READ = "word binary, code long, count long, key long, codes binary"
 _NETWORK = "part int, shape array<int>, values binary"
 
 
@@ -91,18 +93,16 @@ def train_model(docs: DataFrame, training: Training = Training()) -> LanguageMod
     Repeats of a row, with the same id and text, are each counted, but the network reads them once.
     Without any words, the model finds all codes equally likely.
     """
-    counts = stage(
-        docs.select(text_bytes())
-        .mapInArrow(_count_words, "word binary, code long, count long")
-        .groupBy("word", "code")
-        .agg(F.sum("count").alias("count"))
-    )
     sizes = (training.radius, training.embedding_size, training.hidden_size)
-    model = LanguageModel.of(counts, initial_weights(*sizes, training.seed))
-    n_words = evaluate(counts, words=F.sum("count"))["words"] or 0
+    keyed = docs.select(F.xxhash64("doc_id", "text").alias("key"), text_bytes())
+    distinct = keyed.mapInArrow(_read_corpus, _READ).groupBy("word", "code", "key", "codes")
+    outer = copy_context()
     with staging_scope():
-        keyed = docs.select(F.xxhash64("doc_id", "text").alias("key"), text_bytes())
-        coded = stage(keyed.mapInArrow(_encode, "key long, codes binary"))
+        merged = stage(distinct.agg(F.sum("count").alias("count")))
+        counts = outer.run(stage, merged.where(F.isnull("key")).select("word", "code", "count"))
+        model = LanguageModel.of(counts, initial_weights(*sizes, training.seed))
+        n_words = evaluate(counts, words=F.sum("count"))["words"] or 0
+        coded = merged.where(F.isnotnull("key")).select("key", "codes")
         weights = fit_network(coded, n_words, model.weights, model.tree, training)
     return replace(model, weights=weights)
 
@@ -128,7 +128,7 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     predicted = stage(numbered.mapInArrow(predict, schema))
     word_shares = (
         predicted.select("word", "rows")
-        .join(model.counts, "word")
+        .join(model.counts.hint("shuffle_hash"), "word")
         .select(F.explode("rows").alias("row"), F.log1p("count").alias("log_count"))
         .groupBy("row")
         .agg(F.sum("log_count").alias("log_counts"))
@@ -154,29 +154,29 @@ def word_codes(words: pa.Array) -> np.ndarray:
     return endings * CODES_PER_ENDING + (hashes_of(words) % CODES_PER_ENDING).astype(np.int64)
 
 
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _read_corpus(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A row for each distinct word of a batch with its count, and one for each text as codes."""
     for batch in text_slices(batches, BATCH_BYTES):
         words = Words(batch["text"], LOWER_CASE)
-        codes, counts = word_codes(words.dictionary), np.bincount(words.codes)
-        yield pa.record_batch({"word": words.dictionary, "code": codes, "count": counts})
+        codes = word_codes(words.dictionary)
+        counted = {"word": words.dictionary, "code": codes, "count": np.bincount(words.codes)}
+        coded = {"key": batch["key"], "codes": pack(codes.astype("<u2")[words.codes], words.bounds)}
+        yield from _stacked(counted, coded).to_batches()
 
 
-def _encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in text_slices(batches, BATCH_BYTES):
-        keys, firsts = np.unique(batch["key"].to_numpy(), return_index=True)
-        words = Words(batch["text"].take(firsts), LOWER_CASE)
-        codes = word_codes(words.dictionary).astype("<u2")[words.codes]
-        yield pa.record_batch({"key": keys, "codes": pack(codes, words.bounds)})
+def _stacked(*kinds_of_row: dict) -> pa.Table:
+    return pa.concat_tables(map(pa.table, kinds_of_row), promote_options="default")
 
 
 def _frequent_words(counts: DataFrame) -> pa.Table:
-    """Words with their counts, by whole orders of magnitude while ``CARRIED_WORDS`` allows."""
+    """A histogram rules most words out first, so that not every task reports its own best."""
     short = counts.where(F.length("word") <= LONGEST_CARRIED_WORD).select("word", "count")
     magnitude, n_words = F.floor(F.log2("count")), 0
     for least, size in sorted(short.groupBy(magnitude).count().collect(), reverse=True):
-        if (n_words := n_words + size) > CARRIED_WORDS:
-            return short.where(magnitude > least).toArrow()
-    return short.toArrow()
+        if (n_words := n_words + size) >= CARRIED_WORDS:
+            short = short.where(magnitude >= least)
+            break
+    return stage(short.orderBy(F.desc("count")).limit(CARRIED_WORDS)).toArrow().combine_chunks()
 
 
 def _predictions(batch: pa.RecordBatch, model: LanguageModel, carried: pa.Table) -> pa.Table:
@@ -208,4 +208,4 @@ def _predictions(batch: pa.RecordBatch, model: LanguageModel, carried: pa.Table)
         "word": words.dictionary.filter(rare_words),
         "rows": pa.ListArray.from_arrays(offsets.astype(np.int32), batch["row"].take(users)),
     }
-    return pa.concat_tables([pa.table(scored), pa.table(wanted)], promote_options="default")
+    return _stacked(scored, wanted)

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rootzone.llm.batches import pack, run_starts, spread, unpack
+from rootzone.llm.batches import pack, unpack
 from rootzone.llm.staging import stage
 from rootzone.llm.window_network import EDGE, Digit, Weights, gradient
 from rootzone.workspace import staging_scope
@@ -66,7 +66,7 @@ def runs_of(codes: np.ndarray, lengths: np.ndarray, radius: int) -> tuple[np.nda
 def fit_network(
     coded: DataFrame, n_words: int, weights: Weights, tree: list[Digit], training: Training
 ) -> Weights:
-    """Train on stored rows of a content hash ``key`` and 16-bit ``codes``, each key once."""
+    """Train on stored, distinct rows of a content hash ``key`` and 16-bit ``codes``."""
     squares = np.ones_like(weights.flat())
     for epoch in range(training.epochs):
         place = F.pmod(F.xxhash64("key", F.lit(training.seed + epoch)), F.lit(n_words))
@@ -126,14 +126,11 @@ def _trained_copies(
 
 
 def _shuffled_runs(batches: Iterator[pa.RecordBatch], training: Training) -> Iterator[np.ndarray]:
-    """The runs for one update after another, from rows that are sorted by key."""
-    random, last_key = np.random.default_rng(training.seed), None
+    """The runs for one update after another."""
+    random = np.random.default_rng(training.seed)
     for batch in batches:
-        keys = batch["key"].to_numpy()
-        rows = run_starts(keys)[int(keys[0] == last_key) :]
-        last_key, (codes, offsets) = keys[-1], unpack(batch["codes"], "<u2")
-        lengths = np.diff(offsets)[rows]
-        runs, _ = runs_of(codes[spread(offsets[rows], lengths)], lengths, training.radius)
+        codes, offsets = unpack(batch["codes"], "<u2")
+        runs, _ = runs_of(codes, np.diff(offsets), training.radius)
         order, at_once = random.permutation(len(runs)), training.batch_size // RUN_WORDS
         for first in range(0, len(runs), at_once):
             yield runs[order[first : first + at_once]].astype(np.intp)
