@@ -9,7 +9,6 @@ A dataset's folder holds ``_manifest.json``, which names the folder of the curre
 """
 
 import logging
-from collections import Counter
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from functools import partial
@@ -22,7 +21,7 @@ from rootzone import files
 from rootzone.columns import SERIES, SPLIT, SPLITS, TIME_INDEX
 from rootzone.errors import StorageError
 from rootzone.files import OwnFolder
-from rootzone.sources.outputs import OutputFolder
+from rootzone.sources.outputs import OutputFolder, TableWriter
 from rootzone.workspace import Tally, side_by_side
 
 log = logging.getLogger(__name__)
@@ -61,15 +60,10 @@ class StoredDataset(OutputFolder):
 
     def write(self, dataset: Dataset, **notes: Any) -> None:
         """Store ``dataset`` in place of the older one, and record ``notes`` with it."""
-        rows = dataset.rows
-        if not dataset.in_ranges:
-            rows = rows.repartitionByRange(SERIES, TIME_INDEX)
-        tally = _by_split(rows)
-        in_order = tally.rows.sortWithinPartitions(SPLIT, SERIES, TIME_INDEX)
         with self.replacing() as writer:
-            side_by_side(
+            written, *_ = side_by_side(
                 self.spark,
-                partial(writer.parquet, "data", in_order, partition_by=SPLIT),
+                partial(self._write_rows, dataset, writer),
                 partial(writer.json, "scaler", dataset.scaler.coalesce(1)),
                 partial(writer.json, "dictionary", dataset.dictionary),
                 *(
@@ -80,28 +74,35 @@ class StoredDataset(OutputFolder):
             for split in SPLITS:
                 files.make_folder(self.spark, _split_folder(writer.folder, split))
             files.write_json(self.spark, f"{writer.folder}/recipe.json", dict(dataset.recipe))
-            written = Counter(tally.result())
-            if dataset.appended is not None:
-                written.update(self._append(dataset.appended, writer.folder))
             writer.notes.update(notes, counts={**dataset.counts, **written})
-        log.info("Wrote %d rows to %s: %s", written.total(), self.location(), dict(written))
+        log.info("Wrote %d rows to %s: %s", sum(written.values()), self.location(), written)
 
-    def _append(self, runs: DataFrame, build: str) -> dict[str, int]:
-        """Write rows that are in order already without a shuffle, and count them by split.
+    def _write_rows(self, dataset: Dataset, writer: TableWriter) -> dict[str, int]:
+        """Write the rows in order, and count them by split. Appended ones are not shuffled.
 
-        Tasks get their input in any order. So each run goes to a file of its own, and these are
+        Tasks get those in any order. So each run goes to a file of its own, and these are then
         named in the order of their runs, after the ``part`` files of the other rows.
         """
-        tally, draft = _by_split(runs), OwnFolder(self.spark, build, "appended")
-        in_order = tally.rows.sortWithinPartitions(SPLIT, RUN, SERIES, TIME_INDEX)
-        in_order.write.parquet(draft.path, "append", partitionBy=[SPLIT, RUN])
+        rows = dataset.rows
+        own = _by_split(rows if dataset.in_ranges else rows.repartitionByRange(SERIES, TIME_INDEX))
+        in_order = own.rows.sortWithinPartitions(SPLIT, SERIES, TIME_INDEX)
+        write_own = partial(writer.parquet, "data", in_order, partition_by=SPLIT)
+        if dataset.appended is None:
+            write_own()
+            return own.result()
+
+        appended, draft = _by_split(dataset.appended), OwnFolder(self.spark, writer.folder, "runs")
+        runs = appended.rows.sortWithinPartitions(SPLIT, RUN, SERIES, TIME_INDEX)
+        write_runs = partial(runs.write.parquet, draft.path, "append", [SPLIT, RUN])
+        side_by_side(self.spark, write_own, write_runs)
         for split in SPLITS:
             pattern = f"{files.without_wildcards(draft.path)}/{SPLIT}={split}/*/part-*"
             for number, file in enumerate(sorted(files.matching(self.spark, pattern))):
-                target = f"{_split_folder(build, split)}/rest-{number:07}.parquet"
+                target = f"{_split_folder(writer.folder, split)}/rest-{number:07}.parquet"
                 files.move(self.spark, file, target)
         draft.remove()
-        return tally.result()
+        more = appended.result()
+        return {name: count + more[name] for name, count in own.result().items()}
 
     def rows(self) -> DataFrame:
         """The rows of all three splits. A filter on ``split`` reads only that split's files."""
