@@ -54,9 +54,10 @@ class Catalog:
 
         Of a snapshot or an extract, these are the tables of its current build.
         """
-        if MANIFEST in (names := files.list_names(spark, folder)):
-            return cls.from_parquet(spark, OutputFolder(spark, folder).location())
+        names = files.list_names(spark, folder)
         tables = [name.removesuffix(".parquet") for name in names if name.endswith(".parquet")]
+        if not tables and MANIFEST in names:
+            return cls.from_parquet(spark, OutputFolder(spark, folder).location())
         if not tables:
             raise SourceError(f"There are no Parquet tables in {folder}")
         return cls(spark, {t: _parquet_source(spark, t, f"{folder}/{t}.parquet") for t in tables})

@@ -99,18 +99,20 @@ class SqliteDatabase:
     ) -> DataFrame:
         """The rows of a table or view, each once. Only what is in ``need`` leaves the database.
 
-        Where a job's ``schema`` wants a whole number or a double, a cell that is none is a misfit.
+        A job with a ``schema`` needs no other columns. Where it wants a whole number or a double, a
+        cell that is none is a misfit.
         """
         profile = self._profile(spark, table)
         wanted = to_arrow_schema(StructType.fromDDL(schema)) if schema else ()
         types = {each.name.lower(): each.type for each in wanted}
         columns = {c.name: c.narrowed_to(types.get(c.name.lower())) for c in profile.columns}
-        if faulty := [c.name for c in columns.values() if c.has_misfits and need.has(c.name)]:
+        needed = [n for n in columns if need.has(n) and (not schema or n.lower() in types)]
+        if faulty := [name for name in needed if columns[name].has_misfits]:
             misfits = _misfits(profile.shares, table, [*columns.values()], faulty)
             self._report(table, misfits, faulty)
         is_shared = table in self.shared
         cells = {
-            pa.field(name, column.type): column.value() if is_shared or need.has(name) else None
+            pa.field(name, column.type): column.value() if is_shared or name in needed else None
             for name, column in columns.items()
         }
         rows = _fetch(profile.shares, cells, *as_condition(need.rows, columns, profile.is_utf8))

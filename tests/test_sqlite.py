@@ -110,6 +110,7 @@ def test_text_in_a_numeric_column_is_named_or_read_as_null(spark, study_file, le
     strict = Locations([study_file]).open(spark)
     with pytest.raises(SourceError, match=r"vol_water_content .* such as '(ERR)?' in battery"):
         strict.as_stored("vol_water_content")
+    assert strict.table("vol_water_content").count() == 5
     assert rows_of(strict.table("trees")) == [("1_1_a", "1"), ("2_1_a", "2b")]
     assert rows_of(lenient.as_stored("vol_water_content"), "vmc_10", "battery") == [
         (-1, None),
