@@ -42,6 +42,7 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
         "shard",
         "slot",
         F.lit(None).cast("int").alias("grown_shard"),
+        "divided",
     )
 
 

@@ -2,12 +2,15 @@
 
 Rows are ordered by a hash of their content. A sample of the keys, drawn in proportion to size,
 gives splitters at even quantiles, which cut that order into many small ranges. The ranges are
-measured exactly, and those that came out overfull are sampled and cut again. A shard is then a
-run of consecutive ranges, so no task ever has to sort a whole shard.
+measured exactly, and those that came out overfull are sampled and cut again. Large groups of
+equal texts get their shards first, and runs of consecutive ranges then fill each shard up. So no
+task ever has to sort a whole shard.
 """
 
-from collections.abc import Iterable, Iterator, Sequence
-from itertools import accumulate, groupby
+import heapq
+from bisect import bisect_right
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
@@ -19,6 +22,8 @@ from rootzone.workspace import evaluate
 MAX_RANGES = 2**17
 RANGE_BYTES = 2**30
 DRAWS_PER_RANGE = 16
+MAX_OVERLOAD = 0.25
+KEY_CHARACTERS = 16
 
 
 def document_size() -> Column:
@@ -34,10 +39,11 @@ def shard_documents(
 ) -> DataFrame:
     """The chosen ``columns`` of each row, with its ``shard`` and its gapless ``slot`` from 0 there.
 
-    A shard's :func:`document_size` differs from the mean by at most ``tolerance`` times the mean,
-    or by the largest document if that is more. Equal texts stay together in id order, unless they
-    outweigh that allowance; even repeats of one row are then divided. Null and empty texts are
-    equal. With fewer rows than shards, some shards stay empty. The result does not depend on the
+    Equal texts stay together in id order, and null and empty texts are equal. Such a group is
+    ``divided`` only if it alone is larger than a shard may be, or if it would put even the emptiest
+    shard ``MAX_OVERLOAD`` above the mean. A shard's :func:`document_size` differs from the mean by
+    at most ``tolerance`` times the mean, unless too few small groups are left to even out the large
+    ones. With fewer rows than shards, some shards stay empty. The result does not depend on the
     order or partitioning of the input.
     """
     if n_shards < 1 or not n_shards / MAX_RANGES <= tolerance <= 1:
@@ -54,20 +60,29 @@ def shard_documents(
     )
     total = evaluate(rows, size=F.sum("size"))["size"] or 1
     limit = max(min(tolerance * total / n_shards, RANGE_BYTES), total / MAX_RANGES)
-    rows, keys = _with_divisible_keys(rows, limit)
-    ranges = _balanced_ranges(keys, limit)
-    shards, first_slots = _deal(ranges, n_shards)
+    keys, heavy = _measure_keys(rows, limit)
+    homes = _place_heavy_groups(heavy, n_shards, total / n_shards, tolerance)
+    divided = [group.key for group in heavy if group.key not in homes]
+    # Longer keys let several tasks sort a large group, also one that stays in one shard.
+    for tiebreak in ("id", "copy"):
+        if shared := [group.key for group in heavy if group.rows > 1]:
+            key, longer = F.col("key"), F.concat("key", _sortable(F.col(tiebreak)))
+            rows = rows.withColumn("key", F.when(key.isin(shared), longer).otherwise(key))
+            keys, heavy = _measure_keys(rows, limit)
+    ranges = _balanced_ranges(keys, limit, [key + end for key in homes for end in ("", "~")])
+    shards, first_slots = _deal(ranges, n_shards, homes)
 
     place = F.row_number().over(Window.partitionBy("range").orderBy("key", "id", "copy")) - 1
     placement = F.struct(
         _constant(shards, "int")[F.col("range")].alias("shard"),
         (_constant(first_slots, "long")[F.col("range")] + place).alias("slot"),
+        F.substring("key", 1, KEY_CHARACTERS).isin(divided).alias("divided"),
     )
     name = spare_name(rows.select("row.*"), "placement")
     return (
         rows.withColumn("range", _range_of([found.least for found in ranges[1:]]))
         .select("row.*", placement.alias(name))
-        .withColumns({"shard": F.col(name)["shard"], "slot": F.col(name)["slot"]})
+        .withColumns({field: F.col(name)[field] for field in ("shard", "slot", "divided")})
         .drop(name)
     )
 
@@ -78,33 +93,36 @@ def write_shards(sharded: DataFrame, path: str) -> None:
 
 
 def _sortable(number: Column) -> Column:
-    """Sixteen characters that sort as the 64-bit ``number`` does."""
-    return F.lpad(F.hex(number.bitwiseXOR(F.lit(-(2**63)))), 16, "0")
+    """Characters that sort as the 64-bit ``number`` does."""
+    return F.lpad(F.hex(number.bitwiseXOR(F.lit(-(2**63)))), KEY_CHARACTERS, "0")
 
 
-def _with_divisible_keys(rows: DataFrame, limit: float) -> tuple[DataFrame, DataFrame]:
-    """Lengthen the keys that several rows share beyond ``limit``, and give each key's totals.
+def _measure_keys(rows: DataFrame, limit: float) -> tuple[DataFrame, list[Row]]:
+    """Each key's totals, and those that exceed ``limit``: fewer than ``MAX_RANGES`` can."""
+    totals = [F.sum("size").alias("size"), F.count("*").alias("rows")]
+    keys = stage(rows.groupBy("key").agg(*totals))
+    return keys, keys.where(F.col("size") > limit).collect()
 
-    Fewer than ``MAX_RANGES`` keys can be that heavy, so they may be collected.
-    """
-    tiebreaks, totals = ["id", "copy"], [F.sum("size").alias("size"), F.count("*").alias("rows")]
-    while True:
-        keys = stage(rows.groupBy("key").agg(*totals))
-        heavy = keys.where((F.col("size") > limit) & (F.col("rows") > 1)).collect()
-        if not heavy:
-            return rows, keys
-        longer = F.concat("key", _sortable(F.col(tiebreaks.pop(0))))
-        is_heavy = F.col("key").isin([found.key for found in heavy])
-        rows = rows.withColumn("key", F.when(is_heavy, longer).otherwise(F.col("key")))
+
+def _place_heavy_groups(
+    heavy: Iterable[Row], n_shards: int, mean: float, tolerance: float
+) -> dict[str, int]:
+    """The shard of each group that stays whole: the largest first, each in the emptiest shard."""
+    loads, homes = [(0, shard) for shard in range(n_shards)], {}
+    for key, size, n_rows in sorted(heavy, key=lambda group: (-group.size, group.key)):
+        load, shard = loads[0]
+        if n_rows == 1 or size <= min((1 + tolerance) * mean, (1 + MAX_OVERLOAD) * mean - load):
+            homes[key] = shard
+            heapq.heapreplace(loads, (load + size, shard))
+    return homes
 
 
-def _balanced_ranges(keys: DataFrame, limit: float) -> list[Row]:
-    """Consecutive ranges that each weigh at most ``limit``, or else hold a single key.
+def _balanced_ranges(keys: DataFrame, limit: float, splitters: list[str]) -> list[Row]:
+    """Add ``splitters`` until each range weighs at most ``limit``, or else holds a single key.
 
     A sample has about ``DRAWS_PER_RANGE * MAX_RANGES`` keys at most, whatever the input.
     """
     bytes_per_draw = limit / DRAWS_PER_RANGE
-    splitters: list[str] = []
     to_divide = keys
     while True:
         draw = F.pmod(F.xxhash64("key", F.lit(len(splitters))), F.lit(2**40)) / 2**40
@@ -150,15 +168,28 @@ def _range_of(splitters: Sequence[str]) -> Column:
     return F.aggregate(_constant(strides, "int"), F.lit(0), advance)
 
 
-def _deal(ranges: Sequence[Row], n_shards: int) -> tuple[list[int], list[int]]:
-    """The shard in which each range's middle byte lies, and the range's first slot there."""
-    ends = list(accumulate(r.size for r in ranges))
-    shards = [
-        (2 * end - r.size) * n_shards // (2 * ends[-1]) for r, end in zip(ranges, ends, strict=True)
-    ]
-    first_slots: list[int] = []
-    for _, members in groupby(zip(shards, ranges, strict=True), key=lambda member: member[0]):
-        first_slots += list(accumulate((r.rows for _, r in members), initial=0))[:-1]
+def _deal(
+    ranges: Sequence[Row], n_shards: int, homes: Mapping[str, int]
+) -> tuple[list[int], list[int]]:
+    """Each range's shard, and its first slot there.
+
+    The ranges without a home fill the shards to one level, and go where their middle byte falls.
+    """
+    shards, loads = [homes.get(r.least[:KEY_CHARACTERS]) for r in ranges], [0] * n_shards
+    for r, shard in zip(ranges, shards, strict=True):
+        if shard is not None:
+            loads[shard] += r.size
+    loose = sum(r.size for r in ranges) - sum(loads)
+    level = min((loose + load) / n for n, load in enumerate(accumulate(sorted(loads)), 1))
+    borders = list(accumulate(max(level - load, 0) for load in loads[:-1]))
+
+    first_slots, n_rows, poured = [], [0] * n_shards, 0
+    for number, r in enumerate(ranges):
+        if shards[number] is None:
+            shards[number] = bisect_right(borders, poured + r.size / 2)
+            poured += r.size
+        first_slots.append(n_rows[shards[number]])
+        n_rows[shards[number]] += r.rows
     return shards, first_slots
 
 

@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from rootzone.llm import sharding
 from rootzone.llm.sharding import shard_documents, write_shards
@@ -53,6 +54,38 @@ def test_heavy_groups_are_divided_and_light_ones_stay_together(spark):
     for text, shard in bag(sharded, "text", "shard"):
         homes[text].add(shard)
     assert {text for text, found in homes.items() if len(found) > 1} == {"many ids", "only one id"}
+    assert bag(sharded.where("divided"), "text") == {("many ids",): 3000, ("only one id",): 3000}
+
+
+@pytest.mark.parametrize("n_singles", [0, 4000])
+def test_groups_of_a_good_part_of_a_shard_stay_whole(spark, n_singles):
+    rows = [(n, f"copy {n % 40:04}") for n in range(40 * 51)]
+    rows += [(-n, f"lone {n:04}") for n in range(n_singles)]
+    sharded = shard_documents(made_up.documents(spark, rows), 16)
+    assert len(bag(sharded, "text", "shard")) == 40 + n_singles
+    assert sharded.where("divided").isEmpty()
+    if n_singles:
+        assert_sound(sharded, rows, 16)
+
+
+@pytest.mark.parametrize(
+    ("groups", "n_singles", "n_divided"), [([505], 495, 0), ([506], 494, 1), ([300] * 3, 0, 1)]
+)
+def test_a_group_is_divided_only_if_no_shard_can_take_it(spark, groups, n_singles, n_divided):
+    texts = [f"copy {group:04}" for group, size in enumerate(groups) for _ in range(size)]
+    rows = list(enumerate(texts + [f"lone {n:04}" for n in range(n_singles)]))
+    sharded = shard_documents(made_up.documents(spark, rows), 2)
+    assert_sound(sharded, rows, 2)
+    assert len(bag(sharded, "text", "shard")) == len(groups) + n_singles + n_divided
+    assert len(bag(sharded.where("divided"), "text")) == n_divided
+
+
+def test_small_groups_are_sorted_by_hash_and_cut_near_the_even_places(spark):
+    docs = made_up.documents(spark, [(n, f"text {n % 3000:04}") for n in range(6000)])
+    placed = shard_documents(docs.withColumn("hash", F.xxhash64("text")), 3).collect()
+    in_order = sorted(placed, key=lambda row: (row.hash, row.doc_id))
+    assert in_order == sorted(placed, key=lambda row: (row.shard, row.slot))
+    assert sum(row.shard != place // 2000 for place, row in enumerate(in_order)) <= 20
 
 
 @pytest.mark.parametrize("rows", [[], [(1, None)], [(1, "a"), (1, "a"), (2, "b" * 10**6)]])
