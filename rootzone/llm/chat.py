@@ -32,21 +32,25 @@ _ORDER = ["unnumbered", "turn", "role", "text"]
 
 
 def format_conversations(
-    turns: DataFrame, trained_roles: Sequence[str] = ("assistant",), max_turns: int = 10_000
+    turns: DataFrame,
+    trained_roles: Sequence[str] = ("assistant",),
+    max_turns: int = 10_000,
+    max_bytes: int = 2**24,
 ) -> DataFrame:
     """Render rows of ``conv_id``, ``turn``, ``role`` and ``text`` as one row per conversation.
 
     Gives ``conv_id``, the ``formatted`` text, the ``loss_mask`` as the ``start`` (from 0) and
     ``length`` in UTF-8 bytes of each text of a trained role, and the number ``n_escaped`` of turns
-    that needed escaping. A conversation of over ``max_turns`` turns is not ``is_whole``: it gets a
-    row for each ``part``, numbered from 0, so that no task has to hold all of it.
+    that needed escaping. A conversation of over ``max_turns`` turns or ``max_bytes`` of text is not
+    ``is_whole``: it gets a row for each ``part``, named by the number of turns before it, so that
+    no task has to hold all of it. Only its last turn can take a part beyond ``max_bytes``.
 
     A null role or text is empty. Turns without a number come last, ties go by role and then text,
     and repeated rows are repeated turns. The rows without a ``conv_id`` form one conversation.
     Bytes that are not UTF-8 become the replacement character.
     """
-    if max_turns < 1:
-        raise ValueError(f"max_turns must be positive, not {max_turns}")
+    if min(max_turns, max_bytes) < 1:
+        raise ValueError("max_turns and max_bytes must be positive")
     rows = turns.select(
         "conv_id",
         F.col("turn").isNull().alias("unnumbered"),
@@ -54,15 +58,21 @@ def format_conversations(
         F.make_valid_utf8(F.coalesce(F.col("role"), F.lit(""))).alias("role"),
         F.make_valid_utf8(whole_text()).alias("text"),
     )
-    sizes = rows.groupBy("conv_id").count()
-    too_long = stage(sizes.where(F.col("count") > max_turns).select("conv_id"))
+    size = F.octet_length("text")
+    beyond = ((F.count("*") > max_turns) | (F.sum(size) > max_bytes)).alias("beyond")
+    too_long = stage(rows.groupBy("conv_id").agg(beyond).where("beyond").select("conv_id"))
     in_one_part = {"part": F.lit(0).cast("long"), "is_whole": F.lit(True)}
     if too_long.isEmpty():
         return _assemble(rows, ["conv_id"], trained_roles).withColumns(in_one_part)
 
     short, long = separate(rows, too_long, ["conv_id"])
     numbered = number_by_ranges(long, ["conv_id"], _ORDER, "place")
-    parts = numbered.withColumn("part", F.floor(F.col("place") / max_turns))
+    in_stretch = Window.partitionBy("conv_id", "stretch").orderBy("place")
+    parts = (
+        numbered.withColumn("stretch", F.floor(F.col("place") / max_turns))
+        .withColumn("piece", F.floor((F.sum(size).over(in_stretch) - size) / max_bytes))
+        .withColumn("part", F.min("place").over(Window.partitionBy("conv_id", "stretch", "piece")))
+    )
     return stack(
         _assemble(short, ["conv_id"], trained_roles).withColumns(in_one_part),
         _assemble(parts, ["conv_id", "part"], trained_roles).withColumn("is_whole", F.lit(False)),

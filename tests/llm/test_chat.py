@@ -73,6 +73,18 @@ def test_a_huge_conversation_is_cut_into_parts(strained):
     assert [text for part in parts for text in part.trained] == list(map(str, range(100)))
 
 
+def test_a_conversation_of_few_but_long_turns_is_cut_too(table):
+    rows = [(conv, n, "assistant", f"{n}" + "é" * 12) for conv in (4, 9) for n in range(conv)]
+    parts = read_back(chat.format_conversations(table(TURNS, *rows), max_bytes=100)).collect()
+    assert [(part.part, len(part.turns), part.is_whole) for part in parts] == [
+        (0, 4, True),
+        (0, 4, False),
+        (4, 4, False),
+        (8, 1, False),
+    ]
+    assert [text for part in parts for text in part.trained] == [row[3] for row in rows]
+
+
 def test_the_digests_of_a_divided_conversation_cover_all_of_it(table):
     texts = {1: [f"<|{number}" for number in range(25_000)], 2: ["short"]}
     rows = [(c, n, "assistant", text) for c in texts for n, text in enumerate(texts[c])]
