@@ -53,10 +53,15 @@ def drop_benchmark_quotes(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add ``token_ids``, ``n_tokens``, and whether decoding is ``lossless``. Null has no tokens."""
-    coded = bpe.round_trip(docs, bpe.load_vocabulary(spark))
-    return coded.withColumns(
-        {"n_tokens": F.size("token_ids").cast("long"), "lossless": F.col("decoded") == text_bytes()}
-    ).drop("decoded")
+    row, vocabulary = spare_name(docs, "row"), bpe.load_vocabulary(spark)
+    coded = bpe.round_trip(docs.select("text", F.struct("*").alias(row)), vocabulary)
+    encoded = (
+        F.col(row)
+        .withField("token_ids", F.col("token_ids"))
+        .withField("n_tokens", F.size("token_ids").cast("long"))
+        .withField("lossless", F.col("decoded") == text_bytes())
+    )
+    return coded.select(encoded.alias(row)).select(f"{row}.*")
 
 
 STAGES = [
