@@ -16,19 +16,12 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rootzone.llm.batches import pack, run_starts, text_slices, unpack, whole_groups
 from rootzone.llm.components import least_reachable
-from rootzone.llm.corpus import (
-    IDENTITY,
-    identified_texts,
-    identity,
-    spare_name,
-    text_bytes,
-    without,
-)
+from rootzone.llm.corpus import IDENTITY, identified_texts, identity, keep_once, text_bytes
 from rootzone.llm.minhash import MinHash, index_entries, merge_linked, shingle_sets, signatures_of
 from rootzone.llm.staging import group_limit, stage, staged
 from rootzone.operators.skew import join_null_safe, join_totals, scatter
@@ -65,11 +58,8 @@ def drop_near_duplicates(docs: DataFrame, scheme: MinHash = MinHash()) -> DataFr
 
     It is the row with the least id. If that id or the whole row is repeated, still only one stays.
     """
-    dropped = _keepers(docs, scheme).where("id != keeper.id OR text_hash != keeper.text_hash")
-    copy = spare_name(docs, "copy")
-    copies = Window.partitionBy(*identity()).orderBy(F.xxhash64(F.struct("*").cast("string")))
-    numbered = without(docs, dropped).withColumn(copy, F.row_number().over(copies))
-    return numbered.where(F.col(copy) == 1).drop(copy)
+    kept = F.expr("id = keeper.id AND text_hash = keeper.text_hash")
+    return keep_once(docs, _keepers(docs, scheme).withColumn("kept", kept))
 
 
 @staged

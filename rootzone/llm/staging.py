@@ -14,7 +14,12 @@ ROWS_WORTH_A_TASK = 128
 
 
 def stage(df: DataFrame) -> DataFrame:
-    """Store ``df`` in the shared folder, and have Spark free the shuffle files that made it."""
+    """Store ``df`` in the shared folder, and have Spark free the shuffle files that made it.
+
+    Freeing is a setting of the session, so meanwhile it also holds for queries on its other
+    threads. They stay right, but one that is run twice shuffles twice. Where that matters, give
+    them a session of their own.
+    """
     conf = df.sparkSession.conf
     before = conf.get(SHUFFLE_CLEANUP_SETTING)
     if before == "true":

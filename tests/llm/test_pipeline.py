@@ -1,6 +1,7 @@
 """The stages from raw documents to token ids, together and one by one."""
 
 import random
+from collections import Counter
 
 import pytest
 
@@ -8,6 +9,7 @@ import corpus_pipeline
 from rootzone.llm import bpe
 from rootzone.workspace import literal_table, materialize
 from tests.llm import made_up
+from tests.llm.brute_force import bag
 
 pytestmark = pytest.mark.whole_job
 
@@ -50,12 +52,33 @@ def test_planted_faults_go_and_clean_documents_stay_as_they_are(spark, data_dir)
         assert row.lossless and row.decoded == row.text.encode()
 
 
+LONG = (5000, made_up.prose(_rng, 60_000))
+ODD_ROWS = [*made_up.odd_rows(1, CLEAN[0]), LONG]
+SECOND_ID = 2 + len(made_up.ODD_TEXTS)
+
+
+def all_but(*ids: int | None) -> list[tuple]:
+    """The odd rows without those that have one of these ids and any text."""
+    return [row for row in ODD_ROWS if row[0] not in ids or row[1] is None]
+
+
+# Ids 11 and 12 repeat one word, and the texts from the fourth on have words to be copies of.
+SURVIVORS = {
+    "quality_rules": [(1, CLEAN[0]), (None, CLEAN[0])] * 2 + [LONG],
+    "minhash_near_dedup": set(all_but(None, 12, *range(SECOND_ID + 3, SECOND_ID + 11))),
+    "suffix_array_dedup": all_but(None, 12, SECOND_ID + 9, SECOND_ID + 10),
+    "benchmark_decontamination": ODD_ROWS,
+    "byte_level_bpe": ODD_ROWS,
+}
+
+
 @pytest.mark.parametrize(("name", "apply_stage"), corpus_pipeline.STAGES)
 def test_a_stage_copes_with_odd_rows_and_with_none(spark, data_dir, name, apply_stage):
-    docs = made_up.with_clashing_columns(documents(spark, made_up.odd_rows(1, CLEAN[0])))
+    docs = made_up.with_clashing_columns(documents(spark, ODD_ROWS))
     result = materialize(apply_stage(spark, docs, data_dir))
     made_up.assert_clashing_columns_kept(result)
     is_last = name == corpus_pipeline.STAGES[-1][0]
     assert (result.dtypes[: len(docs.columns)] if is_last else result.dtypes) == docs.dtypes
-    assert CLEAN[0] in [row.text for row in result.where("doc_id = 1").collect()]
+    assert bag(result, "doc_id", "text") == Counter(SURVIVORS[name])
+    assert not is_last or result.where("NOT lossless").isEmpty()
     assert apply_stage(spark, docs.limit(0), data_dir).collect() == []
