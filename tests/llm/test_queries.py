@@ -2,16 +2,19 @@
 
 import hashlib
 import re
-from collections import Counter
+import zlib
+from collections import Counter, defaultdict
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pytest
 
-from rootzone.llm import plain_sql, queries, staging
+from rootzone.llm import bpe, plain_sql, queries, staging
 from tests.compare import assert_same_rows
 from tests.llm import brute_force
-from tests.llm.brute_force import bag
+from tests.llm.brute_force import bag, digest
+from tests.llm.test_bpe import expected_ids
 
 pytestmark = pytest.mark.whole_job
 
@@ -29,10 +32,6 @@ def rows(sample):
     return sample.sql("SELECT doc_id, text FROM documents").fetchall()
 
 
-def digest(text: str) -> str:
-    return hashlib.sha256(text.encode()).hexdigest()
-
-
 @pytest.mark.parametrize("name", plain_sql.statements())
 def test_query_returns_what_its_sql_states(spark, sample, sample_dir, name):
     expected = pa.table(sample.sql(plain_sql.statements()[name]))
@@ -53,14 +52,81 @@ def test_benchmark_contamination(spark, sample, sample_dir, rows):
     )
 
 
-def test_tokens_decode_to_the_text(spark, sample_dir, rows):
-    found = bag(queries.token_round_trip(spark, sample_dir), "doc_id", "decoded_sha256")
-    assert found == Counter((doc_id, digest(text)) for doc_id, text in rows)
+def test_phrase_removals(spark, sample_dir, rows):
+    assert bag(queries.phrase_removals(spark, sample_dir)) == Counter(
+        (*counts, digest(" ".join(kept))) for *counts, kept in brute_force.without_repeats(rows, 50)
+    )
+
+
+def test_near_duplicate_components(spark, sample_dir, rows):
+    assert bag(queries.near_duplicate_components(spark, sample_dir)) == brute_force.components(rows)
+
+
+def test_exact_duplicate_groups(spark, sample_dir, rows):
+    assert bag(queries.exact_duplicate_groups(spark, sample_dir)) == brute_force.exact_groups(rows)
+
+
+def test_benchmark_rankings(spark, sample, sample_dir, rows):
+    items = sample.sql("SELECT item_id, text FROM benchmark").fetchall()
+    assert bag(queries.benchmark_rankings(spark, sample_dir)) == brute_force.rankings(rows, items)
+
+
+def test_url_verdicts(spark, sample, sample_dir):
+    pages = sample.sql("SELECT page_id, url FROM pages").fetchall()
+    assert bag(queries.url_verdicts(spark, sample_dir)) == Counter(
+        (page_id, *brute_force.url_verdict(url, queries.URL_RULES)) for page_id, url in pages
+    )
+
+
+def test_token_round_trip(spark, sample_dir, rows):
+    expected = dict(expected_ids(rows, bpe.load_vocabulary(spark)).keys())
+    packed = {doc_id: np.array(ids, "<u4").tobytes() for doc_id, ids in expected.items()}
+    assert bag(queries.token_round_trip(spark, sample_dir)) == Counter(
+        (doc_id, len(expected[doc_id]), hashlib.sha256(packed[doc_id]).hexdigest(), digest(text))
+        for doc_id, text in rows
+    )
+
+
+def test_document_shards(spark, sample_dir, rows):
+    found, shards = queries.document_shards(spark, sample_dir).collect(), defaultdict(list)
+    assert Counter((*row[:4], row.grown_shard) for row in found) == Counter(
+        (doc_id, len(text.encode()) + 1, zlib.crc32(text.encode()), "bytes", None)
+        for doc_id, text in rows
+    )
+    for row in found:
+        shards[row.shard].append(row)
+    assert sorted(shards) == list(range(16))
+    assert len({(row.text_crc32, row.shard) for row in found}) == len({text for _, text in rows})
+    for own in shards.values():
+        assert sorted(row.slot for row in own) == list(range(len(own)))
+        assert 16 * sum(row.size for row in own) == pytest.approx(sum(r.size for r in found), 0.01)
+
+
+def test_chat_digests(spark, sample_dir):
+    turns, talks = queries.read_table(spark, sample_dir, "conversations"), defaultdict(list)
+    for row in turns.sort("turn").collect():
+        talks[row.conv_id].append((row.role, row.text))
 
+    def described(conv_id: int, talk: list[tuple[str, str]]) -> tuple:
+        lines = "".join(f"{role}\n{text}\n" for role, text in talk)
+        loss = "".join(text for role, text in talk if role == "assistant")
+        n_chars = len(lines) + len(talk) * len("<|im_start|><|im_end|>")
+        return conv_id, len(talk), digest(lines), len(loss), digest(loss), n_chars, 0
 
-def test_outliers_agree_with_labels_that_the_rules_never_saw(spark, sample, sample_dir):
+    assert bag(queries.chat_digests(turns)) == Counter(described(*talk) for talk in talks.items())
+
+
+def test_quality_verdicts_agree_with_labels_that_the_rules_never_saw(
+    spark, sample, sample_dir, rows
+):
     labels = dict(sample.sql("SELECT doc_id, quality FROM labels").fetchall())
-    judged = queries.quality_verdicts(spark, sample_dir).where("NOT base_failed").collect()
+    found = queries.quality_verdicts(spark, sample_dir).collect()
+    assert Counter(row[:7] for row in found) == Counter(
+        (doc_id, *brute_force.base_statistics(text)) for doc_id, text in rows
+    )
+    # The root of the tabulated chi-square quantile for six features and a chance of 0.00001.
+    assert all(row.kept == (not row.base_failed and row.distance <= 5.7539) for row in found)
+    judged = [row for row in found if not row.base_failed]
     good, bad = ([r.kept for r in judged if labels.get(r.doc_id) == label] for label in (1, 0))
     assert sum(good) >= 0.99 * len(good) and sum(bad) <= 0.1 * len(bad)
 
