@@ -2,7 +2,8 @@
 
 The index is partitioned by document: a few megabytes of text form a *segment*, in which each term
 has one sorted list of positions. So no list is long, however common its term, and building the
-index needs no shuffle. A search sends each phrase only to the segments that have its rarest term.
+index needs no shuffle. A search sends a phrase only to the segments that may hold it (see
+``routing``), and fetches a position list only where such a phrase needs it.
 """
 
 from collections.abc import Iterator
@@ -17,9 +18,10 @@ from pyspark.sql import functions as F
 
 from rootzone.llm.batches import even_ranges, offsets_of, pack, spread, text_slices, unpack
 from rootzone.llm.corpus import IDENTITY, identity, lower_ascii, text_bytes
+from rootzone.llm.routing import packed_clues, route
 from rootzone.llm.staging import stage, staged
 from rootzone.llm.words import LETTERS_AND_DIGITS, Words
-from rootzone.operators.skew import join_null_safe
+from rootzone.operators.skew import join_totals
 
 TERM = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
@@ -27,11 +29,11 @@ SEGMENT_BYTES = 2**23
 PHRASES_PER_BLOCK = 100_000
 CANDIDATES_AT_ONCE = 500_000
 
-# The empty term stands at the position before each document, and its row lists the documents.
+# The empty term stands at the position before each document, and its row describes the segment.
 BOUNDARY = b""
 
 _POSTINGS = (
-    "segment long, term binary, frequency long, gaps binary,"
+    "segment long, term binary, frequency long, gaps binary, clues binary,"
     " documents array<struct<doc_id long, id long, text_hash long, n_words long>>"
 )
 _MATCHES = "segment long, document long, label string, start long, stop long, exact boolean"
@@ -98,6 +100,7 @@ def _index_segment(segment: int, batch: pa.RecordBatch) -> pa.RecordBatch:
             "term": terms,
             "frequency": frequencies,
             "gaps": pack(gaps.astype("<u4"), offsets),
+            "clues": pa.concat_arrays([packed_clues(words), pa.nulls(len(terms) - 1, pa.binary())]),
             "documents": pa.ListArray.from_arrays(only_first, rows.to_struct_array()),
         }
     )
@@ -106,28 +109,26 @@ def _index_segment(segment: int, batch: pa.RecordBatch) -> pa.RecordBatch:
 @staged
 def _search(postings: DataFrame, phrases: DataFrame, slop: int) -> DataFrame:
     typed = phrases.select(F.col("label").cast("string"), F.col("terms").cast("array<binary>"))
-    phrases = stage(typed.where(F.size("terms") > 0).distinct())
-    blocks = phrases.count() // PHRASES_PER_BLOCK + 1
-    uses = phrases.withColumn("block", F.pmod(F.xxhash64("label", "terms"), F.lit(blocks)))
-    each_term = F.explode(F.array_append("terms", F.lit(BOUNDARY))).alias("term")
-    needed = stage(uses.select("block", each_term).distinct())
-    lists = stage(postings.drop("documents").join(needed, "term"))
-
-    frequencies = lists.groupBy("block", "term").agg(F.sum("frequency").alias("frequency"))
-    used_terms = uses.withColumn("term", F.explode("terms"))
-    by_rarest = (
-        join_null_safe(used_terms, frequencies, ["block", "term"], "left")
-        .groupBy("block", "label", "terms")
-        .agg(F.min(F.struct(F.zeroifnull("frequency"), "term"))["term"].alias("term"))
+    distinct = typed.where(F.size("terms") > 0).distinct()
+    phrases = stage(distinct.withColumn("phrase", F.monotonically_increasing_id()))
+    routes = route(phrases, postings.where(F.isnotnull("clues")).select("segment", "clues"), slop)
+    blocks = routes.groupBy("segment").agg(F.ceil(F.count("*") / PHRASES_PER_BLOCK).alias("blocks"))
+    routed = stage(
+        join_totals(routes, blocks, ["segment"])
+        .join(phrases, "phrase")
+        .select("segment", F.pmod(F.xxhash64("phrase"), "blocks").alias("block"), "label", "terms")
     )
-    routed = by_rarest.join(lists.select("block", "term", "segment"), ["block", "term"])
+    each_term = F.explode(F.array_append("terms", F.lit(BOUNDARY))).alias("term")
+    needed = stage(routed.select("segment", "block", each_term).distinct())
+    # The terms alone are few, so they rule out most lists before any has to move.
+    lists = postings.join(stage(needed.select("term").distinct()), "term", "left_semi")
+    lists = lists.join(needed, ["segment", "term"])
 
     def search_segment(asked: pa.Table, held: pa.Table) -> pa.Table:
         return _matches(asked, held, slop)
 
     return (
-        routed.select("segment", "block", "label", "terms")
-        .groupBy("segment", "block")
+        routed.groupBy("segment", "block")
         .cogroup(lists.select("segment", "block", "term", "gaps").groupBy("segment", "block"))
         .applyInArrow(search_segment, _MATCHES)
     )

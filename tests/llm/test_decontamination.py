@@ -5,7 +5,7 @@ from collections import Counter
 
 import pytest
 
-from rootzone.llm import inverted_index
+from rootzone.llm import inverted_index, routing
 from rootzone.llm.decontamination import drop_contaminated, find_contamination
 from rootzone.llm.inverted_index import InvertedIndex
 from rootzone.workspace import literal_table
@@ -73,6 +73,18 @@ def test_a_stored_index_tells_quotes_from_near_quotes(spark, table, tmp_path):
     ]
 
 
+def test_a_phrase_of_common_words_goes_only_where_its_pairs_are(spark, table, small_segments):
+    rng, vocabulary = random.Random(0), [f"w{number}" for number in range(100)]
+    texts = [rng.choices(vocabulary, k=500) for _ in range(30)]
+    docs = made_up.documents(spark, [*enumerate(map(" ".join, texts))])
+    postings = InvertedIndex.build(docs).postings
+    phrases = [texts[0][:10], texts[1][:3] + texts[1][4:8] + texts[1][9:12]]
+    phrases += [rng.choices(vocabulary, k=10) for _ in range(300)]
+    asked = table("phrase long, terms array<binary>", *enumerate(phrases))
+    routes = routing.route(asked, postings.where("clues IS NOT NULL"), slop=2)
+    assert bag(routes, "phrase") == {(0,): 1, (1,): 1}
+
+
 def test_only_contaminated_rows_are_dropped(spark, table):
     clean = [(1, "a c"), (None, "b"), (2, None), (2, None)]
     docs = made_up.documents(spark, [(1, "x a b"), (None, "a b"), *clean])
