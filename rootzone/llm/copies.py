@@ -8,6 +8,7 @@ copy with scattered edits stays alike, and a text that adds its own words to a p
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rootzone.llm.bloom import perhaps_wanted
 from rootzone.llm.corpus import WORD, identity, let, whole_text
 from rootzone.llm.staging import group_limit, stage, staged
 from rootzone.operators.skew import join_totals, shuffle_partitions
@@ -17,8 +18,6 @@ BAND_HASHES = 2
 LEAST_HASHES = 64
 ALIKE_PERCENT = 80
 
-TEXTS_PER_FILTER_WORD = 4
-MOST_FILTER_WORDS = 2**21
 NOMINEES_PER_SALT = 10_000
 
 
@@ -65,15 +64,8 @@ def _pair_sets(nominated: DataFrame, docs: DataFrame) -> DataFrame:
     wanted = stage(
         roles.groupBy(F.col("col").alias("text_hash")).agg((F.max("pos") > 0).alias("represents"))
     )
-    n_words = min(wanted.count() // TEXTS_PER_FILTER_WORD + 1, MOST_FILTER_WORDS)
-    word = F.pmod("text_hash", F.lit(n_words)).alias("word")
-    bits = F.expr(" | ".join(f"shiftleft(1L, int(text_hash >> {n}))" for n in (40, 46, 52, 58)))
-    bloom = wanted.groupBy(word).agg(F.bit_or(bits).alias("set_bits"))
     return (
-        docs.select(*identity(), "text")
-        .select("*", word)
-        .join(F.broadcast(bloom), "word")
-        .where(bits.bitwiseAND(F.col("set_bits")) == bits)
+        perhaps_wanted(docs.select(*identity(), "text"), wanted, "text_hash")
         .groupBy("text_hash")
         .agg(F.first(_word_pairs(whole_text())).alias("pairs"))
         .join(wanted, "text_hash")

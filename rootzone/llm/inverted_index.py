@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rootzone.llm.batches import even_ranges, offsets_of, pack, spread, text_slices, unpack
+from rootzone.llm.bloom import perhaps_wanted
 from rootzone.llm.corpus import IDENTITY, identity, lower_ascii, text_bytes
 from rootzone.llm.routing import packed_clues, route
 from rootzone.llm.staging import stage, staged
@@ -119,11 +120,10 @@ def _search(postings: DataFrame, phrases: DataFrame, slop: int) -> DataFrame:
         .select("segment", F.pmod(F.xxhash64("phrase"), "blocks").alias("block"), "label", "terms")
     )
     each_term = F.explode(F.array_append("terms", F.lit(BOUNDARY))).alias("term")
-    needed = stage(routed.select("segment", "block", each_term).distinct())
-    # The terms alone are few, so they rule out most lists before any has to move.
-    lists = postings.join(stage(needed.select("term").distinct()), "term", "left_semi")
-    lists = lists.join(needed, ["segment", "term"])
-
+    list_hash = F.xxhash64("segment", "term").alias("list_hash")
+    needed = stage(routed.select("segment", each_term).select(list_hash).distinct())
+    lists = perhaps_wanted(postings.select("*", list_hash), needed, "list_hash")
+    lists = lists.join(stage(routed.select("segment", "block").distinct()), "segment")
     def search_segment(asked: pa.Table, held: pa.Table) -> pa.Table:
         return _matches(asked, held, slop)
 

@@ -8,8 +8,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from rootzone.llm import bloom, quality, robust_covariance
 from rootzone.llm import copies as copy_search
-from rootzone.llm import quality, robust_covariance
 from rootzone.llm.quality import drop_low_quality, judge_quality
 from tests.llm import brute_force, made_up
 from tests.llm.brute_force import bag
@@ -134,7 +134,7 @@ def test_a_saturated_filter_and_salted_representatives_find_the_same_copies(tabl
         F.lit(200).alias("n_words"),
         F.array(F.greatest(F.floor(F.col("doc_id") / 2), F.lit(44))).alias("bands"),
     )
-    monkeypatch.setattr(copy_search, "MOST_FILTER_WORDS", 1)
+    monkeypatch.setattr(bloom, "MOST_WORDS", 1)
     monkeypatch.setattr(copy_search, "NOMINEES_PER_SALT", 10)
     assert copy_search.near_copies(members.limit(110), docs).count() == 89
 
