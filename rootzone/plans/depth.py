@@ -19,6 +19,7 @@ from rootzone.operators.joins import collapse_repeats
 from rootzone.operators.ordering import position
 from rootzone.operators.reshape import level_column, pivot_levels
 from rootzone.operators.retention import CURVE, HAS_CURVE, sites_without_curve, to_water_content
+from rootzone.operators.skew import is_broadcast_size
 from rootzone.options import Options
 from rootzone.plans import pears
 from rootzone.plans.panel import Panel
@@ -229,8 +230,12 @@ def build_panel(catalog: Catalog, options: DepthOptions) -> Panel:
 def convert_panel(
     panel: Panel, catalog: Catalog, columns: Sequence[str], conversion: WaterContent
 ) -> Panel:
-    """The panel with ``columns`` as water content. Filled values are converted like any other."""
-    curves = conversion.table(catalog)
+    """The panel with ``columns`` as water content. Filled values are converted like any other.
+
+    Rows are converted as they are read. They are stored again only if the curves are too many to
+    broadcast, since every reader would then shuffle the panel anew.
+    """
+    curves = conversion.table(catalog).select(conversion.site, CURVE)
     lacking, n_lacking = quality.report_violations(
         sites_without_curve(panel.rows, curves, conversion.site),
         "orchards without usable soil parameters",
@@ -239,7 +244,7 @@ def convert_panel(
     rows = to_water_content(panel.rows, curves, conversion.site, columns).drop(HAS_CURVE)
     return replace(
         panel,
-        rows=materialize(rows),
+        rows=rows if is_broadcast_size(curves) else materialize(rows),
         counts={**panel.counts, "orchards_without_curve": n_lacking},
         findings={**panel.findings, "orchards_without_curve": lacking},
     )

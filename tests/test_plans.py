@@ -6,9 +6,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from rootzone.plans import depth
+from rootzone.plans.panel import Panel
 from rootzone.queries.index import all_queries
 from rootzone.sources.catalog import Catalog
 from rootzone.sources.schemas import PROBE_COLUMNS
+from rootzone.workspace import materialize
+from tests.compare import assert_same_rows
 
 QUERIES = all_queries()
 
@@ -47,6 +50,21 @@ def test_rules_pivot_and_blackout_share_one_partitioning(spark, sample_dir):
     assert last_stage.count("Window [") == 2
 
 
+def test_a_converted_panel_is_stored_again_only_to_save_its_readers_a_shuffle(
+    spark, strained, awkward_dir
+):
+    converted = []
+    for session, reads_original in ((spark, True), (strained, False)):
+        catalog = Catalog.from_parquet(session, awkward_dir)
+        plots = catalog.table("plot").select("plot_id", "orchard_id", F.lit(-30.0).alias("kpa"))
+        panel = Panel(materialize(plots), ("plot_id",))
+        rows = depth.convert_panel(panel, catalog, ["kpa"], depth.WaterContent()).rows
+        assert (set(panel.rows.inputFiles()) <= set(rows.inputFiles())) == reads_original
+        assert "partitioning" not in plan_of(rows)
+        converted.append(rows)
+    assert_same_rows(*converted)
+
+
 def test_readings_meet_reduced_weather_and_are_hashed_straight_into_bins(strained, awkward_dir):
     plan = plan_of(QUERIES["tree_binned_table"](strained, awkward_dir))
     above_feeds, below = plan.split("Union")
