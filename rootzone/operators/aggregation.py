@@ -31,6 +31,7 @@ _ADDITIVE = {"mean", "sum", "count"}
 _MERGEABLE = {*_ADDITIVE, "min", "max", *_IN_TIME_ORDER}
 
 FUNCTIONS = (*_PLAIN, *_IN_TIME_ORDER)
+NUMERIC_FUNCTIONS = ("mean", "sum", "median", "std", "var")
 
 
 @dataclass(frozen=True)

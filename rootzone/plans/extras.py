@@ -3,17 +3,19 @@
 Their names come from the headers of the files and from the database table. Their cells travel as
 text, in one map for each reading, and shrink to days before anything depends on their types. So
 the feeds are read once, however many such columns there are and however few files have each.
+Bins and single readings need the types beforehand, which takes one pass that shuffles only names.
 """
 
 import re
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rootzone.errors import SourceError
+from rootzone.errors import RecipeError, SourceError
 from rootzone.functions.text import parse_number
+from rootzone.operators.aggregation import NUMERIC_FUNCTIONS, Measure
 from rootzone.operators.cleaning import stack
 from rootzone.plans import oranges
 from rootzone.sources.catalog import Catalog
@@ -32,7 +34,7 @@ _DAY = ["tree_id", "date"]
 
 
 class ExtraColumn(NamedTuple):
-    """An extra column as it is written in the feeds, and as the daily table has it."""
+    """An extra column as it is written in the feeds, and as a table has it."""
 
     column_name: str
     stored_as: str
@@ -64,21 +66,9 @@ def daily_values(catalog: Catalog, lines: DataFrame) -> tuple[DataFrame, set[str
     values in both feeds are numbers. A day then has their ``mean_value``, and otherwise the
     ``last_text``: that of its latest reading with a value, and the greatest of several.
     """
-    stored = catalog.all_columns(_FEED)
-    cells = [
-        part
-        for name in _undeclared(stored)
-        for part in (F.lit(name), F.col("`" + name.replace("`", "``") + "`").cast("string"))
-    ]
-    feeds = [accepted(lines)]
-    if cells:
-        declared = as_declared(stored, _FEED, further=[F.create_map(*cells).alias(EXTRAS)])
-        feeds.append(oranges.sound_probe_rows(without_nan(declared)))
     days = materialize(
-        stack(*feeds)
-        .select("tree_id", "read_at", F.explode(EXTRAS).alias("column_name", "text"))
-        .where(~F.col("text").isin(*MISSING))
-        .withColumns({"date": F.col("read_at").cast("date"), "number": parse_number(F.col("text"))})
+        _values(lines, _database_rows(catalog))
+        .withColumn("date", F.col("read_at").cast("date"))
         .groupBy(*_DAY, "column_name")
         .agg(
             F.count("*").alias("n_values"),
@@ -119,5 +109,65 @@ def widen(days: DataFrame, values: DataFrame, columns: Sequence[ExtraColumn]) ->
     return days.join(values.groupBy(_DAY).agg(*map(own, columns)), _DAY, "left")
 
 
+def typed_readings(
+    catalog: Catalog,
+    lines: DataFrame,
+    treatments: oranges.TreeTreatments,
+    names: Mapping[str, str],
+    measures: Sequence[Measure] = (),
+) -> DataFrame:
+    """Both feeds, with a column for each written one of ``names``, under the name given for it.
+
+    Types are as in :func:`daily_values`, and a reading without a value has null. Fails, with an
+    example, if one of ``measures`` would do arithmetic on a column that holds text.
+    """
+    stored = _database_rows(catalog)
+    wanted = F.col("column_name").isin(*names) & F.isnull("number")
+    examples = _values(lines, stored).where(wanted).groupBy("column_name").agg(F.min("text"))
+    texts = {names[name]: example for name, example in examples.collect()}
+    for measure in measures:
+        if measure.column in texts and measure.function in NUMERIC_FUNCTIONS:
+            raise RecipeError(
+                f"{measure.name} has no {measure.function}, "
+                f"as it holds text such as {texts[measure.column]!r}"
+            )
+
+    def typed(name: str) -> Column:
+        text = F.try_element_at(EXTRAS, F.lit(name))
+        return F.when(~text.isin(*MISSING), text) if names[name] in texts else parse_number(text)
+
+    from_database = (
+        oranges.database_readings(catalog, treatments)
+        if stored is None
+        else oranges.table_readings(stored, treatments, EXTRAS)
+    )
+    readings = stack(from_database, oranges.file_readings(accepted(lines), EXTRAS))
+    return readings.withColumns({names[name]: typed(name) for name in names}).drop(EXTRAS)
+
+
+def _database_rows(catalog: Catalog) -> DataFrame | None:
+    """The sound database readings with their extra cells; None if the table has no such column."""
+    stored = catalog.all_columns(_FEED)
+    cells = [
+        part
+        for name in _undeclared(stored)
+        for part in (F.lit(name), F.col("`" + name.replace("`", "``") + "`").cast("string"))
+    ]
+    if not cells:
+        return None
+    declared = as_declared(stored, _FEED, further=[F.create_map(*cells).alias(EXTRAS)])
+    return oranges.sound_probe_rows(without_nan(declared))
+
+
+def _values(lines: DataFrame, stored: DataFrame | None) -> DataFrame:
+    """A row for each extra cell that has a value, as ``text`` and, if it is one, as ``number``."""
+    feeds = accepted(lines) if stored is None else stack(accepted(lines), stored)
+    return (
+        feeds.select("tree_id", "read_at", F.explode(EXTRAS).alias("column_name", "text"))
+        .where(~F.col("text").isin(*MISSING))
+        .withColumn("number", parse_number(F.col("text")))
+    )
+
+
 def _undeclared(stored: DataFrame) -> list[str]:
     return [name for name in stored.columns if name.lower() not in declared_schema(_FEED).names]

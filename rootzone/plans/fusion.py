@@ -1,7 +1,7 @@
 """The ``fusion`` loader: probes, weather, irrigation and labels, recorded at different rates."""
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from datetime import date, timedelta
 from functools import partial
@@ -63,7 +63,8 @@ class FusionOptions(Options):
     columns; unlisted measures are dropped), or a single reading if the scheme is empty. Such rows
     need all of ``required_weather``. ``look_back`` is the history kept before the first label.
     ``extra_probes`` and ``extra_weather`` name further numeric columns of those sources to keep.
-    With ``undeclared``, a daily panel keeps whatever further columns the probe feeds have.
+    With ``undeclared``, days and single readings keep whatever further columns the probe feeds
+    have, be they numbers or text, and a scheme may list any of them.
     ``by_date`` trims and splits sub-daily rows by their date rather than by their time.
     ``strict`` stops the job if the irrigation join repeats a tree, time and treatment.
     """
@@ -91,13 +92,12 @@ class FusionOptions(Options):
     def check(self) -> None:
         """Fail on a bad width, or on unknown functions or columns."""
         check_width(self.bin_width)
-        known = {*self._source_measures, *HALFHOURLY_WEATHER_COLUMNS, *_JOIN_KEYS}
-        if unknown := sorted({measure.column for measure in self.measures} - known):
-            raise RecipeError(f"The scheme lists unknown columns {unknown}")
+        listed = [measure.column for measure in self.measures]
         if not self.undeclared:
+            self._require_listable(listed)
             self._require_among(self._data_columns)
-        elif self.extra_probes or not self.is_daily:
-            raise RecipeError("undeclared needs daily weather, and leaves no extra_probes to name")
+        elif self.extra_probes:
+            raise RecipeError("undeclared leaves no extra_probes to name")
         if len(set(self._data_columns)) < len(self._data_columns):
             raise RecipeError("An extra measure has the name of another column")
         if not self.series:
@@ -160,14 +160,31 @@ class FusionOptions(Options):
         weather = f"{self.weather}_meteo"
         if self.extra_weather and set(self.extra_weather) - set(catalog.as_stored(weather).columns):
             raise SourceError(f"Table {weather} lacks some of {self.extra_weather}")
-        found = extras.stored_names(catalog, self.taken_names).values() if self.undeclared else ()
+        found = self.undeclared_names(catalog).values()
         self._require_among([*self._data_columns, *found])
         return [SERIES, TIME_INDEX, *self._data_columns, *found]
 
+    def undeclared_names(self, catalog: Catalog) -> dict[str, str]:
+        """The written and stored names of the undeclared columns that the panel keeps."""
+        if not self.undeclared:
+            return {}
+        names = extras.stored_names(catalog, self.taken_names)
+        listed = {measure.column for measure in self.measures}
+        self._require_listable(listed - set(names.values()))
+        if self.is_daily or self.keeps_readings:
+            return names
+        return {written: stored for written, stored in names.items() if stored in listed}
+
     @property
     def taken_names(self) -> list[str]:
-        """The names that an undeclared column cannot have in the dataset."""
-        return [SPLIT, SERIES, TIME_INDEX, "measured_at", *self._data_columns]
+        """The names that an undeclared column cannot have in the dataset, whatever the scheme."""
+        own = [SPLIT, SERIES, TIME_INDEX, "measured_at", *self._data_columns]
+        return own if self.is_daily else [*own, *self._source_measures, *_READING_ORDER]
+
+    def _require_listable(self, listed: Iterable[str]) -> None:
+        known = {*self._source_measures, *HALFHOURLY_WEATHER_COLUMNS, *_JOIN_KEYS}
+        if unknown := sorted(set(listed) - known):
+            raise RecipeError(f"The scheme lists unknown columns {unknown}")
 
     def _require_among(self, columns: Sequence[str]) -> None:
         used = {*self.series, *self.fills, *(() if self.is_daily else self.required_weather)}
@@ -259,13 +276,7 @@ def build_panel(catalog: Catalog, options: FusionOptions, keep_rejects: bool = F
         lambda: staged_records(oranges.irrigation_lines(catalog)),
         lambda: staged_records(oranges.labels(catalog)),
     )
-    readings = stack(
-        oranges.database_readings(catalog, options.treatments, options.extra_probes),
-        oranges.file_readings(accepted(probe_lines)),
-    )
-    rows, grid = _at_grain(readings, catalog, options)
-    if options.undeclared:
-        rows = extras.widen(rows, *extras.find_extras(catalog, probe_lines, options.taken_names))
+    rows, grid = _probe_rows(probe_lines, catalog, options)
     rows = with_labels(rows, labels, grid, attach_labels)
     rows = with_irrigation(rows, irrigation_lines, attach_water)
 
@@ -289,8 +300,36 @@ def build_panel(catalog: Catalog, options: FusionOptions, keep_rejects: bool = F
     )
 
 
+def _probe_rows(
+    lines: DataFrame, catalog: Catalog, options: FusionOptions
+) -> tuple[DataFrame, BinGrid | None]:
+    """Both probe feeds :func:`_at_grain`, with any undeclared columns that the panel keeps."""
+    if not options.is_daily and (names := options.undeclared_names(catalog)):
+        # They travel under numbers, so that a name such as slot cannot disturb the joins.
+        aliases = {stored: f"_extra_{number}" for number, stored in enumerate(names.values())}
+        carried = {written: aliases[stored] for written, stored in names.items()}
+        measures = [
+            aggregation.Measure(aliases.get(m.column, m.column), m.function, m.column)
+            for m in options.measures
+        ]
+        readings = extras.typed_readings(catalog, lines, options.treatments, carried, measures)
+        rows, grid = _at_grain(readings.drop("delivered_at"), catalog, options, measures)
+        return rows.withColumnsRenamed({alias: name for name, alias in aliases.items()}), grid
+    readings = stack(
+        oranges.database_readings(catalog, options.treatments, options.extra_probes),
+        oranges.file_readings(accepted(lines)),
+    )
+    rows, grid = _at_grain(readings, catalog, options, options.measures)
+    if options.undeclared and options.is_daily:
+        rows = extras.widen(rows, *extras.find_extras(catalog, lines, options.taken_names))
+    return rows, grid
+
+
 def _at_grain(
-    readings: DataFrame, catalog: Catalog, options: FusionOptions
+    readings: DataFrame,
+    catalog: Catalog,
+    options: FusionOptions,
+    measures: Sequence[aggregation.Measure],
 ) -> tuple[DataFrame, BinGrid | None]:
     """Readings at the grain that the options ask for, with plots and weather, and their grid."""
     if options.is_daily:
@@ -302,7 +341,7 @@ def _at_grain(
         rows = readings_with_weather(readings_with_plots(readings, catalog), weather)
         return rows, BinGrid(HALF_HOUR)
     grid = BinGrid.fit(readings, ["tree_id"], "slot", options.bin_width)
-    return with_plots(tree_bins(readings, weather, grid, options.measures), catalog), grid
+    return with_plots(tree_bins(readings, weather, grid, measures), catalog), grid
 
 
 def _has_weather(options: FusionOptions) -> Column:

@@ -131,18 +131,22 @@ def database_readings(
 ) -> DataFrame:
     """The database feed, without its bad readings. Those of SQLite never leave the database."""
     sound = catalog.query(lambda own: sound_probe_rows(own.table("vol_water_content", extra)))
-    sound = with_treatment(sound, treatments)
+    return table_readings(sound, treatments)
+
+
+def table_readings(sound: DataFrame, treatments: TreeTreatments, *further: str) -> DataFrame:
+    """The database feed, from its sound rows, with its measures and any ``further`` columns."""
     origin = {"feed": F.lit("db"), "file_name": F.lit(""), "row_no": F.col("id")}
     undelivered = F.lit(None).cast("timestamp_ntz").alias("delivered_at")
-    readings = align(sound).withColumns(origin)
-    return readings.select(*READING_KEYS, *measure_columns(readings), undelivered)
+    readings = align(with_treatment(sound, treatments)).withColumns(origin)
+    return readings.select(*READING_KEYS, *measure_columns(readings), undelivered, *further)
 
 
-def file_readings(lines: DataFrame) -> DataFrame:
+def file_readings(lines: DataFrame, *further: str) -> DataFrame:
     """The file feed, from accepted lines. Its nulls and -1 values stay."""
     origin = {"feed": F.lit("csv"), "row_no": F.col("line_no")}
     readings = align(lines).withColumns(origin)
-    return readings.select(*READING_KEYS, *measure_columns(readings), "delivered_at")
+    return readings.select(*READING_KEYS, *measure_columns(readings), "delivered_at", *further)
 
 
 def probe_readings(catalog: Catalog) -> DataFrame:

@@ -9,18 +9,21 @@ import pyarrow.parquet as pq
 import pytest
 
 from rootzone.errors import RecipeError, SourceError
-from rootzone.plans import extras
+from rootzone.plans import extras, fusion
 from rootzone.plans.datasets import build_dataset
 from rootzone.plans.fusion import FusionOptions
 from rootzone.plans.recipes import load_recipe
 from rootzone.queries.oranges.tables import tree_daily_extra_columns, tree_daily_table
 from rootzone.sources.catalog import Catalog
 from rootzone.sources.outputs import OutputFolder
+from rootzone.sources.schemas import HALFHOURLY_WEATHER_COLUMNS, SCHEMAS
+from rootzone.workspace import literal_table
 from tests.compare import assert_same_rows, rows_of
 
 pytestmark = pytest.mark.whole_job
 
 FIRST, SECOND = date(2010, 6, 1), date(2010, 6, 2)
+SUBDAILY = {"weather": "halfhourly", "undeclared": True, "required_weather": ()}
 
 # The remarks and voltages are made up for the tests.
 FILES = {
@@ -93,12 +96,91 @@ def test_a_daily_dataset_can_keep_fill_encode_and_scale_them(spark, data_dir, tm
     ]
 
 
+def with_noon_reading(spark, data_dir, **cells: str) -> Catalog:
+    """The study with a reading, and its weather, at the noon at which its label was measured."""
+    catalog = Catalog.from_parquet(spark, data_dir)
+    cells = {"tree_id": "1_1_1", "datetime": "2010-06-02 12:00", "treatment": "3", **cells}
+    content = f"{','.join(cells)}\n{','.join(cells.values())}"
+    noon = literal_table(spark, [("probes/c.csv", None, content)], SCHEMAS["csv_files"])
+    weather = (1, None, cells["datetime"], "1", *[2.0] * len(HALFHOURLY_WEATHER_COLUMNS))
+    return catalog.with_tables(
+        csv_files=catalog.table("csv_files").union(noon),
+        halfhourly_meteo=literal_table(spark, [weather], SCHEMAS["halfhourly_meteo"]),
+    )
+
+
+def test_single_readings_keep_every_extra_column(either_session, data_dir):
+    catalog, options = with_noon_reading(either_session, data_dir), FusionOptions(**SUBDAILY)
+    rows = fusion.build_panel(catalog, options).rows
+    plain = fusion.build_panel(catalog, replace(options, undeclared=False)).rows
+    assert_same_rows(rows.select(plain.columns), plain)
+    assert rows_of(rows, "tree_id", "time_idx", "logger", "remark", "volts", "Temp", "v1_2") == [
+        ("1_1_1", 0, "L7", None, 7.0, None, None),
+        ("1_1_1", 1, None, "dry", 3.5, "7", None),
+        ("1_1_1", 2, None, "leak, fixed", None, "8", None),
+        ("1_1_1", 3, None, "ants", 4.5, None, None),
+        ("1_1_1", 4, None, None, None, None, None),
+        ("1_1_1", 5, None, None, None, "warm", 1.0),
+        ("1_1_1", 6, None, None, None, None, None),
+        ("2_1_1", 0, None, None, None, None, None),
+    ]
+
+
+@pytest.mark.parametrize(
+    ("of_text", "of_number", "expected"),
+    [("last", "mean", ("leak, fixed", 4.0, 1.5)), ("nunique", "max", (3, 4.5, 3.0))],
+)
+def test_a_scheme_reduces_the_extra_columns_that_it_lists(
+    strained, data_dir, of_text, of_number, expected
+):
+    options = FusionOptions(
+        **SUBDAILY, scheme={of_text: ["remark"], of_number: ["volts", "Unnamed: 0"]}
+    )
+    rows = fusion.build_panel(with_noon_reading(strained, data_dir), options).rows
+    assert rows.columns[-4:] == ["year", "Unnamed: 0", "remark", "volts"]
+    assert rows_of(rows.where("hour = 8"), "remark", "volts", "Unnamed: 0") == [expected]
+
+
+@pytest.mark.parametrize("in_bins", [False, True])
+def test_extra_columns_may_have_names_that_the_job_uses(spark, data_dir, in_bins):
+    cells = {"wind_speed": "gale", "slot": "4", "feed": "drip", "delivered_at": "dawn", "id": "x"}
+    names = ["wind_speed", "wind_speed_", "slot", "feed_", "delivered_at", "id"]
+    options = FusionOptions(**SUBDAILY, scheme={"last": names} if in_bins else {})
+    rows = fusion.build_panel(with_noon_reading(spark, data_dir, **cells), options).rows
+    assert rows_of(rows.where("hour = 12"), *names) == [(2.0, "gale", 4.0, "drip", "dawn", "x")]
+
+
+def test_a_binned_dataset_can_fill_encode_and_scale_them(spark, data_dir, tmp_path):
+    scheme = {"first": ["logger"], "min": ["volts"]}
+    recipe = replace(
+        load_recipe("fusion_subdaily_dataset"),
+        panel=FusionOptions(**SUBDAILY, scheme=scheme, fills={"volts": 0.0}),
+        encode=["logger"],
+        scale=["volts"],
+    )
+    rows = build_dataset(with_noon_reading(spark, data_dir), recipe, str(tmp_path)).rows()
+    assert rows_of(rows.where("tree_id = '1_1_1'"), "time_idx", "hour", "logger", "volts") == [
+        (0, 0, 0, 1),
+        (1, 8, 1, 0),
+        (2, 0, 1, -1),
+        (3, 12, 1, -1),
+    ]
+
+
+def test_arithmetic_on_text_is_refused_with_an_example(spark, data_dir):
+    options = FusionOptions(**SUBDAILY, scheme={"mean": ["volts", "Temp"]})
+    with pytest.raises(RecipeError, match="Temp has no mean, as it holds text such as 'warm'"):
+        fusion.build_panel(Catalog.from_parquet(spark, data_dir), options)
+
+
 def test_unknown_names_and_floods_of_names_are_refused(spark, data_dir, monkeypatch):
     catalog = Catalog.from_parquet(spark, data_dir)
     with pytest.raises(RecipeError, match="no columns .'amps'"):
         FusionOptions(undeclared=True, fills={"amps": 0.0}).columns(catalog)
-    with pytest.raises(RecipeError, match="needs daily weather"):
-        FusionOptions(undeclared=True, weather="halfhourly")
+    with pytest.raises(RecipeError, match="unknown columns .'amps'"):
+        FusionOptions(**SUBDAILY, scheme={"mean": ["amps", "volts"]}).columns(catalog)
+    with pytest.raises(RecipeError, match="no extra_probes"):
+        FusionOptions(undeclared=True, extra_probes=["volts"])
     monkeypatch.setattr(extras, "MOST_EXTRA_COLUMNS", 6)
     with pytest.raises(SourceError, match="over 6 extra columns"):
         extras.stored_names(catalog, [])
