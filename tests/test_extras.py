@@ -5,20 +5,24 @@ from datetime import date, datetime
 from pathlib import Path
 
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from rootzone.errors import RecipeError, SourceError
-from rootzone.plans import extras, fusion
+from rootzone.operators.aggregation import aggregate, measures_by_type
+from rootzone.plans import extras, fusion, oranges
 from rootzone.plans.datasets import build_dataset
 from rootzone.plans.fusion import FusionOptions
 from rootzone.plans.recipes import load_recipe
+from rootzone.queries import plain_sql
 from rootzone.queries.oranges.tables import tree_daily_extra_columns, tree_daily_table
 from rootzone.sources.catalog import Catalog
 from rootzone.sources.outputs import OutputFolder
 from rootzone.sources.schemas import HALFHOURLY_WEATHER_COLUMNS, SCHEMAS
-from rootzone.workspace import literal_table
-from tests.compare import assert_same_rows, rows_of
+from rootzone.workspace import literal_table, materialize
+from tests.compare import assert_same_rows, rows_of, run_sql
 
 pytestmark = pytest.mark.whole_job
 
@@ -167,6 +171,21 @@ def test_a_binned_dataset_can_fill_encode_and_scale_them(spark, data_dir, tmp_pa
     ]
 
 
+def test_the_readings_of_the_sample_add_up_to_the_days_that_plain_sql_finds(spark, sample_dir):
+    catalog = Catalog.from_parquet(spark, sample_dir)
+    names, lines = extras.stored_names(catalog, []), oranges.probe_lines(catalog, undeclared=True)
+    readings = extras.typed_readings(catalog, lines, oranges.STUDY_TREATMENTS, names)
+    measures = measures_by_type(readings, list(names.values()))
+    days = materialize(aggregate(readings, ["tree_id", "date"], measures, "read_at"))
+    stated = run_sql(plain_sql.statements()["tree_daily_extra_columns"], sample_dir)
+    assert {measure.function for measure in measures} == {"mean", "last"} and stated.num_rows
+    for written, measure in zip(names, measures, strict=True):
+        value = "mean_value" if measure.function == "mean" else "last_text"
+        found = days.select("tree_id", "date", F.col(measure.name).alias(value)).dropna()
+        own = stated.filter(pc.field("column_name") == written)
+        assert_same_rows(found, own.select(found.columns))
+
+
 def test_arithmetic_on_text_is_refused_with_an_example(spark, data_dir):
     options = FusionOptions(**SUBDAILY, scheme={"mean": ["volts", "Temp"]})
     with pytest.raises(RecipeError, match="Temp has no mean, as it holds text such as 'warm'"):
