@@ -1,27 +1,25 @@
 """What the operators leave in the shared folder, and how they fare when an executor is lost."""
 
-from pathlib import Path
-from urllib.parse import urlsplit
-
 import pytest
 
+from rootzone import workspace
 from rootzone.llm import suffix_array
 from rootzone.llm.sharding import shard_documents
 from rootzone.llm.staging import SHUFFLE_CLEANUP_SETTING
-from rootzone.workspace import shared_root, staging_scope
+from rootzone.workspace import staging_scope
 from tests import test_lost_executors
 from tests.llm import brute_force, made_up, test_repeats, test_sharding
 
 losses = test_lost_executors.losses
 
 
-def test_an_operator_leaves_only_its_result_and_the_session_as_it_was(spark):
-    root, setting = Path(urlsplit(shared_root(spark)).path), spark.conf.get(SHUFFLE_CLEANUP_SETTING)
-    before = set(root.iterdir())
+def test_an_operator_leaves_only_its_result_and_the_session_as_it_was(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(workspace, "shared_root", lambda _: str(tmp_path))
+    setting = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
     with staging_scope():
         spans = suffix_array.repeated_spans(made_up.documents(spark, [(1, "a b"), (2, "a b")]), 2)
-        assert spans.count() == len(set(root.iterdir()) - before) == 1
-    assert set(root.iterdir()) == before
+        assert spans.count() == len(list(tmp_path.iterdir())) == 1
+    assert not list(tmp_path.iterdir())
     assert spark.conf.get(SHUFFLE_CLEANUP_SETTING) == setting
 
 
