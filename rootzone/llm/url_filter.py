@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from rootzone.llm.corpus import let, lower_ascii, spare_name
 from rootzone.llm.staging import stage, staged
+from rootzone.operators.skew import group_sizes, heaviest_groups
 from rootzone.workspace import evaluate, literal_table
 
 ALLOW, BLOCK = VERDICTS = ("allow", "block")
@@ -19,6 +20,8 @@ HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 PREFIX_BYTES = 4
 LONGEST_RULE_HOST, LONGEST_RULE_PATH = 253, 2048
 
+_ADDRESS = ["host", "path"]
+
 
 def rule_table(spark: SparkSession, rules: Iterable[tuple[str, str, str]]) -> DataFrame:
     """A few rules, each a verdict, a host and a path, as :func:`judge_urls` takes them."""
@@ -45,24 +48,46 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
             "path": F.regexp_extract(url, HOST_AND_PATH, 2),
         }
     )
-    name = spare_name(pages, "decision")
-    decision = F.col(name)
-    decisions = _decisions(located.select("host", "path").distinct(), rules)
-    same_address = [F.col(part) == decision[part] for part in ("host", "path")]
-    verdict = F.coalesce(decision["verdict"], F.lit(default))
+    judged = _with_decisions(located, _decisions(located, rules))
+    return judged.withColumn("verdict", F.coalesce("verdict", F.lit(default)))
+
+
+def _with_decisions(pages: DataFrame, decisions: DataFrame) -> DataFrame:
+    """Give each page its ``rule`` and ``verdict``, so that no task gets a crowded address whole.
+
+    Those decisions are broadcast by digest, which bounds their size. Their pages need nothing more,
+    and pass through the join of the others in one lane for each task that read them.
+    """
+    near, far, lane = (spare_name(pages, name) for name in ("crowded", "decision", "lane"))
+    digest, own_lane = _digest(F.concat(*_ADDRESS)), F.xxhash64(*_ADDRESS)
+    crowded = decisions.where("crowded").select(
+        F.struct(digest.alias("digest"), "rule", "verdict").alias(near)
+    )
     # The decisions grow with the pages and pack tightly on disk, so they must not be broadcast.
-    packed = decisions.select(F.struct("*").alias(name)).hint("merge")
+    packed = decisions.select(F.struct("*", own_lane.alias(lane)).alias(far)).hint("merge")
+    found = {part: F.coalesce(F.col(near)[part], F.col(far)[part]) for part in ("rule", "verdict")}
     return (
-        located.join(packed, same_address, "left")
-        .withColumns({"rule": decision["rule"], "verdict": verdict})
-        .drop(name)
+        pages.join(F.broadcast(crowded), digest == F.col(near)["digest"], "left")
+        .withColumn(lane, F.when(F.isnull(near), own_lane).otherwise(F.spark_partition_id()))
+        .join(packed, [F.col(key) == F.col(far)[key] for key in (*_ADDRESS, lane)], "left")
+        .withColumns(found)
+        .drop(near, far, lane)
     )
 
 
 @staged
-def _decisions(addresses: DataFrame, rules: DataFrame) -> DataFrame:
-    """The deciding rule and its verdict, for each address that some rule fits."""
+def _decisions(pages: DataFrame, rules: DataFrame) -> DataFrame:
+    """The :func:`_winners`, and the most ``crowded`` addresses: one for each task at most."""
     rules = _compiled(rules)
+    addresses = stage(group_sizes(pages.select(_ADDRESS), _ADDRESS))
+    winners = _winners(addresses, rules)
+    if (heaviest := heaviest_groups(addresses)) is None:
+        return winners.withColumn("crowded", F.lit(False))
+    return winners.join(heaviest.select(*_ADDRESS, F.lit(True).alias("crowded")), _ADDRESS, "full")
+
+
+def _winners(addresses: DataFrame, rules: DataFrame) -> DataFrame:
+    """The deciding rule and its verdict, for each address that some compiled rule fits."""
     prefix = F.substring("digest", 1, PREFIX_BYTES).alias("prefix")
     precedence = F.struct(F.length("rule"), "host_length", "verdict", "rule")
     return (

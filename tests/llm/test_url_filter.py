@@ -4,11 +4,12 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from rootzone.llm import url_filter
 from rootzone.llm.queries import URL_RULES
 from rootzone.llm.url_filter import judge_urls, rule_table
-from rootzone.workspace import literal_table
+from rootzone.workspace import literal_table, materialize
 from tests.llm import made_up
 from tests.llm.brute_force import bag
 
@@ -64,6 +65,25 @@ def test_many_rules_equal_brute_force_even_if_prefixes_collide(either_session, m
     assert bag(judged, "host", "path", "verdict", "rule") == Counter(decide(*a) for a in addresses)
 
 
+@pytest.mark.parametrize("flood", [CASES[-1], CASES[7]], ids=["no address", "blocked address"])
+def test_a_flood_of_one_address_is_spread_over_the_tasks(strained, flood):
+    ordinary = literal_table(strained, [case[:1] for case in CASES], "url string")
+    copies = strained.range(0, 3000, 1, 30).select(F.lit(flood[0]).cast("string"))
+    own = {"lane": F.lit(7), "crowded": F.create_map(F.lit("a"), F.lit(1))}
+    judged = judge_urls(ordinary.union(copies).withColumns(own), rule_table(strained, URL_RULES))
+    rows = judged.withColumn("task", F.spark_partition_id()).collect()
+    found = Counter((row.url, row.host, row.path, row.rule, row.verdict) for row in rows)
+    assert found == Counter([*CASES, *[flood] * 3000])
+    assert all((row.lane, row.crowded) == (7, {"a": 1}) for row in rows)
+    assert max(Counter(row.task for row in rows).values()) < 1800
+
+
+def test_columns_that_nobody_asks_for_are_not_read(spark, table):
+    pages = materialize(table("url string, html string", ("x://net/", "<p>made up</p>")))
+    verdicts = judge_urls(pages, rule_table(spark, URL_RULES)).select("verdict")
+    assert "ReadSchema: struct<url:string>" in verdicts._jdf.queryExecution().toString()
+
+
 def test_empty_tables(spark, table):
     assert judge_urls(table("url string"), rule_table(spark, URL_RULES)).isEmpty()
     unruled = judge_urls(table("url string", ("x://net/",)), rule_table(spark, []))
