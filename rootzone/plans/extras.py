@@ -21,7 +21,7 @@ from rootzone.plans import oranges
 from rootzone.sources.catalog import Catalog
 from rootzone.sources.deliveries import EXTRAS, PROBE_FILES, extra_headers
 from rootzone.sources.quarantine import accepted
-from rootzone.sources.schemas import as_declared, declared_schema, without_nan
+from rootzone.sources.schemas import as_declared, undeclared_columns, without_nan
 from rootzone.workspace import materialize
 
 # The ways in which a cell says that it has no value.
@@ -42,16 +42,22 @@ class ExtraColumn(NamedTuple):
 
 
 def stored_names(catalog: Catalog, taken: Iterable[str]) -> dict[str, str]:
-    """For each extra column of both feeds, a name that is not ``taken`` in any letter case.
-
-    It is the written name with ``_`` for dots and backticks, and further ones after it if need be.
-    """
+    """The :func:`free_names` of the extra columns of both feeds."""
     in_files = extra_headers(oranges.deliveries(catalog), PROBE_FILES).head(MOST_EXTRA_COLUMNS + 1)
-    written = sorted({name for (name,) in in_files} | {*_undeclared(catalog.all_columns(_FEED))})
+    in_table = undeclared_columns(catalog.all_columns(_FEED), _FEED)
+    written = {name for (name,) in in_files}.union(in_table)
     if len(written) > MOST_EXTRA_COLUMNS:
         raise SourceError(f"The probe feeds have over {MOST_EXTRA_COLUMNS} extra columns")
+    return free_names(written, taken)
+
+
+def free_names(written: Iterable[str], taken: Iterable[str]) -> dict[str, str]:
+    """For each ``written`` name, in ascending order, one that is not ``taken`` in any letter case.
+
+    It is the written name with ``_`` for dots and backticks, and further ones after it if need be.
+    """
     names, used = {}, {name.lower() for name in taken}
-    for name in written:
+    for name in sorted(written):
         names[name] = re.sub(r"[.`*]", "_", name)
         while names[name].lower() in used:
             names[name] += "_"
@@ -131,18 +137,29 @@ def typed_readings(
                 f"{measure.name} has no {measure.function}, "
                 f"as it holds text such as {texts[measure.column]!r}"
             )
-
-    def typed(name: str) -> Column:
-        text = F.try_element_at(EXTRAS, F.lit(name))
-        return F.when(~text.isin(*MISSING), text) if names[name] in texts else parse_number(text)
-
     from_database = (
         oranges.database_readings(catalog, treatments)
         if stored is None
         else oranges.table_readings(stored, treatments, EXTRAS)
     )
     readings = stack(from_database, oranges.file_readings(accepted(lines), EXTRAS))
-    return readings.withColumns({names[name]: typed(name) for name in names}).drop(EXTRAS)
+    typed = {stored: typed_cell(written, stored in texts) for written, stored in names.items()}
+    return readings.withColumns(typed).drop(EXTRAS)
+
+
+def typed_cell(name: str, holds_text: bool) -> Column:
+    """A row's extra cell of that written ``name``, as text or as a number; null if missing."""
+    text = F.try_element_at(EXTRAS, F.lit(name))
+    return F.when(~text.isin(*MISSING), text) if holds_text else parse_number(text)
+
+
+def cell_values(rows: DataFrame, *keys: str) -> DataFrame:
+    """A row for each extra cell that has a value, as ``text`` and, if it is one, as ``number``."""
+    return (
+        rows.select(*keys, F.explode(EXTRAS).alias("column_name", "text"))
+        .where(~F.col("text").isin(*MISSING))
+        .withColumn("number", parse_number(F.col("text")))
+    )
 
 
 def _database_rows(catalog: Catalog) -> DataFrame | None:
@@ -150,7 +167,7 @@ def _database_rows(catalog: Catalog) -> DataFrame | None:
     stored = catalog.all_columns(_FEED)
     cells = [
         part
-        for name in _undeclared(stored)
+        for name in undeclared_columns(stored, _FEED)
         for part in (F.lit(name), F.col("`" + name.replace("`", "``") + "`").cast("string"))
     ]
     if not cells:
@@ -160,14 +177,5 @@ def _database_rows(catalog: Catalog) -> DataFrame | None:
 
 
 def _values(lines: DataFrame, stored: DataFrame | None) -> DataFrame:
-    """A row for each extra cell that has a value, as ``text`` and, if it is one, as ``number``."""
     feeds = accepted(lines) if stored is None else stack(accepted(lines), stored)
-    return (
-        feeds.select("tree_id", "read_at", F.explode(EXTRAS).alias("column_name", "text"))
-        .where(~F.col("text").isin(*MISSING))
-        .withColumn("number", parse_number(F.col("text")))
-    )
-
-
-def _undeclared(stored: DataFrame) -> list[str]:
-    return [name for name in stored.columns if name.lower() not in declared_schema(_FEED).names]
+    return cell_values(feeds, "tree_id", "read_at")

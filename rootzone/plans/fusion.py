@@ -23,7 +23,8 @@ from rootzone.operators.ordering import number_rows, position
 from rootzone.operators.skew import crowded_groups, group_sizes, heaviest_groups
 from rootzone.operators.splits import label_bounds, trim_to_labels
 from rootzone.options import Options
-from rootzone.plans import extras, oranges
+from rootzone.plans import attributes, extras, oranges
+from rootzone.plans.attributes import Attribute, Origin
 from rootzone.plans.oranges import LABEL, TreeTreatments
 from rootzone.plans.panel import Panel
 from rootzone.sources.catalog import Catalog
@@ -43,6 +44,7 @@ log = logging.getLogger(__name__)
 _TREE = ("tree_id", "field_id")
 _FIXED_PER_TREE = (*_TREE, "plot_id")
 _JOIN_KEYS = ("date", "treatment")
+_JOINED_AFTER_BINNING = ("irrigation", "labels")
 _READING_ORDER = ("read_at", "feed", "file_name", "row_no", "weather_id")
 
 
@@ -64,7 +66,8 @@ class FusionOptions(Options):
     need all of ``required_weather``. ``look_back`` is the history kept before the first label.
     ``extra_probes`` and ``extra_weather`` name further numeric columns of those sources to keep.
     With ``undeclared``, days and single readings keep whatever further columns the probe feeds
-    have, be they numbers or text, and a scheme may list any of them.
+    have, be they numbers or text, and a scheme may list any of them. ``undeclared_in`` names other
+    sources whose further columns are kept. Of the weather's, bins keep those that the scheme lists.
     ``by_date`` trims and splits sub-daily rows by their date rather than by their time.
     ``strict`` stops the job if the irrigation join repeats a tree, time and treatment.
     """
@@ -77,6 +80,7 @@ class FusionOptions(Options):
     extra_probes: tuple[str, ...] = ()
     extra_weather: tuple[str, ...] = ()
     undeclared: bool = False
+    undeclared_in: tuple[Origin, ...] = ()
     required_weather: tuple[str, ...] = ("avg_temp", "avg_humidity")
     look_back: timedelta = timedelta(hours=120)
     by_date: bool = False
@@ -93,10 +97,10 @@ class FusionOptions(Options):
         """Fail on a bad width, or on unknown functions or columns."""
         check_width(self.bin_width)
         listed = [measure.column for measure in self.measures]
-        if not self.undeclared:
+        if not self.undeclared and not self.undeclared_in:
             self._require_listable(listed)
             self._require_among(self._data_columns)
-        elif self.extra_probes:
+        elif self.undeclared and self.extra_probes:
             raise RecipeError("undeclared leaves no extra_probes to name")
         if len(set(self._data_columns)) < len(self._data_columns):
             raise RecipeError("An extra measure has the name of another column")
@@ -160,20 +164,35 @@ class FusionOptions(Options):
         weather = f"{self.weather}_meteo"
         if self.extra_weather and set(self.extra_weather) - set(catalog.as_stored(weather).columns):
             raise SourceError(f"Table {weather} lacks some of {self.extra_weather}")
-        found = self.undeclared_names(catalog).values()
-        self._require_among([*self._data_columns, *found])
-        return [SERIES, TIME_INDEX, *self._data_columns, *found]
-
-    def undeclared_names(self, catalog: Catalog) -> dict[str, str]:
-        """The written and stored names of the undeclared columns that the panel keeps."""
-        if not self.undeclared:
-            return {}
-        names = extras.stored_names(catalog, self.taken_names)
+        names, found = self.further_columns(catalog)
+        columns = [*self._data_columns, *names.values(), *(each.stored_as for each in found)]
+        self._require_among(columns)
+        return [SERIES, TIME_INDEX, *columns]
+
+    def further_columns(self, catalog: Catalog) -> tuple[dict[str, str], list[Attribute]]:
+        """The undeclared columns that the panel keeps: those of the probes, and all others.
+
+        The first map their written names to their stored ones.
+        """
+        names = extras.stored_names(catalog, self.taken_names) if self.undeclared else {}
+        tables = {
+            "trees": "trees",
+            "weather": f"{self.weather}_meteo",
+            "irrigation": catalog.delivery_table,
+            "labels": "tree_swp",
+        }
+        chosen = {origin: table for origin, table in tables.items() if origin in self.undeclared_in}
+        taken = [*self.taken_names, *names.values()]
+        found = attributes.find_attributes(catalog, chosen, taken, self.extra_weather)
         listed = {measure.column for measure in self.measures}
-        self._require_listable(listed - set(names.values()))
+        listable = [each.stored_as for each in found if each.origin not in _JOINED_AFTER_BINNING]
+        self._require_listable(listed - {*names.values(), *listable})
         if self.is_daily or self.keeps_readings:
-            return names
-        return {written: stored for written, stored in names.items() if stored in listed}
+            return names, found
+        return (
+            {written: stored for written, stored in names.items() if stored in listed},
+            [each for each in found if each.origin != "weather" or each.stored_as in listed],
+        )
 
     @property
     def taken_names(self) -> list[str]:
@@ -268,17 +287,22 @@ def build_panel(catalog: Catalog, options: FusionOptions, keep_rejects: bool = F
 
     With ``keep_rejects``, the rejected file lines are among the panel's findings.
     """
+    names, found = options.further_columns(catalog)
+    carried = attributes.carrying(catalog, found)
+    measures = attributes.aliased_measures(carried, found, options.measures)
     # Whatever is read more than once is parsed only once.
     lines = oranges.probe_lines(catalog, options.extra_probes, options.undeclared)
     probe_lines, (irrigation_lines, attach_water), (labels, attach_labels) = side_by_side(
         catalog.spark,
         lambda: materialize(lines) if keep_rejects or options.undeclared else lines,
-        lambda: staged_records(oranges.irrigation_lines(catalog)),
-        lambda: staged_records(oranges.labels(catalog)),
+        lambda: staged_records(attributes.irrigation_lines(catalog, found)),
+        lambda: staged_records(oranges.labels(carried)),
     )
-    rows, grid = _probe_rows(probe_lines, catalog, options)
+    rows, grid = _probe_rows(probe_lines, carried, options, names, measures)
     rows = with_labels(rows, labels, grid, attach_labels)
     rows = with_irrigation(rows, irrigation_lines, attach_water)
+    rows = rows.withColumnsRenamed({each.alias: each.stored_as for each in found})
+    ties = [LABEL, "irr_mm", *(a.stored_as for a in found if a.origin in _JOINED_AFTER_BINNING)]
 
     label, floor = F.when(_has_weather(options), F.col(LABEL)), options.label_floor
     joined, bounds = materialize_with(
@@ -289,7 +313,7 @@ def build_panel(catalog: Catalog, options: FusionOptions, keep_rejects: bool = F
     (repeated, n_repeated), panel = side_by_side(
         catalog.spark,
         partial(_check_keys, joined, options),
-        partial(_trim_and_index, joined, options, bounds),
+        partial(_trim_and_index, joined, options, bounds, ties),
     )
     findings = {"repeated_keys": repeated}
     if keep_rejects:
@@ -301,16 +325,20 @@ def build_panel(catalog: Catalog, options: FusionOptions, keep_rejects: bool = F
 
 
 def _probe_rows(
-    lines: DataFrame, catalog: Catalog, options: FusionOptions
+    lines: DataFrame,
+    catalog: Catalog,
+    options: FusionOptions,
+    names: Mapping[str, str],
+    measures: Sequence[aggregation.Measure],
 ) -> tuple[DataFrame, BinGrid | None]:
-    """Both probe feeds :func:`_at_grain`, with any undeclared columns that the panel keeps."""
-    if not options.is_daily and (names := options.undeclared_names(catalog)):
+    """Both probe feeds :func:`_at_grain`, with their undeclared columns of these ``names``."""
+    if not options.is_daily and names:
         # They travel under numbers, so that a name such as slot cannot disturb the joins.
         aliases = {stored: f"_extra_{number}" for number, stored in enumerate(names.values())}
         carried = {written: aliases[stored] for written, stored in names.items()}
         measures = [
             aggregation.Measure(aliases.get(m.column, m.column), m.function, m.column)
-            for m in options.measures
+            for m in measures
         ]
         readings = extras.typed_readings(catalog, lines, options.treatments, carried, measures)
         rows, grid = _at_grain(readings.drop("delivered_at"), catalog, options, measures)
@@ -319,7 +347,7 @@ def _probe_rows(
         oranges.database_readings(catalog, options.treatments, options.extra_probes),
         oranges.file_readings(accepted(lines)),
     )
-    rows, grid = _at_grain(readings, catalog, options, options.measures)
+    rows, grid = _at_grain(readings, catalog, options, measures)
     if options.undeclared and options.is_daily:
         rows = extras.widen(rows, *extras.find_extras(catalog, lines, options.taken_names))
     return rows, grid
@@ -358,14 +386,19 @@ def _check_keys(joined: DataFrame, options: FusionOptions) -> tuple[DataFrame, i
 
 
 def _trim_and_index(
-    joined: DataFrame, options: FusionOptions, bounds: Mapping[str, date | None]
+    joined: DataFrame,
+    options: FusionOptions,
+    bounds: Mapping[str, date | None],
+    ties: Sequence[str],
 ) -> Panel:
-    """The finished rows, from before the first of the ``bounds`` to the last."""
+    """The finished rows, from before the first of the ``bounds`` to the last.
+
+    ``ties`` order the rows that a join has repeated.
+    """
     rows = null_below(joined.where(_has_weather(options)), LABEL, options.label_floor)
     rows = trim_to_labels(rows, options.time, options.look_back, **bounds)
     rows = rows.withColumns(calendar_parts(F.col(options.row_time), *options.calendar))
     rows = fill_constants(rows, options.fills).withColumn(SERIES, composite_key(*options.series))
-    ties = (LABEL, "irr_mm")
     if options.keeps_readings:
         indexed = number_rows(rows, [SERIES], [*_READING_ORDER, *ties], TIME_INDEX)
         return Panel(indexed, order=(*options.series, TIME_INDEX))

@@ -13,12 +13,18 @@ from pyspark.sql import functions as F
 from rootzone.functions.logic import any_of, computed_once, first_match, look_up
 from rootzone.functions.text import id_suffix
 from rootzone.functions.times import SECOND, floor_time, nearest_slot, parse_day, parse_time
-from rootzone.operators.cleaning import drop_sentinel_rows, keep_latest, patch_times, stack
+from rootzone.operators.cleaning import (
+    drop_sentinel_rows,
+    is_numeric,
+    keep_latest,
+    patch_times,
+    stack,
+)
 from rootzone.options import Options
 from rootzone.sources.catalog import Catalog
 from rootzone.sources.deliveries import IRRIGATION_FILES, PROBE_FILES, screen_lines
 from rootzone.sources.quarantine import REASON, accepted
-from rootzone.sources.schemas import PROBE_COLUMNS, measure_columns
+from rootzone.sources.schemas import PROBE_COLUMNS, carried_columns, measure_columns, value_columns
 
 LABEL = "avg_swp"
 IRRIGATION_KEYS = ("date", "plot_id", "field_id", "treatment")
@@ -122,8 +128,8 @@ def irrigation_lines(catalog: Catalog) -> DataFrame:
 
 
 def irrigation(lines: DataFrame) -> DataFrame:
-    """The keys and amounts of the accepted irrigation lines."""
-    return accepted(lines).select(*IRRIGATION_KEYS, "irr_mm")
+    """The keys and amounts of the accepted irrigation lines, and any carried columns."""
+    return accepted(lines).select(*IRRIGATION_KEYS, "irr_mm", *carried_columns(lines))
 
 
 def database_readings(
@@ -166,7 +172,7 @@ def screen_weather_rows(
         "id",
         "field_id",
         floor_time(F.col("read_at"), SECOND).alias("datetime"),
-        *measure_columns(raw),
+        *value_columns(raw),
         F.when(unreadable, "bad_time").alias(REASON),
         F.when(unreadable, F.col("datetime")).alias("raw_time"),
     )
@@ -193,10 +199,7 @@ def daily_weather(catalog: Catalog, extra: Sequence[str] = ()) -> DataFrame:
         raw.withColumn("date", computed_once(parse_day(F.col("date"))))
         .dropna(subset=["field_id", "date"])
         .groupBy("field_id", "date")
-        .agg(
-            F.count("*").alias("n_daily"),
-            *(F.avg(name).alias(name) for name in measure_columns(raw)),
-        )
+        .agg(F.count("*").alias("n_daily"), *_of_repeats(raw, value_columns(raw)))
     )
 
 
@@ -206,5 +209,16 @@ def label_rows(raw: DataFrame) -> DataFrame:
 
 
 def labels(catalog: Catalog) -> DataFrame:
-    """The distinct labels. Two different values for one tree and day both stay."""
-    return label_rows(catalog.table("tree_swp")).distinct()
+    """The distinct labels. Two different values for one tree and day both stay.
+
+    Rows that differ only in carried columns are one label.
+    """
+    rows = label_rows(catalog.table("tree_swp"))
+    if carried := carried_columns(rows):
+        return rows.groupBy(rows.drop(*carried).columns).agg(*_of_repeats(rows, carried))
+    return rows.distinct()
+
+
+def _of_repeats(rows: DataFrame, columns: Sequence[str]) -> list[Column]:
+    """What stands for rows that have no order: the mean of numbers, and the greatest of others."""
+    return [(F.avg if is_numeric(rows, name) else F.max)(name).alias(name) for name in columns]

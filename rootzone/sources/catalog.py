@@ -6,7 +6,9 @@ from functools import cache, lru_cache, partial
 from threading import Lock
 from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, MapType, StructType
 
 from rootzone import files
 from rootzone.errors import SourceError
@@ -28,7 +30,7 @@ class Source:
 
     ``paths`` is None for a table whose storage cannot be watched for changes. A source that Spark
     cannot push filters into ``takes_need`` as a further argument. One whose files can differ in
-    their columns has a way to ``read_merged``.
+    their columns has a way to ``read_merged``. ``carried`` columns stay beside the declared ones.
     """
 
     read: Callable[[str | None], DataFrame]
@@ -36,6 +38,7 @@ class Source:
     takes_need: bool = False
     holds_nan: bool = True
     read_merged: Callable[[], DataFrame] | None = None
+    carried: Sequence[str] = ()
 
 
 class Catalog:
@@ -107,6 +110,23 @@ class Catalog:
         """This catalog with some tables added or replaced."""
         return self | self.from_frames(self.spark, **frames)
 
+    def carrying(self, name: str, aliases: Mapping[str, str]) -> Self:
+        """This catalog, in which a :meth:`table` also has undeclared columns, under ``aliases``.
+
+        They keep their types, except that nested values become JSON, which can be sorted.
+        """
+        self.require([name])
+        stored = self.all_columns(name)
+
+        def flat(written: str) -> Column:
+            value = F.col("`" + written.replace("`", "``") + "`")
+            nested = isinstance(stored.schema[written].dataType, ArrayType | MapType | StructType)
+            return F.to_json(value) if nested else value
+
+        rows = stored.withColumns({alias: flat(written) for written, alias in aliases.items()})
+        source = Source(lambda _: rows, self._sources[name].paths, carried=[*aliases.values()])
+        return self | type(self)(self.spark, {name: source})
+
     @property
     def names(self) -> list[str]:
         """The names of all tables."""
@@ -127,8 +147,9 @@ class Catalog:
         """A table under its declared schema, if it has one, and with any ``extra`` measures."""
         if name not in SCHEMAS:
             return self.as_stored(name, keep_nan=False)
-        rows = as_declared(self._read(name, extra), name, extra)
-        return without_nan(rows) if self._sources[name].holds_nan else rows
+        (source,) = self._find([name])
+        rows = as_declared(self._read(name, extra), name, extra, [*map(F.col, source.carried)])
+        return without_nan(rows) if source.holds_nan else rows
 
     def as_stored(self, name: str, keep_nan: bool = True) -> DataFrame:
         """Any table with its own columns, types and values."""

@@ -22,6 +22,8 @@ HALFHOURLY_WEATHER_COLUMNS = (
     "dew_point_kpa",
     "precipitation",
 )
+# The start of the name under which an undeclared column passes through a job.
+CARRIED = "_carried_"
 
 
 def _doubles(columns: tuple[str, ...]) -> str:
@@ -106,6 +108,22 @@ def measure_columns(df: DataFrame) -> list[str]:
     return [name for name, kind in df.dtypes if kind in ("double", "float")]
 
 
+def undeclared_columns(df: DataFrame, table: str, extra: Sequence[str] = ()) -> list[str]:
+    """The columns that are, in any letter case, neither declared for ``table`` nor ``extra``."""
+    known = {name.lower() for name in (*declared_schema(table).names, *extra)}
+    return [name for name in df.columns if name.lower() not in known]
+
+
+def carried_columns(df: DataFrame) -> list[str]:
+    """The undeclared columns that a job was asked to keep."""
+    return [name for name in df.columns if name.startswith(CARRIED)]
+
+
+def value_columns(df: DataFrame) -> list[str]:
+    """The measures and the carried columns."""
+    return list(dict.fromkeys([*measure_columns(df), *carried_columns(df)]))
+
+
 def without_nan(df: DataFrame) -> DataFrame:
     """``df`` with null in place of NaN, so that there is only one way to be missing."""
     return df.withColumns({name: nan_to_null(F.col(f"`{name}`")) for name in measure_columns(df)})
