@@ -6,7 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from rootzone.plans import depth
+from rootzone.plans.datasets import DatasetBuilder, prepare
 from rootzone.plans.panel import Panel
+from rootzone.plans.recipes import load_recipe
 from rootzone.queries.index import all_queries
 from rootzone.sources.catalog import Catalog
 from rootzone.sources.schemas import PROBE_COLUMNS
@@ -92,3 +94,12 @@ def test_filters_and_column_lists_reach_the_files(spark, awkward_dir):
     verdicts = QUERIES["depth_series_verdicts"](spark, awkward_dir)
     read = re.findall("ReadSchema: .*", scans_of(verdicts))
     assert read and not any(re.search("soil_temp|soil_text|amount", schema) for schema in read)
+
+
+@pytest.mark.whole_job
+def test_single_readings_are_indexed_in_the_shuffle_that_stores_them(awkward):
+    recipe = load_recipe("fusion_unaggregated_dataset")
+    panel = DatasetBuilder(awkward).panel(recipe)
+    rows = prepare(panel, recipe, in_ranges=True).rows
+    assert re.findall(r"Exchange (\w+)partitioning", plan_of(rows)) == ["range"]
+    assert_same_rows(rows, prepare(Panel(panel.rows, panel.order), recipe).rows)
