@@ -1,6 +1,7 @@
 """From a recipe to a stored dataset: build the panel, then split, encode, scale and write it."""
 
 from dataclasses import replace
+from functools import partial
 from threading import Lock
 from typing import Any
 
@@ -21,7 +22,7 @@ from rootzone.plans.pears import MOISTURE
 from rootzone.plans.recipes import Recipe
 from rootzone.sources.catalog import Catalog
 from rootzone.sources.datasets import Dataset, StoredDataset
-from rootzone.workspace import side_by_side, staging_scope
+from rootzone.workspace import materialize, side_by_side, staging_scope
 
 
 def build_dataset(catalog: Catalog, recipe: Recipe, output_dir: str) -> StoredDataset:
@@ -33,7 +34,8 @@ def build_dataset(catalog: Catalog, recipe: Recipe, output_dir: str) -> StoredDa
 class DatasetBuilder:
     """Builds datasets from one catalog, from any number of threads.
 
-    Recipes with the same panel compute it only once.
+    Recipes with the same panel compute it only once, and panels with the same probe files parse
+    them only once.
     """
 
     def __init__(self, catalog: Catalog, keep_rejects: bool = True):
@@ -42,6 +44,7 @@ class DatasetBuilder:
         self._located: dict[str, Catalog] = {}
         self._sources: dict[str, Catalog] = {}
         self._panels: dict[str, Panel] = {}
+        self._probe_lines: dict[str, DataFrame] = {}
         self._locks: dict[str, Lock] = {}
 
     def catalog(self, recipe: Recipe) -> Catalog:
@@ -60,12 +63,13 @@ class DatasetBuilder:
         """The recipe's cleaned rows, before any split, code or scaling."""
         catalog, options = self.sources(recipe), recipe.panel
         key = repr((options, recipe.sources, recipe.locations))
+        store_lines = partial(self._stored_lines, recipe)
         with self._locks.setdefault(key, Lock()):
             if key not in self._panels:
                 self._panels[key] = (
                     depth.build_panel(catalog, options)
                     if isinstance(options, depth.DepthOptions)
-                    else fusion.build_panel(catalog, options, self._keep_rejects)
+                    else fusion.build_panel(catalog, options, self._keep_rejects, store_lines)
                 )
         if recipe.water_content is None:
             return self._panels[key]
@@ -91,6 +95,15 @@ class DatasetBuilder:
         stored.write(dataset, target=recipe.stored_target, **notes)
         return stored
 
+    def _stored_lines(self, recipe: Recipe, lines: DataFrame) -> DataFrame:
+        """The recipe's parsed probe ``lines``, which are stored for the first recipe that asks."""
+        layout = (recipe.panel.extra_probes, recipe.panel.undeclared)
+        key = repr((layout, recipe.sources, recipe.locations))
+        with self._locks.setdefault(key, Lock()):
+            if key not in self._probe_lines:
+                self._probe_lines[key] = materialize(lines)
+        return self._probe_lines[key]
+
 
 def prepare(panel: Panel, recipe: Recipe, in_ranges: bool = False) -> Dataset:
     """Split the panel, encode it by all of its rows, and scale it by its training rows alone.

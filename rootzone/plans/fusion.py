@@ -1,7 +1,7 @@
 """The ``fusion`` loader: probes, weather, irrigation and labels, recorded at different rates."""
 
 import logging
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from datetime import date, timedelta
 from functools import partial
@@ -284,10 +284,16 @@ def with_labels(
     return attach(rows, binned, ["tree_id", "datetime", "treatment"], "left")
 
 
-def build_panel(catalog: Catalog, options: FusionOptions, keep_rejects: bool = False) -> Panel:
+def build_panel(
+    catalog: Catalog,
+    options: FusionOptions,
+    keep_rejects: bool = False,
+    store_lines: Callable[[DataFrame], DataFrame] = materialize,
+) -> Panel:
     """Fuse all feeds, trim them to the labelled period, and index each series.
 
-    With ``keep_rejects``, the rejected file lines are among the panel's findings.
+    With ``keep_rejects``, the rejected file lines are among the panel's findings. The parsed probe
+    files go through ``store_lines``, by which several panels can share them.
     """
     names, found = options.further_columns(catalog)
     carried = attributes.carrying(catalog, found)
@@ -296,7 +302,7 @@ def build_panel(catalog: Catalog, options: FusionOptions, keep_rejects: bool = F
     lines = oranges.probe_lines(catalog, options.extra_probes, options.undeclared)
     probe_lines, (irrigation_lines, attach_water), (labels, attach_labels) = side_by_side(
         catalog.spark,
-        lambda: materialize(lines) if keep_rejects or options.undeclared else lines,
+        lambda: store_lines(lines) if keep_rejects or options.undeclared else lines,
         lambda: staged_records(attributes.irrigation_lines(catalog, found)),
         lambda: staged_records(oranges.labels(carried)),
     )

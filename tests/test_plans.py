@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from rootzone.plans import depth
@@ -103,3 +104,24 @@ def test_single_readings_are_indexed_in_the_shuffle_that_stores_them(awkward):
     rows = prepare(panel, recipe, in_ranges=True).rows
     assert re.findall(r"Exchange (\w+)partitioning", plan_of(rows)) == ["range"]
     assert_same_rows(rows, prepare(Panel(panel.rows, panel.order), recipe).rows)
+
+
+@pytest.fixture
+def stored_plans(monkeypatch):
+    """The plan of every intermediate table that is stored during the test."""
+    plans, parquet = [], DataFrameWriter.parquet
+
+    def recording(writer, *args, **kwargs):
+        plans.append(plan_of(writer._df))
+        return parquet(writer, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    return plans
+
+
+@pytest.mark.whole_job
+def test_panels_of_one_run_parse_the_probe_files_once(awkward, stored_plans):
+    builder = DatasetBuilder(awkward)
+    for name in ("fusion_daily_dataset", "fusion_subdaily_dataset"):
+        builder.panel(load_recipe(name))
+    assert sum("probes/" in plan for plan in stored_plans) == 1
