@@ -15,6 +15,7 @@ from rootzone.workspace import materialize
 
 TASK_ROWS_SETTING = "spark.rootzone.taskRows"
 GROUP_ROWS = "_group_rows"
+FLOOD_BUCKETS = 4_096
 
 
 def task_rows(spark: SparkSession) -> int:
@@ -44,6 +45,17 @@ def crowded_groups(df: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     return None if crowded.isEmpty() else materialize(crowded)
 
 
+def has_flood(df: DataFrame, keys: Sequence[str]) -> bool:
+    """Whether some key may be crowded, among keys that are too many to count one by one.
+
+    They are counted in a fixed number of buckets, of which a crowded key's stands out.
+    """
+    buckets = df.select(F.pmod(F.xxhash64(*keys), F.lit(FLOOD_BUCKETS)).alias("bucket"))
+    excess = F.max(GROUP_ROWS) - F.sum(GROUP_ROWS) / FLOOD_BUCKETS
+    (most,) = group_sizes(buckets, ["bucket"]).agg(excess).first()
+    return (most or 0) > task_rows(df.sparkSession)
+
+
 def heaviest_groups(sizes: DataFrame) -> DataFrame | None:
     """The largest of the crowded groups among ``sizes``, one for each task at most; or None.
 

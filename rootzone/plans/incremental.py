@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rootzone.operators.cleaning import keep_latest
+from rootzone.operators.cleaning import keep_latest, stack
+from rootzone.operators.skew import has_flood
 from rootzone.operators.totals import RunningTotals
 from rootzone.plans import oranges
 from rootzone.sources.schemas import PROBE_COLUMNS
@@ -41,19 +42,28 @@ class ReadingTable:
 
     def __init__(self, spark: SparkSession, path: str):
         schema, keys = StructType.fromDDL(self.SCHEMA), ["tree_id", "read_at"]
-        self._table = UpsertTable(spark, path, schema, keys, Partitioning("read_at"))
+        self._table = UpsertTable(
+            spark, path, schema, keys, Partitioning("read_at"), entity="tree_id", regroup=False
+        )
 
     def merge(self, readings: DataFrame) -> None:
-        """Insert new instants, and update those where a reading beats the stored one."""
+        """Insert new instants, and update those where a reading beats the stored one.
+
+        The readings meet the stored ones of their trees and months in a single shuffle. Their keys
+        are read more than once, so they should be cheap to compute.
+        """
         table = self._table
-        rank = F.struct(F.col("feed") == "csv", "delivered_at", "file_name", "row_no")
-        winners = keep_latest(readings.select(table.schema.names), table.keys, rank)
+        rivals = readings.select(*table.schema.names, F.lit(False).alias("is_stored"))
         if table.position is not None:
-            winners = materialize(winners)
-            stored = table.lookup(winners).select(*table.keys, rank.alias("stored_rank"))
-            beats_stored = F.isnull("stored_rank") | (rank > F.col("stored_rank"))
-            winners = winners.join(stored, table.keys, "left").where(beats_stored)
-        table.upsert(winners.drop("stored_rank"))
+            trees = materialize(readings.select("tree_id").distinct())
+            stored = table.read(partitions_of=readings).join(trees, "tree_id", "left_semi")
+            rivals = stack(rivals, stored.withColumn("is_stored", F.lit(True)))
+        if not has_flood(readings, table.keys):
+            # Dropping copies before the shuffle sorts all rows, which only a flood repays.
+            rivals = rivals.repartition(*table.keys)
+        rank = F.struct(F.col("feed") == "csv", "delivered_at", "file_name", "row_no", "is_stored")
+        winners = keep_latest(rivals, table.keys, rank)
+        table.upsert(winners.where(~F.col("is_stored")).drop("is_stored"))
 
     def read(self) -> DataFrame:
         """The current readings."""

@@ -12,8 +12,9 @@ from rootzone import files
 from rootzone.errors import StorageError
 from rootzone.files import OwnFolder
 from rootzone.operators.cleaning import keep_latest, stack
-from rootzone.operators.skew import join_null_safe
+from rootzone.operators.skew import join_null_safe, separate
 from rootzone.sources.outputs import MANIFEST
+from rootzone.workspace import materialize
 
 _DELETED, _POSITION, _PARTITION = "is_deleted", "batch_position", "key_partition"
 _PART = "rows"
@@ -46,6 +47,10 @@ class UpsertTable:
     manifest lists that folder. So a batch that stops midway has no effect and can be run again.
     A partition that has come to lie in ``max_parts`` folders is folded into a new base. A batch
     never reads or rewrites a partition that it does not touch. One job writes to a table at a time.
+
+    For bulk loads, ``entity`` can name a key column with far fewer values than rows: the base rows
+    of an entity without changes are then read without a shuffle. With ``regroup`` off, each task
+    writes its rows where they are, a file for each partition, which saves a batch's shuffle.
     """
 
     def __init__(
@@ -56,6 +61,8 @@ class UpsertTable:
         keys: Sequence[str],
         partitioning: Partitioning | None = None,
         max_parts: int = 32,
+        entity: str | None = None,
+        regroup: bool = True,
     ):
         self.spark = spark
         self.path = path
@@ -63,6 +70,8 @@ class UpsertTable:
         self.keys = list(keys)
         self.partitioning = partitioning
         self.max_parts = max_parts
+        self.entity = entity
+        self.regroup = regroup
         self._written: dict[str, OwnFolder] = {}
 
     @classmethod
@@ -142,10 +151,22 @@ class UpsertTable:
         rows = self._scan([(name, parts[0]) for name, parts in partitions.items()])
         if later := [(name, part) for name, parts in partitions.items() for part in parts[1:]]:
             changes = self._scan(later)
-            unchanged = join_null_safe(rows, changes, self.keys, "left_anti")
-            rows = stack(unchanged, keep_latest(changes, self.keys, F.col(_POSITION)))
+            unchanged = self._without(rows, changes)
+            if any(len(parts) > 2 for parts in partitions.values()):
+                changes = keep_latest(changes, self.keys, F.col(_POSITION))
+            rows = stack(unchanged, changes)
         return rows.where(F.isnull(_DELETED)).select(self.schema.names)
 
+    def _without(self, base: DataFrame, changes: DataFrame) -> DataFrame:
+        if self.entity is None:
+            return join_null_safe(base, changes, self.keys, "left_anti")
+        entity = [self.entity]
+        stored, changed = (rows.select(entity).distinct() for rows in (base, changes))
+        in_both = materialize(join_null_safe(stored, changed, entity))
+        apart, near = separate(base, in_both, entity)
+        _, rivals = separate(changes, in_both, entity)
+        return stack(apart, join_null_safe(near, rivals, self.keys, "left_anti"))
+
     def _scan(self, pieces: list[tuple[str, str]]) -> DataFrame:
         marks = [StructField(_DELETED, BooleanType()), StructField(_POSITION, LongType())]
         folders = [f"{self.path}/{part}/{_PARTITION}={name}" for name, part in pieces]
@@ -157,7 +178,8 @@ class UpsertTable:
         self._written[part.name] = part
         if self.partitioning:
             rows = rows.withColumn(_PARTITION, self.partitioning.number())
-            rows.hint("rebalance", _PARTITION).write.parquet(part.path, "append", _PARTITION)
+            rows = rows.hint("rebalance", _PARTITION) if self.regroup else rows
+            rows.write.parquet(part.path, "append", _PARTITION)
         else:
             rows.write.parquet(f"{part.path}/{_PARTITION}={_UNDIVIDED}")
         names = (name.partition("=") for name in files.list_names(self.spark, part.path))

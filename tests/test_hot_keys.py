@@ -10,7 +10,13 @@ from rootzone.operators.aggregation import FUNCTIONS, Measure, aggregate, aggreg
 from rootzone.operators.grids import BinGrid
 from rootzone.operators.joins import attach_all, attach_counted, attach_one, join_known
 from rootzone.operators.ordering import number_rows, position
-from rootzone.operators.skew import crowded_groups, group_sizes, heaviest_groups, join_totals
+from rootzone.operators.skew import (
+    crowded_groups,
+    group_sizes,
+    has_flood,
+    heaviest_groups,
+    join_totals,
+)
 from rootzone.plans.fusion import readings_with_plots
 from rootzone.sources.catalog import Catalog
 from rootzone.workspace import literal_table, materialize
@@ -160,3 +166,10 @@ def test_spark_can_divide_a_hot_key_when_totals_are_joined_back(spark):
     totals, uses_both_sides = rows.groupBy("k").count(), F.col("id") + F.col("count") > 0
     assert largest_task_share(rows.join(totals, "k").where(uses_both_sides)) > 0.9
     assert largest_task_share(join_totals(rows, totals, ["k"]).where(uses_both_sides)) < 0.2
+
+
+def test_a_flood_stands_out_among_keys_that_occur_once(spark):
+    rows = spark.range(400_000)
+    assert has_flood(rows.withColumn("k", F.least("id", F.lit(250_000))), ["k"])
+    assert not has_flood(rows, ["id"])
+    assert not has_flood(rows.limit(0), ["id"])

@@ -6,8 +6,9 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from rootzone.plans import depth
+from rootzone.plans import depth, oranges
 from rootzone.plans.datasets import DatasetBuilder, prepare
+from rootzone.plans.incremental import ReadingTable
 from rootzone.plans.panel import Panel
 from rootzone.plans.recipes import load_recipe
 from rootzone.queries.index import all_queries
@@ -125,3 +126,13 @@ def test_panels_of_one_run_parse_the_probe_files_once(awkward, stored_plans):
     for name in ("fusion_daily_dataset", "fusion_subdaily_dataset"):
         builder.panel(load_recipe(name))
     assert sum("probes/" in plan for plan in stored_plans) == 1
+
+
+def test_a_merge_shuffles_its_readings_once(awkward, tmp_path, stored_plans):
+    readings = materialize(oranges.probe_readings(awkward))
+    merged = ReadingTable(awkward.spark, str(tmp_path))
+    for feed in ("db", "csv"):
+        stored_plans.clear()
+        merged.merge(readings.where(F.col("feed") == feed))
+        assert [plan.count("Exchange hash") for plan in stored_plans if "vmc_10" in plan] == [1]
+    assert "Exchange hash" not in plan_of(merged.read())
