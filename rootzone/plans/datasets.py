@@ -56,7 +56,7 @@ class DatasetBuilder:
     def sources(self, recipe: Recipe) -> Catalog:
         """The recipe's sources, which are opened and checked the first time."""
         if (key := repr(recipe)) not in self._sources:
-            self._sources[key] = recipe.open_sources(self.catalog(recipe))
+            self._sources[key] = recipe.open_sources(self.catalog(recipe).with_fixed_deliveries())
         return self._sources[key]
 
     def panel(self, recipe: Recipe) -> Panel:
@@ -86,7 +86,8 @@ class DatasetBuilder:
         panel = self.panel(recipe)
         if recipe.lineage:
             split_rows = choose_split(panel, recipe).assign(panel.rows)
-            traced = lineage.source_lineage(self.sources(recipe), split_rows)
+            parsed = self._probe_lines.get(_lines_key(recipe))
+            traced = lineage.source_lineage(self.sources(recipe), split_rows, parsed)
             panel = replace(panel, findings={**panel.findings, lineage.FINDING: traced})
         dataset = prepare(panel, recipe, in_ranges=True)
         if partner:
@@ -97,14 +98,18 @@ class DatasetBuilder:
 
     def _stored_lines(self, recipe: Recipe, lines: DataFrame) -> DataFrame:
         """The recipe's parsed probe ``lines``, which are stored for the first recipe that asks."""
-        layout = (recipe.panel.extra_probes, recipe.panel.undeclared)
-        key = repr((layout, recipe.sources, recipe.locations))
+        key = _lines_key(recipe)
         with self._locks.setdefault(key, Lock()):
             if key not in self._probe_lines:
                 self._probe_lines[key] = materialize(lines)
         return self._probe_lines[key]
 
 
+def _lines_key(recipe: Recipe) -> str:
+    layout = (recipe.panel.extra_probes, recipe.panel.undeclared)
+    return repr((layout, recipe.sources, recipe.locations))
+
+
 def prepare(panel: Panel, recipe: Recipe, in_ranges: bool = False) -> Dataset:
     """Split the panel, encode it by all of its rows, and scale it by its training rows alone.
 

@@ -28,12 +28,15 @@ _TABLES = {
 }
 
 
-def source_lineage(catalog: Catalog, split_rows: DataFrame) -> DataFrame:
+def source_lineage(
+    catalog: Catalog, split_rows: DataFrame, probe_lines: DataFrame | None = None
+) -> DataFrame:
     """One row for each table and delivered file, even an empty one, named as ``source``.
 
     ``n_records`` counts its rows or accepted lines. ``n_train`` counts those that match a train
     row of ``split_rows``, which are not yet encoded, and ``n_later`` those that match a val row.
-    Repeated records count each time, and a null or unreadable key matches nothing.
+    Repeated records count each time, and a null or unreadable key matches nothing. Probe files
+    that have been parsed already can be given as ``probe_lines``.
     """
 
     def traced(records: DataFrame, source: Column, keys: Sequence[str]) -> DataFrame:
@@ -53,7 +56,7 @@ def source_lineage(catalog: Catalog, split_rows: DataFrame) -> DataFrame:
         return traced(catalog.table(name).withColumns(day), F.lit(name), keys)
 
     file = F.col("file_name")
-    probed = accepted(oranges.probe_lines(catalog))
+    probed = accepted(oranges.probe_lines(catalog) if probe_lines is None else probe_lines)
     delivered = oranges.deliveries(catalog).where(PROBE_FILES.covers() | IRRIGATION_FILES.covers())
     everything = stack(
         literal_table(catalog.spark, [(name,) for name in _TABLES], "source string"),

@@ -110,6 +110,13 @@ class Catalog:
         """This catalog with some tables added or replaced."""
         return self | self.from_frames(self.spark, **frames)
 
+    def with_fixed_deliveries(self) -> Self:
+        """This catalog, which keeps to the CSV files that it first finds, and lists them once."""
+        if (source := self._sources.get("csv_lines")) is None or source.takes_need:
+            return self
+        fixed = replace(source, read=cache(source.read))
+        return self | type(self)(self.spark, {"csv_lines": fixed})
+
     def carrying(self, name: str, aliases: Mapping[str, str]) -> Self:
         """This catalog, in which a :meth:`table` also has undeclared columns, under ``aliases``.
 

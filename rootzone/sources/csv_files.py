@@ -31,14 +31,16 @@ def read_deliveries(spark: SparkSession, layout: CsvLayout, paths: Sequence[str]
         reader = reader.option("pathGlobFilter", "*.{csv,CSV}")
         scans.append(reader.text([*map(files.without_wildcards, folders)]))
 
+    parents = [*folders, *map(posixpath.dirname, singles)]
+    root = posixpath.commonpath([files.path_within_store(spark, parent) for parent in parents])
+    name = F.concat(F.lit(layout.folder), _below(root, F.col("path")))
+
     # Places are stored before they are used, so a retry cannot change them.
     placed = materialize(stack(*map(_placed_lines, scans)))
-    blocks = materialize(_blocks(placed))
+    blocks = materialize(_blocks(placed).withColumn("file_name", name))
     lines = placed.join(blocks, _BLOCK).withColumn("line_no", F.col("place") + F.col("shift"))
-    parents = [*folders, *map(posixpath.dirname, singles)]
-    root = posixpath.commonpath([files.path_within_store(spark, parent) for parent in parents])
-    named = stack(lines, _empty_files(spark, scans, blocks)).select(
-        F.concat(F.lit(layout.folder), _below(root, F.col("path"))).alias("file_name"),
+    named = stack(lines, _empty_files(spark, scans, blocks).withColumn("file_name", name)).select(
+        "file_name",
         F.col("modified").cast("timestamp_ntz").alias("delivered_at"),
         "file_size",
         "header",

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from rootzone import files
 from rootzone.plans import depth, oranges
 from rootzone.plans.datasets import DatasetBuilder, prepare
 from rootzone.plans.incremental import ReadingTable
@@ -13,6 +14,7 @@ from rootzone.plans.panel import Panel
 from rootzone.plans.recipes import load_recipe
 from rootzone.queries.index import all_queries
 from rootzone.sources.catalog import Catalog
+from rootzone.sources.deliveries import PROBE_FILES
 from rootzone.sources.schemas import PROBE_COLUMNS
 from rootzone.workspace import materialize
 from tests.compare import assert_same_rows
@@ -136,3 +138,13 @@ def test_a_merge_shuffles_its_readings_once(awkward, tmp_path, stored_plans):
         merged.merge(readings.where(F.col("feed") == feed))
         assert [plan.count("Exchange hash") for plan in stored_plans if "vmc_10" in plan] == [1]
     assert "Exchange hash" not in plan_of(merged.read())
+
+
+def test_a_build_lists_its_files_once_and_decodes_no_path_per_line(awkward, tmp_path, monkeypatch):
+    (tmp_path / "a b.csv").write_text("tree_id,datetime\n1_1_1,2010-06-01\n")
+    catalog = awkward | Catalog.from_csv(awkward.spark, {PROBE_FILES: [str(tmp_path)]})
+    sources = DatasetBuilder(catalog).sources(load_recipe("fusion_daily_dataset"))
+    monkeypatch.setattr(files, "fingerprint", lambda *_: pytest.fail("listed again"))
+    lines = oranges.probe_lines(sources)
+    assert "UrlCodec" not in plan_of(lines)
+    assert [line.file_name for line in lines.collect()] == ["probes/a b.csv"]
