@@ -1,6 +1,6 @@
 """Reading source tables as streams, and running a stream into a stored table."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -26,6 +26,8 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+# With a file open for each of a table's few partitions, a task need not hold and sort its rows.
+APPEND_SETTINGS = {"spark.sql.maxConcurrentOutputFileWriters": "8"}
 
 
 @dataclass(frozen=True)
@@ -77,7 +79,9 @@ class StreamJob:
         """Append each row to a Parquet table exactly once, and return the table."""
         path = f"{self.folder}/table"
         writer = rows.writeStream.format("parquet").partitionBy(*partition_by)
-        self._run(writer.option("path", path))
+        # The sink asks the session itself before each batch, so these must hold throughout.
+        with _defaults(self.spark, APPEND_SETTINGS if partition_by else {}):
+            self._run(writer.option("path", path))
         return self.spark.read.schema(rows.schema).parquet(path)
 
     def upsert(
@@ -148,7 +152,8 @@ def run_batches(
 def run_stream(spark: SparkSession, writer: DataStreamWriter, folder: str, pace: Pace) -> None:
     """Run a stream from its checkpoint in ``folder``. A file with wrong columns is named."""
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
-    with _state_settings(spark):
+    # A query copies the session's settings as it starts, so these need only hold until then.
+    with _defaults(spark, STATE_SETTINGS):
         query = writer.trigger(**trigger).start(checkpointLocation=f"{folder}/checkpoint")
     try:
         query.awaitTermination()
@@ -161,11 +166,11 @@ def run_stream(spark: SparkSession, writer: DataStreamWriter, folder: str, pace:
 
 
 @contextmanager
-def _state_settings(spark: SparkSession) -> Iterator[None]:
-    """A query copies the session's settings as it starts, so they need only hold until then."""
-    unset = [key for key in STATE_SETTINGS if spark.conf.get(key, None) is None]
+def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Inside the block, apply those of ``settings`` that the session has not chosen itself."""
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
     for key in unset:
-        spark.conf.set(key, STATE_SETTINGS[key])
+        spark.conf.set(key, settings[key])
     try:
         yield
     finally:

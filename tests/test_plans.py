@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from rootzone import files
 from rootzone.plans import depth, oranges
@@ -148,3 +149,18 @@ def test_a_build_lists_its_files_once_and_decodes_no_path_per_line(awkward, tmp_
     lines = oranges.probe_lines(sources)
     assert "UrlCodec" not in plan_of(lines)
     assert [line.file_name for line in lines.collect()] == ["probes/a b.csv"]
+
+
+def test_an_ingest_keeps_a_file_open_for_each_status(spark, awkward_dir, monkeypatch):
+    setting, limits = "spark.sql.maxConcurrentOutputFileWriters", []
+    wait = StreamingQuery.awaitTermination
+
+    def wait_and_look(query):
+        wait(query)
+        limits.append(int(spark.conf.get(setting)))
+
+    monkeypatch.setattr(StreamingQuery, "awaitTermination", wait_and_look)
+    QUERIES["stream_probe_ingest"](spark, awkward_dir)
+    # Spark falls back on sorting as soon as the open files reach the limit.
+    assert min(limits) > 2
+    assert spark.conf.get(setting, None) is None
