@@ -10,16 +10,45 @@ from rootzone.functions.times import SECOND, to_seconds
 
 
 def with_history(
-    bins: DataFrame, series: Sequence[str], time: str, span: timedelta, **totals: Column
+    bins: DataFrame,
+    series: Sequence[str],
+    time: str,
+    span: timedelta,
+    at: DataFrame | None = None,
+    **totals: Column,
 ) -> DataFrame:
     """Add aggregates over the series' rows from ``span`` before each row up to just before it.
 
     The frame is measured in time and not in rows, so holes in a series do not stretch it. ``bins``
     has one row per series and time, which lets the calendar bound the length of a series.
+
+    With ``at``, only the rows at its series and times are returned, and no history is computed for
+    the others, which still count as history. The ``totals`` must then skip nulls, as
+    ``avg`` and ``count`` of a column do.
     """
-    before = Window.partitionBy(*series).orderBy("_second").rangeBetween(-(span // SECOND), -1)
+    reach, second = span // SECOND, F.col("_second")
+    timed = bins.withColumn("_second", to_seconds(F.col(time)))
+    if at is None:
+        before = Window.partitionBy(*series).orderBy(second).rangeBetween(-reach, -1)
+        past = {name: total.over(before) for name, total in totals.items()}
+        return timed.withColumns(past).drop("_second")
+
+    # A row's history lies in its own period of that length and in the one before.
+    end, others = F.col("_end"), [name for name in bins.columns if name not in series]
+    periods = F.explode(F.array(F.floor(end / reach) - 1, F.floor(end / reach)))
+    wanted = at.select(*series, to_seconds(F.col(time)).alias("_end")).distinct()
+    pairs = (
+        timed.withColumn("_period", F.floor(second / reach))
+        .join(wanted.withColumn("_period", periods), [*series, "_period"])
+        .where(second.between(end - reach, end))
+        .withColumns({f"_own_{name}": F.when(second == end, F.col(name)) for name in others})
+        .withColumns({name: F.when(second < end, F.col(name)) for name in others})
+    )
+    own = [F.any_value(f"_own_{name}", True).alias(f"_own_{name}") for name in others]
     return (
-        bins.withColumn("_second", to_seconds(F.col(time)))
-        .withColumns({name: total.over(before) for name, total in totals.items()})
-        .drop("_second")
+        pairs.groupBy(*series, end)
+        .agg(*own, *(total.alias(name) for name, total in totals.items()))
+        .withColumnsRenamed({f"_own_{name}": name for name in others})
+        .where(F.isnotnull(time))
+        .select(*bins.columns, *totals)
     )

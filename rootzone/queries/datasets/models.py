@@ -43,12 +43,13 @@ def fusion_label_model(
     rows = builds.fusion_subdaily_dataset(spark, data_dir, folder)
     # One timeline per series across all splits, so that history reaches back over the cutoff.
     bins = rows.groupBy(SERIES, "datetime").agg(*(F.avg(name).alias(name) for name in measures))
-    history = with_history(bins, [SERIES], "datetime", look_back, **past).select(
+    labelled = rows.where(F.isnotnull(LABEL))
+    history = with_history(bins, [SERIES], "datetime", look_back, at=labelled, **past).select(
         SERIES,
         "datetime",
         *(F.coalesce(mean, now).alias(mean) for mean, now in zip(past, measures, strict=True)),
     )
-    labelled = materialize(rows.where(F.isnotnull(LABEL)).join(history, [SERIES, "datetime"]))
+    labelled = materialize(labelled.join(history, [SERIES, "datetime"]))
     return fit_and_score(
         labelled, LABEL, [*measures, *past], f"{folder}/fusion_label_model", ridge=_HISTORY_RIDGE
     )

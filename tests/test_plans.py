@@ -1,6 +1,7 @@
 """The shape of the physical plans, which decides how the jobs scale."""
 
 import re
+from datetime import timedelta
 
 import pytest
 from pyspark.sql import DataFrameWriter
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rootzone import files
+from rootzone.operators.history import with_history
 from rootzone.plans import depth, oranges
 from rootzone.plans.datasets import DatasetBuilder, prepare
 from rootzone.plans.incremental import ReadingTable
@@ -164,3 +166,19 @@ def test_an_ingest_keeps_a_file_open_for_each_status(spark, awkward_dir, monkeyp
     # Spark falls back on sorting as soon as the open files reach the limit.
     assert min(limits) > 2
     assert spark.conf.get(setting, None) is None
+
+
+def test_history_is_computed_only_where_it_is_wanted(spark):
+    grid = spark.range(400).selectExpr(
+        "id % 2 AS series",
+        "timestamp_ntz '2010-06-01' + make_dt_interval(0, 4 * int(id DIV 2)) AS time",
+        "if(id % 5 = 0, NULL, sqrt(id)) AS x",
+        "id",
+    )
+    bins = grid.where("id % 11 != 3 AND id NOT BETWEEN 100 AND 180")
+    wanted = grid.where("id % 7 = 0")
+    frame = (bins, ["series"], "time", timedelta(hours=120))
+    totals = {"mean": F.avg("x"), "n": F.count("x")}
+    found = with_history(*frame, at=wanted.union(wanted), **totals)
+    assert "Window" not in plan_of(found)
+    assert_same_rows(found, with_history(*frame, **totals).where("id % 7 = 0"))
