@@ -10,7 +10,7 @@ from rootzone.errors import RecipeError
 from rootzone.operators.cleaning import is_numeric
 from rootzone.operators.joins import attach_all
 from rootzone.operators.ordering import number_by_ranges
-from rootzone.operators.skew import crowded_groups, join_null_safe, separate
+from rootzone.operators.skew import crowded_groups, join_null_safe, partition_by_rows, separate
 from rootzone.workspace import materialize
 
 Function = str | Callable[[Column], Column]
@@ -95,6 +95,7 @@ def aggregate_pairs(
     measures: Sequence[Measure],
     time: str,
     period: Column | None = None,
+    even_rows: int | None = None,
 ) -> DataFrame:
     """The result of :func:`aggregate` over ``df`` left-joined to ``covariates``.
 
@@ -103,6 +104,9 @@ def aggregate_pairs(
 
     ``period`` is a coarser form of the last join key that has few of its values, such as the day
     of a slot. Rows then meet by period, and so can be added up before they are shuffled again.
+
+    If no period is crowded, and each group lies within one period and one value of the other join
+    keys, give the rough number of rows as ``even_rows``. Each side is then shuffled just once.
     """
     if not _all_mergeable(measures):
         return aggregate(attach_all(df, covariates, on), keys, measures, time)
@@ -111,26 +115,30 @@ def aggregate_pairs(
     # The covariates of one row share its time, so only their values decide first and last.
     by_value = {"first": "min", "last": "max"}
     untimed = [Measure(m.column, by_value.get(m.function, m.function), m.name) for m in joined]
-    matches = _condense(_with_parts(covariates.dropna(subset=list(on)), untimed), on, untimed)
-    pairs = _join_by_period(df, matches, on, F.col(on[-1]) if period is None else period)
+    period = F.col(on[-1]) if period is None else period
+    sides = (df, covariates.dropna(subset=list(on)))
+    df, covariates = (side.withColumn("_period", period) for side in sides)
+    meeting, is_even = [*on[:-1], "_period"], even_rows is not None
+    if is_even:
+        df, covariates = (partition_by_rows(side, even_rows, *meeting) for side in (df, covariates))
+        keys = [*keys, "_period"]
+    matches = _condense(_with_parts(covariates, untimed), [*on, "_period"], untimed)
+    packed = _packed(matches, meeting, on[-1])
+    # A plain join keeps the partitioning. A null-safe one lets Spark divide a crowded period.
+    if is_even:
+        met = df.join(packed, meeting, "left")
+    else:
+        met = join_null_safe(df, packed, meeting, "left")
+    entry = F.try_element_at("_entry", on[-1])
+    pairs = met.withColumn("_entry", entry).select(*df.columns, "_entry.*")
     weighted = _with_parts(pairs, own, weight=F.coalesce("_rows", F.lit(1)))
-    return _merge(_condense(weighted, keys, measures, time), keys, measures)
+    return _merge(_condense(weighted, keys, measures, time), keys, measures).drop("_period")
 
 
-def _join_by_period(
-    df: DataFrame, lookup: DataFrame, on: Sequence[str], period: Column
-) -> DataFrame:
-    """A left join to one row per key, which travel packed into one map for each period."""
-    *others, last = on
-    entries = F.collect_list(F.struct(last, F.struct(*lookup.drop(*on).columns)))
-    packed = lookup.groupBy(*others, period.alias("_period")).agg(
-        F.map_from_entries(entries).alias("_entry")
-    )
-    return (
-        join_null_safe(df.withColumn("_period", period), packed, [*others, "_period"], "left")
-        .withColumn("_entry", F.try_element_at("_entry", last))
-        .select(*df.columns, "_entry.*")
-    )
+def _packed(lookup: DataFrame, groups: Sequence[str], key: str) -> DataFrame:
+    """One row for each group, whose ``_entry`` maps each ``key`` to the rest of its row."""
+    entries = F.collect_list(F.struct(key, F.struct(*lookup.drop(*groups, key).columns)))
+    return lookup.groupBy(*groups).agg(F.map_from_entries(entries).alias("_entry"))
 
 
 def _all_mergeable(measures: Sequence[Measure]) -> bool:

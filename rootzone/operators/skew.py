@@ -16,6 +16,9 @@ from rootzone.workspace import materialize
 TASK_ROWS_SETTING = "spark.rootzone.taskRows"
 GROUP_ROWS = "_group_rows"
 FLOOD_BUCKETS = 4_096
+# The rows for a task that holds them several times over, in a chain of sorts and aggregations.
+CHAINED_TASK_ROWS = 500_000
+DEFAULT_SHUFFLE_PARTITIONS = 200
 
 
 def task_rows(spark: SparkSession) -> int:
@@ -99,3 +102,16 @@ def scatter(df: DataFrame, *keys: str) -> DataFrame:
     The count is explicit because Spark would otherwise merge partitions that still look small.
     """
     return df.repartition(shuffle_partitions(df.sparkSession), *keys)
+
+
+def partition_by_rows(df: DataFrame, n_rows: int, *keys: str) -> DataFrame:
+    """Partition by ``keys`` for a chain of steps over about ``n_rows`` rows.
+
+    Spark sizes tasks by compressed bytes, which says little about the memory that such a chain
+    needs. There are no more tasks than the session's shuffle partitions, or Spark's default ones.
+    """
+    spark, n_tasks = df.sparkSession, -(-n_rows // CHAINED_TASK_ROWS)
+    if n_tasks <= min(spark.sparkContext.defaultParallelism, shuffle_partitions(spark)):
+        return df.repartition(*keys)
+    most = max(shuffle_partitions(spark), DEFAULT_SHUFFLE_PARTITIONS)
+    return df.repartition(min(n_tasks, most), *keys)

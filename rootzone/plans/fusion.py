@@ -13,14 +13,14 @@ from pyspark.sql import functions as F
 from rootzone.columns import SERIES, SPLIT, TIME_INDEX
 from rootzone.errors import RecipeError, SourceError
 from rootzone.functions.logic import all_of
-from rootzone.functions.text import composite_key
-from rootzone.functions.times import HALF_HOUR, at_noon, calendar_parts
+from rootzone.functions.text import composite_key, id_suffix
+from rootzone.functions.times import DAY, HALF_HOUR, at_noon, calendar_parts
 from rootzone.operators import aggregation, quality
 from rootzone.operators.cleaning import fill_constants, null_below, stack
 from rootzone.operators.grids import BinGrid, check_width
 from rootzone.operators.joins import Attach, attach_all, attach_one, staged_records
 from rootzone.operators.ordering import number_crowded, position
-from rootzone.operators.skew import group_sizes, heaviest_groups, is_broadcast_size
+from rootzone.operators.skew import GROUP_ROWS, group_sizes, heaviest_groups, is_broadcast_size
 from rootzone.operators.splits import label_bounds, trim_to_labels
 from rootzone.options import Options
 from rootzone.plans import attributes, extras, oranges
@@ -117,6 +117,11 @@ class FusionOptions(Options):
         """Whether a row is a single reading."""
         return not self.is_daily and not self.scheme
 
+    @property
+    def has_bins_within_days(self) -> bool:
+        """Whether a row is a bin of a width that divides the day."""
+        return not self.is_daily and bool(self.scheme) and not DAY % self.bin_width
+
     @property
     def row_time(self) -> str:
         """The column that holds a row's time."""
@@ -239,23 +244,53 @@ def daily_table(
     return with_plots(tree_days(readings), catalog).join(weather, ["field_id", "date"], "left")
 
 
+def field_sizes(catalog: Catalog, lines: DataFrame) -> DataFrame:
+    """Each field's number of probe and half-hourly weather rows, good or bad. No time is parsed."""
+
+    def column(table: str, name: str) -> DataFrame:
+        return catalog.query(lambda own: own.table(table).select(name))
+
+    probed = stack(column("vol_water_content", "tree_id"), lines.select("tree_id"))
+    fields = probed.select(id_suffix(F.col("tree_id")).alias("field_id"))
+    return group_sizes(stack(fields, column("halfhourly_meteo", "field_id")), ["field_id"])
+
+
 def tree_bins(
-    readings: DataFrame, weather: DataFrame, grid: BinGrid, measures: Sequence[aggregation.Measure]
+    readings: DataFrame,
+    weather: DataFrame,
+    grid: BinGrid,
+    measures: Sequence[aggregation.Measure],
+    sizes: DataFrame | None = None,
 ) -> DataFrame:
     """One row per tree and occupied bin, over the readings paired with their slots' weather.
 
     Weather counts once for each reading of its slot, so a rain total depends on how often the
     probe was read. Resample the weather by itself for true totals.
+
+    Given the :func:`field_sizes`, bins that divide the day are finished in the task where their
+    readings meet the weather. Only those of the heaviest fields are added up across tasks.
     """
-    return aggregation.aggregate_pairs(
-        grid.assign(readings, "slot", "datetime"),
-        weather.withColumnRenamed("datetime", "slot"),
-        on=["field_id", "slot"],
-        keys=[*_TREE, "datetime"],
-        measures=measures,
-        time="read_at",
-        period=F.col("slot").cast("date"),
-    )
+
+    def binned(fields: Column, even_rows: int | None = None) -> DataFrame:
+        return aggregation.aggregate_pairs(
+            grid.assign(readings.where(fields), "slot", "datetime"),
+            weather.where(fields).withColumnRenamed("datetime", "slot"),
+            on=["field_id", "slot"],
+            keys=[*_TREE, "datetime"],
+            measures=measures,
+            time="read_at",
+            period=F.col("slot").cast("date"),
+            even_rows=even_rows,
+        )
+
+    if sizes is None or grid.origins is not None:
+        return binned(F.lit(True))
+    sizes, totals = materialize_with(sizes.dropna(), rows=F.sum(GROUP_ROWS))
+    n_rows, heaviest = totals["rows"] or 0, heaviest_groups(sizes)
+    if heaviest is None:
+        return binned(F.lit(True), n_rows)
+    is_heavy = F.col("field_id").isin([row.field_id for row in heaviest.collect()])
+    return stack(binned(~is_heavy | F.isnull("field_id"), n_rows), binned(is_heavy))
 
 
 def readings_with_weather(readings: DataFrame, weather: DataFrame) -> DataFrame:
@@ -300,9 +335,10 @@ def build_panel(
     measures = attributes.aliased_measures(carried, found, options.measures)
     # Whatever is read more than once is parsed only once.
     lines = oranges.probe_lines(catalog, options.extra_probes, options.undeclared)
+    is_reread = keep_rejects or options.undeclared or options.has_bins_within_days
     probe_lines, (irrigation_lines, attach_water), (labels, attach_labels) = side_by_side(
         catalog.spark,
-        lambda: store_lines(lines) if keep_rejects or options.undeclared else lines,
+        lambda: store_lines(lines) if is_reread else lines,
         lambda: staged_records(attributes.irrigation_lines(catalog, found)),
         lambda: staged_records(oranges.labels(carried)),
     )
@@ -354,13 +390,13 @@ def _probe_rows(
             for m in measures
         ]
         readings = extras.typed_readings(catalog, lines, options.treatments, carried, measures)
-        rows, grid = _at_grain(readings.drop("delivered_at"), catalog, options, measures)
+        rows, grid = _at_grain(readings.drop("delivered_at"), lines, catalog, options, measures)
         return rows.withColumnsRenamed({alias: name for name, alias in aliases.items()}), grid
     readings = stack(
         oranges.database_readings(catalog, options.treatments, options.extra_probes),
         oranges.file_readings(accepted(lines)),
     )
-    rows, grid = _at_grain(readings, catalog, options, measures)
+    rows, grid = _at_grain(readings, lines, catalog, options, measures)
     if options.undeclared and options.is_daily:
         rows = extras.widen(rows, *extras.find_extras(catalog, lines, options.taken_names))
     return rows, grid
@@ -368,6 +404,7 @@ def _probe_rows(
 
 def _at_grain(
     readings: DataFrame,
+    lines: DataFrame,
     catalog: Catalog,
     options: FusionOptions,
     measures: Sequence[aggregation.Measure],
@@ -382,7 +419,8 @@ def _at_grain(
         rows = readings_with_weather(readings_with_plots(readings, catalog), weather)
         return rows, BinGrid(HALF_HOUR)
     grid = BinGrid.fit(readings, ["tree_id"], "slot", options.bin_width)
-    return with_plots(tree_bins(readings, weather, grid, measures), catalog), grid
+    bins = tree_bins(readings, weather, grid, measures, field_sizes(catalog, lines))
+    return with_plots(bins, catalog), grid
 
 
 def _has_weather(options: FusionOptions) -> Column:

@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rootzone import files
+from rootzone.operators.grids import BinGrid
 from rootzone.operators.history import with_history
-from rootzone.plans import depth, oranges
+from rootzone.operators.skew import GROUP_ROWS
+from rootzone.plans import depth, fusion, oranges
 from rootzone.plans.datasets import DatasetBuilder, prepare
 from rootzone.plans.incremental import ReadingTable
 from rootzone.plans.panel import Panel
@@ -182,3 +184,20 @@ def test_history_is_computed_only_where_it_is_wanted(spark):
     found = with_history(*frame, at=wanted.union(wanted), **totals)
     assert "Window" not in plan_of(found)
     assert_same_rows(found, with_history(*frame, **totals).where("id % 7 = 0"))
+
+
+def test_bins_of_ordinary_fields_are_finished_where_they_meet_the_weather(strained, awkward_dir):
+    catalog = Catalog.from_parquet(strained, awkward_dir)
+    options = load_recipe("fusion_subdaily_dataset").panel
+    readings = materialize(oranges.probe_readings(catalog))
+    weather = materialize(oranges.halfhourly_weather(catalog.table("halfhourly_meteo")))
+    binning = (readings, weather, BinGrid(options.bin_width), options.measures)
+    sizes = materialize(fusion.field_sizes(catalog, oranges.probe_lines(catalog)))
+    across_tasks = fusion.tree_bins(*binning).toArrow()
+
+    none_heavy = fusion.tree_bins(*binning, sizes.withColumn(GROUP_ROWS, F.lit(1)))
+    assert plan_of(none_heavy).count("Exchange") == 2
+    assert_same_rows(none_heavy, across_tasks)
+    one_heavy = fusion.tree_bins(*binning, sizes.dropna().orderBy(F.desc(GROUP_ROWS)).limit(1))
+    assert "Union" in plan_of(one_heavy)
+    assert_same_rows(one_heavy, across_tasks)
