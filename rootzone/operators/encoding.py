@@ -18,6 +18,7 @@ DICTIONARY_SCHEMA = "column_name string, category string, code bigint"
 # A column's entries are sent to every executor only if they measure less than this.
 BROADCAST_BYTES = 32 * 2**20
 _ENTRY_OVERHEAD_BYTES = 64
+_TIME_TYPES = ("date", "timestamp_ntz")
 
 
 def fit_dictionary(df: DataFrame, columns: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -27,6 +28,11 @@ def fit_dictionary(df: DataFrame, columns: Sequence[str], order: Sequence[str])
     """
     if not columns:
         return literal_table(df.sparkSession, [], DICTIONARY_SCHEMA)
+    *leading, last = order
+    if last not in (*columns, *leading) and dict(df.dtypes)[last] in _TIME_TYPES:
+        # The least of a struct makes Spark sort its input, so hash all later times away first.
+        groups = [*dict.fromkeys([*columns, *leading]), F.isnull(last).alias("_untimed")]
+        df = df.groupBy(groups).agg(F.min(last).alias(last))
     combinations = df.groupBy(*columns).agg(F.min(F.struct(*order)).alias("first_seen"))
     values = (
         combinations.withColumns({name: F.col(name).cast("string") for name in columns})

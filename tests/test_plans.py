@@ -1,7 +1,7 @@
 """The shape of the physical plans, which decides how the jobs scale."""
 
 import re
-from datetime import timedelta
+from datetime import date, timedelta
 
 import pytest
 from pyspark.sql import DataFrameWriter
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rootzone import files
+from rootzone.operators.encoding import fit_dictionary
 from rootzone.operators.grids import BinGrid
 from rootzone.operators.history import with_history
 from rootzone.operators.skew import GROUP_ROWS
@@ -22,7 +23,7 @@ from rootzone.sources.catalog import Catalog
 from rootzone.sources.deliveries import PROBE_FILES
 from rootzone.sources.schemas import PROBE_COLUMNS
 from rootzone.workspace import materialize
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, rows_of
 
 QUERIES = all_queries()
 
@@ -201,3 +202,12 @@ def test_bins_of_ordinary_fields_are_finished_where_they_meet_the_weather(strain
     one_heavy = fusion.tree_bins(*binning, sizes.dropna().orderBy(F.desc(GROUP_ROWS)).limit(1))
     assert "Union" in plan_of(one_heavy)
     assert_same_rows(one_heavy, across_tasks)
+
+
+def test_codes_are_fitted_without_sorting_the_rows(table, stored_plans):
+    days = [("a", 3), ("b", 2), ("a", 1), ("c", 9), ("c", None), (None, 5)]
+    rows = [(kind, "tree", day and date(2010, 6, day)) for kind, day in days]
+    panel = table("kind string, tree_id string, day date", *rows)
+    codes = fit_dictionary(panel, ["kind"], ["tree_id", "day"])
+    assert rows_of(codes, "code", "category") == [(0, "c"), (1, "a"), (2, "b"), (3, None)]
+    assert "Sort" not in stored_plans[0].rsplit("Exchange", 1)[1]
