@@ -13,6 +13,7 @@ from rootzone.operators.joins import (
     join_counted,
     join_known,
 )
+from rootzone.operators.skew import partition_by_rows
 from rootzone.sources.catalog import Catalog
 from rootzone.workspace import materialize
 
@@ -166,13 +167,16 @@ def counted_long_table(catalog: Catalog) -> DataFrame:
 
     A repeated day disqualifies its series, so the jobs that follow never need the repeats
     themselves. The result is partitioned by plot, which serves the series rules, the pivot and the
-    time index without a further shuffle.
+    time index without a further shuffle. One task runs all of those, so more readings make more
+    tasks and not larger ones.
     """
     gauge_days = collapse_repeats(rain_records(catalog), ["station_id", DATE])
     # Once stored, the rain has a known size, and Spark broadcasts it if that is small.
     rain = materialize(collapse_repeats(by_allocation(gauge_days, catalog), _GAUGES_DAY))
     days = replicate_means(catalog).withColumn(N_ROWS, F.lit(1))
-    days = _with_daily_records(days, catalog, attach_counted).repartition("plot_id")
+    days = _with_daily_records(days, catalog, attach_counted)
+    n_readings = catalog.query(lambda own: own.table("soil_moisture").select("sensor_id")).count()
+    days = partition_by_rows(days, n_readings, "plot_id")
     return (
         join_counted(with_sites(days, catalog), rain, _GAUGES_DAY)
         .withColumn("entries", _treatments_of_year())

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rootzone import files
+from rootzone.operators import skew
 from rootzone.operators.encoding import fit_dictionary
 from rootzone.operators.grids import BinGrid
 from rootzone.operators.history import with_history
@@ -211,3 +212,12 @@ def test_codes_are_fitted_without_sorting_the_rows(table, stored_plans):
     codes = fit_dictionary(panel, ["kind"], ["tree_id", "day"])
     assert rows_of(codes, "code", "category") == [(0, "c"), (1, "a"), (2, "b"), (3, None)]
     assert "Sort" not in stored_plans[0].rsplit("Exchange", 1)[1]
+
+
+def test_more_readings_make_more_tasks_for_the_pivot(spark, awkward, awkward_dir, monkeypatch):
+    expected = QUERIES["flag_and_fill_missing"](spark, awkward_dir).toArrow()
+    n_readings = awkward.table("soil_moisture").count()
+    monkeypatch.setattr(skew, "CHAINED_TASK_ROWS", n_readings // 20)
+    filled = QUERIES["flag_and_fill_missing"](spark, awkward_dir)
+    assert filled.rdd.getNumPartitions() >= 20
+    assert_same_rows(filled, expected)
