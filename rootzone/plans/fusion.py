@@ -14,7 +14,7 @@ from rootzone.columns import SERIES, SPLIT, TIME_INDEX
 from rootzone.errors import RecipeError, SourceError
 from rootzone.functions.logic import all_of
 from rootzone.functions.text import composite_key, id_suffix
-from rootzone.functions.times import DAY, HALF_HOUR, at_noon, calendar_parts
+from rootzone.functions.times import HALF_HOUR, at_noon, calendar_parts
 from rootzone.operators import aggregation, quality
 from rootzone.operators.cleaning import fill_constants, null_below, stack
 from rootzone.operators.grids import BinGrid, check_width
@@ -118,9 +118,9 @@ class FusionOptions(Options):
         return not self.is_daily and not self.scheme
 
     @property
-    def has_bins_within_days(self) -> bool:
-        """Whether a row is a bin of a width that divides the day."""
-        return not self.is_daily and bool(self.scheme) and not DAY % self.bin_width
+    def is_binned(self) -> bool:
+        """Whether a row is a bin."""
+        return not self.is_daily and bool(self.scheme)
 
     @property
     def row_time(self) -> str:
@@ -335,7 +335,7 @@ def build_panel(
     measures = attributes.aliased_measures(carried, found, options.measures)
     # Whatever is read more than once is parsed only once.
     lines = oranges.probe_lines(catalog, options.extra_probes, options.undeclared)
-    is_reread = keep_rejects or options.undeclared or options.has_bins_within_days
+    is_reread = keep_rejects or options.undeclared or options.is_binned
     probe_lines, (irrigation_lines, attach_water), (labels, attach_labels) = side_by_side(
         catalog.spark,
         lambda: store_lines(lines) if is_reread else lines,

@@ -221,3 +221,9 @@ def test_more_readings_make_more_tasks_for_the_pivot(spark, awkward, awkward_dir
     filled = QUERIES["flag_and_fill_missing"](spark, awkward_dir)
     assert filled.rdd.getNumPartitions() >= 20
     assert_same_rows(filled, expected)
+
+
+@pytest.mark.whole_job
+def test_drifting_bins_parse_the_probe_files_once(spark, awkward_dir, stored_plans):
+    QUERIES["fusion_five_hour_panel"](spark, awkward_dir)
+    assert sum("probes/" in plan for plan in stored_plans) == 1
