@@ -215,10 +215,10 @@ def test_codes_are_fitted_without_sorting_the_rows(table, stored_plans):
 
 
 def test_more_readings_make_more_tasks_for_the_pivot(spark, awkward, awkward_dir, monkeypatch):
-    expected = QUERIES["flag_and_fill_missing"](spark, awkward_dir).toArrow()
+    expected = QUERIES["filled_days"](spark, awkward_dir).toArrow()
     n_readings = awkward.table("soil_moisture").count()
     monkeypatch.setattr(skew, "CHAINED_TASK_ROWS", n_readings // 20)
-    filled = QUERIES["flag_and_fill_missing"](spark, awkward_dir)
+    filled = QUERIES["filled_days"](spark, awkward_dir)
     assert filled.rdd.getNumPartitions() >= 20
     assert_same_rows(filled, expected)
 
