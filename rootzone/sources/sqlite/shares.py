@@ -11,6 +11,7 @@ import sqlite3
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import closing
 from dataclasses import astuple, dataclass, replace
+from itertools import islice
 from pathlib import Path
 
 import pyarrow as pa
@@ -164,7 +165,12 @@ def _ranges(
         yield replace(share, low=low, high=border or share.high), False
         if not (low := border):
             return
-    for guess in _between(low, seek(low, ">", direction="DESC") or low):
+    last = seek(low, ">", direction="DESC") or low
+    # How far the walk came suggests how much is left. A part should take about half such a walk.
+    passed = sum(not seek(guess, ">=") for guess in _between(share.low, last))
+    n_parts = max(2, 2 * (GUESSES - passed) // max(passed, 1))
+    stride = -(-GUESSES // n_parts)
+    for guess in islice(_between(low, last), stride - 1, None, stride):
         if border := seek(guess, ">="):
             yield replace(share, low=low, high=border), True
             low = border

@@ -271,3 +271,20 @@ def test_a_snapshot_that_cannot_be_trusted_leaves_the_older_one(spark, tmp_path,
         with pytest.raises(error, match=message):
             Snapshot(spark, folder).publish(SqliteDatabase(file))
         assert rows_of(Snapshot(spark, folder).table("t")) == [(value,)]
+
+
+@pytest.mark.parametrize("key", ["n", "n * 1000003", "n / 7.0", "iif(n = 1, -9000000000, n)"])
+@pytest.mark.parametrize("n_rows", [7_000, 10_000, 100_000])
+def test_a_file_too_large_for_one_walk_is_not_cut_into_slivers(tmp_path, key, n_rows):
+    numbers = f"WITH s (n) AS (SELECT 1 UNION ALL SELECT n + 1 FROM s WHERE n < {n_rows})"
+    table = "CREATE TABLE t (k PRIMARY KEY) WITHOUT ROWID"
+    file = create(tmp_path / "large.db", f"{table}; {numbers} INSERT INTO t SELECT {key} FROM s")
+    waiting, sizes = [shares.Share(file, shares.stamp(file), "t")], []
+    with shares.connect(file) as connection:
+        for _ in range(3):
+            parts = [part for share in waiting for part in shares.divide(share, 100)]
+            waiting = [share for share, is_open in parts if is_open]
+            counts = (share.select("count(*)") for share, is_open in parts if not is_open)
+            sizes += [connection.execute(*count).fetchone()[0] for count in counts]
+    assert not waiting and sum(sizes) == n_rows and max(sizes) == 100
+    assert len(sizes) <= 1.1 * n_rows / 100
